@@ -1,0 +1,53 @@
+"""Small file operations through Hadoop, so that any path Spark can read will do."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in name order."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def read_last(spark: SparkSession, pattern: str) -> str | None:
+    """The text of the last file, in name order, that matches a glob."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location)
+    if not found:
+        return None
+    stream = system.open(found[len(found) - 1].getPath())
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears complete or not at all. It must not exist yet."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"{path} was created by another writer")
