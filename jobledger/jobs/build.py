@@ -11,13 +11,13 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from jobledger.jobs.checks import REPORT, store_failed_rows
+from jobledger.jobs.checks import FAILED_ROWS, REPORT
 from jobledger.jobs.snapshots import take_snapshot, unsettled_versions
 from jobledger.plans import checks, marts, postings
-from jobledger.session import local_rows, side_by_side
-from jobledger.storage import Warehouse
+from jobledger.session import side_by_side
+from jobledger.storage import Part, Warehouse
 from jobledger.storage.warehouse import HISTORY
 
 log = logging.getLogger(__name__)
@@ -35,19 +35,17 @@ CALENDAR = "marts.time_spine"
 MODELS = [STAGED, DEDUPLICATED, CURRENT, ENRICHED, FACTS, SUMMARY, COMPANIES, CATEGORIES, CALENDAR]
 RELATIONS = [*MODELS, HISTORY]
 
-_REPORT_SCHEMA = "relation string, column_name string, check_name string, failures long, passed boolean"
-
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The row count of each relation that was built, and the outcome of each check that ran."""
+    """The row count of each relation that was built, and the number of check failures."""
 
     built: dict[str, int]
-    checks: list[Row]
+    failures: int = 0
 
     @property
     def failed(self) -> bool:
-        return not all(check.passed for check in self.checks)
+        return self.failures > 0
 
 
 def publish_staged(warehouse: Warehouse, captures: DataFrame, strict: bool = False) -> DataFrame:
@@ -124,7 +122,7 @@ def build(warehouse: Warehouse, run_time: datetime, strict: bool = False) -> Bui
         lambda: publish_staged(warehouse, captures, strict),
         lambda: publish_calendar(warehouse),
     )
-    return BuildResult(_counts(warehouse, RELATIONS), [])
+    return BuildResult(_counts(warehouse, RELATIONS))
 
 
 def refresh_models(warehouse: Warehouse) -> BuildResult:
@@ -137,7 +135,7 @@ def refresh_models(warehouse: Warehouse) -> BuildResult:
         lambda: publish_staged(warehouse, captures),
         lambda: publish_calendar(warehouse),
     )
-    return BuildResult(_counts(warehouse, MODELS), [])
+    return BuildResult(_counts(warehouse, MODELS))
 
 
 def checked_build(
@@ -150,18 +148,17 @@ def checked_build(
     `captures` stands in for the raw table.
     """
     captures = warehouse.raw().read() if captures is None else captures
-    outcomes: list[Row] = []
+    evidence = warehouse.table(FAILED_ROWS, checks.FAILURE)
+    failures: list[Part] = []
+    ran: list[checks.Check] = []
     built = [CALENDAR]
 
     def passes(relation: str, rows: DataFrame) -> bool:
-        results = checks.check_report({relation: rows}).collect()
-        outcomes.extend(results)
-        failures = [result for result in results if not result.passed]
-        for failure in failures:
-            log.error("check failed: %s", failure.asDict())
-        if failures:
-            store_failed_rows(warehouse, {relation: rows})
-        return not failures
+        ran.extend(check for check in checks.CHECKS if check.relation == relation)
+        failures.append(evidence.write(checks.failure_log({relation: rows})))
+        if failures[-1].rows:
+            log.error("%s has %d check failures; nothing after it is built", relation, failures[-1].rows)
+        return failures[-1].rows == 0
 
     def publishes(name: str, relation: str, rows: DataFrame) -> bool:
         table = warehouse.table(name, rows.schema)
@@ -183,5 +180,6 @@ def checked_build(
             built[:] = RELATIONS
 
     side_by_side(warehouse.spark, gated_layers, lambda: publish_calendar(warehouse))
-    warehouse.publish(REPORT, local_rows(warehouse.spark, outcomes, _REPORT_SCHEMA))
-    return BuildResult(_counts(warehouse, built), outcomes)
+    evidence.commit(failures)
+    warehouse.publish(REPORT, checks.check_report(evidence.read(), ran))
+    return BuildResult(_counts(warehouse, built), evidence.count())

@@ -1,14 +1,11 @@
 """Running the data checks and keeping their evidence."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger import schemas
 from jobledger.plans import checks
 from jobledger.plans.postings import latest_captures
-from jobledger.session import side_by_side
 from jobledger.storage import Warehouse
 
 REPORT = "quality.check_report"
@@ -27,23 +24,16 @@ def run_checks(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
         checks.STAGED: captures,
         checks.DEDUPLICATED: latest_captures(captures, checks.REQUIRED_COLUMNS),
     }
-    report, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.publish(REPORT, checks.check_report(relations)),
-        lambda: store_failed_rows(warehouse, relations),
-    )
-    return report
-
-
-def store_failed_rows(warehouse: Warehouse, relations: Mapping[str, DataFrame]) -> DataFrame:
-    return warehouse.publish(FAILED_ROWS, checks.failure_log(relations))
+    failed_rows = warehouse.publish(FAILED_ROWS, checks.failure_log(relations))
+    return warehouse.publish(REPORT, checks.check_report(failed_rows))
 
 
-def quarantine(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
-    """Split captures, in one pass, into a valid table and a quarantine table, and return the latter."""
+def quarantine(warehouse: Warehouse, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split captures, in one pass, into a quarantine table and a valid table, and return both."""
     judged = captures.withColumn("reasons", checks.faults())
     faulty, valid = warehouse.table(QUARANTINE, judged.schema), warehouse.table(VALID, schemas.CAPTURE)
-    parts = faulty.write_split(judged, F.when(F.col("reasons") == "", "valid").otherwise("faulty"))
+    is_sound = F.col("reasons") == ""
+    parts = faulty.write_split(judged, {"valid": is_sound, "faulty": ~is_sound})
     valid.commit([part for part in parts if part.label == "valid"])
     faulty.commit([part for part in parts if part.label == "faulty"])
-    return faulty.read()
+    return faulty.read(), valid.read()

@@ -1,14 +1,18 @@
 """Fetching all pages of all search terms and landing them as files."""
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger import schemas
-from jobledger.session import materialize
+from jobledger.functions.times import as_utc, moment
+from jobledger.session import local_rows, materialize
 from jobledger.sources.pages import TERM_KEY, inspect_pages
 from jobledger.sources.service import Service
+from jobledger.storage import files
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +37,21 @@ def fetch_pages(searches: DataFrame, service: Service, folder: str) -> DataFrame
         answers = wave if answers is None else answers.unionByName(wave)
         inspected = summary if inspected is None else inspected.unionByName(summary)
         requests = materialize(_next_requests(inspected), "requests")
-    answers.select(*schemas.PAGE.fieldNames()).write.parquet(folder)
+    spark = searches.sparkSession
+    draft = files.draft_of(files.qualify(spark, folder))
+    answers.select(*schemas.PAGE.fieldNames()).write.parquet(draft)
+    files.unveil(spark, draft, folder)
     log.info("landed the pages in %s", folder)
-    return searches.sparkSession.read.schema(schemas.PAGE).parquet(folder)
+    return spark.read.schema(schemas.PAGE).parquet(folder)
+
+
+def fetch_run(
+    spark: SparkSession, service: Service, terms: Sequence[str], run_time: datetime, landing: str
+) -> DataFrame:
+    """Fetch one run of `terms`, all stamped with `run_time`, into its own folder under `landing`."""
+    searches = local_rows(spark, [(term,) for term in terms], "term string")
+    folder = f"{landing.rstrip('/')}/run-{as_utc(run_time):%Y%m%dT%H%M%S-%f}"
+    return fetch_pages(searches.withColumn("loaded_at", moment(run_time)), service, folder)
 
 
 def _next_requests(inspected: DataFrame) -> DataFrame:

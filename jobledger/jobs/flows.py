@@ -1,16 +1,33 @@
-"""Whole flows from landed pages onwards."""
+"""Flows that chain several jobs."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from jobledger.functions.times import utc_now
 from jobledger.jobs.build import BuildResult, build
-from jobledger.jobs.ingest import EVERY_CAPTURE, IngestSettings, load_runs, run_ingest
+from jobledger.jobs.fetch import fetch_run
+from jobledger.jobs.ingest import EVERY_CAPTURE, IngestSettings, RunAudit, load_runs, run_ingest
 from jobledger.jobs.snapshots import catch_up
+from jobledger.sources.service import DEFAULT_TERMS, Service
 from jobledger.storage import Table, Warehouse
 
 
+def fetch_and_ingest(
+    spark: SparkSession,
+    settings: IngestSettings,
+    service: Service,
+    terms: Sequence[str] = DEFAULT_TERMS,
+    run_time: datetime | None = None,
+) -> list[RunAudit]:
+    """The daily job: fetch a run, stamped now by default, and load it with any that are pending."""
+    settings.require_complete()
+    fetch_run(spark, service, terms, run_time or utc_now(), settings.pages)
+    return run_ingest(spark, settings)
+
+
 def pages_to_marts(spark: SparkSession, settings: IngestSettings, run_time: datetime) -> BuildResult:
     """Load all pending runs, then build every layer. This also sets up an empty warehouse."""
     run_ingest(spark, settings)

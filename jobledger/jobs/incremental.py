@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger import schemas
-from jobledger.operators.changesets import ADDED, CHANGE_KIND, CHANGED, changeset
+from jobledger.operators.changesets import ADDED, CHANGE_KIND, CHANGED
+from jobledger.operators.filters import KeyFilter
 from jobledger.operators.joins import join_on
 from jobledger.plans.marts import company_dimension
 from jobledger.plans.postings import identified, latest_captures, ranked_capture
@@ -25,10 +26,10 @@ def upsert_latest(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
     """
     table = warehouse.table(LATEST, schemas.CAPTURE, _ID)
     batch = latest_captures(identified(captures))
-    stored = table.read().select("posting_id", F.struct("loaded_at").alias("stored"))
+    stored = KeyFilter(captures, _ID).narrow(table.read())
     stored_at = F.col("stored.loaded_at")
     changes = (
-        batch.join(stored.join(captures.select(*_ID).distinct(), _ID, "left_semi"), _ID, "left")
+        batch.join(stored.select(*_ID, F.struct("loaded_at").alias("stored")), _ID, "left")
         .where(stored_at.isNull() | (F.col("loaded_at") > stored_at))
         .withColumn(CHANGE_KIND, F.when(F.col("stored").isNull(), ADDED).otherwise(CHANGED))
     )
@@ -40,11 +41,9 @@ def displacements(table: Table, batch: DataFrame) -> DataFrame:
 
     The row that each displaces, if any, is in the struct `displaced`. The result is materialized.
     """
-    asked = batch.select(*_ID)
-    stored = join_on(table.read(), asked, _ID, "left_semi", nulls_match=True).select(
-        *_ID, ranked_capture().alias("displaced")
-    )
-    paired = join_on(batch, stored, _ID, "left", nulls_match=True)
+    stored = KeyFilter(batch, _ID).narrow(table.read())
+    rivals = stored.select(*_ID, ranked_capture().alias("displaced"))
+    paired = join_on(batch, rivals, _ID, "left", nulls_match=True)
     wins = F.col("displaced").isNull() | (ranked_capture() < F.col("displaced"))
     return materialize(paired.where(wins), "displacements")
 
@@ -64,10 +63,10 @@ def refresh_companies(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
     else:
         moves = displacements(latest, materialize(latest_captures(captures), "batch"))
         arrivals = latest.write_changes(moves)
-        affected = moves.select(F.explode(F.array("company", "displaced.company")).alias("company"))
-        updated = latest.read([*latest.head.parts, arrivals])
-        recomputed = company_dimension(updated).join(affected.distinct(), "company", "left_semi")
-        outdated = dimension.read().join(affected.distinct(), "company", "left_semi")
-    changes = dimension.upsert(changeset(outdated, recomputed, ["company"]))
+        companies = moves.select(F.explode(F.array("company", "displaced.company")).alias("company"))
+        affected = KeyFilter(companies, ["company"])
+        recomputed = company_dimension(affected.narrow(latest.read([*latest.head.parts, arrivals])))
+        outdated = affected.narrow(dimension.read())
+    changes = dimension.revise(outdated, recomputed)
     latest.commit_changes(arrivals)
     return dimension.read_changes(changes).select("company", CHANGE_KIND, *recomputed.columns[1:])

@@ -10,12 +10,13 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger import schemas
-from jobledger.functions.times import epoch_micros, moment
+from jobledger.functions.times import moment
 from jobledger.operators.joins import unmatched
+from jobledger.settings import require
 from jobledger.sources.dataset import read_landed
 from jobledger.sources.pages import ACCEPTED, flatten_documents, judge_pages, search_results
 from jobledger.storage import Part, Warehouse
@@ -29,8 +30,9 @@ EVERY_CAPTURE = ("posting_id", "loaded_at")
 
 # On the buffer: the runs it has taken, and whether the last one still awaits its merge.
 _STAGED_RUNS, _IN_FLIGHT = "staged_runs", "in_flight"
-# On the raw table: the paths of the buffer's parts that its last merge consumed.
-_MERGED_PARTS = "merged_parts"
+# On the buffer: how often it was emptied. On the raw table: that number at its last merge, and
+# how many of the buffer's parts the merge consumed.
+_EMPTIED, _MERGED = "emptied", "merged"
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,7 @@ class IngestSettings:
     retry_delay_seconds: float = 300
 
     def require_complete(self) -> None:
-        missing = [name for name in ("warehouse", "pages", "match_on") if not getattr(self, name)]
-        if missing:
-            raise ValueError(f"missing settings: {', '.join(missing)}")
+        require(warehouse=self.warehouse, pages=self.pages, match_on=self.match_on)
 
 
 @dataclass(frozen=True)
@@ -84,14 +84,15 @@ def merge_buffer(warehouse: Warehouse, match_on: Sequence[str] = NEW_IDS) -> Mer
     only the emptying failed, the next call does not insert them again.
     """
     raw, buffer = warehouse.raw().create(), warehouse.buffer().create()
-    waiting = [part for part in buffer.head.parts if part.path not in raw.mark(_MERGED_PARTS, [])]
+    emptied = buffer.mark(_EMPTIED, 0)
+    emptied_at_merge, consumed = raw.mark(_MERGED, (None, 0))
+    waiting = buffer.head.parts[consumed if emptied_at_merge == emptied else 0 :]
     inserted = 0
     if waiting:
         batch = buffer.read(waiting).toDF(*schemas.CAPTURE_COLUMNS)
         new_rows = unmatched(batch, raw.read(), match_on) if raw.count() else batch
-        consumed = [part.path for part in buffer.head.parts]
-        inserted = raw.append(new_rows, **{_MERGED_PARTS: consumed}).rows
-    buffer.clear(**{_IN_FLIGHT: False})
+        inserted = raw.append(new_rows, **{_MERGED: (emptied, len(buffer.head.parts))}).rows
+    buffer.clear(**{_EMPTIED: emptied + 1, _IN_FLIGHT: False})
     log.info("inserted %d rows; the raw table now has %d", inserted, raw.count())
     return Merge(inserted, raw.count())
 
@@ -112,22 +113,20 @@ def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudi
     if warehouse.buffer().mark(_IN_FLIGHT):
         _with_retries(settings, lambda: merge_buffer(warehouse, settings.match_on))
 
-    pages = read_landed(spark, settings.pages, schemas.PAGE)
-    loaded = warehouse.buffer().mark(_STAGED_RUNS, [])
-    if loaded:
-        stamps = [moment(datetime.fromisoformat(run)) for run in loaded]
-        pages = pages.where(~F.col("loaded_at").isin(stamps))
+    landed = read_landed(spark, settings.pages, schemas.PAGE)
+    pages = _pending(landed, warehouse.buffer().mark(_STAGED_RUNS, []))
     judged = judge_pages(pages)
     runs = _summarise_runs(judged).collect()
 
+    cases = {_label(run): F.col("loaded_at") == moment(run.loaded_at) for run in runs if run.results}
     parts = {}
-    if any(run.results for run in runs):
-        results, label = search_results(pages, judged), epoch_micros(F.col("loaded_at"))
-        written = _with_retries(settings, lambda: warehouse.buffer().write_split(results, label))
-        parts = {int(part.label): part for part in written}
+    if cases:
+        results = search_results(pages, judged)
+        written = _with_retries(settings, lambda: warehouse.buffer().write_split(results, cases))
+        parts = {part.label: part for part in written}
 
     for run in runs:
-        part = parts.get(run.micros)
+        part = parts.get(_label(run))
         if part:
             merge = _with_retries(settings, _load_step(warehouse, run.loaded_at, part, settings))
         else:
@@ -144,6 +143,19 @@ def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudi
         )
 
 
+def _pending(pages: DataFrame, loaded: Sequence[str]) -> DataFrame:
+    """The pages of runs that are not among `loaded`, by a filter that skips the others' files."""
+    if not loaded:
+        return pages
+    runs = [row.loaded_at for row in pages.select("loaded_at").distinct().collect()]
+    known = set(loaded)
+    return pages.where(F.col("loaded_at").isin([moment(run) for run in runs if run.isoformat() not in known]))
+
+
+def _label(run: Row) -> str:
+    return f"run-{run.loaded_at:%Y%m%dT%H%M%S-%f}"
+
+
 def _summarise_runs(judged: DataFrame) -> DataFrame:
     return (
         judged.groupBy("loaded_at")
@@ -152,7 +164,6 @@ def _summarise_runs(judged: DataFrame) -> DataFrame:
             F.count_if(F.col("outcome") == ACCEPTED).alias("pages_accepted"),
             F.sum("result_count").alias("results"),
         )
-        .withColumn("micros", epoch_micros(F.col("loaded_at")))
         .orderBy("loaded_at")
     )
 

@@ -7,7 +7,7 @@ only the open versions, and one commit swaps them, so a stop leaves the earlier
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.times import as_utc, moment, parse_time
@@ -33,10 +33,10 @@ def unsettled_versions(history: Table) -> DataFrame:
     return history.read([part for part in history.head.parts if part not in settled])
 
 
-def _rewrite(history: Table, versions: DataFrame, label: Column | None = None, **marks) -> list[Part]:
+def _rewrite(history: Table, versions: DataFrame, **marks) -> list[Part]:
     """Put `versions` in place of the unsettled ones, and return the parts that hold them."""
-    by_state = F.when(is_open(), _OPEN).otherwise(_CLOSED)
-    parts = history.write_split(versions, by_state if label is None else F.coalesce(label, by_state))
+    apart = {_EXPIRED: F.col(_EXPIRED)} if _EXPIRED in versions.columns else {}
+    parts = history.write_split(versions, {**apart, _OPEN: is_open(), _CLOSED: ~is_open()})
     history.commit([*_settled(history), *parts], **marks)
     return parts
 
@@ -97,7 +97,7 @@ def expire_unseen(
     last_load = captures.agg(F.max("loaded_at")).first()[0]
     flagged = chains.flag_unseen(unsettled_versions(history), captures, last_load and last_load - grace)
     end = F.when(F.col("expired"), moment(run_time)).otherwise(F.col(chains.END))
-    parts = _rewrite(history, flagged.withColumn(chains.END, end), F.when(F.col("expired"), _EXPIRED))
+    parts = _rewrite(history, flagged.withColumn(chains.END, end))
 
     closed_now = [part for part in parts if part.label == _EXPIRED]
     others = [part for part in history.head.parts if part not in closed_now]

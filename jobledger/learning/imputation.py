@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.pay import LEAST_YEARLY_PAY, midpoint
 from jobledger.functions.text import squeeze, words
 from jobledger.functions.times import moment
-from jobledger.operators.joins import HotKeys, lookup_join
+from jobledger.operators.joins import lookup_join
 from jobledger.plans.postings import is_open
 from jobledger.session import materialize
 
@@ -76,12 +76,16 @@ def estimate_pay(history: DataFrame, test_from: datetime) -> DataFrame:
         return rows.select(*shown, F.lit(guess or 0.0).alias("predicted_midpoint"))
 
     category = F.concat(F.lit("category="), F.coalesce(F.lower("category"), F.lit("")))
-    encoded = _hashed(rows, F.array_append(_tagged("title"), category), _PAY_FEATURES)
-    regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
-    model = regression.fit(encoded.where(label.isNotNull()))
-    scored = materialize(
-        model.transform(encoded).select(*shown, "company", "location", "label", "prediction"), "pay"
+    terms = F.array_append(_tagged("title"), category)
+    examples = (
+        rows.where(label.isNotNull())
+        .groupBy("title", "category")
+        .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
     )
+    regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False, weightCol="weight")
+    model = regression.fit(_hashed(materialize(examples, "examples"), terms, _PAY_FEATURES))
+    scored = model.transform(_hashed(rows, terms, _PAY_FEATURES))
+    scored = materialize(scored.select(*shown, "company", "location", "label", "prediction"), "pay")
     adjusted = scored
     for factor in ("company", "location"):
         unexplained = F.sum(_clamp(label - predicted, -_MAX_RESIDUAL, _MAX_RESIDUAL))
@@ -91,7 +95,7 @@ def estimate_pay(history: DataFrame, test_from: datetime) -> DataFrame:
             .agg((unexplained / (F.count("*") + _SHRINKAGE)).alias("effect"))
         )
         adjusted = (
-            lookup_join(adjusted, materialize(effects, "effects"), [factor], hot_keys=HotKeys(scored, [factor]))
+            lookup_join(adjusted, materialize(effects, "effects"), [factor], keys_from=scored)
             .withColumn("prediction", predicted + F.coalesce("effect", F.lit(0.0)))
             .drop("effect")
         )

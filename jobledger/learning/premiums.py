@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobledger.functions.pay import LEAST_YEARLY_PAY, midpoint
-from jobledger.operators.joins import HotKeys, lookup_join
+from jobledger.operators.joins import lookup_join
 from jobledger.session import materialize
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def _category_levels(cells: DataFrame, shrinkage: float) -> DataFrame:
     def by_company(rows: DataFrame, amount) -> DataFrame:
         """Cells with `effect`, the company's shrunk mean of `amount`, and `weight`."""
         shrunk = rows.groupBy("company").agg((F.sum(amount) / size).alias("effect"), (1 / size).alias("weight"))
-        return lookup_join(rows, shrunk, ["company"], "inner", hot_keys=HotKeys(cells, ["company"]))
+        return lookup_join(rows, shrunk, ["company"], "inner", keys_from=cells)
 
     means = cells.groupBy("category").agg((F.sum("log_pay") / F.sum(n)).alias("level"))
     centred = lookup_join(cells, means, ["category"], "inner")

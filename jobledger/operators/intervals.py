@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.times import epoch_micros
 from jobledger.operators.joins import HotKeys, hot_key_rows, lookup_join
+from jobledger.session import materialize
 
 # Every timestamp lies within 2^58 microseconds of 1970.
 _TIME_LEVELS = 59
@@ -68,37 +69,48 @@ def latest_covering(
 ) -> DataFrame:
     """Add to each point the latest-starting interval of its key with `start` <= `at` < `end`.
 
-    A null `end` is open, and intervals may overlap. The interval's columns are null where none
-    matches. Rows of `points` must be distinct.
+    A null `end` is open. Intervals may overlap, but those of a key must start at different times.
+    The interval's columns are null where none matches. A key with few intervals keeps them in an
+    array that each point searches; a key with many goes through cells.
     """
+    intervals = intervals.where(F.col(key).isNotNull())
     others = [name for name in intervals.columns if name not in (key, start)]
-    intervals = intervals.where(F.col(key).isNotNull()).select(
-        key, F.struct(start, *others).alias("_match")
-    )
     crowded = HotKeys(intervals, [key], min(_SHORT_TIMELINE, hot_key_rows(intervals)))
 
     def covers(interval: Column) -> Column:
         ends_later = interval[end].isNull() | (interval[end] > F.col(at))
         return (interval[start] <= F.col(at)) & ends_later
 
-    short = crowded.cold(intervals).groupBy(key).agg(F.collect_list("_match").alias("_timeline"))
-    from_arrays = lookup_join(crowded.cold(points), short, [key]).select(
-        *points.columns, F.array_max(F.filter("_timeline", covers)).alias("_match")
+    timeline = F.collect_list(F.struct(start, *others)).alias("_timeline")
+    short = crowded.cold(intervals).groupBy(key).agg(timeline)
+    from_arrays = (
+        lookup_join(crowded.cold(points), short, [key])
+        .withColumn("_match", F.array_max(F.filter("_timeline", covers)))
+        .select(*points.columns, "_match.*")
     )
+    long, asking = crowded.hot(intervals), crowded.hot(points)
+    if long.isEmpty():
+        return from_arrays
+    starts = materialize(_latest_starts(asking, long, key, at, start, end), "starts")
+    from_cells = lookup_join(lookup_join(asking, starts, [key, at]), long, [key, start])
+    return from_arrays.unionByName(from_cells)
 
-    bounded = crowded.hot(intervals).withColumns(
-        {
-            "_start": epoch_micros(F.col("_match")[start]),
-            "_end": F.coalesce(epoch_micros(F.col("_match")[end]), F.lit(_END_OF_TIME)),
-        }
-    )
-    cell = [key, "_level", "_cell"]
-    best = F.max("_match").alias("_match")
-    cells = _explode_cells(bounded, F.col("_start"), F.col("_end"), _TIME_LEVELS)
-    probes = _explode_levels(crowded.hot(points), _TIME_LEVELS).withColumn(
-        "_cell", _shift(epoch_micros(F.col(at)), F.col("_level"))
+
+def _latest_starts(
+    points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str
+) -> DataFrame:
+    """For each distinct `key` and `at` that some interval covers, the greatest `start` among them."""
+    cell, latest = [key, "_level", "_cell"], F.max(start).alias(start)
+    spans = intervals.select(
+        key,
+        start,
+        epoch_micros(F.col(start)).alias("_from"),
+        F.coalesce(epoch_micros(F.col(end)), F.lit(_END_OF_TIME)).alias("_until"),
     )
-    from_cells = (
-        lookup_join(probes, cells.groupBy(*cell).agg(best), cell).groupBy(*points.columns).agg(best)
+    cells = _explode_cells(spans, F.col("_from"), F.col("_until"), _TIME_LEVELS)
+    times = points.select(key, at).distinct().withColumn("_time", epoch_micros(F.col(at)))
+    probes = _explode_levels(times, _TIME_LEVELS).select(
+        key, at, "_level", _shift(F.col("_time"), F.col("_level")).alias("_cell")
     )
-    return from_arrays.unionByName(from_cells).select(*points.columns, "_match.*")
+    best = materialize(cells.groupBy(*cell).agg(latest), "cells")
+    return lookup_join(probes, best, cell, "inner").groupBy(key, at).agg(latest)

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.operators.filters import KeyFilter
+from jobledger.session import input_bytes
+
 # A key with more rows than this session setting is hot.
 HOT_KEY_SETTING = "spark.jobledger.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -17,18 +20,16 @@ HOT_KEY_ROWS = 100_000
 # takes the ordinary shuffle, so the bound affects the route of a row and never the result.
 MAX_HOT_KEYS = 10_000
 
-_HOT_KEY = "_hot_key"
-
+# Inputs that take fewer bytes than this per allowed row are too small for skew to matter.
+_BYTES_PER_ROW = 64
 
-def hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+_HOT_KEY = "_hot_key"
 
 
 class HotKeys:
-    """The most frequent keys of a table, null included. They are found when the query runs."""
+    """The keys of a table, null included, with more than `threshold` rows. Found when the query runs."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], more_than: int | None = None):
-        threshold = hot_key_rows(rows) if more_than is None else more_than
+    def __init__(self, rows: DataFrame, keys: Sequence[str], threshold: int):
         key = F.struct(*keys)
         self._is_listed = key == F.col(_HOT_KEY)
         self._listed = F.broadcast(
@@ -52,6 +53,16 @@ class HotKeys:
         return listed.withColumn(name, F.col(_HOT_KEY).isNotNull()).drop(_HOT_KEY)
 
 
+def hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys of `rows`, or None if its input is a few megabytes and not worth searching."""
+    threshold = hot_key_rows(rows)
+    return HotKeys(rows, keys, threshold) if input_bytes(rows) > threshold * _BYTES_PER_ROW else None
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
@@ -72,17 +83,19 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
-    hot_keys: HotKeys | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, however skewed, to a table that has at most one row per key.
 
     Rows of hot keys stay where they are and meet their lookup rows by broadcast, one per hot key.
     All others take the usual join. `how` is inner, left, left_semi or left_anti; for the last two
-    `lookup` may repeat keys. Pass `hot_keys` if a cheaper table than `rows` reveals them.
+    `lookup` may repeat keys. `keys_from` is a cheaper table with the same hot keys as `rows`.
     """
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
-    frequent = hot_keys or HotKeys(rows, keys)
+    frequent = find_hot_keys(rows if keys_from is None else keys_from, keys)
+    if frequent is None:
+        return join_on(rows, lookup, keys, how, nulls_match)
     shuffled = join_on(frequent.cold(rows), lookup, keys, how, nulls_match)
     in_place = join_on(frequent.hot(rows), F.broadcast(frequent.hot(lookup)), keys, how, nulls_match)
     return shuffled.unionByName(in_place)
@@ -91,9 +104,8 @@ def lookup_join(
 def unmatched(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in the much larger `table`. A null key matches nothing.
 
-    An anti join cannot broadcast its left side and would shuffle all keys of `table`. Narrowing
-    them to the batch's keys first lets the planner do so during the scan when the batch is small.
+    An anti join cannot broadcast its left side and would shuffle all keys of `table`, so they are
+    narrowed to those of the batch during the scan.
     """
-    asked = batch.select(*keys).distinct()
-    known = table.select(*keys).distinct().join(asked, list(keys), "left_semi")
+    known = KeyFilter(batch, keys).narrow(table.select(*keys))
     return lookup_join(batch, known, keys, "left_anti").select(*batch.columns)

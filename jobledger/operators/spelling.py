@@ -13,13 +13,12 @@ SHORTEST_NAME = 8
 RARITY = 4
 
 
-def _patterns(name: Column) -> Column:
+def _patterns(name: Column, digits: Column) -> Column:
     """Hashes that two names share exactly when one typing error turns one into the other.
 
     They are the name with a wildcard in place of a character or between two, and with two adjacent
     characters sorted. The name's digits are part of each, since a different number is no error.
     """
-    digits = F.regexp_replace(name, r"\D", "")
 
     def at(index: Column) -> Column:
         head = F.left(name, index - 1)
@@ -41,8 +40,13 @@ def correct_spelling(names: DataFrame) -> DataFrame:
     its heaviest name, which is all that a name needs to find its heaviest neighbour.
     """
     standing = F.struct((-F.col("weight")).alias("lightness"), "name")
-    patterns = names.where(F.length("name") >= SHORTEST_NAME).select(
-        "name", "weight", F.explode(_patterns(F.col("name"))).alias("pattern")
+    # A name fans out to dozens of patterns, so spread the names over all tasks first.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    patterns = (
+        names.where(F.length("name") >= SHORTEST_NAME)
+        .withColumn("digits", F.regexp_replace("name", r"\D", ""))
+        .repartition(tasks, "name", "digits")
+        .select("name", "weight", F.explode(_patterns(F.col("name"), F.col("digits"))).alias("pattern"))
     )
     heaviest = (
         patterns.groupBy("pattern")

@@ -4,23 +4,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.times import MICROS_PER_HOUR, epoch_micros
-from jobledger.operators.joins import HotKeys
+from jobledger.operators.joins import find_hot_keys
 
 _SLICE = "_slice"
 _WHOLE = -(2**62)
 
 
 def slice_timelines(
-    rows: DataFrame, key: str, time: str, hot_keys: HotKeys | None = None
+    rows: DataFrame, key: str, time: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Prepare rows for `with_neighbours`: a hot key is cut into hours, any other stays whole.
 
-    Neither `key` nor `time` may be null, and no pair of them may repeat.
+    Neither `key` nor `time` may be null, and no pair of them may repeat. `keys_from` is a cheaper
+    table with the same hot keys as `rows`.
     """
-    flagged = (hot_keys or HotKeys(rows, [key])).flag(rows, "_is_hot")
+    frequent = find_hot_keys(rows if keys_from is None else keys_from, [key])
+    if frequent is None:
+        return rows
     hour = F.call_function("div", epoch_micros(F.col(time)), F.lit(MICROS_PER_HOUR))
     piece = F.when(F.col("_is_hot"), hour).otherwise(_WHOLE)
-    return flagged.withColumn(_SLICE, piece).drop("_is_hot")
+    return frequent.flag(rows, "_is_hot").withColumn(_SLICE, piece).drop("_is_hot")
 
 
 def with_neighbours(sliced: DataFrame, key: str, time: str, value: Column) -> DataFrame:
@@ -32,8 +35,29 @@ def with_neighbours(sliced: DataFrame, key: str, time: str, value: Column) -> Da
     again, which costs no further shuffle.
     """
     sliced = sliced.drop("previous", "following", "position")
+    piece = [key, _SLICE] if _SLICE in sliced.columns else [key]
+    within = Window.partitionBy(*piece).orderBy(time)
+    near = sliced.withColumns(
+        {
+            "previous": F.lag(value).over(within),
+            "following": F.lead(value).over(within),
+            "position": F.row_number().over(within).cast("long"),
+        }
+    )
+    if _SLICE not in piece:
+        return near
+    return near.join(_beyond_slices(sliced, key, time, value), piece, "left").select(
+        *sliced.columns,
+        F.coalesce("previous", "_before").alias("previous"),
+        F.coalesce("following", "_after").alias("following"),
+        (F.col("position") + F.coalesce("_offset", F.lit(0))).alias("position"),
+    )
+
+
+def _beyond_slices(sliced: DataFrame, key: str, time: str, value: Column) -> DataFrame:
+    """For each slice of a hot key, the values just outside it and the number of rows before it."""
     across = Window.partitionBy(key).orderBy(_SLICE)
-    beyond = (
+    return (
         sliced.where(F.col(_SLICE) != _WHOLE)
         .groupBy(key, _SLICE)
         .agg(
@@ -49,17 +73,3 @@ def with_neighbours(sliced: DataFrame, key: str, time: str, value: Column) -> Da
             (F.sum("_rows").over(across) - F.col("_rows")).alias("_offset"),
         )
     )
-    within = Window.partitionBy(key, _SLICE).orderBy(time)
-    near = sliced.withColumns(
-        {
-            "previous": F.lag(value).over(within),
-            "following": F.lead(value).over(within),
-            "position": F.row_number().over(within),
-        }
-    )
-    return near.join(beyond, [key, _SLICE], "left").select(
-        *sliced.columns,
-        F.coalesce("previous", "_before").alias("previous"),
-        F.coalesce("following", "_after").alias("following"),
-        (F.col("position") + F.coalesce("_offset", F.lit(0))).alias("position"),
-    )

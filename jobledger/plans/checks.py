@@ -4,17 +4,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.times import MICROS_PER_HOUR, micros_between, moment, parse_time
+from jobledger.schemas import TEXT, record
 
 NOT_NULL, UNIQUE = "not_null", "unique"
 RAW, STAGED, DEDUPLICATED = "raw_postings", "stg_postings", "int_postings_deduplicated"
 
 REQUIRED_COLUMNS = ["posting_id", "title", "loaded_at"]
 
+FAILURE = record(relation=TEXT, column_name=TEXT, check_name=TEXT, record=TEXT)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -72,44 +76,44 @@ def repeated_ids(relations: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """The number of failures of every check on the given relations.
+def failure_log(relations: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """One row per check on the given relations and failing row, which is JSON text in `record`.
 
-    A relation's null checks share one scan, and each uniqueness check takes another.
+    A relation's null checks share one scan, whose filter lets Parquet skip blocks without nulls.
     """
-    counted = []
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
+    logs = []
     for relation, rows in relations.items():
         own = [check for check in checks if check.relation == relation]
-        nulls = [
-            F.struct(*check.label(), F.count_if(F.col(check.column).isNull()).alias("failures"))
-            for check in own
-            if check.name == NOT_NULL
-        ]
+        nulls = {check: F.isnull(check.column) for check in own if check.name == NOT_NULL}
         if nulls:
-            counted.append(rows.agg(F.array(*nulls).alias("counts")).select(F.inline("counts")))
-        counted += [
-            check.failing_rows(rows).select(*check.label(), F.count("*").alias("failures"))
+            failed = [F.when(is_null, F.struct(*check.label())) for check, is_null in nulls.items()]
+            labels = F.inline(F.array_compact(F.array(*failed)))
+            logs.append(rows.where(reduce(or_, nulls.values())).select(labels, as_json))
+        logs += [
+            check.failing_rows(rows).select(*check.label(), as_json)
             for check in own
             if check.name == UNIQUE
         ]
-    return _stack(counted).withColumn("passed", F.col("failures") == 0)
+    return _stack(logs)
 
 
-def failure_log(relations: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """The failing rows of every check on the given relations, each as JSON text in `record`."""
-    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
-    return _stack(
-        [
-            check.failing_rows(relations[check.relation]).select(*check.label(), record)
-            for check in checks
-            if check.relation in relations
-        ]
+def check_report(log: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """For each of `checks`, its number of failures in a `failure_log` and whether it passed."""
+    labels = F.inline(F.array(*[F.struct(*check.label()) for check in checks]))
+    listed = log.sparkSession.range(1, numPartitions=1).select(labels)
+    return (
+        log.select(*listed.columns, F.lit(1).alias("failure"))
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy(*listed.columns)
+        .agg(F.count("failure").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
 
 
 def complete_captures(captures: DataFrame) -> DataFrame:
     """The captures that pass the null checks."""
-    return captures.where(reduce(lambda a, b: a & b, map(F.isnotnull, REQUIRED_COLUMNS)))
+    return captures.where(reduce(and_, map(F.isnotnull, REQUIRED_COLUMNS)))
 
 
 def faults() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.changes import differs, tracked_state
 from jobledger.functions.times import moment
-from jobledger.operators.joins import HotKeys, lookup_join
+from jobledger.operators.joins import lookup_join
 from jobledger.operators.timelines import slice_timelines, with_neighbours
 from jobledger.plans.postings import identified, is_open, latest_captures, stamped
 from jobledger.schemas import CAPTURE_COLUMNS, TRACKED_COLUMNS, VERSION_COLUMNS
@@ -45,7 +45,7 @@ def capture_chain(captures: DataFrame, first_run: datetime | None = None) -> Dat
         [*CAPTURE_COLUMNS, START],
         per=["posting_id", START],
     )
-    sliced = slice_timelines(seen, "posting_id", START, HotKeys(usable, ["posting_id"]))
+    sliced = slice_timelines(seen, "posting_id", START, keys_from=usable)
     state = F.struct(*TRACKED_COLUMNS)
     edits = with_neighbours(sliced, "posting_id", START, state).where(
         differs(state, F.col("previous"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.changes import differs, tracked_state
 from jobledger.functions.times import days_between, parse_time
+from jobledger.operators.filters import KeyFilter
 from jobledger.operators.joins import lookup_join
 from jobledger.plans.postings import identified, latest_captures, stamped
 from jobledger.schemas import TRACKED_COLUMNS
@@ -71,9 +72,8 @@ def daily_activity(captures: DataFrame) -> DataFrame:
 
 def lost_edits(buffered: DataFrame, captures: DataFrame) -> DataFrame:
     """Per buffered run, the rows that an insert-only merge would drop and the edits among them."""
-    asked = buffered.select("posting_id").distinct()
-    stored = latest_captures(identified(captures), ["posting_id", *TRACKED_COLUMNS])
-    known = stored.join(asked, "posting_id", "left_semi").select(
+    stored = KeyFilter(buffered, ["posting_id"]).narrow(identified(captures))
+    known = latest_captures(stored, ["posting_id", *TRACKED_COLUMNS]).select(
         "posting_id", tracked_state().alias("old")
     )
     arriving = buffered.select("loaded_at", "posting_id", tracked_state().alias("new"))

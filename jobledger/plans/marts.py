@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.functions.pay import has_salary, pay_range, whole
-from jobledger.operators.joins import HotKeys, lookup_join
+from jobledger.operators.joins import lookup_join
 from jobledger.operators.ranks import value_ranks
 
 # The day calendar starts on the first date and ends before the second.
@@ -92,8 +92,7 @@ def against_dimensions(facts: DataFrame, companies: DataFrame, categories: DataF
     )
     own = ["posting_id", "dbt_valid_from", "company", "category", "salary_max"]
     with_category = lookup_join(facts.select(*own), by_category, ["category"])
-    large = HotKeys(facts, ["company"])
-    return lookup_join(with_category, by_company, ["company"], hot_keys=large).select(
+    return lookup_join(with_category, by_company, ["company"], keys_from=facts).select(
         *own,
         "company_postings",
         "company_avg_salary_max",

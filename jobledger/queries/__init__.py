@@ -5,3 +5,20 @@ that writes does so in a new warehouse in the session's shared checkpoint folder
 tables attached where they lie, and returns what it stored there. Clocks default to fixed times so
 that results repeat.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from jobledger.queries import history, ingest, learning, metrics, models, quality, streams
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries."""
+    return {
+        name: function
+        for module in (ingest, models, history, metrics, quality, streams, learning)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -20,7 +20,8 @@ def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures that are set aside so that the rest can be built, with the reasons."""
-    return quarantine(Warehouse.scratch(spark), read_table(spark, data_dir, CAPTURES))
+    quarantined, _ = quarantine(Warehouse.scratch(spark), read_table(spark, data_dir, CAPTURES))
+    return quarantined
 
 
 def repeated_posting_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,6 +68,12 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and local data that `rows` is computed from, as the planner knows it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that don't depend on each other at once, so that their jobs share the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger import schemas
+from jobledger.settings import require
 from jobledger.sources.pages import OK, PAGE_KEY
 
 TIMEOUT, HTTP_ERROR = "timeout", "http_error"
@@ -47,9 +48,7 @@ class LiveService:
     open_url: Callable = field(default=urlopen, repr=False)
 
     def __post_init__(self):
-        missing = [name for name, value in {"url": self.url, **self.credentials}.items() if not value]
-        if missing or not self.credentials:
-            raise ValueError(f"missing settings: {', '.join(missing) or 'credentials'}")
+        require(url=self.url, credentials=self.credentials, **self.credentials)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         spread = requests.select(*PAGE_KEY).repartition(self.connections, "term", "page")

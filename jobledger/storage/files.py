@@ -40,14 +40,25 @@ def read_last(spark: SparkSession, pattern: str) -> str | None:
         stream.close()
 
 
+def draft_of(path: str) -> str:
+    """A new path beside `path` that Spark's readers and streams do not list."""
+    parent, _, _ = path.rstrip("/").rpartition("/")
+    return f"{parent}/_draft-{uuid.uuid4().hex}"
+
+
+def unveil(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its real name, which must be free."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} exists already")
+
+
 def create_whole(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears complete or not at all. It must not exist yet."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    system, draft = _locate(spark, draft_of(path))
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was created by another writer")
+    unveil(spark, draft.toString(), path)

@@ -8,14 +8,15 @@ Nothing is ever deleted or overwritten. A table has one writer at a time and any
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructType
 
-from jobledger.operators.changesets import CHANGE_KIND, CHANGED, apply_changes
+from jobledger.operators.changesets import ADDED, CHANGE_KIND, CHANGED, apply_changes, changeset
+from jobledger.schemas import record
 from jobledger.storage import files
 
 # Upserts are kept beside the rows and applied on reading, until there are this many.
@@ -90,16 +91,19 @@ class Table:
 
     def write(self, rows: DataFrame) -> Part:
         """Write rows, matched to the schema by name, as a part that is not committed yet."""
-        return self._save(rows.select(*self._columns()))
+        return self._save(_conform(rows, self.schema))
 
-    def write_split(self, rows: DataFrame, label: Column) -> list[Part]:
-        """Like `write`, in one pass, with one part for each of the few values of `label`."""
-        folder = self._new_folder()
-        labelled = rows.select(*self._columns(), label.cast("string").alias(_LABEL))
-        labelled.write.partitionBy(_LABEL).parquet(folder)
-        written = self.spark.read.schema(labelled.schema).parquet(folder)
-        counts = written.groupBy(_LABEL).count().collect()
-        return [Part(f"{folder}/{_LABEL}={name}", count, name) for name, count in sorted(counts)]
+    def write_split(self, rows: DataFrame, cases: Mapping[str, Column]) -> list[Part]:
+        """Like `write`, in one pass, with a part for each label whose condition some row meets.
+
+        A row takes the first label that fits it, and must fit one.
+        """
+        label = F.coalesce(*[F.when(condition, name) for name, condition in cases.items()])
+        labelled = _conform(rows.withColumn(_LABEL, label), self._schema_with(**{_LABEL: StringType()}))
+        counts = [F.count_if(F.col(_LABEL) == name).alias(name) for name in cases]
+        folder, written = self._new_folder(), Observation()
+        labelled.observe(written, *counts).write.partitionBy(_LABEL).parquet(folder)
+        return [Part(f"{folder}/{_LABEL}={name}", n, name) for name, n in written.get.items() if n]
 
     def commit(self, parts: Sequence[Part], **marks) -> None:
         """Make `parts` the table's contents. Marks that are not given keep their values."""
@@ -140,14 +144,12 @@ class Table:
     def write_changes(self, changes: DataFrame) -> Part:
         """Write a changeset, or plain rows that replace those of their keys, without committing."""
         kind = F.col(CHANGE_KIND) if CHANGE_KIND in changes.columns else F.lit(CHANGED)
-        sequence = F.lit(self.head.number + 1).cast("long")
-        stamped = changes.select(*self._columns(), kind.alias(CHANGE_KIND), sequence.alias(_SEQUENCE))
-        return self._save(stamped, _CHANGES)
+        stamped = changes.withColumns({CHANGE_KIND: kind, _SEQUENCE: F.lit(self.head.number + 1)})
+        return self._save(_conform(stamped, self._changes_schema()), _CHANGES)
 
     def read_changes(self, *parts: Part) -> DataFrame:
         """The rows of parts made by `write_changes`, with their `change_kind`."""
-        schema = StructType(list(self.schema)).add(CHANGE_KIND, StringType())
-        return self._scan(parts, schema.add(_SEQUENCE, LongType()))
+        return self._scan(parts, self._changes_schema())
 
     def commit_changes(self, changes: Part, **marks) -> None:
         """Commit a part made by `write_changes`, and rewrite the table when enough have piled up."""
@@ -167,8 +169,18 @@ class Table:
         self.commit_changes(part, **marks)
         return part
 
-    def _columns(self) -> list[Column]:
-        return [F.col(name).alias(name) for name in self.schema.fieldNames()]
+    def revise(self, outdated: DataFrame, revised: DataFrame, **marks) -> Part:
+        """Put `revised` in place of `outdated`, some of the stored rows, writing only the differences."""
+        revised = _conform(revised, self.schema)
+        if not any(part.rows for part in self.head.parts):
+            return self.upsert(revised.withColumn(CHANGE_KIND, F.lit(ADDED)), **marks)
+        return self.upsert(changeset(outdated, revised, self.keys), **marks)
+
+    def _schema_with(self, **extra: DataType) -> StructType:
+        return StructType([*self.schema, *record(**extra)])
+
+    def _changes_schema(self) -> StructType:
+        return self._schema_with(**{CHANGE_KIND: StringType(), _SEQUENCE: LongType()})
 
     def _new_folder(self) -> str:
         return f"{self.folder}/data/{self.head.number + 1:012d}-{uuid.uuid4().hex[:12]}"
@@ -180,6 +192,15 @@ class Table:
 
     def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         if not parts:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
+
+
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, found by name in any case, with its spelling and types."""
+    present = {name.lower() for name in rows.columns}
+    missing = [name for name in schema.fieldNames() if name.lower() not in present]
+    if missing:
+        raise ValueError(f"the rows lack the table's columns {', '.join(missing)}")
+    return rows.to(schema.toNullable())

@@ -8,9 +8,9 @@ from jobledger.functions.changes import differs
 from jobledger.functions.pay import has_salary
 from jobledger.functions.times import parse_time
 from jobledger.jobs.incremental import displacements
-from jobledger.operators.changesets import changeset
+from jobledger.operators.filters import KeyFilter
 from jobledger.operators.joins import join_on, lookup_join
-from jobledger.plans.metrics import query_metrics
+from jobledger.plans.metrics import grouping, query_metrics
 from jobledger.plans.postings import identified, latest_captures, stage
 from jobledger.plans.versions import BOUNDS, newest_open
 from jobledger.session import materialize
@@ -38,8 +38,17 @@ _ALERT_SCHEMA = schemas.record(
 )
 
 
-def _daily_metrics(latest: DataFrame) -> DataFrame:
-    return query_metrics(stage(latest.where(has_salary())), group_by=_METRIC_GROUP)
+def _daily_metrics(latest: DataFrame, groups: KeyFilter | None = None) -> DataFrame:
+    paid = stage(latest.where(has_salary())).select("*", grouping("metric_day"))
+    return query_metrics(groups.narrow(paid) if groups else paid, group_by=_METRIC_GROUP)
+
+
+def _groups_touched(moves: DataFrame) -> KeyFilter:
+    """The days and categories that postings joined or left."""
+    fields = ["created", "category"]
+    both = moves.select(*fields).union(moves.select("displaced.*").select(*fields))
+    typed = both.withColumn("created", parse_time(F.col("created")))
+    return KeyFilter(typed.select(grouping("metric_day"), "category"), _METRIC_GROUP)
 
 
 def track_daily_metrics(warehouse: Warehouse, captures: DataFrame, every: str | None = None) -> Table:
@@ -51,12 +60,6 @@ def track_daily_metrics(warehouse: Warehouse, captures: DataFrame, every: str |
     latest = warehouse.table(METRIC_POSTINGS, schemas.CAPTURE, _ID)
     metrics = warehouse.table(DAILY_METRICS, _daily_metrics(captures).schema, _METRIC_GROUP)
 
-    def groups_of(moves: DataFrame) -> DataFrame:
-        fields = ["created", "category"]
-        both = moves.select(*fields).union(moves.select("displaced.*").select(*fields))
-        day = parse_time(F.col("created")).cast("date").alias("metric_day")
-        return both.select(day, "category").distinct()
-
     def apply(batch: Batch) -> None:
         arrived = latest_captures(identified(batch.rows))
         if not latest.head.parts:
@@ -64,14 +67,11 @@ def track_daily_metrics(warehouse: Warehouse, captures: DataFrame, every: str |
             outdated, redone = metrics.read(), _daily_metrics(latest.read_changes(part))
         else:
             moves = displacements(latest, materialize(arrived, "batch", warehouse.spark))
-            part = latest.write_changes(moves)
-            updated = _daily_metrics(latest.read([*latest.head.parts, part]))
-            outdated, redone = [
-                join_on(rows, groups_of(moves), _METRIC_GROUP, "left_semi", nulls_match=True)
-                for rows in (metrics.read(), updated)
-            ]
+            part, touched = latest.write_changes(moves), _groups_touched(moves)
+            outdated = touched.narrow(metrics.read())
+            redone = _daily_metrics(latest.read([*latest.head.parts, part]), touched)
         if not batch.is_in(metrics):
-            metrics.upsert(changeset(outdated, redone, _METRIC_GROUP), **batch.marks)
+            metrics.revise(outdated, redone, **batch.marks)
         latest.commit_changes(part, **batch.marks)
 
     run_stream(captures, latest, apply, every=every)
@@ -106,11 +106,11 @@ def track_load_quality(warehouse: Warehouse, captures: DataFrame, every: str | N
     def apply(batch: Batch) -> None:
         part = log.write(_tally(batch.rows))
         arrived = log.read([part])
-        totals = log.read().groupBy(*_SIGHTING).agg(F.sum("captures").alias("earlier"))
-        touched = join_on(totals, arrived.select(*_SIGHTING), _SIGHTING, "left_semi", nulls_match=True)
+        logged = KeyFilter(arrived, _SIGHTING).narrow(log.read())
+        totals = logged.groupBy(*_SIGHTING).agg(F.sum("captures").alias("earlier"))
         earlier = F.coalesce("earlier", F.lit(0))
         now_repeats = F.isnotnull("posting_id") & (earlier < 2) & (earlier + F.col("captures") >= 2)
-        added = join_on(arrived, touched, _SIGHTING, "left", nulls_match=True).select(
+        added = join_on(arrived, totals, _SIGHTING, "left", nulls_match=True).select(
             "loaded_at", *_COUNTS, now_repeats.cast("long").alias("repeated_ids")
         )
         if not batch.is_in(report):
@@ -123,9 +123,7 @@ def track_load_quality(warehouse: Warehouse, captures: DataFrame, every: str | N
 
 def _alerts(offers: DataFrame, history: DataFrame) -> DataFrame:
     old = [F.col(name).alias(f"old_{name}") for name in BOUNDS]
-    baselines = newest_open(history, *old, "company").join(
-        offers.select(*_ID).distinct(), _ID, "left_semi"
-    )
+    baselines = newest_open(KeyFilter(offers, _ID).narrow(history), *old, "company")
     low_moved, high_moved = [differs(F.col(name), F.col(f"old_{name}")) for name in BOUNDS]
     return lookup_join(offers, baselines, _ID, "inner").where(low_moved | high_moved)
 
@@ -137,15 +135,11 @@ def alert_on_pay(
     alerts = warehouse.table(SALARY_ALERTS, _ALERT_SCHEMA)
 
     def apply(batch: Batch) -> None:
-        offers = identified(batch.rows).select(*_OFFER).distinct()
-        unheard = join_on(
-            materialize(offers, "offers", warehouse.spark),
-            alerts.read().select(*_OFFER),
-            _OFFER,
-            "left_anti",
-            nulls_match=True,
-        )
-        alerts.append(_alerts(unheard, history), **batch.marks)
+        distinct = identified(batch.rows).select(*_OFFER).distinct()
+        offers = materialize(distinct, "offers", warehouse.spark)
+        raised = KeyFilter(offers, _ID).narrow(alerts.read()).select(*_OFFER)
+        unheard = join_on(_alerts(offers, history), raised, _OFFER, "left_anti", nulls_match=True)
+        alerts.append(unheard, **batch.marks)
 
     run_stream(captures, alerts, apply, every=every)
     return alerts

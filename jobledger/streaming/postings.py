@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobledger import schemas
-from jobledger.operators.changesets import changeset
-from jobledger.operators.joins import lookup_join
+from jobledger.operators.filters import KeyFilter
 from jobledger.plans.history import END, START, capture_chain
 from jobledger.plans.loads import daily_spells, merge_spells
 from jobledger.plans.postings import identified, latest_captures, ranked_capture, stamped
@@ -53,14 +52,11 @@ def track_versions(warehouse: Warehouse, captures: DataFrame, every: str | None
     def apply(batch: Batch) -> None:
         usable = stamped(identified(batch.rows))
         part = log.write(latest_captures(usable, per=[*_ID, "loaded_at"]))
-        touched = arrived = log.read([part])
-        if log.count():
-            earlier = lookup_join(log.read(), arrived, _ID, "left_semi")
-            touched = arrived.unionByName(materialize(earlier, "earlier"))
-        redone = capture_chain(touched).select(*_VERSION_COLUMNS)
         if not batch.is_in(versions):
-            outdated = lookup_join(versions.read(), arrived, _ID, "left_semi")
-            versions.upsert(changeset(outdated, redone, versions.keys), **batch.marks)
+            arrived = log.read([part])
+            touched = KeyFilter(arrived, _ID)
+            redone = capture_chain(arrived.unionByName(touched.narrow(log.read())))
+            versions.revise(touched.narrow(versions.read()), redone, **batch.marks)
         log.add(part, **batch.marks)
 
     run_stream(captures, log, apply, every=every)
@@ -76,9 +72,8 @@ def track_spells(warehouse: Warehouse, captures: DataFrame, every: str | None =
 
     def apply(batch: Batch) -> None:
         arrived = materialize(daily_spells(batch.rows), "spells", warehouse.spark)
-        outdated = spells.read().join(arrived.select(*_ID).distinct(), _ID, "left_semi")
-        merged = merge_spells(arrived.unionByName(outdated))
-        spells.upsert(changeset(outdated, merged, spells.keys), **batch.marks)
+        outdated = KeyFilter(arrived, _ID).narrow(spells.read())
+        spells.revise(outdated, merge_spells(arrived.unionByName(outdated)), **batch.marks)
 
     run_stream(captures, spells, apply, every=every)
     return spells
