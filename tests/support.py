@@ -1,10 +1,13 @@
 """Helpers to build small inputs and to compare results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobledger import schemas
 from jobledger.queries import sql
 from jobledger.sources import dataset
+from jobledger.storage import Table
 
 
 def sample_dir(scale: str) -> str:
@@ -85,3 +90,34 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
+
+
+def captures(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Captures with a title and a load time, unless a row gives its own."""
+    usual = {"title": "Analyst", "loaded_at": at("2026-08-01")}
+    return frame(spark, schemas.CAPTURE, [usual | row for row in rows])
+
+
+def page(run: str, term: str, number: int, results: list, pagecount=1, **fields) -> dict:
+    """A sound landed page, unless `fields` replace its status or body."""
+    body = json.dumps({"results": results, "pagecount": pagecount})
+    return {"loaded_at": at(run), "term": term, "page": number, "status": "ok", "body": body} | fields
+
+
+class Stopped(RuntimeError):
+    """Stands for a job that is killed, or a write that fails."""
+
+
+@contextmanager
+def failing_commits(*numbers: int) -> Iterator[list]:
+    """Make the commits with these ordinals, counted from 1, fail. Yields the tables committed to."""
+    commit, attempts = Table.commit, []
+
+    def unreliable(table: Table, parts, **marks) -> None:
+        attempts.append(table.folder)
+        if len(attempts) in numbers:
+            raise Stopped(f"commit {len(attempts)}")
+        commit(table, parts, **marks)
+
+    with mock.patch.object(Table, "commit", unreliable):
+        yield attempts
