@@ -94,6 +94,11 @@ def _expire(options: Options) -> None:
     print(f"closed {history.where('expired').count()} versions")
 
 
+def _repair(options: Options) -> None:
+    """Remove overlaps and empty intervals from the history, and show the repairs."""
+    _emit(snapshots.repair_chains(_warehouse(options)), options)
+
+
 def _report(result: build.BuildResult) -> bool:
     for name, rows in result.built.items():
         print(f"{name}: {rows} rows")
@@ -107,10 +112,8 @@ def _build(options: Options) -> bool:
     warehouse = _warehouse(options)
     if options.no_checks:
         return _report(build.build(warehouse, options.at, options.strict))
-    captures = warehouse.raw().read()
-    if options.quarantine:
-        _, captures = quarantine(warehouse, captures)
-    return _report(build.checked_build(warehouse, options.at, captures, options.strict))
+    valid = quarantine(warehouse, warehouse.raw().read())[1] if options.quarantine else None
+    return _report(build.checked_build(warehouse, options.at, valid, options.strict))
 
 
 def _refresh(options: Options) -> bool:
@@ -184,6 +187,16 @@ def _sql(options: Options) -> None:
     _emit(warehouse.spark.sql(options.statement), options)
 
 
+def _tables(options: Options) -> None:
+    """List the warehouse's tables, or the folders that they no longer use."""
+    warehouse = _warehouse(options)
+    if options.superseded:
+        print(*warehouse.superseded_folders(), sep="\n")
+        return
+    for name in warehouse.names():
+        print(f"{name}: {warehouse.table(name).count()} rows")
+
+
 def _query(options: Options) -> None:
     """Run a named query on a folder of input tables. Without a name, list them."""
     if options.name is None:
@@ -230,6 +243,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("expire", _expire, clock=True)
     option("--days", type=float, default=30, help="how long a posting may go unseen")
 
+    command("repair", _repair, rows=True)
+
     option = command("build", _build, clock=True)
     option("--no-checks", action="store_true")
     option("--quarantine", action="store_true", help="set faulty captures aside and build the rest")
@@ -258,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--files-per-batch", type=int)
 
     command("sql", _sql, rows=True)("statement")
+    command("tables", _tables)("--superseded", action="store_true")
 
     option = command("query", _query, rows=True)
     option("name", nargs="?", choices=list(queries.by_name()), metavar="name")

@@ -7,21 +7,18 @@
     time_spine
 """
 
-import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from jobledger.jobs.checks import FAILED_ROWS, REPORT
+from jobledger.jobs.checks import Gate
 from jobledger.jobs.snapshots import take_snapshot, unsettled_versions
 from jobledger.plans import checks, marts, postings
 from jobledger.session import side_by_side
-from jobledger.storage import Part, Warehouse
+from jobledger.storage import Part, Table, Warehouse
 from jobledger.storage.warehouse import HISTORY
 
-log = logging.getLogger(__name__)
-
 STAGED = "staging.stg_postings"
 DEDUPLICATED = "intermediate.int_postings_deduplicated"
 CURRENT = "intermediate.int_postings_current"
@@ -35,6 +32,9 @@ CALENDAR = "marts.time_spine"
 MODELS = [STAGED, DEDUPLICATED, CURRENT, ENRICHED, FACTS, SUMMARY, COMPANIES, CATEGORIES, CALENDAR]
 RELATIONS = [*MODELS, HISTORY]
 
+# On the staging model: the commit that set this mark, the raw parts it had typed, and if strictly.
+_TYPED = "typed"
+
 
 @dataclass(frozen=True)
 class BuildResult:
@@ -93,44 +93,88 @@ def _publish_from_history(warehouse: Warehouse) -> None:
     )
 
 
-def _publish_from_latest(warehouse: Warehouse, latest: DataFrame, run_time: datetime | None) -> None:
-    """Publish the dimensions and, given a run time, advance the history and all that reads it."""
-
-    def through_history() -> None:
-        if run_time:
-            take_snapshot(warehouse, latest, run_time)
-            _publish_from_history(warehouse)
-
+def _publish_dimensions(warehouse: Warehouse, latest: DataFrame) -> None:
     side_by_side(
         warehouse.spark,
-        through_history,
         lambda: publish_companies(warehouse, latest),
         lambda: publish_categories(warehouse, latest),
     )
 
 
+def _publish_from_latest(warehouse: Warehouse, latest: DataFrame, run_time: datetime) -> None:
+    def through_history() -> None:
+        take_snapshot(warehouse, latest, run_time)
+        _publish_from_history(warehouse)
+
+    side_by_side(warehouse.spark, through_history, lambda: _publish_dimensions(warehouse, latest))
+
+
+@dataclass(frozen=True)
+class _Draft:
+    """A model's next contents, written but not yet visible to readers."""
+
+    name: str
+    table: Table
+    parts: list[Part]
+    marks: dict = field(default_factory=dict)
+
+    def rows(self) -> DataFrame:
+        return self.table.read(self.parts)
+
+    def publish(self, warehouse: Warehouse) -> None:
+        self.table.commit(self.parts, **self.marks)
+        warehouse.register(self.name, self.table)
+
+
+def _draft(warehouse: Warehouse, name: str, rows: DataFrame) -> _Draft:
+    table = warehouse.table(name, rows.schema)
+    return _Draft(name, table, [table.write(rows)])
+
+
+def _draft_staged(warehouse: Warehouse, raw: Table, strict: bool) -> _Draft:
+    """The staging model, typing only the parts that the raw table has gained since the last build."""
+    staged = warehouse.table(STAGED, postings.stage(raw.read([])).schema)
+    sources = [part.path for part in raw.head.parts]
+    commit, typed, was_strict = staged.mark(_TYPED, (None, [], False))
+    carries_on = commit == staged.head.number and sources[: len(typed)] == typed
+    if not carries_on or (strict and not was_strict):
+        kept, new = [], raw.head.parts
+    else:
+        kept, new = list(staged.head.parts), raw.head.parts[len(typed) :]
+    parts = [*kept, staged.write(postings.stage(raw.read(new), strict))] if new else kept
+    return _Draft(STAGED, staged, parts, {_TYPED: (staged.head.number + 1, sources, strict)})
+
+
 def _counts(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
     return {name: warehouse.table(name).count() for name in names}
 
 
 def build(warehouse: Warehouse, run_time: datetime, strict: bool = False) -> BuildResult:
-    """Build every layer from the raw table, taking a snapshot at `run_time`. No checks run."""
-    captures = warehouse.raw().read()
-    side_by_side(
-        warehouse.spark,
-        lambda: _publish_from_latest(warehouse, publish_deduplicated(warehouse, captures), run_time),
-        lambda: publish_staged(warehouse, captures, strict),
-        lambda: publish_calendar(warehouse),
-    )
+    """Build every layer from the raw table, taking a snapshot at `run_time`. No checks run.
+
+    With `strict`, an unreadable `created` fails the build before anything else is published.
+    """
+    raw = warehouse.raw()
+
+    def staging() -> None:
+        _draft_staged(warehouse, raw, strict).publish(warehouse)
+
+    def later_layers() -> None:
+        _publish_from_latest(warehouse, publish_deduplicated(warehouse, raw.read()), run_time)
+
+    steps = [staging, later_layers, lambda: publish_calendar(warehouse)]
+    if strict:
+        steps.pop(0)()
+    side_by_side(warehouse.spark, *steps)
     return BuildResult(_counts(warehouse, RELATIONS))
 
 
 def refresh_models(warehouse: Warehouse) -> BuildResult:
-    """Publish the nine models from the raw table and from the history as it stands."""
+    """Rebuild the nine models in full, from the raw table and from the history as it stands."""
     captures = warehouse.raw().read()
     side_by_side(
         warehouse.spark,
-        lambda: _publish_from_latest(warehouse, publish_deduplicated(warehouse, captures), None),
+        lambda: _publish_dimensions(warehouse, publish_deduplicated(warehouse, captures)),
         lambda: _publish_from_history(warehouse),
         lambda: publish_staged(warehouse, captures),
         lambda: publish_calendar(warehouse),
@@ -144,42 +188,34 @@ def checked_build(
     """Like `build`, but a relation that fails a check is not published, nor anything after it.
 
     Checked models are written, then checked, and only then committed, so readers keep the last good
-    state. The outcome goes to `quality.check_report` and failing rows to `quality.failed_rows`.
-    `captures` stands in for the raw table.
+    state. The outcome of each check that ran goes to `quality.check_report`, and failing rows go to
+    `quality.failed_rows`. `captures` stands in for the raw table.
     """
-    captures = warehouse.raw().read() if captures is None else captures
-    evidence = warehouse.table(FAILED_ROWS, checks.FAILURE)
-    failures: list[Part] = []
-    ran: list[checks.Check] = []
+    raw = warehouse.raw()
+    source = raw.read() if captures is None else captures
+    gate = Gate(warehouse)
     built = [CALENDAR]
 
-    def passes(relation: str, rows: DataFrame) -> bool:
-        ran.extend(check for check in checks.CHECKS if check.relation == relation)
-        failures.append(evidence.write(checks.failure_log({relation: rows})))
-        if failures[-1].rows:
-            log.error("%s has %d check failures; nothing after it is built", relation, failures[-1].rows)
-        return failures[-1].rows == 0
-
-    def publishes(name: str, relation: str, rows: DataFrame) -> bool:
-        table = warehouse.table(name, rows.schema)
-        candidate = [table.write(rows)]
-        if not passes(relation, table.read(candidate)):
-            return False
-        table.commit(candidate)
-        warehouse.register(name, table)
-        built.append(name)
-        return True
+    def publishes(relation: str, draft: _Draft) -> bool:
+        passed = gate.passes(relation, draft.rows())
+        if passed:
+            draft.publish(warehouse)
+            built.append(draft.name)
+        return passed
+
+    def staging() -> _Draft:
+        if captures is None:
+            return _draft_staged(warehouse, raw, strict)
+        return _draft(warehouse, STAGED, postings.stage(captures, strict))
 
     def gated_layers() -> None:
-        if (
-            passes(checks.RAW, captures)
-            and publishes(STAGED, checks.STAGED, postings.stage(captures, strict))
-            and publishes(DEDUPLICATED, checks.DEDUPLICATED, postings.deduplicate(captures))
-        ):
-            _publish_from_latest(warehouse, warehouse.read(DEDUPLICATED), run_time)
+        if not gate.passes(checks.RAW, source) or not publishes(checks.STAGED, staging()):
+            return
+        latest = _draft(warehouse, DEDUPLICATED, postings.deduplicate(source))
+        if publishes(checks.DEDUPLICATED, latest):
+            _publish_from_latest(warehouse, latest.rows(), run_time)
             built[:] = RELATIONS
 
     side_by_side(warehouse.spark, gated_layers, lambda: publish_calendar(warehouse))
-    evidence.commit(failures)
-    warehouse.publish(REPORT, checks.check_report(evidence.read(), ran))
-    return BuildResult(_counts(warehouse, built), evidence.count())
+    gate.publish_report()
+    return BuildResult(_counts(warehouse, built), gate.failures)

@@ -1,12 +1,16 @@
 """Running the data checks and keeping their evidence."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger import schemas
 from jobledger.plans import checks
 from jobledger.plans.postings import latest_captures
-from jobledger.storage import Warehouse
+from jobledger.storage import Part, Warehouse
+
+log = logging.getLogger(__name__)
 
 REPORT = "quality.check_report"
 FAILED_ROWS = "quality.failed_rows"
@@ -14,6 +18,31 @@ QUARANTINE = "quality.quarantined_postings"
 VALID = "quality.valid_postings"
 
 
+class Gate:
+    """Checks one relation after another, keeping the failing rows for a report at the end."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._evidence = warehouse.table(FAILED_ROWS, checks.FAILURE)
+        self._found: dict[str, Part] = {}
+
+    @property
+    def failures(self) -> int:
+        return sum(part.rows for part in self._found.values())
+
+    def passes(self, relation: str, rows: DataFrame) -> bool:
+        found = self._found[relation] = self._evidence.write(checks.failure_log({relation: rows}))
+        if found.rows:
+            log.error("%s has %d check failures", relation, found.rows)
+        return found.rows == 0
+
+    def publish_report(self) -> DataFrame:
+        """Publish the failing rows, and the report on the checks that ran."""
+        self._evidence.commit(list(self._found.values()))
+        ran = [check for check in checks.CHECKS if check.relation in self._found]
+        return self._warehouse.publish(REPORT, checks.check_report(self._evidence.read(), ran))
+
+
 def run_checks(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
     """Run all checks on the raw table and the layers it would give; store and return the report.
 

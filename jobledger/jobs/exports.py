@@ -19,7 +19,7 @@ _CSV_OPTIONS = {
 
 def export_chart(warehouse: Warehouse, folder: str) -> DataFrame:
     """Write the postings-by-category bars from the published summary as CSV, shortest first."""
-    series = chart_series(warehouse.read(SUMMARY))
+    series = chart_series(warehouse.read(SUMMARY)).orderBy("posting_count", "category")
     series.write.options(**_CSV_OPTIONS).csv(folder)
     return series
 

@@ -16,8 +16,8 @@ from jobledger.storage import files
 
 log = logging.getLogger(__name__)
 
-# How many pages of one term are requested together. It bounds the requests that are wasted when one
-# of them fails or reports a lower pagecount.
+# A wave asks for this many pages of a term, or for as many as it has had so far if that is more. That
+# keeps the waves few, and bounds the requests wasted when a page fails or lowers the pagecount.
 PAGES_PER_WAVE = 32
 
 
@@ -30,13 +30,10 @@ def fetch_pages(searches: DataFrame, service: Service, folder: str) -> DataFrame
     sees half a run. Failed requests are landed too, with their status.
     """
     requests = searches.select(*TERM_KEY).distinct().withColumn("page", F.lit(1))
-    answers = inspected = None
-    while answers is None or not requests.isEmpty():
+    answers = wave = materialize(service.answer(requests), "answers")
+    while not (requests := materialize(_next_requests(wave), "requests")).isEmpty():
         wave = materialize(service.answer(requests), "answers")
-        summary = materialize(inspect_pages(wave), "pages")
-        answers = wave if answers is None else answers.unionByName(wave)
-        inspected = summary if inspected is None else inspected.unionByName(summary)
-        requests = materialize(_next_requests(inspected), "requests")
+        answers = answers.unionByName(wave)
     spark = searches.sparkSession
     draft = files.draft_of(files.qualify(spark, folder))
     answers.select(*schemas.PAGE.fieldNames()).write.parquet(draft)
@@ -54,14 +51,16 @@ def fetch_run(
     return fetch_pages(searches.withColumn("loaded_at", moment(run_time)), service, folder)
 
 
-def _next_requests(inspected: DataFrame) -> DataFrame:
-    """For each term whose pages are all sound and whose last one announces more, the next pages."""
+def _next_requests(wave: DataFrame) -> DataFrame:
+    """The next pages of each term whose pages in `wave` are all sound and all announce more."""
     page = F.col("page")
     goes_on = F.col("fault").isNull() & (page < F.col("pagecount"))
     last, announced = F.col("last"), F.col("announced")
-    upcoming = F.sequence(last + 1, F.least(announced, last + PAGES_PER_WAVE).cast("int"))
+    reach = last + F.greatest(last, F.lit(PAGES_PER_WAVE))
+    upcoming = F.sequence(last + 1, F.least(announced, reach).cast("int"))
     return (
-        inspected.groupBy(*TERM_KEY)
+        inspect_pages(wave)
+        .groupBy(*TERM_KEY)
         .agg(
             F.bool_and(goes_on).alias("goes_on"),
             F.max(page).alias("last"),

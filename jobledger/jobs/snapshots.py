@@ -7,22 +7,30 @@ only the open versions, and one commit swaps them, so a stop leaves the earlier
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.functions.changes import differs
 from jobledger.functions.times import as_utc, moment, parse_time
 from jobledger.plans import history as chains
 from jobledger.plans.postings import deduplicate, identified, is_open
+from jobledger.plans.versions import DROPPED, chain_repairs
 from jobledger.session import materialize
 from jobledger.storage import Part, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+REPAIRS = "quality.history_repairs"
+
 _OPEN, _CLOSED, _EXPIRED = "open", "closed", "expired"
 # On the history: the time of the last snapshot applied.
 _LAST_RUN = "last_run"
 
 
+def _by_state() -> dict[str, Column]:
+    return {_OPEN: is_open(), _CLOSED: ~is_open()}
+
+
 def _settled(history: Table) -> list[Part]:
     return [part for part in history.head.parts if part.label in (_CLOSED, _EXPIRED)]
 
@@ -36,7 +44,7 @@ def unsettled_versions(history: Table) -> DataFrame:
 def _rewrite(history: Table, versions: DataFrame, **marks) -> list[Part]:
     """Put `versions` in place of the unsettled ones, and return the parts that hold them."""
     apart = {_EXPIRED: F.col(_EXPIRED)} if _EXPIRED in versions.columns else {}
-    parts = history.write_split(versions, {**apart, _OPEN: is_open(), _CLOSED: ~is_open()})
+    parts = history.write_split(versions, apart | _by_state())
     history.commit([*_settled(history), *parts], **marks)
     return parts
 
@@ -106,3 +114,22 @@ def expire_unseen(
         .withColumn("expired", F.lit(True))
         .unionByName(history.read(others).withColumn("expired", F.lit(False)))
     )
+
+
+def repair_chains(warehouse: Warehouse) -> DataFrame:
+    """Rewrite the history without overlaps and empty intervals, and return the logged repairs."""
+    history = warehouse.history()
+    repairs = warehouse.table(REPAIRS, chain_repairs(history.read([])).schema)
+    found = repairs.write(chain_repairs(history.read()))
+    if found.rows:
+        fixes = repairs.read([found]).select("dbt_scd_id", "repair", "repaired_valid_to")
+        repaired = (
+            history.read()
+            .join(fixes, "dbt_scd_id", "left")
+            .where(differs(F.col("repair"), F.lit(DROPPED)))
+            .withColumn(chains.END, F.coalesce("repaired_valid_to", chains.END))
+        )
+        parts = history.write_split(repaired, _by_state())
+        repairs.add(found)
+        history.commit(parts)
+    return repairs.read([found])

@@ -17,7 +17,7 @@ from jobledger.functions.text import squeeze, words
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
 from jobledger.plans.postings import is_open
-from jobledger.session import materialize
+from jobledger.session import materialize, spread
 
 TRAIN, TEST, FILL = "train", "test", "fill"
 
@@ -114,7 +114,8 @@ def suggest_categories(history: DataFrame, test_from: datetime) -> DataFrame:
     if not labels:
         return rows.select(*shown, F.lit(None).cast("string").alias("predicted_category"))
 
-    encoded = _hashed(rows, F.concat(_tagged("title"), words(F.col("description"))), _CATEGORY_FEATURES)
+    terms = F.concat(_tagged("title"), words(F.col("description")))
+    encoded = _hashed(spread(rows), terms, _CATEGORY_FEATURES)
     examples = encoded.where(is_train & category.isin(labels)).select(
         "features", (F.array_position(F.lit(labels), category) - 1).cast("double").alias("label")
     )

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.times import epoch_micros
-from jobledger.operators.joins import HotKeys, hot_key_rows, lookup_join
-from jobledger.session import materialize
+from jobledger.operators.filters import KeyFilter
+from jobledger.operators.joins import hot_key_rows, lookup_join
+from jobledger.session import materialize, spread
 
 # Every timestamp lies within 2^58 microseconds of 1970.
 _TIME_LEVELS = 59
@@ -74,26 +75,38 @@ def latest_covering(
     array that each point searches; a key with many goes through cells.
     """
     intervals = intervals.where(F.col(key).isNotNull())
-    others = [name for name in intervals.columns if name not in (key, start)]
-    crowded = HotKeys(intervals, [key], min(_SHORT_TIMELINE, hot_key_rows(intervals)))
+    limit = min(_SHORT_TIMELINE, hot_key_rows(intervals))
+    crowded = intervals.groupBy(key).count().where(F.col("count") > limit)
+    if crowded.isEmpty():
+        return _search_arrays(points, intervals, key, at, start, end)
+
+    crowded = materialize(crowded, "crowded")
+    plain_points, short = [lookup_join(rows, crowded, [key], "left_anti") for rows in (points, intervals)]
+    asking, long = [
+        materialize(lookup_join(rows, crowded, [key], "left_semi"), "crowded") for rows in (points, intervals)
+    ]
+    starts = materialize(_latest_starts(asking, long, key, at, start, end), "starts")
+    dated = materialize(lookup_join(asking, starts, [key, at]), "dated")
+    from_arrays = _search_arrays(materialize(plain_points, "points"), short, key, at, start, end)
+    return from_arrays.unionByName(lookup_join(dated, long, [key, start]))
+
+
+def _search_arrays(
+    points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str
+) -> DataFrame:
+    """`latest_covering` for keys that are known to have few intervals."""
 
     def covers(interval: Column) -> Column:
         ends_later = interval[end].isNull() | (interval[end] > F.col(at))
         return (interval[start] <= F.col(at)) & ends_later
 
-    timeline = F.collect_list(F.struct(start, *others)).alias("_timeline")
-    short = crowded.cold(intervals).groupBy(key).agg(timeline)
-    from_arrays = (
-        lookup_join(crowded.cold(points), short, [key])
+    others = [name for name in intervals.columns if name not in (key, start)]
+    timelines = intervals.groupBy(key).agg(F.collect_list(F.struct(start, *others)).alias("_timeline"))
+    return (
+        lookup_join(points, timelines, [key])
         .withColumn("_match", F.array_max(F.filter("_timeline", covers)))
         .select(*points.columns, "_match.*")
     )
-    long, asking = crowded.hot(intervals), crowded.hot(points)
-    if long.isEmpty():
-        return from_arrays
-    starts = materialize(_latest_starts(asking, long, key, at, start, end), "starts")
-    from_cells = lookup_join(lookup_join(asking, starts, [key, at]), long, [key, start])
-    return from_arrays.unionByName(from_cells)
 
 
 def _latest_starts(
@@ -101,16 +114,18 @@ def _latest_starts(
 ) -> DataFrame:
     """For each distinct `key` and `at` that some interval covers, the greatest `start` among them."""
     cell, latest = [key, "_level", "_cell"], F.max(start).alias(start)
-    spans = intervals.select(
+    spans = spread(intervals).select(
         key,
         start,
         epoch_micros(F.col(start)).alias("_from"),
         F.coalesce(epoch_micros(F.col(end)), F.lit(_END_OF_TIME)).alias("_until"),
     )
     cells = _explode_cells(spans, F.col("_from"), F.col("_until"), _TIME_LEVELS)
-    times = points.select(key, at).distinct().withColumn("_time", epoch_micros(F.col(at)))
+    times = spread(points.select(key, at).distinct()).withColumn("_time", epoch_micros(F.col(at)))
     probes = _explode_levels(times, _TIME_LEVELS).select(
         key, at, "_level", _shift(F.col("_time"), F.col("_level")).alias("_cell")
     )
     best = materialize(cells.groupBy(*cell).agg(latest), "cells")
-    return lookup_join(probes, best, cell, "inner").groupBy(key, at).agg(latest)
+    # Most probes of small cells find nothing, and are dropped before the shuffle.
+    promising = KeyFilter(best, cell).narrow(probes)
+    return lookup_join(promising, best, cell, "inner").groupBy(key, at).agg(latest)

@@ -63,3 +63,22 @@ def exact_quantiles(
             *[value_at(value, last * share).alias(name) for name, share in quantiles.items()],
         )
     )
+
+
+def count_ranks(rows: DataFrame, groups: Sequence[str], count: str, descending: bool) -> DataFrame:
+    """Per group and distinct value of a `count` column, its `rank`, with ties, and the group's `total`.
+
+    The windows are small whatever the group's size: k distinct counts add up to at least k * k / 2.
+    """
+    group = Window.partitionBy(*groups or [F.lit(0)])
+    ahead = F.sum("_ties").over(group.orderBy(F.desc(count) if descending else count)) - F.col("_ties")
+    return (
+        rows.groupBy(*groups, count)
+        .agg(F.count("*").alias("_ties"))
+        .select(
+            *groups,
+            count,
+            (ahead + 1).alias("rank"),
+            F.sum(F.col(count) * F.col("_ties")).over(group).alias("total"),
+        )
+    )

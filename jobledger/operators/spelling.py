@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobledger.operators.components import connected_components
 from jobledger.operators.joins import lookup_join
+from jobledger.session import spread
 
 # Shorter names that are one letter apart are too often different names.
 SHORTEST_NAME = 8
@@ -40,12 +41,9 @@ def correct_spelling(names: DataFrame) -> DataFrame:
     its heaviest name, which is all that a name needs to find its heaviest neighbour.
     """
     standing = F.struct((-F.col("weight")).alias("lightness"), "name")
-    # A name fans out to dozens of patterns, so spread the names over all tasks first.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     patterns = (
-        names.where(F.length("name") >= SHORTEST_NAME)
+        spread(names.where(F.length("name") >= SHORTEST_NAME))
         .withColumn("digits", F.regexp_replace("name", r"\D", ""))
-        .repartition(tasks, "name", "digits")
         .select("name", "weight", F.explode(_patterns(F.col("name"), F.col("digits"))).alias("pattern"))
     )
     heaviest = (

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.times import MICROS_PER_HOUR, micros_between, moment, parse_time
+from jobledger.operators.unions import add_up, stack
 from jobledger.schemas import TEXT, record
 
 NOT_NULL, UNIQUE = "not_null", "unique"
@@ -52,10 +53,6 @@ CHECKS = [
 ]
 
 
-def _stack(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower), tables)
-
-
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of `column` that occur more than once."""
     return (
@@ -68,7 +65,7 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 def repeated_ids(relations: Mapping[str, DataFrame]) -> DataFrame:
     """The posting ids that repeat within each of the named relations."""
-    return _stack(
+    return stack(
         [
             repeated_values(rows, "posting_id").select(F.lit(name).alias("relation"), "*")
             for name, rows in relations.items()
@@ -95,20 +92,15 @@ def failure_log(relations: Mapping[str, DataFrame], checks: Sequence[Check] = CH
             for check in own
             if check.name == UNIQUE
         ]
-    return _stack(logs)
+    return stack(logs)
 
 
 def check_report(log: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """For each of `checks`, its number of failures in a `failure_log` and whether it passed."""
     labels = F.inline(F.array(*[F.struct(*check.label()) for check in checks]))
     listed = log.sparkSession.range(1, numPartitions=1).select(labels)
-    return (
-        log.select(*listed.columns, F.lit(1).alias("failure"))
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy(*listed.columns)
-        .agg(F.count("failure").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
-    )
+    failures = log.select(*listed.columns, F.lit(1).alias("failures"))
+    return add_up(listed.columns, listed, failures).withColumn("passed", F.col("failures") == 0)
 
 
 def complete_captures(captures: DataFrame) -> DataFrame:
@@ -131,7 +123,7 @@ def freshness(
     error_after_hours: float = 168,
 ) -> DataFrame:
     """The age of each source's newest load, and whether that passes, warns or is an error."""
-    newest = _stack(
+    newest = stack(
         [
             rows.select(F.lit(name).alias("source_name"), F.max("loaded_at").alias("newest_load"))
             for name, rows in sources.items()

@@ -14,6 +14,7 @@ from jobledger.functions.changes import differs, tracked_state
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.timelines import slice_timelines, with_neighbours
+from jobledger.operators.unions import stack
 from jobledger.plans.postings import identified, is_open, latest_captures, stamped
 from jobledger.schemas import CAPTURE_COLUMNS, TRACKED_COLUMNS, VERSION_COLUMNS
 
@@ -80,19 +81,14 @@ def advance(history: DataFrame, chain: DataFrame) -> DataFrame:
         F.col(END).alias("_ends"),
     )
     is_live = is_open() & F.col("posting_id").isNotNull()
-    live = history.where(is_live).withColumn("_own_state", tracked_state())
-    paired = lookup_join(live, incoming, ["posting_id"])
-    stands_in = F.col("_own_state") == F.col("_state")
+    live = history.where(is_live)
+    end = F.when(tracked_state() == F.col("_state"), F.col("_ends")).otherwise(F.col("_starts"))
+    reviewed = lookup_join(live, incoming, ["posting_id"]).withColumn(END, end)
 
-    reviewed = paired.withColumn(END, F.when(stands_in, F.col("_ends")).otherwise(F.col("_starts")))
-    covered = paired.where(stands_in).select("posting_id").distinct()
+    held = live.select("posting_id", tracked_state().alias("_state")).distinct()
+    covered = incoming.join(held, ["posting_id", "_state"], "left_semi")
     opened = firsts.join(covered, "posting_id", "left_anti").unionByName(chain.where(~is_first))
-    return (
-        history.where(~is_live)
-        .select(*VERSION_COLUMNS)
-        .unionByName(reviewed.select(*VERSION_COLUMNS))
-        .unionByName(as_versions(opened))
-    )
+    return stack([history.where(~is_live), reviewed, as_versions(opened)]).select(*VERSION_COLUMNS)
 
 
 def flag_unseen(history: DataFrame, captures: DataFrame, since: datetime | None) -> DataFrame:

@@ -9,6 +9,7 @@ from jobledger.functions.changes import differs, tracked_state
 from jobledger.functions.times import days_between, parse_time
 from jobledger.operators.filters import KeyFilter
 from jobledger.operators.joins import lookup_join
+from jobledger.operators.unions import add_up
 from jobledger.plans.postings import identified, latest_captures, stamped
 from jobledger.schemas import TRACKED_COLUMNS
 
@@ -46,28 +47,52 @@ def lifetimes(captures: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity(captures: DataFrame) -> DataFrame:
-    """Every day from the first load to the last, with its runs, rows, postings and new postings.
+def listing_survival(captures: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
+    """Per category and number of days, the estimated share of postings that stay listed for longer.
 
-    Each count comes from its own narrow aggregation; they are stacked and summed by day.
+    A posting has ended if it was unseen for more than `gap` before the last load. The others are
+    still running and only count while they are at risk, as in Kaplan and Meier (1958); averaging
+    their lifetimes so far would make listings look short. A posting counts under the category of
+    its first run, the least if that run shows several.
     """
-    loads = stamped(captures)
-    runs = (
-        loads.groupBy("loaded_at")
-        .agg(F.count("*").alias("captures"))
-        .select(load_day(), F.lit(1).alias("runs"), "captures")
+    usable = stamped(identified(captures))
+    debut = F.struct("loaded_at", F.isnull("category").alias("unlabelled"), "category")
+    postings = usable.groupBy("posting_id").agg(
+        F.min(debut).alias("debut"), F.max("loaded_at").alias("last_seen")
+    )
+    last_load = captures.agg(F.max("loaded_at")).scalar()
+    # These windows hold a row per possible length in days.
+    shortest_first = Window.partitionBy("category").orderBy("days_listed")
+    as_long = shortest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (
+        postings.select(
+            "debut.category",
+            (days_between(F.col("debut.loaded_at"), F.col("last_seen")) + 1).alias("days_listed"),
+            (last_load - F.col("last_seen") > F.lit(gap)).alias("has_ended"),
+        )
+        .groupBy("category", "days_listed")
+        .agg(F.count_if("has_ended").alias("ended"), F.count_if(~F.col("has_ended")).alias("running"))
+        .withColumn("at_risk", F.sum(F.col("ended") + F.col("running")).over(as_long))
+        .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first))
     )
+
+
+def daily_activity(captures: DataFrame) -> DataFrame:
+    """Every day from the first load to the last, with its runs, rows, postings and new postings."""
+    loads, one = stamped(captures), F.lit(1)
+    runs = loads.groupBy("loaded_at").agg(F.count("*").alias("captures"))
+    span = runs.agg(F.sequence(F.min(load_day()), F.max(load_day())).alias("days"))
     sightings = identified(loads).select("posting_id", load_day()).distinct()
-    postings = sightings.select("load_day", F.lit(1).alias("postings"))
     debuts = sightings.groupBy("posting_id").agg(F.min("load_day").alias("load_day"))
-    counted = runs.agg(F.sequence(F.min("load_day"), F.max("load_day")).alias("days")).select(
-        F.explode("days").alias("load_day")
+    days = add_up(
+        ["load_day"],
+        span.select(F.explode("days").alias("load_day")),
+        runs.select(load_day(), one.alias("runs"), "captures"),
+        sightings.select("load_day", one.alias("postings")),
+        debuts.select("load_day", one.alias("new_postings")),
     )
-    for counts in (runs, postings, debuts.select("load_day", F.lit(1).alias("new_postings"))):
-        counted = counted.unionByName(counts, allowMissingColumns=True)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted.columns[1:]]
     status = F.when(F.col("runs") == 0, "missed").when(F.col("runs") == 1, "normal")
-    return counted.groupBy("load_day").agg(*totals).withColumn("day_status", status.otherwise("repeated"))
+    return days.withColumn("day_status", status.otherwise("repeated"))
 
 
 def lost_edits(buffered: DataFrame, captures: DataFrame) -> DataFrame:

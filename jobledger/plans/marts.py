@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.pay import has_salary, pay_range, whole
 from jobledger.operators.joins import lookup_join
-from jobledger.operators.ranks import value_ranks
+from jobledger.operators.ranks import count_ranks
 
 # The day calendar starts on the first date and ends before the second.
 CALENDAR_START = date(2020, 1, 1)
@@ -63,14 +63,10 @@ def largest_first(mart: DataFrame) -> DataFrame:
 
 
 def chart_series(summary: DataFrame) -> DataFrame:
-    """The bars of the postings-by-category chart, shortest first. Equal bars share a position."""
-    positions = value_ranks(summary, [], "posting_count").select(
-        "posting_count", (F.col("below") + 1).alias("bar_position")
-    )
-    return (
-        lookup_join(summary.select("category", "posting_count"), positions, ["posting_count"])
-        .select("category", "posting_count", "bar_position")
-        .orderBy("posting_count", "category")
+    """The bars of the postings-by-category chart. Positions start at the shortest, and ties share one."""
+    ranks = count_ranks(summary, [], "posting_count", descending=False)
+    return lookup_join(summary, ranks, ["posting_count"]).select(
+        "category", "posting_count", F.col("rank").alias("bar_position")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.pay import JUNIOR, MID_LEVEL, SENIOR, has_salary, midpoint
 from jobledger.operators.joins import lookup_join
-from jobledger.operators.ranks import exact_quantiles, value_ranks
+from jobledger.operators.ranks import count_ranks, exact_quantiles
 from jobledger.plans.metrics import measure, metric_columns
 from jobledger.plans.postings import is_open
 
@@ -81,17 +81,13 @@ def top_companies(facts: DataFrame, places: int = 10) -> DataFrame:
         F.col("midpoint_count").alias("posting_count"),
         *metric_columns(["avg_salary"]),
     )
-    rank = F.col("total") - F.col("below") - F.col("ties") + 1
-    counts = value_ranks(companies, ["category"], "posting_count")
-    # A category has few distinct counts: k of them take at least k * k / 2 facts.
-    category_facts = F.expr("sum(posting_count * ties) OVER (PARTITION BY category)")
-    leading = counts.select(
+    ranks = count_ranks(companies, ["category"], "posting_count", descending=True)
+    leading = ranks.where(F.col("rank") <= places)
+    return lookup_join(companies, leading, ["category", "posting_count"], "inner", nulls_match=True).select(
         "category",
+        "company",
+        F.col("rank").alias("company_rank"),
         "posting_count",
-        rank.alias("company_rank"),
-        (F.col("posting_count") / category_facts).alias("category_share"),
-    ).where(F.col("company_rank") <= places)
-    ranked = lookup_join(companies, leading, ["category", "posting_count"], "inner", nulls_match=True)
-    return ranked.select(
-        "category", "company", "company_rank", "posting_count", "category_share", "avg_salary"
+        (F.col("posting_count") / F.col("total")).alias("category_share"),
+        "avg_salary",
     )

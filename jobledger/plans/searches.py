@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.operators.joins import unmatched
+from jobledger.operators.unions import add_up
 from jobledger.schemas import DOCUMENT
 from jobledger.session import materialize
 from jobledger.sources.pages import (
     ACCEPTED,
-    OK,
-    PAGE_KEY,
     TERM_KEY,
+    answered_pages,
     json_type,
     judge_pages,
     search_results,
@@ -29,28 +29,27 @@ def fetch_report(judged: DataFrame) -> DataFrame:
 def term_yield(pages: DataFrame, captures: DataFrame) -> DataFrame:
     """Per term: its results, distinct postings, those only it finds, and those not loaded yet."""
     finds = materialize(
-        search_results(pages, judge_pages(pages))
+        search_results(pages)
         .groupBy("term", "posting_id")
         .agg(F.count("*").alias("result_count")),
         "finds",
     )
     named = finds.where(F.col("posting_id").isNotNull())
-    exclusive = named.groupBy("posting_id").agg(F.min("term").alias("term"), F.count("*").alias("terms"))
+    finders = named.groupBy("posting_id").agg(F.min("term").alias("term"), F.count("*").alias("terms"))
     one = F.lit(1)
-    counted = pages.select("term").distinct()
-    for counts in (
-        finds.select("term", "result_count", F.isnotnull("posting_id").cast("int").alias("postings")),
-        exclusive.where(F.col("terms") == 1).select("term", one.alias("exclusive_postings")),
+    return add_up(
+        ["term"],
+        pages.select("term"),
+        finds.select("term", "result_count"),
+        named.select("term", one.alias("postings")),
+        finders.where(F.col("terms") == 1).select("term", one.alias("exclusive_postings")),
         unmatched(named, captures, ["posting_id"]).select("term", one.alias("new_postings")),
-    ):
-        counted = counted.unionByName(counts, allowMissingColumns=True)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted.columns[1:]]
-    return counted.groupBy("term").agg(*totals)
+    )
 
 
 def field_census(pages: DataFrame) -> DataFrame:
     """Per run, the keys and value types of the documents in all readable pages, reached or not."""
-    readable = with_parsed_body(pages.where(F.col("status") == OK).dropDuplicates(PAGE_KEY))
+    readable = with_parsed_body(answered_pages(pages))
     documents = F.try_variant_get("parsed", "$.results", "array<map<string, variant>>")
     # A field and type has one row per run.
     runs = Window.partitionBy("field_name", "json_type")

@@ -12,12 +12,14 @@ from jobledger.operators.intervals import latest_covering
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.pick import first_per_key
 from jobledger.operators.timelines import slice_timelines, with_neighbours
+from jobledger.operators.unions import stack
 from jobledger.plans.history import END, START
 from jobledger.plans.postings import identified, is_open, latest_captures
 from jobledger.schemas import TRACKED_COLUMNS
 
 UNTRACKED_LABELS = ["title", "company", "location", "category"]
 BOUNDS = ["salary_min", "salary_max"]
+DROPPED = "dropped"
 
 
 def valid_at(time: datetime) -> Column:
@@ -130,9 +132,7 @@ def broken_chains(history: DataFrame) -> DataFrame:
     """One row for each version and each way in which it breaks its posting's chain."""
     versions = history.select("dbt_scd_id", "posting_id", START, END, tracked_state().alias("state"))
     anonymous = versions.where(F.col("posting_id").isNull())
-    linked = _in_sequence(versions, F.struct(START, "state")).unionByName(
-        anonymous, allowMissingColumns=True
-    )
+    linked = stack([_in_sequence(versions, F.struct(START, "state")), anonymous])
     has_id, end, successor = F.col("posting_id").isNotNull(), F.col(END), F.col("following")
     problems = {
         "null_id": ~has_id,
@@ -149,6 +149,24 @@ def broken_chains(history: DataFrame) -> DataFrame:
     )
 
 
+def chain_repairs(history: DataFrame) -> DataFrame:
+    """The repairs that leave each identified posting with at most one version at any moment.
+
+    A version with an empty interval is `dropped`. One that is still open when the next begins is
+    `closed` there, and one that runs on past it is `shortened`. Gaps stay, as expiry makes them too.
+    """
+    versions = identified(history).select("dbt_scd_id", "posting_id", START, END)
+    is_empty = F.coalesce(F.col(END) <= F.col(START), F.lit(False))
+    successor = F.col("following")
+    overruns = _in_sequence(versions.where(~is_empty), F.col(START)).where(
+        successor.isNotNull() & (is_open() | (F.col(END) > successor))
+    )
+    repair = F.when(is_empty, DROPPED).when(is_open(), "closed").otherwise("shortened")
+    return stack([overruns, versions.where(is_empty)]).select(
+        *versions.columns, repair.alias("repair"), successor.alias("repaired_valid_to")
+    )
+
+
 def stale_labels(history: DataFrame, captures: DataFrame) -> DataFrame:
     """Untracked values of open versions that have since changed, with no tracked change to follow."""
     wanted = ["posting_id", *UNTRACKED_LABELS, *TRACKED_COLUMNS]

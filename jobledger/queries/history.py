@@ -88,3 +88,8 @@ def untracked_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that break their posting's chain, and how."""
     return versions.broken_chains(read_table(spark, data_dir, VERSIONS))
+
+
+def snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repairs made to the stored history so that no posting has two versions at once."""
+    return snapshots.repair_chains(warehouse_with(spark, data_dir, VERSIONS))

@@ -90,9 +90,9 @@ def warehouse_build(spark: SparkSession, data_dir: str, run_time: datetime = SNA
 
 def model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nine models without a snapshot, and count the rows that each now holds."""
-    result = build.refresh_models(warehouse_with(spark, data_dir, CAPTURES, VERSIONS))
-    counts = [(*name.split("."), rows) for name, rows in result.built.items()]
-    return local_rows(spark, counts, "layer string, relation string, row_count long")
+    warehouse = warehouse_with(spark, data_dir, CAPTURES, VERSIONS)
+    build.refresh_models(warehouse)
+    return warehouse.row_counts(build.MODELS)
 
 
 def checked_build(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:

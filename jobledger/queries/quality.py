@@ -58,6 +58,11 @@ def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.lifetimes(read_table(spark, data_dir, CAPTURES))
 
 
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the share of postings that stay listed beyond each number of days."""
+    return loads.listing_survival(read_table(spark, data_dir, CAPTURES))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct postings and companies per category and period, from stored daily summaries."""
     summaries = sketches.daily_summaries(read_table(spark, data_dir, CAPTURES))

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default Spark gives a task no less of a file than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -44,7 +47,7 @@ def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
     if configured:
         return configured
     if fallback is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         fallback = tempfile.mkdtemp(prefix="jobledger-")
     context.setCheckpointDir(fallback)
@@ -74,6 +77,16 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of an input that is too small to be split, ahead of costly work per row.
+
+    Larger inputs are left alone: their files give enough tasks, and a shuffle would only cost.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_few_splits = input_bytes(rows) < cores * _LEAST_SPLIT_BYTES
+    return rows.repartition(cores, *keys) if is_few_splits else rows
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that don't depend on each other at once, so that their jobs share the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

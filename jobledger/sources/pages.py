@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, VariantType
 from jobledger import schemas
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
-from jobledger.session import materialize
+from jobledger.session import materialize, spread
 
 TERM_KEY = ["loaded_at", "term"]
 PAGE_KEY = [*TERM_KEY, "page"]
@@ -28,6 +28,11 @@ _RESULTS = ArrayType(schemas.document(salary=VariantType())).simpleString()
 _END_MARK = "end of the page body"
 
 
+def answered_pages(pages: DataFrame) -> DataFrame:
+    """One copy of each page whose request succeeded."""
+    return spread(pages.where(F.col("status") == OK), *PAGE_KEY).dropDuplicates(PAGE_KEY)
+
+
 def with_parsed_body(pages: DataFrame) -> DataFrame:
     """Add `parsed`: the body as a variant if the request succeeded and it is one JSON object.
 
@@ -63,7 +68,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     results = F.try_variant_get(parsed, "$.results", "array<variant>")
     fault = F.when(F.col("status") != OK, F.col("status")).when(parsed.isNull(), BAD_BODY)
     return (
-        with_parsed_body(pages)
+        with_parsed_body(spread(pages))
         .select(
             *PAGE_KEY,
             "status",
@@ -151,13 +156,13 @@ def search_results(pages: DataFrame, judged: DataFrame | None = None) -> DataFra
     """Every result of every accepted page as a capture, with its term, page and `position`."""
     judged = judge_pages(pages) if judged is None else judged
     wanted = judged.where(F.col("result_count") > 0).select(*PAGE_KEY)
-    bodies = pages.where(F.col("status") == OK).dropDuplicates(PAGE_KEY)
     documents = F.try_variant_get(F.try_parse_json("body"), "$.results", _RESULTS)
     fields = flat_fields(F.col("document"))
     for bound in ("salary_min", "salary_max"):
         fields[bound] = F.when(json_type(fields[bound]) == "number", fields[bound].cast("double"))
     return (
-        bodies.join(wanted, PAGE_KEY)
+        answered_pages(pages)
+        .join(wanted, PAGE_KEY)
         .select(*PAGE_KEY, F.posexplode(documents).alias("index", "document"))
         .select(
             *PAGE_KEY,

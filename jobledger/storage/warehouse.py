@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from jobledger import schemas
+from jobledger.operators.unions import stack
 from jobledger.session import scratch_folder
 from jobledger.storage import files
 from jobledger.storage.table import Table
@@ -64,7 +66,29 @@ class Warehouse:
         rows.createOrReplaceTempView(name.split(".")[1])
         return rows
 
+    def row_counts(self, names: Sequence[str]) -> DataFrame:
+        """The `layer`, `relation` and `row_count` of each named table, counted from its files."""
+
+        def counted(name: str) -> DataFrame:
+            layer, relation = map(F.lit, name.split("."))
+            columns = [layer.alias("layer"), relation.alias("relation"), F.count("*").alias("row_count")]
+            return self.read(name).select(*columns)
+
+        return stack(map(counted, names))
+
     def names(self) -> list[str]:
         """The names of all tables that exist."""
         found = files.matching(self.spark, f"{self.root}/*/*/commits")
         return [".".join(path.split("/")[-3:-1]) for path in found]
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table lists any more, which the library itself never removes.
+
+        While a job runs, the list also holds what it is writing and what its readers started on.
+        """
+        listed = {part.path for name in self.names() for part in self.table(name).head.parts}
+        shared = {path.rpartition("/")[0] for path in listed}
+        folders = files.matching(self.spark, f"{self.root}/*/*/data/*")
+        pieces = files.matching(self.spark, f"{self.root}/*/*/data/*/*=*")
+        unused = [path for path in folders if path not in listed and path not in shared]
+        return unused + [p for p in pieces if p not in listed and p.rpartition("/")[0] in shared]

@@ -35,6 +35,22 @@ def test_rebuilding_and_refreshing_change_nothing(warehouse, raw):
     assert contents(warehouse) == first and warehouse.history().head == history
 
 
+def test_a_build_types_only_new_raw_parts_unless_staging_was_replaced(spark, warehouse):
+    def staged_parts(*rows, strict=False):
+        warehouse.raw().append(captures(spark, *rows))
+        build.build(warehouse, RUN_TIME, strict)
+        assert_same_rows(warehouse.read(build.STAGED), postings.stage(warehouse.raw().read()))
+        return [part.rows for part in warehouse.table(build.STAGED).head.parts]
+
+    assert staged_parts({"posting_id": "a", "created": "soon"}) == [1]
+    assert staged_parts({"posting_id": "b"}, {"posting_id": "c"}) == [1, 2]
+    with pytest.raises(Exception, match="not an ISO 8601 time"):
+        staged_parts({"posting_id": "d"}, strict=True)
+    assert warehouse.table(build.DEDUPLICATED).count() == 3
+    build.publish_staged(warehouse, captures(spark, {"posting_id": "other"}))
+    assert staged_parts() == [4]
+
+
 def test_a_failed_check_keeps_the_last_good_tables(spark, warehouse):
     warehouse.raw().append(captures(spark, {"posting_id": "a", "salary_min": 1.0, "salary_max": 2.0}))
     assert not build.checked_build(warehouse, RUN_TIME).failed

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.times import moment
 from jobledger.jobs import snapshots
 from jobledger.plans.postings import deduplicate
-from jobledger.plans.versions import as_of
+from jobledger.plans.versions import as_of, broken_chains
 from jobledger.queries.setting import warehouse_with
 from jobledger.sources import dataset
 from tests import messy
@@ -81,3 +81,14 @@ def test_expiring_keeps_all_columns_and_closes_nothing_twice(spark, warehouse):
     assert set(tuples(first, "posting_id", "dbt_valid_to", "expired")) == {("edge", None, False), ("gone", last, True)}
     assert snapshots.expire_unseen(warehouse, raw, last).where("expired").isEmpty()
     assert_same_rows(warehouse.history().read().drop("dbt_valid_to"), before)
+
+
+def test_a_repaired_history_has_no_overlaps_left(spark, messy_dir):
+    warehouse = warehouse_with(spark, messy_dir, dataset.VERSIONS)
+    before = warehouse.history().count()
+    dropped = snapshots.repair_chains(warehouse).where("repair = 'dropped'").count()
+    history = warehouse.history()
+    assert 0 < dropped == before - history.count()
+    problems = tuples(broken_chains(history.read().where("posting_id IS NOT NULL")), "problem")
+    assert set(problems) <= {("gap",), ("no_change",), ("closed_last",)}
+    assert snapshots.repair_chains(warehouse).isEmpty() and warehouse.history().head == history.head

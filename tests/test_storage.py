@@ -71,6 +71,16 @@ def test_published_tables_are_readable_by_name(spark, warehouse):
         warehouse.read("marts.absent")
 
 
+def test_superseded_folders_are_those_that_no_table_lists(spark, warehouse):
+    table = warehouse.table("test.pay", SCHEMA)
+    replaced = table.append(rows(spark, a=1.0))
+    low, high = table.write_split(rows(spark, a=1.0, b=2.0), {"low": F.col("v") < 2, "high": F.lit(True)})
+    borrowed = table.write(rows(spark, c=3.0))
+    table.commit([high])
+    warehouse.table("test.other", SCHEMA).commit([borrowed])
+    assert warehouse.superseded_folders() == [replaced.path, low.path]
+
+
 def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     (file, *_) = session.materialize(spark.range(3), "test").inputFiles()
     assert spark.conf.get(session.CHECKPOINT_SETTING) in file
