@@ -16,7 +16,7 @@ from jobledger.functions.times import utc_now
 from jobledger.jobs import build, exports, flows, ingest, snapshots
 from jobledger.jobs.checks import quarantine, run_checks
 from jobledger.plans import checks, metrics, postings, versions
-from jobledger.session import shared_folder, start_session
+from jobledger.session import shared_folder, start_session, temporary_results
 from jobledger.settings import MissingSettings, require
 from jobledger.sources.dataset import stream_landed
 from jobledger.sources.service import DEFAULT_TERMS, LiveService
@@ -59,8 +59,12 @@ def _ingest(options: Options) -> None:
     )
     settings.require_complete()
     if options.fetch:
-        credentials = {name: os.environ.get(f"JOBLEDGER_{name.upper()}") for name in ("app_id", "app_key")}
-        service = LiveService(options.url, credentials, options.country, connections=options.connections)
+        credentials = {
+            name: os.environ.get(f"JOBLEDGER_{name.upper()}") for name in ("app_id", "app_key")
+        }
+        service = LiveService(
+            options.url, credentials, options.country, connections=options.connections
+        )
         terms = options.term or DEFAULT_TERMS
         audits = flows.fetch_and_ingest(_warehouse(options).spark, settings, service, terms)
     else:
@@ -78,11 +82,11 @@ def _attach(options: Options) -> None:
 def _snapshot(options: Options) -> None:
     """Advance the version history from the raw table."""
     warehouse = _warehouse(options)
-    captures = warehouse.raw().read()
     if options.catch_up:
-        history = snapshots.catch_up(warehouse, captures)
+        history = snapshots.follow_raw_table(warehouse)
     else:
-        history = snapshots.take_snapshot(warehouse, postings.deduplicate(captures), options.at)
+        latest = postings.deduplicate(warehouse.raw().read())
+        history = snapshots.take_snapshot(warehouse, latest, options.at)
     print(f"the history has {history.count()} versions")
 
 
@@ -132,7 +136,7 @@ def _check(options: Options) -> bool:
 def _freshness(options: Options) -> bool:
     """Report the age of the newest load."""
     sources = {checks.RAW: _warehouse(options).raw().read()}
-    (age,) = checks.freshness(sources, options.at, options.warn_after, options.error_after).collect()
+    age = checks.freshness(sources, options.at, options.warn_after, options.error_after).first()
     print(age)
     return age.status == "error"
 
@@ -216,7 +220,9 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         own.add_argument("--warehouse", default=os.environ.get("JOBLEDGER_WAREHOUSE"))
         if clock:
-            own.add_argument("--at", type=datetime.fromisoformat, default=utc_now(), help="UTC; default now")
+            own.add_argument(
+                "--at", type=datetime.fromisoformat, default=utc_now(), help="UTC; default now"
+            )
         if rows:
             own.add_argument("--out", help="write the rows to this new Parquet folder")
             own.add_argument("--show", type=int, default=50, help="rows to print without --out")
@@ -226,7 +232,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--pages", default=os.environ.get("JOBLEDGER_PAGES"), help="folder of landed pages")
     option("--every-capture", action="store_true", help="keep each run's capture of known postings")
     option("--retries", type=int, default=ingest.IngestSettings.retries)
-    option("--retry-delay", type=float, default=ingest.IngestSettings.retry_delay_seconds, help="seconds")
+    option(
+        "--retry-delay",
+        type=float,
+        default=ingest.IngestSettings.retry_delay_seconds,
+        help="seconds",
+    )
     option("--fetch", action="store_true", help="needs JOBLEDGER_APP_ID and JOBLEDGER_APP_KEY")
     option("--url", default=os.environ.get("JOBLEDGER_URL"), help="may hold {country} and {page}")
     option("--term", action="append", help="a search term; can be repeated")
@@ -287,7 +298,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("jobledger").setLevel(logging.INFO)
     try:
-        return 1 if options.run(options) else 0
+        with temporary_results():
+            return 1 if options.run(options) else 0
     except MissingSettings as error:
         log.error("%s", error)
         return 2

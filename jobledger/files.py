@@ -5,31 +5,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in name order."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def read_last(spark: SparkSession, pattern: str) -> str | None:
     """The text of the last file, in name order, that matches a glob."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     found = system.globStatus(location)
     if not found:
         return None
@@ -48,14 +49,14 @@ def draft_of(path: str) -> str:
 
 def unveil(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its real name, which must be free."""
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} exists already")
 
 
 def create_whole(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears complete or not at all. It must not exist yet."""
-    system, draft = _locate(spark, draft_of(path))
+    system, draft = locate(spark, draft_of(path))
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())

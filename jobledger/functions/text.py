@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 
 def unicode_form(text: Column, form: str) -> Column:
-    """Unicode normalisation, which Spark lacks. It runs in Python, so apply it to distinct values."""
+    """Unicode normalisation, which Spark lacks. It runs in Python: use it on distinct values."""
 
     def normalise(values: pd.Series) -> pd.Series:
         return values.str.normalize(form)
@@ -21,7 +21,7 @@ def squeeze(text: Column) -> Column:
 
 def unaccented(text: Column) -> Column:
     """Lower case without accents or compatibility forms. Runs `unicode_form`."""
-    return F.regexp_replace(F.lower(unicode_form(text, "NFKD")), r"[̀-ͯ]", "")
+    return F.regexp_replace(F.lower(unicode_form(text, "NFKD")), r"[\u0300-\u036f]", "")
 
 
 def words(text: Column) -> Column:

@@ -132,7 +132,7 @@ def _draft(warehouse: Warehouse, name: str, rows: DataFrame) -> _Draft:
 
 
 def _draft_staged(warehouse: Warehouse, raw: Table, strict: bool) -> _Draft:
-    """The staging model, typing only the parts that the raw table has gained since the last build."""
+    """The staging model, typing only the parts that the raw table gained since the last build."""
     staged = warehouse.table(STAGED, postings.stage(raw.read([])).schema)
     sources = [part.path for part in raw.head.parts]
     commit, typed, was_strict = staged.mark(_TYPED, (None, [], False))
@@ -183,7 +183,10 @@ def refresh_models(warehouse: Warehouse) -> BuildResult:
 
 
 def checked_build(
-    warehouse: Warehouse, run_time: datetime, captures: DataFrame | None = None, strict: bool = False
+    warehouse: Warehouse,
+    run_time: datetime,
+    captures: DataFrame | None = None,
+    strict: bool = False,
 ) -> BuildResult:
     """Like `build`, but a relation that fails a check is not published, nor anything after it.
 

@@ -60,7 +60,8 @@ def run_checks(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
 def quarantine(warehouse: Warehouse, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split captures, in one pass, into a quarantine table and a valid table, and return both."""
     judged = captures.withColumn("reasons", checks.faults())
-    faulty, valid = warehouse.table(QUARANTINE, judged.schema), warehouse.table(VALID, schemas.CAPTURE)
+    faulty = warehouse.table(QUARANTINE, judged.schema)
+    valid = warehouse.table(VALID, schemas.CAPTURE)
     is_sound = F.col("reasons") == ""
     parts = faulty.write_split(judged, {"valid": is_sound, "faulty": ~is_sound})
     valid.commit([part for part in parts if part.label == "valid"])

@@ -7,22 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger import schemas
+from jobledger import files, schemas
 from jobledger.functions.times import as_utc, moment
 from jobledger.session import local_rows, materialize
 from jobledger.sources.pages import TERM_KEY, inspect_pages
 from jobledger.sources.service import Service
-from jobledger.storage import files
 
 log = logging.getLogger(__name__)
 
-# A wave asks for this many pages of a term, or for as many as it has had so far if that is more. That
-# keeps the waves few, and bounds the requests wasted when a page fails or lowers the pagecount.
+# A wave asks for this many pages of a term, or for as many as it has had so far if that is more.
+# So waves are few, and few requests are wasted when a page fails or lowers the pagecount.
 PAGES_PER_WAVE = 32
 
 
 def fetch_pages(searches: DataFrame, service: Service, folder: str) -> DataFrame:
-    """Page through every (`loaded_at`, `term`) search, land the answers in `folder`, and return them.
+    """Page through every (`loaded_at`, `term`) search, and land and return the answers.
 
     Requests go out in waves: first each term's page 1, then the pages that it announces, so a long
     term is spread over many tasks. Answers are stored as they come and never requested twice. They
@@ -45,7 +44,7 @@ def fetch_pages(searches: DataFrame, service: Service, folder: str) -> DataFrame
 def fetch_run(
     spark: SparkSession, service: Service, terms: Sequence[str], run_time: datetime, landing: str
 ) -> DataFrame:
-    """Fetch one run of `terms`, all stamped with `run_time`, into its own folder under `landing`."""
+    """Fetch one run of `terms`, stamped with `run_time`, into its own folder under `landing`."""
     searches = local_rows(spark, [(term,) for term in terms], "term string")
     folder = f"{landing.rstrip('/')}/run-{as_utc(run_time):%Y%m%dT%H%M%S-%f}"
     return fetch_pages(searches.withColumn("loaded_at", moment(run_time)), service, folder)

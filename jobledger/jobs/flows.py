@@ -10,7 +10,7 @@ from jobledger.functions.times import utc_now
 from jobledger.jobs.build import BuildResult, build
 from jobledger.jobs.fetch import fetch_run
 from jobledger.jobs.ingest import EVERY_CAPTURE, IngestSettings, RunAudit, load_runs, run_ingest
-from jobledger.jobs.snapshots import catch_up
+from jobledger.jobs.snapshots import follow_raw_table
 from jobledger.sources.service import DEFAULT_TERMS, Service
 from jobledger.storage import Table, Warehouse
 
@@ -28,7 +28,9 @@ def fetch_and_ingest(
     return run_ingest(spark, settings)
 
 
-def pages_to_marts(spark: SparkSession, settings: IngestSettings, run_time: datetime) -> BuildResult:
+def pages_to_marts(
+    spark: SparkSession, settings: IngestSettings, run_time: datetime
+) -> BuildResult:
     """Load all pending runs, then build every layer. This also sets up an empty warehouse."""
     run_ingest(spark, settings)
     warehouse = Warehouse(spark, settings.warehouse)
@@ -47,5 +49,5 @@ def pages_to_history(spark: SparkSession, settings: IngestSettings) -> Table:
     history = None
     for audit in load_runs(spark, replace(settings, match_on=EVERY_CAPTURE)):
         if not audit.skipped:
-            history = catch_up(warehouse, warehouse.raw().read())
-    return history or catch_up(warehouse, warehouse.raw().read())
+            history = follow_raw_table(warehouse)
+    return history or follow_raw_table(warehouse)

@@ -63,7 +63,9 @@ def refresh_companies(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
     else:
         moves = displacements(latest, materialize(latest_captures(captures), "batch"))
         arrivals = latest.write_changes(moves)
-        companies = moves.select(F.explode(F.array("company", "displaced.company")).alias("company"))
+        companies = moves.select(
+            F.explode(F.array("company", "displaced.company")).alias("company")
+        )
         affected = KeyFilter(companies, ["company"])
         recomputed = company_dimension(affected.narrow(latest.read([*latest.head.parts, arrivals])))
         outdated = affected.narrow(dimension.read())

@@ -71,7 +71,7 @@ class RunAudit:
 
 
 def buffer_documents(warehouse: Warehouse, documents: DataFrame, loaded_at: datetime) -> int:
-    """Flatten and stamp one run's documents, append them to the buffer, and count what was written."""
+    """Append one run's documents, flat and stamped, to the buffer. Returns the rows written."""
     written = warehouse.buffer().create().append(flatten_documents(documents, loaded_at)).rows
     log.info("buffered %d rows of run %s", written, loaded_at)
     return written
@@ -98,7 +98,7 @@ def merge_buffer(warehouse: Warehouse, match_on: Sequence[str] = NEW_IDS) -> Mer
 
 
 def run_ingest(spark: SparkSession, settings: IngestSettings) -> list[RunAudit]:
-    """Load every landed run that has not been loaded yet. Schedulers and the command line call this."""
+    """Load the landed runs that are not loaded yet. Schedulers and the command line call this."""
     return list(load_runs(spark, settings))
 
 
@@ -118,7 +118,9 @@ def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudi
     judged = judge_pages(pages)
     runs = _summarise_runs(judged).collect()
 
-    cases = {_label(run): F.col("loaded_at") == moment(run.loaded_at) for run in runs if run.results}
+    cases = {
+        _label(run): F.col("loaded_at") == moment(run.loaded_at) for run in runs if run.results
+    }
     parts = {}
     if cases:
         results = search_results(pages, judged)
@@ -149,7 +151,9 @@ def _pending(pages: DataFrame, loaded: Sequence[str]) -> DataFrame:
         return pages
     runs = [row.loaded_at for row in pages.select("loaded_at").distinct().collect()]
     known = set(loaded)
-    return pages.where(F.col("loaded_at").isin([moment(run) for run in runs if run.isoformat() not in known]))
+    return pages.where(
+        F.col("loaded_at").isin([moment(run) for run in runs if run.isoformat() not in known])
+    )
 
 
 def _label(run: Row) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.changes import differs
 from jobledger.functions.times import as_utc, moment, parse_time
 from jobledger.plans import history as chains
-from jobledger.plans.postings import deduplicate, identified, is_open
+from jobledger.plans.postings import deduplicate, identified, is_open, stamped
 from jobledger.plans.versions import DROPPED, chain_repairs
 from jobledger.session import materialize
 from jobledger.storage import Part, Table, Warehouse
@@ -23,8 +23,10 @@ log = logging.getLogger(__name__)
 REPAIRS = "quality.history_repairs"
 
 _OPEN, _CLOSED, _EXPIRED = "open", "closed", "expired"
-# On the history: the time of the last snapshot applied.
-_LAST_RUN = "last_run"
+
+# Marks on the history: the time of the last snapshot, the last raw part that it has followed, and
+# the oldest load that the last expiry counted as a sighting.
+_LAST_RUN, _FOLLOWED, _LISTED_SINCE = "last_run", "followed", "listed_since"
 
 
 def _by_state() -> dict[str, Column]:
@@ -49,16 +51,25 @@ def _rewrite(history: Table, versions: DataFrame, **marks) -> list[Part]:
     return parts
 
 
-def _attach(history: Table, chain: DataFrame, through: datetime) -> None:
-    stored = history.count()
-    versions = chains.advance(unsettled_versions(history), chain) if stored else chains.as_versions(chain)
-    _rewrite(history, versions, **{_LAST_RUN: through.isoformat()})
-    log.info("opened %d versions through %s", history.count() - stored, through)
+def _marked_time(history: Table, name: str) -> datetime | None:
+    text = history.mark(name)
+    return text and datetime.fromisoformat(text)
 
 
-def _last_run(history: Table) -> datetime | None:
-    text = history.mark(_LAST_RUN)
-    return text and datetime.fromisoformat(text)
+def _still_listed(history: Table, rows: DataFrame) -> DataFrame:
+    """Leave out captures from before the last expiry, which would reopen what it closed."""
+    since = _marked_time(history, _LISTED_SINCE)
+    return rows.where(F.col("loaded_at") >= moment(since)) if since else rows
+
+
+def _attach(history: Table, chain: DataFrame, through: datetime, **marks) -> None:
+    stored = history.count()
+    if stored:
+        versions = chains.advance(unsettled_versions(history), chain)
+    else:
+        versions = chains.as_versions(chain)
+    _rewrite(history, versions, **marks, **{_LAST_RUN: through.isoformat()})
+    log.info("opened %d versions through %s", history.count() - stored, through)
 
 
 def take_snapshot(warehouse: Warehouse, postings: DataFrame, run_time: datetime) -> Table:
@@ -67,45 +78,72 @@ def take_snapshot(warehouse: Warehouse, postings: DataFrame, run_time: datetime)
     Repeating the last run does nothing. An earlier time is refused, as it would tangle the chains.
     """
     history, run_time = warehouse.history(), as_utc(run_time)
-    last = _last_run(history)
+    last = _marked_time(history, _LAST_RUN)
     if last and run_time < last:
         raise ValueError(f"the history already reaches {last}, which is after {run_time}")
     if run_time != last:
-        _attach(history, chains.snapshot_chain(postings, run_time), run_time)
+        chain = chains.snapshot_chain(_still_listed(history, postings), run_time)
+        _attach(history, chain, run_time)
     return history
 
 
-def catch_up(warehouse: Warehouse, captures: DataFrame) -> Table:
+def catch_up(warehouse: Warehouse, captures: DataFrame, **marks) -> Table:
     """Apply every load that came after the history's newest version, each at its own time.
 
     The result is that of one snapshot per missed load, but the captures are read only once.
     """
     history = warehouse.history()
-    reached = _last_run(history) or history.read().agg(F.max(chains.START)).first()[0]
+    reached = _marked_time(history, _LAST_RUN)
+    if reached is None and history.count():
+        reached = history.read().agg(F.max(chains.START)).first()[0]
     missed = captures.where(F.col("loaded_at") > moment(reached)) if reached else captures
     first, last = missed.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if first is None:
         return history.create()
+
+    usable = _still_listed(history, stamped(identified(captures)))
     if first == last:
-        known = identified(captures).where(F.col("loaded_at") <= moment(last))
-        return take_snapshot(warehouse, deduplicate(known), last)
-    chain = chains.capture_chain(captures, first).withColumn("created", parse_time(F.col("created")))
-    _attach(history, materialize(chain, "chain"), last)
+        chain = chains.snapshot_chain(deduplicate(usable), last)
+    else:
+        untyped = chains.capture_chain(usable, first)
+        chain = materialize(untyped.withColumn("created", parse_time(F.col("created"))), "chain")
+    _attach(history, chain, last, **marks)
     return history
 
 
+def follow_raw_table(warehouse: Warehouse) -> Table:
+    """`catch_up` with the raw table, reading only the parts that it gained since the last call.
+
+    A run that was loaded late may be older than what the history shows, so then all parts are read.
+    """
+    raw, history = warehouse.raw(), warehouse.history()
+    paths = [part.path for part in raw.head.parts]
+    followed, captures = history.mark(_FOLLOWED), raw.read()
+    if followed in paths:
+        gained = raw.read(raw.head.parts[paths.index(followed) + 1 :])
+        if gained.where(F.col("loaded_at") <= moment(_marked_time(history, _LAST_RUN))).isEmpty():
+            captures = gained
+    return catch_up(warehouse, captures, **{_FOLLOWED: paths[-1] if paths else None})
+
+
 def expire_unseen(
-    warehouse: Warehouse, captures: DataFrame, run_time: datetime, grace: timedelta = timedelta(days=30)
+    warehouse: Warehouse,
+    captures: DataFrame,
+    run_time: datetime,
+    grace: timedelta = timedelta(days=30),
 ) -> DataFrame:
     """Close the open versions of postings that were not captured within `grace` of the last load.
 
-    Returns the whole history, with `expired` marking the versions that this call closed.
+    Later snapshots reopen such a posting only when it is captured again. Returns the whole history,
+    with `expired` marking the versions that this call closed.
     """
     history = warehouse.history()
     last_load = captures.agg(F.max("loaded_at")).first()[0]
-    flagged = chains.flag_unseen(unsettled_versions(history), captures, last_load and last_load - grace)
+    since = last_load and last_load - grace
+    flagged = chains.flag_unseen(unsettled_versions(history), captures, since)
     end = F.when(F.col("expired"), moment(run_time)).otherwise(F.col(chains.END))
-    parts = _rewrite(history, flagged.withColumn(chains.END, end))
+    marks = {_LISTED_SINCE: since and since.isoformat()}
+    parts = _rewrite(history, flagged.withColumn(chains.END, end), **marks)
 
     closed_now = [part for part in parts if part.label == _EXPIRED]
     others = [part for part in history.head.parts if part not in closed_now]

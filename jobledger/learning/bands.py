@@ -21,7 +21,9 @@ _SCHEMA = (
 def _nearest(centres: Sequence[float]) -> Column:
     """The index of the centre nearest to `salary_max`. A tie goes to the higher one."""
     distances = [
-        F.struct(F.abs(F.col("salary_max") - centre).alias("distance"), F.lit(-index).alias("order"))
+        F.struct(
+            F.abs(F.col("salary_max") - centre).alias("distance"), F.lit(-index).alias("order")
+        )
         for index, centre in enumerate(centres)
     ]
     return -F.least(*distances)["order"]
@@ -30,8 +32,8 @@ def _nearest(centres: Sequence[float]) -> Column:
 def fit_bands(facts: DataFrame, max_passes: int = 20) -> DataFrame:
     """Per level: its centre, its facts, their range, and how many the fixed cuts put elsewhere.
 
-    The facts are read once, into the ranks of their distinct salaries. Bands are ranges of those, so
-    a band's median is the salary at a known rank, and equal sizes mean that no fact moved.
+    The facts are read once, into the ranks of their distinct salaries. Bands are ranges of those,
+    so a band's median is the salary at a known rank, and equal sizes mean that no fact moved.
     """
     ranks = materialize(value_ranks(facts, [], "salary_max"), "ranks")
     centres, bands = list(STARTING_CENTRES), None

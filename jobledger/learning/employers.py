@@ -22,7 +22,7 @@ def _spellings(captures: DataFrame) -> DataFrame:
 
 
 def _preferred(spellings: DataFrame, key: str) -> DataFrame:
-    """Per `key`, the spelling with the most postings, the least of equals, and how many there are."""
+    """Per `key`, the number of spellings, and the one with most postings (ties: the least)."""
     best = F.min(F.struct(-F.col("postings"), "company"))["company"]
     return spellings.groupBy(key).agg(best.alias("preferred"), F.count("*").alias("spellings"))
 
@@ -61,7 +61,9 @@ def resolve_employers(captures: DataFrame) -> DataFrame:
     ).where(F.col("plain") != "")
     resolved = materialize(with_corrections(names, "stem", "postings"), "resolved")
     best = F.min(F.struct(-F.col("postings"), "company", "plain", "stem"))
-    employers = resolved.groupBy("corrected").agg(best.alias("best"), F.count("*").alias("spellings"))
+    employers = resolved.groupBy("corrected").agg(
+        best.alias("best"), F.count("*").alias("spellings")
+    )
     matched_by = (
         F.when(F.col("company") == F.col("best.company"), "same_name")
         .when(F.col("plain") == F.col("best.plain"), "formatting")

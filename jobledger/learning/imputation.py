@@ -17,7 +17,7 @@ from jobledger.functions.text import squeeze, words
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
 from jobledger.plans.postings import is_open
-from jobledger.session import materialize, spread
+from jobledger.session import in_few_tasks, materialize, spread
 
 TRAIN, TEST, FILL = "train", "test", "fill"
 
@@ -82,7 +82,9 @@ def estimate_pay(history: DataFrame, test_from: datetime) -> DataFrame:
         .groupBy("title", "category")
         .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
     )
-    regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False, weightCol="weight")
+    regression = LinearRegression(
+        solver="normal", regParam=1e-4, standardization=False, weightCol="weight"
+    )
     model = regression.fit(_hashed(materialize(examples, "examples"), terms, _PAY_FEATURES))
     scored = model.transform(_hashed(rows, terms, _PAY_FEATURES))
     scored = materialize(scored.select(*shown, "company", "location", "label", "prediction"), "pay")
@@ -104,9 +106,11 @@ def estimate_pay(history: DataFrame, test_from: datetime) -> DataFrame:
 
 
 def suggest_categories(history: DataFrame, test_from: datetime) -> DataFrame:
-    """A `predicted_category` for every open version, by naive Bayes on its title and description."""
+    """A `predicted_category` for every open version, by naive Bayes on title and description."""
     category = F.col("category")
-    rows = history.where(is_open()).select("*", _row_use(category.isNull() | (category == ""), test_from))
+    rows = history.where(is_open()).select(
+        "*", _row_use(category.isNull() | (category == ""), test_from)
+    )
     is_train = F.col("row_use") == TRAIN
     commonest = rows.where(is_train).groupBy(category).count().orderBy(F.desc("count"), category)
     labels = [row.category for row in commonest.limit(_MAX_LABELS).collect()]
@@ -119,6 +123,7 @@ def suggest_categories(history: DataFrame, test_from: datetime) -> DataFrame:
     examples = encoded.where(is_train & category.isin(labels)).select(
         "features", (F.array_position(F.lit(labels), category) - 1).cast("double").alias("label")
     )
-    model = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="").fit(examples)
+    classifier = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
+    model = classifier.fit(in_few_tasks(examples))
     suggestion = F.get(F.lit(labels), F.col("prediction").cast("int"))
     return model.transform(encoded).select(*shown, suggestion.alias("predicted_category"))

@@ -51,7 +51,9 @@ def _category_levels(cells: DataFrame, shrinkage: float) -> DataFrame:
 
     def by_company(rows: DataFrame, amount) -> DataFrame:
         """Cells with `effect`, the company's shrunk mean of `amount`, and `weight`."""
-        shrunk = rows.groupBy("company").agg((F.sum(amount) / size).alias("effect"), (1 / size).alias("weight"))
+        shrunk = rows.groupBy("company").agg(
+            (F.sum(amount) / size).alias("effect"), (1 / size).alias("weight")
+        )
         return lookup_join(rows, shrunk, ["company"], "inner", keys_from=cells)
 
     means = cells.groupBy("category").agg((F.sum("log_pay") / F.sum(n)).alias("level"))
@@ -66,7 +68,9 @@ def _category_levels(cells: DataFrame, shrinkage: float) -> DataFrame:
         .withColumn("direction", F.col("residual") / F.col("diagonal"))
     )
     state = materialize(state, "levels")
-    residual, direction, image, diagonal = map(F.col, ["residual", "direction", "image", "diagonal"])
+    residual, direction, image, diagonal = map(
+        F.col, ["residual", "direction", "image", "diagonal"]
+    )
     for step in range(_MAX_STEPS):
         pushed = lookup_join(cells, state.select("category", "direction"), ["category"], "inner")
         images = (

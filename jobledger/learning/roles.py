@@ -24,7 +24,8 @@ ABBREVIATIONS = {
 
 # Grades and terms of employment, which say nothing about the role.
 QUALIFIERS = (
-    r"i{1,3}|iv|v|(?:level )?\d+|(?:part|full) time|remote|hybrid|on ?site|contract|temporary|nights"
+    r"i{1,3}|iv|v|(?:level )?\d+"
+    r"|(?:part|full) time|remote|hybrid|on ?site|contract|temporary|nights"
 )
 
 # What separates the parts of a title: brackets, commas and the like, or a spaced dash or slash.
@@ -60,8 +61,8 @@ def title_roles(postings: DataFrame) -> DataFrame:
     """Per distinct title: its `role`, its `seniority` and its number of `postings`.
 
     A title's stem is its first part that is more than qualifiers. Misspelt stems are corrected. If
-    the title holds another stem that is far more common, as "Data Engineer Python" does, that is the
-    role. A title with no stem has a null role.
+    the title holds another stem that is far more common, as "Data Engineer Python" does, that is
+    the role. A title with no stem has a null role.
     """
     plain, parts = F.col("plain"), F.col("parts")
     cleaned = F.transform(F.split(plain, _BREAKS), _without_qualifiers)
@@ -94,7 +95,9 @@ def title_roles(postings: DataFrame) -> DataFrame:
 
 def pay_by_role(postings: DataFrame, roles: DataFrame) -> DataFrame:
     """Per role: its titles, its postings, and the quartiles of the yearly pay that they state."""
-    yearly = postings.select("title", midpoint().alias("pay")).where(F.col("pay") >= LEAST_YEARLY_PAY)
+    yearly = postings.select("title", midpoint().alias("pay")).where(
+        F.col("pay") >= LEAST_YEARLY_PAY
+    )
     named = roles.where(F.col("role").isNotNull())
     quartiles = exact_quantiles(
         lookup_join(yearly, named.select("title", "role"), ["title"], "inner"),
@@ -102,6 +105,10 @@ def pay_by_role(postings: DataFrame, roles: DataFrame) -> DataFrame:
         "pay",
         {"low_quartile_salary": 0.25, "median_salary": 0.5, "high_quartile_salary": 0.75},
     )
-    sizes = named.groupBy("role").agg(F.count("*").alias("titles"), F.sum("postings").alias("postings"))
+    sizes = named.groupBy("role").agg(
+        F.count("*").alias("titles"), F.sum("postings").alias("postings")
+    )
     paid = F.coalesce("total", F.lit(0)).alias("salaried_postings")
-    return sizes.join(quartiles, "role", "left").select(*sizes.columns, paid, *quartiles.columns[2:])
+    return sizes.join(quartiles, "role", "left").select(
+        *sizes.columns, paid, *quartiles.columns[2:]
+    )

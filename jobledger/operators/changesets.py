@@ -31,7 +31,7 @@ def changeset(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
 def apply_changes(
     base: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str
 ) -> DataFrame:
-    """`base` after several changesets. For each key the change with the greatest `sequence` wins."""
+    """`base` after several changesets. Per key, the change with the greatest `sequence` wins."""
     newest = first_per_key(changes, keys, [F.desc(sequence)])
     touched = changes.select(*keys).distinct()
     untouched = join_on(base, touched, keys, "left_anti", nulls_match=True)

@@ -12,7 +12,7 @@ from jobledger.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From two columns of linked nodes to (`node`, `root`), where `root` is the component's least node.
+    """From two columns of linked nodes to (`node`, `root`), the least node of its component.
 
     Roots and nodes without links have no row of their own.
     """

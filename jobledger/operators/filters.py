@@ -15,13 +15,15 @@ class KeyFilter:
     """A blocked Bloom filter of a batch's keys, null included, held as a broadcast table of words.
 
     `narrow` keeps every row with one of the keys, and a few others. It decides by key alone, so all
-    tables narrowed by one filter keep the same keys. Follow it with an exact join, or with work that
-    does no harm to the extra keys.
+    tables narrowed by one filter keep the same keys. Follow it with an exact join, or with work
+    that does no harm to the extra keys.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
         code = f"xxhash64({', '.join(keys)})"
-        bits = [f"shiftleft(1L, CAST(({code} >> {6 * n}) & 63 AS INT))" for n in range(_BITS_PER_KEY)]
+        bits = [
+            f"shiftleft(1L, CAST(({code} >> {6 * n}) & 63 AS INT))" for n in range(_BITS_PER_KEY)
+        ]
         word, mask = f"({code} >>> {64 - _WORD_BITS})", f"({' | '.join(bits)})"
         self._holds_key = F.expr(f"{word} = _word AND (_bits & {mask}) = {mask}")
         self._words = F.broadcast(

@@ -81,9 +81,12 @@ def latest_covering(
         return _search_arrays(points, intervals, key, at, start, end)
 
     crowded = materialize(crowded, "crowded")
-    plain_points, short = [lookup_join(rows, crowded, [key], "left_anti") for rows in (points, intervals)]
+    plain_points, short = [
+        lookup_join(rows, crowded, [key], "left_anti") for rows in (points, intervals)
+    ]
     asking, long = [
-        materialize(lookup_join(rows, crowded, [key], "left_semi"), "crowded") for rows in (points, intervals)
+        materialize(lookup_join(rows, crowded, [key], "left_semi"), "crowded")
+        for rows in (points, intervals)
     ]
     starts = materialize(_latest_starts(asking, long, key, at, start, end), "starts")
     dated = materialize(lookup_join(asking, starts, [key, at]), "dated")
@@ -101,7 +104,9 @@ def _search_arrays(
         return (interval[start] <= F.col(at)) & ends_later
 
     others = [name for name in intervals.columns if name not in (key, start)]
-    timelines = intervals.groupBy(key).agg(F.collect_list(F.struct(start, *others)).alias("_timeline"))
+    timelines = intervals.groupBy(key).agg(
+        F.collect_list(F.struct(start, *others)).alias("_timeline")
+    )
     return (
         lookup_join(points, timelines, [key])
         .withColumn("_match", F.array_max(F.filter("_timeline", covers)))
@@ -112,7 +117,7 @@ def _search_arrays(
 def _latest_starts(
     points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str
 ) -> DataFrame:
-    """For each distinct `key` and `at` that some interval covers, the greatest `start` among them."""
+    """Per distinct `key` and `at` that some intervals cover, the greatest `start` among them."""
     cell, latest = [key, "_level", "_cell"], F.max(start).alias(start)
     spans = spread(intervals).select(
         key,

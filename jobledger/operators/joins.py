@@ -27,7 +27,7 @@ _HOT_KEY = "_hot_key"
 
 
 class HotKeys:
-    """The keys of a table, null included, with more than `threshold` rows. Found when the query runs."""
+    """The keys, null included, with more than `threshold` rows. Found when the query runs."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], threshold: int):
         key = F.struct(*keys)
@@ -60,7 +60,9 @@ def hot_key_rows(rows: DataFrame) -> int:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The hot keys of `rows`, or None if its input is a few megabytes and not worth searching."""
     threshold = hot_key_rows(rows)
-    return HotKeys(rows, keys, threshold) if input_bytes(rows) > threshold * _BYTES_PER_ROW else None
+    if input_bytes(rows) <= threshold * _BYTES_PER_ROW:
+        return None
+    return HotKeys(rows, keys, threshold)
 
 
 def join_on(
@@ -97,8 +99,8 @@ def lookup_join(
     if frequent is None:
         return join_on(rows, lookup, keys, how, nulls_match)
     shuffled = join_on(frequent.cold(rows), lookup, keys, how, nulls_match)
-    in_place = join_on(frequent.hot(rows), F.broadcast(frequent.hot(lookup)), keys, how, nulls_match)
-    return shuffled.unionByName(in_place)
+    hot_lookup = F.broadcast(frequent.hot(lookup))
+    return shuffled.unionByName(join_on(frequent.hot(rows), hot_lookup, keys, how, nulls_match))
 
 
 def unmatched(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,7 +37,9 @@ def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     return (
         counted.withColumn("_in_bin", in_bin)
         .join(bins, "_bin")
-        .select(*groups, value, "ties", (F.col("_offset") + F.col("_in_bin")).alias("below"), "total")
+        .select(
+            *groups, value, "ties", (F.col("_offset") + F.col("_in_bin")).alias("below"), "total"
+        )
     )
 
 
@@ -66,12 +68,13 @@ def exact_quantiles(
 
 
 def count_ranks(rows: DataFrame, groups: Sequence[str], count: str, descending: bool) -> DataFrame:
-    """Per group and distinct value of a `count` column, its `rank`, with ties, and the group's `total`.
+    """Per group and distinct value of a `count` column, its `rank` and the group's `total`.
 
     The windows are small whatever the group's size: k distinct counts add up to at least k * k / 2.
     """
     group = Window.partitionBy(*groups or [F.lit(0)])
-    ahead = F.sum("_ties").over(group.orderBy(F.desc(count) if descending else count)) - F.col("_ties")
+    in_order = group.orderBy(F.desc(count) if descending else F.asc(count))
+    ahead = F.sum("_ties").over(in_order) - F.col("_ties")
     return (
         rows.groupBy(*groups, count)
         .agg(F.count("*").alias("_ties"))

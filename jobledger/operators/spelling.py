@@ -44,7 +44,9 @@ def correct_spelling(names: DataFrame) -> DataFrame:
     patterns = (
         spread(names.where(F.length("name") >= SHORTEST_NAME))
         .withColumn("digits", F.regexp_replace("name", r"\D", ""))
-        .select("name", "weight", F.explode(_patterns(F.col("name"), F.col("digits"))).alias("pattern"))
+        .select(
+            "name", "weight", F.explode(_patterns(F.col("name"), F.col("digits"))).alias("pattern")
+        )
     )
     heaviest = (
         patterns.groupBy("pattern")
@@ -63,7 +65,9 @@ def correct_spelling(names: DataFrame) -> DataFrame:
 
 
 def with_corrections(rows: DataFrame, name: str, weight: str) -> DataFrame:
-    """Add `corrected`: the column `name`, with misspellings replaced, judged by the sums of `weight`."""
+    """Add `corrected`: the column `name` without misspellings, judged by the sums of `weight`."""
     names = rows.groupBy(F.col(name).alias("name")).agg(F.sum(weight).alias("weight"))
     corrections = correct_spelling(names).withColumnRenamed("name", name)
-    return lookup_join(rows, corrections, [name]).withColumn("corrected", F.coalesce("corrected", name))
+    return lookup_join(rows, corrections, [name]).withColumn(
+        "corrected", F.coalesce("corrected", name)
+    )

@@ -19,4 +19,6 @@ def add_up(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     """
     stacked = stack(tables)
     counts = [name for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
+    return stacked.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    )

@@ -109,7 +109,7 @@ def complete_captures(captures: DataFrame) -> DataFrame:
 
 
 def faults() -> Column:
-    """Why a capture would fail the null checks or strict typing, comma-separated; empty if sound."""
+    """Why a capture would fail the null checks or strict typing, comma-separated, or empty."""
     created = F.col("created")
     reasons = [F.when(F.col(name).isNull(), f"null_{name}") for name in REQUIRED_COLUMNS]
     unreadable = created.isNotNull() & parse_time(created).isNull()

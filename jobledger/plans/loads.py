@@ -71,9 +71,13 @@ def listing_survival(captures: DataFrame, gap: timedelta = SPELL_GAP) -> DataFra
             (last_load - F.col("last_seen") > F.lit(gap)).alias("has_ended"),
         )
         .groupBy("category", "days_listed")
-        .agg(F.count_if("has_ended").alias("ended"), F.count_if(~F.col("has_ended")).alias("running"))
+        .agg(
+            F.count_if("has_ended").alias("ended"), F.count_if(~F.col("has_ended")).alias("running")
+        )
         .withColumn("at_risk", F.sum(F.col("ended") + F.col("running")).over(as_long))
-        .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first))
+        .withColumn(
+            "survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first)
+        )
     )
 
 

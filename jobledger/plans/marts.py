@@ -58,19 +58,21 @@ def category_summary(facts: DataFrame) -> DataFrame:
 
 
 def largest_first(mart: DataFrame) -> DataFrame:
-    """The order in which marts are stored and shown. Ties go by the mart's key, its first column."""
+    """The order in which marts are stored and shown. Ties go by the key, the first column."""
     return mart.orderBy(F.desc("posting_count"), mart.columns[0])
 
 
 def chart_series(summary: DataFrame) -> DataFrame:
-    """The bars of the postings-by-category chart. Positions start at the shortest, and ties share one."""
+    """The bars of the postings-by-category chart, numbered from the shortest. Ties share."""
     ranks = count_ranks(summary, [], "posting_count", descending=False)
     return lookup_join(summary, ranks, ["posting_count"]).select(
         "category", "posting_count", F.col("rank").alias("bar_position")
     )
 
 
-def calendar(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+def calendar(
+    spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> DataFrame:
     """One row per day from `start` up to, but not including, `end`."""
     days = spark.range(0, max((end - start).days, 0), numPartitions=1)
     return days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
@@ -110,7 +112,10 @@ def reconcile(postings: DataFrame, facts: DataFrame) -> DataFrame:
         facts.select(*pair, F.lit("fact").alias("side"))
     )
     tallies = sides.groupBy(*pair).agg(
-        *[F.count_if(F.col("side") == name).alias(name) for name in ("salaried", "unsalaried", "fact")]
+        *[
+            F.count_if(F.col("side") == name).alias(name)
+            for name in ("salaried", "unsalaried", "fact")
+        ]
     )
     salaried, unsalaried, fact = F.col("salaried"), F.col("unsalaried"), F.col("fact")
     matched = F.col("posting_id").isNotNull() & (salaried > 0) & (fact > 0)

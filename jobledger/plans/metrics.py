@@ -98,18 +98,22 @@ def by_entity(facts: DataFrame) -> DataFrame:
 
     def labelled(measures: DataFrame, entity: str, value: Column) -> DataFrame:
         return measures.select(
-            F.lit(entity).alias("entity"), value.cast("string").alias("entity_value"), *metric_columns()
+            F.lit(entity).alias("entity"),
+            value.cast("string").alias("entity_value"),
+            *metric_columns(),
         )
 
     cells = measure(facts, "company", "category")
     stacked = labelled(measure(facts, "posting_id"), "posting_id", F.col("posting_id"))
     for entity in ("company", "category"):
-        stacked = stacked.union(labelled(cells.groupBy(entity).agg(*_sums()), entity, F.col(entity)))
+        stacked = stacked.union(
+            labelled(cells.groupBy(entity).agg(*_sums()), entity, F.col(entity))
+        )
     return stacked.union(labelled(cells.agg(*_sums()), "total", F.lit(None)))
 
 
 def cube(facts: DataFrame) -> DataFrame:
-    """The metrics for all subsets of company, category and month. Flags tell nulls from subtotals."""
+    """The metrics for all subsets of company, category and month. Flags mark the subtotals."""
     flags = {"by_company": "company", "by_category": "category", "by_month": "created_month"}
     return (
         measure(facts, "company", "category", grouping("metric_month").alias("created_month"))
@@ -188,7 +192,7 @@ def month_over_month(facts: DataFrame) -> DataFrame:
 
 
 def restated_daily(history: DataFrame) -> DataFrame:
-    """The metrics per category as they stood at each midnight, until just after the last snapshot."""
+    """The metrics per category as they stood at each midnight, to just after the last snapshot."""
     length = (CALENDAR_END - CALENDAR_START).days
 
     def day_number(time: Column) -> Column:

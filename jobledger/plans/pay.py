@@ -8,11 +8,12 @@ from jobledger.operators.joins import lookup_join
 from jobledger.operators.ranks import count_ranks, exact_quantiles
 from jobledger.plans.metrics import measure, metric_columns
 from jobledger.plans.postings import is_open
+from jobledger.session import in_few_tasks
 
 PERCENTILES = [10, 25, 50, 75, 90]
 
-# An estimated percentile is off by at most 1/10,000 of its group in rank.
-_PERCENTILE_ACCURACY = 10_000
+# An estimated percentile is off by at most 1/2,000 of its group in rank.
+_PERCENTILE_ACCURACY = 2_000
 
 
 def level_mix(facts: DataFrame) -> DataFrame:
@@ -29,7 +30,10 @@ def level_mix(facts: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("experience_level") == level, F.col(figure)))
 
     return medians.groupBy("category").agg(
-        *[F.coalesce(at(level, "total"), F.lit(0)).alias(f"{n}_count") for n, level in levels.items()],
+        *[
+            F.coalesce(at(level, "total"), F.lit(0)).alias(f"{n}_count")
+            for n, level in levels.items()
+        ],
         (F.coalesce(at(SENIOR, "total"), F.lit(0)) / F.sum("total")).alias("senior_share"),
         *[at(level, "median").alias(f"{name}_median") for name, level in levels.items()],
     )
@@ -56,7 +60,8 @@ def percentile_estimates(facts: DataFrame) -> DataFrame:
     shares = [percent / 100 for percent in PERCENTILES]
     level = F.col("experience_level")
     return (
-        facts.groupingSets([["category", level], ["category"]], "category", level)
+        in_few_tasks(facts)
+        .groupingSets([["category", level], ["category"]], "category", level)
         .agg(
             F.count("*").alias("posting_count"),
             F.percentile_approx(midpoint(), shares, _PERCENTILE_ACCURACY).alias("estimates"),
@@ -83,7 +88,8 @@ def top_companies(facts: DataFrame, places: int = 10) -> DataFrame:
     )
     ranks = count_ranks(companies, ["category"], "posting_count", descending=True)
     leading = ranks.where(F.col("rank") <= places)
-    return lookup_join(companies, leading, ["category", "posting_count"], "inner", nulls_match=True).select(
+    keys = ["category", "posting_count"]
+    return lookup_join(companies, leading, keys, "inner", nulls_match=True).select(
         "category",
         "company",
         F.col("rank").alias("company_rank"),

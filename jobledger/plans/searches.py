@@ -12,7 +12,6 @@ from jobledger.sources.pages import (
     TERM_KEY,
     answered_pages,
     json_type,
-    judge_pages,
     search_results,
     with_parsed_body,
 )
@@ -35,7 +34,9 @@ def term_yield(pages: DataFrame, captures: DataFrame) -> DataFrame:
         "finds",
     )
     named = finds.where(F.col("posting_id").isNotNull())
-    finders = named.groupBy("posting_id").agg(F.min("term").alias("term"), F.count("*").alias("terms"))
+    finders = named.groupBy("posting_id").agg(
+        F.min("term").alias("term"), F.count("*").alias("terms")
+    )
     one = F.lit(1)
     return add_up(
         ["term"],

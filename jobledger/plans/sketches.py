@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobledger.plans.loads import load_day
 from jobledger.plans.postings import stamped
+from jobledger.session import in_few_tasks
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%, in at most 16 KB.
 _HLL_BITS = 14
@@ -61,9 +62,11 @@ def dominant_titles(captures: DataFrame, share: float = 0.005) -> DataFrame:
     """
     cut = share * 0.9
     counters = max(_TITLE_COUNTERS, round(50 / share))
-    leaders = F.call_function("approx_top_k", F.col("title"), F.lit(int(1 / cut) + 1), F.lit(counters))
+    leaders = F.call_function(
+        "approx_top_k", F.col("title"), F.lit(int(1 / cut) + 1), F.lit(counters)
+    )
     return (
-        captures.where(F.col("title").isNotNull())
+        in_few_tasks(captures.where(F.col("title").isNotNull()))
         .agg(leaders.alias("leaders"), F.count("*").alias("total_captures"))
         .select(F.inline("leaders").alias("title", "approx_captures"), "total_captures")
         .where(F.col("approx_captures") >= cut * F.col("total_captures"))

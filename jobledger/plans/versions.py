@@ -130,7 +130,9 @@ def salary_changes(history: DataFrame) -> DataFrame:
 
 def broken_chains(history: DataFrame) -> DataFrame:
     """One row for each version and each way in which it breaks its posting's chain."""
-    versions = history.select("dbt_scd_id", "posting_id", START, END, tracked_state().alias("state"))
+    versions = history.select(
+        "dbt_scd_id", "posting_id", START, END, tracked_state().alias("state")
+    )
     anonymous = versions.where(F.col("posting_id").isNull())
     linked = stack([_in_sequence(versions, F.struct(START, "state")), anonymous])
     has_id, end, successor = F.col("posting_id").isNotNull(), F.col(END), F.col("following")
@@ -144,16 +146,15 @@ def broken_chains(history: DataFrame) -> DataFrame:
         "closed_last": has_id & successor.isNull() & end.isNotNull(),
     }
     found = F.array(*[F.when(holds, name) for name, holds in problems.items()])
-    return linked.select("dbt_scd_id", F.explode(found).alias("problem"), "posting_id", START).where(
-        F.col("problem").isNotNull()
-    )
+    problem = F.explode(F.array_compact(found)).alias("problem")
+    return linked.select("dbt_scd_id", problem, "posting_id", START)
 
 
 def chain_repairs(history: DataFrame) -> DataFrame:
     """The repairs that leave each identified posting with at most one version at any moment.
 
     A version with an empty interval is `dropped`. One that is still open when the next begins is
-    `closed` there, and one that runs on past it is `shortened`. Gaps stay, as expiry makes them too.
+    `closed` there, and one that runs on past it is `shortened`. Gaps stay: expiry makes them too.
     """
     versions = identified(history).select("dbt_scd_id", "posting_id", START, END)
     is_empty = F.coalesce(F.col(END) <= F.col(START), F.lit(False))
@@ -168,13 +169,15 @@ def chain_repairs(history: DataFrame) -> DataFrame:
 
 
 def stale_labels(history: DataFrame, captures: DataFrame) -> DataFrame:
-    """Untracked values of open versions that have since changed, with no tracked change to follow."""
+    """Untracked values of open versions that have since changed while the tracked ones did not."""
     wanted = ["posting_id", *UNTRACKED_LABELS, *TRACKED_COLUMNS]
 
     def reading(name: str) -> Column:
         return F.struct(*UNTRACKED_LABELS, tracked_state().alias("state")).alias(name)
 
-    stored = identified(history).where(is_open()).select("dbt_scd_id", "posting_id", reading("stored"))
+    stored = (
+        identified(history).where(is_open()).select("dbt_scd_id", "posting_id", reading("stored"))
+    )
     latest = latest_captures(identified(captures), wanted).select("posting_id", reading("latest"))
     comparisons = [
         F.struct(

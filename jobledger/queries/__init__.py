@@ -20,5 +20,7 @@ def by_name() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in (ingest, models, history, metrics, quality, streams, learning)
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and name[0] != "_"
     }

@@ -10,32 +10,38 @@ from jobledger.plans.history import END, START, capture_chain
 from jobledger.plans.postings import deduplicate, identified
 from jobledger.queries.setting import SNAPSHOT_TIME, warehouse_with
 from jobledger.schemas import TRACKED_COLUMNS
-from jobledger.sources.dataset import CAPTURES, LOOKUPS, VERSIONS, read_table
+from jobledger.sources.dataset import VERSIONS, Dataset
 from jobledger.storage import Warehouse
 
 BACKFILLED = "snapshots.backfilled_postings"
 
 
-def snapshot_initial(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+def snapshot_initial(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """A new history, in which every posting has one open version."""
-    latest = deduplicate(identified(read_table(spark, data_dir, CAPTURES)))
+    latest = deduplicate(identified(Dataset(spark, data_dir).captures))
     return snapshots.take_snapshot(Warehouse.scratch(spark), latest, run_time).read()
 
 
-def snapshot_run(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+def snapshot_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The stored history after one more snapshot."""
-    latest = deduplicate(identified(read_table(spark, data_dir, CAPTURES)))
-    return snapshots.take_snapshot(warehouse_with(spark, data_dir, VERSIONS), latest, run_time).read()
+    data = Dataset(spark, data_dir)
+    latest = deduplicate(identified(data.captures))
+    return snapshots.take_snapshot(warehouse_with(data, VERSIONS), latest, run_time).read()
 
 
 def snapshot_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the next snapshot: which postings are new, changed, unchanged or absent."""
-    return versions.pending_changes(read_table(spark, data_dir, CAPTURES), read_table(spark, data_dir, VERSIONS))
+    data = Dataset(spark, data_dir)
+    return versions.pending_changes(data.captures, data.versions)
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rebuilt from all captures, as if a snapshot had followed every load."""
-    rebuilt = capture_chain(read_table(spark, data_dir, CAPTURES)).select(
+    rebuilt = capture_chain(Dataset(spark, data_dir).captures).select(
         "posting_id", "version_number", "title", "company", "category", *TRACKED_COLUMNS, START, END
     )
     return Warehouse.scratch(spark).publish(BACKFILLED, rebuilt)
@@ -43,31 +49,38 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after every load that it missed was applied, in order."""
-    warehouse = warehouse_with(spark, data_dir, VERSIONS)
-    history = snapshots.catch_up(warehouse, read_table(spark, data_dir, CAPTURES))
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_with(data, VERSIONS)
+    history = snapshots.catch_up(warehouse, data.captures)
     return history.read().select("posting_id", "title", *TRACKED_COLUMNS, "loaded_at", START, END)
 
 
-def snapshot_expire_unseen(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+def snapshot_expire_unseen(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The stored history after postings that went unseen for 30 days were closed."""
-    warehouse = warehouse_with(spark, data_dir, VERSIONS)
-    history = snapshots.expire_unseen(warehouse, read_table(spark, data_dir, CAPTURES), run_time)
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_with(data, VERSIONS)
+    history = snapshots.expire_unseen(warehouse, data.captures, run_time)
     return history.select("dbt_scd_id", "posting_id", START, END, "expired")
 
 
-def versions_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2026, 8, 15)) -> DataFrame:
+def versions_as_of(
+    spark: SparkSession, data_dir: str, time: datetime = datetime(2026, 8, 15)
+) -> DataFrame:
     """All postings as the history knew them at one moment."""
-    return versions.as_of(read_table(spark, data_dir, VERSIONS), time)
+    return versions.as_of(Dataset(spark, data_dir).versions, time)
 
 
 def versions_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question in the lookups table, the version that was valid at its time."""
-    return versions.answer_lookups(read_table(spark, data_dir, LOOKUPS), read_table(spark, data_dir, VERSIONS))
+    data = Dataset(spark, data_dir)
+    return versions.answer_lookups(data.lookups, data.versions)
 
 
 def salary_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pay change in the history: raises, cuts, and salaries disclosed or withdrawn."""
-    return versions.salary_changes(read_table(spark, data_dir, VERSIONS))
+    return versions.salary_changes(Dataset(spark, data_dir).versions)
 
 
 def history_diff(
@@ -77,19 +90,20 @@ def history_diff(
     later: datetime = datetime(2026, 9, 15),
 ) -> DataFrame:
     """The net differences between the postings known at two moments."""
-    return versions.net_changes(read_table(spark, data_dir, VERSIONS), earlier, later)
+    return versions.net_changes(Dataset(spark, data_dir).versions, earlier, later)
 
 
 def untracked_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stale titles, companies, places and categories in open versions, which no snapshot will fix."""
-    return versions.stale_labels(read_table(spark, data_dir, VERSIONS), read_table(spark, data_dir, CAPTURES))
+    """Stale titles, companies, places and categories in open versions that no snapshot fixes."""
+    data = Dataset(spark, data_dir)
+    return versions.stale_labels(data.versions, data.captures)
 
 
 def snapshot_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that break their posting's chain, and how."""
-    return versions.broken_chains(read_table(spark, data_dir, VERSIONS))
+    return versions.broken_chains(Dataset(spark, data_dir).versions)
 
 
 def snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repairs made to the stored history so that no posting has two versions at once."""
-    return snapshots.repair_chains(warehouse_with(spark, data_dir, VERSIONS))
+    return snapshots.repair_chains(warehouse_with(Dataset(spark, data_dir), VERSIONS))

@@ -16,7 +16,7 @@ from jobledger.plans.history import END, START
 from jobledger.plans.marts import largest_first
 from jobledger.queries.setting import SNAPSHOT_TIME, warehouse_with
 from jobledger.session import local_rows, scratch_folder
-from jobledger.sources.dataset import BUFFERED, CAPTURES, DOCUMENTS, PAGES, read_table, table_path
+from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, Dataset
 from jobledger.sources.pages import PAGE_KEY, judge_pages, search_results
 from jobledger.sources.service import RecordedService
 from jobledger.storage import Warehouse
@@ -28,7 +28,9 @@ _AUDIT_SCHEMA = (
 
 
 def _settings(warehouse: Warehouse, data_dir: str) -> ingest.IngestSettings:
-    return ingest.IngestSettings(warehouse.root, table_path(data_dir, PAGES), retry_delay_seconds=1)
+    return ingest.IngestSettings(
+        warehouse.root, Dataset(warehouse.spark, data_dir).path(PAGES), retry_delay_seconds=1
+    )
 
 
 def live_search_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,33 +38,34 @@ def live_search_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The recorded pages answer in place of the network; `LiveService` is the one to use for real.
     """
-    recorded = read_table(spark, data_dir, PAGES)
+    recorded = Dataset(spark, data_dir).pages
     return fetch_pages(recorded, RecordedService(recorded), scratch_folder(spark, "landed"))
 
 
 def page_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed page, whether the load may use it, and if not, why."""
-    return judge_pages(read_table(spark, data_dir, PAGES)).select(*PAGE_KEY, "outcome", "result_count")
+    return judge_pages(Dataset(spark, data_dir).pages).select(*PAGE_KEY, "outcome", "result_count")
 
 
 def paged_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result of every accepted page as a flat row, with where it was found."""
-    return search_results(read_table(spark, data_dir, PAGES))
+    return search_results(Dataset(spark, data_dir).pages)
 
 
 def term_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and term, how much was fetched and why paging ended."""
-    return searches.fetch_report(judge_pages(read_table(spark, data_dir, PAGES)))
+    return searches.fetch_report(judge_pages(Dataset(spark, data_dir).pages))
 
 
 def term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms earn their requests: the postings each finds, alone or for the first time."""
-    return searches.term_yield(read_table(spark, data_dir, PAGES), read_table(spark, data_dir, CAPTURES))
+    data = Dataset(spark, data_dir)
+    return searches.term_yield(data.pages, data.captures)
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that the service sent in each run, loaded or not."""
-    return searches.field_census(read_table(spark, data_dir, PAGES))
+    return searches.field_census(Dataset(spark, data_dir).pages)
 
 
 def flatten_documents(
@@ -70,41 +73,41 @@ def flatten_documents(
 ) -> DataFrame:
     """The load buffer after one run's nested documents were flattened, stamped and appended."""
     warehouse = Warehouse.scratch(spark)
-    ingest.buffer_documents(warehouse, read_table(spark, data_dir, DOCUMENTS), loaded_at)
+    ingest.buffer_documents(warehouse, Dataset(spark, data_dir).documents, loaded_at)
     return warehouse.buffer().read().toDF(*schemas.CAPTURE_COLUMNS)
 
 
 def buffer_merge_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the buffered rows with unseen ids were inserted."""
-    warehouse = warehouse_with(spark, data_dir, CAPTURES, BUFFERED)
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES, BUFFERED)
     ingest.merge_buffer(warehouse, ingest.NEW_IDS)
     return warehouse.raw().read()
 
 
 def buffer_merge_every_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the buffered rows of runs that it lacked for their ids were inserted."""
-    warehouse = warehouse_with(spark, data_dir, CAPTURES, BUFFERED)
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES, BUFFERED)
     ingest.merge_buffer(warehouse, ingest.EVERY_CAPTURE)
     return warehouse.raw().read()
 
 
 def ingest_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after every landed run was loaded."""
-    warehouse = warehouse_with(spark, data_dir, CAPTURES)
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES)
     ingest.run_ingest(spark, _settings(warehouse, data_dir))
     return warehouse.raw().read()
 
 
 def ingest_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed run, and report what each fetched, staged and inserted."""
-    warehouse = warehouse_with(spark, data_dir, CAPTURES)
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES)
     audits = ingest.run_ingest(spark, _settings(warehouse, data_dir))
     return local_rows(spark, [astuple(audit) for audit in audits], _AUDIT_SCHEMA)
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the load inserts when it starts with rows that stopped runs left in the buffer."""
-    warehouse = warehouse_with(spark, data_dir, CAPTURES, BUFFERED)
+    """The rows that the load inserts when stopped runs have left rows in the buffer."""
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES, BUFFERED)
     before = warehouse.raw().head.parts
     ingest.run_ingest(spark, _settings(warehouse, data_dir))
     raw = warehouse.raw()
@@ -121,14 +124,17 @@ def pages_to_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that results from loading every capture and taking a snapshot after each run."""
     history = flows.pages_to_history(spark, _settings(Warehouse.scratch(spark), data_dir))
-    return history.read().select("posting_id", "title", "company", *schemas.TRACKED_COLUMNS, START, END)
+    return history.read().select(
+        "posting_id", "title", "company", *schemas.TRACKED_COLUMNS, START, END
+    )
 
 
 def latest_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-row-per-posting table after the buffer was upserted, with what happened to each row."""
+    """The one-row-per-posting table after the buffer was upserted, and what befell each row."""
+    data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    incremental.upsert_latest(warehouse, read_table(spark, data_dir, CAPTURES))
-    written = incremental.upsert_latest(warehouse, read_table(spark, data_dir, BUFFERED))
+    incremental.upsert_latest(warehouse, data.captures)
+    written = incremental.upsert_latest(warehouse, data.buffered)
     kind = F.col(CHANGE_KIND)
     action = F.when(kind == ADDED, "inserted").when(kind == CHANGED, "updated").otherwise("kept")
     return (
@@ -140,5 +146,5 @@ def latest_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw table by load day without exact copies, and report on each day."""
-    captures = read_table(spark, data_dir, CAPTURES)
+    captures = Dataset(spark, data_dir).captures
     return exports.compact_captures(captures, scratch_folder(spark, "compacted"))

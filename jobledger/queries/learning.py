@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from jobledger.learning import bands, employers, imputation, premiums, reposts, roles
 from jobledger.operators.joins import lookup_join
 from jobledger.plans import marts
-from jobledger.plans.postings import current, latest_captures
-from jobledger.queries.setting import read_facts
+from jobledger.plans.postings import current, facts, latest_captures
 from jobledger.session import materialize
-from jobledger.sources.dataset import CAPTURES, VERSIONS, read_table
+from jobledger.sources.dataset import Dataset
 from jobledger.storage import Warehouse
 
 EMPLOYER_NAMES = "intermediate.employer_names"
@@ -24,39 +23,41 @@ TEST_FROM = datetime(2026, 9, 1)
 
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting id with the group of ids under which the same job was posted."""
-    return reposts.repost_groups(read_table(spark, data_dir, CAPTURES))
+    return reposts.repost_groups(Dataset(spark, data_dir).captures)
 
 
 def company_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company names that split one employer only by case, spacing or accent encoding."""
-    return employers.spelling_variants(read_table(spark, data_dir, CAPTURES))
+    return employers.spelling_variants(Dataset(spark, data_dir).captures)
 
 
 def company_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored map from every company name to its employer, across legal forms and misspellings."""
-    resolved = employers.resolve_employers(read_table(spark, data_dir, CAPTURES))
+    """The stored map from each company name to its employer, across legal forms and typos."""
+    resolved = employers.resolve_employers(Dataset(spark, data_dir).captures)
     return Warehouse.scratch(spark).publish(EMPLOYER_NAMES, resolved)
 
 
 def dim_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension with all the names of an employer counted as one."""
-    latest = latest_captures(read_table(spark, data_dir, CAPTURES), marts.DIMENSION_INPUTS)
-    named = employers.with_employers(materialize(latest, "latest"), company_name_resolution(spark, data_dir))
+    latest = latest_captures(Dataset(spark, data_dir).captures, marts.DIMENSION_INPUTS)
+    names = company_name_resolution(spark, data_dir)
+    named = employers.with_employers(materialize(latest, "latest"), names)
     dimension = marts.company_dimension(named).withColumnRenamed("company", "employer")
     return marts.largest_first(Warehouse.scratch(spark).publish(EMPLOYERS, dimension))
 
 
 def _roles_and_pay(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    warehouse, postings = Warehouse.scratch(spark), current(read_table(spark, data_dir, VERSIONS))
+    warehouse, postings = Warehouse.scratch(spark), current(Dataset(spark, data_dir).versions)
     titles = warehouse.publish(TITLE_ROLES, roles.title_roles(postings))
     return titles, warehouse.publish(ROLE_PAY, roles.pay_by_role(postings, titles))
 
 
 def title_role_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title of a current posting with its role and seniority, and that role's size and median pay."""
+    """Each current title with its role and seniority, and that role's size and median pay."""
     titles, pay = _roles_and_pay(spark, data_dir)
-    figures = pay.select("role", "postings", "median_salary").toDF("role", "role_postings", "role_median_salary")
-    return lookup_join(titles, figures, ["role"]).select(*titles.columns, *figures.columns[1:])
+    names = {"postings": "role_postings", "median_salary": "role_median_salary"}
+    figures = pay.select("role", *names).withColumnsRenamed(names)
+    return lookup_join(titles, figures, ["role"]).select(*titles.columns, *names.values())
 
 
 def pay_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +67,23 @@ def pay_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three experience levels, refitted to the pay that the facts show."""
-    return bands.fit_bands(read_facts(spark, data_dir))
+    return bands.fit_bands(facts(Dataset(spark, data_dir).versions))
 
 
 def company_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each company pays over or under the market, given its mix of categories."""
-    return premiums.pay_premiums(read_facts(spark, data_dir))
+    return premiums.pay_premiums(facts(Dataset(spark, data_dir).versions))
 
 
-def salary_imputation(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def salary_imputation(
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """An estimate of the pay of every current posting, including those that state none."""
-    return imputation.estimate_pay(read_table(spark, data_dir, VERSIONS), test_from)
+    return imputation.estimate_pay(Dataset(spark, data_dir).versions, test_from)
 
 
-def category_imputation(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def category_imputation(
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """A suggested category for every current posting, including those that have none."""
-    return imputation.suggest_categories(read_table(spark, data_dir, VERSIONS), test_from)
+    return imputation.suggest_categories(Dataset(spark, data_dir).versions, test_from)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.jobs.build import publish_calendar
 from jobledger.plans import metrics, pay
-from jobledger.queries.setting import read_facts
-from jobledger.sources.dataset import VERSIONS, read_table
+from jobledger.plans.postings import facts
+from jobledger.sources.dataset import Dataset
 from jobledger.storage import Warehouse
 
 CUBE = "marts.metrics_cube"
@@ -13,59 +13,64 @@ CUBE = "marts.metrics_cube"
 
 def metric_query_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average salary and active postings by the day on which a posting was created."""
-    return metrics.query_metrics(read_facts(spark, data_dir), ["avg_salary", "active_postings"], ["metric_day"])
+    data = Dataset(spark, data_dir)
+    return metrics.query_metrics(
+        facts(data.versions), ["avg_salary", "active_postings"], ["metric_day"]
+    )
 
 
 def metrics_by_time_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics by week, month, quarter and year of creation."""
-    return metrics.by_time_grain(read_facts(spark, data_dir))
+    return metrics.by_time_grain(facts(Dataset(spark, data_dir).versions))
 
 
 def metrics_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics per posting, company and category, and overall."""
-    return metrics.by_entity(read_facts(spark, data_dir))
+    return metrics.by_entity(facts(Dataset(spark, data_dir).versions))
 
 
 def metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of both metrics for company, category and month, with all subtotals."""
-    return Warehouse.scratch(spark).publish(CUBE, metrics.cube(read_facts(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return Warehouse.scratch(spark).publish(CUBE, metrics.cube(facts(data.versions)))
 
 
 def metrics_on_time_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics on the published calendar, with empty days filled and a running total."""
-    return metrics.on_calendar(read_facts(spark, data_dir), publish_calendar(Warehouse.scratch(spark)))
+    data = Dataset(spark, data_dir)
+    return metrics.on_calendar(facts(data.versions), publish_calendar(Warehouse.scratch(spark)))
 
 
 def metrics_trailing_28_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics and the distinct companies per category, over the trailing four weeks."""
-    return metrics.trailing(read_facts(spark, data_dir), days=28)
+    return metrics.trailing(facts(Dataset(spark, data_dir).versions), days=28)
 
 
 def metrics_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly metrics beside those of the month before."""
-    return metrics.month_over_month(read_facts(spark, data_dir))
+    return metrics.month_over_month(facts(Dataset(spark, data_dir).versions))
 
 
 def metrics_as_of_each_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics per category as they stood at the start of every day of the history."""
-    return metrics.restated_daily(read_table(spark, data_dir, VERSIONS))
+    return metrics.restated_daily(Dataset(spark, data_dir).versions)
 
 
 def experience_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's split into experience levels, with the median pay of each."""
-    return pay.level_mix(read_facts(spark, data_dir))
+    return pay.level_mix(facts(Dataset(spark, data_dir).versions))
 
 
 def top_companies_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with the most facts in each category, with their share and pay."""
-    return pay.top_companies(read_facts(spark, data_dir), places=10)
+    return pay.top_companies(facts(Dataset(spark, data_dir).versions), places=10)
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current postings whose pay lies far outside their category's range."""
-    return pay.outliers(read_table(spark, data_dir, VERSIONS))
+    return pay.outliers(Dataset(spark, data_dir).versions)
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated pay percentiles per category and experience level."""
-    return pay.percentile_estimates(read_facts(spark, data_dir))
+    return pay.percentile_estimates(facts(Dataset(spark, data_dir).versions))

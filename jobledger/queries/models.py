@@ -6,34 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.jobs import build, exports, incremental
 from jobledger.plans import checks, marts, postings
-from jobledger.queries.setting import SNAPSHOT_TIME, read_facts, warehouse_with
+from jobledger.queries.setting import SNAPSHOT_TIME, warehouse_with
 from jobledger.session import local_rows, materialize, scratch_folder, side_by_side
-from jobledger.sources.dataset import BUFFERED, CAPTURES, VERSIONS, read_table
+from jobledger.sources.dataset import CAPTURES, VERSIONS, Dataset
 from jobledger.storage import Warehouse
 
 
 def _dimension_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return postings.latest_captures(read_table(spark, data_dir, CAPTURES), marts.DIMENSION_INPUTS)
+    return postings.latest_captures(Dataset(spark, data_dir).captures, marts.DIMENSION_INPUTS)
 
 
 def staged_postings(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The staging model: every capture, typed. With `strict`, an unreadable `created` is an error."""
-    return build.publish_staged(Warehouse.scratch(spark), read_table(spark, data_dir, CAPTURES), strict)
+    """The staging model: every capture, typed. With `strict`, an unreadable `created` fails."""
+    return build.publish_staged(Warehouse.scratch(spark), Dataset(spark, data_dir).captures, strict)
 
 
 def postings_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest capture of each posting."""
-    return build.publish_deduplicated(Warehouse.scratch(spark), read_table(spark, data_dir, CAPTURES))
+    return build.publish_deduplicated(Warehouse.scratch(spark), Dataset(spark, data_dir).captures)
 
 
 def postings_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open versions of the history."""
-    return build.publish_current(Warehouse.scratch(spark), read_table(spark, data_dir, VERSIONS))
+    return build.publish_current(Warehouse.scratch(spark), Dataset(spark, data_dir).versions)
 
 
 def fact_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: current postings with both salaries, enriched."""
-    current = postings.current(read_table(spark, data_dir, VERSIONS))
+    current = postings.current(Dataset(spark, data_dir).versions)
     return build.publish_facts(Warehouse.scratch(spark), current)
 
 
@@ -51,59 +51,71 @@ def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings, companies and pay per category, largest category first."""
-    return marts.largest_first(build.publish_summary(Warehouse.scratch(spark), read_facts(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return marts.largest_first(
+        build.publish_summary(Warehouse.scratch(spark), postings.facts(data.versions))
+    )
 
 
 def category_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the postings-by-category chart, exported from the published summary."""
     warehouse = Warehouse.scratch(spark)
-    build.publish_summary(warehouse, read_facts(spark, data_dir))
+    build.publish_summary(warehouse, postings.facts(Dataset(spark, data_dir).versions))
     return exports.export_chart(warehouse, scratch_folder(spark, "chart"))
 
 
 def dim_companies_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes in the stored company dimension when the buffered captures arrive."""
+    data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    incremental.refresh_companies(warehouse, read_table(spark, data_dir, CAPTURES))
-    return incremental.refresh_companies(warehouse, read_table(spark, data_dir, BUFFERED))
+    incremental.refresh_companies(warehouse, data.captures)
+    return incremental.refresh_companies(warehouse, data.buffered)
 
 
 def facts_against_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's top pay beside its company's and its category's average."""
+    data = Dataset(spark, data_dir)
     latest = materialize(_dimension_inputs(spark, data_dir), "latest")
     return marts.against_dimensions(
-        read_facts(spark, data_dir), marts.company_dimension(latest), marts.category_dimension(latest)
+        postings.facts(data.versions),
+        marts.company_dimension(latest),
+        marts.category_dimension(latest),
     )
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, why the dimension and the summary count different postings."""
-    return marts.reconcile(_dimension_inputs(spark, data_dir), read_facts(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return marts.reconcile(_dimension_inputs(spark, data_dir), postings.facts(data.versions))
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The fact table after a full build, snapshot included."""
-    warehouse = warehouse_with(spark, data_dir, CAPTURES, VERSIONS)
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES, VERSIONS)
     build.build(warehouse, run_time)
     return warehouse.read(build.FACTS)
 
 
 def model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nine models without a snapshot, and count the rows that each now holds."""
-    warehouse = warehouse_with(spark, data_dir, CAPTURES, VERSIONS)
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES, VERSIONS)
     build.refresh_models(warehouse)
     return warehouse.row_counts(build.MODELS)
 
 
-def checked_build(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """What a checked build publishes from the raw table as it is, and from its complete rows alone."""
-    captures = read_table(spark, data_dir, CAPTURES)
+def checked_build(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """What a checked build publishes from the raw table as it is, and from its complete rows."""
+    captures = Dataset(spark, data_dir).captures
 
-    def attempt(name: str, rows: DataFrame) -> list[tuple]:
+    def attempt(label: str, rows: DataFrame) -> list[tuple]:
         built = build.checked_build(Warehouse.scratch(spark), run_time, rows).built
         return [
-            (name, relation.split(".")[1], "built" if relation in built else "skipped", built.get(relation))
-            for relation in build.RELATIONS
+            (label, name.split(".")[1], "built" if name in built else "skipped", built.get(name))
+            for name in build.RELATIONS
         ]
 
     as_is, cleaned = side_by_side(
@@ -111,4 +123,5 @@ def checked_build(spark: SparkSession, data_dir: str, run_time: datetime = SNAPS
         lambda: attempt("as_is", captures),
         lambda: attempt("cleaned", checks.complete_captures(captures)),
     )
-    return local_rows(spark, as_is + cleaned, "attempt string, relation string, status string, row_count long")
+    schema = "attempt string, relation string, status string, row_count long"
+    return local_rows(spark, as_is + cleaned, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobledger.jobs.checks import quarantine, run_checks
 from jobledger.plans import checks, loads, sketches
 from jobledger.plans.postings import current
-from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, VERSIONS, read_table
+from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, Dataset
 from jobledger.storage import Warehouse
 
 DAILY_SUMMARIES = "marts.daily_summaries"
@@ -15,19 +15,20 @@ DAILY_SUMMARIES = "marts.daily_summaries"
 
 def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the eight data checks. Their failing rows are stored as well."""
-    return run_checks(Warehouse.scratch(spark), read_table(spark, data_dir, CAPTURES))
+    return run_checks(Warehouse.scratch(spark), Dataset(spark, data_dir).captures)
 
 
 def quarantine_invalid_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures that are set aside so that the rest can be built, with the reasons."""
-    quarantined, _ = quarantine(Warehouse.scratch(spark), read_table(spark, data_dir, CAPTURES))
+    quarantined, _ = quarantine(Warehouse.scratch(spark), Dataset(spark, data_dir).captures)
     return quarantined
 
 
 def repeated_posting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that repeat in the raw table, in the buffer or among the current versions."""
-    relations = {table: read_table(spark, data_dir, table) for table in (CAPTURES, BUFFERED)}
-    relations["int_postings_current"] = current(read_table(spark, data_dir, VERSIONS))
+    data = Dataset(spark, data_dir)
+    relations = {table: data.read(table) for table in (CAPTURES, BUFFERED)}
+    relations["int_postings_current"] = current(data.versions)
     return checks.repeated_ids(relations)
 
 
@@ -39,36 +40,37 @@ def source_freshness(
     error_after_hours: float = 168,
 ) -> DataFrame:
     """How old the newest load of each source is, and whether that warns or is an error."""
-    sources = {table: read_table(spark, data_dir, table) for table in (CAPTURES, BUFFERED, PAGES)}
+    sources = {table: Dataset(spark, data_dir).read(table) for table in (CAPTURES, BUFFERED, PAGES)}
     return checks.freshness(sources, now, warn_after_hours, error_after_hours)
 
 
 def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, whether the load ran, was missed or ran twice, and what it found."""
-    return loads.daily_activity(read_table(spark, data_dir, CAPTURES))
+    return loads.daily_activity(Dataset(spark, data_dir).captures)
 
 
 def edits_lost_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buffered run, the real edits that the insert-only merge would throw away."""
-    return loads.lost_edits(read_table(spark, data_dir, BUFFERED), read_table(spark, data_dir, CAPTURES))
+    data = Dataset(spark, data_dir)
+    return loads.lost_edits(data.buffered, data.captures)
 
 
 def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each posting stayed listed, how often it was captured and how late it was found."""
-    return loads.lifetimes(read_table(spark, data_dir, CAPTURES))
+    return loads.lifetimes(Dataset(spark, data_dir).captures)
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the share of postings that stay listed beyond each number of days."""
-    return loads.listing_survival(read_table(spark, data_dir, CAPTURES))
+    return loads.listing_survival(Dataset(spark, data_dir).captures)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct postings and companies per category and period, from stored daily summaries."""
-    summaries = sketches.daily_summaries(read_table(spark, data_dir, CAPTURES))
+    """Estimated distinct postings and companies per category and period, from daily summaries."""
+    summaries = sketches.daily_summaries(Dataset(spark, data_dir).captures)
     return sketches.distinct_by_period(Warehouse.scratch(spark).publish(DAILY_SUMMARIES, summaries))
 
 
 def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that make up half a per cent of the captures or more, with estimated counts."""
-    return sketches.dominant_titles(read_table(spark, data_dir, CAPTURES), share=0.005)
+    return sketches.dominant_titles(Dataset(spark, data_dir).captures, share=0.005)

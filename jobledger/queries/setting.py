@@ -1,24 +1,17 @@
-"""What the queries share: the default snapshot time, and warehouses that start from the input tables."""
+"""What the queries share: the snapshot time, and warehouses that start from the input tables."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from jobledger.plans.postings import facts
-from jobledger.sources.dataset import BUFFERED, CAPTURES, VERSIONS, read_table, table_path
+from jobledger.sources.dataset import BUFFERED, CAPTURES, VERSIONS, Dataset
 from jobledger.storage import Warehouse
 
 SNAPSHOT_TIME = datetime(2026, 11, 1)
 
 
-def warehouse_with(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+def warehouse_with(data: Dataset, *tables: str) -> Warehouse:
     """A new warehouse whose raw table, buffer or history start as the named input tables."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(data.spark)
     targets = {CAPTURES: warehouse.raw, BUFFERED: warehouse.buffer, VERSIONS: warehouse.history}
     for table in tables:
-        targets[table]().attach(table_path(data_dir, table))
+        targets[table]().attach(data.path(table))
     return warehouse
-
-
-def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts(read_table(spark, data_dir, VERSIONS))

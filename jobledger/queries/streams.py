@@ -2,44 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, VERSIONS, read_table, stream_table
+from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, Dataset
 from jobledger.storage import Warehouse
 from jobledger.streaming import monitors, pages, postings
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table that results from streaming the landed pages into an empty one."""
-    return pages.ingest_pages(Warehouse.scratch(spark), stream_table(spark, data_dir, PAGES)).read()
+    data = Dataset(spark, data_dir)
+    return pages.ingest_pages(Warehouse.scratch(spark), data.stream(PAGES)).read()
 
 
 def stream_latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's latest capture and number of captures."""
-    return postings.track_latest(Warehouse.scratch(spark), stream_table(spark, data_dir, CAPTURES)).read()
+    data = Dataset(spark, data_dir)
+    return postings.track_latest(Warehouse.scratch(spark), data.stream(CAPTURES)).read()
 
 
 def stream_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 history, repaired whenever an older capture arrives late."""
-    return postings.track_versions(Warehouse.scratch(spark), stream_table(spark, data_dir, CAPTURES)).read()
+    data = Dataset(spark, data_dir)
+    return postings.track_versions(Warehouse.scratch(spark), data.stream(CAPTURES)).read()
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each posting stayed listed."""
-    return postings.track_spells(Warehouse.scratch(spark), stream_table(spark, data_dir, CAPTURES)).read()
+    data = Dataset(spark, data_dir)
+    return postings.track_spells(Warehouse.scratch(spark), data.stream(CAPTURES)).read()
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average salary and postings by creation day and category, following every edit."""
-    captures = stream_table(spark, data_dir, CAPTURES)
+    captures = Dataset(spark, data_dir).stream(CAPTURES)
     return monitors.track_daily_metrics(Warehouse.scratch(spark), captures).read()
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, missing pay and repeated ids per load."""
-    captures = stream_table(spark, data_dir, CAPTURES)
+    captures = Dataset(spark, data_dir).stream(CAPTURES)
     return monitors.track_load_quality(Warehouse.scratch(spark), captures).read()
 
 
 def stream_salary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each new pay range that a buffered capture shows for a known posting."""
-    captures, history = stream_table(spark, data_dir, BUFFERED), read_table(spark, data_dir, VERSIONS)
+    data = Dataset(spark, data_dir)
+    captures, history = data.stream(BUFFERED), data.versions
     return monitors.alert_on_pay(Warehouse.scratch(spark), captures, history).read()

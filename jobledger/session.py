@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobledger.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # By default Spark gives a task no less of a file than this.
@@ -27,8 +31,12 @@ SESSION_SETTINGS = {
     ),
 }
 
+_materialized: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("materialized")
+
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. The master and the cluster's sizing come from `spark-submit`."""
     builder = SparkSession.builder.appName("jobledger")
     if master:
@@ -68,17 +76,32 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
+    _materialized.get([]).append((spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove the copies that `materialize` made within the block. Nothing may read them later."""
+    made: list[tuple[SparkSession, str]] = []
+    token = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for spark, folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)
+
+
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and local data that `rows` is computed from, as the planner knows it."""
+    """The size of the files and local data that `rows` is computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that is too small to be split, ahead of costly work per row.
+    """Give every core a share of an input too small to be split, ahead of costly work per row.
 
     Larger inputs are left alone: their files give enough tasks, and a shuffle would only cost.
     """
@@ -87,6 +110,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if is_few_splits else rows
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read `rows` in about as many tasks as a shuffle has, ahead of an aggregate of large state.
+
+    Each task sends such a state to the one that merges them. With a task per file split, their
+    number would grow with the data.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(partitions, 2 * spark.sparkContext.defaultParallelism))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that don't depend on each other at once, so that their jobs share the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1,10 +1,11 @@
 """A folder of input tables, each a Parquet file or folder named `<table>.parquet`."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobledger import schemas
-from jobledger.storage import files
+from jobledger import files, schemas
 
 CAPTURES = "raw_postings"
 BUFFERED = "postings_staging"
@@ -23,15 +24,6 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
-
-
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at `path`, in any of its subfolders."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
@@ -50,6 +42,42 @@ def stream_landed(
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table as a stream, with its declared schema."""
-    return stream_landed(spark, table_path(data_dir, table), SCHEMAS[table])
+@dataclass(frozen=True)
+class Dataset:
+    """The input tables in one folder, read with their declared schemas."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+
+    def stream(self, table: str) -> DataFrame:
+        return stream_landed(self.spark, self.path(table), SCHEMAS[table])
+
+    @property
+    def captures(self) -> DataFrame:
+        return self.read(CAPTURES)
+
+    @property
+    def buffered(self) -> DataFrame:
+        return self.read(BUFFERED)
+
+    @property
+    def versions(self) -> DataFrame:
+        return self.read(VERSIONS)
+
+    @property
+    def pages(self) -> DataFrame:
+        return self.read(PAGES)
+
+    @property
+    def documents(self) -> DataFrame:
+        return self.read(DOCUMENTS)
+
+    @property
+    def lookups(self) -> DataFrame:
+        return self.read(LOOKUPS)

@@ -19,8 +19,16 @@ TERM_KEY = ["loaded_at", "term"]
 PAGE_KEY = [*TERM_KEY, "page"]
 
 OK = "ok"
-ACCEPTED, UNREACHED, REQUEST_FAILED, BAD_BODY = "accepted", "unreached", "request_failed", "bad_body"
-COMPLETE, MISSING = "complete", "missing"
+
+# What can become of a page.
+ACCEPTED = "accepted"
+UNREACHED = "unreached"
+REQUEST_FAILED = "request_failed"
+BAD_BODY = "bad_body"
+
+# Why paging can end, apart from a bad body or the status of a failed request.
+COMPLETE = "complete"
+MISSING = "missing"
 
 # Salaries stay variants at first, so that the text "55000" can be told from the number.
 _RESULTS = ArrayType(schemas.document(salary=VariantType())).simpleString()

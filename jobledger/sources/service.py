@@ -58,11 +58,18 @@ class LiveService:
         """The function that executors run. It closes over plain values, so they need no install."""
         url, country, open_url = self.url, self.country, self.open_url
         timeout, pause = self.timeout_seconds, self.pause_seconds
-        fixed = {**self.credentials, "results_per_page": self.page_size, "content-type": "application/json"}
-        secrets = {form for value in self.credentials.values() for form in (value, quote_plus(value))}
+        fixed = {
+            **self.credentials,
+            "results_per_page": self.page_size,
+            "content-type": "application/json",
+        }
+        secrets = {
+            form for value in self.credentials.values() for form in (value, quote_plus(value))
+        }
 
         def request(term: str, page: int) -> tuple[str, str | None]:
-            address = f"{url.format(country=country, page=page)}?{urlencode({**fixed, 'what': term})}"
+            parameters = urlencode(fixed | {"what": term})
+            address = f"{url.format(country=country, page=page)}?{parameters}"
             try:
                 with open_url(address, timeout=timeout) as response:
                     body = response.read().decode("utf-8", "replace")

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
+from jobledger import files
 from jobledger.operators.changesets import ADDED, CHANGE_KIND, CHANGED, apply_changes, changeset
 from jobledger.schemas import record
-from jobledger.storage import files
 
 # Upserts are kept beside the rows and applied on reading, until there are this many.
 MAX_CHANGE_PARTS = 12
@@ -79,7 +79,7 @@ class Table:
         return sum(part.rows for part in self.head.parts)
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The committed rows, or those of the given parts. Later commits don't affect the result."""
+        """The committed rows, or those of the given parts. Later commits don't affect them."""
         if self.schema is None:
             raise LookupError(f"there is no table in {self.folder}")
         parts = [part for part in (self.head.parts if parts is None else parts) if part.rows]
@@ -99,7 +99,9 @@ class Table:
         A row takes the first label that fits it, and must fit one.
         """
         label = F.coalesce(*[F.when(condition, name) for name, condition in cases.items()])
-        labelled = _conform(rows.withColumn(_LABEL, label), self._schema_with(**{_LABEL: StringType()}))
+        labelled = _conform(
+            rows.withColumn(_LABEL, label), self._schema_with(**{_LABEL: StringType()})
+        )
         counts = [F.count_if(F.col(_LABEL) == name).alias(name) for name in cases]
         folder, written = self._new_folder(), Observation()
         labelled.observe(written, *counts).write.partitionBy(_LABEL).parquet(folder)
@@ -152,7 +154,7 @@ class Table:
         return self._scan(parts, self._changes_schema())
 
     def commit_changes(self, changes: Part, **marks) -> None:
-        """Commit a part made by `write_changes`, and rewrite the table when enough have piled up."""
+        """Commit a part made by `write_changes`, and rewrite the table once many pile up."""
         outstanding = sum(part.label == _CHANGES for part in self.head.parts)
         if not changes.rows:
             self.commit(self.head.parts, **marks)
@@ -170,7 +172,7 @@ class Table:
         return part
 
     def revise(self, outdated: DataFrame, revised: DataFrame, **marks) -> Part:
-        """Put `revised` in place of `outdated`, some of the stored rows, writing only the differences."""
+        """Put `revised` in place of the stored rows `outdated`, writing only the differences."""
         revised = _conform(revised, self.schema)
         if not any(part.rows for part in self.head.parts):
             return self.upsert(revised.withColumn(CHANGE_KIND, F.lit(ADDED)), **marks)

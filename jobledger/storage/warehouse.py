@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from jobledger import schemas
+from jobledger import files, schemas
 from jobledger.operators.unions import stack
 from jobledger.session import scratch_folder
-from jobledger.storage import files
 from jobledger.storage.table import Table
 
 RAW = "raw.postings"
@@ -71,7 +70,11 @@ class Warehouse:
 
         def counted(name: str) -> DataFrame:
             layer, relation = map(F.lit, name.split("."))
-            columns = [layer.alias("layer"), relation.alias("relation"), F.count("*").alias("row_count")]
+            columns = [
+                layer.alias("layer"),
+                relation.alias("relation"),
+                F.count("*").alias("row_count"),
+            ]
             return self.read(name).select(*columns)
 
         return stack(map(counted, names))

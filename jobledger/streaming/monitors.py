@@ -51,7 +51,9 @@ def _groups_touched(moves: DataFrame) -> KeyFilter:
     return KeyFilter(typed.select(grouping("metric_day"), "category"), _METRIC_GROUP)
 
 
-def track_daily_metrics(warehouse: Warehouse, captures: DataFrame, every: str | None = None) -> Table:
+def track_daily_metrics(
+    warehouse: Warehouse, captures: DataFrame, every: str | None = None
+) -> Table:
     """Keep the metrics by creation day and category, counting each posting by its latest capture.
 
     A batch redoes the groups that its postings joined or left. Summing those afresh, instead of
@@ -93,7 +95,9 @@ def _quality_by_run(counts: DataFrame) -> DataFrame:
     return counts.groupBy("loaded_at").agg(*totals).withColumn("passed", passed)
 
 
-def track_load_quality(warehouse: Warehouse, captures: DataFrame, every: str | None = None) -> Table:
+def track_load_quality(
+    warehouse: Warehouse, captures: DataFrame, every: str | None = None
+) -> Table:
     """Keep, per load, the counts of nulls, missing pay and repeated ids.
 
     A batch adds its counts to the report. Tallies per run and posting are logged, so that an id
@@ -114,7 +118,9 @@ def track_load_quality(warehouse: Warehouse, captures: DataFrame, every: str | N
             "loaded_at", *_COUNTS, now_repeats.cast("long").alias("repeated_ids")
         )
         if not batch.is_in(report):
-            report.replace(_quality_by_run(report.read().drop("passed").unionByName(added)), **batch.marks)
+            report.replace(
+                _quality_by_run(report.read().drop("passed").unionByName(added)), **batch.marks
+            )
         log.add(part, **batch.marks)
 
     run_stream(captures, log, apply, every=every)
@@ -131,7 +137,7 @@ def _alerts(offers: DataFrame, history: DataFrame) -> DataFrame:
 def alert_on_pay(
     warehouse: Warehouse, captures: DataFrame, history: DataFrame, every: str | None = None
 ) -> Table:
-    """Append one alert for each posting and pay range that differs from the posting's open version."""
+    """Append one alert per posting and pay range that differs from the posting's open version."""
     alerts = warehouse.table(SALARY_ALERTS, _ALERT_SCHEMA)
 
     def apply(batch: Batch) -> None:

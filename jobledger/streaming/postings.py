@@ -36,7 +36,9 @@ def track_latest(warehouse: Warehouse, captures: DataFrame, every: str | None =
         .select(*_ID, *[f"winner.{name}" for name in schemas.CAPTURE_COLUMNS[1:]], "captures")
     )
     table = warehouse.table(LATEST, latest.schema, _ID)
-    run_stream(latest, table, lambda batch: table.upsert(batch.rows, **batch.marks), "update", every)
+    run_stream(
+        latest, table, lambda batch: table.upsert(batch.rows, **batch.marks), "update", every
+    )
     return table
 
 

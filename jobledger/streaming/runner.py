@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from jobledger.session import temporary_results
 from jobledger.storage import Table
 
 _LAST_BATCH = "last_batch"
@@ -35,7 +36,7 @@ def run_stream(
     output_mode: str = "append",
     every: str | None = None,
 ) -> None:
-    """Feed micro-batches to `apply` until all that has landed is done, or for good at `every` interval.
+    """Feed micro-batches to `apply` until all that has landed is done, or for good at `every`.
 
     `table` is the one that `apply` commits last. The stream's checkpoint is kept in its folder, so
     that offsets and contents are never separated.
@@ -44,7 +45,8 @@ def run_stream(
     def apply_once(rows: DataFrame, number: int) -> None:
         batch = Batch(rows, number)
         if not batch.is_in(table):
-            apply(batch)
+            with temporary_results():
+                apply(batch)
         elif output_mode == "update":
             # The state store only moves on if the replayed batch is computed.
             rows.write.format("noop").mode("append").save()

@@ -1,4 +1,4 @@
-"""Small input tables, made up for the tests, in which every kind of dirt and collision is common."""
+"""Small input tables, made up for the tests, in which all kinds of dirt and collision abound."""
 
 import json
 import random
@@ -8,7 +8,18 @@ from jobledger.sources import dataset
 
 IDS = [None, "", "1", "01", "a", "A", "a ", "é", "😀", "￿", *[f"p{n}" for n in range(30)]]
 TITLES = [None, "", "Analyst", "analyst", "Senior Analyst", "分析师", "Engineer\n"]
-COMPANIES = [None, "", " ", "Café Ltd", "Café Ltd", "CAFÉ  LTD", "Acme", "acme\t", "Acme, Inc.", "Zed"]
+COMPANIES = [
+    None,
+    "",
+    " ",
+    "Café Ltd",
+    "Café Ltd",
+    "CAFÉ  LTD",
+    "Acme",
+    "acme\t",
+    "Acme, Inc.",
+    "Zed",
+]
 CATEGORIES = [None, "", "Data", "data", "Care"]
 SALARIES = [None, 0.0, -1.0, 45.5, 90000.5, 119999.0, 120000.0, 149999.5, 150000.0, 1500000.0]
 DESCRIPTIONS = [None, "", "short", "Short", "😀" * 101, "long " * 40]
@@ -82,9 +93,17 @@ def _versions(pick: random.Random) -> list[dict]:
 
 def _document(pick: random.Random) -> dict:
     row = _posting(pick)
-    document = {name: row[name] for name in row if name not in ("posting_id", "company", "location", "category")}
+    document = {
+        name: row[name]
+        for name in row
+        if name not in ("posting_id", "company", "location", "category")
+    }
     document["id"] = pick.choice([row["posting_id"], f"new{pick.randrange(15)}"])
-    for name, field in [("company", "display_name"), ("location", "display_name"), ("category", "label")]:
+    for name, field in [
+        ("company", "display_name"),
+        ("location", "display_name"),
+        ("category", "label"),
+    ]:
         document[name] = pick.choice([None, {}, {field: row[name]}, {field: row[name]}])
     return document
 
@@ -92,8 +111,20 @@ def _document(pick: random.Random) -> dict:
 def _body(pick: random.Random) -> str | None:
     def result():
         document = _document(pick)
-        odd = [{}, {}, {"id": 7}, {"salary_min": "55000"}, {"salary_max": True}, {"company": "Acme"}, {"ID": [1]}]
-        kept = {name: value for name, value in (document | pick.choice(odd)).items() if pick.random() < 0.95}
+        odd = [
+            {},
+            {},
+            {"id": 7},
+            {"salary_min": "55000"},
+            {"salary_max": True},
+            {"company": "Acme"},
+            {"ID": [1]},
+        ]
+        kept = {
+            name: value
+            for name, value in (document | pick.choice(odd)).items()
+            if pick.random() < 0.95
+        }
         return kept if pick.random() < 0.95 else pick.choice([None, 5, "text", []])
 
     results = [result() for _ in range(pick.randrange(5))]
@@ -102,7 +133,18 @@ def _body(pick: random.Random) -> str | None:
         "pagecount": pick.choice([4] * 8 + [2, 3, None, "3", 2.5]),
     }
     text = json.dumps(page, ensure_ascii=pick.random() < 0.5)
-    broken = [None, "", "<html>", "[]", "null", text[:-1], f"{text} x", text + text, f"[{text}]", "{'a': 1}"]
+    broken = [
+        None,
+        "",
+        "<html>",
+        "[]",
+        "null",
+        text[:-1],
+        f"{text} x",
+        text + text,
+        f"[{text}]",
+        "{'a': 1}",
+    ]
     return pick.choice(broken) if pick.random() < 0.12 else pick.choice([text, f" {text}\n"])
 
 
@@ -128,7 +170,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
     pick = random.Random(seed)
     times = [None, *SNAPSHOTS, *[time - timedelta(microseconds=1) for time in SNAPSHOTS], RUNS[-1]]
     buffered = captures(pick, 60, [RUNS[-1], datetime(2026, 10, 18), RUNS[1]])
-    buffered += [row | {"posting_id": f"new{number % 4}"} for number, row in enumerate(buffered[:10])]
+    buffered += [
+        row | {"posting_id": f"new{number % 4}"} for number, row in enumerate(buffered[:10])
+    ]
     return {
         dataset.CAPTURES: captures(pick, 200, [None, *RUNS]),
         dataset.BUFFERED: buffered,
@@ -136,7 +180,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
         dataset.PAGES: _pages(pick),
         dataset.DOCUMENTS: [_document(pick) for _ in range(30)],
         dataset.LOOKUPS: [
-            {"lookup_id": number, "posting_id": pick.choice([*IDS, "unknown"]), "as_of": pick.choice(times)}
+            {
+                "lookup_id": number,
+                "posting_id": pick.choice([*IDS, "unknown"]),
+                "as_of": pick.choice(times),
+            }
             for number in range(200)
         ],
     }

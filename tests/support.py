@@ -56,7 +56,7 @@ def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in dataset.SCHEMAS:
-            path = Path(dataset.table_path(data_dir, table))
+            path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
@@ -101,7 +101,9 @@ def captures(spark: SparkSession, *rows: dict) -> DataFrame:
 def page(run: str, term: str, number: int, results: list, pagecount=1, **fields) -> dict:
     """A sound landed page, unless `fields` replace its status or body."""
     body = json.dumps({"results": results, "pagecount": pagecount})
-    return {"loaded_at": at(run), "term": term, "page": number, "status": "ok", "body": body} | fields
+    return (
+        {"loaded_at": at(run), "term": term, "page": number, "status": "ok", "body": body} | fields
+    )
 
 
 class Stopped(RuntimeError):
@@ -110,7 +112,7 @@ class Stopped(RuntimeError):
 
 @contextmanager
 def failing_commits(*numbers: int) -> Iterator[list]:
-    """Make the commits with these ordinals, counted from 1, fail. Yields the tables committed to."""
+    """Make the commits with these ordinals, counted from 1, fail. Yields the tables tried."""
     commit, attempts = Table.commit, []
 
     def unreliable(table: Table, parts, **marks) -> None:

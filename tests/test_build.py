@@ -17,7 +17,7 @@ RUN_TIME = at("2026-11-01")
 
 @pytest.fixture
 def raw(spark, messy_dir):
-    return dataset.read_table(spark, messy_dir, dataset.CAPTURES)
+    return dataset.Dataset(spark, messy_dir).captures
 
 
 def contents(warehouse):
@@ -52,7 +52,9 @@ def test_a_build_types_only_new_raw_parts_unless_staging_was_replaced(spark, war
 
 
 def test_a_failed_check_keeps_the_last_good_tables(spark, warehouse):
-    warehouse.raw().append(captures(spark, {"posting_id": "a", "salary_min": 1.0, "salary_max": 2.0}))
+    warehouse.raw().append(
+        captures(spark, {"posting_id": "a", "salary_min": 1.0, "salary_max": 2.0})
+    )
     assert not build.checked_build(warehouse, RUN_TIME).failed
     assert tuples(warehouse.read(check_jobs.REPORT), "passed") == [(True,)] * 8
     good = contents(warehouse)
@@ -68,7 +70,9 @@ def test_a_failed_check_keeps_the_last_good_tables(spark, warehouse):
 
 def test_a_faulty_model_is_checked_before_it_is_published(spark, warehouse, monkeypatch):
     monkeypatch.setattr(postings, "deduplicate", postings.stage)
-    result = build.checked_build(warehouse, RUN_TIME, captures(spark, {"posting_id": "a"}, {"posting_id": "a"}))
+    result = build.checked_build(
+        warehouse, RUN_TIME, captures(spark, {"posting_id": "a"}, {"posting_id": "a"})
+    )
     assert result.failures == 1 and set(result.built) == {build.CALENDAR, build.STAGED}
     assert not warehouse.table(build.DEDUPLICATED).exists and not warehouse.history().exists
 
@@ -76,14 +80,21 @@ def test_a_faulty_model_is_checked_before_it_is_published(spark, warehouse, monk
 def test_marts_go_largest_first_and_the_chart_smallest_first(spark, warehouse, tmp_path):
     sizes = {"Data": 3, None: 2, "": 2, ' Care, "night"': 1}
     pay = {"salary_min": 1.0, "salary_max": 2.0}
-    rows = captures(spark, *[{"category": name, **pay} for name, size in sizes.items() for _ in range(size)])
+    rows = captures(
+        spark, *[{"category": name, **pay} for name, size in sizes.items() for _ in range(size)]
+    )
     summary = build.publish_summary(warehouse, postings.enrich(rows))
     assert [row.category for row in marts.largest_first(summary).collect()] == list(sizes)
 
     exports.export_chart(warehouse, str(tmp_path / "chart"))
     files = sorted((tmp_path / "chart").glob("*.csv"))
     bars = [row for file in files for row in list(csv.reader(file.read_text().splitlines()))[1:]]
-    assert bars == [[' Care, "night"', "1", "1"], ["", "2", "2"], ["", "2", "2"], ["Data", "3", "4"]]
+    assert bars == [
+        [' Care, "night"', "1", "1"],
+        ["", "2", "2"],
+        ["", "2", "2"],
+        ["Data", "3", "4"],
+    ]
 
 
 def test_quarantined_and_valid_rows_are_the_input(warehouse, raw):
@@ -115,4 +126,7 @@ def test_the_refreshed_dimension_equals_a_rebuild_even_after_a_stop(warehouse, r
         incremental.refresh_companies(warehouse, batches[1])
     for batch in batches[1:]:
         incremental.refresh_companies(warehouse, batch)
-    assert_same_rows(warehouse.read(incremental.COMPANIES), marts.company_dimension(postings.latest_captures(raw)))
+    assert_same_rows(
+        warehouse.read(incremental.COMPANIES),
+        marts.company_dimension(postings.latest_captures(raw)),
+    )

@@ -5,7 +5,12 @@ import pytest
 from jobledger import cli, queries, schemas
 from tests.support import land, page, sample_dir, tuples
 
-POSTING = {"title": "Analyst", "salary_min": 10, "category": {"label": "Data"}, "created": "2026-07-30"}
+POSTING = {
+    "title": "Analyst",
+    "salary_min": 10,
+    "category": {"label": "Data"},
+    "created": "2026-07-30",
+}
 
 
 @pytest.fixture
@@ -25,7 +30,9 @@ def run(spark, warehouse, monkeypatch, capsys):
 
 def test_a_day_in_the_life(spark, run, tmp_path):
     pages = [
-        page("2026-08-01", "data", 1, [{"id": "a", "salary_max": 30, **POSTING}, {"id": "untitled"}]),
+        page(
+            "2026-08-01", "data", 1, [{"id": "a", "salary_max": 30, **POSTING}, {"id": "untitled"}]
+        ),
         page("2026-08-02", "data", 1, [{"id": "a", "salary_max": 50, **POSTING}]),
     ]
     land(tmp_path / "pages" / "runs.parquet", schemas.PAGE, pages)
@@ -36,10 +43,22 @@ def test_a_day_in_the_life(spark, run, tmp_path):
 
     run("check", status=1)
     assert "1 check failures" in run("build", "--at", "2026-08-03", status=1)
-    assert "marts.fct_postings: 1 rows" in run("build", "--at", "2026-08-03", "--quarantine", "--strict")
-
-    run("metrics", "--metric", "avg_salary", "--group-by", "metric_time__day", "--out", tmp_path / "metric")
-    assert [(str(day), pay) for day, pay in tuples(spark.read.parquet(str(tmp_path / "metric")))] == [("2026-07-30", 30.0)]
+    assert "marts.fct_postings: 1 rows" in run(
+        "build", "--at", "2026-08-03", "--quarantine", "--strict"
+    )
+
+    run(
+        "metrics",
+        "--metric",
+        "avg_salary",
+        "--group-by",
+        "metric_time__day",
+        "--out",
+        tmp_path / "metric",
+    )
+    assert [
+        (str(day), pay) for day, pay in tuples(spark.read.parquet(str(tmp_path / "metric")))
+    ] == [("2026-07-30", 30.0)]
     assert "30.0" in run("as-of", "--at", "2026-08-01T12:00")
     assert "null_title" in run("sql", "SELECT reasons FROM quarantined_postings")
     run("chart", tmp_path / "chart")
@@ -57,7 +76,15 @@ def test_existing_files_can_be_attached_and_streamed(run, tmp_path):
 
 def test_missing_settings_stop_a_command_before_any_write(run, tmp_path):
     run("ingest", status=2)
-    run("ingest", "--pages", tmp_path / "pages", "--fetch", "--url", "https://search.example.test", status=2)
+    run(
+        "ingest",
+        "--pages",
+        tmp_path / "pages",
+        "--fetch",
+        "--url",
+        "https://search.example.test",
+        status=2,
+    )
     assert list(tmp_path.iterdir()) == []
 
 

@@ -9,6 +9,7 @@ import pytest
 from jobledger.plans import pay, postings, sketches
 from jobledger.queries import metrics as metric_queries
 from jobledger.queries import quality
+from jobledger.sources.dataset import Dataset
 from tests.support import at, captures, run_sql, sample_dir, tuples
 
 
@@ -17,7 +18,11 @@ def assert_distinct_counts(estimates, rows):
     for loaded_at, category, *values in rows:
         if loaded_at:
             day = loaded_at.date()
-            starts = {"week": day - timedelta(days=day.weekday()), "month": day.replace(day=1), "all": None}
+            starts = {
+                "week": day - timedelta(days=day.weekday()),
+                "month": day.replace(day=1),
+                "all": None,
+            }
             for grain, start in starts.items():
                 exact[grain, start, category].append(values)
     found = {row[:3]: row[3:] for row in tuples(estimates)}
@@ -61,12 +66,15 @@ def data_dir(request, messy_dir):
 
 
 def test_distinct_counts(spark, data_dir):
-    rows = tuples(run_sql(data_dir, "SELECT loaded_at, category, posting_id, company FROM raw_postings"))
+    rows = tuples(
+        run_sql(data_dir, "SELECT loaded_at, category, posting_id, company FROM raw_postings")
+    )
     assert_distinct_counts(quality.approx_distinct_counts(spark, data_dir), rows)
 
 
 def test_percentiles(spark, data_dir):
-    rows = tuples(metric_queries.read_facts(spark, data_dir), "category", "experience_level", "salary_min", "salary_max")
+    facts = postings.facts(Dataset(spark, data_dir).versions)
+    rows = tuples(facts, "category", "experience_level", "salary_min", "salary_max")
     assert_percentiles(metric_queries.approx_salary_quantiles(spark, data_dir), rows)
 
 
@@ -102,5 +110,6 @@ def test_estimates_hold_once_the_sketches_are_full(spark):
     )
     facts = postings.enrich(rows)
     assert_percentiles(
-        pay.percentile_estimates(facts), tuples(facts, "category", "experience_level", "salary_min", "salary_max")
+        pay.percentile_estimates(facts),
+        tuples(facts, "category", "experience_level", "salary_min", "salary_max"),
     )

@@ -56,12 +56,17 @@ def test_a_run_is_fetched_once_landed_and_loaded(spark, warehouse, tmp_path, mon
     (audit,) = fetch_and_ingest(spark, settings, service, terms, at("2026-08-07 12:00"))
 
     accepted = {"short": 1, "long": 5, "growing": 3, "fails later": 1}
-    wanted = sorted(f"{term} {number + 1}" for term, pages in accepted.items() for number in range(pages))
+    wanted = sorted(
+        f"{term} {number + 1}" for term, pages in accepted.items() for number in range(pages)
+    )
     assert [row[0] for row in tuples(warehouse.raw().read(), "posting_id")] == wanted
     assert (audit.loaded_at, audit.terms, audit.rows_inserted) == (at("2026-08-07 12:00"), 7, 10)
 
     requests = (tmp_path / "requests.log").read_text().splitlines()
-    assert sorted(requests) == sorted([*wanted, "fails later 2", "fails later 3", "slow 1", "refused 1", "garbled 1"])
+    assert (
+        sorted(requests)
+        == sorted([*wanted, "fails later 2", "fails later 3", "slow 1", "refused 1", "garbled 1"])
+    )
     landed = spark.read.parquet(f"{settings.pages}/*")
     assert tuples(landed.where("status <> 'ok'"), "term", "status") == [
         ("fails later", "timeout"),

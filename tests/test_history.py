@@ -24,7 +24,9 @@ def snapshot(spark, warehouse, time, **postings):
 def test_only_tracked_changes_open_versions(spark, warehouse):
     low, high = {"salary_max": 100.0}, {"salary_max": 200.0}
     snapshot(spark, warehouse, T1, back=low, swapped=low, relabelled={"category": "A"}, gone=low)
-    snapshot(spark, warehouse, T2, back=high, swapped={"salary_min": 100.0}, relabelled={"category": "B"})
+    snapshot(
+        spark, warehouse, T2, back=high, swapped={"salary_min": 100.0}, relabelled={"category": "B"}
+    )
     history = snapshot(spark, warehouse, T3, back=low).read()
     assert set(tuples(history, *SPAN)) == {
         ("back", T1, T2),
@@ -43,7 +45,11 @@ def test_only_tracked_changes_open_versions(spark, warehouse):
 
 def test_closed_versions_are_never_rewritten(spark, warehouse):
     snapshot(spark, warehouse, T1, a={"description": "one"})
-    (closed,) = [p for p in snapshot(spark, warehouse, T2, a={"description": "two"}).head.parts if p.label == "closed"]
+    (closed,) = [
+        p
+        for p in snapshot(spark, warehouse, T2, a={"description": "two"}).head.parts
+        if p.label == "closed"
+    ]
     history = snapshot(spark, warehouse, T3, a={"description": "three"})
     assert closed in history.head.parts
     assert snapshots.unsettled_versions(history).count() == 1
@@ -62,11 +68,15 @@ def test_runs_cannot_repeat_go_back_or_half_finish(spark, warehouse):
 
 
 def test_catching_up_at_once_equals_a_snapshot_per_load(spark, messy_dir):
-    raw = dataset.read_table(spark, messy_dir, dataset.CAPTURES)
-    stepped, resumed, at_once = [warehouse_with(spark, messy_dir, dataset.VERSIONS) for _ in range(3)]
+    raw = dataset.Dataset(spark, messy_dir).captures
+    stepped, resumed, at_once = [
+        warehouse_with(dataset.Dataset(spark, messy_dir), dataset.VERSIONS) for _ in range(3)
+    ]
     missed = [run for run in messy.RUNS if run > max(messy.SNAPSHOTS)]
     for run in missed:
-        snapshots.take_snapshot(stepped, deduplicate(raw.where(F.col("loaded_at") <= moment(run))), run)
+        snapshots.take_snapshot(
+            stepped, deduplicate(raw.where(F.col("loaded_at") <= moment(run))), run
+        )
     snapshots.catch_up(resumed, raw.where(F.col("loaded_at") <= moment(missed[1])))
     for warehouse in (resumed, at_once):
         assert_same_rows(snapshots.catch_up(warehouse, raw).read(), stepped.history().read())
@@ -75,16 +85,23 @@ def test_catching_up_at_once_equals_a_snapshot_per_load(spark, messy_dir):
 def test_expiring_keeps_all_columns_and_closes_nothing_twice(spark, warehouse):
     before = snapshot(spark, warehouse, T1, edge={}, gone={}).read().drop("dbt_valid_to")
     last = at("2026-09-30")
-    seen = {"edge": last - timedelta(days=30), "gone": last - timedelta(days=30, microseconds=1), "new": last}
+    seen = {
+        "edge": last - timedelta(days=30),
+        "gone": last - timedelta(days=30, microseconds=1),
+        "new": last,
+    }
     raw = captures(spark, *[{"posting_id": name, "loaded_at": time} for name, time in seen.items()])
     first = snapshots.expire_unseen(warehouse, raw, last)
-    assert set(tuples(first, "posting_id", "dbt_valid_to", "expired")) == {("edge", None, False), ("gone", last, True)}
+    assert set(tuples(first, "posting_id", "dbt_valid_to", "expired")) == {
+        ("edge", None, False),
+        ("gone", last, True),
+    }
     assert snapshots.expire_unseen(warehouse, raw, last).where("expired").isEmpty()
     assert_same_rows(warehouse.history().read().drop("dbt_valid_to"), before)
 
 
 def test_a_repaired_history_has_no_overlaps_left(spark, messy_dir):
-    warehouse = warehouse_with(spark, messy_dir, dataset.VERSIONS)
+    warehouse = warehouse_with(dataset.Dataset(spark, messy_dir), dataset.VERSIONS)
     before = warehouse.history().count()
     dropped = snapshots.repair_chains(warehouse).where("repair = 'dropped'").count()
     history = warehouse.history()
@@ -92,3 +109,36 @@ def test_a_repaired_history_has_no_overlaps_left(spark, messy_dir):
     problems = tuples(broken_chains(history.read().where("posting_id IS NOT NULL")), "problem")
     assert set(problems) <= {("gap",), ("no_change",), ("closed_last",)}
     assert snapshots.repair_chains(warehouse).isEmpty() and warehouse.history().head == history.head
+
+
+def test_an_expired_posting_reopens_only_when_it_is_captured_again(spark, warehouse):
+    def load(day, *ids):
+        warehouse.raw().append(
+            captures(spark, *[{"posting_id": i, "loaded_at": at(day)} for i in ids])
+        )
+
+    load("2026-08-01", "gone", "back", "stays")
+    load("2026-09-30", "stays")
+    snapshots.follow_raw_table(warehouse)
+    snapshots.expire_unseen(warehouse, warehouse.raw().read(), at("2026-10-01"))
+    load("2026-10-02", "back")
+    history = snapshots.take_snapshot(
+        warehouse, deduplicate(warehouse.raw().read()), at("2026-10-03")
+    )
+    assert tuples(
+        history.read().where("dbt_valid_to IS NULL"), "posting_id"
+    ) == [("back",), ("stays",)]
+
+
+def test_following_the_raw_table_is_not_misled_by_a_late_run(spark, warehouse):
+    def load(time, **pay):
+        rows = [
+            {"posting_id": name, "salary_max": top, "loaded_at": time} for name, top in pay.items()
+        ]
+        warehouse.raw().append(captures(spark, *rows))
+        return snapshots.follow_raw_table(warehouse).read()
+
+    load(T2, a=2.0)
+    load(T1, a=1.0, late=1.0)
+    history = load(T3, b=3.0)
+    assert tuples(history, *SPAN) == [("a", T2, None), ("b", T3, None), ("late", T3, None)]

@@ -18,7 +18,13 @@ PAGES = [
     page(FIRST, "sql", 1, [{"id": "a", "salary_max": 100}]),
     page(SECOND, "data", 1, [{"id": "a", "salary_max": 200}, {"id": "b"}, {"title": "no id"}]),
 ]
-LOADED = [("a", at(FIRST)), ("a", at(FIRST)), ("b", at(SECOND)), (None, at(FIRST)), (None, at(SECOND))]
+LOADED = [
+    ("a", at(FIRST)),
+    ("a", at(FIRST)),
+    ("b", at(SECOND)),
+    (None, at(FIRST)),
+    (None, at(SECOND)),
+]
 
 
 @pytest.fixture
@@ -33,7 +39,10 @@ def stored(warehouse):
 
 def test_each_run_is_loaded_once_even_if_it_lands_late(spark, warehouse, settings):
     audits = ingest.run_ingest(spark, settings)
-    assert [(a.terms, a.rows_staged, a.rows_inserted, a.table_rows) for a in audits] == [(2, 3, 3, 3), (1, 3, 2, 5)]
+    assert [(a.terms, a.rows_staged, a.rows_inserted, a.table_rows) for a in audits] == [
+        (2, 3, 3, 3),
+        (1, 3, 2, 5),
+    ]
     assert stored(warehouse) == LOADED and warehouse.buffer().count() == 0
     assert ingest.run_ingest(spark, settings) == []
 
@@ -62,10 +71,15 @@ def test_a_third_failure_is_raised_and_the_buffer_keeps_its_rows(spark, warehous
     assert stored(warehouse) == [] and warehouse.buffer().count() == 3
 
 
-def test_nothing_is_written_without_settings_or_results(spark, warehouse, settings, tmp_path, caplog):
+def test_nothing_is_written_without_settings_or_results(
+    spark, warehouse, settings, tmp_path, caplog
+):
     with pytest.raises(MissingSettings, match="pages"):
         ingest.run_ingest(spark, replace(settings, pages=None))
-    fruitless = [page(FIRST, "data", 1, []), page(SECOND, "data", 1, [{"id": "a"}], status="timeout")]
+    fruitless = [
+        page(FIRST, "data", 1, []),
+        page(SECOND, "data", 1, [{"id": "a"}], status="timeout"),
+    ]
     pages = land(tmp_path / "fruitless.parquet", schemas.PAGE, fruitless)
     with caplog.at_level(logging.WARNING):
         audits = ingest.run_ingest(spark, replace(settings, pages=pages))

@@ -25,13 +25,20 @@ def k_medians(values):
     centres, first, last = list(bands.STARTING_CENTRES), None, None
     for _ in range(20):
         levels = [max(range(3), key=lambda n: (-abs(value - centres[n]), n)) for value in values]
-        members = [[value for value, level in zip(values, levels, strict=True) if level == n] for n in range(3)]
-        centres = [median(own) if own else centre for own, centre in zip(members, centres, strict=True)]
+        members = [
+            [value for value, level in zip(values, levels, strict=True) if level == n]
+            for n in range(3)
+        ]
+        centres = [
+            median(own) if own else centre for own, centre in zip(members, centres, strict=True)
+        ]
         first = first or levels
         if levels == last:
             break
         last = levels
-    moved = [sum(now == n != then for now, then in zip(levels, first, strict=True)) for n in range(3)]
+    moved = [
+        sum(now == n != then for now, then in zip(levels, first, strict=True)) for n in range(3)
+    ]
     return [
         (centre, len(own), min(own, default=None), max(own, default=None), count)
         for centre, own, count in zip(centres, members, moved, strict=True)
@@ -48,20 +55,33 @@ def k_medians(values):
     ],
 )
 def test_bands_equal_plain_k_medians(spark, values):
-    fitted = {row[0]: row[1:] for row in tuples(bands.fit_bands(captures(spark, *map(paying, values))))}
+    fitted = {
+        row[0]: row[1:] for row in tuples(bands.fit_bands(captures(spark, *map(paying, values))))
+    }
     assert fitted == dict(zip(LEVELS, map(pytest.approx, k_medians(values)), strict=True))
 
 
 def test_premiums_equal_the_ridge_solution(spark, hot_keys):
     pick = random.Random(8)
     usable = [("staffing", pick.choice(["a", "b", "c", ""])) for _ in range(200)]
-    usable += [(f"c{number % 25}", "abcd"[number % 25 % 4]) for number in range(100)] + [("", "alone")]
+    usable += [
+        (f"c{number % 25}", "abcd"[number % 25 % 4]) for number in range(100)
+    ] + [("", "alone")]
     pays = [pick.lognormvariate(11 + len(company) / 10, 0.3) for company, _ in usable]
-    ignored = [paying(45.0, company="hourly", category="a"), paying(9e4, category="a"), paying(9e4, company="c1")]
-    rows = [paying(pay, company=pair[0], category=pair[1]) for pair, pay in zip(usable, pays, strict=True)]
+    ignored = [
+        paying(45.0, company="hourly", category="a"),
+        paying(9e4, category="a"),
+        paying(9e4, company="c1"),
+    ]
+    rows = [
+        paying(pay, company=pair[0], category=pair[1])
+        for pair, pay in zip(usable, pays, strict=True)
+    ]
 
     companies, categories = [sorted(set(names)) for names in zip(*usable, strict=True)]
-    design = np.array([[c == n for n in companies] + [k == n for n in categories] for c, k in usable], float)
+    design = np.array(
+        [[c == n for n in companies] + [k == n for n in categories] for c, k in usable], float
+    )
     penalty = np.diag([5.0] * len(companies) + [0.0] * len(categories))
     solution = np.linalg.solve(design.T @ design + penalty, design.T @ np.log(pays))
     assert tuples(premiums.pay_premiums(captures(spark, *rows, *ignored))) == [
@@ -76,12 +96,14 @@ def test_premiums_of_no_usable_facts(spark):
 
 @pytest.fixture(scope="module")
 def history(spark):
-    return dataset.read_table(spark, sample_dir("sf0.01"), dataset.VERSIONS)
+    return dataset.Dataset(spark, sample_dir("sf0.01")).versions
 
 
 def with_held_out(history, **changes):
     held_out = F.col("created") >= F.lit(TEST_FROM.isoformat()).cast("timestamp_ntz")
-    return history.withColumns({name: F.when(held_out, value).otherwise(F.col(name)) for name, value in changes.items()})
+    return history.withColumns(
+        {name: F.when(held_out, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
 
 
 def test_pay_estimates_beat_the_median_and_ignore_held_out_pay(history):
@@ -93,7 +115,9 @@ def test_pay_estimates_beat_the_median_and_ignore_held_out_pay(history):
     assert median(abs(a - p) for a, p in tested) <= 0.7 * median(abs(a - guess) for a, _ in tested)
 
     altered = imputation.estimate_pay(with_held_out(history, salary_max=F.lit(1e6)), TEST_FROM)
-    assert_same_rows(*[table.select("dbt_scd_id", "predicted_midpoint") for table in (altered, estimates)])
+    assert_same_rows(
+        *[table.select("dbt_scd_id", "predicted_midpoint") for table in (altered, estimates)]
+    )
 
 
 def test_category_suggestions_are_accurate_and_ignore_held_out_labels(history):
@@ -103,8 +127,12 @@ def test_category_suggestions_are_accurate_and_ignore_held_out_labels(history):
     assert len(hits) >= 100 and sum(hits) / len(hits) >= 0.75
     assert {row[2] for row in rows} <= {category for use, category, _ in rows if use == "train"}
 
-    altered = imputation.suggest_categories(with_held_out(history, category=F.lit("Other")), TEST_FROM)
-    assert_same_rows(*[table.select("dbt_scd_id", "predicted_category") for table in (altered, suggestions)])
+    altered = imputation.suggest_categories(
+        with_held_out(history, category=F.lit("Other")), TEST_FROM
+    )
+    assert_same_rows(
+        *[table.select("dbt_scd_id", "predicted_category") for table in (altered, suggestions)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -117,8 +145,13 @@ def test_category_suggestions_are_accurate_and_ignore_held_out_labels(history):
 )
 def test_estimates_with_little_or_nothing_to_learn_from(spark, rows, pay, category):
     versions = frame(spark, schemas.VERSION, rows)
-    assert tuples(imputation.estimate_pay(versions, TEST_FROM), "predicted_midpoint") == [(pay,)] * 2
-    assert tuples(imputation.suggest_categories(versions, TEST_FROM), "predicted_category") == [(category,)] * 2
+    assert (
+        tuples(imputation.estimate_pay(versions, TEST_FROM), "predicted_midpoint") == [(pay,)] * 2
+    )
+    assert (
+        tuples(imputation.suggest_categories(versions, TEST_FROM), "predicted_category")
+        == [(category,)] * 2
+    )
 
 
 def test_company_names_resolve_to_their_employer(spark):
@@ -135,10 +168,17 @@ def test_company_names_resolve_to_their_employer(spark):
         "株式会社": ("株式会社", "same_name"),
     }
     names = [*expected, *["Northwind & Sons"] * 8, "", " \t", None]
-    rows = captures(spark, *[{"posting_id": str(n), "company": name} for n, name in enumerate(names)])
+    rows = captures(
+        spark, *[{"posting_id": str(n), "company": name} for n, name in enumerate(names)]
+    )
     resolved = employers.resolve_employers(rows)
-    assert {row[0]: row[1:] for row in tuples(resolved, "company", "employer", "matched_by")} == expected
-    assert employers.with_employers(rows, resolved).where("company = 'Northwind & Sons'").count() == 12
+    assert (
+        {row[0]: row[1:] for row in tuples(resolved, "company", "employer", "matched_by")}
+        == expected
+    )
+    assert (
+        employers.with_employers(rows, resolved).where("company = 'Northwind & Sons'").count() == 12
+    )
 
 
 def test_titles_group_into_roles(spark):
@@ -172,6 +212,6 @@ def test_grouping_the_sample_loses_no_posting(spark, history):
     assert sum(count for _, count in titles) == history.where("dbt_valid_to IS NULL").count()
     assert len({role for role, _ in titles}) < len(titles) / 10
 
-    named = dataset.read_table(spark, data_dir, dataset.CAPTURES).where("trim(company) <> ''")
+    named = dataset.Dataset(spark, data_dir).captures.where("trim(company) <> ''")
     resolved = tuples(queries.dim_employers(spark, data_dir), "employer", "posting_count")
     assert len(resolved) < named.select("company").distinct().count()

@@ -29,13 +29,18 @@ def facts(spark, *rows):
 
 
 def test_created_is_read_as_iso_8601_or_null(spark):
-    staged = postings.stage(captures(spark, *[{"created": text, "description": text} for text in READINGS]))
+    staged = postings.stage(
+        captures(spark, *[{"created": text, "description": text} for text in READINGS])
+    )
     expected = {text: time and at(time) for text, time in READINGS.items()}
     assert dict(tuples(staged, "description", "created")) == expected
 
 
 def test_strict_staging_fails_on_unreadable_but_not_on_missing_times(spark):
-    assert len(tuples(postings.stage(captures(spark, {}, {"created": "2026-08-14"}), strict=True))) == 2
+    assert (
+        len(tuples(postings.stage(captures(spark, {}, {"created": "2026-08-14"}), strict=True)))
+        == 2
+    )
     with pytest.raises(Exception, match="not an ISO 8601 time: 'soon'"):
         postings.stage(captures(spark, {"created": "soon"}), strict=True).collect()
 
@@ -49,7 +54,8 @@ def test_the_latest_capture_wins_whole_and_ties_go_by_column_order(spark):
         *[{"posting_id": "b", "title": title} for title in (None, "Y", "X", "x")],
         *[{"title": title} for title in ("No id", "Nor here")],
     )
-    assert set(tuples(postings.deduplicate(rows), "posting_id", "title", "company", "salary_min", "salary_max")) == {
+    shown = ["posting_id", "title", "company", "salary_min", "salary_max"]
+    assert set(tuples(postings.deduplicate(rows), *shown)) == {
         ("a", "New", None, 1.0, 2.0),
         ("b", "X", None, None, None),
         (None, "No id", None, None, None),
@@ -64,7 +70,8 @@ def test_enrichment_boundaries(spark):
         paid(150_001.0, 150_000.0),
         paid(None, 150_000.0),
     ]
-    assert set(tuples(facts(spark, *rows), "salary_midpoint", "experience_level", "description_preview")) == {
+    added = ["salary_midpoint", "experience_level", "description_preview"]
+    assert set(tuples(facts(spark, *rows), *added)) == {
         (60_000.0, "Junior", "😀" * 100),
         (60_001.0, "Mid-Level", " short "),
         (-1.0, "Mid-Level", None),
@@ -74,17 +81,23 @@ def test_enrichment_boundaries(spark):
 
 def test_the_summary_rounds_midpoints_and_the_metric_does_not(spark):
     table = facts(spark, paid(100_000.0, 100_001.0, posting_id="a"), paid(100_000.0, 100_000.0))
-    assert tuples(marts.category_summary(table), "category", "posting_count", "avg_salary") == [(None, 2, 100_001.0)]
+    assert tuples(
+        marts.category_summary(table), "category", "posting_count", "avg_salary"
+    ) == [(None, 2, 100_001.0)]
     assert tuples(metrics.query_metrics(table)) == [(100_000.25, 1)]
 
 
 def test_metric_requests_take_names(spark):
     days = ["2026-08-02", "2026-08-03", "2026-08-09"]
-    table = facts(spark, *[paid(1.0, 3.0, posting_id=day, created=day, company=day[-1]) for day in days])
+    table = facts(
+        spark, *[paid(1.0, 3.0, posting_id=day, created=day, company=day[-1]) for day in days]
+    )
     weekly = metrics.query_metrics(table, ["active_postings"], ["metric_time__week"])
     assert weekly.columns == ["metric_time__week", "active_postings"]
     assert tuples(weekly) == [(date(2026, 7, 27), 1), (date(2026, 8, 3), 2)]
-    assert tuples(metrics.query_metrics(table, ["avg_salary"], ["company"], "company = '9'")) == [("9", 2.0)]
+    assert tuples(
+        metrics.query_metrics(table, ["avg_salary"], ["company"], "company = '9'")
+    ) == [("9", 2.0)]
     with pytest.raises(ValueError, match="unknown metric 'pay'"):
         metrics.query_metrics(table, ["pay"])
     with pytest.raises(ValueError, match="unknown grouping 'title'"):
@@ -97,9 +110,16 @@ def test_the_calendar_leaves_out_its_end(spark):
 
 
 def test_freshness_warns_and_fails_only_beyond_its_thresholds(spark):
-    loads = {"future": "2026-08-11", "edge": "2026-08-08", "late": "2026-08-03", "stale": "2026-08-02", "none": None}
+    loads = {
+        "future": "2026-08-11",
+        "edge": "2026-08-08",
+        "late": "2026-08-03",
+        "stale": "2026-08-02",
+        "none": None,
+    }
     sources = {name: captures(spark, {"loaded_at": day and at(day)}) for name, day in loads.items()}
-    assert set(tuples(checks.freshness(sources, at("2026-08-10")), "source_name", "age_hours", "status")) == {
+    report = checks.freshness(sources, at("2026-08-10"))
+    assert set(tuples(report, "source_name", "age_hours", "status")) == {
         ("future", -24.0, "pass"),
         ("edge", 48.0, "pass"),
         ("late", 168.0, "warn"),
@@ -109,7 +129,9 @@ def test_freshness_warns_and_fails_only_beyond_its_thresholds(spark):
 
 
 def test_the_uniqueness_check_counts_repeated_values_and_ignores_nulls(spark):
-    rows = captures(spark, *[{"posting_id": name} for name in ("a", "a", "a", "b", "b", "c", None, None)])
+    rows = captures(
+        spark, *[{"posting_id": name} for name in ("a", "a", "a", "b", "b", "c", None, None)]
+    )
     check = checks.Check("postings", "posting_id", checks.UNIQUE)
     assert tuples(check.failing_rows(rows)) == [("a", 3), ("b", 2)]
     report = checks.check_report(checks.failure_log({"postings": rows}, [check]), [check])

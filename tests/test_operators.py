@@ -30,7 +30,11 @@ def rows(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return frame(spark, "k string, v string", [{"k": key, "v": f"{key}!"} for key in ("hot", None, "", "b", "z")])
+    return frame(
+        spark,
+        "k string, v string",
+        [{"k": key, "v": f"{key}!"} for key in ("hot", None, "", "b", "z")],
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -48,7 +52,9 @@ def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(rows, lookup, monk
 
 def test_a_hot_key_is_not_gathered_in_one_task(spark):
     spark.conf.set(joins.HOT_KEY_SETTING, "100")
-    skewed = spark.range(9000, numPartitions=6).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("k"))
+    skewed = spark.range(9000, numPartitions=6).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("k")
+    )
     names = spark.range(9000).groupBy(F.col("id").alias("k")).count().hint("merge")
     joined = joins.lookup_join(skewed, names, ["k"]).withColumn("task", F.spark_partition_id())
     tasks = Counter(task for key, task in tuples(joined, "k", "task") if key == 0)
@@ -78,7 +84,11 @@ def test_neighbours_reach_across_the_slices_of_a_hot_key(spark):
     timeline = frame(
         spark,
         "k string, t timestamp_ntz, v int",
-        [{"k": k, "t": start + timedelta(minutes=m), "v": m} for k, own in minutes.items() for m in own],
+        [
+            {"k": k, "t": start + timedelta(minutes=m), "v": m}
+            for k, own in minutes.items()
+            for m in own
+        ],
     )
     first = with_neighbours(slice_timelines(timeline, "k", "t"), "k", "t", F.col("v"))
     again = with_neighbours(first.where("v % 7 = 0"), "k", "t", F.col("v"))
@@ -98,7 +108,11 @@ def test_ranks_and_quantiles_are_exact(spark):
         "one": [5.0],
         "two": [1.0, 2.0],
     }
-    table = frame(spark, "g string, x double", [{"g": g, "x": x} for g, own in values.items() for x in [*own, None]])
+    table = frame(
+        spark,
+        "g string, x double",
+        [{"g": g, "x": x} for g, own in values.items() for x in [*own, None]],
+    )
     assert set(tuples(value_ranks(table, ["g"], "x"))) == {
         (group, x, own.count(x), sum(other < x for other in own), len(own))
         for group, own in values.items()
@@ -113,14 +127,21 @@ def test_ranks_and_quantiles_are_exact(spark):
 def test_sum_over_spans_adds_every_span_to_its_points(spark):
     pick = random.Random(3)
     spans = [
-        {"g": pick.choice([None, "a"]), "start": pick.randrange(33), "end": pick.randrange(33), "n": n}
+        {
+            "g": pick.choice([None, "a"]),
+            "start": pick.randrange(33),
+            "end": pick.randrange(33),
+            "n": n,
+        }
         for n in range(60)
     ] + [{"g": "all", "start": 0, "end": 32, "n": 1}]
     expected = defaultdict(int)
     for span in spans:
         for point in range(span["start"], span["end"]):
             expected[span["g"], point] += span["n"]
-    summed = sum_over_spans(frame(spark, "g string, start int, end int, n long", spans), ["g"], ["n"], 32)
+    summed = sum_over_spans(
+        frame(spark, "g string, start int, end int, n long", spans), ["g"], ["n"], 32
+    )
     assert {(group, point): n for group, point, n in tuples(summed)} == expected
 
 
@@ -133,13 +154,20 @@ def test_latest_covering_sees_past_intervals_that_have_ended(spark):
         for key, count in [("hot", 50), ("cold", 2), (None, 3)]
         for start in pick.sample(times, count)
     ]
-    points = [{"k": key, "t": time} for key in ("hot", "hot", "cold", "other", None) for time in [None, *times]]
+    points = [
+        {"k": key, "t": time}
+        for key in ("hot", "hot", "cold", "other", None)
+        for time in [None, *times]
+    ]
 
     def answer(key, time):
         covering = [
             (one["since"], one["until"])
             for one in intervals
-            if key and time and one["k"] == key and one["since"] <= time < (one["until"] or time.max)
+            if key
+            and time
+            and one["k"] == key
+            and one["since"] <= time < (one["until"] or time.max)
         ]
         return max(covering, default=(None, None))
 
@@ -151,15 +179,27 @@ def test_latest_covering_sees_past_intervals_that_have_ended(spark):
         "since",
         "until",
     )
-    expected = Counter((point["k"], point["t"], *answer(point["k"], point["t"])) for point in points)
+    expected = Counter(
+        (point["k"], point["t"], *answer(point["k"], point["t"])) for point in points
+    )
     assert Counter(tuples(found, "k", "t", "since", "until")) == expected
 
 
 def test_components_follow_long_chains_and_large_hubs(spark):
     chain = random.Random(5).sample(range(100, 400), 300)
-    edges = [*zip(chain, chain[1:], strict=False), *[(99, leaf) for leaf in range(10, 60)], (1, 2), (2, 1), (3, 3)]
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *[(99, leaf) for leaf in range(10, 60)],
+        (1, 2),
+        (2, 1),
+        (3, 3),
+    ]
     links = frame(spark, "a int, b int", [{"a": a, "b": b} for a, b in [*edges, (4, None)]])
-    expected = {**dict.fromkeys(range(101, 400), 100), **dict.fromkeys([*range(11, 60), 99], 10), 2: 1}
+    expected = {
+        **dict.fromkeys(range(101, 400), 100),
+        **dict.fromkeys([*range(11, 60), 99], 10),
+        2: 1,
+    }
     assert tuples(connected_components(links)) == sorted(expected.items())
 
 
@@ -178,16 +218,30 @@ def test_spelling_corrects_one_typing_error_of_a_far_commoner_name(spark):
         "acme": 50,
         "acne": 1,
     }
-    names = frame(spark, "name string, weight long", [{"name": n, "weight": w} for n, w in weights.items()])
-    misspelt = ["northwind freightt", "northwind freigt", "northwynd freight", "nortwhind freight", "nortwhind freighx"]
+    names = frame(
+        spark, "name string, weight long", [{"name": n, "weight": w} for n, w in weights.items()]
+    )
+    misspelt = [
+        "northwind freightt",
+        "northwind freigt",
+        "northwynd freight",
+        "nortwhind freight",
+        "nortwhind freighx",
+    ]
     assert tuples(correct_spelling(names)) == [(name, "northwind freight") for name in misspelt]
 
 
 def test_applying_a_changeset_gives_the_new_table(spark):
     def table(**values):
-        return frame(spark, "k string, v int", [{"k": None if k == "null" else k, "v": v} for k, v in values.items()])
-
-    old, new = table(null=1, same=None, gone=2, edited=None), table(null=2, same=None, edited=3, added=None)
+        return frame(
+            spark,
+            "k string, v int",
+            [{"k": None if k == "null" else k, "v": v} for k, v in values.items()],
+        )
+
+    old, new = table(null=1, same=None, gone=2, edited=None), table(
+        null=2, same=None, edited=3, added=None
+    )
     changes = changeset(old, new, ["k"])
     assert set(tuples(changes)) == {
         (None, "changed", 2),

@@ -22,7 +22,11 @@ FLAT = ("42", "Data Engineer", "Northwind", "Denver, CO", 95000.0, 125000.5, "Pi
 
 # Per term: its pages, their outcomes, and why paging ends. Broken bodies are made up for the test.
 CASES = {
-    "two pages": ([(1, 2, {}), (2, 2, {}), (3, 2, {})], ["accepted", "accepted", "unreached"], "complete"),
+    "two pages": (
+        [(1, 2, {}), (2, 2, {}), (3, 2, {})],
+        ["accepted", "accepted", "unreached"],
+        "complete",
+    ),
     "timeout": (
         [(1, 3, {}), (2, 3, {"status": "timeout"}), (3, 3, {})],
         ["accepted", "request_failed", "unreached"],
@@ -33,7 +37,11 @@ CASES = {
     "no pagecount": ([(1, None, {}), (2, 2, {})], ["accepted", "unreached"], "complete"),
     "text pagecount": ([(1, "2", {}), (2, 2, {})], ["accepted", "unreached"], "complete"),
     "growing": ([(1, 2, {}), (2, 3, {}), (3, 3, {})], ["accepted"] * 3, "complete"),
-    "last possible page": ([(1, 1, {}), (2**31 - 1, 2**40, {})], ["accepted", "unreached"], "complete"),
+    "last possible page": (
+        [(1, 1, {}), (2**31 - 1, 2**40, {})],
+        ["accepted", "unreached"],
+        "complete",
+    ),
     "cut off": ([(1, 1, {"body": '{"results": [{"id": "1"}'})], ["bad_body"], "bad_body"),
     "trailing text": ([(1, 1, {"body": "{}]"})], ["bad_body"], "bad_body"),
     "array": ([(1, 1, {"body": "[{}]"})], ["bad_body"], "bad_body"),
@@ -48,18 +56,33 @@ def judged(spark):
         for term, (own, _, _) in CASES.items()
         for number, pagecount, fields in own
     ]
-    return tuples(judge_pages(frame(spark, schemas.PAGE, pages * 2)), "term", "page", "outcome", "stop_reason")
+    return tuples(
+        judge_pages(frame(spark, schemas.PAGE, pages * 2)), "term", "page", "outcome", "stop_reason"
+    )
 
 
 @pytest.mark.parametrize("term", CASES)
 def test_paging_ends_at_the_first_bad_or_last_page(judged, term):
     _, outcomes, reason = CASES[term]
-    assert [row[2:] for row in judged if row[0] == term] == [(outcome, reason) for outcome in outcomes]
+    assert [row[2:] for row in judged if row[0] == term] == [
+        (outcome, reason) for outcome in outcomes
+    ]
 
 
 def test_results_keep_their_order_and_survive_odd_types(spark):
-    odd = {"id": 7, "company": "Northwind", "location": None, "salary_min": "55000", "salary_max": 6e4, "x": 1}
-    pages = [page(RUN, "a", 1, [], 2), page(RUN, "a", 2, [FULL, odd, None], 2), page(RUN, "b", 1, [FULL])]
+    odd = {
+        "id": 7,
+        "company": "Northwind",
+        "location": None,
+        "salary_min": "55000",
+        "salary_max": 6e4,
+        "x": 1,
+    }
+    pages = [
+        page(RUN, "a", 1, [], 2),
+        page(RUN, "a", 2, [FULL, odd, None], 2),
+        page(RUN, "b", 1, [FULL]),
+    ]
     results = search_results(frame(spark, schemas.PAGE, pages))
     assert set(tuples(results, "term", "page", "position", *schemas.CAPTURE_COLUMNS[:7])) == {
         ("a", 2, 1, *FLAT),

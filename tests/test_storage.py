@@ -18,7 +18,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("test.pay", SCHEMA)
     table.append(rows(spark, a=1.0))
     with pytest.raises(Exception, match="disk full"):
-        table.replace(rows(spark, b=2.0).withColumn("v", F.raise_error(F.lit("disk full")).cast("double")))
+        table.replace(
+            rows(spark, b=2.0).withColumn("v", F.raise_error(F.lit("disk full")).cast("double"))
+        )
     assert tuples(warehouse.read("test.pay")) == [("a", 1.0)]
 
 
@@ -74,7 +76,9 @@ def test_published_tables_are_readable_by_name(spark, warehouse):
 def test_superseded_folders_are_those_that_no_table_lists(spark, warehouse):
     table = warehouse.table("test.pay", SCHEMA)
     replaced = table.append(rows(spark, a=1.0))
-    low, high = table.write_split(rows(spark, a=1.0, b=2.0), {"low": F.col("v") < 2, "high": F.lit(True)})
+    low, high = table.write_split(
+        rows(spark, a=1.0, b=2.0), {"low": F.col("v") < 2, "high": F.lit(True)}
+    )
     borrowed = table.write(rows(spark, c=3.0))
     table.commit([high])
     warehouse.table("test.other", SCHEMA).commit([borrowed])
@@ -84,3 +88,14 @@ def test_superseded_folders_are_those_that_no_table_lists(spark, warehouse):
 def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     (file, *_) = session.materialize(spark.range(3), "test").inputFiles()
     assert spark.conf.get(session.CHECKPOINT_SETTING) in file
+
+
+def test_only_results_of_a_temporary_block_are_removed(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+    lasting = folder_of(session.materialize(spark.range(3), "test"))
+    with session.temporary_results():
+        passing = folder_of(session.materialize(spark.range(3), "test"))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()

@@ -54,16 +54,26 @@ def run_with_a_stop(spark, folder, schema, batches, job, failing_commit):
 def test_capture_streams(spark, warehouse, messy_dir, tmp_path, name, job, failing_commit):
     batches = shuffled_thirds(TABLES[dataset.CAPTURES])
     result = run_with_a_stop(
-        spark, tmp_path / "in", schemas.CAPTURE, batches, lambda rows: job(warehouse, rows), failing_commit
+        spark,
+        tmp_path / "in",
+        schemas.CAPTURE,
+        batches,
+        lambda rows: job(warehouse, rows),
+        failing_commit,
     )
     assert_matches_sql(result, name, messy_dir)
 
 
 def test_alerts_are_raised_once(spark, warehouse, messy_dir, tmp_path):
-    history = dataset.read_table(spark, messy_dir, dataset.VERSIONS)
+    history = dataset.Dataset(spark, messy_dir).versions
     batches = shuffled_thirds(TABLES[dataset.BUFFERED])
     result = run_with_a_stop(
-        spark, tmp_path / "in", schemas.CAPTURE, batches, lambda rows: monitors.alert_on_pay(warehouse, rows, history), 1
+        spark,
+        tmp_path / "in",
+        schemas.CAPTURE,
+        batches,
+        lambda rows: monitors.alert_on_pay(warehouse, rows, history),
+        1,
     )
     assert_matches_sql(result, "stream_salary_alerts", messy_dir)
 
@@ -71,9 +81,17 @@ def test_alerts_are_raised_once(spark, warehouse, messy_dir, tmp_path):
 def test_pages_are_ingested_run_by_run(spark, warehouse, messy_dir, tmp_path):
     landed = TABLES[dataset.PAGES]
     runs = sorted({page["loaded_at"] for page in landed})
-    batches = [[page for page in landed if page["loaded_at"] in group] for group in (runs[:1], runs[1:2], runs[2:])]
+    batches = [
+        [page for page in landed if page["loaded_at"] in group]
+        for group in (runs[:1], runs[1:2], runs[2:])
+    ]
     result = run_with_a_stop(
-        spark, tmp_path / "in", schemas.PAGE, batches, lambda rows: pages.ingest_pages(warehouse, rows), 2
+        spark,
+        tmp_path / "in",
+        schemas.PAGE,
+        batches,
+        lambda rows: pages.ingest_pages(warehouse, rows),
+        2,
     )
     assert_matches_sql(result, "stream_ingest_pages", messy_dir)
 
@@ -102,10 +120,7 @@ def test_a_late_capture_splits_a_version_and_unites_spells(spark, warehouse, tmp
     land_batches(tmp_path / "in", schemas.CAPTURE, [[seen(1, 1.0), seen(29, 1.0)], [seen(15, 2.0)]])
     stream = dataset.stream_landed(spark, str(tmp_path / "in"), schemas.CAPTURE, files_per_batch=1)
     versions = postings.track_versions(warehouse, stream).read()
-    assert [(start.day, pay) for start, pay in tuples(versions, "dbt_valid_from", "salary_max")] == [
-        (1, 1.0),
-        (15, 2.0),
-        (29, 1.0),
-    ]
+    starts = [(start.day, pay) for start, pay in tuples(versions, "dbt_valid_from", "salary_max")]
+    assert starts == [(1, 1.0), (15, 2.0), (29, 1.0)]
     spells = postings.track_spells(warehouse, stream).read()
     assert tuples(spells) == [("a", at("2026-08-01"), at("2026-08-29"), 3, 2.0)]
