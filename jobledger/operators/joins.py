@@ -47,22 +47,18 @@ class HotKeys:
     def cold(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._listed, self._is_listed, "left_anti")
 
-    def flag(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a boolean column that says whether the row's key is hot."""
-        listed = rows.join(self._listed, self._is_listed, "left")
-        return listed.withColumn(name, F.col(_HOT_KEY).isNotNull()).drop(_HOT_KEY)
-
 
 def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= hot_key_rows(rows) * _BYTES_PER_ROW
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The hot keys of `rows`, or None if its input is a few megabytes and not worth searching."""
-    threshold = hot_key_rows(rows)
-    if input_bytes(rows) <= threshold * _BYTES_PER_ROW:
-        return None
-    return HotKeys(rows, keys, threshold)
+    return None if _is_small(rows) else HotKeys(rows, keys, hot_key_rows(rows))
 
 
 def join_on(
@@ -109,5 +105,5 @@ def unmatched(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     An anti join cannot broadcast its left side and would shuffle all keys of `table`, so they are
     narrowed to those of the batch during the scan.
     """
-    known = KeyFilter(batch, keys).narrow(table.select(*keys))
+    known = table if _is_small(table) else KeyFilter(batch, keys).narrow(table)
     return lookup_join(batch, known, keys, "left_anti").select(*batch.columns)

@@ -1,5 +1,7 @@
 """Looking back and ahead along each key's rows in time, without one task per hot key."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,37 +9,36 @@ from jobledger.functions.times import MICROS_PER_HOUR, epoch_micros
 from jobledger.operators.joins import find_hot_keys
 
 _SLICE = "_slice"
-_WHOLE = -(2**62)
 
 
-def slice_timelines(
-    rows: DataFrame, key: str, time: str, keys_from: DataFrame | None = None
+def along_timelines(
+    rows: DataFrame, key: str, time: str, work: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Prepare rows for `with_neighbours`: a hot key is cut into hours, any other stays whole.
+    """Apply `work`, which calls `with_neighbours` and must keep all columns until it has done so.
 
-    Neither `key` nor `time` may be null, and no pair of them may repeat. `keys_from` is a cheaper
-    table with the same hot keys as `rows`.
+    Ordinary keys are shuffled once, whole, and all windows in `work` share that shuffle. Hot keys
+    go through `work` separately, cut into hours. Neither `key` nor `time` may be null.
     """
-    frequent = find_hot_keys(rows if keys_from is None else keys_from, [key])
+    frequent = find_hot_keys(rows, [key])
     if frequent is None:
-        return rows
+        return work(rows.repartition(key))
     hour = F.call_function("div", epoch_micros(F.col(time)), F.lit(MICROS_PER_HOUR))
-    piece = F.when(F.col("_is_hot"), hour).otherwise(_WHOLE)
-    return frequent.flag(rows, "_is_hot").withColumn(_SLICE, piece).drop("_is_hot")
+    whole = work(frequent.cold(rows).repartition(key))
+    return whole.unionByName(work(frequent.hot(rows).withColumn(_SLICE, hour)).drop(_SLICE))
 
 
-def with_neighbours(sliced: DataFrame, key: str, time: str, value: Column) -> DataFrame:
+def with_neighbours(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
     """Add `previous` and `following`, the `value` of the key's adjacent rows, and `position`.
 
-    This is `lag`, `lead` and `row_number` over the key. They run within slices; a second window
-    over one summary row per slice then supplies what lies beyond each slice's ends. `value` must
-    not be null, so wrap nullable columns in a struct. The result can be filtered and passed in
-    again, which costs no further shuffle.
+    This is `lag`, `lead` and `row_number` over the key, within `along_timelines`. For a hot key
+    they run within each hour, and a second window over one summary row per hour supplies what lies
+    beyond its ends. No key may have a time twice, and `value` must not be null: wrap it in a
+    struct. The result can be filtered and passed in again.
     """
-    sliced = sliced.drop("previous", "following", "position")
-    piece = [key, _SLICE] if _SLICE in sliced.columns else [key]
+    rows = rows.drop("previous", "following", "position")
+    piece = [key, _SLICE] if _SLICE in rows.columns else [key]
     within = Window.partitionBy(*piece).orderBy(time)
-    near = sliced.withColumns(
+    near = rows.withColumns(
         {
             "previous": F.lag(value).over(within),
             "following": F.lead(value).over(within),
@@ -46,20 +47,19 @@ def with_neighbours(sliced: DataFrame, key: str, time: str, value: Column) -> Da
     )
     if _SLICE not in piece:
         return near
-    return near.join(_beyond_slices(sliced, key, time, value), piece, "left").select(
-        *sliced.columns,
+    return near.join(_beyond_slices(rows, key, time, value), piece).select(
+        *rows.columns,
         F.coalesce("previous", "_before").alias("previous"),
         F.coalesce("following", "_after").alias("following"),
-        (F.col("position") + F.coalesce("_offset", F.lit(0))).alias("position"),
+        (F.col("position") + F.col("_offset")).alias("position"),
     )
 
 
-def _beyond_slices(sliced: DataFrame, key: str, time: str, value: Column) -> DataFrame:
-    """For each slice of a hot key, the values just outside it and the number of rows before it."""
+def _beyond_slices(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
+    """For each hour of a hot key, the values just outside it and the number of rows before it."""
     across = Window.partitionBy(key).orderBy(_SLICE)
     return (
-        sliced.where(F.col(_SLICE) != _WHOLE)
-        .groupBy(key, _SLICE)
+        rows.groupBy(key, _SLICE)
         .agg(
             F.min_by(value, time).alias("_first"),
             F.max_by(value, time).alias("_last"),

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from jobledger.functions.changes import differs, tracked_state
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
-from jobledger.operators.timelines import slice_timelines, with_neighbours
+from jobledger.operators.pick import first_per_key
+from jobledger.operators.timelines import along_timelines, with_neighbours
 from jobledger.operators.unions import stack
-from jobledger.plans.postings import identified, is_open, latest_captures, stamped
+from jobledger.plans.postings import identified, is_open, precedence, stamped
 from jobledger.schemas import CAPTURE_COLUMNS, TRACKED_COLUMNS, VERSION_COLUMNS
 
 START = "dbt_valid_from"
@@ -40,23 +41,22 @@ def capture_chain(captures: DataFrame, first_run: datetime | None = None) -> Dat
     With `first_run`, snapshots only begin with that load, which then sees all earlier captures.
     `created` stays text.
     """
-    usable = stamped(identified(captures))
-    seen = latest_captures(
-        usable.withColumn(START, F.greatest("loaded_at", moment(first_run))),
-        [*CAPTURE_COLUMNS, START],
-        per=["posting_id", START],
-    )
-    sliced = slice_timelines(seen, "posting_id", START, keys_from=usable)
     state = F.struct(*TRACKED_COLUMNS)
-    edits = with_neighbours(sliced, "posting_id", START, state).where(
-        differs(state, F.col("previous"))
-    )
-    return with_neighbours(edits, "posting_id", START, F.col(START)).select(
-        *CAPTURE_COLUMNS,
-        START,
-        F.col("following").alias(END),
-        F.col("position").alias("version_number"),
-    )
+
+    def versions(timelines: DataFrame) -> DataFrame:
+        seen = first_per_key(timelines, ["posting_id", START], precedence())
+        compared = with_neighbours(seen, "posting_id", START, state)
+        edits = compared.where(differs(state, F.col("previous")))
+        return with_neighbours(edits, "posting_id", START, F.col(START)).select(
+            *CAPTURE_COLUMNS,
+            START,
+            F.col("following").alias(END),
+            F.col("position").alias("version_number"),
+        )
+
+    snapshot_time = F.greatest("loaded_at", moment(first_run))
+    usable = stamped(identified(captures)).withColumn(START, snapshot_time)
+    return along_timelines(usable, "posting_id", START, versions)
 
 
 def as_versions(chain: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def listing_survival(captures: DataFrame, gap: timedelta = SPELL_GAP) -> DataFra
     last_load = captures.agg(F.max("loaded_at")).scalar()
     # These windows hold a row per possible length in days.
     shortest_first = Window.partitionBy("category").orderBy("days_listed")
-    as_long = shortest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    longest_first = Window.partitionBy("category").orderBy(F.desc("days_listed"))
     return (
         postings.select(
             "debut.category",
@@ -74,7 +74,7 @@ def listing_survival(captures: DataFrame, gap: timedelta = SPELL_GAP) -> DataFra
         .agg(
             F.count_if("has_ended").alias("ended"), F.count_if(~F.col("has_ended")).alias("running")
         )
-        .withColumn("at_risk", F.sum(F.col("ended") + F.col("running")).over(as_long))
+        .withColumn("at_risk", F.sum(F.col("ended") + F.col("running")).over(longest_first))
         .withColumn(
             "survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first)
         )

@@ -11,7 +11,7 @@ from jobledger.functions.times import days_between, moment
 from jobledger.operators.intervals import latest_covering
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.pick import first_per_key
-from jobledger.operators.timelines import slice_timelines, with_neighbours
+from jobledger.operators.timelines import along_timelines, with_neighbours
 from jobledger.operators.unions import stack
 from jobledger.plans.history import END, START
 from jobledger.plans.postings import identified, is_open, latest_captures
@@ -95,8 +95,12 @@ def net_changes(history: DataFrame, earlier: datetime, later: datetime) -> DataF
 
 
 def _in_sequence(versions: DataFrame, value: Column) -> DataFrame:
-    sliced = slice_timelines(identified(versions), "posting_id", START)
-    return with_neighbours(sliced, "posting_id", START, value)
+    """The identified versions, each with the `value` of the `previous` and `following` one."""
+
+    def link(timelines: DataFrame) -> DataFrame:
+        return with_neighbours(timelines, "posting_id", START, value)
+
+    return along_timelines(identified(versions), "posting_id", START, link)
 
 
 def salary_changes(history: DataFrame) -> DataFrame:

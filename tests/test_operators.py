@@ -15,7 +15,7 @@ from jobledger.operators.filters import KeyFilter
 from jobledger.operators.intervals import latest_covering, sum_over_spans
 from jobledger.operators.ranks import exact_quantiles, value_ranks
 from jobledger.operators.spelling import correct_spelling
-from jobledger.operators.timelines import slice_timelines, with_neighbours
+from jobledger.operators.timelines import along_timelines, with_neighbours
 from tests.support import assert_same_rows, at, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("hot_keys")
@@ -78,7 +78,8 @@ def test_key_filter_keeps_all_wanted_keys_and_few_others(spark):
     assert len(kept) < 20_100
 
 
-def test_neighbours_reach_across_the_slices_of_a_hot_key(spark):
+@pytest.mark.parametrize("step", [1, 2, 17])
+def test_neighbours_reach_across_the_hours_of_a_hot_key(spark, step):
     pick, start = random.Random(1), at("1969-12-31 20:00")
     minutes = {"hot": pick.sample(range(600), 80), "pair": [5, 400], "single": [7]}
     timeline = frame(
@@ -90,14 +91,17 @@ def test_neighbours_reach_across_the_slices_of_a_hot_key(spark):
             for m in own
         ],
     )
-    first = with_neighbours(slice_timelines(timeline, "k", "t"), "k", "t", F.col("v"))
-    again = with_neighbours(first.where("v % 7 = 0"), "k", "t", F.col("v"))
-    for result, step in [(first, 1), (again, 7)]:
-        expected = set()
-        for key, own in minutes.items():
-            kept = [None, *sorted(m for m in own if m % step == 0), None]
-            expected |= {(key, *kept[n - 1 : n + 2], n) for n in range(1, len(kept) - 1)}
-        assert set(tuples(result, "k", "previous", "v", "following", "position")) == expected
+
+    def every_nth(timelines):
+        kept = with_neighbours(timelines, "k", "t", F.col("v")).where(F.col("position") % step == 0)
+        return with_neighbours(kept, "k", "t", F.col("v"))
+
+    expected = set()
+    for key, own in minutes.items():
+        kept = [None, *sorted(own)[step - 1 :: step], None]
+        expected |= {(key, *kept[n - 1 : n + 2], n) for n in range(1, len(kept) - 1)}
+    result = along_timelines(timeline, "k", "t", every_nth)
+    assert set(tuples(result, "k", "previous", "v", "following", "position")) == expected
 
 
 def test_ranks_and_quantiles_are_exact(spark):

@@ -24,6 +24,10 @@ def test_deduplication_reduces_before_its_only_shuffle(data):
     assert "WindowGroupLimit" in below_the_shuffle
 
 
+def test_rebuilding_the_history_takes_one_shuffle(data):
+    assert plan(history.capture_chain(data.captures)).count("Exchange") == 1
+
+
 def test_the_dimensions_do_not_read_columns_that_cannot_break_a_tie(data):
     assert "redirect_url" not in plan(
         postings.latest_captures(data.captures, marts.DIMENSION_INPUTS)
@@ -32,9 +36,8 @@ def test_the_dimensions_do_not_read_columns_that_cannot_break_a_tie(data):
 
 def test_the_summary_pushes_its_filters_into_a_narrow_scan(data):
     scan = plan(marts.category_summary(postings.facts(data.versions))).split("FileScan")[1]
-    assert (
-        "PushedFilters: [IsNull(dbt_valid_to), IsNotNull(salary_min), IsNotNull(salary_max)]" in scan
-    )
+    pushed = "[IsNull(dbt_valid_to), IsNotNull(salary_min), IsNotNull(salary_max)]"
+    assert f"PushedFilters: {pushed}" in scan
     assert "description" not in scan and "title" not in scan
 
 
