@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from jobledger import schemas
 from jobledger.functions.times import moment
@@ -30,10 +30,14 @@ BAD_BODY = "bad_body"
 COMPLETE = "complete"
 MISSING = "missing"
 
-# Salaries stay variants at first, so that the text "55000" can be told from the number.
-_RESULTS = ArrayType(schemas.document(salary=VariantType())).simpleString()
+# Spark accepts these two extensions of JSON unless it is told not to.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_END_MARK = "end_of_the_page_body"
+_HEADER = schemas.record(pagecount=VariantType(), **{_END_MARK: schemas.TEXT})
 
-_END_MARK = "end of the page body"
+# Salaries stay variants at first, so that the text "55000" can be told from the number.
+_DOCUMENT = schemas.document(salary=VariantType())
 
 
 def answered_pages(pages: DataFrame) -> DataFrame:
@@ -41,25 +45,37 @@ def answered_pages(pages: DataFrame) -> DataFrame:
     return spread(pages.where(F.col("status") == OK), *PAGE_KEY).dropDuplicates(PAGE_KEY)
 
 
-def with_parsed_body(pages: DataFrame) -> DataFrame:
-    """Add `parsed`: the body as a variant if the request succeeded and it is one JSON object.
+def with_header(pages: DataFrame) -> DataFrame:
+    """Add `header`, a struct with the `pagecount`, or null unless the body is one JSON object.
 
-    The parser ignores whatever follows the first value, so the body is parsed inside an array
-    and must be followed directly by the end mark.
+    The results are only skimmed. The parser ignores whatever follows the first value, so the body
+    is put in an array, where an end mark must come directly after it.
     """
-    # JSON allows an object to repeat a key, but by default the parser rejects it.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body, wrapped = F.col("body"), F.col("_wrapped")
-    plausible = (F.col("status") == OK) & body.rlike(r"\A[ \t\r\n]*\{")
-    text = F.when(plausible, F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
+    body, skimmed = F.col("body"), F.col("_skimmed")
+    wrapped = F.concat(F.lit('{"values":['), body, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    schema = schemas.record(values=ArrayType(_HEADER), errors=schemas.TEXT)
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "errors"}
+    first, second = F.get(skimmed["values"], 0), F.get(skimmed["values"], 1)
+    is_whole = skimmed["errors"].isNull() & second[_END_MARK].isNotNull()
     return (
-        pages.withColumn("_wrapped", F.try_parse_json(text))
-        .withColumn("parsed", F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant")))
-        .drop("_wrapped")
+        pages.withColumn("_skimmed", F.from_json(wrapped, schema, options))
+        .withColumn("header", F.when(is_whole, first))
+        .drop("_skimmed")
     )
 
 
+def results_as(element: DataType) -> Column:
+    """The `results` array of a sound body, with elements of the given type; null if there is none.
+
+    A field that does not fit its type becomes null. An element that is no object makes the quick
+    parser give up on the whole array, so such a page is read again as a variant.
+    """
+    declared = ArrayType(element)
+    quick = F.from_json("body", schemas.record(results=declared), _STRICT_JSON)["results"]
+    tolerant = F.try_variant_get(F.try_parse_json("body"), "$.results", declared.simpleString())
+    return F.coalesce(quick, tolerant)
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or null."""
     names = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
@@ -70,13 +86,13 @@ def json_type(value: Column) -> Column:
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
     """One short row per distinct page: its `fault` if any, `pagecount` and `result_count`."""
-    parsed = F.col("parsed")
-    pagecount = F.try_variant_get(parsed, "$.pagecount", "variant")
+    header = F.col("header")
+    pagecount = header["pagecount"]
     whole_number = F.when(F.schema_of_variant(pagecount) == "BIGINT", pagecount.try_cast("long"))
-    results = F.try_variant_get(parsed, "$.results", "array<variant>")
-    fault = F.when(F.col("status") != OK, F.col("status")).when(parsed.isNull(), BAD_BODY)
+    results = F.when(header.isNotNull(), results_as(schemas.record(id=schemas.TEXT)))
+    fault = F.when(F.col("status") != OK, F.col("status")).when(header.isNull(), BAD_BODY)
     return (
-        with_parsed_body(spread(pages))
+        with_header(spread(pages))
         .select(
             *PAGE_KEY,
             "status",
@@ -164,14 +180,13 @@ def search_results(pages: DataFrame, judged: DataFrame | None = None) -> DataFra
     """Every result of every accepted page as a capture, with its term, page and `position`."""
     judged = judge_pages(pages) if judged is None else judged
     wanted = judged.where(F.col("result_count") > 0).select(*PAGE_KEY)
-    documents = F.try_variant_get(F.try_parse_json("body"), "$.results", _RESULTS)
     fields = flat_fields(F.col("document"))
     for bound in ("salary_min", "salary_max"):
         fields[bound] = F.when(json_type(fields[bound]) == "number", fields[bound].cast("double"))
     return (
         answered_pages(pages)
         .join(wanted, PAGE_KEY)
-        .select(*PAGE_KEY, F.posexplode(documents).alias("index", "document"))
+        .select(*PAGE_KEY, F.posexplode(results_as(_DOCUMENT)).alias("index", "document"))
         .select(
             *PAGE_KEY,
             (F.col("index") + 1).alias("position"),

@@ -1,3 +1,7 @@
+import json
+import random
+from collections import Counter
+
 import pytest
 
 from jobledger import schemas
@@ -45,6 +49,14 @@ CASES = {
     "cut off": ([(1, 1, {"body": '{"results": [{"id": "1"}'})], ["bad_body"], "bad_body"),
     "trailing text": ([(1, 1, {"body": "{}]"})], ["bad_body"], "bad_body"),
     "array": ([(1, 1, {"body": "[{}]"})], ["bad_body"], "bad_body"),
+    "extra member": ([(1, 1, {"body": '{}, "a": 1'})], ["bad_body"], "bad_body"),
+    "two objects": ([(1, 1, {"body": "{}, {}"})], ["bad_body"], "bad_body"),
+    "closes early": ([(1, 1, {"body": "{}]} x"})], ["bad_body"], "bad_body"),
+    "null": ([(1, 1, {"body": "null"})], ["bad_body"], "bad_body"),
+    "not a number": ([(1, 1, {"body": '{"a": NaN}'})], ["bad_body"], "bad_body"),
+    "raw line break": ([(1, 1, {"body": '{"a": ["x\ny"]}'})], ["bad_body"], "bad_body"),
+    "broken pagecount": ([(1, 1, {"body": '{"pagecount": [1 2]}'})], ["bad_body"], "bad_body"),
+    "empty object": ([(1, 1, {"body": " {}\n"})], ["accepted"], "complete"),
     "repeated key": ([(1, 1, {"body": '{"a": 1, "a": 2}'})], ["accepted"], "complete"),
 }
 
@@ -104,3 +116,25 @@ def test_flattening_maps_fields_and_stamps_every_row(spark):
 def test_flattening_nothing_keeps_the_columns(spark):
     flat = flatten_documents(frame(spark, schemas.DOCUMENT, []), at(RUN))
     assert flat.isEmpty() and flat.dtypes == frame(spark, schemas.CAPTURE, []).dtypes
+
+
+def test_damaged_bodies_are_judged_as_a_strict_json_parser_would(spark):
+    # Each body is a sound one with a made-up typing error in a random place.
+    pick = random.Random(9)
+    sound = json.dumps({"hits": [1.5], "results": [FULL, None, 5, {"id": "x"}], "pagecount": 1})
+    cuts = [(pick.randrange(len(sound)), pick.choice([0, 1, 5])) for _ in range(1500)]
+    marks = ["", *',]}"\\{[: \n0']
+    bodies = [sound[:cut] + pick.choice(marks) + sound[cut + lost :] for cut, lost in cuts]
+
+    def expected(body):
+        try:
+            results = json.loads(body).get("results")
+        except ValueError:
+            return "bad_body", None
+        return "accepted", len(results or [])
+
+    pages = frame(spark, schemas.PAGE, [page(RUN, body, 1, [], body=body) for body in bodies])
+    judged = tuples(judge_pages(pages), "term", "outcome", "result_count")
+    assert {row[0]: row[1:] for row in judged} == {body: expected(body) for body in bodies}
+    counts = Counter(term for (term,) in tuples(search_results(pages), "term"))
+    assert counts == {body: count for body, _, count in judged if count}
