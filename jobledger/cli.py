@@ -16,7 +16,8 @@ from jobledger.functions.times import utc_now
 from jobledger.jobs import build, exports, flows, ingest, snapshots
 from jobledger.jobs.checks import quarantine, run_checks
 from jobledger.plans import checks, metrics, postings, versions
-from jobledger.session import shared_folder, start_session, temporary_results
+from jobledger.scratch import shared_folder, temporary_results
+from jobledger.session import start_session
 from jobledger.settings import MissingSettings, require
 from jobledger.sources.dataset import stream_landed
 from jobledger.sources.service import DEFAULT_TERMS, LiveService

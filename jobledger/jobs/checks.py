@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger import schemas
+from jobledger.operators.unions import stack
 from jobledger.plans import checks
 from jobledger.plans.postings import latest_captures
 from jobledger.storage import Part, Warehouse
@@ -24,36 +25,42 @@ class Gate:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._evidence = warehouse.table(FAILED_ROWS, checks.FAILURE)
-        self._found: dict[str, Part] = {}
+        self._checked: list[str] = []
+        self._found: list[Part] = []
 
     @property
     def failures(self) -> int:
-        return sum(part.rows for part in self._found.values())
+        return sum(part.rows for part in self._found)
 
     def passes(self, relation: str, rows: DataFrame) -> bool:
-        found = self._found[relation] = self._evidence.write(checks.failure_log({relation: rows}))
-        if found.rows:
-            log.error("%s has %d check failures", relation, found.rows)
-        return found.rows == 0
+        """Whether `rows` pass the relation's checks. Whole rows are only read if they don't."""
+        self._checked.append(relation)
+        failed_rows = checks.failure_log(rows, checks.checks_on(relation))
+        failures = failed_rows.count()
+        if failures:
+            log.error("%s has %d check failures", relation, failures)
+            self._found.append(self._evidence.write(failed_rows))
+        return failures == 0
 
     def publish_report(self) -> DataFrame:
         """Publish the failing rows, and the report on the checks that ran."""
-        self._evidence.commit(list(self._found.values()))
-        ran = [check for check in checks.CHECKS if check.relation in self._found]
-        return self._warehouse.publish(REPORT, checks.check_report(self._evidence.read(), ran))
+        self._evidence.commit(self._found)
+        report = checks.check_report(self._evidence.read(), checks.checks_on(*self._checked))
+        return self._warehouse.publish(REPORT, report)
 
 
 def run_checks(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
     """Run all checks on the raw table and the layers it would give; store and return the report.
 
-    The rows behind each failure are stored too, in `quality.failed_rows`.
+    The rows behind each failure are stored too, in `quality.failed_rows`. Staging changes none of
+    the checked columns, so its checks share the raw table's scan.
     """
-    relations = {
-        checks.RAW: captures,
-        checks.STAGED: captures,
-        checks.DEDUPLICATED: latest_captures(captures, checks.REQUIRED_COLUMNS),
-    }
-    failed_rows = warehouse.publish(FAILED_ROWS, checks.failure_log(relations))
+    latest = latest_captures(captures, checks.REQUIRED_COLUMNS)
+    logs = [
+        checks.failure_log(captures, checks.checks_on(checks.RAW, checks.STAGED)),
+        checks.failure_log(latest, checks.checks_on(checks.DEDUPLICATED)),
+    ]
+    failed_rows = warehouse.publish(FAILED_ROWS, stack(logs))
     return warehouse.publish(REPORT, checks.check_report(failed_rows))
 
 

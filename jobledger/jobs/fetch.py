@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from jobledger import files, schemas
 from jobledger.functions.times import as_utc, moment
-from jobledger.session import local_rows, materialize
+from jobledger.scratch import materialize
+from jobledger.session import local_rows
 from jobledger.sources.pages import TERM_KEY, inspect_pages
 from jobledger.sources.service import Service
 

@@ -9,7 +9,7 @@ from jobledger.operators.filters import KeyFilter
 from jobledger.operators.joins import join_on
 from jobledger.plans.marts import company_dimension
 from jobledger.plans.postings import identified, latest_captures, ranked_capture
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 from jobledger.storage import Table, Warehouse
 
 LATEST = "intermediate.latest_postings"

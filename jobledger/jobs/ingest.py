@@ -146,14 +146,16 @@ def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudi
 
 
 def _pending(pages: DataFrame, loaded: Sequence[str]) -> DataFrame:
-    """The pages of runs that are not among `loaded`, by a filter that skips the others' files."""
+    """The pages of runs that are not among `loaded`.
+
+    Parquet filters cannot skip by a time without a zone, so the files that hold such runs are found
+    first, from the stamps alone. The bodies of all other files are then never read.
+    """
     if not loaded:
         return pages
-    runs = [row.loaded_at for row in pages.select("loaded_at").distinct().collect()]
-    known = set(loaded)
-    return pages.where(
-        F.col("loaded_at").isin([moment(run) for run in runs if run.isoformat() not in known])
-    )
+    stamps = ", ".join(f"TIMESTAMP_NTZ '{run}'" for run in loaded)
+    waiting, file = pages.where(f"loaded_at NOT IN ({stamps})"), F.col("_metadata.file_path")
+    return waiting.where(file.isin([path for (path,) in waiting.select(file).distinct().collect()]))
 
 
 def _label(run: Row) -> str:

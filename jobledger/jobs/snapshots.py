@@ -15,7 +15,7 @@ from jobledger.functions.times import as_utc, moment, parse_time
 from jobledger.plans import history as chains
 from jobledger.plans.postings import deduplicate, identified, is_open, stamped
 from jobledger.plans.versions import DROPPED, chain_repairs
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 from jobledger.storage import Part, Table, Warehouse
 
 log = logging.getLogger(__name__)

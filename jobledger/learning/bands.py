@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.pay import LEVELS
 from jobledger.operators.ranks import value_at, value_ranks
-from jobledger.session import local_rows, materialize
+from jobledger.scratch import materialize
+from jobledger.session import local_rows
 
 # Halfway between these lie the fixed cuts of the experience levels.
 STARTING_CENTRES = (105_000.0, 135_000.0, 165_000.0)

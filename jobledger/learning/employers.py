@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.text import squeeze, unaccented, unicode_form, words
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.spelling import with_corrections
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 
 # Legal forms that may end a company name, in lower case and without their full stops.
 LEGAL_FORMS = (

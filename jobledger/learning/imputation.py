@@ -16,8 +16,9 @@ from jobledger.functions.pay import LEAST_YEARLY_PAY, midpoint
 from jobledger.functions.text import squeeze, words
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
+from jobledger.operators.sizing import in_few_tasks, spread
 from jobledger.plans.postings import is_open
-from jobledger.session import in_few_tasks, materialize, spread
+from jobledger.scratch import materialize
 
 TRAIN, TEST, FILL = "train", "test", "fill"
 

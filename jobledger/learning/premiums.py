@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.pay import LEAST_YEARLY_PAY, midpoint
 from jobledger.operators.joins import lookup_join
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 
 log = logging.getLogger(__name__)
 

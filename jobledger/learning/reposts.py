@@ -7,7 +7,7 @@ from jobledger.functions.changes import digest
 from jobledger.operators.components import connected_components
 from jobledger.operators.joins import lookup_join
 from jobledger.plans.postings import identified
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 
 
 def repost_groups(captures: DataFrame) -> DataFrame:

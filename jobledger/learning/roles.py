@@ -8,7 +8,7 @@ from jobledger.functions.text import unaccented, words
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.ranks import exact_quantiles
 from jobledger.operators.spelling import RARITY, with_corrections
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 
 # Words of a title that give its seniority, lowest first, and common abbreviations of title words.
 SENIORITIES = ("intern", "trainee", "graduate", "junior", "senior", "lead", "principal")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.operators.joins import lookup_join
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from jobledger.functions.times import epoch_micros
 from jobledger.operators.filters import KeyFilter
 from jobledger.operators.joins import hot_key_rows, lookup_join
-from jobledger.session import materialize, spread
+from jobledger.operators.sizing import spread
+from jobledger.scratch import materialize
 
 # Every timestamp lies within 2^58 microseconds of 1970.
 _TIME_LEVELS = 59

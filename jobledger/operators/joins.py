@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.operators.filters import KeyFilter
-from jobledger.session import input_bytes
+from jobledger.operators.sizing import input_bytes
 
 # A key with more rows than this session setting is hot.
 HOT_KEY_SETTING = "spark.jobledger.hotKeyRows"

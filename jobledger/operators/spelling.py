@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobledger.operators.components import connected_components
 from jobledger.operators.joins import lookup_join
-from jobledger.session import spread
+from jobledger.operators.sizing import spread
 
 # Shorter names that are one letter apart are too often different names.
 SHORTEST_NAME = 8

@@ -73,25 +73,26 @@ def repeated_ids(relations: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def failure_log(relations: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """One row per check on the given relations and failing row, which is JSON text in `record`.
+def checks_on(*relations: str) -> list[Check]:
+    return [check for check in CHECKS if check.relation in relations]
 
-    A relation's null checks share one scan, whose filter lets Parquet skip blocks without nulls.
+
+def failure_log(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row for each of `checks` and each of its failing rows, which is JSON text in `record`.
+
+    All null checks share one scan. Counting the log reads only the checked columns.
     """
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
-    logs = []
-    for relation, rows in relations.items():
-        own = [check for check in checks if check.relation == relation]
-        nulls = {check: F.isnull(check.column) for check in own if check.name == NOT_NULL}
-        if nulls:
-            failed = [F.when(is_null, F.struct(*check.label())) for check, is_null in nulls.items()]
-            labels = F.inline(F.array_compact(F.array(*failed)))
-            logs.append(rows.where(reduce(or_, nulls.values())).select(labels, as_json))
-        logs += [
-            check.failing_rows(rows).select(*check.label(), as_json)
-            for check in own
-            if check.name == UNIQUE
-        ]
+    logs = [
+        check.failing_rows(rows).select(*check.label(), as_json)
+        for check in checks
+        if check.name == UNIQUE
+    ]
+    nulls = {check: F.isnull(check.column) for check in checks if check.name == NOT_NULL}
+    if nulls:
+        failed = [F.when(is_null, F.struct(*check.label())) for check, is_null in nulls.items()]
+        labels = F.inline(F.array_compact(F.array(*failed)))
+        logs.append(rows.where(reduce(or_, nulls.values())).select(labels, as_json))
     return stack(logs)
 
 

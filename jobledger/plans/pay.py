@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from jobledger.functions.pay import JUNIOR, MID_LEVEL, SENIOR, has_salary, midpoint
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.ranks import count_ranks, exact_quantiles
+from jobledger.operators.sizing import in_few_tasks
 from jobledger.plans.metrics import measure, metric_columns
 from jobledger.plans.postings import is_open
-from jobledger.session import in_few_tasks
 
 PERCENTILES = [10, 25, 50, 75, 90]
 

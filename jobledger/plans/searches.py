@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
 from jobledger.operators.joins import unmatched
+from jobledger.operators.sizing import spread
 from jobledger.operators.unions import add_up
 from jobledger.schemas import DOCUMENT, TEXT
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 from jobledger.sources.pages import (
     ACCEPTED,
     TERM_KEY,
@@ -52,7 +53,7 @@ def term_yield(pages: DataFrame, captures: DataFrame) -> DataFrame:
 
 def field_census(pages: DataFrame) -> DataFrame:
     """Per run, the keys and value types of the documents in all readable pages, reached or not."""
-    readable = with_header(answered_pages(pages))
+    readable = with_header(spread(answered_pages(pages)))
     documents = F.when(F.isnotnull("header"), results_as(MapType(TEXT, VariantType())))
     # A field and type has one row per run.
     runs = Window.partitionBy("field_name", "json_type")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.operators.sizing import in_few_tasks
 from jobledger.plans.loads import load_day
 from jobledger.plans.postings import stamped
-from jobledger.session import in_few_tasks
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%, in at most 16 KB.
 _HLL_BITS = 14

@@ -15,7 +15,8 @@ from jobledger.plans import searches
 from jobledger.plans.history import END, START
 from jobledger.plans.marts import largest_first
 from jobledger.queries.setting import SNAPSHOT_TIME, warehouse_with
-from jobledger.session import local_rows, scratch_folder
+from jobledger.scratch import scratch_folder
+from jobledger.session import local_rows
 from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, Dataset
 from jobledger.sources.pages import PAGE_KEY, judge_pages, search_results
 from jobledger.sources.service import RecordedService

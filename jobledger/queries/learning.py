@@ -8,7 +8,7 @@ from jobledger.learning import bands, employers, imputation, premiums, reposts,
 from jobledger.operators.joins import lookup_join
 from jobledger.plans import marts
 from jobledger.plans.postings import current, facts, latest_captures
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 from jobledger.sources.dataset import Dataset
 from jobledger.storage import Warehouse
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobledger.jobs import build, exports, incremental
 from jobledger.plans import checks, marts, postings
 from jobledger.queries.setting import SNAPSHOT_TIME, warehouse_with
-from jobledger.session import local_rows, materialize, scratch_folder, side_by_side
+from jobledger.scratch import materialize, scratch_folder
+from jobledger.session import local_rows, side_by_side
 from jobledger.sources.dataset import CAPTURES, VERSIONS, Dataset
 from jobledger.storage import Warehouse
 

@@ -1,11 +1,7 @@
-"""The Spark session, its shared scratch space, and running independent steps side by side."""
+"""Starting a Spark session, and two conveniences for the jobs that drive it."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,13 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobledger.files import locate
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-# By default Spark gives a task no less of a file than this.
-_LEAST_SPLIT_BYTES = 4 << 20
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,8 +20,6 @@ SESSION_SETTINGS = {
     ),
 }
 
-_materialized: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("materialized")
-
 
 def start_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -44,83 +31,6 @@ def start_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
-    """The folder for intermediate results, which every executor can reach.
-
-    It is the session's `spark.checkpoint.dir`. Where that is unset, `fallback` becomes the
-    checkpoint folder, or in local mode a temporary one.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if fallback is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        fallback = tempfile.mkdtemp(prefix="jobledger-")
-    context.setCheckpointDir(fallback)
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, into the shared folder, and read them back.
-
-    The copy survives the loss of executors, cuts the lineage, and tells the planner the true size.
-    `spark` reads the copy in another session than the one that made it.
-    """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    _materialized.get([]).append((spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def temporary_results() -> Iterator[None]:
-    """Remove the copies that `materialize` made within the block. Nothing may read them later."""
-    made: list[tuple[SparkSession, str]] = []
-    token = _materialized.set(made)
-    try:
-        yield
-    finally:
-        _materialized.reset(token)
-        for spark, folder in made:
-            system, location = locate(spark, folder)
-            system.delete(location, True)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and local data that `rows` is computed from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input too small to be split, ahead of costly work per row.
-
-    Larger inputs are left alone: their files give enough tasks, and a shuffle would only cost.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_few_splits = input_bytes(rows) < cores * _LEAST_SPLIT_BYTES
-    return rows.repartition(cores, *keys) if is_few_splits else rows
-
-
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read `rows` in about as many tasks as a shuffle has, ahead of an aggregate of large state.
-
-    Each task sends such a state to the one that merges them. With a task per file split, their
-    number would grow with the data.
-    """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(partitions, 2 * spark.sparkContext.defaultParallelism))
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that don't depend on each other at once, so that their jobs share the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -13,7 +13,8 @@ from pyspark.sql.types import ArrayType, DataType, VariantType
 from jobledger import schemas
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
-from jobledger.session import materialize, spread
+from jobledger.operators.sizing import spread
+from jobledger.scratch import materialize
 
 TERM_KEY = ["loaded_at", "term"]
 PAGE_KEY = [*TERM_KEY, "page"]
@@ -42,7 +43,7 @@ _DOCUMENT = schemas.document(salary=VariantType())
 
 def answered_pages(pages: DataFrame) -> DataFrame:
     """One copy of each page whose request succeeded."""
-    return spread(pages.where(F.col("status") == OK), *PAGE_KEY).dropDuplicates(PAGE_KEY)
+    return pages.where(F.col("status") == OK).dropDuplicates(PAGE_KEY)
 
 
 def with_header(pages: DataFrame) -> DataFrame:
@@ -184,8 +185,7 @@ def search_results(pages: DataFrame, judged: DataFrame | None = None) -> DataFra
     for bound in ("salary_min", "salary_max"):
         fields[bound] = F.when(json_type(fields[bound]) == "number", fields[bound].cast("double"))
     return (
-        answered_pages(pages)
-        .join(wanted, PAGE_KEY)
+        spread(answered_pages(pages).join(wanted, PAGE_KEY))
         .select(*PAGE_KEY, F.posexplode(results_as(_DOCUMENT)).alias("index", "document"))
         .select(
             *PAGE_KEY,

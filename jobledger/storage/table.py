@@ -125,8 +125,7 @@ class Table:
         """Add existing Parquet files to the table where they lie. They are only ever read."""
         path = files.qualify(self.spark, path)
         if all(part.path != path for part in self.head.parts):
-            rows = self.spark.read.schema(self.schema).parquet(path).count()
-            self.add(Part(path, rows))
+            self.add(Part(path, self._files(self.schema, path).count()))
         return self
 
     def add(self, part: Part, **marks) -> Part:
@@ -196,7 +195,10 @@ class Table:
         if not parts:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
+        return self._files(schema, *[part.path for part in parts])
+
+    def _files(self, schema: StructType, *paths: str) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from jobledger import files, schemas
 from jobledger.operators.unions import stack
-from jobledger.session import scratch_folder
+from jobledger.scratch import scratch_folder
 from jobledger.storage.table import Table
 
 RAW = "raw.postings"

@@ -13,7 +13,7 @@ from jobledger.operators.joins import join_on, lookup_join
 from jobledger.plans.metrics import grouping, query_metrics
 from jobledger.plans.postings import identified, latest_captures, stage
 from jobledger.plans.versions import BOUNDS, newest_open
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 from jobledger.storage import Table, Warehouse
 from jobledger.streaming.runner import Batch, run_stream
 

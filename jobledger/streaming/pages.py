@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobledger.operators.joins import lookup_join, unmatched
 from jobledger.plans.postings import identified
 from jobledger.schemas import CAPTURE_COLUMNS
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 from jobledger.sources.pages import search_results
 from jobledger.storage import Table, Warehouse
 from jobledger.streaming.runner import Batch, run_stream

@@ -9,7 +9,7 @@ from jobledger.operators.filters import KeyFilter
 from jobledger.plans.history import END, START, capture_chain
 from jobledger.plans.loads import daily_spells, merge_spells
 from jobledger.plans.postings import identified, latest_captures, ranked_capture, stamped
-from jobledger.session import materialize
+from jobledger.scratch import materialize
 from jobledger.storage import Table, Warehouse
 from jobledger.streaming.runner import Batch, run_stream
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from jobledger.session import temporary_results
+from jobledger.scratch import temporary_results
 from jobledger.storage import Table
 
 _LAST_BATCH = "last_batch"

@@ -103,11 +103,11 @@ def test_quarantined_and_valid_rows_are_the_input(warehouse, raw):
     assert tuples(postings.stage(valid, strict=True))
 
 
-def test_compaction_keeps_every_distinct_row_and_never_overwrites(spark, raw, tmp_path):
+def test_compaction_keeps_every_distinct_row_and_never_overwrites(warehouse, raw, tmp_path):
     folder = str(tmp_path / "compact")
     days = exports.compact_captures(raw, folder).count()
     assert len(list((tmp_path / "compact").glob("load_day=*/*.parquet"))) == days
-    assert_same_rows(spark.read.parquet(folder).drop("load_day"), raw.distinct())
+    assert_same_rows(warehouse.raw().attach(folder).read(), raw.distinct())
     with pytest.raises(Exception, match="already exists"):
         exports.compact_captures(raw, folder)
 

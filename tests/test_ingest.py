@@ -9,6 +9,7 @@ from jobledger import schemas
 from jobledger.jobs import ingest
 from jobledger.jobs.flows import pages_to_history
 from jobledger.settings import MissingSettings
+from jobledger.sources.dataset import read_landed
 from tests.support import Stopped, at, captures, failing_commits, frame, land, page, tuples
 
 FIRST, SECOND = "2026-08-01", "2026-08-02"
@@ -51,6 +52,17 @@ def test_each_run_is_loaded_once_even_if_it_lands_late(spark, warehouse, setting
     assert [audit.rows_inserted for audit in ingest.run_ingest(spark, settings)] == [1]
 
 
+def test_the_files_of_loaded_runs_are_not_read_again(spark, settings):
+    land(
+        Path(settings.pages) / "new run.parquet", schemas.PAGE, [page("2026-08-03", "data", 1, [])]
+    )
+    landed = read_landed(spark, settings.pages, schemas.PAGE)
+    pending = ingest._pending(landed, [at(FIRST).isoformat(), at(SECOND).isoformat()])
+    assert len(pending.collect()) == 1
+    scan = pending._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
 @pytest.mark.parametrize("commit", range(1, 8))
 def test_a_restart_after_any_failed_commit_gives_the_same_rows(spark, warehouse, settings, commit):
     with failing_commits(commit), pytest.raises(Stopped):

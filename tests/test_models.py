@@ -134,5 +134,5 @@ def test_the_uniqueness_check_counts_repeated_values_and_ignores_nulls(spark):
     )
     check = checks.Check("postings", "posting_id", checks.UNIQUE)
     assert tuples(check.failing_rows(rows)) == [("a", 3), ("b", 2)]
-    report = checks.check_report(checks.failure_log({"postings": rows}, [check]), [check])
+    report = checks.check_report(checks.failure_log(rows, [check]), [check])
     assert tuples(report) == [("postings", "posting_id", "unique", 2, False)]

@@ -3,7 +3,7 @@
 import pytest
 
 from jobledger import queries
-from jobledger.plans import history, marts, postings
+from jobledger.plans import checks, history, marts, postings
 from jobledger.sources.dataset import Dataset
 from tests.support import at, sample_dir
 
@@ -41,6 +41,11 @@ def test_the_summary_pushes_its_filters_into_a_narrow_scan(data):
     assert "description" not in scan and "title" not in scan
 
 
+def test_counting_check_failures_reads_only_the_checked_columns(data):
+    failures = checks.failure_log(data.captures, checks.checks_on(checks.RAW)).groupBy().count()
+    assert "ReadSchema: struct<posting_id:string,title:string,loaded_at:" in plan(failures)
+
+
 def test_a_snapshot_scans_the_captures_once(data, hot_keys):
     chain = history.snapshot_chain(
         postings.deduplicate(postings.identified(data.captures)), at("2026-11-01")
