@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from jobledger.jobs.checks import Gate
-from jobledger.jobs.snapshots import take_snapshot, unsettled_versions
+from jobledger.jobs.snapshots import open_parts, take_snapshot, unsettled_versions
 from jobledger.plans import checks, marts, postings
 from jobledger.session import side_by_side
 from jobledger.storage import Part, Table, Warehouse
@@ -64,8 +64,7 @@ def publish_facts(warehouse: Warehouse, current: DataFrame) -> DataFrame:
     """Publish the enriched model, and the same files once more as the fact table."""
     warehouse.publish(ENRICHED, postings.enrich(current))
     enriched = warehouse.table(ENRICHED)
-    warehouse.table(FACTS, enriched.schema).commit(enriched.head.parts)
-    return warehouse.register(FACTS)
+    return warehouse.publish_parts(FACTS, enriched.schema, enriched.head.parts)
 
 
 def publish_summary(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
@@ -85,11 +84,21 @@ def publish_calendar(warehouse: Warehouse) -> DataFrame:
 
 
 def _publish_from_history(warehouse: Warehouse) -> None:
-    versions = unsettled_versions(warehouse.history())
+    history = warehouse.history()
+    current = postings.current(unsettled_versions(history))
+
+    def current_model() -> None:
+        """Where the history keeps its open versions apart, those files are the model."""
+        parts = open_parts(history)
+        if parts is None:
+            warehouse.publish(CURRENT, current)
+        else:
+            warehouse.publish_parts(CURRENT, current.schema, parts)
+
     side_by_side(
         warehouse.spark,
-        lambda: publish_current(warehouse, versions),
-        lambda: publish_summary(warehouse, publish_facts(warehouse, postings.current(versions))),
+        current_model,
+        lambda: publish_summary(warehouse, publish_facts(warehouse, current)),
     )
 
 

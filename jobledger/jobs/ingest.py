@@ -114,7 +114,7 @@ def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudi
         _with_retries(settings, lambda: merge_buffer(warehouse, settings.match_on))
 
     landed = read_landed(spark, settings.pages, schemas.PAGE)
-    pages = _pending(landed, warehouse.buffer().mark(_STAGED_RUNS, []))
+    pages = pending_pages(landed, warehouse.buffer().mark(_STAGED_RUNS, []))
     judged = judge_pages(pages)
     runs = _summarise_runs(judged).collect()
 
@@ -145,7 +145,7 @@ def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudi
         )
 
 
-def _pending(pages: DataFrame, loaded: Sequence[str]) -> DataFrame:
+def pending_pages(pages: DataFrame, loaded: Sequence[str]) -> DataFrame:
     """The pages of runs that are not among `loaded`.
 
     Parquet filters cannot skip by a time without a zone, so the files that hold such runs are found

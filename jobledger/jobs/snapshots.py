@@ -37,10 +37,19 @@ def _settled(history: Table) -> list[Part]:
     return [part for part in history.head.parts if part.label in (_CLOSED, _EXPIRED)]
 
 
+def _unsettled(history: Table) -> list[Part]:
+    return [part for part in history.head.parts if part.label not in (_CLOSED, _EXPIRED)]
+
+
 def unsettled_versions(history: Table) -> DataFrame:
     """All open versions, without reading the parts that are known to hold only closed ones."""
-    settled = _settled(history)
-    return history.read([part for part in history.head.parts if part not in settled])
+    return history.read(_unsettled(history))
+
+
+def open_parts(history: Table) -> list[Part] | None:
+    """The parts that hold just the open versions, or None while attached files still mix them."""
+    parts = _unsettled(history)
+    return parts if all(part.label == _OPEN for part in parts) else None
 
 
 def _rewrite(history: Table, versions: DataFrame, **marks) -> list[Part]:

@@ -20,15 +20,18 @@ class KeyFilter:
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        self._key_types = {key: dict(batch.dtypes)[key] for key in keys}
+        # The top bits of a key's hash choose a word, and groups of six low bits choose bits in it.
         code = f"xxhash64({', '.join(keys)})"
-        bits = [
-            f"shiftleft(1L, CAST(({code} >> {6 * n}) & 63 AS INT))" for n in range(_BITS_PER_KEY)
-        ]
-        word, mask = f"({code} >>> {64 - _WORD_BITS})", f"({' | '.join(bits)})"
-        self._holds_key = F.expr(f"{word} = _word AND (_bits & {mask}) = {mask}")
+        word = f"({code} >>> {64 - _WORD_BITS})"
+        places = [f"CAST(({code} >> {6 * group}) & 63 AS INT)" for group in range(_BITS_PER_KEY)]
+        mask = " | ".join(f"shiftleft(1L, {place})" for place in places)
+        self._holds_key = F.expr(f"{word} = _word AND (_bits & ({mask})) = ({mask})")
         self._words = F.broadcast(
             batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
         )
 
     def narrow(self, rows: DataFrame) -> DataFrame:
+        if not self._key_types.items() <= dict(rows.dtypes).items():
+            raise TypeError(f"keys must be {self._key_types}, as other types hash differently")
         return rows.join(self._words, self._holds_key, "left_semi")

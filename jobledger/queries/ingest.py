@@ -19,7 +19,7 @@ from jobledger.scratch import scratch_folder
 from jobledger.session import local_rows
 from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, Dataset
 from jobledger.sources.pages import PAGE_KEY, judge_pages, search_results
-from jobledger.sources.service import RecordedService
+from jobledger.sources.service import RecordedService, Service
 from jobledger.storage import Warehouse
 
 _AUDIT_SCHEMA = (
@@ -34,13 +34,16 @@ def _settings(warehouse: Warehouse, data_dir: str) -> ingest.IngestSettings:
     )
 
 
-def live_search_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page through every recorded search again and land the answers.
+def live_search_fetch(
+    spark: SparkSession, data_dir: str, service: Service | None = None
+) -> DataFrame:
+    """Page through every search that the landed pages record, and land the answers.
 
-    The recorded pages answer in place of the network; `LiveService` is the one to use for real.
+    Pass a `LiveService` to ask over HTTP. Without one, the recorded pages answer.
     """
     recorded = Dataset(spark, data_dir).pages
-    return fetch_pages(recorded, RecordedService(recorded), scratch_folder(spark, "landed"))
+    folder = scratch_folder(spark, "landed")
+    return fetch_pages(recorded, service or RecordedService(recorded), folder)
 
 
 def page_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from jobledger import files, schemas
 from jobledger.operators.unions import stack
 from jobledger.scratch import scratch_folder
-from jobledger.storage.table import Table
+from jobledger.storage.table import Part, Table
 
 RAW = "raw.postings"
 BUFFER = "raw.postings_staging"
@@ -59,6 +59,12 @@ class Warehouse:
         table.replace(rows)
         return self.register(name, table)
 
+    def publish_parts(self, name: str, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        """Publish files of another table, or some of their columns, without copying them."""
+        table = self.table(name, schema)
+        table.commit(parts)
+        return self.register(name, table)
+
     def register(self, name: str, table: Table | None = None) -> DataFrame:
         """Let this session's SQL read the table, under its name without the layer."""
         rows = (table or self.table(name)).read()

@@ -1,10 +1,9 @@
 import pytest
 
-from jobledger.operators.joins import HOT_KEY_SETTING
 from jobledger.session import start_session
 from jobledger.storage import Warehouse
 from tests import messy
-from tests.support import write_dataset
+from tests.support import with_hot_keys, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -32,10 +31,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat every key with more than two rows as hot, so that small inputs take both routes."""
-    spark.conf.set(HOT_KEY_SETTING, "2")
-    yield
-    spark.conf.unset(HOT_KEY_SETTING)
+    with with_hot_keys(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobledger import schemas
+from jobledger.operators.joins import HOT_KEY_SETTING
 from jobledger.queries import sql
 from jobledger.sources import dataset
 from jobledger.storage import Table
@@ -123,3 +124,14 @@ def failing_commits(*numbers: int) -> Iterator[list]:
 
     with mock.patch.object(Table, "commit", unreliable):
         yield attempts
+
+
+@contextmanager
+def with_hot_keys(spark: SparkSession, enabled: bool = True) -> Iterator[None]:
+    """Treat every key with more than two rows as hot, so that small inputs take both routes."""
+    if enabled:
+        spark.conf.set(HOT_KEY_SETTING, "2")
+    try:
+        yield
+    finally:
+        spark.conf.unset(HOT_KEY_SETTING)

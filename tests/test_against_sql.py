@@ -1,18 +1,34 @@
-"""Every exact query against its DuckDB statement."""
+"""Every exact query against its DuckDB statement.
+
+On the sample tables the queries take their usual routes. On the messy ones nearly every key counts
+as hot. Small Spark jobs mostly wait, so several comparisons run at once.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from jobledger import queries
 from jobledger.queries import sql
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, sample_dir, with_hot_keys
 
 
-@pytest.mark.parametrize("name", sql.statement_names())
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.001")
-    assert_matches_sql(queries.by_name()[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module", params=["sample", "messy"])
+def comparisons(request, spark, messy_dir):
+    """The running comparison of each selected query on one set of tables."""
+    is_messy = request.param == "messy"
+    data_dir = messy_dir if is_messy else sample_dir("sf0.001")
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(queries.by_name()[name](spark, data_dir), name, data_dir)
+
+    with with_hot_keys(spark, is_messy), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.statement_names())
-def test_on_messy_tables_with_hot_keys(spark, messy_dir, hot_keys, name):
-    assert_matches_sql(queries.by_name()[name](spark, messy_dir), name, messy_dir)
+def test_matches_its_sql(comparisons, name):
+    comparisons[name].result()

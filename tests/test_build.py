@@ -29,6 +29,7 @@ def test_rebuilding_and_refreshing_change_nothing(warehouse, raw):
     result = build.build(warehouse, RUN_TIME)
     first = contents(warehouse)
     assert result.built == {name: len(rows) for name, rows in first.items()} and all(first.values())
+    assert first[build.CURRENT] == tuples(postings.current(warehouse.history().read()))
     build.build(warehouse, at("2026-11-02"))
     history = warehouse.history().head
     build.refresh_models(warehouse)

@@ -57,7 +57,7 @@ def test_the_files_of_loaded_runs_are_not_read_again(spark, settings):
         Path(settings.pages) / "new run.parquet", schemas.PAGE, [page("2026-08-03", "data", 1, [])]
     )
     landed = read_landed(spark, settings.pages, schemas.PAGE)
-    pending = ingest._pending(landed, [at(FIRST).isoformat(), at(SECOND).isoformat()])
+    pending = ingest.pending_pages(landed, [at(FIRST).isoformat(), at(SECOND).isoformat()])
     assert len(pending.collect()) == 1
     scan = pending._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numFiles").value() == 1

@@ -76,6 +76,8 @@ def test_key_filter_keeps_all_wanted_keys_and_few_others(spark):
     kept = set(tuples(KeyFilter(batch, ["k"]).narrow(table)))
     assert set(tuples(batch)) <= kept
     assert len(kept) < 20_100
+    with pytest.raises(TypeError):
+        KeyFilter(batch, ["k"]).narrow(table.select(F.col("k").cast("long")))
 
 
 @pytest.mark.parametrize("step", [1, 2, 17])
