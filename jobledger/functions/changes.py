@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def differs(left: Column, right: Column) -> Column:
+    """Null-safe inequality, which is never null itself."""
     return ~left.eqNullSafe(right)
 
 

@@ -42,6 +42,7 @@ def parse_time(text: Column, strict: bool = False) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """Exact microseconds; `timestamp_diff` would pass through the session's zone."""
     return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 

@@ -49,14 +49,17 @@ class BuildResult:
 
 
 def publish_staged(warehouse: Warehouse, captures: DataFrame, strict: bool = False) -> DataFrame:
+    """Publish every capture, typed. With `strict`, an unreadable `created` fails the job."""
     return warehouse.publish(STAGED, postings.stage(captures, strict))
 
 
 def publish_deduplicated(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
+    """Publish each posting's latest capture."""
     return warehouse.publish(DEDUPLICATED, postings.deduplicate(captures))
 
 
 def publish_current(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+    """Publish the open versions."""
     return warehouse.publish(CURRENT, postings.current(history))
 
 
@@ -68,18 +71,22 @@ def publish_facts(warehouse: Warehouse, current: DataFrame) -> DataFrame:
 
 
 def publish_summary(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Publish pay by category, largest category first."""
     return warehouse.publish(SUMMARY, marts.largest_first(marts.category_summary(facts)))
 
 
 def publish_companies(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
+    """Publish the company dimension, largest company first."""
     return warehouse.publish(COMPANIES, marts.largest_first(marts.company_dimension(latest)))
 
 
 def publish_categories(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
+    """Publish the category dimension, largest category first."""
     return warehouse.publish(CATEGORIES, marts.largest_first(marts.category_dimension(latest)))
 
 
 def publish_calendar(warehouse: Warehouse) -> DataFrame:
+    """Publish the day calendar that metrics are laid on."""
     return warehouse.publish(CALENDAR, marts.calendar(warehouse.spark))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobledger import schemas
 from jobledger.operators.changesets import ADDED, CHANGE_KIND, CHANGED
 from jobledger.operators.filters import KeyFilter
-from jobledger.operators.joins import join_on
+from jobledger.operators.joins import join_on, narrowed
 from jobledger.plans.marts import company_dimension
 from jobledger.plans.postings import identified, latest_captures, ranked_capture
 from jobledger.scratch import materialize
@@ -26,7 +26,7 @@ def upsert_latest(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
     """
     table = warehouse.table(LATEST, schemas.CAPTURE, _ID)
     batch = latest_captures(identified(captures))
-    stored = KeyFilter(captures, _ID).narrow(table.read())
+    stored = narrowed(table.read(), captures, _ID)
     stored_at = F.col("stored.loaded_at")
     changes = (
         batch.join(stored.select(*_ID, F.struct("loaded_at").alias("stored")), _ID, "left")
@@ -41,7 +41,7 @@ def displacements(table: Table, batch: DataFrame) -> DataFrame:
 
     The row that each displaces, if any, is in the struct `displaced`. The result is materialized.
     """
-    stored = KeyFilter(batch, _ID).narrow(table.read())
+    stored = narrowed(table.read(), batch, _ID)
     rivals = stored.select(*_ID, ranked_capture().alias("displaced"))
     paired = join_on(batch, rivals, _ID, "left", nulls_match=True)
     wins = F.col("displaced").isNull() | (ranked_capture() < F.col("displaced"))

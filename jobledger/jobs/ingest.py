@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from jobledger import schemas
 from jobledger.functions.times import moment
-from jobledger.operators.joins import unmatched
+from jobledger.operators.joins import is_small, narrowed, unmatched
+from jobledger.scratch import materialize
 from jobledger.settings import require
 from jobledger.sources.dataset import read_landed
 from jobledger.sources.pages import ACCEPTED, flatten_documents, judge_pages, search_results
-from jobledger.storage import Part, Warehouse
+from jobledger.storage import Part, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -77,11 +78,16 @@ def buffer_documents(warehouse: Warehouse, documents: DataFrame, loaded_at: date
     return written
 
 
-def merge_buffer(warehouse: Warehouse, match_on: Sequence[str] = NEW_IDS) -> Merge:
+def merge_buffer(
+    warehouse: Warehouse,
+    match_on: Sequence[str] = NEW_IDS,
+    rows_to_match: Callable[[Table], DataFrame] = Table.read,
+) -> Merge:
     """Insert the buffered rows that match no raw row, then empty the buffer.
 
     Nothing is updated, and a null matches nothing. If the merge fails the buffer keeps its rows; if
-    only the emptying failed, the next call does not insert them again.
+    only the emptying failed, the next call does not insert them again. `rows_to_match` reads the
+    raw table, or a part of it that holds every possible match.
     """
     raw, buffer = warehouse.raw().create(), warehouse.buffer().create()
     emptied = buffer.mark(_EMPTIED, 0)
@@ -89,8 +95,8 @@ def merge_buffer(warehouse: Warehouse, match_on: Sequence[str] = NEW_IDS) -> Mer
     waiting = buffer.head.parts[consumed if emptied_at_merge == emptied else 0 :]
     inserted = 0
     if waiting:
-        batch = buffer.read(waiting).toDF(*schemas.CAPTURE_COLUMNS)
-        new_rows = unmatched(batch, raw.read(), match_on) if raw.count() else batch
+        batch = _as_captures(buffer.read(waiting))
+        new_rows = unmatched(batch, rows_to_match(raw), match_on) if raw.count() else batch
         inserted = raw.append(new_rows, **{_MERGED: (emptied, len(buffer.head.parts))}).rows
     buffer.clear(**{_EMPTIED: emptied + 1, _IN_FLIGHT: False})
     log.info("inserted %d rows; the raw table now has %d", inserted, raw.count())
@@ -105,42 +111,33 @@ def run_ingest(spark: SparkSession, settings: IngestSettings) -> list[RunAudit]:
 def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudit]:
     """Load the pending runs in time order, yielding after each.
 
-    Their pages are parsed together, in one pass; the merges then go run by run. Rows that were left
-    in the buffer from elsewhere go in with the first run that has results.
+    However many they are, their pages are parsed together and the raw table is scanned once; only
+    the merges go run by run. Rows that were left in the buffer from elsewhere go in with the first
+    run that has results.
     """
     settings.require_complete()
     warehouse = Warehouse(spark, settings.warehouse)
     if warehouse.buffer().mark(_IN_FLIGHT):
-        _with_retries(settings, lambda: merge_buffer(warehouse, settings.match_on))
+        _with_retries(settings, merge_buffer, warehouse, settings.match_on)
 
     landed = read_landed(spark, settings.pages, schemas.PAGE)
     pages = pending_pages(landed, warehouse.buffer().mark(_STAGED_RUNS, []))
-    judged = judge_pages(pages)
-    runs = _summarise_runs(judged).collect()
-
-    cases = {
-        _label(run): F.col("loaded_at") == moment(run.loaded_at) for run in runs if run.results
-    }
-    parts = {}
-    if cases:
-        results = search_results(pages, judged)
-        written = _with_retries(settings, lambda: warehouse.buffer().write_split(results, cases))
-        parts = {part.label: part for part in written}
-
+    runs, parts, rows_to_match = _with_retries(settings, _prepare, warehouse, pages, settings)
+    table_rows = warehouse.raw().count()
     for run in runs:
-        part = parts.get(_label(run))
+        part, rows_before = parts.get(_label(run)), table_rows
         if part:
-            merge = _with_retries(settings, _load_step(warehouse, run.loaded_at, part, settings))
+            step = (warehouse, run.loaded_at, part, settings.match_on, rows_to_match)
+            table_rows = _with_retries(settings, _load_run, *step).table_rows
         else:
             log.warning("run %s has no results; nothing is written for it", run.loaded_at)
-            merge = Merge(0, warehouse.raw().count())
         yield RunAudit(
             loaded_at=run.loaded_at,
             terms=run.terms,
             pages_accepted=run.pages_accepted,
             rows_staged=part.rows if part else 0,
-            rows_inserted=merge.rows_inserted,
-            table_rows=merge.table_rows,
+            rows_inserted=table_rows - rows_before,
+            table_rows=table_rows,
             skipped=part is None,
         )
 
@@ -158,6 +155,56 @@ def pending_pages(pages: DataFrame, loaded: Sequence[str]) -> DataFrame:
     return waiting.where(file.isin([path for (path,) in waiting.select(file).distinct().collect()]))
 
 
+def _prepare(
+    warehouse: Warehouse, pages: DataFrame, settings: IngestSettings
+) -> tuple[list[Row], dict[str, Part], Callable[[Table], DataFrame]]:
+    """The runs in time order, the uncommitted buffer part of each, and what merges must match."""
+    judged = judge_pages(pages)
+    runs = _summarise_runs(judged).collect()
+    stamp = F.col("loaded_at")
+    cases = {_label(run): stamp == moment(run.loaded_at) for run in runs if run.results}
+    parts = warehouse.buffer().write_split(search_results(pages, judged), cases) if cases else []
+    rows_to_match = _scan_once(warehouse, parts, settings.match_on)
+    return runs, {part.label: part for part in parts}, rows_to_match
+
+
+def _scan_once(
+    warehouse: Warehouse, parts: Sequence[Part], match_on: Sequence[str]
+) -> Callable[[Table], DataFrame]:
+    """For a backlog, read ahead the raw keys that any of its merges could match."""
+    start, buffer = warehouse.raw(), warehouse.buffer()
+    if len(parts) < 2 or is_small(start.read()):
+        return Table.read
+    arriving = _as_captures(buffer.read([*buffer.head.parts, *parts]))
+    keys = narrowed(start.read(), arriving, match_on).select(*match_on).distinct()
+    known = materialize(keys, "known")
+
+    def rows_to_match(raw: Table) -> DataFrame:
+        inserted_since = raw.read(raw.head.parts[len(start.head.parts) :])
+        return known.unionByName(inserted_since.select(*match_on))
+
+    return rows_to_match
+
+
+def _load_run(
+    warehouse: Warehouse,
+    run: datetime,
+    part: Part,
+    match_on: Sequence[str],
+    rows_to_match: Callable[[Table], DataFrame],
+) -> Merge:
+    """Buffer and merge one run. Called again after a failure, it goes on where it stopped."""
+    buffer = warehouse.buffer()
+    staged = buffer.mark(_STAGED_RUNS, [])
+    if run.isoformat() not in staged:
+        buffer.add(part, **{_STAGED_RUNS: [*staged, run.isoformat()], _IN_FLIGHT: True})
+    return merge_buffer(warehouse, match_on, rows_to_match)
+
+
+def _as_captures(buffered: DataFrame) -> DataFrame:
+    return buffered.toDF(*schemas.CAPTURE_COLUMNS)
+
+
 def _label(run: Row) -> str:
     return f"run-{run.loaded_at:%Y%m%dT%H%M%S-%f}"
 
@@ -174,28 +221,11 @@ def _summarise_runs(judged: DataFrame) -> DataFrame:
     )
 
 
-def _load_step(
-    warehouse: Warehouse, run: datetime, part: Part, settings: IngestSettings
-) -> Callable[[], Merge]:
-    """The step that buffers and merges one run. Calling it again goes on where it stopped."""
-    rows_before = warehouse.raw().count()
-
-    def load() -> Merge:
-        buffer = warehouse.buffer()
-        staged = buffer.mark(_STAGED_RUNS, [])
-        if run.isoformat() not in staged:
-            buffer.add(part, **{_STAGED_RUNS: [*staged, run.isoformat()], _IN_FLIGHT: True})
-        rows_after = merge_buffer(warehouse, settings.match_on).table_rows
-        return Merge(rows_after - rows_before, rows_after)
-
-    return load
-
-
-def _with_retries(settings: IngestSettings, step: Callable):
+def _with_retries(settings: IngestSettings, step: Callable, *arguments):
     for attempts_left in range(settings.retries, 0, -1):
         try:
-            return step()
+            return step(*arguments)
         except Exception:
             log.exception("a write failed; attempts left: %d", attempts_left)
             time.sleep(settings.retry_delay_seconds)
-    return step()
+    return step(*arguments)

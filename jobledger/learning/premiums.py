@@ -2,30 +2,58 @@
 
 The model is `log pay = a[category] + b[company]`, with a ridge penalty on `b`. For given `a`, the
 best `b` of a company is its shrunk mean residual. Putting that in leaves a linear system in `a`
-alone, which preconditioned conjugate gradients solve. Every vector is a DataFrame.
+alone, which takes some ten steps to solve. The facts are read once, into *cells*: one row per
+company and category, with its number of facts `n`.
 """
 
-import logging
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.pay import LEAST_YEARLY_PAY, midpoint
 from jobledger.operators.joins import lookup_join
+from jobledger.operators.solver import conjugate_gradients
 from jobledger.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Each company counts as having this many more postings at exactly the market rate.
 SHRINKAGE = 5.0
 
-# The fit ends when no category's level would move by more than this, in log pay.
-_TOLERANCE = 1e-9
-_MAX_STEPS = 500
-
 
 def pay_premiums(facts: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
     """Per company, its `posting_count` and `pay_factor`; 1.1 means a tenth over the market."""
+    cells = _centred_cells(facts)
+    n, value, effect = F.col("n"), F.col("value"), F.col("effect")
+
+    def with_vector(vector: DataFrame) -> DataFrame:
+        return lookup_join(cells, vector, ["category"], "inner")
+
+    def company_effects(rows: DataFrame, residual: Column) -> DataFrame:
+        return rows.groupBy("company").agg(
+            F.sum(n).alias("posting_count"),
+            (F.sum(residual) / (F.sum(n) + shrinkage)).alias("effect"),
+        )
+
+    def with_effects(rows: DataFrame, residual: Column) -> DataFrame:
+        effects = company_effects(rows, residual)
+        return lookup_join(rows, effects, ["company"], "inner", keys_from=cells)
+
+    def multiply(vector: DataFrame) -> DataFrame:
+        """What a shift of the categories' levels leaves after the companies absorb their share."""
+        shifted = with_effects(with_vector(vector), n * value)
+        return shifted.groupBy("category").agg(F.sum(n * (value - effect)).alias("value"))
+
+    own_share = n / (F.col("posting_count") + shrinkage)
+    system = (
+        with_effects(cells, F.col("excess"))
+        .groupBy("category")
+        .agg(F.sum(n * (1 - own_share)).alias("diagonal"), F.sum(-n * effect).alias("target"))
+    )
+    shifts = conjugate_gradients(system, "category", multiply)
+    fitted = company_effects(with_vector(shifts), F.col("excess") - n * value)
+    return fitted.select("company", "posting_count", F.exp(effect).alias("pay_factor"))
+
+
+def _centred_cells(facts: DataFrame) -> DataFrame:
+    """Cells of yearly pay with `excess`: their summed log pay above their category's plain mean."""
     usable = F.isnotnull("company") & F.isnotnull("category") & (midpoint() >= LEAST_YEARLY_PAY)
     cells = materialize(
         facts.where(usable)
@@ -33,75 +61,7 @@ def pay_premiums(facts: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum(F.log(midpoint())).alias("log_pay")),
         "cells",
     )
-    levels = _category_levels(cells, shrinkage)
-    residual = F.sum(F.col("log_pay") - F.col("n") * F.col("level"))
-    return (
-        lookup_join(cells, levels, ["category"], "inner")
-        .groupBy("company")
-        .agg(
-            F.sum("n").alias("posting_count"),
-            F.exp(residual / (F.sum("n") + shrinkage)).alias("pay_factor"),
-        )
-    )
-
-
-def _category_levels(cells: DataFrame, shrinkage: float) -> DataFrame:
-    """Solve for (`category`, `level`), starting from the categories' plain means."""
-    n, size = F.col("n"), F.sum("n") + shrinkage
-
-    def by_company(rows: DataFrame, amount) -> DataFrame:
-        """Cells with `effect`, the company's shrunk mean of `amount`, and `weight`."""
-        shrunk = rows.groupBy("company").agg(
-            (F.sum(amount) / size).alias("effect"), (1 / size).alias("weight")
-        )
-        return lookup_join(rows, shrunk, ["company"], "inner", keys_from=cells)
-
-    means = cells.groupBy("category").agg((F.sum("log_pay") / F.sum(n)).alias("level"))
+    means = cells.groupBy("category").agg((F.sum("log_pay") / F.sum("n")).alias("mean"))
+    excess = (F.col("log_pay") - F.col("n") * F.col("mean")).alias("excess")
     centred = lookup_join(cells, means, ["category"], "inner")
-    state = (
-        by_company(materialize(centred, "cells"), F.col("log_pay") - n * F.col("level"))
-        .groupBy("category", "level")
-        .agg(
-            F.sum(n - n * n * F.col("weight")).alias("diagonal"),
-            F.sum(-n * F.col("effect")).alias("residual"),
-        )
-        .withColumn("direction", F.col("residual") / F.col("diagonal"))
-    )
-    state = materialize(state, "levels")
-    residual, direction, image, diagonal = map(
-        F.col, ["residual", "direction", "image", "diagonal"]
-    )
-    for step in range(_MAX_STEPS):
-        pushed = lookup_join(cells, state.select("category", "direction"), ["category"], "inner")
-        images = (
-            by_company(pushed, n * direction)
-            .groupBy("category")
-            .agg(F.sum(n * (direction - F.col("effect"))).alias("image"))
-        )
-        seen = Observation()
-        state = materialize(
-            state.join(images, "category").observe(
-                seen,
-                F.max(F.abs(residual / diagonal)).alias("largest"),
-                F.sum(residual * residual / diagonal).alias("rr"),
-                F.sum(residual * image / diagonal).alias("ri"),
-                F.sum(image * image / diagonal).alias("ii"),
-                F.sum(direction * image).alias("curvature"),
-            ),
-            "levels",
-        )
-        dots = seen.get
-        if (dots.get("largest") or 0) <= _TOLERANCE:
-            log.info("category levels converged in %d steps", step)
-            return state.select("category", "level")
-        length = dots["rr"] / dots["curvature"]
-        carry = max(1 + length * (length * dots["ii"] - 2 * dots["ri"]) / dots["rr"], 0.0)
-        remaining = residual - length * image
-        state = state.select(
-            "category",
-            (F.col("level") + length * direction).alias("level"),
-            "diagonal",
-            remaining.alias("residual"),
-            (remaining / diagonal + carry * direction).alias("direction"),
-        )
-    raise ArithmeticError(f"category levels did not converge in {_MAX_STEPS} steps")
+    return materialize(centred.select("company", "category", "n", excess), "cells")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.times import epoch_micros
 from jobledger.operators.filters import KeyFilter
-from jobledger.operators.joins import hot_key_rows, lookup_join
+from jobledger.operators.joins import hot_key_rows, lookup_join, narrowed
 from jobledger.operators.sizing import spread
 from jobledger.scratch import materialize
 
@@ -75,24 +75,21 @@ def latest_covering(
     The interval's columns are null where none matches. A key with few intervals keeps them in an
     array that each point searches; a key with many goes through cells.
     """
-    intervals = intervals.where(F.col(key).isNotNull())
+    intervals = narrowed(intervals.where(F.col(key).isNotNull()), points, [key])
     limit = min(_SHORT_TIMELINE, hot_key_rows(intervals))
     crowded = intervals.groupBy(key).count().where(F.col("count") > limit)
     if crowded.isEmpty():
         return _search_arrays(points, intervals, key, at, start, end)
 
     crowded = materialize(crowded, "crowded")
-    plain_points, short = [
-        lookup_join(rows, crowded, [key], "left_anti") for rows in (points, intervals)
-    ]
-    asking, long = [
-        materialize(lookup_join(rows, crowded, [key], "left_semi"), "crowded")
-        for rows in (points, intervals)
-    ]
-    starts = materialize(_latest_starts(asking, long, key, at, start, end), "starts")
-    dated = materialize(lookup_join(asking, starts, [key, at]), "dated")
-    from_arrays = _search_arrays(materialize(plain_points, "points"), short, key, at, start, end)
-    return from_arrays.unionByName(lookup_join(dated, long, [key, start]))
+
+    def side(rows: DataFrame, how: str) -> DataFrame:
+        return materialize(lookup_join(rows, crowded, [key], how), "side")
+
+    few = side(points, "left_anti"), side(intervals, "left_anti")
+    many = side(points, "left_semi"), side(intervals, "left_semi")
+    columns = key, at, start, end
+    return _search_arrays(*few, *columns).unionByName(_search_cells(*many, *columns))
 
 
 def _search_arrays(
@@ -115,10 +112,10 @@ def _search_arrays(
     )
 
 
-def _latest_starts(
+def _search_cells(
     points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str
 ) -> DataFrame:
-    """Per distinct `key` and `at` that some intervals cover, the greatest `start` among them."""
+    """`latest_covering` for keys with any number of intervals, in time linear in the input."""
     cell, latest = [key, "_level", "_cell"], F.max(start).alias(start)
     spans = spread(intervals).select(
         key,
@@ -134,4 +131,6 @@ def _latest_starts(
     best = materialize(cells.groupBy(*cell).agg(latest), "cells")
     # Most probes of small cells find nothing, and are dropped before the shuffle.
     promising = KeyFilter(best, cell).narrow(probes)
-    return lookup_join(promising, best, cell, "inner").groupBy(key, at).agg(latest)
+    starts = lookup_join(promising, best, cell, "inner").groupBy(key, at).agg(latest)
+    dated = lookup_join(points, materialize(starts, "starts"), [key, at])
+    return lookup_join(materialize(dated, "dated"), intervals, [key, start])

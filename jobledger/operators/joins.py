@@ -42,23 +42,27 @@ class HotKeys:
         )
 
     def hot(self, rows: DataFrame) -> DataFrame:
+        """The rows with a listed key."""
         return rows.join(self._listed, self._is_listed, "left_semi")
 
     def cold(self, rows: DataFrame) -> DataFrame:
+        """The rows without a listed key."""
         return rows.join(self._listed, self._is_listed, "left_anti")
 
 
 def hot_key_rows(rows: DataFrame) -> int:
+    """The session's threshold for hot keys."""
     return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """The input of `rows` is a few megabytes, so that guarding against its size would only cost."""
     return input_bytes(rows) <= hot_key_rows(rows) * _BYTES_PER_ROW
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys of `rows`, or None if its input is a few megabytes and not worth searching."""
-    return None if _is_small(rows) else HotKeys(rows, keys, hot_key_rows(rows))
+    """The hot keys of `rows`, or None if its input is too small to be worth searching."""
+    return None if is_small(rows) else HotKeys(rows, keys, hot_key_rows(rows))
 
 
 def join_on(
@@ -99,11 +103,16 @@ def lookup_join(
     return shuffled.unionByName(join_on(frequent.hot(rows), hot_lookup, keys, how, nulls_match))
 
 
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `table` that share a key with `batch`, and maybe others, without a shuffle."""
+    return table if is_small(table) else KeyFilter(batch, keys).narrow(table)
+
+
 def unmatched(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in the much larger `table`. A null key matches nothing.
 
     An anti join cannot broadcast its left side and would shuffle all keys of `table`, so they are
     narrowed to those of the batch during the scan.
     """
-    known = table if _is_small(table) else KeyFilter(batch, keys).narrow(table)
+    known = narrowed(table, batch, keys)
     return lookup_join(batch, known, keys, "left_anti").select(*batch.columns)

@@ -36,6 +36,7 @@ class Check:
         return repeated_values(rows, self.column)
 
     def label(self) -> list[Column]:
+        """The columns that name this check in a report."""
         return [
             F.lit(self.relation).alias("relation"),
             F.lit(self.column).alias("column_name"),
@@ -74,6 +75,7 @@ def repeated_ids(relations: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def checks_on(*relations: str) -> list[Check]:
+    """The declared checks of the given relations."""
     return [check for check in CHECKS if check.relation in relations]
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.changes import differs, tracked_state
 from jobledger.functions.times import days_between, parse_time
-from jobledger.operators.filters import KeyFilter
-from jobledger.operators.joins import lookup_join
+from jobledger.operators.joins import lookup_join, narrowed
 from jobledger.operators.unions import add_up
 from jobledger.plans.postings import identified, latest_captures, stamped
 from jobledger.schemas import TRACKED_COLUMNS
@@ -101,7 +100,7 @@ def daily_activity(captures: DataFrame) -> DataFrame:
 
 def lost_edits(buffered: DataFrame, captures: DataFrame) -> DataFrame:
     """Per buffered run, the rows that an insert-only merge would drop and the edits among them."""
-    stored = KeyFilter(buffered, ["posting_id"]).narrow(identified(captures))
+    stored = narrowed(identified(captures), buffered, ["posting_id"])
     known = latest_captures(stored, ["posting_id", *TRACKED_COLUMNS]).select(
         "posting_id", tracked_state().alias("old")
     )

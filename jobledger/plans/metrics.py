@@ -19,6 +19,8 @@ from jobledger.plans.marts import CALENDAR_END, CALENDAR_START
 
 @dataclass(frozen=True)
 class Metric:
+    """A display name, and a SQL formula over `MEASURES`."""
+
     label: str
     formula: str
 

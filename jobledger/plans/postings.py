@@ -34,10 +34,12 @@ def ranked_capture() -> Column:
 
 
 def identified(rows: DataFrame) -> DataFrame:
+    """The rows that have a posting id."""
     return rows.where(F.col("posting_id").isNotNull())
 
 
 def stamped(rows: DataFrame) -> DataFrame:
+    """The rows that have a load time."""
     return rows.where(F.col("loaded_at").isNotNull())
 
 
@@ -67,6 +69,7 @@ def deduplicate(captures: DataFrame) -> DataFrame:
 
 
 def is_open() -> Column:
+    """The version has not ended."""
     return F.col("dbt_valid_to").isNull()
 
 

@@ -6,6 +6,7 @@ class MissingSettings(ValueError):
 
 
 def require(**settings: object) -> None:
+    """Raise `MissingSettings` if any of the values is unset or empty."""
     missing = [name for name, value in settings.items() if not value]
     if missing:
         raise MissingSettings(f"missing settings: {', '.join(missing)}")

@@ -26,6 +26,8 @@ DEFAULT_TERMS = ("analytics engineer", "data engineer", "sql developer")
 
 
 class Service(Protocol):
+    """Anything that answers each request with one page."""
+
     def answer(self, requests: DataFrame) -> DataFrame: ...
 
 

@@ -70,6 +70,7 @@ class Table:
         return self.head.number > 0
 
     def mark(self, name: str, default=None):
+        """The value that the latest commit holds for a mark."""
         return self.head.marks.get(name, default)
 
     def count(self) -> int:
@@ -134,12 +135,15 @@ class Table:
         return part
 
     def append(self, rows: DataFrame, **marks) -> Part:
+        """Write and commit more rows."""
         return self.add(self.write(rows), **marks)
 
     def replace(self, rows: DataFrame, **marks) -> None:
+        """Write rows and commit them as the table's whole contents."""
         self.commit([self.write(rows)], **marks)
 
     def clear(self, **marks) -> None:
+        """Empty the table. Its files stay where they are."""
         self.commit([], **marks)
 
     def write_changes(self, changes: DataFrame) -> Part:

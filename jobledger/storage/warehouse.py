@@ -42,15 +42,19 @@ class Warehouse:
         return Table(self.spark, self.folder(name), schema, keys)
 
     def raw(self) -> Table:
+        """Every capture that was merged. It only grows."""
         return self.table(RAW, schemas.CAPTURE)
 
     def buffer(self) -> Table:
+        """The captures that await their merge."""
         return self.table(BUFFER, BUFFER_SCHEMA)
 
     def history(self) -> Table:
+        """The versions of every posting."""
         return self.table(HISTORY, schemas.VERSION)
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table that exists."""
         return self.table(name).read()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from jobledger.functions.pay import has_salary
 from jobledger.functions.times import parse_time
 from jobledger.jobs.incremental import displacements
 from jobledger.operators.filters import KeyFilter
-from jobledger.operators.joins import join_on, lookup_join
+from jobledger.operators.joins import join_on, lookup_join, narrowed
 from jobledger.plans.metrics import grouping, query_metrics
 from jobledger.plans.postings import identified, latest_captures, stage
 from jobledger.plans.versions import BOUNDS, newest_open
@@ -110,7 +110,7 @@ def track_load_quality(
     def apply(batch: Batch) -> None:
         part = log.write(_tally(batch.rows))
         arrived = log.read([part])
-        logged = KeyFilter(arrived, _SIGHTING).narrow(log.read())
+        logged = narrowed(log.read(), arrived, _SIGHTING)
         totals = logged.groupBy(*_SIGHTING).agg(F.sum("captures").alias("earlier"))
         earlier = F.coalesce("earlier", F.lit(0))
         now_repeats = F.isnotnull("posting_id") & (earlier < 2) & (earlier + F.col("captures") >= 2)
@@ -129,7 +129,7 @@ def track_load_quality(
 
 def _alerts(offers: DataFrame, history: DataFrame) -> DataFrame:
     old = [F.col(name).alias(f"old_{name}") for name in BOUNDS]
-    baselines = newest_open(KeyFilter(offers, _ID).narrow(history), *old, "company")
+    baselines = newest_open(narrowed(history, offers, _ID), *old, "company")
     low_moved, high_moved = [differs(F.col(name), F.col(f"old_{name}")) for name in BOUNDS]
     return lookup_join(offers, baselines, _ID, "inner").where(low_moved | high_moved)
 
@@ -143,7 +143,7 @@ def alert_on_pay(
     def apply(batch: Batch) -> None:
         distinct = identified(batch.rows).select(*_OFFER).distinct()
         offers = materialize(distinct, "offers", warehouse.spark)
-        raised = KeyFilter(offers, _ID).narrow(alerts.read()).select(*_OFFER)
+        raised = narrowed(alerts.read(), offers, _ID).select(*_OFFER)
         unheard = join_on(_alerts(offers, history), raised, _OFFER, "left_anti", nulls_match=True)
         alerts.append(unheard, **batch.marks)
 

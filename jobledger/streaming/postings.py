@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from jobledger import schemas
 from jobledger.operators.filters import KeyFilter
+from jobledger.operators.joins import narrowed
 from jobledger.plans.history import END, START, capture_chain
 from jobledger.plans.loads import daily_spells, merge_spells
 from jobledger.plans.postings import identified, latest_captures, ranked_capture, stamped
@@ -74,7 +75,7 @@ def track_spells(warehouse: Warehouse, captures: DataFrame, every: str | None =
 
     def apply(batch: Batch) -> None:
         arrived = materialize(daily_spells(batch.rows), "spells", warehouse.spark)
-        outdated = KeyFilter(arrived, _ID).narrow(spells.read())
+        outdated = narrowed(spells.read(), arrived, _ID)
         spells.revise(outdated, merge_spells(arrived.unionByName(outdated)), **batch.marks)
 
     run_stream(captures, spells, apply, every=every)

@@ -17,6 +17,8 @@ _LAST_BATCH = "last_batch"
 
 @dataclass(frozen=True)
 class Batch:
+    """One micro-batch, with the number under which a replay comes again."""
+
     rows: DataFrame
     number: int
 
@@ -26,6 +28,7 @@ class Batch:
         return {_LAST_BATCH: self.number}
 
     def is_in(self, table: Table) -> bool:
+        """The table has committed this batch already."""
         return table.mark(_LAST_BATCH, -1) >= self.number
 
 

@@ -71,6 +71,12 @@ def test_a_restart_after_any_failed_commit_gives_the_same_rows(spark, warehouse,
     assert stored(warehouse) == LOADED and warehouse.buffer().count() == 0
 
 
+def test_a_backlog_matches_both_stored_and_just_inserted_ids(spark, warehouse, settings, hot_keys):
+    warehouse.raw().append(captures(spark, {"posting_id": "b"}, {"posting_id": "left over"}))
+    warehouse.buffer().append(captures(spark, {"posting_id": "left over"}))
+    assert [audit.rows_inserted for audit in ingest.run_ingest(spark, settings)] == [3, 1]
+
+
 def test_a_run_is_retried_twice(spark, warehouse, settings):
     with failing_commits(3, 5):
         audits = ingest.run_ingest(spark, settings)
