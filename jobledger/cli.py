@@ -117,7 +117,7 @@ def _build(options: Options) -> bool:
     warehouse = _warehouse(options)
     if options.no_checks:
         return _report(build.build(warehouse, options.at, options.strict))
-    valid = quarantine(warehouse, warehouse.raw().read())[1] if options.quarantine else None
+    valid = quarantine(warehouse)[1] if options.quarantine else None
     return _report(build.checked_build(warehouse, options.at, valid, options.strict))
 
 

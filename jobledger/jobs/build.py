@@ -17,6 +17,7 @@ from jobledger.jobs.snapshots import open_parts, take_snapshot, unsettled_versio
 from jobledger.plans import checks, marts, postings
 from jobledger.session import side_by_side
 from jobledger.storage import Part, Table, Warehouse
+from jobledger.storage.derived import backlog
 from jobledger.storage.warehouse import HISTORY
 
 STAGED = "staging.stg_postings"
@@ -32,9 +33,6 @@ CALENDAR = "marts.time_spine"
 MODELS = [STAGED, DEDUPLICATED, CURRENT, ENRICHED, FACTS, SUMMARY, COMPANIES, CATEGORIES, CALENDAR]
 RELATIONS = [*MODELS, HISTORY]
 
-# On the staging model: the commit that set this mark, the raw parts it had typed, and if strictly.
-_TYPED = "typed"
-
 
 @dataclass(frozen=True)
 class BuildResult:
@@ -147,18 +145,16 @@ def _draft(warehouse: Warehouse, name: str, rows: DataFrame) -> _Draft:
     return _Draft(name, table, [table.write(rows)])
 
 
-def _draft_staged(warehouse: Warehouse, raw: Table, strict: bool) -> _Draft:
-    """The staging model, typing only the parts that the raw table gained since the last build."""
-    staged = warehouse.table(STAGED, postings.stage(raw.read([])).schema)
-    sources = [part.path for part in raw.head.parts]
-    commit, typed, was_strict = staged.mark(_TYPED, (None, [], False))
-    carries_on = commit == staged.head.number and sources[: len(typed)] == typed
-    if not carries_on or (strict and not was_strict):
-        kept, new = [], raw.head.parts
-    else:
-        kept, new = list(staged.head.parts), raw.head.parts[len(typed) :]
-    parts = [*kept, staged.write(postings.stage(raw.read(new), strict))] if new else kept
-    return _Draft(STAGED, staged, parts, {_TYPED: (staged.head.number + 1, sources, strict)})
+def _draft_staged(warehouse: Warehouse, captures: Table | DataFrame, strict: bool) -> _Draft:
+    """The staging model. Of a table, only the parts gained since the last build are typed."""
+    if not isinstance(captures, Table):
+        return _draft(warehouse, STAGED, postings.stage(captures, strict))
+    staged = warehouse.table(STAGED, postings.stage(captures.read([])).schema)
+    work = backlog(staged, captures, recipe="strict" if strict else "lenient")
+    parts = list(work.kept)
+    if work.waiting:
+        parts.append(staged.write(postings.stage(captures.read(work.waiting), strict)))
+    return _Draft(STAGED, staged, parts, work.marks)
 
 
 def _counts(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
@@ -201,7 +197,7 @@ def refresh_models(warehouse: Warehouse) -> BuildResult:
 def checked_build(
     warehouse: Warehouse,
     run_time: datetime,
-    captures: DataFrame | None = None,
+    captures: Table | DataFrame | None = None,
     strict: bool = False,
 ) -> BuildResult:
     """Like `build`, but a relation that fails a check is not published, nor anything after it.
@@ -210,8 +206,8 @@ def checked_build(
     state. The outcome of each check that ran goes to `quality.check_report`, and failing rows go to
     `quality.failed_rows`. `captures` stands in for the raw table.
     """
-    raw = warehouse.raw()
-    source = raw.read() if captures is None else captures
+    captures = warehouse.raw() if captures is None else captures
+    source = captures.read() if isinstance(captures, Table) else captures
     gate = Gate(warehouse)
     built = [CALENDAR]
 
@@ -222,13 +218,10 @@ def checked_build(
             built.append(draft.name)
         return passed
 
-    def staging() -> _Draft:
-        if captures is None:
-            return _draft_staged(warehouse, raw, strict)
-        return _draft(warehouse, STAGED, postings.stage(captures, strict))
-
     def gated_layers() -> None:
-        if not gate.passes(checks.RAW, source) or not publishes(checks.STAGED, staging()):
+        if not gate.passes(checks.RAW, source):
+            return
+        if not publishes(checks.STAGED, _draft_staged(warehouse, captures, strict)):
             return
         latest = _draft(warehouse, DEDUPLICATED, postings.deduplicate(source))
         if publishes(checks.DEDUPLICATED, latest):

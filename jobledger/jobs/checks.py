@@ -4,12 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobledger import schemas
 from jobledger.operators.unions import stack
 from jobledger.plans import checks
 from jobledger.plans.postings import latest_captures
-from jobledger.storage import Part, Warehouse
+from jobledger.storage import Part, Table, Warehouse
+from jobledger.storage.derived import backlog
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +20,8 @@ FAILED_ROWS = "quality.failed_rows"
 QUARANTINE = "quality.quarantined_postings"
 VALID = "quality.valid_postings"
 
+_QUARANTINED = StructType([*schemas.CAPTURE, *schemas.record(reasons=schemas.TEXT)])
+
 
 class Gate:
     """Checks one relation after another, keeping the failing rows for a report at the end."""
@@ -64,13 +68,21 @@ def run_checks(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
     return warehouse.publish(REPORT, checks.check_report(failed_rows))
 
 
-def quarantine(warehouse: Warehouse, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split captures, in one pass, into a quarantine table and a valid table, and return both."""
-    judged = captures.withColumn("reasons", checks.faults())
-    faulty = warehouse.table(QUARANTINE, judged.schema)
+def quarantine(warehouse: Warehouse) -> tuple[Table, Table]:
+    """Split the raw table into a quarantine table, with reasons, and a valid table. Returns both.
+
+    Only the parts that the raw table gained since the last call are read, in one pass.
+    """
+    raw = warehouse.raw()
+    faulty = warehouse.table(QUARANTINE, _QUARANTINED)
     valid = warehouse.table(VALID, schemas.CAPTURE)
+    # After a stop between the two commits, the tables cover different parts and both start over.
+    out_of_step = backlog(faulty, raw).waiting != backlog(valid, raw).waiting
+    waiting = backlog(valid, raw, start_over=out_of_step).waiting
+    judged = raw.read(waiting).withColumn("reasons", checks.faults())
     is_sound = F.col("reasons") == ""
-    parts = faulty.write_split(judged, {"valid": is_sound, "faulty": ~is_sound})
-    valid.commit([part for part in parts if part.label == "valid"])
-    faulty.commit([part for part in parts if part.label == "faulty"])
-    return faulty.read(), valid.read()
+    parts = faulty.write_split(judged, {"valid": is_sound, "faulty": ~is_sound}) if waiting else []
+    for label, table in [("faulty", faulty), ("valid", valid)]:
+        work = backlog(table, raw, start_over=out_of_step)
+        table.commit([*work.kept, *[part for part in parts if part.label == label]], **work.marks)
+    return faulty, valid

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobledger.jobs.checks import quarantine, run_checks
 from jobledger.plans import checks, loads, sketches
 from jobledger.plans.postings import current
+from jobledger.queries.setting import warehouse_with
 from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, Dataset
 from jobledger.storage import Warehouse
 
@@ -20,8 +21,8 @@ def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures that are set aside so that the rest can be built, with the reasons."""
-    quarantined, _ = quarantine(Warehouse.scratch(spark), Dataset(spark, data_dir).captures)
-    return quarantined
+    quarantined, _ = quarantine(warehouse_with(Dataset(spark, data_dir), CAPTURES))
+    return quarantined.read()
 
 
 def repeated_posting_ids(spark: SparkSession, data_dir: str) -> DataFrame:

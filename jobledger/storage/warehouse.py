@@ -47,6 +47,8 @@ class Warehouse:
 
     def buffer(self) -> Table:
         """The captures that await their merge."""
+        if self.spark.conf.get("spark.sql.caseSensitive") == "true":
+            raise RuntimeError("the buffer's upper-case columns need spark.sql.caseSensitive=false")
         return self.table(BUFFER, BUFFER_SCHEMA)
 
     def history(self) -> Table:

@@ -98,10 +98,21 @@ def test_marts_go_largest_first_and_the_chart_smallest_first(spark, warehouse, t
     ]
 
 
-def test_quarantined_and_valid_rows_are_the_input(warehouse, raw):
-    quarantined, valid = check_jobs.quarantine(warehouse, raw)
-    assert_same_rows(quarantined.drop("reasons").unionByName(valid), raw)
-    assert tuples(postings.stage(valid, strict=True))
+def test_quarantined_and_valid_rows_are_the_input_as_it_grows(warehouse, raw):
+    def split():
+        quarantined, valid = check_jobs.quarantine(warehouse)
+        both = quarantined.read().drop("reasons").unionByName(valid.read())
+        assert_same_rows(both, warehouse.raw().read())
+        return valid
+
+    warehouse.raw().append(raw)
+    first = split().head.parts
+    warehouse.raw().append(raw)
+    assert split().head.parts[:1] == first
+    warehouse.raw().append(raw)
+    with failing_commits(2), pytest.raises(Stopped):
+        split()
+    assert tuples(postings.stage(split().read(), strict=True))
 
 
 def test_compaction_keeps_every_distinct_row_and_never_overwrites(warehouse, raw, tmp_path):
