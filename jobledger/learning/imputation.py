@@ -7,7 +7,7 @@ recent ones are held out as test rows, so that the estimates can be judged on un
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,11 @@ TRAIN, TEST, FILL = "train", "test", "fill"
 _PAY_FEATURES = 2**10
 _CATEGORY_FEATURES = 2**14
 
-# The classifier suggests one of the commonest labels, up to this many.
-_MAX_LABELS = 256
+# The classifier has a weight per label and feature. Many labels get fewer features each.
+_MAX_WEIGHTS = 2**24
+_FEWEST_FEATURES = 2**8
+
+_PAY_FACTORS = ("company", "location")
 
 # A company or place counts as having this many more postings at the expected pay.
 _SHRINKAGE = 3
@@ -60,71 +63,83 @@ def estimate_pay(history: DataFrame, test_from: datetime) -> DataFrame:
     A ridge regression of log pay on the words of the title and on the category takes one pass. The
     company, and then the place, each add the shrunk mean of what is left unexplained.
     """
-    actual, predicted, label = F.col("actual_midpoint"), F.col("prediction"), F.col("label")
-    is_yearly = (actual >= LEAST_YEARLY_PAY) & (actual < float("inf"))
+    actual, is_train = F.col("actual_midpoint"), F.col("row_use") == TRAIN
+    is_finite = F.abs(actual) < float("inf")
+    log_pay = F.when(is_train & is_finite & (actual >= LEAST_YEARLY_PAY), F.log(actual))
     rows = (
         history.where(is_open())
         .withColumn("actual_midpoint", midpoint())
         .select("*", _row_use(actual.isNull(), test_from))
-        .withColumn("label", F.when((F.col("row_use") == TRAIN) & is_yearly, F.log(actual)))
-        .withColumns({name: squeeze(F.lower(name)) for name in ("company", "location")})
+        .withColumns({"label": log_pay, **{name: squeeze(F.lower(name)) for name in _PAY_FACTORS}})
     )
     shown = ["dbt_scd_id", "posting_id", "row_use", "actual_midpoint"]
-    lowest, highest = rows.agg(F.min(label), F.max(label)).first()
+    lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
     if lowest is None:
-        typical = F.percentile_approx(F.when(F.col("row_use") == TRAIN, actual), 0.5)
-        guess = rows.where(F.abs(actual) < float("inf")).agg(typical).first()[0]
+        guess = rows.where(is_train & is_finite).agg(F.percentile_approx(actual, 0.5)).first()[0]
         return rows.select(*shown, F.lit(guess or 0.0).alias("predicted_midpoint"))
 
+    scored = _regress_on_words(rows).select(*shown, *_PAY_FACTORS, "label", "prediction")
+    adjusted = scored = materialize(scored, "pay")
+    for factor in _PAY_FACTORS:
+        adjusted = _add_effect(adjusted, factor, keys_from=scored)
+    estimate = F.round(F.exp(_clamp(F.col("prediction"), lowest, highest)), 0)
+    return adjusted.select(*shown, estimate.alias("predicted_midpoint"))
+
+
+def _regress_on_words(rows: DataFrame) -> DataFrame:
+    """Add a `prediction` of `label`. Equal titles and categories are one weighted example."""
     category = F.concat(F.lit("category="), F.coalesce(F.lower("category"), F.lit("")))
     terms = F.array_append(_tagged("title"), category)
     examples = (
-        rows.where(label.isNotNull())
+        rows.where(F.col("label").isNotNull())
         .groupBy("title", "category")
-        .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     )
     regression = LinearRegression(
         solver="normal", regParam=1e-4, standardization=False, weightCol="weight"
     )
     model = regression.fit(_hashed(materialize(examples, "examples"), terms, _PAY_FEATURES))
-    scored = model.transform(_hashed(rows, terms, _PAY_FEATURES))
-    scored = materialize(scored.select(*shown, "company", "location", "label", "prediction"), "pay")
-    adjusted = scored
-    for factor in ("company", "location"):
-        unexplained = F.sum(_clamp(label - predicted, -_MAX_RESIDUAL, _MAX_RESIDUAL))
-        effects = (
-            adjusted.where(label.isNotNull())
-            .groupBy(factor)
-            .agg((unexplained / (F.count("*") + _SHRINKAGE)).alias("effect"))
-        )
-        adjusted = (
-            lookup_join(adjusted, materialize(effects, "effects"), [factor], keys_from=scored)
-            .withColumn("prediction", predicted + F.coalesce("effect", F.lit(0.0)))
-            .drop("effect")
-        )
-    estimate = F.round(F.exp(_clamp(predicted, lowest, highest)), 0)
-    return adjusted.select(*shown, estimate.alias("predicted_midpoint"))
+    return model.transform(_hashed(rows, terms, _PAY_FEATURES))
+
+
+def _add_effect(rows: DataFrame, factor: str, keys_from: DataFrame) -> DataFrame:
+    """Move each `prediction` by the shrunk mean residual of the rows that share its `factor`."""
+    residual = _clamp(F.col("label") - F.col("prediction"), -_MAX_RESIDUAL, _MAX_RESIDUAL)
+    effects = (
+        rows.where(F.col("label").isNotNull())
+        .groupBy(factor)
+        .agg((F.sum(residual) / (F.count("*") + _SHRINKAGE)).alias("effect"))
+    )
+    return (
+        lookup_join(rows, materialize(effects, "effects"), [factor], keys_from=keys_from)
+        .withColumn("prediction", F.col("prediction") + F.coalesce("effect", F.lit(0.0)))
+        .drop("effect")
+    )
 
 
 def suggest_categories(history: DataFrame, test_from: datetime) -> DataFrame:
     """A `predicted_category` for every open version, by naive Bayes on title and description."""
-    category = F.col("category")
-    rows = history.where(is_open()).select(
-        "*", _row_use(category.isNull() | (category == ""), test_from)
-    )
+    is_missing = F.coalesce("category", F.lit("")) == ""
+    rows = history.where(is_open()).select("*", _row_use(is_missing, test_from))
     is_train = F.col("row_use") == TRAIN
-    commonest = rows.where(is_train).groupBy(category).count().orderBy(F.desc("count"), category)
-    labels = [row.category for row in commonest.limit(_MAX_LABELS).collect()]
     shown = ["dbt_scd_id", "posting_id", "row_use", "category"]
+    labels = _labels(rows.where(is_train))
     if not labels:
         return rows.select(*shown, F.lit(None).cast("string").alias("predicted_category"))
 
     terms = F.concat(_tagged("title"), words(F.col("description")))
-    encoded = _hashed(spread(rows), terms, _CATEGORY_FEATURES)
-    examples = encoded.where(is_train & category.isin(labels)).select(
-        "features", (F.array_position(F.lit(labels), category) - 1).cast("double").alias("label")
-    )
+    encoded = _hashed(spread(rows), terms, min(_CATEGORY_FEATURES, _MAX_WEIGHTS // len(labels)))
+    numbering = StringIndexerModel.from_labels(labels, "category", "label")
     classifier = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
-    model = classifier.fit(in_few_tasks(examples))
-    suggestion = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return model.transform(encoded).select(*shown, suggestion.alias("predicted_category"))
+    model = classifier.fit(in_few_tasks(numbering.transform(encoded.where(is_train))))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
+    return naming.transform(model.transform(encoded)).select(*shown, "predicted_category")
+
+
+def _labels(examples: DataFrame) -> list[str]:
+    """All distinct categories, which become part of the model."""
+    most = _MAX_WEIGHTS // _FEWEST_FEATURES
+    found = examples.select("category").distinct().orderBy("category").limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"over {most} distinct categories are too many to learn")
+    return [row.category for row in found]

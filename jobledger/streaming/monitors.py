@@ -10,6 +10,7 @@ from jobledger.functions.times import parse_time
 from jobledger.jobs.incremental import displacements
 from jobledger.operators.filters import KeyFilter
 from jobledger.operators.joins import join_on, lookup_join, narrowed
+from jobledger.operators.unions import stack
 from jobledger.plans.metrics import grouping, query_metrics
 from jobledger.plans.postings import identified, latest_captures, stage
 from jobledger.plans.versions import BOUNDS, newest_open
@@ -118,9 +119,7 @@ def track_load_quality(
             "loaded_at", *_COUNTS, now_repeats.cast("long").alias("repeated_ids")
         )
         if not batch.is_in(report):
-            report.replace(
-                _quality_by_run(report.read().drop("passed").unionByName(added)), **batch.marks
-            )
+            report.replace(_quality_by_run(stack([report.read(), added])), **batch.marks)
         log.add(part, **batch.marks)
 
     run_stream(captures, log, apply, every=every)
