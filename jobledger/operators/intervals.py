@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.times import epoch_micros
 from jobledger.operators.filters import KeyFilter
 from jobledger.operators.joins import hot_key_rows, lookup_join, narrowed
+from jobledger.operators.pick import first_per_key
 from jobledger.operators.sizing import spread
 from jobledger.scratch import materialize
 
@@ -71,9 +72,9 @@ def latest_covering(
 ) -> DataFrame:
     """Add to each point the latest-starting interval of its key with `start` <= `at` < `end`.
 
-    A null `end` is open. Intervals may overlap, but those of a key must start at different times.
-    The interval's columns are null where none matches. A key with few intervals keeps them in an
-    array that each point searches; a key with many goes through cells.
+    A null `end` is open, and intervals may overlap. The interval's columns are null where none
+    matches. A key with few intervals keeps them in an array that each point searches; a key with
+    many goes through cells.
     """
     intervals = narrowed(intervals.where(F.col(key).isNotNull()), points, [key])
     limit = min(_SHORT_TIMELINE, hot_key_rows(intervals))
@@ -133,4 +134,5 @@ def _search_cells(
     promising = KeyFilter(best, cell).narrow(probes)
     starts = lookup_join(promising, best, cell, "inner").groupBy(key, at).agg(latest)
     dated = lookup_join(points, materialize(starts, "starts"), [key, at])
-    return lookup_join(materialize(dated, "dated"), intervals, [key, start])
+    longest = first_per_key(intervals, [key, start], [F.desc_nulls_first(end), *intervals.columns])
+    return lookup_join(materialize(dated, "dated"), longest, [key, start])

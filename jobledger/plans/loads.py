@@ -63,6 +63,7 @@ def listing_survival(captures: DataFrame, gap: timedelta = SPELL_GAP) -> DataFra
     # These windows hold a row per possible length in days.
     shortest_first = Window.partitionBy("category").orderBy("days_listed")
     longest_first = Window.partitionBy("category").orderBy(F.desc("days_listed"))
+    stays = 1 - F.col("ended") / F.col("at_risk")
     return (
         postings.select(
             "debut.category",
@@ -74,9 +75,7 @@ def listing_survival(captures: DataFrame, gap: timedelta = SPELL_GAP) -> DataFra
             F.count_if("has_ended").alias("ended"), F.count_if(~F.col("has_ended")).alias("running")
         )
         .withColumn("at_risk", F.sum(F.col("ended") + F.col("running")).over(longest_first))
-        .withColumn(
-            "survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first)
-        )
+        .withColumn("survival", F.round(F.product(stays).over(shortest_first), 9))
     )
 
 

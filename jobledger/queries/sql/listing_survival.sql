@@ -13,5 +13,6 @@ lengths AS (
   FROM postings
   GROUP BY category, days_listed
 )
-SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY category ORDER BY days_listed) AS survival
+SELECT *,
+  round(product(1 - ended / at_risk) OVER (PARTITION BY category ORDER BY days_listed), 9) AS survival
 FROM lengths

@@ -256,3 +256,16 @@ def test_applying_a_changeset_gives_the_new_table(spark):
         ("added", "added", None),
     }
     assert_same_rows(apply_changes(old, changes.withColumn("n", F.lit(1)), ["k"], "n"), new)
+
+
+def test_intervals_that_start_together_give_one_answer(spark):
+    start, point = at("2026-08-01"), at("2026-08-05")
+    intervals = [
+        {"k": "a", "since": start, "until": start + timedelta(days=n)} for n in (1, 9, 9, 2)
+    ]
+    found = latest_covering(
+        frame(spark, "k string, t timestamp_ntz", [{"k": "a", "t": point}]),
+        frame(spark, "k string, since timestamp_ntz, until timestamp_ntz", intervals),
+        *["k", "t", "since", "until"],
+    )
+    assert tuples(found, "until") == [(at("2026-08-10"),)]
