@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.times import MICROS_PER_HOUR, epoch_micros
-from jobledger.operators.joins import find_hot_keys
+from jobledger.operators.joins import find_hot_keys, hot_key_rows
 
 _SLICE = "_slice"
 
+# A hot key gets at least this many slices for as many rows as it takes to be hot.
+_SLICES_PER_HOT_SHARE = 10
+
 
 def along_timelines(
     rows: DataFrame, key: str, time: str, work: Callable[[DataFrame], DataFrame]
@@ -17,22 +20,35 @@ def along_timelines(
     """Apply `work`, which calls `with_neighbours` and must keep all columns until it has done so.
 
     Ordinary keys are shuffled once, whole, and all windows in `work` share that shuffle. Hot keys
-    go through `work` separately, cut into hours. Neither `key` nor `time` may be null.
+    go through `work` separately, cut into slices of time. Neither `key` nor `time` may be null.
     """
     frequent = find_hot_keys(rows, [key])
     if frequent is None:
         return work(rows.repartition(key))
-    hour = F.call_function("div", epoch_micros(F.col(time)), F.lit(MICROS_PER_HOUR))
     whole = work(frequent.cold(rows).repartition(key))
-    return whole.unionByName(work(frequent.hot(rows).withColumn(_SLICE, hour)).drop(_SLICE))
+    return whole.unionByName(work(_sliced(frequent.hot(rows), key, time)).drop(_SLICE))
+
+
+def _sliced(hot_rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Number the slices of each hot key: hours, or less if its rows lie in a short span."""
+    micros = epoch_micros(F.col(time))
+    slices = F.ceil(F.count("*") * _SLICES_PER_HOT_SHARE / hot_key_rows(hot_rows))
+    even_width = F.ceil((F.max(micros) - F.min(micros) + 1) / slices)
+    widths = hot_rows.groupBy(key).agg(F.least(even_width, F.lit(MICROS_PER_HOUR)).alias("_width"))
+    # One width per hot key, and the number of those is bounded.
+    return (
+        hot_rows.join(F.broadcast(widths), key)
+        .withColumn(_SLICE, F.call_function("div", micros, F.col("_width")))
+        .drop("_width")
+    )
 
 
 def with_neighbours(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
     """Add `previous` and `following`, the `value` of the key's adjacent rows, and `position`.
 
     This is `lag`, `lead` and `row_number` over the key, within `along_timelines`. For a hot key
-    they run within each hour, and a second window over one summary row per hour supplies what lies
-    beyond its ends. No key may have a time twice, and `value` must not be null: wrap it in a
+    they run within each slice, and a second window over one summary row per slice supplies what
+    lies beyond its ends. No key may have a time twice, and `value` must not be null: wrap it in a
     struct. The result can be filtered and passed in again.
     """
     rows = rows.drop("previous", "following", "position")
@@ -56,7 +72,7 @@ def with_neighbours(rows: DataFrame, key: str, time: str, value: Column) -> Data
 
 
 def _beyond_slices(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
-    """For each hour of a hot key, the values just outside it and the number of rows before it."""
+    """For each slice of a hot key, the values just outside it and the number of rows before it."""
     across = Window.partitionBy(key).orderBy(_SLICE)
     return (
         rows.groupBy(key, _SLICE)

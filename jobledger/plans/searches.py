@@ -7,15 +7,16 @@ from pyspark.sql.types import MapType, VariantType
 from jobledger.operators.joins import unmatched
 from jobledger.operators.sizing import spread
 from jobledger.operators.unions import add_up
-from jobledger.schemas import DOCUMENT, TEXT
+from jobledger.schemas import DOCUMENT, TEXT, record
 from jobledger.scratch import materialize
 from jobledger.sources.pages import (
     ACCEPTED,
     TERM_KEY,
+    accepted_documents,
     answered_pages,
     json_type,
+    judge_pages,
     results_as,
-    search_results,
     with_header,
 )
 
@@ -31,8 +32,8 @@ def fetch_report(judged: DataFrame) -> DataFrame:
 def term_yield(pages: DataFrame, captures: DataFrame) -> DataFrame:
     """Per term: its results, distinct postings, those only it finds, and those not loaded yet."""
     finds = materialize(
-        search_results(pages)
-        .groupBy("term", "posting_id")
+        accepted_documents(pages, judge_pages(pages), record(id=TEXT))
+        .groupBy("term", F.col("document.id").alias("posting_id"))
         .agg(F.count("*").alias("result_count")),
         "finds",
     )

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from jobledger import schemas
 from jobledger.functions.times import moment
@@ -177,19 +177,22 @@ def flatten_documents(documents: DataFrame, loaded_at: datetime) -> DataFrame:
     )
 
 
+def accepted_documents(pages: DataFrame, judged: DataFrame, fields: StructType) -> DataFrame:
+    """Every result of every accepted page as a `document` of these fields, with its `position`."""
+    wanted = judged.where(F.col("result_count") > 0).select(*PAGE_KEY)
+    return (
+        spread(answered_pages(pages).join(wanted, PAGE_KEY))
+        .select(*PAGE_KEY, F.posexplode(results_as(fields)).alias("index", "document"))
+        .select(*PAGE_KEY, (F.col("index") + 1).alias("position"), "document")
+    )
+
+
 def search_results(pages: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """Every result of every accepted page as a capture, with its term, page and `position`."""
     judged = judge_pages(pages) if judged is None else judged
-    wanted = judged.where(F.col("result_count") > 0).select(*PAGE_KEY)
     fields = flat_fields(F.col("document"))
     for bound in ("salary_min", "salary_max"):
         fields[bound] = F.when(json_type(fields[bound]) == "number", fields[bound].cast("double"))
-    return (
-        spread(answered_pages(pages).join(wanted, PAGE_KEY))
-        .select(*PAGE_KEY, F.posexplode(results_as(_DOCUMENT)).alias("index", "document"))
-        .select(
-            *PAGE_KEY,
-            (F.col("index") + 1).alias("position"),
-            *[value.alias(name) for name, value in fields.items()],
-        )
+    return accepted_documents(pages, judged, _DOCUMENT).select(
+        *PAGE_KEY, "position", *[value.alias(name) for name, value in fields.items()]
     )

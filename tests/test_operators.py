@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobledger.operators import joins
@@ -81,9 +82,10 @@ def test_key_filter_keeps_all_wanted_keys_and_few_others(spark):
 
 
 @pytest.mark.parametrize("step", [1, 2, 17])
-def test_neighbours_reach_across_the_hours_of_a_hot_key(spark, step):
+def test_neighbours_reach_across_the_slices_of_a_hot_key(spark, step):
+    spark.conf.set(joins.HOT_KEY_SETTING, "60")
     pick, start = random.Random(1), at("1969-12-31 20:00")
-    minutes = {"hot": pick.sample(range(600), 80), "pair": [5, 400], "single": [7]}
+    minutes = {"hot": pick.sample(range(600), 400), "pair": [5, 400], "single": [7]}
     timeline = frame(
         spark,
         "k string, t timestamp_ntz, v int",
@@ -106,6 +108,21 @@ def test_neighbours_reach_across_the_hours_of_a_hot_key(spark, step):
     assert set(tuples(result, "k", "previous", "v", "following", "position")) == expected
 
 
+def test_a_hot_timeline_is_split_even_within_one_second(spark):
+    spark.conf.set(joins.HOT_KEY_SETTING, "1000")
+    timeline = spark.range(20_000).select(
+        F.lit("hot").alias("k"),
+        F.expr("TIMESTAMP_NTZ '2026-08-01 00:00:00' + id * INTERVAL '0.000001' SECOND").alias("t"),
+    )
+
+    def slice_sizes(rows):
+        piece = Window.partitionBy(*[name for name in rows.columns if name != "t"])
+        return rows.withColumn("size", F.count("*").over(piece))
+
+    sizes = tuples(along_timelines(timeline, "k", "t", slice_sizes), "size")
+    assert len(sizes) == 20_000 and max(sizes) <= (1000,)
+
+
 def test_ranks_and_quantiles_are_exact(spark):
     pick = random.Random(2)
     values = {
