@@ -21,7 +21,7 @@ from jobledger.session import start_session
 from jobledger.settings import MissingSettings, require
 from jobledger.sources.dataset import stream_landed
 from jobledger.sources.service import DEFAULT_TERMS, LiveService
-from jobledger.storage import Warehouse
+from jobledger.storage import Table, Warehouse
 from jobledger.streaming import monitors, pages
 from jobledger.streaming import postings as live_postings
 
@@ -29,12 +29,18 @@ log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+
+def _alert_on_pay(warehouse: Warehouse, captures: DataFrame, every: str | None) -> Table:
+    return monitors.alert_on_pay(warehouse, captures, warehouse.history().read(), every)
+
+
 CAPTURE_STREAMS = {
     "latest": live_postings.track_latest,
     "versions": live_postings.track_versions,
     "spells": live_postings.track_spells,
     "metrics": monitors.track_daily_metrics,
     "quality": monitors.track_load_quality,
+    "alerts": _alert_on_pay,
 }
 
 
@@ -173,14 +179,13 @@ def _compact(options: Options) -> None:
 def _stream(options: Options) -> None:
     """Keep a table current from Parquet files as they land."""
     warehouse = _warehouse(options)
-    schema = schemas.PAGE if options.job == "pages" else schemas.CAPTURE
-    source = stream_landed(warehouse.spark, options.source, schema, options.files_per_batch)
+    spark, source, every = warehouse.spark, options.source, options.every
     if options.job == "pages":
-        table = pages.ingest_pages(warehouse, source, options.every)
-    elif options.job == "alerts":
-        table = monitors.alert_on_pay(warehouse, source, warehouse.history().read(), options.every)
+        # A batch takes all files that have landed, since a limit could split a run.
+        table = pages.ingest_pages(warehouse, stream_landed(spark, source, schemas.PAGE), every)
     else:
-        table = CAPTURE_STREAMS[options.job](warehouse, source, options.every)
+        captures = stream_landed(spark, source, schemas.CAPTURE, options.files_per_batch)
+        table = CAPTURE_STREAMS[options.job](warehouse, captures, every)
     print(f"{table.folder} has {table.count()} rows")
 
 
@@ -196,10 +201,11 @@ def _tables(options: Options) -> None:
     """List the warehouse's tables, or the folders that they no longer use."""
     warehouse = _warehouse(options)
     if options.superseded:
-        print(*warehouse.superseded_folders(), sep="\n")
-        return
-    for name in warehouse.names():
-        print(f"{name}: {warehouse.table(name).count()} rows")
+        lines = warehouse.superseded_folders()
+    else:
+        lines = [f"{name}: {warehouse.table(name).count()} rows" for name in warehouse.names()]
+    for line in lines:
+        print(line)
 
 
 def _query(options: Options) -> None:
@@ -279,10 +285,10 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, rows=True)("folder")
 
     option = command("stream", _stream)
-    option("job", choices=["pages", *CAPTURE_STREAMS, "alerts"])
+    option("job", choices=["pages", *CAPTURE_STREAMS])
     option("source", help="folder in which the files land")
     option("--every", help="keep running at this interval, such as '1 minute'")
-    option("--files-per-batch", type=int)
+    option("--files-per-batch", type=int, help="for the streams of captures")
 
     command("sql", _sql, rows=True)("statement")
     command("tables", _tables)("--superseded", action="store_true")

@@ -4,14 +4,14 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger import files, schemas
 from jobledger.functions.times import as_utc, moment
 from jobledger.scratch import materialize
 from jobledger.session import local_rows
-from jobledger.sources.pages import TERM_KEY, inspect_pages
+from jobledger.sources.pages import OK, TERM_KEY, inspect_pages
 from jobledger.sources.service import Service
 
 log = logging.getLogger(__name__)
@@ -36,9 +36,13 @@ def fetch_pages(searches: DataFrame, service: Service, folder: str) -> DataFrame
         answers = answers.unionByName(wave)
     spark = searches.sparkSession
     draft = files.draft_of(files.qualify(spark, folder))
-    answers.select(*schemas.PAGE.fieldNames()).write.parquet(draft)
+    landed = Observation()
+    counts = F.count("*").alias("pages"), F.count_if(F.col("status") != OK).alias("failed")
+    answers.select(*schemas.PAGE.fieldNames()).observe(landed, *counts).write.parquet(draft)
     files.unveil(spark, draft, folder)
-    log.info("landed the pages in %s", folder)
+    pages, failed = landed.get["pages"], landed.get["failed"]
+    level = logging.WARNING if failed else logging.INFO
+    log.log(level, "landed %d pages in %s; %d requests failed", pages, folder, failed)
     return spark.read.schema(schemas.PAGE).parquet(folder)
 
 

@@ -64,6 +64,9 @@ def test_a_day_in_the_life(spark, run, tmp_path):
     run("chart", tmp_path / "chart")
     assert "Data,1,1" in next((tmp_path / "chart").glob("*.csv")).read_text()
     assert "closed 1 versions" in run("expire", "--days", "0.5", "--at", "2026-08-04")
+    assert "repaired_valid_to" in run("repair")
+    assert "snapshots.snap_postings: 3 rows" in run("tables")
+    assert "snap_postings" in run("tables", "--superseded")
 
 
 def test_existing_files_can_be_attached_and_streamed(run, tmp_path):
@@ -72,6 +75,9 @@ def test_existing_files_can_be_attached_and_streamed(run, tmp_path):
     assert "staging.stg_postings: 2 rows" in run("refresh")
     assert "rows_after" in run("compact", tmp_path / "compact")
     assert "has 1 rows" in run("stream", "latest", tmp_path / "old")
+    assert "has 0 rows" in run("stream", "alerts", tmp_path / "old", "--files-per-batch", 1)
+    pages = land(tmp_path / "pages.parquet", schemas.PAGE, [page("2026-08-01", "data", 1, [{}])])
+    assert "has 3 rows" in run("stream", "pages", pages)
 
 
 def test_missing_settings_stop_a_command_before_any_write(run, tmp_path):

@@ -48,7 +48,7 @@ def fake_service(request_log) -> LiveService:
     return LiveService(URL, CREDENTIALS, pause_seconds=0.01, connections=2, open_url=open_url)
 
 
-def test_a_run_is_fetched_once_landed_and_loaded(spark, warehouse, tmp_path, monkeypatch):
+def test_a_run_is_fetched_once_landed_and_loaded(spark, warehouse, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(fetch, "PAGES_PER_WAVE", 2)
     terms = ["short", "long", "growing", "fails later", "slow", "refused", "garbled"]
     settings = IngestSettings(warehouse.root, str(tmp_path / "pages"))
@@ -73,7 +73,8 @@ def test_a_run_is_fetched_once_landed_and_loaded(spark, warehouse, tmp_path, mon
         ("refused", "http_error"),
         ("slow", "timeout"),
     ]
-    stored = str(tuples(landed)) + repr(service)
+    assert "3 requests failed" in caplog.text
+    stored = str(tuples(landed)) + repr(service) + caplog.text
     assert "test-id" not in stored and "real" not in stored
 
 
