@@ -8,9 +8,9 @@ from tests.support import with_hot_keys, write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, since no result may depend on the zone."""
+    """A session that retries tasks, in a zone with daylight saving that must affect no result."""
     session = start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from jobledger import schemas
@@ -24,6 +25,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert tuples(warehouse.read("test.pay")) == [("a", 1.0)]
 
 
+def test_tasks_that_die_halfway_are_written_and_counted_once(spark, warehouse):
+    def dies_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    numbers = spark.range(40_000, numPartitions=2).selectExpr("string(id) AS k", "double(id) AS v")
+    flaky = numbers.mapInArrow(dies_on_first_attempt, numbers.schema)
+    table = warehouse.table("test.pay", SCHEMA)
+    parts = [
+        table.write(flaky),
+        *table.write_split(flaky, {"low": F.col("v") < 10, "high": F.lit(True)}),
+    ]
+    assert [part.rows for part in parts] == [40_000, 10, 39_990]
+    assert [table.read([part]).count() for part in parts] == [40_000, 10, 39_990]
+
+
 def test_a_reader_keeps_its_state_and_a_stale_writer_is_refused(spark, warehouse):
     warehouse.table("test.pay", SCHEMA).append(rows(spark, a=1.0), run="first")
     earlier, stale = warehouse.read("test.pay"), warehouse.table("test.pay")
