@@ -52,7 +52,7 @@ def resolve_employers(captures: DataFrame) -> DataFrame:
     legal forms, or if one is a rare misspelling of the other. `matched_by` names the first of
     `same_name`, `formatting`, `legal_form` and `misspelling` that explains the match.
     """
-    trimmings = rf"\Athe |(?: and)?(?: (?:{'|'.join(LEGAL_FORMS)}))+\z"
+    trimmings = rf"\Athe |(?: and)?(?: (?:{'|'.join(LEGAL_FORMS)})(?!\S))++\z"
     names = materialize(
         _spellings(captures)
         .withColumn("plain", _plain_name(F.col("company")))

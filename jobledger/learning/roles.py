@@ -42,16 +42,18 @@ def _spelled_out(text: Column) -> Column:
 
 def _without_qualifiers(part: Column) -> Column:
     """One part of a title without leading seniority words and without qualifiers at either end."""
-    leading = rf"\A(?:(?:{'|'.join(SENIORITIES)}|{QUALIFIERS})(?: |\z))+"
-    trailing = rf"(?: (?:{QUALIFIERS}))+\z"
+    # Possessive repeats, since ordinary ones overflow Java's stack on very long titles.
+    leading = rf"\A(?:(?:{'|'.join(SENIORITIES)}|{QUALIFIERS})(?: |\z))++"
+    trailing = rf"(?: (?:{QUALIFIERS})(?!\S))++\z"
     return F.regexp_replace(F.array_join(_spelled_out(part), " "), f"{leading}|{trailing}", "")
 
 
 def _phrases(parts: Column) -> Column:
     """Every run of two or more words, up to the longest, within one of the title's parts."""
+    # Each matches at the start of every word and captures ahead, so that phrases can overlap.
+    patterns = [rf"(?<!\S)(?=(\S+(?: \S+){{{more}}}))" for more in range(1, _LONGEST_PHRASE)]
 
     def of_part(part: Column) -> Column:
-        patterns = [rf"(?<!\S)(?=(\S+(?: \S+){{{more}}}))" for more in range(1, _LONGEST_PHRASE)]
         return F.concat(*[F.regexp_extract_all(part, F.lit(pattern), 1) for pattern in patterns])
 
     return F.array_distinct(F.flatten(F.transform(parts, of_part)))

@@ -163,6 +163,8 @@ def test_company_names_resolve_to_their_employer(spark):
         "Southwind & Sons": ("Southwind & Sons", "same_name"),
         "Café Léon": ("Cafe Leon", "formatting"),
         "Cafe Leon": ("Cafe Leon", "same_name"),
+        "Zed" + " Corporation" * 20_000: ("Zed", "legal_form"),
+        "Zed": ("Zed", "same_name"),
         "Inc.": ("Inc.", "same_name"),
         "???": ("???", "same_name"),
         "株式会社": ("株式会社", "same_name"),
@@ -191,6 +193,7 @@ def test_titles_group_into_roles(spark):
         "Junior Data Engineer Python": ("Data Engineer", "junior"),
         "Data Analyst, Nights": ("Data Analyst", None),
         "Contracts Paralegal": ("Contracts Paralegal", None),
+        "1 " * 20_000 + "Data Analyst" + " IV" * 20_000: ("Data Analyst", None),
         "Team Lead": ("Team Lead", "lead"),
         "C++ Developer": ("C++ Developer", None),
         "分析师": ("分析师", None),
