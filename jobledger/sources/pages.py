@@ -69,12 +69,19 @@ def results_as(element: DataType) -> Column:
     """The `results` array of a sound body, with elements of the given type; null if there is none.
 
     A field that does not fit its type becomes null. An element that is no object makes the quick
-    parser give up on the whole array, so such a page is read again as a variant.
+    parser give up on the whole array, so such a page is read again as a variant; or, as variants
+    cannot repeat a key, element by element.
     """
-    declared = ArrayType(element)
-    quick = F.from_json("body", schemas.record(results=declared), _STRICT_JSON)["results"]
-    tolerant = F.try_variant_get(F.try_parse_json("body"), "$.results", declared.simpleString())
-    return F.coalesce(quick, tolerant)
+
+    def parsed(elements: DataType) -> Column:
+        schema = schemas.record(results=ArrayType(elements))
+        return F.from_json("body", schema, _STRICT_JSON)["results"]
+
+    return F.coalesce(
+        parsed(element),
+        F.try_variant_get(F.try_parse_json("body"), "$.results", ArrayType(element).simpleString()),
+        F.transform(parsed(schemas.TEXT), lambda text: F.from_json(text, element, _STRICT_JSON)),
+    )
 
 
 def json_type(value: Column) -> Column:

@@ -104,6 +104,15 @@ def test_results_keep_their_order_and_survive_odd_types(spark):
     }
 
 
+def test_repeated_keys_and_stray_elements_lose_no_result(spark):
+    body = '{"results": [5, {"id": "a", "id": "b", "salary_min": 1.5}], "x": 1, "x": 2}'
+    results = search_results(frame(spark, schemas.PAGE, [page(RUN, "a", 1, [], body=body)]))
+    assert set(tuples(results, "position", "posting_id", "salary_min")) == {
+        (1, None, None),
+        (2, "b", 1.5),
+    }
+
+
 def test_flattening_maps_fields_and_stamps_every_row(spark):
     documents = frame(spark, schemas.DOCUMENT, [FULL, {"id": "43", "title": "Clerk"}])
     stamp = at("2026-03-08 02:30")
