@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.operators.joins import lookup_join
-from jobledger.scratch import materialize
+from jobledger.scratch import materialize, temporary_results
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
-    return links
+    with temporary_results() as passes:
+        links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "links")
+        while not _only_stars(links):
+            for step in (_large_star, _small_star):
+                earlier, links = links, materialize(step(links), "links")
+                passes.release(earlier)
+        return passes.keep(links)
 
 
 def _least_roots(links: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from jobledger.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_materialized: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("materialized")
-
 
 def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
     """The folder for intermediate results, which every executor can reach.
@@ -38,6 +36,40 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class Results:
+    """The copies that `materialize` made within one `temporary_results` block."""
+
+    def __init__(self, outer: "Results | None"):
+        self._outer = outer
+        self._copies: list[tuple[DataFrame, str]] = []
+
+    def add(self, copy: DataFrame, folder: str) -> None:
+        """Remove `folder`, which `copy` reads, when the block ends."""
+        self._copies.append((copy, folder))
+
+    def keep(self, copy: DataFrame) -> DataFrame:
+        """Let a copy outlive the block. It then belongs to the block around this one, if any."""
+        for folder in self._forget(copy):
+            if self._outer:
+                self._outer.add(copy, folder)
+        return copy
+
+    def release(self, copy: DataFrame | None = None) -> None:
+        """Remove one copy now, or all of them. Nothing may read them later."""
+        for made in [copy] if copy is not None else [made for made, _ in self._copies]:
+            for folder in self._forget(made):
+                system, location = locate(made.sparkSession, folder)
+                system.delete(location, True)
+
+    def _forget(self, copy: DataFrame) -> list[str]:
+        folders = [folder for made, folder in self._copies if made is copy]
+        self._copies = [(made, folder) for made, folder in self._copies if made is not copy]
+        return folders
+
+
+_results: ContextVar[Results | None] = ContextVar("results", default=None)
+
+
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into the shared folder, and read them back.
 
@@ -45,21 +77,24 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     `spark` reads the copy in another session than the one that made it.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    _materialized.get([]).append((spark, folder))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder, results = scratch_folder(spark, purpose), _results.get()
+    copy = rows
+    try:
+        rows.write.parquet(folder)
+        copy = spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        if results:
+            results.add(copy, folder)
+    return copy
 
 
 @contextmanager
-def temporary_results() -> Iterator[None]:
-    """Remove the copies that `materialize` made within the block. Nothing may read them later."""
-    made: list[tuple[SparkSession, str]] = []
-    token = _materialized.set(made)
+def temporary_results() -> Iterator[Results]:
+    """Remove the copies that `materialize` made within the block, but for those that it keeps."""
+    results = Results(_results.get())
+    token = _results.set(results)
     try:
-        yield
+        yield results
     finally:
-        _materialized.reset(token)
-        for spark, folder in made:
-            system, location = locate(spark, folder)
-            system.delete(location, True)
+        _results.reset(token)
+        results.release()
