@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from jobledger.files import locate
 from jobledger.operators.sizing import spread
-from jobledger.scratch import shared_folder
+from jobledger.scratch import materialize, shared_folder
 
 # Tasks work through their texts in slices of about this size, which bounds their memory.
 SLICE_BYTES = 1 << 20
@@ -45,9 +45,10 @@ def row_key() -> Column:
     )
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `row_key` and `text`, and no other column that could clash with a working one."""
-    return spread(docs.select("doc_id", row_key().alias("row_key"), whole_text().alias("text")))
+def texts_of(docs: DataFrame, *extra: Column) -> DataFrame:
+    """`doc_id`, `row_key`, `text` and `extra`, and no column whose name could clash later."""
+    own = ["doc_id", row_key().alias("row_key"), whole_text().alias("text")]
+    return spread(docs.select(*own, *extra))
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -55,6 +56,15 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` for a table that grows with the corpus, and so is never broadcast.
+
+    Its compressed size says little about the memory that a broadcast would take, and a small
+    corpus should exercise the plan that a large one gets.
+    """
+    return materialize(rows, purpose).hint("merge")
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of items, each of at most `limit` in size besides its last item."""
     before = np.cumsum(sizes, dtype=np.int64) - sizes
@@ -68,6 +78,15 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         yield from (batch[part] for part in slices(_byte_sizes(batch[column])))
 
 
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Sorted batches, cut wherever the integer column `key` changes, each part with its key."""
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        for start, stop in pairwise([*starts.tolist(), len(keys)]):
+            yield int(keys[start]), batch[start:stop]
+
+
 def per_text(
     spark: SparkSession, work: Callable[[pa.Array], Sequence], fields: str, column: str | Column
 ) -> Column:

@@ -12,15 +12,41 @@ from jobledger.llm import bpe
 from jobledger.llm.corpus import read_table
 from jobledger.llm.decontamination import find_contamination
 from jobledger.llm.line_dedup import dedup_lines
+from jobledger.llm.lm_scoring import train_and_score
+from jobledger.llm.minmax_hash import Similarity
+from jobledger.llm.near_dedup import find_near_duplicates
+from jobledger.llm.neighbours import nearest_neighbours
+from jobledger.llm.quality import fit_quality_model, score_quality
 from jobledger.llm.secret_scan import find_secrets
 from jobledger.llm.token_counts import count_tokens
 from jobledger.llm.token_store import TokenStore, write_token_store
+from jobledger.llm.word_baseline import baseline_scores
 from jobledger.scratch import scratch_folder
 
 # The kinds of secret that are told by their form alone, without a checksum or a frame.
 PLAIN_SECRETS = ("assign", "access", "hex")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the attention model and under word frequencies.
+
+    Both learn from four fifths of the documents. The others are held out, by a hash of their id.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
+    _, scores = train_and_score(docs, ~held_out)
+    scores = scores.drop("doc_id").dropDuplicates(["row_key"])
+    return (
+        baseline_scores(docs, ~held_out)
+        .join(scores, "row_key")
+        .select(
+            "doc_id",
+            held_out.alias("held_out"),
+            *("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"),
+        )
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which."""
     report = find_contamination(
@@ -55,6 +81,24 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by an overlap of 80% in four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=4)).drop("row_key")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every vector whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, F.col("vec_id") % 100 == 0, k=10)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be sound and to be abusive, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality_model(docs, read_table(spark, data_dir, "labels")))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, as `kind:start:end`, with counts of the plain kinds."""
 
