@@ -14,8 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.llm.corpus import packed
-from jobledger.scratch import materialize
+from jobledger.llm.corpus import packed, written
 
 RUN_LINES = 2
 RUN_WORDS = 50
@@ -63,17 +62,17 @@ def _deduplicated(docs: DataFrame, run_lines: int, run_words: int) -> DataFrame:
     """`row`, `removed_lines` (null if there are none) and the `text` that is left."""
     rows = packed(docs)
     fingerprints = _once(_filled_lines(), lambda lines: _winnow(lines, run_lines, run_words))
-    marks = materialize(rows.select("row_key", F.inline(fingerprints)), "line-fingerprints")
+    marks = written(rows.select("row_key", F.inline(fingerprints)), "line-fingerprints")
 
     counts = marks.groupBy("fingerprint").count()
-    repeated = materialize(counts.where("count > 1").drop("count"), "repeated-lines")
+    repeated = written(counts.where("count > 1").drop("count"), "repeated-lines")
     runs = marks.join(repeated, "fingerprint").select("row_key", "fingerprint", F.inline("runs"))
-    runs = materialize(runs, "line-runs")
+    runs = written(runs, "line-runs")
 
     place = F.struct("row_key", "first_line")
     kinds = runs.groupBy("fingerprint", "run")
     firsts = kinds.agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    firsts = materialize(firsts.where("count > 1").drop("count"), "first-runs")
+    firsts = written(firsts.where("count > 1").drop("count"), "first-runs")
     removed = (
         runs.join(firsts, ["fingerprint", "run"])
         .where(place > F.col("first"))
@@ -88,7 +87,7 @@ def _deduplicated(docs: DataFrame, run_lines: int, run_words: int) -> DataFrame:
 
     untouched = F.col("removed_lines").isNull()
     text = F.when(untouched, F.col("row.text")).otherwise(_once(_lines(), remaining))
-    joined = rows.join(materialize(removed, "removed-lines"), "row_key", "left")
+    joined = rows.join(written(removed, "removed-lines"), "row_key", "left")
     return joined.select("row", "removed_lines", text.alias("text"))
 
 
