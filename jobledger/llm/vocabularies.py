@@ -2,12 +2,12 @@
 
 import json
 import os
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -22,6 +22,8 @@ SCORED_PIECES = "piece_bpe_32k.model"
 # A bound on what is broadcast, far above the size of any published vocabulary.
 MAX_FILE_BYTES = 64 << 20
 
+_WORD_MARK, _WORDS_PER_CALL = "^", 100
+
 
 def read_tokenizer(file: str) -> bytes:
     """The content of a tokenizer file. A bare name is looked for in `$TOKENIZER_DIR`."""
@@ -69,23 +71,33 @@ class WordTokenizer:
         self.size = self._tokenizer.get_vocab_size()
         self.id_type = "<u2" if self.size <= 1 << 16 else "<u4"
         self._cache = WordCache(self._encode_words)
-        spaced, first, second = self._encode_words([" ab \n\tcd ", "ab", "cd"])
+        spaced, first, second, mark = self._ids([" ab \n\tcd ", "ab", "cd", _WORD_MARK])
         added = [token["content"] for token in json.loads(content)["added_tokens"]]
         if spaced != first + second or any(len(token.split()) != 1 for token in added):
             raise ValueError("the tokenizer must split at white space and drop it")
+        self._mark = mark[0] if len(mark) == 1 else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as packed integers of `id_type`, without special tokens added."""
         words = Words.split(texts, SPACED)
         return words.joined(self._cache.results(words.distinct))
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        code, encode = "H" if self.id_type == "<u2" else "I", self._tokenizer.encode_batch_fast
-        return [
-            array(code, encoding.ids).tobytes()
-            for start in range(0, len(words), 4096)
-            for encoding in encode(words[start : start + 4096], add_special_tokens=False)
-        ]
+        """A call costs more than a word does, so words go in groups, with a mark after each."""
+        packed, width = [], np.dtype(self.id_type).itemsize
+        for group in batched(words, _WORDS_PER_CALL):
+            ids = np.array(self._ids([f" {_WORD_MARK} ".join([*group, ""])])[0], self.id_type)
+            ends, raw = (width * np.flatnonzero(ids == self._mark)).tolist(), ids.tobytes()
+            if len(ends) == len(group):
+                packed += [raw[start + width : end] for start, end in pairwise([-width, *ends])]
+            else:
+                # Some word holds the mark itself.
+                packed += [np.array(own, self.id_type).tobytes() for own in self._ids(list(group))]
+        return packed
 
 
 @lru_cache(maxsize=1)
