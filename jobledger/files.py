@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that any path Spark can read will do."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -28,19 +30,31 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def read_last(spark: SparkSession, pattern: str) -> str | None:
-    """The text of the last file, in name order, that matches a glob."""
-    system, location = locate(spark, pattern)
-    found = system.globStatus(location)
-    if not found:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a file, or None if there is none."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
         return None
-    stream = system.open(found[len(found) - 1].getPath())
+    stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How far files numbered from 1 without gaps go, found by bisection instead of a listing."""
+    system, _ = locate(spark, path_of(1))
+
+    def exists(number: int) -> bool:
+        return system.exists(spark._jvm.org.apache.hadoop.fs.Path(path_of(number)))
+
+    found, beyond = 0, 1
+    while exists(beyond):
+        found, beyond = beyond, 2 * beyond
+    return found + bisect_left(range(found + 1, beyond), True, key=lambda n: not exists(n))
+
+
 def draft_of(path: str) -> str:
     """A new path beside `path` that Spark's readers and streams do not list."""
     parent, _, _ = path.rstrip("/").rpartition("/")
@@ -54,12 +68,12 @@ def unveil(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
-def create_whole(spark: SparkSession, path: str, text: str) -> None:
+def create_whole(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a file that appears complete or not at all. It must not exist yet."""
     system, draft = locate(spark, draft_of(path))
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     unveil(spark, draft.toString(), path)

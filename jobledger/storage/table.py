@@ -57,9 +57,8 @@ class Table:
     ):
         self.spark, self.folder = spark, folder
         self.schema, self.keys, self.head = schema, tuple(keys), Commit()
-        stored = files.read_last(spark, f"{folder}/commits/*.json")
-        if stored:
-            state = json.loads(stored)
+        if number := files.last_number(spark, self._commit_path):
+            state = json.loads(files.read_text(spark, self._commit_path(number)))
             parts = tuple(Part(**part) for part in state["parts"])
             self.head = Commit(state["number"], parts, state["marks"])
             self.schema = schema or StructType.fromJson(state["schema"])
@@ -69,13 +68,18 @@ class Table:
     def exists(self) -> bool:
         return self.head.number > 0
 
+    @property
+    def outstanding_changes(self) -> int:
+        """How many upserts lie beside the rows."""
+        return sum(part.label == _CHANGES for part in self.head.parts)
+
     def mark(self, name: str, default=None):
         """The value that the latest commit holds for a mark."""
         return self.head.marks.get(name, default)
 
     def count(self) -> int:
         """The number of rows, from the commit alone unless upserts are outstanding."""
-        if any(part.label == _CHANGES for part in self.head.parts):
+        if self.outstanding_changes:
             return self.read().count()
         return sum(part.rows for part in self.head.parts)
 
@@ -108,12 +112,18 @@ class Table:
         labelled.observe(written, *counts).write.partitionBy(_LABEL).parquet(folder)
         return [Part(f"{folder}/{_LABEL}={name}", n, name) for name, n in written.get.items() if n]
 
+    def write_by(self, rows: DataFrame, label: Column) -> list[Part]:
+        """Like `write_split` for any number of labels, which must be fit for folder names."""
+        schema, folder = self._schema_with(**{_LABEL: StringType()}), self._new_folder()
+        _conform(rows.withColumn(_LABEL, label), schema).write.partitionBy(_LABEL).parquet(folder)
+        sizes = self.spark.read.schema(schema).parquet(folder).groupBy(_LABEL).count().collect()
+        return [Part(f"{folder}/{_LABEL}={name}", n, name) for name, n in sorted(sizes)]
+
     def commit(self, parts: Sequence[Part], **marks) -> None:
         """Make `parts` the table's contents. Marks that are not given keep their values."""
         new = Commit(self.head.number + 1, tuple(parts), {**self.head.marks, **marks})
         state = {**asdict(new), "keys": self.keys, "schema": self.schema.jsonValue()}
-        path = f"{self.folder}/commits/{new.number:012d}.json"
-        files.create_whole(self.spark, path, json.dumps(state))
+        files.create_whole(self.spark, self._commit_path(new.number), json.dumps(state))
         self.head = new
 
     def create(self) -> "Table":
@@ -158,12 +168,11 @@ class Table:
 
     def commit_changes(self, changes: Part, **marks) -> None:
         """Commit a part made by `write_changes`, and rewrite the table once many pile up."""
-        outstanding = sum(part.label == _CHANGES for part in self.head.parts)
         if not changes.rows:
             self.commit(self.head.parts, **marks)
         elif not any(part.rows for part in self.head.parts):
             self.commit([Part(changes.path, changes.rows)], **marks)
-        elif outstanding < MAX_CHANGE_PARTS:
+        elif self.outstanding_changes < MAX_CHANGE_PARTS:
             self.add(changes, **marks)
         else:
             self.replace(self.read([*self.head.parts, changes]), **marks)
@@ -187,6 +196,9 @@ class Table:
     def _changes_schema(self) -> StructType:
         return self._schema_with(**{CHANGE_KIND: StringType(), _SEQUENCE: LongType()})
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/commits/{number:012d}.json"
+
     def _new_folder(self) -> str:
         return f"{self.folder}/data/{self.head.number + 1:012d}-{uuid.uuid4().hex[:12]}"
 

@@ -42,7 +42,7 @@ class Warehouse:
         return Table(self.spark, self.folder(name), schema, keys)
 
     def raw(self) -> Table:
-        """Every capture that was merged. It only grows."""
+        """Every capture that was merged. It only grows, unless a load is withdrawn."""
         return self.table(RAW, schemas.CAPTURE)
 
     def buffer(self) -> Table:
@@ -53,7 +53,7 @@ class Warehouse:
 
     def history(self) -> Table:
         """The versions of every posting."""
-        return self.table(HISTORY, schemas.VERSION)
+        return self.table(HISTORY, schemas.VERSION, ["dbt_scd_id"])
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table that exists."""

@@ -101,3 +101,10 @@ def test_superseded_folders_are_those_that_no_table_lists(spark, warehouse):
     table.commit([high])
     warehouse.table("test.other", SCHEMA).commit([borrowed])
     assert warehouse.superseded_folders() == [replaced.path, low.path]
+
+
+def test_a_table_is_opened_at_its_last_commit_without_a_listing(spark, warehouse):
+    table = warehouse.raw()
+    for number in range(1, 20):
+        table.commit([], last=number)
+        assert warehouse.raw().mark("last") == number
