@@ -1,75 +1,96 @@
-"""Fetching all pages of all search terms and landing them as files."""
+"""Fetching all pages of all search terms and landing them as files.
+
+Terms are spread over tasks. Within a term each request depends on the answer before it, so its
+pages are fetched in order, and written out as they come.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from datetime import datetime
+from itertools import batched, groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from jobledger import files, schemas
 from jobledger.functions.times import as_utc, moment
 from jobledger.scratch import materialize
 from jobledger.session import local_rows
-from jobledger.sources.pages import OK, TERM_KEY, inspect_pages
-from jobledger.sources.service import Service
+from jobledger.shipping import ship_library
+from jobledger.sources.pages import MISSING, PAGE_KEY, TERM_KEY
+from jobledger.sources.recording import Recording, SkippingClock
+from jobledger.sources.service import SearchClient
 
 log = logging.getLogger(__name__)
 
-# A wave asks for this many pages of a term, or for as many as it has had so far if that is more.
-# So waves are few, and few requests are wasted when a page fails or lowers the pagecount.
-PAGES_PER_WAVE = 32
+_REQUEST = (
+    "loaded_at timestamp_ntz, term string, page int, status string, body string, outcome string, "
+    "pause_seconds double, message string"
+)
+_REQUESTS_PER_BATCH = 64
 
 
-def fetch_pages(searches: DataFrame, service: Service, folder: str) -> DataFrame:
-    """Page through every (`loaded_at`, `term`) search, and land and return the answers.
+def fetch_pages(searches: DataFrame, client: SearchClient, folder: str) -> DataFrame:
+    """Page through every (`loaded_at`, `term`) search, land the answers, and return the requests.
 
-    Requests go out in waves: first each term's page 1, then the pages that it announces, so a long
-    term is spread over many tasks. Answers are stored as they come and never requested twice. They
-    reach `folder`, which must not exist yet, only when every term has ended, so that a load never
-    sees half a run. Failed requests are landed too, with their status.
+    Answers are stored before anything reads them, so none is requested twice unless its task is
+    lost. They reach `folder`, which must not exist yet, only when every term has ended, so that a
+    load never sees half a run. Failed requests are landed too, with their status.
     """
-    requests = searches.select(*TERM_KEY).distinct().withColumn("page", F.lit(1))
-    answers = wave = materialize(service.answer(requests), "answers")
-    while not (requests := materialize(_next_requests(wave), "requests")).isEmpty():
-        wave = materialize(service.answer(requests), "answers")
-        answers = answers.unionByName(wave)
-    spark = searches.sparkSession
-    draft = files.draft_of(files.qualify(spark, folder))
-    landed = Observation()
-    counts = F.count("*").alias("pages"), F.count_if(F.col("status") != OK).alias("failed")
-    answers.select(*schemas.PAGE.fieldNames()).observe(landed, *counts).write.parquet(draft)
-    files.unveil(spark, draft, folder)
-    pages, failed = landed.get["pages"], landed.get["failed"]
-    level = logging.WARNING if failed else logging.INFO
-    log.log(level, "landed %d pages in %s; %d requests failed", pages, folder, failed)
-    return spark.read.schema(schemas.PAGE).parquet(folder)
+    terms = searches.select(*TERM_KEY).distinct().repartition(client.connections)
+    return _land(_requests(terms, lambda rows: client), folder)
+
+
+def rehearse_fetch(recorded: DataFrame, client: SearchClient, folder: str) -> DataFrame:
+    """`fetch_pages` for the searches of `recorded`, whose pages answer the client's requests."""
+    in_order = recorded.repartition(*TERM_KEY).sortWithinPartitions(*PAGE_KEY)
+
+    def answered_by(pages: Iterator[dict]) -> SearchClient:
+        return replace(client, transport=Recording(pages), clock=SkippingClock())
+
+    return _land(_requests(in_order, answered_by), folder)
 
 
 def fetch_run(
-    spark: SparkSession, service: Service, terms: Sequence[str], run_time: datetime, landing: str
+    spark: SparkSession, client: SearchClient, terms: Sequence[str], time: datetime, landing: str
 ) -> DataFrame:
-    """Fetch one run of `terms`, stamped with `run_time`, into its own folder under `landing`."""
+    """Fetch one run of `terms`, stamped with `time`, into its own folder under `landing`."""
     searches = local_rows(spark, [(term,) for term in terms], "term string")
-    folder = f"{landing.rstrip('/')}/run-{as_utc(run_time):%Y%m%dT%H%M%S-%f}"
-    return fetch_pages(searches.withColumn("loaded_at", moment(run_time)), service, folder)
-
-
-def _next_requests(wave: DataFrame) -> DataFrame:
-    """The next pages of each term whose pages in `wave` are all sound and all announce more."""
-    page = F.col("page")
-    goes_on = F.col("fault").isNull() & (page < F.col("pagecount"))
-    last, announced = F.col("last"), F.col("announced")
-    reach = last + F.greatest(last, F.lit(PAGES_PER_WAVE))
-    upcoming = F.sequence(last + 1, F.least(announced, reach).cast("int"))
-    return (
-        inspect_pages(wave)
-        .groupBy(*TERM_KEY)
-        .agg(
-            F.bool_and(goes_on).alias("goes_on"),
-            F.max(page).alias("last"),
-            F.max_by("pagecount", page).alias("announced"),
+    folder = f"{landing.rstrip('/')}/run-{as_utc(time):%Y%m%dT%H%M%S-%f}"
+    return fetch_pages(searches.withColumn("loaded_at", moment(time)), client, folder)
+
+
+def _requests(rows: DataFrame, client_for: Callable[[Iterator[dict]], SearchClient]) -> DataFrame:
+    """The requests for each search, whose rows must be adjacent and are shown to `client_for`."""
+    ship_library(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(_REQUEST))
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (row for batch in batches for row in batch.to_pylist())
+        made = (
+            {"loaded_at": run, "term": term, **request._asdict()}
+            for (run, term), own in groupby(each, itemgetter(*TERM_KEY))
+            for request in client_for(own).page_through(term)
         )
-        .where("goes_on")
-        .select(*TERM_KEY, F.explode(upcoming).alias("page"))
-    )
+        for some in batched(made, _REQUESTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return materialize(rows.mapInArrow(make, _REQUEST), "requests")
+
+
+def _land(requests: DataFrame, folder: str) -> DataFrame:
+    spark = requests.sparkSession
+    draft = files.draft_of(files.qualify(spark, folder))
+    answered = requests.where(F.col("status") != MISSING)
+    answered.select(*schemas.PAGE.fieldNames()).write.parquet(draft)
+    files.unveil(spark, draft, folder)
+    # Executors have logged each failure already, but their logs are seldom read.
+    for (message,) in requests.select("message").dropna().toLocalIterator():
+        log.warning(message)
+    log.info("landed the pages in %s", folder)
+    return requests

@@ -11,20 +11,20 @@ from jobledger.jobs.build import BuildResult, build
 from jobledger.jobs.fetch import fetch_run
 from jobledger.jobs.ingest import EVERY_CAPTURE, IngestSettings, RunAudit, load_runs, run_ingest
 from jobledger.jobs.snapshots import follow_raw_table
-from jobledger.sources.service import DEFAULT_TERMS, Service
+from jobledger.sources.service import DEFAULT_TERMS, SearchClient
 from jobledger.storage import Table, Warehouse
 
 
 def fetch_and_ingest(
     spark: SparkSession,
     settings: IngestSettings,
-    service: Service,
+    client: SearchClient,
     terms: Sequence[str] = DEFAULT_TERMS,
     run_time: datetime | None = None,
 ) -> list[RunAudit]:
     """The daily job: fetch a run, stamped now by default, and load it with any that are pending."""
     settings.require_complete()
-    fetch_run(spark, service, terms, run_time or utc_now(), settings.pages)
+    fetch_run(spark, client, terms, run_time or utc_now(), settings.pages)
     return run_ingest(spark, settings)
 
 

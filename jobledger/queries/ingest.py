@@ -1,5 +1,6 @@
 """Fetching pages and loading them into the raw table."""
 
+from collections.abc import Mapping
 from dataclasses import astuple
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from jobledger import schemas
 from jobledger.jobs import exports, flows, incremental, ingest
 from jobledger.jobs.build import SUMMARY
-from jobledger.jobs.fetch import fetch_pages
+from jobledger.jobs.fetch import fetch_pages, rehearse_fetch
 from jobledger.operators.changesets import ADDED, CHANGE_KIND, CHANGED
 from jobledger.plans import searches
 from jobledger.plans.history import END, START
@@ -17,11 +18,15 @@ from jobledger.plans.marts import largest_first
 from jobledger.queries.setting import SNAPSHOT_TIME, warehouse_with
 from jobledger.scratch import scratch_folder
 from jobledger.session import local_rows
-from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, Dataset
+from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, Dataset, read_landed
 from jobledger.sources.pages import PAGE_KEY, judge_pages, search_results
-from jobledger.sources.service import RecordedService, Service
+from jobledger.sources.recording import RECORDED_URL
+from jobledger.sources.service import SearchClient
 from jobledger.storage import Warehouse
 
+# Made-up credentials for rehearsals, which reach no service.
+REHEARSAL_CREDENTIALS = {"app_id": "4000", "app_key": "k7-test"}
+
 _AUDIT_SCHEMA = (
     "loaded_at timestamp_ntz, terms long, pages_accepted long, rows_staged long, "
     "rows_inserted long, table_rows long, skipped boolean"
@@ -35,15 +40,32 @@ def _settings(warehouse: Warehouse, data_dir: str) -> ingest.IngestSettings:
 
 
 def live_search_fetch(
-    spark: SparkSession, data_dir: str, service: Service | None = None
+    spark: SparkSession, data_dir: str, client: SearchClient | None = None
 ) -> DataFrame:
-    """Page through every search that the landed pages record, and land the answers.
+    """Page through every search that the landed pages record, and return the pages landed anew.
 
-    Pass a `LiveService` to ask over HTTP. Without one, the recorded pages answer.
+    Pass a client to ask over HTTP. Without one, the recorded pages answer the requests.
     """
-    recorded = Dataset(spark, data_dir).pages
-    folder = scratch_folder(spark, "landed")
-    return fetch_pages(recorded, service or RecordedService(recorded), folder)
+    recorded, folder = Dataset(spark, data_dir).pages, scratch_folder(spark, "landed")
+    if client:
+        fetch_pages(recorded, client, folder)
+    else:
+        rehearse_fetch(recorded, _rehearsal_client(REHEARSAL_CREDENTIALS), folder)
+    return read_landed(spark, folder, schemas.PAGE)
+
+
+def search_request_log(
+    spark: SparkSession, data_dir: str, credentials: Mapping[str, str] = REHEARSAL_CREDENTIALS
+) -> DataFrame:
+    """Every request of a fetch that the recorded pages answer, with its outcome and its pause."""
+    client, folder = _rehearsal_client(credentials), scratch_folder(spark, "landed")
+    requests = rehearse_fetch(Dataset(spark, data_dir).pages, client, folder)
+    pause = F.round("pause_seconds").cast("int").alias("pause_seconds")
+    return requests.select(*PAGE_KEY, "outcome", "body", pause, "message")
+
+
+def _rehearsal_client(credentials: Mapping[str, str]) -> SearchClient:
+    return SearchClient(RECORDED_URL, credentials, may_echo_credentials=False)
 
 
 def page_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,43 +1,70 @@
-"""Asking the search service for pages.
-
-A *service* turns a DataFrame of requests (`loaded_at`, `term`, `page`) into answered pages.
-"""
+"""Paging through the search service, one request after another."""
 
+import json
+import logging
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
-from typing import Protocol
+from typing import NamedTuple
 from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from jobledger import schemas
 from jobledger.settings import require
-from jobledger.sources.pages import OK, PAGE_KEY
+from jobledger.sources.pages import ACCEPTED, BAD_BODY, OK
+
+log = logging.getLogger(__name__)
 
 TIMEOUT, HTTP_ERROR = "timeout", "http_error"
 
 # What a run searches for unless it is told otherwise.
 DEFAULT_TERMS = ("analytics engineer", "data engineer", "sql developer")
 
+# A transport takes an address and a timeout, and returns the response's text.
+Transport = Callable[[str, float], str | None]
+
+
+class RequestFailed(Exception):
+    """A request got no answer. Its only argument is the status to record."""
+
+
+class Request(NamedTuple):
+    """One request as it happened, with the wait that followed it."""
+
+    page: int
+    status: str
+    body: str | None
+    outcome: str
+    pause_seconds: float
+    message: str | None
 
-class Service(Protocol):
-    """Anything that answers each request with one page."""
 
-    def answer(self, requests: DataFrame) -> DataFrame: ...
+class Clock:
+    """The machine's own time."""
+
+    now = staticmethod(time.monotonic)
+    sleep = staticmethod(time.sleep)
+
+
+def http_get(address: str, timeout: float) -> str:
+    """The transport of a live service."""
+    try:
+        with urlopen(address, timeout=timeout) as response:
+            return response.read().decode("utf-8", "replace")
+    except (OSError, HTTPException) as error:
+        timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
+        # The error's own text can hold the address, and with it the credentials.
+        raise RequestFailed(TIMEOUT if timed_out else HTTP_ERROR) from None
 
 
 @dataclass(frozen=True)
-class LiveService:
-    """The HTTP service, called from executors over at most `connections` connections.
+class SearchClient:
+    """How to ask the service. `url` may hold `{country}` and `{page}`.
 
-    `url` may hold `{country}` and `{page}`. `credentials` become query parameters; they are never
-    logged, and are blanked out of any body that echoes them. Each connection waits `pause_seconds`
-    after a term, so `connections` sets the request rate.
+    `credentials` become query parameters and are never logged. Unless the service is known not to
+    echo them, they are blanked where a body repeats them under their own names; other text that
+    looks like them stays. Each of the `connections` waits `pause_seconds` after every term.
     """
 
     url: str
@@ -47,64 +74,63 @@ class LiveService:
     timeout_seconds: float = 15
     pause_seconds: float = 1
     connections: int = 8
-    open_url: Callable = field(default=urlopen, repr=False)
+    may_echo_credentials: bool = True
+    transport: Transport = field(default=http_get, repr=False)
+    clock: Clock = field(default_factory=Clock, repr=False)
 
     def __post_init__(self):
         require(url=self.url, credentials=self.credentials, **self.credentials)
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        spread = requests.select(*PAGE_KEY).repartition(self.connections, "term", "page")
-        return spread.sortWithinPartitions("term", "page").mapInArrow(self._client(), schemas.PAGE)
-
-    def _client(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """The function that executors run. It closes over plain values, so they need no install."""
-        url, country, open_url = self.url, self.country, self.open_url
-        timeout, pause = self.timeout_seconds, self.pause_seconds
-        fixed = {
-            **self.credentials,
-            "results_per_page": self.page_size,
-            "content-type": "application/json",
-        }
-        secrets = {
-            form for value in self.credentials.values() for form in (value, quote_plus(value))
-        }
-
-        def request(term: str, page: int) -> tuple[str, str | None]:
-            parameters = urlencode(fixed | {"what": term})
-            address = f"{url.format(country=country, page=page)}?{parameters}"
-            try:
-                with open_url(address, timeout=timeout) as response:
-                    body = response.read().decode("utf-8", "replace")
-            except (OSError, HTTPException) as error:
-                # The error's text can hold the address, and with it the credentials.
-                timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-                return (TIMEOUT if timed_out else HTTP_ERROR), None
-            for secret in secrets:
-                body = body.replace(secret, "REDACTED")
-            return OK, body
-
-        def client(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            previous = None
-            for batch in batches:
-                for index, row in enumerate(batch.select(["term", "page"]).to_pylist()):
-                    if previous not in (None, row["term"]):
-                        time.sleep(pause)
-                    previous = row["term"]
-                    status, body = request(row["term"], row["page"])
-                    answered = batch.slice(index, 1).append_column("status", pa.array([status]))
-                    yield answered.append_column("body", pa.array([body], pa.string()))
-
-        return client
-
-
-@dataclass(frozen=True)
-class RecordedService:
-    """Answers from pages that were landed earlier, to rehearse a fetch without the network."""
-
-    pages: DataFrame
-
-    def answer(self, requests: DataFrame) -> DataFrame:
-        asked = requests.select(*PAGE_KEY)
-        recorded = self.pages.join(asked, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)
-        status = F.coalesce("status", F.lit(HTTP_ERROR))
-        return asked.join(recorded, PAGE_KEY, "left").withColumn("status", status)
+    def page_through(self, term: str) -> Iterator[Request]:
+        """Request pages from 1 until one fails or is the last by its `pagecount`, then pause."""
+        page, pagecount = 0, 1
+        while page < pagecount:
+            page += 1
+            status, body = self._request(term, page)
+            announced = _pagecount(body)
+            outcome = status if status != OK else BAD_BODY if announced is None else ACCEPTED
+            pagecount, message = announced or 0, None
+            if outcome != ACCEPTED:
+                message = f"term '{term}' stops at page {page}: {outcome}"
+                log.warning(message)
+            yield Request(page, status, body, outcome, self._pause(page >= pagecount), message)
+
+    def _request(self, term: str, page: int) -> tuple[str, str | None]:
+        parameters = {"results_per_page": self.page_size, "content-type": "application/json"}
+        query = urlencode({**self.credentials, **parameters, "what": term})
+        address = f"{self.url.format(country=self.country, page=page)}?{query}"
+        try:
+            body = self.transport(address, self.timeout_seconds)
+        except RequestFailed as failure:
+            return failure.args[0], None
+        return OK, self._redacted(body) if body and self.may_echo_credentials else body
+
+    def _redacted(self, body: str) -> str:
+        for name, value in self.credentials.items():
+            key, plain, quoted = map(re.escape, (name, json.dumps(value), quote_plus(value)))
+            body = re.sub(rf"((?:\b|\\u0026){key}=){quoted}(?![\w%+.~-])", r"\1REDACTED", body)
+            body = re.sub(rf'("{key}"\s*:\s*){plain}', r'\1"REDACTED"', body)
+        return body
+
+    def _pause(self, is_due: bool) -> float:
+        if not is_due:
+            return 0
+        began = self.clock.now()
+        self.clock.sleep(self.pause_seconds)
+        return self.clock.now() - began
+
+
+def _pagecount(body: str | None) -> int | None:
+    """None unless the body is one JSON object; then its `pagecount` if an integer, or else 1."""
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        # Integers of thousands of digits are valid JSON, but too long for Python to read.
+        page = json.loads(body or "", parse_constant=refuse, parse_int=lambda text: int(text[:99]))
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(page, dict):
+        return None
+    return page["pagecount"] if type(page.get("pagecount")) is int else 1

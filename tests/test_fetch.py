@@ -2,31 +2,35 @@
 
 import io
 import json
+from dataclasses import replace
+from unittest import mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from jobledger.jobs import fetch
+from jobledger import schemas
 from jobledger.jobs.flows import fetch_and_ingest
 from jobledger.jobs.ingest import IngestSettings
 from jobledger.queries import ingest as queries
 from jobledger.settings import MissingSettings
+from jobledger.sources import service
 from jobledger.sources.pages import search_results
-from jobledger.sources.service import LiveService
-from tests.support import assert_matches_sql, at, tuples
+from jobledger.sources.recording import SkippingClock
+from jobledger.sources.service import RequestFailed, SearchClient
+from tests.support import assert_matches_sql, at, page, tuples, write_dataset
 
 URL = "https://search.example.test/{country}/{page}"
 
 # These credentials are made up for the test.
-CREDENTIALS = {"app_id": "test-id", "app_key": "not a/real key"}
+CREDENTIALS = {"app_id": "1234", "app_key": "not a/real key"}
 
 
-def fake_service(request_log) -> LiveService:
-    """A service whose terms behave as their names say. It logs each request's term and page."""
+def fake_client(request_log) -> SearchClient:
+    """A client whose terms behave as their names say. It logs each request's term and page."""
     credentials, log_path = CREDENTIALS, str(request_log)
 
-    def open_url(address, timeout):
+    def transport(address, timeout):
         parts = urlsplit(address)
         asked = {name: value for name, (value,) in parse_qs(parts.query).items()}
         _, country, number = parts.path.split("/")
@@ -36,53 +40,104 @@ def fake_service(request_log) -> LiveService:
         with open(log_path, "a") as log:
             log.write(f"{term} {number}\n")
         if term == "slow" or (term, number) == ("fails later", 2):
-            raise URLError(TimeoutError())
+            raise RequestFailed("timeout")
         if term == "refused":
-            raise HTTPError(address, 401, "no", None, None)
+            raise RequestFailed("http_error")
         if term == "garbled":
-            return io.BytesIO(b"<html>\xff")
+            return "<html>"
         pagecount = {"long": 5, "fails later": 9, "growing": min(number + 1, 3)}.get(term, 1)
         results = [{"id": f"{term} {number}", "redirect_url": address}]
-        return io.BytesIO(json.dumps({"results": results, "pagecount": pagecount}).encode())
+        return json.dumps({"results": results, "pagecount": pagecount})
 
-    return LiveService(URL, CREDENTIALS, pause_seconds=0.01, connections=2, open_url=open_url)
+    return SearchClient(URL, CREDENTIALS, connections=2, transport=transport, clock=SkippingClock())
 
 
-def test_a_run_is_fetched_once_landed_and_loaded(spark, warehouse, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(fetch, "PAGES_PER_WAVE", 2)
+def test_a_run_is_fetched_once_landed_and_loaded(spark, warehouse, tmp_path, caplog):
     terms = ["short", "long", "growing", "fails later", "slow", "refused", "garbled"]
     settings = IngestSettings(warehouse.root, str(tmp_path / "pages"))
-    service = fake_service(tmp_path / "requests.log")
-    (audit,) = fetch_and_ingest(spark, settings, service, terms, at("2026-08-07 12:00"))
+    client = fake_client(tmp_path / "requests.log")
+    (audit,) = fetch_and_ingest(spark, settings, client, terms, at("2026-08-07 12:00"))
 
     accepted = {"short": 1, "long": 5, "growing": 3, "fails later": 1}
-    wanted = sorted(
-        f"{term} {number + 1}" for term, pages in accepted.items() for number in range(pages)
-    )
+    wanted = sorted(f"{term} {n + 1}" for term, pages in accepted.items() for n in range(pages))
     assert [row[0] for row in tuples(warehouse.raw().read(), "posting_id")] == wanted
     assert (audit.loaded_at, audit.terms, audit.rows_inserted) == (at("2026-08-07 12:00"), 7, 10)
 
     requests = (tmp_path / "requests.log").read_text().splitlines()
-    assert (
-        sorted(requests)
-        == sorted([*wanted, "fails later 2", "fails later 3", "slow 1", "refused 1", "garbled 1"])
-    )
+    assert sorted(requests) == sorted([*wanted, "fails later 2", "slow 1", "refused 1", "garbled 1"])
     landed = spark.read.parquet(f"{settings.pages}/*")
     assert tuples(landed.where("status <> 'ok'"), "term", "status") == [
         ("fails later", "timeout"),
         ("refused", "http_error"),
         ("slow", "timeout"),
     ]
-    assert "3 requests failed" in caplog.text
-    stored = str(tuples(landed)) + repr(service) + caplog.text
-    assert "test-id" not in stored and "real" not in stored
+    assert "term 'fails later' stops at page 2: timeout" in caplog.text
+    assert "term 'garbled' stops at page 1: bad_body" in caplog.text
+    stored = str(tuples(landed)) + repr(client) + " ".join(caplog.messages)
+    assert "=1234" not in stored and "real" not in stored
 
 
-def test_missing_credentials_are_refused_by_name():
+def test_every_term_ends_with_one_pause(tmp_path):
+    client = fake_client(tmp_path / "requests.log")
+    terms = ("growing", "fails later", "slow")
+    pauses = [[made.pause_seconds for made in client.page_through(term)] for term in terms]
+    assert pauses == [[0, 0, 1], [0, 1], [1]] and client.clock.now() == 3
+
+
+def test_only_real_echoes_of_credentials_are_blanked(tmp_path):
+    def landed(body: dict) -> dict:
+        client = replace(fake_client(tmp_path), transport=lambda *_: json.dumps(body))
+        return json.loads(next(client.page_through("any")).body)
+
+    lookalikes = {"id": "5123499", "salary": 112345, "zip": "1234", "url": "?app_id=12345&x=1234"}
+    assert landed(lookalikes) == lookalikes
+    echoes = {"app_key": "not a/real key", "url": "?app_id=1234&app_key=not+a%2Freal+key"}
+    assert landed(echoes) == {"app_key": "REDACTED", "url": "?app_id=REDACTED&app_key=REDACTED"}
+
+
+@pytest.mark.parametrize(
+    ("error", "status"),
+    [(URLError(TimeoutError()), "timeout"), (HTTPError("secret", 401, "no", None, None), "http_error")],
+)
+def test_network_errors_become_a_bare_status(error, status):
+    with mock.patch.object(service, "urlopen", side_effect=[error, io.BytesIO(b"\xff")]):
+        with pytest.raises(RequestFailed, match=f"^{status}$"):
+            service.http_get("secret", 15)
+        assert service.http_get("secret", 15) == "�"
+
+
+def test_missing_credentials_are_refused_by_name(spark, messy_dir):
     with pytest.raises(MissingSettings, match="missing settings: app_key$"):
-        LiveService(URL, {**CREDENTIALS, "app_key": ""})
+        queries.search_request_log(spark, messy_dir, {**CREDENTIALS, "app_key": ""})
 
 
 def test_fetching_recorded_pages_again_gives_the_same_results(spark, messy_dir):
     landed = queries.live_search_fetch(spark, messy_dir)
+    assert landed.schema == schemas.PAGE
     assert_matches_sql(search_results(landed), "paged_search_results", messy_dir)
+
+
+def test_the_request_log_shows_what_was_asked_and_no_more(spark, tmp_path):
+    run, lookalike = "2026-08-01", '{"pagecount": 2, "url": "?app_id=4000"}'
+    pages = [
+        *[page(run, "twice", 1, [], body=lookalike)] * 2,
+        *[page(run, "twice", number, [], body='{"pagecount": "9"}') for number in (2, 3)],
+        *[page(run, "gap", number, [], body='{"pagecount": 3}') for number in (0, 1, 3)],
+        page(run, "late", 2, []),
+        page(run, "nan", 1, [], body='{"pagecount": NaN}'),
+        page(run, "null", 1, [], body=None),
+        page(run, "slow", 1, [], pagecount=2, status="timeout"),
+        page(run, "slow", 2, []),
+    ]
+    log = queries.search_request_log(spark, write_dataset(tmp_path, api_pages=pages))
+    assert set(tuples(log, "term", "page", "outcome", "body", "pause_seconds")) == {
+        ("twice", 1, "accepted", lookalike, 0),
+        ("twice", 2, "accepted", '{"pagecount": "9"}', 1),
+        ("gap", 1, "accepted", '{"pagecount": 3}', 0),
+        ("gap", 2, "missing", None, 1),
+        ("late", 1, "missing", None, 1),
+        ("nan", 1, "bad_body", '{"pagecount": NaN}', 1),
+        ("null", 1, "bad_body", None, 1),
+        ("slow", 1, "timeout", None, 1),
+    }
+    assert log.count() == 8 and log.where("isnull(message) <> (outcome = 'accepted')").isEmpty()
