@@ -10,16 +10,23 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger import schemas
-from jobledger.functions.times import moment
-from jobledger.operators.joins import is_small, narrowed, unmatched
+from jobledger.operators.joins import lookup_join, unmatched
 from jobledger.scratch import materialize
+from jobledger.session import local_rows
 from jobledger.settings import require
 from jobledger.sources.dataset import read_landed
-from jobledger.sources.pages import ACCEPTED, flatten_documents, judge_pages, search_results
+from jobledger.sources.pages import (
+    ACCEPTED,
+    as_captures,
+    flatten_documents,
+    judge_parsed,
+    parse_postings,
+    results_of,
+)
 from jobledger.storage import Part, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +42,8 @@ _STAGED_RUNS, _IN_FLIGHT = "staged_runs", "in_flight"
 # how many of the buffer's parts the merge consumed.
 _EMPTIED, _MERGED = "emptied", "merged"
 
+_NO_ROWS = Part("", 0)
+
 
 @dataclass(frozen=True)
 class IngestSettings:
@@ -79,25 +88,21 @@ def buffer_documents(warehouse: Warehouse, documents: DataFrame, loaded_at: date
 
 
 def merge_buffer(
-    warehouse: Warehouse,
-    match_on: Sequence[str] = NEW_IDS,
-    rows_to_match: Callable[[Table], DataFrame] = Table.read,
+    warehouse: Warehouse, match_on: Sequence[str] = NEW_IDS, new_rows: Part | None = None
 ) -> Merge:
     """Insert the buffered rows that match no raw row, then empty the buffer.
 
     Nothing is updated, and a null matches nothing. If the merge fails the buffer keeps its rows; if
-    only the emptying failed, the next call does not insert them again. `rows_to_match` reads the
-    raw table, or a part of it that holds every possible match.
+    only the emptying failed, the next call does not insert them again. `new_rows` holds the rows
+    to insert, where they were worked out beforehand.
     """
     raw, buffer = warehouse.raw().create(), warehouse.buffer().create()
-    emptied = buffer.mark(_EMPTIED, 0)
-    emptied_at_merge, consumed = raw.mark(_MERGED, (None, 0))
-    waiting = buffer.head.parts[consumed if emptied_at_merge == emptied else 0 :]
-    inserted = 0
+    emptied, waiting, inserted = buffer.mark(_EMPTIED, 0), _unmerged(raw, buffer), 0
     if waiting:
-        batch = _as_captures(buffer.read(waiting))
-        new_rows = unmatched(batch, rows_to_match(raw), match_on) if raw.count() else batch
-        inserted = raw.append(new_rows, **{_MERGED: (emptied, len(buffer.head.parts))}).rows
+        if new_rows is None:
+            batch = _as_captures(buffer.read(waiting))
+            new_rows = raw.write(unmatched(batch, raw.read(), match_on) if raw.count() else batch)
+        inserted = raw.add(new_rows, **{_MERGED: (emptied, len(buffer.head.parts))}).rows
     buffer.clear(**{_EMPTIED: emptied + 1, _IN_FLIGHT: False})
     log.info("inserted %d rows; the raw table now has %d", inserted, raw.count())
     return Merge(inserted, raw.count())
@@ -111,9 +116,9 @@ def run_ingest(spark: SparkSession, settings: IngestSettings) -> list[RunAudit]:
 def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudit]:
     """Load the pending runs in time order, yielding after each.
 
-    However many they are, their pages are parsed together and the raw table is scanned once; only
-    the merges go run by run. Rows that were left in the buffer from elsewhere go in with the first
-    run that has results.
+    However many they are, their pages are parsed together and one pass decides which rows each run
+    inserts; only the commits go run by run. Rows that were left in the buffer from elsewhere go in
+    with the first run that has results.
     """
     settings.require_complete()
     warehouse = Warehouse(spark, settings.warehouse)
@@ -122,12 +127,12 @@ def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudi
 
     landed = read_landed(spark, settings.pages, schemas.PAGE)
     pages = pending_pages(landed, warehouse.buffer().mark(_STAGED_RUNS, []))
-    runs, parts, rows_to_match = _with_retries(settings, _prepare, warehouse, pages, settings)
+    runs, parts, inserts = _with_retries(settings, _prepare, warehouse, pages, settings)
     table_rows = warehouse.raw().count()
     for run in runs:
-        part, rows_before = parts.get(_label(run)), table_rows
+        part, rows_before = parts.get(run.label), table_rows
         if part:
-            step = (warehouse, run.loaded_at, part, settings.match_on, rows_to_match)
+            step = (warehouse, run.loaded_at, part, inserts.get(part.label, _NO_ROWS))
             table_rows = _with_retries(settings, _load_run, *step).table_rows
         else:
             log.warning("run %s has no results; nothing is written for it", run.loaded_at)
@@ -145,68 +150,79 @@ def load_runs(spark: SparkSession, settings: IngestSettings) -> Iterator[RunAudi
 def pending_pages(pages: DataFrame, loaded: Sequence[str]) -> DataFrame:
     """The pages of runs that are not among `loaded`.
 
-    Parquet filters cannot skip by a time without a zone, so the files that hold such runs are found
-    first, from the stamps alone. The bodies of all other files are then never read.
+    Parquet filters cannot skip by a time without a zone, so the first and last file that hold such
+    runs are found from the stamps alone. Run folders sort by time, and no file outside that range
+    is read any further.
     """
     if not loaded:
         return pages
-    stamps = ", ".join(f"TIMESTAMP_NTZ '{run}'" for run in loaded)
-    waiting, file = pages.where(f"loaded_at NOT IN ({stamps})"), F.col("_metadata.file_path")
-    return waiting.where(file.isin([path for (path,) in waiting.select(file).distinct().collect()]))
+    stamps = [(datetime.fromisoformat(run),) for run in loaded]
+    done = F.broadcast(local_rows(pages.sparkSession, stamps, "loaded_at timestamp_ntz"))
+    file = F.col("_metadata.file_path")
+    waiting = pages.select("loaded_at", file.alias("file")).join(done, "loaded_at", "left_anti")
+    first, last = waiting.agg(F.min("file"), F.max("file")).first()
+    return pages.where(file.between(first, last)).join(done, "loaded_at", "left_anti")
+
+
+def first_sightings(
+    arrivals: DataFrame, known: DataFrame, match_on: Sequence[str], batch: str
+) -> DataFrame:
+    """The rows that merging one `batch` after another would insert, worked out at once.
+
+    They are the rows with a null match column, and all copies of a key that is not `known` from the
+    first batch that brings it.
+    """
+    keys = list(match_on)
+    debuts = arrivals.dropna(subset=keys).groupBy(*keys).agg(F.min(batch).alias("_debut"))
+    unseen = materialize(unmatched(debuts, known, keys), "debuts")
+    never_matches = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    is_first = never_matches | (F.col(batch) == F.col("_debut"))
+    return lookup_join(arrivals, unseen, keys).where(is_first).select(*arrivals.columns)
 
 
 def _prepare(
     warehouse: Warehouse, pages: DataFrame, settings: IngestSettings
-) -> tuple[list[Row], dict[str, Part], Callable[[Table], DataFrame]]:
-    """The runs in time order, the uncommitted buffer part of each, and what merges must match."""
-    judged = judge_pages(pages)
+) -> tuple[list[Row], dict[str, Part], dict[str, Part]]:
+    """The runs in time order, and by label their uncommitted parts of the buffer and raw table."""
+    parsed = parse_postings(pages)
+    judged = materialize(judge_parsed(parsed), "judged")
     runs = _summarise_runs(judged).collect()
-    stamp = F.col("loaded_at")
-    cases = {_label(run): stamp == moment(run.loaded_at) for run in runs if run.results}
-    parts = warehouse.buffer().write_split(search_results(pages, judged), cases) if cases else []
-    rows_to_match = _scan_once(warehouse, parts, settings.match_on)
-    return runs, {part.label: part for part in parts}, rows_to_match
-
-
-def _scan_once(
-    warehouse: Warehouse, parts: Sequence[Part], match_on: Sequence[str]
-) -> Callable[[Table], DataFrame]:
-    """For a backlog, read ahead the raw keys that any of its merges could match."""
-    start, buffer = warehouse.raw(), warehouse.buffer()
-    if len(parts) < 2 or is_small(start.read()):
-        return Table.read
-    arriving = _as_captures(buffer.read([*buffer.head.parts, *parts]))
-    keys = narrowed(start.read(), arriving, match_on).select(*match_on).distinct()
-    known = materialize(keys, "known")
-
-    def rows_to_match(raw: Table) -> DataFrame:
-        inserted_since = raw.read(raw.head.parts[len(start.head.parts) :])
-        return known.unionByName(inserted_since.select(*match_on))
-
-    return rows_to_match
-
-
-def _load_run(
-    warehouse: Warehouse,
-    run: datetime,
-    part: Part,
-    match_on: Sequence[str],
-    rows_to_match: Callable[[Table], DataFrame],
-) -> Merge:
+    first = next((run.label for run in runs if run.results), None)
+    if first is None:
+        return runs, {}, {}
+    raw, buffer = warehouse.raw(), warehouse.buffer()
+    results = as_captures(results_of(parsed, judged.where(F.col("outcome") == ACCEPTED)))
+    staged = buffer.write_by(results, _label())
+    leftovers = _as_captures(buffer.read(_unmerged(raw, buffer))).withColumn("batch", F.lit(first))
+    arrivals = _as_captures(buffer.read(staged)).withColumn("batch", _label()).union(leftovers)
+    new_rows = first_sightings(arrivals, raw.read(), settings.match_on, "batch")
+    inserts = raw.write_by(new_rows, F.col("batch"))
+    return runs, {part.label: part for part in staged}, {part.label: part for part in inserts}
+
+
+def _load_run(warehouse: Warehouse, run: datetime, part: Part, new_rows: Part) -> Merge:
     """Buffer and merge one run. Called again after a failure, it goes on where it stopped."""
     buffer = warehouse.buffer()
     staged = buffer.mark(_STAGED_RUNS, [])
     if run.isoformat() not in staged:
         buffer.add(part, **{_STAGED_RUNS: [*staged, run.isoformat()], _IN_FLIGHT: True})
-    return merge_buffer(warehouse, match_on, rows_to_match)
+    return merge_buffer(warehouse, new_rows=new_rows)
+
+
+def _unmerged(raw: Table, buffer: Table) -> Sequence[Part]:
+    """The buffer's parts, less those of a merge after which it could not be emptied."""
+    emptied_at_merge, consumed = raw.mark(_MERGED, (None, 0))
+    return buffer.head.parts[consumed if emptied_at_merge == buffer.mark(_EMPTIED, 0) else 0 :]
 
 
 def _as_captures(buffered: DataFrame) -> DataFrame:
     return buffered.toDF(*schemas.CAPTURE_COLUMNS)
 
 
-def _label(run: Row) -> str:
-    return f"run-{run.loaded_at:%Y%m%dT%H%M%S-%f}"
+def _label() -> Column:
+    """A name for the run of a row that sorts by time."""
+    digits = F.rpad(F.translate(F.col("loaded_at").cast("string"), "-: .", ""), 20, "0")
+    return F.concat(F.lit("run-"), digits)
 
 
 def _summarise_runs(judged: DataFrame) -> DataFrame:
@@ -217,6 +233,7 @@ def _summarise_runs(judged: DataFrame) -> DataFrame:
             F.count_if(F.col("outcome") == ACCEPTED).alias("pages_accepted"),
             F.sum("result_count").alias("results"),
         )
+        .withColumn("label", _label())
         .orderBy("loaded_at")
     )
 

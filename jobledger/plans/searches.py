@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
 from jobledger.operators.joins import unmatched
-from jobledger.operators.sizing import spread
 from jobledger.operators.unions import add_up
 from jobledger.schemas import DOCUMENT, TEXT, record
 from jobledger.scratch import materialize
@@ -13,11 +12,10 @@ from jobledger.sources.pages import (
     ACCEPTED,
     TERM_KEY,
     accepted_documents,
-    answered_pages,
+    distinct_pages,
     json_type,
-    judge_pages,
-    results_as,
-    with_header,
+    parse_pages,
+    results_of,
 )
 
 
@@ -32,7 +30,7 @@ def fetch_report(judged: DataFrame) -> DataFrame:
 def term_yield(pages: DataFrame, captures: DataFrame) -> DataFrame:
     """Per term: its results, distinct postings, those only it finds, and those not loaded yet."""
     finds = materialize(
-        accepted_documents(pages, judge_pages(pages), record(id=TEXT))
+        accepted_documents(parse_pages(pages, record(id=TEXT)))
         .groupBy("term", F.col("document.id").alias("posting_id"))
         .agg(F.count("*").alias("result_count")),
         "finds",
@@ -54,12 +52,11 @@ def term_yield(pages: DataFrame, captures: DataFrame) -> DataFrame:
 
 def field_census(pages: DataFrame) -> DataFrame:
     """Per run, the keys and value types of the documents in all readable pages, reached or not."""
-    readable = with_header(spread(answered_pages(pages)))
-    documents = F.when(F.isnotnull("header"), results_as(MapType(TEXT, VariantType())))
+    parsed = parse_pages(pages, MapType(TEXT, VariantType()))
     # A field and type has one row per run.
     runs = Window.partitionBy("field_name", "json_type")
     return (
-        readable.select("loaded_at", F.explode(documents).alias("document"))
+        results_of(parsed, distinct_pages(parsed))
         .select("loaded_at", F.explode("document").alias("field_name", "value"))
         .groupBy("loaded_at", "field_name", json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("documents"))

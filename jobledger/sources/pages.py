@@ -8,12 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from jobledger import schemas
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
-from jobledger.operators.sizing import spread
 from jobledger.scratch import materialize
 
 TERM_KEY = ["loaded_at", "term"]
@@ -39,11 +38,7 @@ _HEADER = schemas.record(pagecount=VariantType(), **{_END_MARK: schemas.TEXT})
 
 # Salaries stay variants at first, so that the text "55000" can be told from the number.
 _DOCUMENT = schemas.document(salary=VariantType())
-
-
-def answered_pages(pages: DataFrame) -> DataFrame:
-    """One copy of each page whose request succeeded."""
-    return pages.where(F.col("status") == OK).dropDuplicates(PAGE_KEY)
+_ID_ONLY = schemas.record(id=schemas.TEXT)
 
 
 def with_header(pages: DataFrame) -> DataFrame:
@@ -92,23 +87,45 @@ def json_type(value: Column) -> Column:
     return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def inspect_pages(pages: DataFrame) -> DataFrame:
-    """One short row per distinct page: its `fault` if any, `pagecount` and `result_count`."""
+def parse_pages(pages: DataFrame, element: DataType) -> DataFrame:
+    """Each landed row with its `fault` if any, `pagecount` and `results` of the given type.
+
+    Bodies are parsed where they are read and the result is stored, so no shuffle carries one.
+    `copy` tells apart the rows of a page that was delivered twice.
+    """
     header = F.col("header")
     pagecount = header["pagecount"]
     whole_number = F.when(F.schema_of_variant(pagecount) == "BIGINT", pagecount.try_cast("long"))
-    results = F.when(header.isNotNull(), results_as(schemas.record(id=schemas.TEXT)))
     fault = F.when(F.col("status") != OK, F.col("status")).when(header.isNull(), BAD_BODY)
+    parsed = with_header(pages).select(
+        *PAGE_KEY,
+        "status",
+        fault.alias("fault"),
+        F.coalesce(whole_number, F.lit(1)).alias("pagecount"),
+        F.when(fault.isNull(), results_as(element)).alias("results"),
+        F.monotonically_increasing_id().alias("copy"),
+    )
+    count = F.coalesce(F.array_size("results"), F.lit(0)).cast("long")
+    return materialize(parsed.withColumn("result_count", count), "pages")
+
+
+def distinct_pages(parsed: DataFrame) -> DataFrame:
+    """One short row per page, without its results, and the first `copy` of it."""
+    described = [*PAGE_KEY, "status", "fault", "pagecount", "result_count"]
+    return parsed.groupBy(*described).agg(F.min("copy").alias("copy"))
+
+
+def results_of(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Every result of the `chosen` copies as a `document`, with its `position` from 1.
+
+    The pages to leave out are usually few, so the results are matched with those and not shuffled.
+    """
+    with_results = parsed.where(F.col("result_count") > 0)
+    left_out = with_results.select("copy").join(chosen, "copy", "left_anti")
     return (
-        with_header(spread(pages))
-        .select(
-            *PAGE_KEY,
-            "status",
-            fault.alias("fault"),
-            F.coalesce(whole_number, F.lit(1)).alias("pagecount"),
-            F.coalesce(F.array_size(results), F.lit(0)).cast("long").alias("result_count"),
-        )
-        .distinct()
+        with_results.join(materialize(left_out, "unused-pages"), "copy", "left_anti")
+        .select(*PAGE_KEY, F.posexplode("results").alias("index", "document"))
+        .select(*PAGE_KEY, (F.col("index") + 1).alias("position"), "document")
     )
 
 
@@ -144,11 +161,13 @@ def paging_stops(inspected: DataFrame) -> DataFrame:
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct page with its `outcome`, `result_count` and its term's `stop_reason`.
+    """One row per distinct page with its `outcome`, `result_count` and its term's `stop_reason`."""
+    return judge_parsed(parse_pages(pages, _ID_ONLY)).drop("copy")
 
-    Bodies are inspected once, right away; the rest works on the short rows that gives.
-    """
-    inspected = materialize(inspect_pages(pages), "pages")
+
+def judge_parsed(parsed: DataFrame) -> DataFrame:
+    """`judge_pages` after `parse_pages`, with the `copy` that stands for each page."""
+    inspected = distinct_pages(parsed)
     page, stop = F.col("page"), F.col("stop_page")
     accepted = (page >= 1) & (page < stop)
     outcome = (
@@ -162,6 +181,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         F.when(accepted, F.col("result_count")).alias("result_count"),
         "stop_reason",
+        "copy",
     )
 
 
@@ -184,22 +204,26 @@ def flatten_documents(documents: DataFrame, loaded_at: datetime) -> DataFrame:
     )
 
 
-def accepted_documents(pages: DataFrame, judged: DataFrame, fields: StructType) -> DataFrame:
-    """Every result of every accepted page as a `document` of these fields, with its `position`."""
-    wanted = judged.where(F.col("result_count") > 0).select(*PAGE_KEY)
-    return (
-        spread(answered_pages(pages).join(wanted, PAGE_KEY))
-        .select(*PAGE_KEY, F.posexplode(results_as(fields)).alias("index", "document"))
-        .select(*PAGE_KEY, (F.col("index") + 1).alias("position"), "document")
-    )
+def accepted_documents(parsed: DataFrame) -> DataFrame:
+    """Every result of every accepted page as a `document`, with its `position`."""
+    return results_of(parsed, judge_parsed(parsed).where(F.col("outcome") == ACCEPTED))
 
 
-def search_results(pages: DataFrame, judged: DataFrame | None = None) -> DataFrame:
+def parse_postings(pages: DataFrame) -> DataFrame:
+    """`parse_pages` with the fields that a capture is made of."""
+    return parse_pages(pages, _DOCUMENT)
+
+
+def search_results(pages: DataFrame) -> DataFrame:
     """Every result of every accepted page as a capture, with its term, page and `position`."""
-    judged = judge_pages(pages) if judged is None else judged
+    return as_captures(accepted_documents(parse_postings(pages)))
+
+
+def as_captures(documents: DataFrame) -> DataFrame:
+    """The accepted documents of `parse_postings`, flattened."""
     fields = flat_fields(F.col("document"))
     for bound in ("salary_min", "salary_max"):
         fields[bound] = F.when(json_type(fields[bound]) == "number", fields[bound].cast("double"))
-    return accepted_documents(pages, judged, _DOCUMENT).select(
+    return documents.select(
         *PAGE_KEY, "position", *[value.alias(name) for name, value in fields.items()]
     )

@@ -1,10 +1,8 @@
 """Loading search pages into the raw table as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from jobledger.operators.joins import lookup_join, unmatched
-from jobledger.plans.postings import identified
+from jobledger.jobs.ingest import NEW_IDS, first_sightings
 from jobledger.schemas import CAPTURE_COLUMNS
 from jobledger.scratch import materialize
 from jobledger.sources.pages import search_results
@@ -12,14 +10,6 @@ from jobledger.storage import Table, Warehouse
 from jobledger.streaming.runner import Batch, run_stream
 
 
-def first_sightings(captures: DataFrame, known: DataFrame) -> DataFrame:
-    """Every row without an id, and all copies of each id not yet `known` from its earliest run."""
-    debuts = identified(captures).groupBy("posting_id").agg(F.min("loaded_at").alias("_debut"))
-    unseen = materialize(unmatched(debuts, known, ["posting_id"]), "debuts")
-    is_first = F.col("posting_id").isNull() | (F.col("loaded_at") == F.col("_debut"))
-    return lookup_join(captures, unseen, ["posting_id"]).where(is_first).drop("_debut")
-
-
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> Table:
     """Add each posting id of a stream of pages to the raw table once.
 
@@ -30,7 +20,7 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = Non
     def apply(batch: Batch) -> None:
         results = search_results(batch.rows).select(*CAPTURE_COLUMNS)
         arrivals = materialize(results, "results", warehouse.spark)
-        raw.append(first_sightings(arrivals, raw.read()), **batch.marks)
+        raw.append(first_sightings(arrivals, raw.read(), NEW_IDS, "loaded_at"), **batch.marks)
 
     run_stream(pages, raw, apply, every=every)
     return raw

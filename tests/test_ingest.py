@@ -59,8 +59,8 @@ def test_the_files_of_loaded_runs_are_not_read_again(spark, settings):
     landed = read_landed(spark, settings.pages, schemas.PAGE)
     pending = ingest.pending_pages(landed, [at(FIRST).isoformat(), at(SECOND).isoformat()])
     assert len(pending.collect()) == 1
-    scan = pending._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() == 1
+    plan = pending._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    assert plan.collectLeaves().head().metrics().apply("numFiles").value() == 1
 
 
 @pytest.mark.parametrize("commit", range(1, 8))
@@ -133,3 +133,17 @@ def test_a_loaded_run_reaches_the_history_after_a_stop(spark, settings, commit):
         ("a", 200.0, at(SECOND), None),
         ("b", None, at(SECOND), None),
     }
+
+
+def test_the_work_of_a_backlog_does_not_grow_with_its_runs(spark, tmp_path):
+    def jobs_to_load(days: int) -> int:
+        pages = [page(f"2026-08-{n + 1:02}", "data", 1, [{"id": str(n // 2)}]) for n in range(days)]
+        landed = land(tmp_path / f"{days}.parquet", schemas.PAGE, pages)
+        context, group = spark.sparkContext, f"backlog of {days}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        audits = ingest.run_ingest(spark, ingest.IngestSettings(f"{tmp_path}/{days}", landed))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert [audit.rows_inserted for audit in audits] == [1, 0] * (days // 2)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_to_load(16) <= jobs_to_load(2) + 2
