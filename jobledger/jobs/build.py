@@ -11,10 +11,14 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from jobledger.functions.times import parse_time
 from jobledger.jobs.checks import Gate
 from jobledger.jobs.snapshots import open_parts, take_snapshot, unsettled_versions
 from jobledger.plans import checks, marts, postings
+from jobledger.schemas import TEXT, record
 from jobledger.session import side_by_side
 from jobledger.storage import Part, Table, Warehouse
 from jobledger.storage.derived import backlog
@@ -115,9 +119,11 @@ def _publish_dimensions(warehouse: Warehouse, latest: DataFrame) -> None:
     )
 
 
-def _publish_from_latest(warehouse: Warehouse, latest: DataFrame, run_time: datetime) -> None:
+def _publish_from_latest(
+    warehouse: Warehouse, latest: DataFrame, run_time: datetime, **snapshot_options
+) -> None:
     def through_history() -> None:
-        take_snapshot(warehouse, latest, run_time)
+        take_snapshot(warehouse, latest, run_time, **snapshot_options)
         _publish_from_history(warehouse)
 
     side_by_side(warehouse.spark, through_history, lambda: _publish_dimensions(warehouse, latest))
@@ -157,14 +163,37 @@ def _draft_staged(warehouse: Warehouse, captures: Table | DataFrame, strict: boo
     return _Draft(STAGED, staged, parts, work.marks)
 
 
+def _draft_deduplicated(warehouse: Warehouse, captures: Table | DataFrame) -> _Draft:
+    """The latest captures. Of a table, only the parts gained since the last build are read.
+
+    They are folded into the stored winners, whose files also keep `created` as it was sent, since
+    that text can decide a tie.
+    """
+    if not isinstance(captures, Table):
+        return _draft(warehouse, DEDUPLICATED, postings.deduplicate(captures))
+    latest = warehouse.table(DEDUPLICATED, postings.deduplicate(captures.read([])).schema)
+    work = backlog(latest, captures)
+    if not work.waiting:
+        return _Draft(DEDUPLICATED, latest, list(work.kept), work.marks)
+    extended = StructType([*latest.schema, *record(created_text=TEXT)])
+    stored = warehouse.table(DEDUPLICATED, extended)
+    earlier = stored.read(work.kept).drop("created").withColumnRenamed("created_text", "created")
+    winners = postings.latest_captures(captures.read(work.waiting).unionByName(earlier))
+    times = {"created_text": F.col("created"), "created": parse_time(F.col("created"))}
+    return _Draft(DEDUPLICATED, latest, [stored.write(winners.withColumns(times))], work.marks)
+
+
 def _counts(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
     return {name: warehouse.table(name).count() for name in names}
 
 
-def build(warehouse: Warehouse, run_time: datetime, strict: bool = False) -> BuildResult:
+def build(
+    warehouse: Warehouse, run_time: datetime, strict: bool = False, **snapshot_options
+) -> BuildResult:
     """Build every layer from the raw table, taking a snapshot at `run_time`. No checks run.
 
     With `strict`, an unreadable `created` fails the build before anything else is published.
+    `snapshot_options` go to `take_snapshot`.
     """
     raw = warehouse.raw()
 
@@ -172,7 +201,9 @@ def build(warehouse: Warehouse, run_time: datetime, strict: bool = False) -> Bui
         _draft_staged(warehouse, raw, strict).publish(warehouse)
 
     def later_layers() -> None:
-        _publish_from_latest(warehouse, publish_deduplicated(warehouse, raw.read()), run_time)
+        latest = _draft_deduplicated(warehouse, raw)
+        latest.publish(warehouse)
+        _publish_from_latest(warehouse, latest.rows(), run_time, **snapshot_options)
 
     steps = [staging, later_layers, lambda: publish_calendar(warehouse)]
     if strict:
@@ -199,6 +230,7 @@ def checked_build(
     run_time: datetime,
     captures: Table | DataFrame | None = None,
     strict: bool = False,
+    **snapshot_options,
 ) -> BuildResult:
     """Like `build`, but a relation that fails a check is not published, nor anything after it.
 
@@ -223,9 +255,9 @@ def checked_build(
             return
         if not publishes(checks.STAGED, _draft_staged(warehouse, captures, strict)):
             return
-        latest = _draft(warehouse, DEDUPLICATED, postings.deduplicate(source))
+        latest = _draft_deduplicated(warehouse, captures)
         if publishes(checks.DEDUPLICATED, latest):
-            _publish_from_latest(warehouse, latest.rows(), run_time)
+            _publish_from_latest(warehouse, latest.rows(), run_time, **snapshot_options)
             built[:] = RELATIONS
 
     side_by_side(warehouse.spark, gated_layers, lambda: publish_calendar(warehouse))

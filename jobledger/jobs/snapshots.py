@@ -1,10 +1,12 @@
 """Jobs that update the stored history.
 
-Closed versions never change, so they are stored apart from the open ones. A job reads and rewrites
-only the open versions, and one commit swaps them, so a stop leaves the earlier history in place.
+A snapshot writes only the versions that it closes and opens, as an upsert. Once several have piled
+up they are folded in, and the closed versions, which never change, are set apart from the open ones
+for good. Every job takes effect with one commit, so a stop leaves the earlier history in place.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.changes import differs
 from jobledger.functions.times import as_utc, moment, parse_time
+from jobledger.operators.joins import lookup_join
 from jobledger.plans import history as chains
 from jobledger.plans.postings import deduplicate, identified, is_open, stamped
 from jobledger.plans.versions import DROPPED, chain_repairs
 from jobledger.scratch import materialize
 from jobledger.storage import Part, Table, Warehouse
+from jobledger.storage.table import MAX_CHANGE_PARTS
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +51,7 @@ def unsettled_versions(history: Table) -> DataFrame:
 
 
 def open_parts(history: Table) -> list[Part] | None:
-    """The parts that hold just the open versions, or None while attached files still mix them."""
+    """The parts of only open versions, or None if upserts or attached files mix them."""
     parts = _unsettled(history)
     return parts if all(part.label == _OPEN for part in parts) else None
 
@@ -65,52 +69,77 @@ def _marked_time(history: Table, name: str) -> datetime | None:
     return text and datetime.fromisoformat(text)
 
 
-def _still_listed(history: Table, rows: DataFrame) -> DataFrame:
-    """Leave out captures from before the last expiry, which would reopen what it closed."""
-    since = _marked_time(history, _LISTED_SINCE)
-    return rows.where(F.col("loaded_at") >= moment(since)) if since else rows
+def _without_expired(history: Table, rows: DataFrame) -> DataFrame:
+    """Leave out the captures of expired postings that the expiry had already seen and let lapse."""
+    expired = [part for part in history.head.parts if part.label == _EXPIRED]
+    if not expired:
+        return rows
+    since = moment(_marked_time(history, _LISTED_SINCE))
+    is_recent = F.coalesce(F.col("loaded_at") >= since, F.lit(False))
+    others = lookup_join(rows.where(~is_recent), history.read(expired), ["posting_id"], "left_anti")
+    return rows.where(is_recent).unionByName(others)
+
+
+def _reached(history: Table) -> datetime | None:
+    """The time of the last snapshot; for attached files, the start of their newest version."""
+    marked = _marked_time(history, _LAST_RUN)
+    if marked or not history.head.parts:
+        return marked
+    return history.read().agg(F.max(chains.START)).first()[0]
 
 
 def _attach(history: Table, chain: DataFrame, through: datetime, **marks) -> None:
-    stored = history.count()
-    if stored:
-        versions = chains.advance(unsettled_versions(history), chain)
+    marks[_LAST_RUN] = through.isoformat()
+    if not any(part.rows for part in history.head.parts):
+        _rewrite(history, chains.as_versions(chain), **marks)
     else:
-        versions = chains.as_versions(chain)
-    _rewrite(history, versions, **marks, **{_LAST_RUN: through.isoformat()})
-    log.info("opened %d versions through %s", history.count() - stored, through)
+        changes = history.write_changes(chains.advance(unsettled_versions(history), chain))
+        if history.outstanding_changes < MAX_CHANGE_PARTS:
+            history.add(changes, **marks)
+        else:
+            _rewrite(history, history.read([*_unsettled(history), changes]), **marks)
+    log.info("advanced the history through %s", through)
 
 
-def take_snapshot(warehouse: Warehouse, postings: DataFrame, run_time: datetime) -> Table:
+def take_snapshot(
+    warehouse: Warehouse,
+    postings: DataFrame,
+    run_time: datetime,
+    keep_expired: bool = False,
+    trust_time: bool = False,
+) -> Table:
     """Advance the history, creating it if need be, to the deduplicated `postings` at `run_time`.
 
-    Repeating the last run does nothing. An earlier time is refused, as it would tangle the chains.
+    Repeating the last run does nothing. An earlier time is refused, as it would tangle the chains;
+    with `trust_time`, attached files are not searched for later versions. A posting that expired
+    opens again like any other, or with `keep_expired` only once it has been captured again.
     """
     history, run_time = warehouse.history(), as_utc(run_time)
-    last = _marked_time(history, _LAST_RUN)
+    last = _marked_time(history, _LAST_RUN) if trust_time else _reached(history)
     if last and run_time < last:
         raise ValueError(f"the history already reaches {last}, which is after {run_time}")
     if run_time != last:
-        chain = chains.snapshot_chain(_still_listed(history, postings), run_time)
-        _attach(history, chain, run_time)
+        listed = _without_expired(history, postings) if keep_expired else postings
+        _attach(history, chains.snapshot_chain(listed, run_time), run_time)
     return history
 
 
-def catch_up(warehouse: Warehouse, captures: DataFrame, **marks) -> Table:
+def catch_up(
+    warehouse: Warehouse, captures: DataFrame, keep_expired: bool = False, **marks
+) -> Table:
     """Apply every load that came after the history's newest version, each at its own time.
 
     The result is that of one snapshot per missed load, but the captures are read only once.
     """
     history = warehouse.history()
-    reached = _marked_time(history, _LAST_RUN)
-    if reached is None and history.count():
-        reached = history.read().agg(F.max(chains.START)).first()[0]
+    reached = _reached(history)
     missed = captures.where(F.col("loaded_at") > moment(reached)) if reached else captures
     first, last = missed.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if first is None:
         return history.create()
 
-    usable = _still_listed(history, stamped(identified(captures)))
+    usable = stamped(identified(captures))
+    usable = _without_expired(history, usable) if keep_expired else usable
     if first == last:
         chain = chains.snapshot_chain(deduplicate(usable), last)
     else:
@@ -120,7 +149,7 @@ def catch_up(warehouse: Warehouse, captures: DataFrame, **marks) -> Table:
     return history
 
 
-def follow_raw_table(warehouse: Warehouse) -> Table:
+def follow_raw_table(warehouse: Warehouse, keep_expired: bool = False) -> Table:
     """`catch_up` with the raw table, reading only the parts that it gained since the last call.
 
     A run that was loaded late may be older than what the history shows, so then all parts are read.
@@ -132,7 +161,7 @@ def follow_raw_table(warehouse: Warehouse) -> Table:
         gained = raw.read(raw.head.parts[paths.index(followed) + 1 :])
         if gained.where(F.col("loaded_at") <= moment(_marked_time(history, _LAST_RUN))).isEmpty():
             captures = gained
-    return catch_up(warehouse, captures, **{_FOLLOWED: paths[-1] if paths else None})
+    return catch_up(warehouse, captures, keep_expired, **{_FOLLOWED: paths[-1] if paths else None})
 
 
 def expire_unseen(
@@ -143,8 +172,8 @@ def expire_unseen(
 ) -> DataFrame:
     """Close the open versions of postings that were not captured within `grace` of the last load.
 
-    Later snapshots reopen such a posting only when it is captured again. Returns the whole history,
-    with `expired` marking the versions that this call closed.
+    Later snapshots need `keep_expired` to leave them closed while the raw table still holds their
+    old captures. Returns the whole history, with `expired` marking the versions closed now.
     """
     history = warehouse.history()
     last_load = captures.agg(F.max("loaded_at")).first()[0]
@@ -154,29 +183,41 @@ def expire_unseen(
     marks = {_LISTED_SINCE: since and since.isoformat()}
     parts = _rewrite(history, flagged.withColumn(chains.END, end), **marks)
 
-    closed_now = [part for part in parts if part.label == _EXPIRED]
-    others = [part for part in history.head.parts if part not in closed_now]
+    return _flagged(history, [part for part in parts if part.label == _EXPIRED])
+
+
+def _flagged(history: Table, expired: list[Part]) -> DataFrame:
+    """All versions, with `expired` true for those of the given parts."""
+    others = [part for part in history.head.parts if part not in expired]
     return (
-        history.read(closed_now)
-        .withColumn("expired", F.lit(True))
-        .unionByName(history.read(others).withColumn("expired", F.lit(False)))
+        history.read(expired)
+        .withColumn(_EXPIRED, F.lit(True))
+        .unionByName(history.read(others).withColumn(_EXPIRED, F.lit(False)))
     )
 
 
+def revise_history(history: Table, revised: Callable[[DataFrame], DataFrame], **marks) -> None:
+    """Rewrite all versions, closed ones too. `revised` must pass on the columns that it gets."""
+    expired = [part for part in history.head.parts if part.label == _EXPIRED]
+    cases = {_EXPIRED: F.col(_EXPIRED) & ~is_open()} | _by_state()
+    history.commit(history.write_split(revised(_flagged(history, expired)), cases), **marks)
+
+
 def repair_chains(warehouse: Warehouse) -> DataFrame:
     """Rewrite the history without overlaps and empty intervals, and return the logged repairs."""
     history = warehouse.history()
     repairs = warehouse.table(REPAIRS, chain_repairs(history.read([])).schema)
     found = repairs.write(chain_repairs(history.read()))
-    if found.rows:
-        fixes = repairs.read([found]).select("dbt_scd_id", "repair", "repaired_valid_to")
-        repaired = (
-            history.read()
-            .join(fixes, "dbt_scd_id", "left")
+    fixes = repairs.read([found]).select("dbt_scd_id", "repair", "repaired_valid_to")
+
+    def repaired(versions: DataFrame) -> DataFrame:
+        return (
+            versions.join(fixes, "dbt_scd_id", "left")
             .where(differs(F.col("repair"), F.lit(DROPPED)))
             .withColumn(chains.END, F.coalesce("repaired_valid_to", chains.END))
         )
-        parts = history.write_split(repaired, _by_state())
+
+    if found.rows:
         repairs.add(found)
-        history.commit(parts)
+        revise_history(history, repaired)
     return repairs.read([found])

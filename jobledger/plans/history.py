@@ -2,7 +2,7 @@
 
 A *chain* is the versions that some captures call for: postings with `dbt_valid_from`,
 `dbt_valid_to` and a `version_number` that counts from 1. A snapshot is a chain of one version per
-posting; a backlog of runs gives longer ones. `advance` attaches any chain to a stored history.
+posting; a backlog of runs gives longer ones. `advance` fits any chain to a stored history.
 """
 
 from datetime import datetime
@@ -66,7 +66,7 @@ def as_versions(chain: DataFrame) -> DataFrame:
 
 
 def advance(history: DataFrame, chain: DataFrame) -> DataFrame:
-    """The history after a typed chain has been attached to it.
+    """The versions that close or open when a typed chain is attached to the history.
 
     An open version that equals its posting's first new version stands in for it and keeps its own
     untracked values. Any other open version of that posting closes where the chain starts.
@@ -80,15 +80,14 @@ def advance(history: DataFrame, chain: DataFrame) -> DataFrame:
         F.col(START).alias("_starts"),
         F.col(END).alias("_ends"),
     )
-    is_live = is_open() & F.col("posting_id").isNotNull()
-    live = history.where(is_live)
+    live = identified(history).where(is_open())
     end = F.when(tracked_state() == F.col("_state"), F.col("_ends")).otherwise(F.col("_starts"))
-    reviewed = lookup_join(live, incoming, ["posting_id"]).withColumn(END, end)
+    reviewed = lookup_join(live, incoming, ["posting_id"], "inner").withColumn(END, end)
 
     held = live.select("posting_id", tracked_state().alias("_state")).distinct()
     covered = incoming.join(held, ["posting_id", "_state"], "left_semi")
     opened = firsts.join(covered, "posting_id", "left_anti").unionByName(chain.where(~is_first))
-    return stack([history.where(~is_live), reviewed, as_versions(opened)]).select(*VERSION_COLUMNS)
+    return stack([reviewed.where(~is_open()), as_versions(opened)]).select(*VERSION_COLUMNS)
 
 
 def flag_unseen(history: DataFrame, captures: DataFrame, since: datetime | None) -> DataFrame:

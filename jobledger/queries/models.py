@@ -95,7 +95,7 @@ def warehouse_build(
 ) -> DataFrame:
     """The fact table after a full build, snapshot included."""
     warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES, VERSIONS)
-    build.build(warehouse, run_time)
+    build.build(warehouse, run_time, trust_time=True)
     return warehouse.read(build.FACTS)
 
 

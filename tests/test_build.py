@@ -2,6 +2,7 @@
 
 import csv
 import json
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from jobledger.jobs import build, exports, incremental
 from jobledger.jobs import checks as check_jobs
 from jobledger.plans import marts, postings
 from jobledger.sources import dataset
+from jobledger.storage import Table
 from tests.support import Stopped, assert_same_rows, at, captures, failing_commits, tuples
 
 RUN_TIME = at("2026-11-01")
@@ -142,3 +144,15 @@ def test_the_refreshed_dimension_equals_a_rebuild_even_after_a_stop(warehouse, r
         warehouse.read(incremental.COMPANIES),
         marts.company_dimension(postings.latest_captures(raw)),
     )
+
+
+def test_folding_in_new_parts_equals_deduplicating_everything(spark, warehouse, messy_dir):
+    everything = dataset.Dataset(spark, messy_dir).captures
+    for day in (1, 2, 3):
+        warehouse.raw().append(everything.where(f"pmod(hash(*), 3) = {day - 1}"))
+        with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+            build.build(warehouse, at(f"2026-11-0{day}"))
+        raw, calls = warehouse.raw(), [call.args for call in read.call_args_list]
+        parts_read = {part for call in calls if call[0].folder == raw.folder for part in call[1]}
+        assert parts_read == {raw.head.parts[-1]}
+    assert_same_rows(warehouse.read(build.DEDUPLICATED), postings.deduplicate(everything))

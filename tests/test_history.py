@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta, timezone
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,16 +44,24 @@ def test_only_tracked_changes_open_versions(spark, warehouse):
     assert as_of(history, T1 - timedelta(microseconds=1)).isEmpty()
 
 
-def test_closed_versions_are_never_rewritten(spark, warehouse):
-    snapshot(spark, warehouse, T1, a={"description": "one"})
-    (closed,) = [
-        p
-        for p in snapshot(spark, warehouse, T2, a={"description": "two"}).head.parts
-        if p.label == "closed"
-    ]
-    history = snapshot(spark, warehouse, T3, a={"description": "three"})
-    assert closed in history.head.parts
-    assert snapshots.unsettled_versions(history).count() == 1
+def test_an_edit_writes_two_rows_and_folding_sets_closed_versions_apart(spark, warehouse):
+    others = {f"other {number}": {} for number in range(20)}
+    first = snapshot(spark, warehouse, T1, a={"description": "one"}, **others).head.parts
+    history = snapshot(spark, warehouse, T2, a={"description": "two"}, **others)
+    assert history.head.parts[:-1] == first and history.head.parts[-1].rows == 2
+
+    with mock.patch.object(snapshots, "MAX_CHANGE_PARTS", 0):
+        history = snapshot(spark, warehouse, T3, a={"description": "three"}, **others)
+        (closed,) = [part for part in history.head.parts if part.label == "closed"]
+        history = snapshot(spark, warehouse, at("2026-08-04"), a={"description": "four"})
+    assert closed in history.head.parts and history.count() == 24
+    assert snapshots.unsettled_versions(history).count() == 21
+
+
+def test_an_attached_history_refuses_an_earlier_run(spark, messy_dir):
+    warehouse = warehouse_with(dataset.Dataset(spark, messy_dir), dataset.VERSIONS)
+    with pytest.raises(ValueError, match="already reaches"):
+        snapshot(spark, warehouse, min(messy.SNAPSHOTS), a={})
 
 
 def test_runs_cannot_repeat_go_back_or_half_finish(spark, warehouse):
@@ -111,7 +120,7 @@ def test_a_repaired_history_has_no_overlaps_left(spark, messy_dir):
     assert snapshots.repair_chains(warehouse).isEmpty() and warehouse.history().head == history.head
 
 
-def test_an_expired_posting_reopens_only_when_it_is_captured_again(spark, warehouse):
+def test_only_expired_postings_are_held_back_and_only_on_request(spark, warehouse):
     def load(day, *ids):
         warehouse.raw().append(
             captures(spark, *[{"posting_id": i, "loaded_at": at(day)} for i in ids])
@@ -122,12 +131,17 @@ def test_an_expired_posting_reopens_only_when_it_is_captured_again(spark, wareho
     snapshots.follow_raw_table(warehouse)
     snapshots.expire_unseen(warehouse, warehouse.raw().read(), at("2026-10-01"))
     load("2026-10-02", "back")
-    history = snapshots.take_snapshot(
-        warehouse, deduplicate(warehouse.raw().read()), at("2026-10-03")
-    )
-    assert tuples(
-        history.read().where("dbt_valid_to IS NULL"), "posting_id"
-    ) == [("back",), ("stays",)]
+    load("2026-07-01", "old but never seen")
+    warehouse.raw().append(captures(spark, {"posting_id": "unstamped", "loaded_at": None}))
+
+    def open_after(day, **options):
+        latest = deduplicate(warehouse.raw().read())
+        history = snapshots.take_snapshot(warehouse, latest, at(day), **options).read()
+        return {id_ for (id_,) in tuples(history.where("dbt_valid_to IS NULL"), "posting_id")}
+
+    listed = {"back", "stays", "old but never seen", "unstamped"}
+    assert open_after("2026-10-03", keep_expired=True) == listed
+    assert open_after("2026-10-04") == listed | {"gone"}
 
 
 def test_following_the_raw_table_is_not_misled_by_a_late_run(spark, warehouse):
