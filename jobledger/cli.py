@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 
 from jobledger import queries, schemas
 from jobledger.functions.times import utc_now
-from jobledger.jobs import build, exports, flows, ingest, snapshots
+from jobledger.jobs import build, exports, flows, ingest, rollback, snapshots
 from jobledger.jobs.checks import quarantine, run_checks
 from jobledger.plans import checks, metrics, postings, versions
 from jobledger.scratch import shared_folder, temporary_results
 from jobledger.session import start_session
 from jobledger.settings import MissingSettings, require
 from jobledger.sources.dataset import stream_landed
-from jobledger.sources.service import DEFAULT_TERMS, LiveService
+from jobledger.sources.service import DEFAULT_TERMS, SearchClient
 from jobledger.storage import Table, Warehouse
 from jobledger.streaming import monitors, pages
 from jobledger.streaming import postings as live_postings
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+_KEEP_EXPIRED = "reopen an expired posting only once it has been captured again"
+
 
 def _alert_on_pay(warehouse: Warehouse, captures: DataFrame, every: str | None) -> Table:
     return monitors.alert_on_pay(warehouse, captures, warehouse.history().read(), every)
@@ -69,11 +71,11 @@ def _ingest(options: Options) -> None:
         credentials = {
             name: os.environ.get(f"JOBLEDGER_{name.upper()}") for name in ("app_id", "app_key")
         }
-        service = LiveService(
+        client = SearchClient(
             options.url, credentials, options.country, connections=options.connections
         )
         terms = options.term or DEFAULT_TERMS
-        audits = flows.fetch_and_ingest(_warehouse(options).spark, settings, service, terms)
+        audits = flows.fetch_and_ingest(_warehouse(options).spark, settings, client, terms)
     else:
         audits = ingest.run_ingest(_warehouse(options).spark, settings)
     for audit in audits:
@@ -90,10 +92,10 @@ def _snapshot(options: Options) -> None:
     """Advance the version history from the raw table."""
     warehouse = _warehouse(options)
     if options.catch_up:
-        history = snapshots.follow_raw_table(warehouse)
+        history = snapshots.follow_raw_table(warehouse, options.keep_expired)
     else:
         latest = postings.deduplicate(warehouse.raw().read())
-        history = snapshots.take_snapshot(warehouse, latest, options.at)
+        history = snapshots.take_snapshot(warehouse, latest, options.at, options.keep_expired)
     print(f"the history has {history.count()} versions")
 
 
@@ -110,6 +112,12 @@ def _repair(options: Options) -> None:
     _emit(snapshots.repair_chains(_warehouse(options)), options)
 
 
+def _withdraw(options: Options) -> None:
+    """Remove one bad load from the raw table and the history, and show what changed."""
+    versions = rollback.withdraw_load(_warehouse(options), options.load)
+    _emit(versions.where("action != 'kept'"), options)
+
+
 def _report(result: build.BuildResult) -> bool:
     for name, rows in result.built.items():
         print(f"{name}: {rows} rows")
@@ -121,10 +129,11 @@ def _report(result: build.BuildResult) -> bool:
 def _build(options: Options) -> bool:
     """Take a snapshot and publish every layer, behind the data checks."""
     warehouse = _warehouse(options)
+    settings = {"strict": options.strict, "keep_expired": options.keep_expired}
     if options.no_checks:
-        return _report(build.build(warehouse, options.at, options.strict))
+        return _report(build.build(warehouse, options.at, **settings))
     valid = quarantine(warehouse)[1] if options.quarantine else None
-    return _report(build.checked_build(warehouse, options.at, valid, options.strict))
+    return _report(build.checked_build(warehouse, options.at, valid, **settings))
 
 
 def _refresh(options: Options) -> bool:
@@ -248,8 +257,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--fetch", action="store_true", help="needs JOBLEDGER_APP_ID and JOBLEDGER_APP_KEY")
     option("--url", default=os.environ.get("JOBLEDGER_URL"), help="may hold {country} and {page}")
     option("--term", action="append", help="a search term; can be repeated")
-    option("--country", default=LiveService.country)
-    option("--connections", type=int, default=LiveService.connections)
+    option("--country", default=SearchClient.country)
+    option("--connections", type=int, default=SearchClient.connections)
 
     option = command("attach", _attach)
     option("table", choices=["raw", "buffer", "history"])
@@ -257,16 +266,19 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("snapshot", _snapshot, clock=True)
     option("--catch-up", action="store_true", help="apply every missed load at its own time")
+    option("--keep-expired", action="store_true", help=_KEEP_EXPIRED)
 
     option = command("expire", _expire, clock=True)
     option("--days", type=float, default=30, help="how long a posting may go unseen")
 
     command("repair", _repair, rows=True)
+    command("withdraw", _withdraw, rows=True)("load", type=datetime.fromisoformat)
 
     option = command("build", _build, clock=True)
     option("--no-checks", action="store_true")
     option("--quarantine", action="store_true", help="set faulty captures aside and build the rest")
     option("--strict", action="store_true", help="fail on an unreadable creation time")
+    option("--keep-expired", action="store_true", help=_KEEP_EXPIRED)
 
     command("refresh", _refresh)
     command("check", _check)

@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobledger.jobs import snapshots
+from jobledger.jobs import rollback, snapshots
 from jobledger.plans import versions
 from jobledger.plans.history import END, START, capture_chain
 from jobledger.plans.postings import deduplicate, identified
+from jobledger.plans.rollback import most_versioned_load
 from jobledger.queries.setting import SNAPSHOT_TIME, warehouse_with
 from jobledger.schemas import TRACKED_COLUMNS
-from jobledger.sources.dataset import VERSIONS, Dataset
+from jobledger.sources.dataset import CAPTURES, VERSIONS, Dataset
 from jobledger.storage import Warehouse
 
 BACKFILLED = "snapshots.backfilled_postings"
@@ -30,7 +31,8 @@ def snapshot_run(
     """The stored history after one more snapshot."""
     data = Dataset(spark, data_dir)
     latest = deduplicate(identified(data.captures))
-    return snapshots.take_snapshot(warehouse_with(data, VERSIONS), latest, run_time).read()
+    warehouse = warehouse_with(data, VERSIONS)
+    return snapshots.take_snapshot(warehouse, latest, run_time, trust_time=True).read()
 
 
 def snapshot_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,13 @@ def snapshot_expire_unseen(
     return history.select("dbt_scd_id", "posting_id", START, END, "expired")
 
 
+def load_rollback(spark: SparkSession, data_dir: str, load: datetime | None = None) -> DataFrame:
+    """What becomes of each version when a load is withdrawn: by default, the one with the most."""
+    data = Dataset(spark, data_dir)
+    load = load or most_versioned_load(data.captures, data.versions)
+    return rollback.withdraw_load(warehouse_with(data, CAPTURES, VERSIONS), load)
+
+
 def versions_as_of(
     spark: SparkSession, data_dir: str, time: datetime = datetime(2026, 8, 15)
 ) -> DataFrame:
