@@ -73,8 +73,9 @@ def latest_covering(
     """Add to each point the latest-starting interval of its key with `start` <= `at` < `end`.
 
     A null `end` is open, and intervals may overlap. The interval's columns are null where none
-    matches. A key with few intervals keeps them in an array that each point searches; a key with
-    many goes through cells.
+    matches. Of intervals that start together the longest wins, and then the greatest. A key with
+    few intervals keeps them in an array that each point searches; a key with many goes through
+    cells, which gives the same answers.
     """
     intervals = narrowed(intervals.where(F.col(key).isNotNull()), points, [key])
     limit = min(_SHORT_TIMELINE, hot_key_rows(intervals))
@@ -93,6 +94,12 @@ def latest_covering(
     return _search_arrays(*few, *columns).unionByName(_search_cells(*many, *columns))
 
 
+def _ranked(intervals: DataFrame, key: str, start: str, end: str) -> Column:
+    """An interval as a struct that is greatest for the one to prefer."""
+    others = [name for name in intervals.columns if name not in (key, start, end)]
+    return F.struct(start, F.isnull(end).alias("_is_open"), end, *others)
+
+
 def _search_arrays(
     points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str
 ) -> DataFrame:
@@ -102,14 +109,13 @@ def _search_arrays(
         ends_later = interval[end].isNull() | (interval[end] > F.col(at))
         return (interval[start] <= F.col(at)) & ends_later
 
-    others = [name for name in intervals.columns if name not in (key, start)]
-    timelines = intervals.groupBy(key).agg(
-        F.collect_list(F.struct(start, *others)).alias("_timeline")
-    )
+    ranked = _ranked(intervals, key, start, end)
+    timelines = intervals.groupBy(key).agg(F.collect_list(ranked).alias("_timeline"))
     return (
         lookup_join(points, timelines, [key])
         .withColumn("_match", F.array_max(F.filter("_timeline", covers)))
         .select(*points.columns, "_match.*")
+        .drop("_is_open")
     )
 
 
@@ -134,5 +140,5 @@ def _search_cells(
     promising = KeyFilter(best, cell).narrow(probes)
     starts = lookup_join(promising, best, cell, "inner").groupBy(key, at).agg(latest)
     dated = lookup_join(points, materialize(starts, "starts"), [key, at])
-    longest = first_per_key(intervals, [key, start], [F.desc_nulls_first(end), *intervals.columns])
+    longest = first_per_key(intervals, [key, start], [_ranked(intervals, key, start, end).desc()])
     return lookup_join(materialize(dated, "dated"), longest, [key, start])

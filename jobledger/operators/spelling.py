@@ -1,37 +1,50 @@
 """Finding misspellings among many names without comparing them in pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.operators.components import connected_components
 from jobledger.operators.joins import lookup_join
-from jobledger.operators.sizing import spread
-
-# Shorter names that are one letter apart are too often different names.
-SHORTEST_NAME = 8
+from jobledger.scratch import materialize
 
 # A misspelling is at least this many times rarer than the name it stands for.
 RARITY = 4
 
+# Short names that are one letter apart are more often different names. Each character that a name
+# lacks to this length asks for `RARITY` once more.
+TELLING_LENGTH = 8
+
 
-def _patterns(name: Column, digits: Column) -> Column:
-    """Hashes that two names share exactly when one typing error turns one into the other.
+def _patterns(names: DataFrame) -> DataFrame:
+    """Per `id`, hashes that two names share exactly when one typing error makes one the other.
 
     They are the name with a wildcard in place of a character or between two, and with two adjacent
-    characters sorted. The name's digits are part of each, since a different number is no error.
+    characters sorted. The text before and after the place is hashed by running XORs, counted from
+    either end, so the work is linear in a name's length. The name's digits are part of every
+    pattern, since a different number is no error.
     """
+    here, digits = F.col("character"), F.xxhash64(F.regexp_replace("name", r"\D", ""))
+    spelt = F.array_append(F.regexp_extract_all("name", F.lit("(?s)."), 0), "")
+    characters = names.withColumn("digits", digits).select(
+        "id", "weight", "digits", F.posexplode(spelt).alias("place", "character")
+    )
+    forward = Window.partitionBy("id").orderBy("place")
+    backward = Window.partitionBy("id").orderBy(F.desc("place"))
+    numbered = characters.withColumn("from_end", F.row_number().over(backward))
 
-    def at(index: Column) -> Column:
-        head = F.left(name, index - 1)
-        here, after = F.substr(name, index, F.lit(1)), F.substr(name, index + 1, F.lit(1))
-        pair = [F.least(here, after), F.greatest(here, after)]
-        return F.array(
-            F.xxhash64(digits, head, F.substr(name, index + 1)),
-            F.xxhash64(digits, head, F.substr(name, index)),
-            F.xxhash64(digits, head, *pair, F.substr(name, index + 2)),
-        )
+    def running(position: str, order: Window, last: int) -> Column:
+        earlier = order.rowsBetween(Window.unboundedPreceding, last)
+        return F.coalesce(F.bit_xor(F.xxhash64(here, position)).over(earlier), F.lit(0))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(name) + 1), at))
+    head, after = running("place", forward, -1), F.lag(here).over(backward)
+    pair = [F.least(here, after), F.greatest(here, after)]
+    patterns = F.array(
+        F.xxhash64("digits", head, running("from_end", backward, -1)),
+        F.xxhash64("digits", head, running("from_end", backward, 0)),
+        F.xxhash64("digits", head, *pair, running("from_end", backward, -2)),
+    )
+    described = numbered.select("id", "weight", patterns.alias("patterns"))
+    return described.select("id", "weight", F.explode("patterns").alias("pattern"))
 
 
 def correct_spelling(names: DataFrame) -> DataFrame:
@@ -40,27 +53,25 @@ def correct_spelling(names: DataFrame) -> DataFrame:
     A name is misspelt if a far heavier one is a single typing error away. Each pattern keeps only
     its heaviest name, which is all that a name needs to find its heaviest neighbour.
     """
-    standing = F.struct((-F.col("weight")).alias("lightness"), "name")
-    patterns = (
-        spread(names.where(F.length("name") >= SHORTEST_NAME))
-        .withColumn("digits", F.regexp_replace("name", r"\D", ""))
-        .select(
-            "name", "weight", F.explode(_patterns(F.col("name"), F.col("digits"))).alias("pattern")
-        )
-    )
+    names = materialize(names.where(F.length("name") > 0), "names")
+    names = names.withColumn("id", F.xxhash64("name"))
+    patterns = materialize(_patterns(names), "patterns")
     heaviest = (
         patterns.groupBy("pattern")
-        .agg(F.min(standing).alias("best"), F.min("weight").alias("lightest"))
-        .where(-F.col("best.lightness") >= RARITY * F.col("lightest"))
+        .agg(F.max(F.struct("weight", "id")).alias("best"), F.min("weight").alias("lightest"))
+        .where(F.col("best.weight") >= RARITY * F.col("lightest"))
     )
     # A pattern holds one name per character of the alphabet at most, so this join has no hot key.
-    neighbours = (
-        patterns.join(heaviest, "pattern")
-        .groupBy("name", "weight")
-        .agg(F.min("best").alias("best"))
-        .where(-F.col("best.lightness") >= RARITY * F.greatest("weight", F.lit(1)))
+    neighbours = patterns.join(heaviest, "pattern").groupBy("id").agg(F.max("best").alias("best"))
+    standing = F.struct((-F.col("weight")).alias("lightness"), "name")
+    rarity = RARITY * F.greatest(TELLING_LENGTH + 1 - F.length("name"), F.lit(1))
+    suspects = (
+        names.join(neighbours, "id")
+        .where(F.col("best.weight") >= rarity * F.greatest("weight", F.lit(1)))
+        .select(standing.alias("own"), "best.id")
     )
-    groups = connected_components(neighbours.select(standing.alias("own"), "best"))
+    links = suspects.join(names.select("id", standing.alias("best")), "id").drop("id")
+    groups = connected_components(links)
     return groups.select(F.col("node.name").alias("name"), F.col("root.name").alias("corrected"))
 
 

@@ -5,13 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobledger.functions.times import MICROS_PER_HOUR, epoch_micros
 from jobledger.operators.joins import find_hot_keys, hot_key_rows
+from jobledger.scratch import materialize
 
 _SLICE = "_slice"
 
-# A hot key gets at least this many slices for as many rows as it takes to be hot.
+# A slice holds this many times fewer rows than make a key hot, but no fewer than the second number.
 _SLICES_PER_HOT_SHARE = 10
+_LEAST_SLICE_ROWS = 500
 
 
 def along_timelines(
@@ -30,17 +31,14 @@ def along_timelines(
 
 
 def _sliced(hot_rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Number the slices of each hot key: hours, or less if its rows lie in a short span."""
-    micros = epoch_micros(F.col(time))
-    slices = F.ceil(F.count("*") * _SLICES_PER_HOT_SHARE / hot_key_rows(hot_rows))
-    even_width = F.ceil((F.max(micros) - F.min(micros) + 1) / slices)
-    widths = hot_rows.groupBy(key).agg(F.least(even_width, F.lit(MICROS_PER_HOUR)).alias("_width"))
-    # One width per hot key, and the number of those is bounded.
-    return (
-        hot_rows.join(F.broadcast(widths), key)
-        .withColumn(_SLICE, F.call_function("div", micros, F.col("_width")))
-        .drop("_width")
-    )
+    """Number slices that hold about equally many rows, however bursty the times are.
+
+    They are the partitions of a range shuffle, and are stored so that every reader sees the same.
+    """
+    slice_rows = max(hot_key_rows(hot_rows) // _SLICES_PER_HOT_SHARE, _LEAST_SLICE_ROWS)
+    usual = int(hot_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = hot_rows.repartitionByRange(max(usual, hot_rows.count() // slice_rows), key, time)
+    return materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
 def with_neighbours(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -239,7 +239,7 @@ def test_spelling_corrects_one_typing_error_of_a_far_commoner_name(spark):
         "studio 5400": 50,
         "studio 5401": 1,
         "acme": 50,
-        "acne": 1,
+        "acne": 3,
     }
     names = frame(
         spark, "name string, weight long", [{"name": n, "weight": w} for n, w in weights.items()]
@@ -286,3 +286,23 @@ def test_intervals_that_start_together_give_one_answer(spark):
         *["k", "t", "since", "until"],
     )
     assert tuples(found, "until") == [(at("2026-08-10"),)]
+
+
+@pytest.mark.parametrize("old_versions", [0, 300])
+def test_intervals_that_start_together_are_chosen_alike_by_both_routes(spark, old_versions):
+    start, hour = datetime(2026, 8, 1), timedelta(hours=1)
+    tied = [("z", start + 2 * hour), ("a", None), ("b", None)]
+    rows = [{"name": name, "start": start, "end": end} for name, end in tied]
+    rows += [{"start": start - n * hour, "end": start - hour} for n in range(2, old_versions)]
+    schema = "key string, name string, start timestamp_ntz, end timestamp_ntz"
+    intervals = frame(spark, schema, [row | {"key": "k"} for row in rows])
+    points = frame(spark, "key string, at timestamp_ntz", [{"key": "k", "at": start + hour}])
+    found = latest_covering(points, intervals, "key", "at", "start", "end")
+    assert tuples(found, "name") == [("b",)]
+
+
+def test_short_names_need_more_evidence_and_long_ones_take_linear_time(spark):
+    long = "ab" * 100_000
+    weights = {"amazon": 100, "amazn": 1, "nova": 10, "nola": 1, long: 9, f"ba{long[2:]}": 1}
+    names = spark.createDataFrame(list(weights.items()), "name string, weight long")
+    assert set(tuples(correct_spelling(names))) == {("amazn", "amazon"), (f"ba{long[2:]}", long)}
