@@ -6,8 +6,7 @@ recent ones are held out as test rows, so that the estimates can be judged on un
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +15,23 @@ from jobledger.functions.pay import LEAST_YEARLY_PAY, midpoint
 from jobledger.functions.text import squeeze, words
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
-from jobledger.operators.sizing import in_few_tasks, spread
+from jobledger.operators.sizing import spread
 from jobledger.plans.postings import is_open
 from jobledger.scratch import materialize
 
 TRAIN, TEST, FILL = "train", "test", "fill"
 
-# Words are hashed into a fixed number of features, so the models don't grow with the data.
+# Words are hashed into a fixed number of features, so the pay model doesn't grow with the data.
 _PAY_FEATURES = 2**10
-_CATEGORY_FEATURES = 2**14
 
-# The classifier has a weight per label and feature. Many labels get fewer features each.
-_MAX_WEIGHTS = 2**24
-_FEWEST_FEATURES = 2**8
+# A word speaks for a category that has this share of its uses, so for twenty at most, and only as
+# far as it makes the category more than this many times as likely.
+_LEAST_SHARE = 0.05
+_LEAST_LIFT = 1.5
 
 _PAY_FACTORS = ("company", "location")
 
-# A company or place counts as having this many more postings at the expected pay.
+# A company, place or word counts as having this many more postings that are just as expected.
 _SHRINKAGE = 3
 
 # A posting moves its company or place by at most this, in log pay, which tames typing errors.
@@ -118,28 +117,55 @@ def _add_effect(rows: DataFrame, factor: str, keys_from: DataFrame) -> DataFrame
 
 
 def suggest_categories(history: DataFrame, test_from: datetime) -> DataFrame:
-    """A `predicted_category` for every open version, by naive Bayes on title and description."""
+    """A `predicted_category` for every open version, from the words of its title and description.
+
+    Each word votes for the categories that it makes more likely, by the log of that factor, as in
+    naive Bayes. The votes are a table that is joined, so there can be any number of categories and
+    words. Without any vote the commonest category is suggested.
+    """
     is_missing = F.coalesce("category", F.lit("")) == ""
     rows = history.where(is_open()).select("*", _row_use(is_missing, test_from))
-    is_train = F.col("row_use") == TRAIN
     shown = ["dbt_scd_id", "posting_id", "row_use", "category"]
-    labels = _labels(rows.where(is_train))
-    if not labels:
-        return rows.select(*shown, F.lit(None).cast("string").alias("predicted_category"))
-
-    terms = F.concat(_tagged("title"), words(F.col("description")))
-    encoded = _hashed(spread(rows), terms, min(_CATEGORY_FEATURES, _MAX_WEIGHTS // len(labels)))
-    numbering = StringIndexerModel.from_labels(labels, "category", "label")
-    classifier = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
-    model = classifier.fit(in_few_tasks(numbering.transform(encoded.where(is_train))))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    return naming.transform(model.transform(encoded)).select(*shown, "predicted_category")
-
-
-def _labels(examples: DataFrame) -> list[str]:
-    """All distinct categories, which become part of the model."""
-    most = _MAX_WEIGHTS // _FEWEST_FEATURES
-    found = examples.select("category").distinct().orderBy("category").limit(most + 1).collect()
-    if len(found) > most:
-        raise ValueError(f"over {most} distinct categories are too many to learn")
-    return [row.category for row in found]
+    terms = F.array_distinct(F.concat(_tagged("title"), words(F.col("description"))))
+    described = spread(rows).select(
+        *shown, terms.alias("terms"), F.monotonically_increasing_id().alias("row")
+    )
+    described = materialize(described, "terms")
+    train = described.where(F.col("row_use") == TRAIN)
+    sizes = materialize(train.groupBy("category").agg(F.count("*").alias("size")), "categories")
+    commonest = sizes.orderBy(F.desc("size"), "category").first()
+
+    mentions = described.select("row", F.explode("terms").alias("term"))
+    winners = (
+        lookup_join(mentions, _votes(train, sizes), ["term"], "inner")
+        .select("row", F.inline("votes"))
+        .groupBy("row", "choice")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("row")
+        .agg(F.max(F.struct("weight", "choice"))["choice"].alias("choice"))
+    )
+    fallback = F.lit(commonest and commonest["category"]).cast("string")
+    suggestion = F.coalesce("choice", fallback).alias("predicted_category")
+    return described.drop("terms").join(winners, "row", "left").select(*shown, suggestion)
+
+
+def _votes(train: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per `term`, its `votes`: each a `choice` of category and a `weight`.
+
+    Weights are whole numbers, so that their sums, and with them any ties, are exact.
+    """
+    uses = train.select("category", F.explode("terms").alias("term")).groupBy("term", "category")
+    uses = materialize(uses.agg(F.count("*").alias("uses")), "term-uses")
+    totals = materialize(uses.groupBy("term").agg(F.sum("uses").alias("total")), "term-totals")
+    frequent = uses.join(totals, "term").where(F.col("uses") >= _LEAST_SHARE * F.col("total"))
+    prior = F.col("size") / F.lit(sizes.agg(F.sum("size")).first()[0] or 1)
+    chance = (F.col("uses") + _SHRINKAGE * prior) / (F.col("total") + _SHRINKAGE)
+    vote = F.struct(F.col("category").alias("choice"), "weight")
+    votes = (
+        frequent.join(sizes, "category")
+        .withColumn("weight", F.floor(1000 * F.log(chance / prior / _LEAST_LIFT)))
+        .where(F.col("weight") > 0)
+        .groupBy("term")
+        .agg(F.collect_list(vote).alias("votes"))
+    )
+    return materialize(votes, "votes")

@@ -1,11 +1,12 @@
 """Roles: what a job title says once seniority, place and terms of employment are taken away."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.pay import LEAST_YEARLY_PAY, midpoint
 from jobledger.functions.text import unaccented, words
 from jobledger.operators.joins import lookup_join
+from jobledger.operators.pick import first_per_key
 from jobledger.operators.ranks import exact_quantiles
 from jobledger.operators.spelling import RARITY, with_corrections
 from jobledger.scratch import materialize
@@ -28,11 +29,19 @@ QUALIFIERS = (
     r"|(?:part|full) time|remote|hybrid|on ?site|contract|temporary|nights"
 )
 
+# Of the words above, those that can also begin the name of a role, or be one on their own.
+ROLE_OPENERS = ("contract", "graduate", "hybrid", "lead", "principal", "remote")
+ROLES_ALONE = ("intern", "trainee", "graduate", "lead", "principal")
+
+# Endings of words for someone who does a job.
+_AGENT_ENDINGS = r"(?:er|or|ist|yst|ant|ent|ian|ect|ive)\z"
+
 # What separates the parts of a title: brackets, commas and the like, or a spaced dash or slash.
 _BREAKS = r"[()\[\],;:|]|\s[-–—/]\s"
 
-# A role is looked for in phrases of two up to this many words.
-_LONGEST_PHRASE = 4
+# Possessive repeats, since ordinary ones overflow Java's stack on very long titles.
+_LEADING = rf"\A(?:(?:{'|'.join(SENIORITIES)}|{QUALIFIERS})(?: |\z))*+"
+_TRAILING = rf"(?: (?:{QUALIFIERS})(?!\S))++\z"
 
 
 def _spelled_out(text: Column) -> Column:
@@ -40,58 +49,104 @@ def _spelled_out(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.coalesce(long_forms[word], word))
 
 
-def _without_qualifiers(part: Column) -> Column:
-    """One part of a title without leading seniority words and without qualifiers at either end."""
-    # Possessive repeats, since ordinary ones overflow Java's stack on very long titles.
-    leading = rf"\A(?:(?:{'|'.join(SENIORITIES)}|{QUALIFIERS})(?: |\z))++"
-    trailing = rf"(?: (?:{QUALIFIERS})(?!\S))++\z"
-    return F.regexp_replace(F.array_join(_spelled_out(part), " "), f"{leading}|{trailing}", "")
-
+def _stems(titles: DataFrame) -> DataFrame:
+    """Per part of a title that is more than qualifiers: its `place`, `stem` and `kept` word.
 
-def _phrases(parts: Column) -> Column:
-    """Every run of two or more words, up to the longest, within one of the title's parts."""
-    # Each matches at the start of every word and captures ahead, so that phrases can overlap.
-    patterns = [rf"(?<!\S)(?=(\S+(?: \S+){{{more}}}))" for more in range(1, _LONGEST_PHRASE)]
+    The word just before the stem is put back if it can open a role's name and the rest is seldom
+    used without it: "Lead Data Engineer" loses it where there are data engineers, but "Lead
+    Generation Specialist" does not.
+    """
+    pieces = F.split("plain", _BREAKS)
+    spelt = F.transform(pieces, lambda piece: F.array_join(_spelled_out(piece), " "))
+    modifiers = F.trim(F.regexp_extract("part", _LEADING, 0))
+    opener = F.substring_index("modifiers", " ", -1)
+    parts = (
+        titles.select("title", "postings", F.posexplode(spelt).alias("place", "part"))
+        .withColumn("modifiers", modifiers)
+        .withColumn("core", F.regexp_replace(F.regexp_replace("part", _LEADING, ""), _TRAILING, ""))
+        .withColumn("opener", F.when(opener.isin(*ROLE_OPENERS), opener).otherwise(""))
+        .where(F.col("core") != "")
+    )
+    parts = materialize(parts.drop("part", "modifiers"), "title-parts")
+    uses = parts.groupBy("core", "opener").agg(F.sum("postings").alias("uses"))
+    # A core has one row here per opener, and one for none.
+    others = F.sum("uses").over(Window.partitionBy("core")) - F.col("uses")
+    belongs = (F.col("opener") != "") & (RARITY * others < F.col("uses"))
+    verdicts = materialize(uses.select("core", "opener", belongs.alias("belongs")), "openers")
+    kept = F.when(F.col("belongs"), F.col("opener"))
+    stem = F.concat_ws(" ", kept, "core").alias("stem")
+    judged = lookup_join(parts, verdicts, ["core", "opener"], "inner")
+    return judged.select("title", "postings", "place", kept.alias("kept"), stem)
+
+
+def _main_stems(stems: DataFrame) -> DataFrame:
+    """Per title, the part most often a title alone, else one naming a person, else the first."""
+    is_alone = F.count("*").over(Window.partitionBy("title")) == 1
+    alone = stems.withColumn("alone", is_alone).where("alone").groupBy("stem")
+    support = materialize(alone.agg(F.sum("postings").alias("support")), "stem-support")
+    order = [F.desc_nulls_last("support"), F.col("stem").rlike(_AGENT_ENDINGS).desc(), "place"]
+    return first_per_key(lookup_join(stems, support, ["stem"]), ["title"], order).drop("support")
+
+
+def _inner_roles(stems: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per title, the best-supported role of two or more words that one of its parts holds.
+
+    A pair of words says how long the roles are that begin with it, and only those phrases are
+    looked up. So roles of any length are found without listing all phrases.
+    """
+    opening, size = F.substring_index("corrected", " ", 2), F.array_size(F.split("corrected", " "))
+    lengths = roles.where((F.col("support") >= RARITY) & (size > 1)).groupBy(opening.alias("pair"))
+    lengths = materialize(lengths.agg(F.collect_set(size).alias("lengths")), "role-lengths")
+    spelt = stems.select("title", F.xxhash64("title", "place").alias("part"), "stem")
+    pairs = F.regexp_extract_all("stem", F.lit(r"(?<!\S)(?=(\S+ \S+))"), 1)
+    starts = spelt.select("part", F.posexplode(pairs).alias("start", "pair"))
+    spans = (
+        lookup_join(starts, lengths, ["pair"], "inner")
+        .select("part", "start", F.explode("lengths").alias("length"))
+        .groupBy("part")
+        .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    )
 
-    def of_part(part: Column) -> Column:
-        return F.concat(*[F.regexp_extract_all(part, F.lit(pattern), 1) for pattern in patterns])
+    def phrases(own: Column) -> Column:
+        return F.transform("spans", lambda at: F.slice(own, at["start"] + 1, at["length"]))
 
-    return F.array_distinct(F.flatten(F.transform(parts, of_part)))
+    found = F.array_distinct(F.transform(F.array(F.split("stem", " ")), phrases)[0])
+    mentions = spelt.join(spans, "part").select("title", F.explode(found).alias("phrase"))
+    mentions = mentions.select("title", F.array_join("phrase", " ").alias("corrected"))
+    return (
+        lookup_join(materialize(mentions, "mentions"), roles, ["corrected"], "inner")
+        .groupBy("title")
+        .agg(F.max(F.struct("support", "corrected")).alias("inner"))
+    )
 
 
 def title_roles(postings: DataFrame) -> DataFrame:
     """Per distinct title: its `role`, its `seniority` and its number of `postings`.
 
-    A title's stem is its first part that is more than qualifiers. Misspelt stems are corrected. If
-    the title holds another stem that is far more common, as "Data Engineer Python" does, that is
-    the role. A title with no stem has a null role.
+    The role is the title's best-supported part, without its qualifiers and misspellings. If the
+    title holds another role that is far more common, as "Data Engineer Python" does, it is that
+    one. A title of nothing but qualifiers has a null role, unless it is a rank such as "Principal".
     """
-    plain, parts = F.col("plain"), F.col("parts")
-    cleaned = F.transform(F.split(plain, _BREAKS), _without_qualifiers)
-    levels = F.array_intersect(F.array(*map(F.lit, SENIORITIES)), _spelled_out(plain))
-    titles = materialize(
-        postings.groupBy("title")
-        .agg(F.count("*").alias("postings"))
-        .withColumn("plain", unaccented(F.col("title")))
-        .withColumn("parts", F.array_remove(cleaned, ""))
-        .withColumns({"stem": F.get(parts, 0), "seniority": F.try_element_at(levels, F.lit(-1))}),
-        "titles",
-    )
-    titles = materialize(with_corrections(titles, "stem", "postings"), "stems")
-    stems = titles.groupBy("corrected").agg(F.sum("postings").alias("support"))
-
-    mentions = titles.select("title", F.explode(_phrases(parts)).alias("corrected"))
-    commonest = (
-        lookup_join(mentions, stems, ["corrected"], "inner")
-        .groupBy("title")
-        .agg(F.max(F.struct("support", "corrected")).alias("inner"))
-    )
+    counted = postings.groupBy("title").agg(F.count("*").alias("postings"))
+    titles = materialize(counted.withColumn("plain", unaccented(F.col("title"))), "titles")
+    stems = materialize(_stems(titles), "stems")
+    main = materialize(_main_stems(stems), "main-stems")
+    main = materialize(with_corrections(main, "stem", "postings"), "corrected-stems")
+    roles = materialize(main.groupBy("corrected").agg(F.sum("postings").alias("support")), "roles")
+
+    levels = F.array_intersect(F.array(*map(F.lit, SENIORITIES)), _spelled_out(F.col("plain")))
+    seniority = F.try_element_at(F.array_except(levels, F.array("kept")), F.lit(-1))
     absorbed = F.col("inner.support") >= RARITY * F.col("support")
-    role = F.when(absorbed, F.col("inner.corrected")).otherwise(F.col("corrected"))
+    role = F.coalesce(
+        F.when(absorbed, F.col("inner.corrected")),
+        "corrected",
+        F.when(seniority.isin(*ROLES_ALONE), seniority),
+    )
+    chosen = lookup_join(main.drop("postings"), roles, ["corrected"])
     return (
-        lookup_join(titles, stems, ["corrected"])
-        .join(commonest, "title", "left")
-        .select("title", F.initcap(role).alias("role"), "seniority", "postings")
+        titles.join(chosen, "title", "left")
+        .join(_inner_roles(stems, roles), "title", "left")
+        .select("title", F.initcap(role).alias("role"), seniority.alias("seniority"), "postings")
     )
 
 

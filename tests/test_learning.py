@@ -218,3 +218,37 @@ def test_grouping_the_sample_loses_no_posting(spark, history):
     named = dataset.Dataset(spark, data_dir).captures.where("trim(company) <> ''")
     resolved = tuples(queries.dim_employers(spark, data_dir), "employer", "posting_count")
     assert len(resolved) < named.select("company").distinct().count()
+
+
+def test_words_that_belong_to_a_role_stay_and_distinct_roles_are_not_merged(spark):
+    common = ["Data Engineer", "Clinical Trial Data Quality Manager", "Nurse"]
+    expected = {
+        "Contract Manager": ("Contract Manager", None),
+        "Senior Contract Manager": ("Contract Manager", "senior"),
+        "Contract Data Engineer": ("Data Engineer", None),
+        "Remote Sensing Analyst": ("Remote Sensing Analyst", None),
+        "Lead Generation Specialist": ("Lead Generation Specialist", None),
+        "Lead Nurse": ("Nurse", "lead"),
+        "Principal": ("Principal", "principal"),
+        "Remote": (None, None),
+        "Remote - US - Data Engineer": ("Data Engineer", None),
+        "Remote - US - Sound Designer": ("Sound Designer", None),
+        "Baker - New York": ("Baker", None),
+        "Banker": ("Banker", None),
+        "Nurse Practitioner": ("Nurse Practitioner", None),
+        "Data Engineering Manager": ("Data Engineering Manager", None),
+        "Global Clinical Trial Data Quality Manager Oncology": (common[1], None),
+        **{title: (title, None) for title in common},
+    }
+    postings = captures(spark, *[{"title": title} for title in [*expected, *common * 5]])
+    found = tuples(roles.title_roles(postings), "title", "role", "seniority")
+    assert {row[0]: row[1:] for row in found} == expected
+
+
+def test_seventy_thousand_categories_are_all_learnt(spark):
+    blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in schemas.VERSION]
+    versions = spark.range(70_000).select("id", *blank)
+    described = {"category": "string(id)", "title": "'Job ' || id", "description": "'same text'"}
+    versions = versions.withColumns({name: F.expr(value) for name, value in described.items()})
+    suggested = imputation.suggest_categories(versions, TEST_FROM)
+    assert suggested.where("predicted_category = category").count() == 70_000
