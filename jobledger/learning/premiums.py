@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.pay import LEAST_YEARLY_PAY, midpoint
-from jobledger.operators.joins import lookup_join
+from jobledger.operators.joins import Presplit, lookup_join
 from jobledger.operators.solver import conjugate_gradients
 from jobledger.scratch import materialize
 
@@ -21,34 +21,31 @@ SHRINKAGE = 5.0
 def pay_premiums(facts: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
     """Per company, its `posting_count` and `pay_factor`; 1.1 means a tenth over the market."""
     cells = _centred_cells(facts)
+    by_category, by_company = Presplit(cells, ["category"]), Presplit(cells, ["company"])
     n, value, effect = F.col("n"), F.col("value"), F.col("effect")
 
-    def with_vector(vector: DataFrame) -> DataFrame:
-        return lookup_join(cells, vector, ["category"], "inner")
-
     def company_effects(rows: DataFrame, residual: Column) -> DataFrame:
-        return rows.groupBy("company").agg(
+        effects = rows.groupBy("company").agg(
             F.sum(n).alias("posting_count"),
             (F.sum(residual) / (F.sum(n) + shrinkage)).alias("effect"),
         )
-
-    def with_effects(rows: DataFrame, residual: Column) -> DataFrame:
-        effects = company_effects(rows, residual)
-        return lookup_join(rows, effects, ["company"], "inner", keys_from=cells)
+        return materialize(effects, "effects")
 
     def multiply(vector: DataFrame) -> DataFrame:
         """What a shift of the categories' levels leaves after the companies absorb their share."""
-        shifted = with_effects(with_vector(vector), n * value)
-        return shifted.groupBy("category").agg(F.sum(n * (value - effect)).alias("value"))
+        shifted = by_company.join(company_effects(by_category.join(vector), n * value))
+        totals = F.sum(n).alias("n"), F.sum(n * effect).alias("taken")
+        left = (n * value - F.col("taken")).alias("value")
+        return shifted.groupBy("category").agg(*totals).join(vector, "category").select("category", left)
 
     own_share = n / (F.col("posting_count") + shrinkage)
     system = (
-        with_effects(cells, F.col("excess"))
+        by_company.join(company_effects(cells, F.col("excess")))
         .groupBy("category")
         .agg(F.sum(n * (1 - own_share)).alias("diagonal"), F.sum(-n * effect).alias("target"))
     )
     shifts = conjugate_gradients(system, "category", multiply)
-    fitted = company_effects(with_vector(shifts), F.col("excess") - n * value)
+    fitted = company_effects(by_category.join(shifts), F.col("excess") - n * value)
     return fitted.select("company", "posting_count", F.exp(effect).alias("pay_factor"))
 
 

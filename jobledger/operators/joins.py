@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobledger.operators.filters import KeyFilter
 from jobledger.operators.sizing import input_bytes
+from jobledger.scratch import materialize
 
 # A key with more rows than this session setting is hot.
 HOT_KEY_SETTING = "spark.jobledger.hotKeyRows"
@@ -103,11 +104,37 @@ def lookup_join(
     return shuffled.unionByName(join_on(frequent.hot(rows), hot_lookup, keys, how, nulls_match))
 
 
+class Presplit:
+    """Stored rows, divided once into hot and cold keys, for a `lookup_join` in every loop pass."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys, self._cold, self._hot = list(keys), rows, None
+        if frequent := find_hot_keys(rows, keys):
+            self._cold = materialize(frequent.cold(rows), "cold-rows")
+            self._hot = materialize(frequent.hot(rows), "hot-rows")
+            self._hot_keys = materialize(self._hot.select(*keys).distinct(), "hot-keys")
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """The inner join with a table of at most one row per key, which is read up to twice."""
+        shuffled = self._cold.join(lookup, self._keys)
+        if self._hot is None:
+            return shuffled
+        hot_lookup = lookup.join(F.broadcast(self._hot_keys), self._keys, "left_semi")
+        return shuffled.unionByName(self._hot.join(F.broadcast(hot_lookup), self._keys))
+
+
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `table` that share a key with `batch`, and maybe others, without a shuffle."""
     return table if is_small(table) else KeyFilter(batch, keys).narrow(table)
 
 
+def matched(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows of `table` that share a key with `batch`. Few others reach the shuffle."""
+    # With the keys stored, both sides come straight from a shuffle and a hot key can be split.
+    wanted = materialize(batch.select(*keys).distinct(), "batch-keys", table.sparkSession)
+    return narrowed(table, wanted, keys).join(wanted, list(keys), "left_semi")
+
+
 def unmatched(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in the much larger `table`. A null key matches nothing.
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from jobledger.scratch import materialize
+from jobledger.scratch import materialize, temporary_results
 
 
 def conjugate_gradients(
@@ -21,19 +21,35 @@ def conjugate_gradients(
     `multiply` maps a vector (`key`, `value`) to its product with `A`, in the same columns. Steps
     are preconditioned by the diagonal, and end when no residual exceeds `tolerance` times it. Each
     is one write, which also takes all the dot products, so only five numbers leave the cluster.
+    What a step has stored, in `multiply` too, is removed once the next one is written.
     """
     residual, diagonal = F.col("residual"), F.col("diagonal")
-    direction, product = F.col("direction"), F.col("product")
-    state = materialize(system, "system").select(
+    start = system.select(
         key,
         diagonal,
         F.lit(0.0).alias("value"),
         F.col("target").alias("residual"),
         (F.col("target") / diagonal).alias("direction"),
     )
-    for _ in range(max_steps):
+    with temporary_results() as steps:
+        state = stored = materialize(start, "system")
+        for _ in range(max_steps):
+            measured, dots = _measured(state, key, multiply)
+            steps.release(stored)
+            if (dots.get("largest") or 0) <= tolerance:
+                return steps.keep(measured).select(key, "value")
+            state, stored = _stepped(measured, dots), measured
+    raise ArithmeticError(f"no convergence in {max_steps} steps")
+
+
+def _measured(
+    state: DataFrame, key: str, multiply: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict]:
+    """The state stored with the `product` of its direction, and the dot products of a step."""
+    residual, diagonal = F.col("residual"), F.col("diagonal")
+    direction, product, totals = F.col("direction"), F.col("product"), Observation()
+    with temporary_results() as working:
         products = multiply(state.select(key, direction.alias("value")))
-        totals = Observation()
         measured = state.join(products.withColumnRenamed("value", "product"), key).observe(
             totals,
             F.max(F.abs(residual / diagonal)).alias("largest"),
@@ -42,20 +58,19 @@ def conjugate_gradients(
             F.sum(product * product / diagonal).alias("stretch"),
             F.sum(direction * product).alias("curvature"),
         )
-        state, dots = materialize(measured, "step"), totals.get
-        if (dots.get("largest") or 0) <= tolerance:
-            return state.select(key, "value")
-
-        length = dots["error"] / dots["curvature"]
-        # The error after this step, expanded into the sums at hand to save a second pass.
-        next_error = dots["error"] - 2 * length * dots["overlap"] + length**2 * dots["stretch"]
-        momentum = max(next_error / dots["error"], 0.0)
-        remaining = residual - length * product
-        state = state.withColumns(
-            {
-                "value": F.col("value") + length * direction,
-                "residual": remaining,
-                "direction": remaining / diagonal + momentum * direction,
-            }
-        ).drop("product")
-    raise ArithmeticError(f"no convergence in {max_steps} steps")
+        return working.keep(materialize(measured, "step")), totals.get
+
+
+def _stepped(measured: DataFrame, dots: dict) -> DataFrame:
+    length, direction = dots["error"] / dots["curvature"], F.col("direction")
+    # The error after this step, expanded into the sums at hand to save a second pass.
+    next_error = dots["error"] - 2 * length * dots["overlap"] + length**2 * dots["stretch"]
+    momentum = max(next_error / dots["error"], 0.0)
+    remaining = F.col("residual") - length * F.col("product")
+    return measured.withColumns(
+        {
+            "value": F.col("value") + length * direction,
+            "residual": remaining,
+            "direction": remaining / F.col("diagonal") + momentum * direction,
+        }
+    ).drop("product")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.pay import has_salary, pay_range, whole
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.ranks import count_ranks
+from jobledger.scratch import materialize
 
 # The day calendar starts on the first date and ends before the second.
 CALENDAR_START = date(2020, 1, 1)
@@ -89,8 +90,10 @@ def against_dimensions(facts: DataFrame, companies: DataFrame, categories: DataF
         "category", F.col("avg_salary_max").alias("category_avg_salary_max")
     )
     own = ["posting_id", "dbt_valid_from", "company", "category", "salary_max"]
-    with_category = lookup_join(facts.select(*own), by_category, ["category"])
-    return lookup_join(with_category, by_company, ["company"], keys_from=facts).select(
+    # Each join reads its inputs more than once, so they are stored and not recomputed.
+    by_company, by_category = (materialize(rows, "dimension") for rows in (by_company, by_category))
+    with_category = materialize(lookup_join(facts.select(*own), by_category, ["category"]), "facts")
+    return lookup_join(with_category, by_company, ["company"]).select(
         *own,
         "company_postings",
         "company_avg_salary_max",

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobledger import schemas
-from jobledger.operators.filters import KeyFilter
-from jobledger.operators.joins import narrowed
+from jobledger.operators.joins import matched
 from jobledger.plans.history import END, START, capture_chain
 from jobledger.plans.loads import daily_spells, merge_spells
 from jobledger.plans.postings import identified, latest_captures, ranked_capture, stamped
@@ -57,9 +56,9 @@ def track_versions(warehouse: Warehouse, captures: DataFrame, every: str | None
         part = log.write(latest_captures(usable, per=[*_ID, "loaded_at"]))
         if not batch.is_in(versions):
             arrived = log.read([part])
-            touched = KeyFilter(arrived, _ID)
-            redone = capture_chain(arrived.unionByName(touched.narrow(log.read())))
-            versions.revise(touched.narrow(versions.read()), redone, **batch.marks)
+            earlier = materialize(matched(log.read(), arrived, _ID), "earlier-captures")
+            redone = capture_chain(arrived.unionByName(earlier))
+            versions.revise(matched(versions.read(), arrived, _ID), redone, **batch.marks)
         log.add(part, **batch.marks)
 
     run_stream(captures, log, apply, every=every)
@@ -75,7 +74,7 @@ def track_spells(warehouse: Warehouse, captures: DataFrame, every: str | None =
 
     def apply(batch: Batch) -> None:
         arrived = materialize(daily_spells(batch.rows), "spells", warehouse.spark)
-        outdated = narrowed(spells.read(), arrived, _ID)
+        outdated = matched(spells.read(), arrived, _ID)
         spells.revise(outdated, merge_spells(arrived.unionByName(outdated)), **batch.marks)
 
     run_stream(captures, spells, apply, every=every)

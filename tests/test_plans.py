@@ -1,9 +1,13 @@
 """The shape of the plans that matter most on large inputs."""
 
+from unittest import mock
+
 import pytest
 
 from jobledger import queries
+from jobledger.operators.joins import Presplit
 from jobledger.plans import checks, history, marts, postings
+from jobledger.sources import pages
 from jobledger.sources.dataset import Dataset
 from tests.support import at, sample_dir
 
@@ -72,3 +76,20 @@ def test_a_snapshot_scans_the_captures_once(data, hot_keys):
 def test_reports_need_neither_python_nor_a_cross_join(spark, data, hot_keys, name):
     text = plan(queries.by_name()[name](spark, data.folder))
     assert not [node for node in ("Python", "Arrow", "Cartesian", "NestedLoop") if node in text]
+
+
+def test_page_bodies_are_never_shuffled(spark, data):
+    with mock.patch.object(pages, "materialize", wraps=pages.materialize) as stored:
+        results = pages.search_results(data.pages)
+    plans = [plan(rows) for rows in [results, *(call.args[0] for call in stored.call_args_list)]]
+    (reads_bodies,) = [text for text in plans if "body#" in text]
+    assert "Exchange" not in reads_bodies
+
+
+def test_presplit_rows_are_scanned_once_per_join(spark, data, hot_keys):
+    rows = data.captures.select("company")
+    lookup = rows.distinct()
+    joined = Presplit(rows, ["company"]).join(lookup)
+    assert joined.count() == rows.dropna().count()
+    assert plan(joined).count("cold-rows") == plan(joined).count("hot-rows") == 1
+    assert plan(joined).count("raw_postings.parquet") <= 2

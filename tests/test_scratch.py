@@ -3,7 +3,8 @@ from unittest import mock
 
 import pytest
 
-from jobledger import scratch
+from jobledger import files, scratch
+from jobledger.operators.components import connected_components
 
 
 def session_with(master, settings):
@@ -41,3 +42,14 @@ def test_only_results_of_a_temporary_block_are_removed(spark):
         passing = folder_of(scratch.materialize(spark.range(3), "test"))
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
+
+
+def test_a_loop_leaves_only_its_result_behind(spark):
+    def stored() -> set[str]:
+        return set(files.matching(spark, f"{scratch.shared_folder(spark)}/links-*"))
+
+    before = stored()
+    with scratch.temporary_results():
+        roots = connected_components(spark.range(40).selectExpr("id", "id + 1 AS next"))
+        assert roots.where("root = 0").count() == 40 and len(stored() - before) == 1
+    assert stored() == before
