@@ -1,10 +1,13 @@
 """Fitting the number of tasks to the input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # By default Spark gives a task no less of a file than this.
 _LEAST_SPLIT_BYTES = 4 << 20
 
+_MERGE_GROUPS = 512
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and local data that `rows` is computed from."""
@@ -22,12 +25,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_few_splits else rows
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read `rows` in about as many tasks as a shuffle has, ahead of an aggregate of large state.
+def merge_group() -> Column:
+    """An extra grouping key that has the scan's tasks merge their sketches in two levels.
 
-    Each task sends such a state to the one that merges them. With a task per file split, their
-    number would grow with the data.
+    Without it, one task would receive a sketch from every file split.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(partitions, 2 * spark.sparkContext.defaultParallelism))
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from jobledger.functions.pay import JUNIOR, MID_LEVEL, SENIOR, has_salary, midpoint
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.ranks import count_ranks, exact_quantiles
-from jobledger.operators.sizing import in_few_tasks
+from jobledger.operators.sizing import merge_group
 from jobledger.plans.metrics import measure, metric_columns
 from jobledger.plans.postings import is_open
 
 PERCENTILES = [10, 25, 50, 75, 90]
 
-# An estimated percentile is off by at most 1/2,000 of its group in rank.
-_PERCENTILE_ACCURACY = 2_000
+# With sketches of this size, a percentile is off by less than 0.2% of its group in rank.
+_SKETCH_SIZE = 2_000
 
 
 def level_mix(facts: DataFrame) -> DataFrame:
@@ -57,21 +57,23 @@ def outliers(history: DataFrame, reach: float = 1.5) -> DataFrame:
 
 def percentile_estimates(facts: DataFrame) -> DataFrame:
     """Estimated pay percentiles per category and level, and per category as level `All`."""
-    shares = [percent / 100 for percent in PERCENTILES]
-    level = F.col("experience_level")
-    return (
-        in_few_tasks(facts)
-        .groupingSets([["category", level], ["category"]], "category", level)
-        .agg(
-            F.count("*").alias("posting_count"),
-            F.percentile_approx(midpoint(), shares, _PERCENTILE_ACCURACY).alias("estimates"),
-        )
-        .select(
-            "category",
-            F.coalesce(level, F.lit("All")).alias("experience_level"),
-            "posting_count",
-            *[F.col("estimates")[i].alias(f"p{percent}") for i, percent in enumerate(PERCENTILES)],
-        )
+    level, sketch = F.col("experience_level"), F.col("sketch")
+    value = F.nanvl(midpoint(), F.lit(float("inf")))
+    partial = facts.groupBy("category", level, merge_group()).agg(
+        F.count("*").alias("rows"), F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch")
+    )
+    merged = partial.groupingSets([["category", level], ["category"]], "category", level).agg(
+        F.sum("rows").alias("posting_count"),
+        F.kll_merge_agg_double(sketch, _SKETCH_SIZE).alias("sketch"),
+    )
+    return merged.select(
+        "category",
+        F.coalesce(level, F.lit("All")).alias("experience_level"),
+        "posting_count",
+        *[
+            F.kll_sketch_get_quantile_double(sketch, F.lit(percent / 100)).alias(f"p{percent}")
+            for percent in PERCENTILES
+        ],
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.operators.sizing import in_few_tasks
+from jobledger.operators.sizing import merge_group
 from jobledger.plans.loads import load_day
 from jobledger.plans.postings import stamped
 
@@ -62,12 +62,14 @@ def dominant_titles(captures: DataFrame, share: float = 0.005) -> DataFrame:
     """
     cut = share * 0.9
     counters = max(_TITLE_COUNTERS, round(50 / share))
-    leaders = F.call_function(
-        "approx_top_k", F.col("title"), F.lit(int(1 / cut) + 1), F.lit(counters)
-    )
+    partial = F.call_function("approx_top_k_accumulate", F.col("title"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(int(1 / cut) + 1))
     return (
-        in_few_tasks(captures.where(F.col("title").isNotNull()))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_captures"))
+        captures.where(F.col("title").isNotNull())
+        .groupBy(merge_group())
+        .agg(partial.alias("sketch"), F.count("*").alias("rows"))
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("total_captures"))
         .select(F.inline("leaders").alias("title", "approx_captures"), "total_captures")
         .where(F.col("approx_captures") >= cut * F.col("total_captures"))
     )
