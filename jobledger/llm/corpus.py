@@ -1,12 +1,7 @@
 """What the corpus operators share: their input columns, row identity, and work on texts."""
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobledger.files import locate
 from jobledger.operators.sizing import spread
-from jobledger.scratch import materialize, shared_folder
+from jobledger.scratch import materialize
+from jobledger.shipping import ship_library
 
 # Tasks work through their texts in slices of about this size, which bounds their memory.
 SLICE_BYTES = 1 << 20
 
-_shipped_to: weakref.WeakSet = weakref.WeakSet()
+# Batches of rows are held several times over on their way to Python, and texts make long rows.
+BATCH_BYTES = 4 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,7 +88,7 @@ def per_text(
     spark: SparkSession, work: Callable[[pa.Array], Sequence], fields: str, column: str | Column
 ) -> Column:
     """A struct of `fields` per row. `work` gets a slice of `column` and returns one array each."""
-    ship_library(spark)
+    _prepare(spark)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
@@ -118,7 +115,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], fields: str
 ) -> DataFrame:
     """Run `work` on each partition. It yields the arrays of `fields`, in their order."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,23 +126,11 @@ def map_batches(
     return rows.mapInArrow(apply, fields)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it came to them as an archive already."""
-    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
-    if context in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    system, location = locate(spark, f"{shared_folder(spark)}/library-{uuid.uuid4().hex}.zip")
-    stream = system.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(system.makeQualified(location).toString())
-    _shipped_to.add(context)
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and bound the session's Arrow batches unless its owner has done so."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def _byte_sizes(values: pa.Array) -> np.ndarray:

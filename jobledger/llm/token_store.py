@@ -112,7 +112,7 @@ class TokenStore:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """The store in `folder`."""
-        manifest = files.read_last(spark, f"{folder}/{MANIFEST}")
+        manifest = files.read_text(spark, f"{folder}/{MANIFEST}")
         if manifest is None:
             raise FileNotFoundError(f"{folder} holds no finished store")
         return cls(files.qualify(spark, folder), **json.loads(manifest))
