@@ -36,7 +36,8 @@ def pay_premiums(facts: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
         shifted = by_company.join(company_effects(by_category.join(vector), n * value))
         totals = F.sum(n).alias("n"), F.sum(n * effect).alias("taken")
         left = (n * value - F.col("taken")).alias("value")
-        return shifted.groupBy("category").agg(*totals).join(vector, "category").select("category", left)
+        sums = shifted.groupBy("category").agg(*totals)
+        return sums.join(vector, "category").select("category", left)
 
     own_share = n / (F.col("posting_count") + shrinkage)
     system = (

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobledger.learning import bands, employers, imputation, premiums, reposts, roles
+from jobledger.learning import bands, employers, entries, imputation, premiums, reposts, roles
 from jobledger.operators.joins import lookup_join
 from jobledger.plans import marts
 from jobledger.plans.postings import current, facts, latest_captures
@@ -65,6 +65,12 @@ def pay_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return _roles_and_pay(spark, data_dir)[1]
 
 
+def entry_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed entry with the employer and the role that it stands for."""
+    data = Dataset(spark, data_dir)
+    return entries.resolve_entries(data.entries, data.captures)
+
+
 def salary_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three experience levels, refitted to the pay that the facts show."""
     return bands.fit_bands(facts(Dataset(spark, data_dir).versions))

@@ -80,6 +80,8 @@ VERSION = record(
 # "How did this posting read at that time?"
 LOOKUP = record(lookup_id=LongType(), posting_id=TEXT, as_of=TIME)
 
+ENTRY = record(entry_id=LongType(), title=TEXT, company=TEXT)
+
 CAPTURE_COLUMNS = CAPTURE.fieldNames()
 VERSION_COLUMNS = VERSION.fieldNames()
 

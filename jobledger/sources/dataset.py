@@ -13,6 +13,7 @@ VERSIONS = "snap_postings"
 PAGES = "api_pages"
 DOCUMENTS = "posting_documents"
 LOOKUPS = "posting_lookups"
+ENTRIES = "manual_entries"
 
 SCHEMAS = {
     CAPTURES: schemas.CAPTURE,
@@ -21,6 +22,7 @@ SCHEMAS = {
     PAGES: schemas.PAGE,
     DOCUMENTS: schemas.DOCUMENT,
     LOOKUPS: schemas.LOOKUP,
+    ENTRIES: schemas.ENTRY,
 }
 
 
@@ -81,3 +83,7 @@ class Dataset:
     @property
     def lookups(self) -> DataFrame:
         return self.read(LOOKUPS)
+
+    @property
+    def entries(self) -> DataFrame:
+        return self.read(ENTRIES)

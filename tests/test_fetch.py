@@ -64,7 +64,8 @@ def test_a_run_is_fetched_once_landed_and_loaded(spark, warehouse, tmp_path, cap
     assert (audit.loaded_at, audit.terms, audit.rows_inserted) == (at("2026-08-07 12:00"), 7, 10)
 
     requests = (tmp_path / "requests.log").read_text().splitlines()
-    assert sorted(requests) == sorted([*wanted, "fails later 2", "slow 1", "refused 1", "garbled 1"])
+    failed = ["fails later 2", "slow 1", "refused 1", "garbled 1"]
+    assert sorted(requests) == sorted(wanted + failed)
     landed = spark.read.parquet(f"{settings.pages}/*")
     assert tuples(landed.where("status <> 'ok'"), "term", "status") == [
         ("fails later", "timeout"),
@@ -97,7 +98,10 @@ def test_only_real_echoes_of_credentials_are_blanked(tmp_path):
 
 @pytest.mark.parametrize(
     ("error", "status"),
-    [(URLError(TimeoutError()), "timeout"), (HTTPError("secret", 401, "no", None, None), "http_error")],
+    [
+        (URLError(TimeoutError()), "timeout"),
+        (HTTPError("secret", 401, "no", None, None), "http_error"),
+    ],
 )
 def test_network_errors_become_a_bare_status(error, status):
     with mock.patch.object(service, "urlopen", side_effect=[error, io.BytesIO(b"\xff")]):

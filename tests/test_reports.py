@@ -269,3 +269,15 @@ def test_dim_employers_merges_the_names_of_one_employer_and_no_others(report):
         ("Amazon", 100, 2, 22.0, 11.0),
         ("Amason", 10, 0, 7.0, 5.0),
     }
+
+
+def test_typed_entries_borrow_the_spellings_of_the_postings(report):
+    raw = [seen(str(n), company="Northwind Ltd", title="Data Engineer") for n in range(9)]
+    typed = [("nortwind", "sr data enginer (remote)"), ("Southwind", "Cook"), (" ", None)]
+    typed = [{"entry_id": n, "company": c, "title": t} for n, (c, t) in enumerate(typed)]
+    columns = "entry_id", "employer", "role", "seniority"
+    assert report("entry_resolution", *columns, raw_postings=raw, manual_entries=typed) == {
+        (0, "Northwind Ltd", "Data Engineer", "senior"),
+        (1, "Southwind", "Cook", None),
+        (2, None, None, None),
+    }
