@@ -18,7 +18,8 @@ ODD_TEXTS = [
     " \t\n",
     "x",
     "It's  a\ttest's end.\r\n\r\n  Two   spaces \n",
-    "naïve café  Ελλάς ΟΔΟΣ İstanbul é ́ 日本語のテキスト 🙂🙂   \u0085 a　\n b",
+    "na\u00efve caf\u00e9 \u00a0Ελλάς ΟΔΟΣ İstanbul e\u0301 \u0301 "
+    "日本語のテキスト 🙂🙂 \u2003 \u0085 a\u3000\n b",
     "<|endoftext|> a<|endoftext|>b  <|endoftext|>  <|ENDOFTEXT|> <|startoftext|> ^ x^ ^^",
     "nul\x00byte \x1c\x1f 12345 3.14 \x7f",
     "a" * 5000 + " " * 300 + "ab" * 700,

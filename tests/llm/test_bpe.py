@@ -16,7 +16,7 @@ from tests.support import sample_dir
 
 LIBRARY = Tokenizer.from_buffer(read_tokenizer(BYTE_BPE))
 CODEC = bpe.Codec(read_tokenizer(BYTE_BPE))
-AWKWARD = [*"ab eé'st1\n\t  \u0085\x1c日🙂=", "<|endoftext|>", "  ", "the"]
+AWKWARD = [*"ab eé'st1\n\t\u00a0\u2003\u0085\x1c日🙂=", "<|endoftext|>", "  ", "the"]
 
 
 def packed_ids(text):

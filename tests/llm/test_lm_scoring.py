@@ -72,7 +72,8 @@ def test_the_gradient_equals_finite_differences():
     for name in attention.SHAPES:
         step = np.zeros_like(PARAMETERS)
         named(step)[name][:] = DRAW.normal(0, 1e-7, attention.SHAPES[name])
-        up, down = (Pass(named(PARAMETERS + s), rows).log_probabilities().sum() for s in (step, -step))
+        passes = (Pass(named(PARAMETERS + move), rows) for move in (step, -step))
+        up, down = (one.log_probabilities().sum() for one in passes)
         assert (down - up) / 2 == pytest.approx(gradient @ step, rel=1e-4), name
 
 

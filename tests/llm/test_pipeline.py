@@ -52,6 +52,7 @@ def test_each_stage_removes_its_own_planted_documents(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [[], odd_rows(2000)], ids=["empty", "odd"])
 def test_odd_and_empty_tables_pass_through(spark, tmp_path, rows):
-    ids = [row[0] for row in rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)))]
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows))
+    ids = [row[0] for row in rows_of(result)]
     assert not {0, 1, 2} & set(ids)
     assert (ids.count(3), ids.count(4), ids.count(None)) == ((2, 1, 1) if rows else (0, 0, 0))

@@ -71,7 +71,8 @@ def test_a_corpus_without_faults_teaches_nothing_against_clean_text(spark, size)
 
 
 def test_the_query_agrees_with_quality_labels_that_it_never_saw(spark):
-    scores = {row[0]: row[1:] for row in rows_of(queries.quality_scores(spark, sample_dir("sf0.1")))}
+    result = queries.quality_scores(spark, sample_dir("sf0.1"))
+    scores = {row[0]: row[1:] for row in rows_of(result)}
     labels = sample("labels", "doc_id", "quality", "toxic", scale="sf0.1")
     assert np.mean([(scores[id_][0] > 0.5) == quality for id_, quality, _ in labels]) > 0.99
     assert np.mean([scores[id_][2] for id_, quality, toxic in labels if quality > toxic]) > 0.99

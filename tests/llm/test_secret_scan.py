@@ -21,8 +21,9 @@ from tests.llm.support import documents, in_order, odd_rows, rows_of, sample
 from tests.support import sample_dir
 
 SCANNER = Scanner(RULES)
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN = [
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
@@ -43,7 +44,8 @@ def brute_force(text):
 
 
 def digits(value, alphabet, width):
-    return "".join(alphabet[value // len(alphabet) ** p % len(alphabet)] for p in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[value // base**power % base] for power in reversed(range(width)))
 
 
 @settings(max_examples=1500, deadline=None)
