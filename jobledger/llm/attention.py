@@ -9,8 +9,10 @@ token's frequency class, and the corpus counts give its share within the class.
 proper distribution over all ids and the end of the text.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import Self
 
 import numpy as np
@@ -35,7 +37,9 @@ SHAPES = {
     "from_context": (WIDTH, HIDDEN),
     "output": (HIDDEN, CLASSES),
 }
-PARAMETERS = sum(int(np.prod(shape)) for shape in SHAPES.values())
+_ENDS = [0, *accumulate(map(math.prod, SHAPES.values()))]
+_PARTS = {name: slice(*ends) for name, ends in zip(SHAPES, pairwise(_ENDS), strict=True)}
+PARAMETERS = _ENDS[-1]
 
 # How far each key of a window lies before each query. Negative distances are the future.
 _DISTANCES = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
@@ -44,12 +48,16 @@ _IS_PAST = _DISTANCES >= 0
 # Scores are clipped to this, which keeps exponentials finite without a pass to find maxima.
 _SCORE_LIMIT = 30
 
+# Scores are computed in bits, since powers of two cost half as much as those of e.
+_BITS = math.log2(math.e)
+
+# Where each embedding lies among all, in pairs of numbers. Pairs are added up as complex numbers.
+_PAIRS = np.arange((OWN_EMBEDDINGS + CLASSES) * WIDTH // 2).reshape(-1, WIDTH // 2)
+
 
 def named(parameters: np.ndarray) -> dict[str, np.ndarray]:
     """Views of the parts of a flat vector of parameters or gradients."""
-    ends = np.cumsum([np.prod(shape) for shape in SHAPES.values()])
-    parts = zip(SHAPES.items(), np.split(parameters, ends[:-1]), strict=True)
-    return {name: part.reshape(shape) for (name, shape), part in parts}
+    return {name: parameters[part].reshape(SHAPES[name]) for name, part in _PARTS.items()}
 
 
 @dataclass(frozen=True)
@@ -127,9 +135,11 @@ class Pass:
         count = len(rows.targets)
         self._tokens = embedded[1:].reshape(-1, WIDTH)
         self._windows = as_strided(embedded, (count, 2 * STRIDE, WIDTH), embedded.strides)
-        self._queries = (self._tokens @ weights["query"]).reshape(count, STRIDE, WIDTH)
+        self._queries = (self._tokens @ (_BITS * weights["query"])).reshape(count, STRIDE, WIDTH)
 
-        attention = _exponentials(self._queries @ self._windows.mT)
+        # Batched products are far faster on a true transpose than on a transposed view.
+        self._keys = np.ascontiguousarray(self._windows.mT)
+        attention = _powers_of_two(self._queries @ self._keys)
         attention *= np.exp(weights["distance"])[_DISTANCES] * _IS_PAST
         attention[rows.opens_text, :, :STRIDE] = 0
         self._attention, self._attended = attention, _row_sums(attention)[:, None]
@@ -140,7 +150,7 @@ class Pass:
         np.maximum(self._hidden, 0, out=self._hidden)
         # The last unit is constant, so that its output weights are the classes' biases.
         self._hidden[:, -1] = 1
-        self._odds = _exponentials(self._hidden @ weights["output"])
+        self._odds = _powers_of_two(self._hidden @ (_BITS * weights["output"]))
         self._totals = _row_sums(self._odds)
         self._is_real = rows.targets.ravel() >= 0
         self._truth = CLASSES * np.arange(count * STRIDE) + rows.targets.ravel().clip(0)
@@ -157,10 +167,10 @@ class Pass:
         # Each row's normalisation is applied on the narrow side of the products.
         scale, d_logits = (self._is_real / self._totals)[:, None], self._odds
         d_logits.ravel()[self._truth] -= self._totals
-        slopes["output"][:] = (self._hidden * scale).T @ d_logits
+        gate = (self._hidden > 0) * scale
+        slopes["output"][:] = (self._hidden * gate).T @ d_logits
         d_hidden = d_logits @ weights["output"].T
-        d_hidden *= self._hidden > 0
-        d_hidden *= scale
+        d_hidden *= gate
         d_hidden[:, -1] = 0
         slopes["from_token"][:] = self._tokens.T @ d_hidden
         slopes["from_context"][:] = self._context.T @ d_hidden
@@ -168,7 +178,7 @@ class Pass:
         d_context = d_hidden @ weights["from_context"].T / self._attended
         expected = _row_sums(d_context * self._context).reshape(-1, STRIDE, 1)
         d_context = d_context.reshape(-1, STRIDE, WIDTH)
-        d_scores = d_context @ windows.mT
+        d_scores = d_context @ self._keys
         d_scores -= expected
         d_scores *= attention
         by_place = d_scores.sum(axis=0)
@@ -177,14 +187,15 @@ class Pass:
         slopes["query"][:] = self._tokens.T @ d_queries
 
         d_windows = attention.mT @ d_context
-        d_windows += d_scores.mT @ self._queries
+        d_windows += d_scores.mT @ (self._queries * (1 / _BITS))
         d_tokens = d_hidden @ weights["from_token"].T
         d_tokens += d_queries @ weights["query"].T
         d_embedded = np.zeros((len(windows) + 1, STRIDE, WIDTH), flat.dtype)
         np.add(d_tokens.reshape(-1, STRIDE, WIDTH), d_windows[:, STRIDE:], out=d_embedded[1:])
         d_embedded[:-1] += d_windows[:, :STRIDE]
-        cells = WIDTH * self._rows.inputs.reshape(-1, 1) + np.arange(WIDTH)
-        np.add.at(slopes["embedding"].reshape(-1), cells.ravel(), d_embedded.ravel())
+        pair, places = np.result_type(flat, np.complex64), _PAIRS.take(self._rows.inputs, axis=0)
+        totals, terms = (values.ravel().view(pair) for values in (slopes["embedding"], d_embedded))
+        np.add.at(totals, places.ravel(), terms)
         return flat
 
 
@@ -201,9 +212,13 @@ class Trainer:
         for batch in rows.batches():
             gradient, self._steps = Pass(self._weights, batch).gradient(), self._steps + 1
             # The small constant also keeps the squares of unused embeddings from underflowing.
-            self._square += max(0.01, 1 / self._steps) * (gradient**2 + 1e-2 - self._square)
-            gradient /= np.sqrt(self._square)
-            self.parameters -= self._rate * gradient
+            change = np.square(gradient)
+            change += 1e-2
+            change -= self._square
+            change *= max(0.01, 1 / self._steps)
+            self._square += change
+            gradient *= self._rate
+            self.parameters -= np.divide(gradient, np.sqrt(self._square, out=change), out=gradient)
 
 
 def log10_scores(
@@ -217,8 +232,9 @@ def log10_scores(
     return (of_classes + within) / np.log(10)
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+def _powers_of_two(scores: np.ndarray) -> np.ndarray:
+    limit = _BITS * _SCORE_LIMIT
+    return np.exp2(np.clip(scores, -limit, limit, out=scores), out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobledger.llm import attention
 from jobledger.llm.corpus import map_batches, sliced, texts_of, with_fields
-from jobledger.llm.vocabularies import WORD_BPE, WordTokenizer, loaded, read_tokenizer
+from jobledger.llm.vocabularies import MULTILINGUAL_RANKS, RankTokenizer, loaded, read_tokenizer
 from jobledger.llm.words import buffers
 from jobledger.scratch import materialize
 
@@ -38,12 +38,13 @@ class LanguageModel:
 
 
 def train_and_score(
-    docs: DataFrame, is_training: Column, tokenizer: str = WORD_BPE
+    docs: DataFrame, is_training: Column, tokenizer: str = MULTILINGUAL_RANKS
 ) -> tuple[LanguageModel, DataFrame]:
     """Train on the rows for which `is_training` is true, and score all rows as `score` does.
 
-    Repeated rows are learnt from as often as they occur. With no training rows the model is close
-    to uniform over the vocabulary.
+    `tokenizer` is a `.tiktoken` file, which gets the words between ASCII white space, with A-Z in
+    lower case. Repeated rows are learnt from as often as they occur. With no training rows the
+    model is close to uniform over the vocabulary.
     """
     content = read_tokenizer(tokenizer)
     encoded = materialize(_encoded(docs, content, is_training.alias("learn")), "subword-ids")
@@ -64,7 +65,7 @@ def _encoded(docs: DataFrame, content: bytes, *extra: Column) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def encode(texts: pa.Array) -> list:
-        tokenizer = loaded(WordTokenizer, shared.value)
+        tokenizer = loaded(RankTokenizer, shared.value)
         ids = tokenizer.encode(texts)
         return [ids, np.diff(_unpacked(ids, tokenizer.id_type)[1]) + 1]
 
@@ -77,7 +78,7 @@ def _unpacked(packed: pa.Array, id_type: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train(training: DataFrame, content: bytes) -> LanguageModel:
-    tokenizer = WordTokenizer(content)
+    tokenizer = RankTokenizer(content)
     size, id_type = tokenizer.size, tokenizer.id_type
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -127,7 +128,7 @@ def _summed(rows: DataFrame, work, size: int) -> np.ndarray:
 
 
 def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    id_type = WordTokenizer(model.tokenizer).id_type
+    id_type = RankTokenizer(model.tokenizer).id_type
     shared = encoded.sparkSession.sparkContext.broadcast((model.parameters, model.lexicon))
 
     def rate(packed: pa.Array) -> list:

@@ -1,7 +1,9 @@
 """Tokenizer files, and tokenizing each distinct word once instead of at every occurrence."""
 
+import base64
 import json
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import batched, islice, pairwise
@@ -9,20 +11,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from jobledger.llm.words import SPACED, Words
+from jobledger.llm.words import SPACED, SPACED_LOWER, Words
 from jobledger.settings import require
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 SCORED_PIECES = "piece_bpe_32k.model"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
+# How the byte-level rank files cut text into pieces before they merge.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A bound on what is broadcast, far above the size of any published vocabulary.
 MAX_FILE_BYTES = 64 << 20
 
 _WORD_MARK, _WORDS_PER_CALL = "^", 100
+_LONGEST_STRETCH = 1000
 
 
 def read_tokenizer(file: str) -> bytes:
@@ -100,6 +108,37 @@ class WordTokenizer:
         return packed
 
 
+class RankTokenizer:
+    """A byte-level `.tiktoken` vocabulary, applied to words with A-Z in lower case.
+
+    Each word follows one space, so no other trace of the text's white space is left.
+    """
+
+    def __init__(self, content: bytes):
+        lines = map(bytes.split, content.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encoding = Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._encode, self.size = encoding.encode_ordinary, encoding.n_vocab
+        self.id_type = "<u2" if self.size <= 1 << 16 else "<u4"
+        self._cache = WordCache(self._encode_words)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as packed integers of `id_type`."""
+        words = Words.split(texts, SPACED_LOWER)
+        return words.joined(self._cache.results(words.distinct))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        code = np.dtype(self.id_type).char
+        return [array(code, self._ids(f" {word}")).tobytes() for word in words]
+
+    def _ids(self, word: str) -> list[int]:
+        """Merging takes quadratic time, so an endless word is encoded stretch by stretch."""
+        if len(word) <= _LONGEST_STRETCH:
+            return self._encode(word)
+        starts = range(0, len(word), _LONGEST_STRETCH)
+        return [id_ for at in starts for id_ in self._encode(word[at : at + _LONGEST_STRETCH])]
+
+
 @lru_cache(maxsize=1)
 def loaded(kind: Callable, content: bytes):
     """A worker's `kind(content)`, which later tasks reuse together with its cache of words."""

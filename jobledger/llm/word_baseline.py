@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.llm.corpus import map_batches, sliced, texts_of, with_fields, written
-from jobledger.llm.words import SPACED_LOWER, Words, bounds_of
+from jobledger.llm.words import SPACED_LOWER, Words, bounds_of, hash_strings
 
 COMMON_WORDS = 400_000
 COMMON_WORD_BYTES = 40
@@ -52,12 +52,11 @@ def baseline_scores(
         if words <= common_words:
             least_common = 2**level.level
     is_common = (F.col("count") >= least_common) & (F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = docs.sparkSession.sparkContext.broadcast(counts.where(is_common).toArrow())
+    common = docs.sparkSession.sparkContext.broadcast(_Counts(counts.where(is_common).toArrow()))
 
     def look_up(texts: pa.Array) -> list:
         words = Words.split(texts, SPACED_LOWER)
-        places = pc.index_in(words.distinct, common.value["word"].cast(pa.large_string()))
-        found = common.value["count"].take(places).fill_null(0).to_numpy()
+        found = common.value.of(words.distinct)
         is_rare = found == 0
         n_rare = words.sums(is_rare)
         rare = words.distinct.take(words.codes[is_rare[words.codes]])
@@ -71,7 +70,7 @@ def baseline_scores(
     scanned = written(scanned.withColumn("row", F.monotonically_increasing_id()), "rare-words")
     rare = (
         scanned.select("row", F.explode("rare").alias("word"))
-        .join(counts.where(~is_common), "word")
+        .join(counts, "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("gain"))
     )
@@ -87,6 +86,25 @@ def baseline_scores(
     )
 
 
+class _Counts:
+    """The counts of some words, in the order of their hashes so that they need no further index."""
+
+    def __init__(self, table: pa.Table):
+        words = table["word"].combine_chunks().cast(pa.large_string())
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        self._hashes, self._words = hashes[order], words.take(order)
+        self._counts = table["count"].to_numpy()[order]
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """Each word's count, or 0 if it is not found."""
+        if not len(self._hashes):
+            return np.zeros(len(words), np.int64)
+        places = np.searchsorted(self._hashes[:-1], hash_strings(words))
+        is_same = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        return self._counts[places] * is_same
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     words, counts = [], []
     for batch in sliced(batches):
