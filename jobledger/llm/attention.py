@@ -5,8 +5,8 @@ it, so windows overlap by half: every token is predicted exactly once, from at l
 earlier tokens where its text has them. Masks hide later tokens and other texts.
 
 A softmax over the whole vocabulary would cost a thousand times the rest. So the network predicts a
-token's frequency class, and the corpus counts give its share within the class. The product is a
-proper distribution over all ids and the end of the text.
+token's frequency class, and the corpus's counts of adjacent tokens choose within the class. The
+product is a proper distribution over all ids and the end of the text.
 """
 
 import math
@@ -28,9 +28,13 @@ BATCH_ROWS = 192
 
 # The commonest tokens have an embedding of their own, and the others share that of their class.
 OWN_EMBEDDINGS = 2048
+SYMBOLS = OWN_EMBEDDINGS + CLASSES
+
+# The choice within a class is smoothed towards plain frequencies, which count as this many pairs.
+PRIOR_PAIRS = 10
 
 SHAPES = {
-    "embedding": (OWN_EMBEDDINGS + CLASSES, WIDTH),
+    "embedding": (SYMBOLS, WIDTH),
     "query": (WIDTH, WIDTH),
     "distance": (2 * STRIDE,),
     "from_token": (WIDTH, HIDDEN),
@@ -52,7 +56,7 @@ _SCORE_LIMIT = 30
 _BITS = math.log2(math.e)
 
 # Where each embedding lies among all, in pairs of numbers. Pairs are added up as complex numbers.
-_PAIRS = np.arange((OWN_EMBEDDINGS + CLASSES) * WIDTH // 2).reshape(-1, WIDTH // 2)
+_PAIRS = np.arange(SYMBOLS * WIDTH // 2).reshape(-1, WIDTH // 2)
 
 
 def named(parameters: np.ndarray) -> dict[str, np.ndarray]:
@@ -77,12 +81,11 @@ class Rows:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Per id: its embedding, its class and its log share of the class. The last id ends a text."""
+    """Per id: its symbol (its embedding), class and share of the corpus. The last ends a text."""
 
     symbols: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
-    class_shares: np.ndarray
+    shares: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> Self:
@@ -97,8 +100,24 @@ class Lexicon:
             classes[order[start:]] = number
         symbols = OWN_EMBEDDINGS + classes
         symbols[order[:OWN_EMBEDDINGS]] = np.arange(min(OWN_EMBEDDINGS, len(counts)))
-        class_shares = np.bincount(classes, mass)
-        return cls(symbols, classes, np.log(mass / class_shares[classes]), class_shares)
+        return cls(symbols, classes, mass)
+
+    def pairs(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each token and each text's end, one number for its symbol and the one before it."""
+        end = self.symbols[-1]
+        symbols = np.insert(self.symbols.take(ids), np.append(0, bounds[1:]), end)
+        return SYMBOLS * symbols[:-1] + symbols[1:]
+
+    def choices(self, pair_counts: np.ndarray) -> "Choices":
+        """How tokens are chosen within their class, from the number of times of each pair."""
+        class_of = np.zeros(SYMBOLS, np.int64)
+        class_of[self.symbols] = self.classes
+        of_symbols = np.bincount(self.symbols, self.shares, SYMBOLS)
+        prior = PRIOR_PAIRS * of_symbols / np.bincount(self.classes, self.shares)[class_of]
+        smoothed = (pair_counts.reshape(SYMBOLS, SYMBOLS) + prior).astype(np.float32)
+        smoothed /= (smoothed @ np.eye(CLASSES, dtype=np.float32)[class_of])[:, class_of]
+        of_pairs = np.log(smoothed, out=smoothed, where=smoothed > 0).ravel()
+        return Choices(of_pairs, np.log(self.shares / of_symbols[self.symbols]))
 
     def rows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[Rows, np.ndarray]:
         """The texts between `bounds` laid out in rows, and the bounds of their rows."""
@@ -116,13 +135,21 @@ class Lexicon:
         return Rows(inputs.reshape(-1, STRIDE), targets.reshape(-1, STRIDE), opens_text), row_bounds
 
 
+@dataclass(frozen=True)
+class Choices:
+    """Log chances: of a symbol given its class and the symbol before, and of an id given that."""
+
+    of_pairs: np.ndarray
+    of_ids: np.ndarray
+
+
 def initial_parameters(lexicon: Lexicon, seed: int = 0) -> np.ndarray:
     """Small random weights that attend to recent tokens and predict the classes' shares."""
     parameters = np.random.default_rng(seed).normal(0, 0.25, PARAMETERS).astype(np.float32)
     weights = named(parameters)
     weights["distance"][:] = -0.75 * np.abs(np.arange(2 * STRIDE) - 1).clip(max=6)
     weights["output"] *= 0.1
-    weights["output"][-1] = np.log(lexicon.class_shares)
+    weights["output"][-1] = np.log(np.bincount(lexicon.classes, lexicon.shares))
     return parameters
 
 
@@ -222,14 +249,16 @@ class Trainer:
 
 
 def log10_scores(
-    parameters: np.ndarray, lexicon: Lexicon, ids: np.ndarray, bounds: np.ndarray
+    parameters: np.ndarray, lexicon: Lexicon, choices: Choices, ids: np.ndarray, bounds: np.ndarray
 ) -> np.ndarray:
     """The log10 probability of each text between `bounds`, its end included."""
     weights, (rows, row_bounds) = named(parameters), lexicon.rows(ids, bounds)
     per_place = [Pass(weights, batch).log_probabilities() for batch in rows.batches()]
     of_classes = run_sums(np.concatenate(per_place), STRIDE * row_bounds, float)
-    within = run_sums(lexicon.log_shares[ids], bounds, float) + lexicon.log_shares[-1]
-    return (of_classes + within) / np.log(10)
+    with_ends = bounds + np.arange(len(bounds))
+    of_symbols = run_sums(choices.of_pairs.take(lexicon.pairs(ids, bounds)), with_ends, float)
+    of_ids = run_sums(choices.of_ids.take(ids), bounds, float) + choices.of_ids[-1]
+    return (of_classes + of_symbols + of_ids) / np.log(10)
 
 
 def _powers_of_two(scores: np.ndarray) -> np.ndarray:

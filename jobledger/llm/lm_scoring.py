@@ -1,9 +1,9 @@
 """Training the attention model on a whole corpus, and scoring documents with it.
 
 Texts are tokenized once. Training is one pass over all training documents, dealt by hash into
-rounds of growing size. In a round every task starts from the same parameters and learns from its
-own documents, and Spark averages the results by their tokens. Only the counts of the vocabulary and
-the parameters, both of fixed size, reach the driver; a lost task simply learns its share again.
+phases of growing size. In a phase every task starts from the same parameters and learns from its
+own documents, and Spark averages the results by their tokens. Only counts and parameters, both of
+fixed size, are ever collected, and a lost task simply learns its share again.
 """
 
 from collections.abc import Iterator
@@ -20,9 +20,9 @@ from jobledger.llm.vocabularies import MULTILINGUAL_RANKS, RankTokenizer, loaded
 from jobledger.llm.words import buffers
 from jobledger.scratch import materialize
 
-# Each round's share of the training documents, in 64ths, and its learning rate. The first rounds
+# Each phase's share of the training documents, in 64ths, and its learning rate. The first phases
 # are small, so that the tasks agree on the model's outline before most of the data is read.
-ROUNDS = ((1, 0.01), (3, 0.006), (12, 0.003), (48, 0.001))
+PHASES = ((1, 0.01), (3, 0.006), (12, 0.003), (48, 0.001))
 
 # Averaging gains little from many short runs, so a task is given about this many tokens.
 TASK_TOKENS = 4_000_000
@@ -34,6 +34,7 @@ class LanguageModel:
 
     tokenizer: bytes
     lexicon: attention.Lexicon
+    choices: attention.Choices
     parameters: np.ndarray
 
 
@@ -86,22 +87,30 @@ def _train(training: DataFrame, content: bytes) -> LanguageModel:
         for batch in sliced(batches, "ids"):
             counts[:-1] += np.bincount(_unpacked(batch["ids"], id_type)[0], minlength=size)
             counts[-1] += len(batch)
-        yield [np.flatnonzero(counts), counts[counts > 0].astype(float)]
+        yield _nonzero(counts)
 
     counts = _summed(training.select("ids"), count, size + 1)
     lexicon = attention.Lexicon.from_counts(counts)
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        counts = np.zeros(attention.SYMBOLS**2, np.int32)
+        for batch in sliced(batches, "ids"):
+            np.add.at(counts, lexicon.pairs(*_unpacked(batch["ids"], id_type)), np.int32(1))
+        yield _nonzero(counts)
+
+    choices = lexicon.choices(_summed(training.select("ids"), count_pairs, attention.SYMBOLS**2))
     parameters, first_lot = attention.initial_parameters(lexicon), 0
-    lots = sum(share for share, _ in ROUNDS)
+    lots = sum(share for share, _ in PHASES)
     lot = F.pmod(F.xxhash64("row_key"), F.lit(lots))
-    for share, rate in ROUNDS:
+    for share, rate in PHASES:
         tasks = int(counts.sum() * share / lots // TASK_TOKENS) + 1
         rows = training.where(lot.between(first_lot, first_lot + share - 1)).select("ids")
-        parameters = _round(rows.coalesce(tasks), lexicon, parameters, rate, id_type)
+        parameters = _phase(rows.coalesce(tasks), lexicon, parameters, rate, id_type)
         first_lot += share
-    return LanguageModel(content, lexicon, parameters)
+    return LanguageModel(content, lexicon, choices, parameters)
 
 
-def _round(
+def _phase(
     rows: DataFrame, lexicon: attention.Lexicon, start: np.ndarray, rate: float, id_type: str
 ) -> np.ndarray:
     """The mean of what the tasks learn from `start`, weighted by their tokens."""
@@ -120,6 +129,11 @@ def _round(
     return (totals[:-1] / totals[-1]).astype(np.float32) if totals[-1] else start
 
 
+def _nonzero(counts: np.ndarray) -> list:
+    places = np.flatnonzero(counts)
+    return [places, counts[places].astype(float)]
+
+
 def _summed(rows: DataFrame, work, size: int) -> np.ndarray:
     """The sum of the sparse vectors of `size` places that `work` yields, added up by Spark."""
     parts = map_batches(rows, work, "place long, value double")
@@ -129,7 +143,8 @@ def _summed(rows: DataFrame, work, size: int) -> np.ndarray:
 
 def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     id_type = RankTokenizer(model.tokenizer).id_type
-    shared = encoded.sparkSession.sparkContext.broadcast((model.parameters, model.lexicon))
+    parts = model.parameters, model.lexicon, model.choices
+    shared = encoded.sparkSession.sparkContext.broadcast(parts)
 
     def rate(packed: pa.Array) -> list:
         return [attention.log10_scores(*shared.value, *_unpacked(packed, id_type))]

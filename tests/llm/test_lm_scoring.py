@@ -18,6 +18,7 @@ DRAW = np.random.default_rng(0)
 LEXICON = Lexicon.from_counts(DRAW.integers(0, 50, 100))
 PARAMETERS = DRAW.normal(0, 0.3, attention.PARAMETERS)
 END = 99
+PAIR_COUNTS = DRAW.integers(0, 9, (100, 100))
 
 
 def next_token_chances(earlier):
@@ -30,7 +31,10 @@ def next_token_chances(earlier):
     context = attended @ window / attended.sum()
     hidden = np.maximum(window[-1] @ weights["from_token"] + context @ weights["from_context"], 0)
     odds = np.exp(np.append(hidden[:-1], 1) @ weights["output"])
-    return (odds / odds.sum())[LEXICON.classes] * np.exp(LEXICON.log_shares)
+    classes, shares = LEXICON.classes, LEXICON.shares
+    prior = attention.PRIOR_PAIRS * shares / np.bincount(classes, shares)[classes]
+    within = PAIR_COUNTS[[END, *earlier][-1]] + prior
+    return (odds / odds.sum())[classes] * within / np.bincount(classes, within)[classes]
 
 
 def word_baseline(docs, is_training):
@@ -62,10 +66,20 @@ def test_batched_windows_score_each_token_once_as_defined():
         for ids in texts
     ]
     ids, bounds = np.array(sum(texts, [])), np.cumsum([0, *sizes])
-    assert log10_scores(PARAMETERS, LEXICON, ids, bounds) == pytest.approx(expected)
+    by_symbol = np.zeros((attention.SYMBOLS, attention.SYMBOLS))
+    by_symbol[np.ix_(LEXICON.symbols, LEXICON.symbols)] = PAIR_COUNTS
+    scores = log10_scores(PARAMETERS, LEXICON, LEXICON.choices(by_symbol), ids, bounds)
+    assert scores == pytest.approx(expected)
     assert next_token_chances(texts[4]).sum() == pytest.approx(1)
 
 
+def test_ids_that_share_an_embedding_still_add_up_to_their_class():
+    lexicon = Lexicon.from_counts(DRAW.integers(0, 50, 5000))
+    choices = lexicon.choices(np.bincount(lexicon.symbols, minlength=attention.SYMBOLS**2))
+    after_first = choices.of_pairs[lexicon.symbols] + choices.of_ids
+    assert np.bincount(lexicon.classes, np.exp(after_first)) == pytest.approx(1, rel=1e-5)
+
+
 def test_the_gradient_equals_finite_differences():
     rows, _ = LEXICON.rows(DRAW.integers(0, END, 70), np.array([0, 45, 70]))
     gradient = Pass(named(PARAMETERS), rows).gradient()
