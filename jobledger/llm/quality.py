@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from jobledger.llm.corpus import map_batches, per_text, sliced, texts_of, whole_text, with_fields
 from jobledger.llm.labellers import Abuse, Junk
-from jobledger.llm.weak_labels import Features, LabelModel, LinearScorer
-from jobledger.llm.words import ALPHANUMERIC, Words, bounds_of, hash_strings
+from jobledger.llm.weak_labels import PENALTY, Features, LabelModel, LinearScorer
+from jobledger.llm.words import ALPHANUMERIC, Words, hash_strings
+from jobledger.scratch import materialize, temporary_results
 
 FAULTS = ("junk", "abuse")
 
@@ -91,11 +92,10 @@ def fit_quality_model(
     drawn = texts.where(F.pmod(F.xxhash64("row_key"), 1 << 40) < share * (1 << 40))
     fields = [f"{f} double, {f}_places array<int>, {f}_values array<float>" for f in FAULTS]
     described = with_fields(drawn.dropDuplicates(["row_key"]), describe, ", ".join(fields))
-    sample = described.drop(*texts.columns).toArrow()
-    scorers = {
-        fault: LinearScorer.fit(_features(sample, fault), sample[fault].to_numpy())
-        for fault in FAULTS
-    }
+    numbered = described.drop(*texts.columns).withColumn("row", F.monotonically_increasing_id())
+    with temporary_results():
+        sample = materialize(numbered, "quality-sample")
+        scorers = {fault: _fit_scorer(sample, fault) for fault in FAULTS}
     return QualityModel(label_models, scorers)
 
 
@@ -153,7 +153,16 @@ def _votes(patterns: pa.Table, fault: str) -> np.ndarray:
     return np.array(patterns[fault].to_pylist()).reshape(-1, rules)
 
 
-def _features(sample: pa.Table, fault: str) -> Features:
-    places, values = (sample[f"{fault}_{name}"].combine_chunks() for name in ("places", "values"))
-    bounds = bounds_of(places.value_lengths().to_numpy())
-    return Features(places.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
+def _fit_scorer(sample: DataFrame, fault: str) -> LinearScorer:
+    """Fit on the features that mostly occur in faulty rows. The others never leave the cluster."""
+    pairs = F.arrays_zip(*(F.col(f"{fault}_{name}s").alias(name) for name in ("place", "value")))
+    entries = sample.select("row", fault, F.inline(pairs))
+    leaning = F.sum(F.col("value") * (F.col(fault) - 0.5)).alias("leaning")
+    # There are no more of these than there are hashed features.
+    telling = entries.groupBy("place").agg(leaning).where(F.col("leaning") > PENALTY / 2)
+    found = entries.join(F.broadcast(telling), "place", "left_semi").drop(fault)
+    found, rows = (part.toArrow().sort_by("row") for part in (found, sample.select("row", fault)))
+    starts = np.searchsorted(found["row"].to_numpy(), rows["row"].to_numpy())
+    columns = found["place"].to_numpy(), found["value"].to_numpy()
+    features = Features(*columns, np.append(starts, len(found)))
+    return LinearScorer.fit(features, rows[fault].to_numpy())

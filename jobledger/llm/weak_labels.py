@@ -1,6 +1,6 @@
 """Learning from labellers of unknown accuracy, and a linear scorer trained on their consensus."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -11,6 +11,9 @@ ABSTAIN, PASS, FLAG = 0, 1, 2
 
 FEATURE_BITS = 20
 
+# The L1 penalty on the scorer's summed loss. A word that one faulty text has cannot outweigh it.
+PENALTY = 1.0
+
 # Beliefs before the data, worth this share of its rows and at least one: faults are rare, and a
 # labeller flags half of the faulty texts and hardly any others. They decide which class is which.
 _PRIOR_WEIGHT = 0.001
@@ -93,20 +96,17 @@ class LinearScorer:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: Features, faulty: np.ndarray, penalty=1.0, steps: int = 400) -> Self:
-        """Fit soft labels by projected Adam, on the features that mostly occur in faulty rows."""
-        leaning = features.values * features.per_entry((faulty - 0.5).astype(np.float32))
-        is_telling = np.bincount(features.places, leaning, 1 << FEATURE_BITS) > penalty / 2
-        entries = np.flatnonzero(is_telling[features.places])
-        telling, places = np.unique(features.places[entries], return_inverse=True)
-        rows = Features(places, features.values[entries], np.searchsorted(entries, features.bounds))
+    def fit(cls, features: Features, faulty: np.ndarray, steps: int = 400) -> Self:
+        """Fit soft labels by projected Adam."""
+        telling, places = np.unique(features.places, return_inverse=True)
+        rows = replace(features, places=places)
 
         # The last parameter is the bias. One more sound row without features keeps it finite.
         parameters, mean, square = np.zeros((3, len(telling) + 1))
         for step in range(1, steps + 1):
             errors = _sigmoid(parameters[-1] + rows.dot(parameters)) - faulty
             gradient = np.append(
-                np.bincount(places, rows.values * rows.per_entry(errors), len(telling)) + penalty,
+                np.bincount(places, rows.values * rows.per_entry(errors), len(telling)) + PENALTY,
                 errors.sum() + _sigmoid(parameters[-1]),
             )
             mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
