@@ -96,19 +96,21 @@ def _publish_from_history(warehouse: Warehouse) -> None:
     history = warehouse.history()
     current = postings.current(unsettled_versions(history))
 
-    def current_model() -> None:
-        """Where the history keeps its open versions apart, those files are the model."""
-        parts = open_parts(history)
-        if parts is None:
-            warehouse.publish(CURRENT, current)
-        else:
-            warehouse.publish_parts(CURRENT, current.schema, parts)
-
-    side_by_side(
-        warehouse.spark,
-        current_model,
-        lambda: publish_summary(warehouse, publish_facts(warehouse, current)),
-    )
+    def facts_and_summary(rows: DataFrame) -> None:
+        publish_summary(warehouse, publish_facts(warehouse, rows))
+
+    if (parts := open_parts(history)) is not None:
+        # The history keeps its open versions apart, so those files are the model.
+        facts_and_summary(warehouse.publish_parts(CURRENT, current.schema, parts))
+    elif history.outstanding_changes:
+        # Reading applies the upserts by a join, which should run only once.
+        facts_and_summary(warehouse.publish(CURRENT, current))
+    else:
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.publish(CURRENT, current),
+            lambda: facts_and_summary(current),
+        )
 
 
 def _publish_dimensions(warehouse: Warehouse, latest: DataFrame) -> None:
