@@ -11,9 +11,8 @@ ISO_8601 = (
     r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
 )
 
-# The same in the basic form, without dashes and colons, as in 20260801T101500Z.
-_BASIC_ISO_8601 = r"\A(\d{4})(\d\d)(\d\d)(?=\z|T\d)"
-_BASIC_TIMES = {r"T(\d\d)(\d\d)(\d\d)": "T$1:$2:$3", r"T(\d\d)(\d\d)": "T$1:$2"}
+# A complete date and time in the basic form, without dashes and colons, as in 20260801T101500Z.
+_BASIC_ISO_8601 = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -37,11 +36,8 @@ def parse_time(text: Column, strict: bool = False) -> Column:
 
     Text that is unreadable or names an impossible time gives null, or with `strict` fails the job.
     """
-    extended = F.regexp_replace(text, _BASIC_ISO_8601, "$1-$2-$3")
-    for basic, with_colons in _BASIC_TIMES.items():
-        extended = F.regexp_replace(extended, basic, with_colons)
-    spelt_out = F.when(F.substring(text, 5, 1) == "-", text).otherwise(extended)
-    local = F.translate(F.regexp_extract(spelt_out, ISO_8601, 1), ",", ".")
+    extended = F.regexp_replace(text, _BASIC_ISO_8601, "$1-$2-$3T$4:$5:$6")
+    local = F.translate(F.regexp_extract(extended, ISO_8601, 1), ",", ".")
     parsed = local.try_cast("timestamp_ntz")
     if not strict:
         return parsed

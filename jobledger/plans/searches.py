@@ -15,6 +15,7 @@ from jobledger.sources.pages import (
     distinct_pages,
     json_type,
     parse_pages,
+    results_as,
     results_of,
 )
 
@@ -30,7 +31,7 @@ def fetch_report(judged: DataFrame) -> DataFrame:
 def term_yield(pages: DataFrame, captures: DataFrame) -> DataFrame:
     """Per term: its results, distinct postings, those only it finds, and those not loaded yet."""
     finds = materialize(
-        accepted_documents(parse_pages(pages, record(id=TEXT)))
+        accepted_documents(parse_pages(pages, results_as(record(id=TEXT))))
         .groupBy("term", F.col("document.id").alias("posting_id"))
         .agg(F.count("*").alias("result_count")),
         "finds",
@@ -52,13 +53,17 @@ def term_yield(pages: DataFrame, captures: DataFrame) -> DataFrame:
 
 def field_census(pages: DataFrame) -> DataFrame:
     """Per run, the keys and value types of the documents in all readable pages, reached or not."""
-    parsed = parse_pages(pages, MapType(TEXT, VariantType()))
+    types = F.transform(
+        results_as(MapType(TEXT, VariantType())),
+        lambda document: F.transform_values(document, lambda _, value: json_type(value)),
+    )
+    parsed = parse_pages(pages, types)
     # A field and type has one row per run.
     runs = Window.partitionBy("field_name", "json_type")
     return (
         results_of(parsed, distinct_pages(parsed))
-        .select("loaded_at", F.explode("document").alias("field_name", "value"))
-        .groupBy("loaded_at", "field_name", json_type(F.col("value")).alias("json_type"))
+        .select("loaded_at", F.explode("document").alias("field_name", "json_type"))
+        .groupBy("loaded_at", "field_name", "json_type")
         .agg(F.count("*").alias("documents"))
         .withColumn("is_loaded", F.col("field_name").isin(DOCUMENT.fieldNames()))
         .withColumn("first_run", F.min("loaded_at").over(runs))

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, VariantType
 from jobledger import schemas
 from jobledger.functions.times import moment
 from jobledger.operators.joins import lookup_join
+from jobledger.operators.sizing import spread
 from jobledger.scratch import materialize
 
 TERM_KEY = ["loaded_at", "term"]
@@ -87,22 +88,23 @@ def json_type(value: Column) -> Column:
     return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def parse_pages(pages: DataFrame, element: DataType) -> DataFrame:
-    """Each landed row with its `fault` if any, `pagecount` and `results` of the given type.
+def parse_pages(pages: DataFrame, results: Column) -> DataFrame:
+    """Each landed row with its `fault` if any, `pagecount` and `results`, read by `results_as`.
 
-    Bodies are parsed where they are read and the result is stored, so no shuffle carries one.
-    `copy` tells apart the rows of a page that was delivered twice.
+    Bodies are parsed where they are read and the result is stored, so no shuffle carries one,
+    unless the input is a few megabytes that would otherwise keep one core busy. `copy` tells
+    apart the rows of a page that was delivered twice.
     """
     header = F.col("header")
     pagecount = header["pagecount"]
     whole_number = F.when(F.schema_of_variant(pagecount) == "BIGINT", pagecount.try_cast("long"))
     fault = F.when(F.col("status") != OK, F.col("status")).when(header.isNull(), BAD_BODY)
-    parsed = with_header(pages).select(
+    parsed = with_header(spread(pages)).select(
         *PAGE_KEY,
         "status",
         fault.alias("fault"),
         F.coalesce(whole_number, F.lit(1)).alias("pagecount"),
-        F.when(fault.isNull(), results_as(element)).alias("results"),
+        F.when(fault.isNull(), results).alias("results"),
         F.monotonically_increasing_id().alias("copy"),
     )
     count = F.coalesce(F.array_size("results"), F.lit(0)).cast("long")
@@ -162,7 +164,7 @@ def paging_stops(inspected: DataFrame) -> DataFrame:
 
 def judge_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct page with its `outcome`, `result_count` and its term's `stop_reason`."""
-    return judge_parsed(parse_pages(pages, _ID_ONLY)).drop("copy")
+    return judge_parsed(parse_pages(pages, results_as(_ID_ONLY))).drop("copy")
 
 
 def judge_parsed(parsed: DataFrame) -> DataFrame:
@@ -210,8 +212,16 @@ def accepted_documents(parsed: DataFrame) -> DataFrame:
 
 
 def parse_postings(pages: DataFrame) -> DataFrame:
-    """`parse_pages` with the fields that a capture is made of."""
-    return parse_pages(pages, _DOCUMENT)
+    """`parse_pages` with each result flattened to the fields of a capture."""
+
+    def flat(document: Column) -> Column:
+        fields = flat_fields(document)
+        for bound in ("salary_min", "salary_max"):
+            is_number = json_type(fields[bound]) == "number"
+            fields[bound] = F.when(is_number, fields[bound].cast("double"))
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    return parse_pages(pages, F.transform(results_as(_DOCUMENT), flat))
 
 
 def search_results(pages: DataFrame) -> DataFrame:
@@ -220,10 +230,5 @@ def search_results(pages: DataFrame) -> DataFrame:
 
 
 def as_captures(documents: DataFrame) -> DataFrame:
-    """The accepted documents of `parse_postings`, flattened."""
-    fields = flat_fields(F.col("document"))
-    for bound in ("salary_min", "salary_max"):
-        fields[bound] = F.when(json_type(fields[bound]) == "number", fields[bound].cast("double"))
-    return documents.select(
-        *PAGE_KEY, "position", *[value.alias(name) for name, value in fields.items()]
-    )
+    """The documents of `parse_postings`, with a column for each field."""
+    return documents.select(*PAGE_KEY, "position", "document.*")

@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from jobledger import queries
+from jobledger.operators import sizing
 from jobledger.operators.joins import Presplit
 from jobledger.plans import checks, history, marts, postings
 from jobledger.sources import pages
@@ -78,7 +79,8 @@ def test_reports_need_neither_python_nor_a_cross_join(spark, data, hot_keys, nam
     assert not [node for node in ("Python", "Arrow", "Cartesian", "NestedLoop") if node in text]
 
 
-def test_page_bodies_are_never_shuffled(spark, data):
+def test_page_bodies_of_a_splittable_input_are_never_shuffled(data, monkeypatch):
+    monkeypatch.setattr(sizing, "_LEAST_SPLIT_BYTES", 1)
     with mock.patch.object(pages, "materialize", wraps=pages.materialize) as stored:
         results = pages.search_results(data.pages)
     plans = [plan(rows) for rows in [results, *(call.args[0] for call in stored.call_args_list)]]
