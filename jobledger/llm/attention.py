@@ -49,12 +49,15 @@ PARAMETERS = _ENDS[-1]
 _DISTANCES = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
 _IS_PAST = _DISTANCES >= 0
 
-# Scores are clipped to this, which keeps exponentials finite without a pass to find maxima.
+# Scores are clipped to this, which keeps exponentials finite without a maximum per token.
 _SCORE_LIMIT = 30
 
 # Scores are computed in bits, since powers of two cost half as much as those of e.
 _BITS = math.log2(math.e)
 
+# Products over this many tokens stay in the cache, where BLAS multiplies without copying first.
+_BLOCK_TOKENS = 256
+
 # Where each embedding lies among all, in pairs of numbers. Pairs are added up as complex numbers.
 _PAIRS = np.arange(SYMBOLS * WIDTH // 2).reshape(-1, WIDTH // 2)
 
@@ -162,7 +165,7 @@ class Pass:
         count = len(rows.targets)
         self._tokens = embedded[1:].reshape(-1, WIDTH)
         self._windows = as_strided(embedded, (count, 2 * STRIDE, WIDTH), embedded.strides)
-        self._queries = (self._tokens @ (_BITS * weights["query"])).reshape(count, STRIDE, WIDTH)
+        self._queries = _times(self._tokens, _BITS * weights["query"]).reshape(count, STRIDE, WIDTH)
 
         # Batched products are far faster on a true transpose than on a transposed view.
         self._keys = np.ascontiguousarray(self._windows.mT)
@@ -170,17 +173,19 @@ class Pass:
         attention *= np.exp(weights["distance"])[_DISTANCES] * _IS_PAST
         attention[rows.opens_text, :, :STRIDE] = 0
         self._attention, self._attended = attention, _row_sums(attention)[:, None]
-        self._context = (attention @ self._windows).reshape(-1, WIDTH) / self._attended
+        self._context = (attention @ self._windows).reshape(-1, WIDTH)
+        self._context /= self._attended
 
-        self._hidden = self._tokens @ weights["from_token"]
-        self._hidden += self._context @ weights["from_context"]
-        np.maximum(self._hidden, 0, out=self._hidden)
+        self._hidden = _times(self._tokens, weights["from_token"])
+        self._hidden += _times(self._context, weights["from_context"])
+        self._is_active = self._hidden > 0
+        self._hidden *= self._is_active
         # The last unit is constant, so that its output weights are the classes' biases.
         self._hidden[:, -1] = 1
-        self._odds = _powers_of_two(self._hidden @ (_BITS * weights["output"]))
+        self._odds = _powers_of_two(_times(self._hidden, _BITS * weights["output"]))
         self._totals = _row_sums(self._odds)
         self._is_real = rows.targets.ravel() >= 0
-        self._truth = CLASSES * np.arange(count * STRIDE) + rows.targets.ravel().clip(0)
+        self._truth = np.arange(0, self._odds.size, CLASSES) + rows.targets.ravel() * self._is_real
 
     def log_probabilities(self) -> np.ndarray:
         """The natural log of the chance of each target's class, and 0 for padding."""
@@ -191,18 +196,18 @@ class Pass:
         weights, flat = self._weights, np.zeros(PARAMETERS, self._odds.dtype)
         slopes, attention, windows = named(flat), self._attention, self._windows
 
-        # Each row's normalisation is applied on the narrow side of the products.
-        scale, d_logits = (self._is_real / self._totals)[:, None], self._odds
+        d_logits = self._odds
         d_logits.ravel()[self._truth] -= self._totals
-        gate = (self._hidden > 0) * scale
-        slopes["output"][:] = (self._hidden * gate).T @ d_logits
-        d_hidden = d_logits @ weights["output"].T
-        d_hidden *= gate
+        d_logits *= (self._is_real / self._totals)[:, None]
+        slopes["output"][:] = _outer_sum(self._hidden, d_logits)
+        d_hidden = _times(d_logits, weights["output"].T)
+        d_hidden *= self._is_active
         d_hidden[:, -1] = 0
-        slopes["from_token"][:] = self._tokens.T @ d_hidden
-        slopes["from_context"][:] = self._context.T @ d_hidden
+        slopes["from_token"][:] = _outer_sum(self._tokens, d_hidden)
+        slopes["from_context"][:] = _outer_sum(self._context, d_hidden)
 
-        d_context = d_hidden @ weights["from_context"].T / self._attended
+        d_context = _times(d_hidden, weights["from_context"].T)
+        d_context /= self._attended
         expected = _row_sums(d_context * self._context).reshape(-1, STRIDE, 1)
         d_context = d_context.reshape(-1, STRIDE, WIDTH)
         d_scores = d_context @ self._keys
@@ -211,12 +216,12 @@ class Pass:
         by_place = d_scores.sum(axis=0)
         slopes["distance"][:] = np.bincount(_DISTANCES[_IS_PAST], by_place[_IS_PAST])
         d_queries = (d_scores @ windows).reshape(-1, WIDTH)
-        slopes["query"][:] = self._tokens.T @ d_queries
+        slopes["query"][:] = _outer_sum(self._tokens, d_queries)
 
         d_windows = attention.mT @ d_context
         d_windows += d_scores.mT @ (self._queries * (1 / _BITS))
-        d_tokens = d_hidden @ weights["from_token"].T
-        d_tokens += d_queries @ weights["query"].T
+        d_tokens = _times(d_hidden, weights["from_token"].T)
+        d_tokens += _times(d_queries, weights["query"].T)
         d_embedded = np.zeros((len(windows) + 1, STRIDE, WIDTH), flat.dtype)
         np.add(d_tokens.reshape(-1, STRIDE, WIDTH), d_windows[:, STRIDE:], out=d_embedded[1:])
         d_embedded[:-1] += d_windows[:, :STRIDE]
@@ -263,7 +268,23 @@ def log10_scores(
 
 def _powers_of_two(scores: np.ndarray) -> np.ndarray:
     limit = _BITS * _SCORE_LIMIT
-    return np.exp2(np.clip(scores, -limit, limit, out=scores), out=scores)
+    if scores.max() > limit or scores.min() < -limit:
+        np.clip(scores, -limit, limit, out=scores)
+    return np.exp2(scores, out=scores)
+
+
+def _blocks(per_token: np.ndarray) -> np.ndarray:
+    return per_token.reshape(-1, math.gcd(len(per_token), _BLOCK_TOKENS), per_token.shape[1])
+
+
+def _times(per_token: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """`per_token @ matrix`, block by block."""
+    return (_blocks(per_token) @ np.ascontiguousarray(matrix)).reshape(len(per_token), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left.T @ right`, block by block."""
+    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
