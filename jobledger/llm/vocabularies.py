@@ -3,10 +3,9 @@
 import base64
 import json
 import os
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import batched, groupby, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +22,9 @@ WORD_BPE = "word_bpe_49k.json"
 SCORED_PIECES = "piece_bpe_32k.model"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# How the byte-level rank files cut text into pieces before they merge.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level rank files cut words into pieces before they merge. A space only ever begins
+# a piece, so no piece reaches into the next word.
+WORD_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"""
 
 # A bound on what is broadcast, far above the size of any published vocabulary.
 MAX_FILE_BYTES = 64 << 20
@@ -117,9 +117,11 @@ class RankTokenizer:
     def __init__(self, content: bytes):
         lines = map(bytes.split, content.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        encoding = Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self._encode, self.size = encoding.encode_ordinary, encoding.n_vocab
+        encoding = Encoding("ranks", pat_str=WORD_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._encode, self.size = encoding.encode_to_numpy, encoding.n_vocab
         self.id_type = "<u2" if self.size <= 1 << 16 else "<u4"
+        self._opens_word = np.zeros(self.size, bool)
+        self._opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -128,15 +130,22 @@ class RankTokenizer:
         return words.joined(self._cache.results(words.distinct))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        code = np.dtype(self.id_type).char
-        return [array(code, self._ids(f" {word}")).tobytes() for word in words]
-
-    def _ids(self, word: str) -> list[int]:
+        """A call costs more than a word does, so the words go together, and part at the spaces."""
+        parts = []
+        for is_endless, group in groupby(words, lambda word: len(word) >= _LONGEST_STRETCH):
+            parts += map(self._stretches, group) if is_endless else [self._spaced(group)]
+        ids = np.concatenate([np.empty(0, np.uint32), *parts]).astype(self.id_type)
+        starts, raw = ids.itemsize * np.flatnonzero(self._opens_word.take(ids)), ids.tobytes()
+        return [raw[start:end] for start, end in pairwise([*starts.tolist(), len(raw)])]
+
+    def _spaced(self, words: Iterable[str]) -> np.ndarray:
+        return self._encode(" ".join(["", *words]))
+
+    def _stretches(self, word: str) -> np.ndarray:
         """Merging takes quadratic time, so an endless word is encoded stretch by stretch."""
-        if len(word) <= _LONGEST_STRETCH:
-            return self._encode(word)
-        starts = range(0, len(word), _LONGEST_STRETCH)
-        return [id_ for at in starts for id_ in self._encode(word[at : at + _LONGEST_STRETCH])]
+        spaced = f" {word}"
+        starts = range(0, len(spaced), _LONGEST_STRETCH)
+        return np.concatenate([self._encode(spaced[at : at + _LONGEST_STRETCH]) for at in starts])
 
 
 @lru_cache(maxsize=1)
