@@ -6,7 +6,8 @@ earlier tokens where its text has them. Masks hide later tokens and other texts.
 
 A softmax over the whole vocabulary would cost a thousand times the rest. So the network predicts a
 token's frequency class, and the corpus's counts of adjacent tokens choose within the class. The
-product is a proper distribution over all ids and the end of the text.
+product is a proper distribution over all ids and the end of the text. The same counts give the
+classes their prior odds, so the network is left to learn what only the wider context can tell.
 """
 
 import math
@@ -30,7 +31,7 @@ BATCH_ROWS = 192
 OWN_EMBEDDINGS = 2048
 SYMBOLS = OWN_EMBEDDINGS + CLASSES
 
-# The choice within a class is smoothed towards plain frequencies, which count as this many pairs.
+# Counts of adjacent tokens are smoothed towards plain frequencies, which count as this many pairs.
 PRIOR_PAIRS = 10
 
 SHAPES = {
@@ -112,15 +113,19 @@ class Lexicon:
         return SYMBOLS * symbols[:-1] + symbols[1:]
 
     def choices(self, pair_counts: np.ndarray) -> "Choices":
-        """How tokens are chosen within their class, from the number of times of each pair."""
+        """What the token before says of the next, from the number of times of each pair."""
         class_of = np.zeros(SYMBOLS, np.int64)
         class_of[self.symbols] = self.classes
         of_symbols = np.bincount(self.symbols, self.shares, SYMBOLS)
-        prior = PRIOR_PAIRS * of_symbols / np.bincount(self.classes, self.shares)[class_of]
-        smoothed = (pair_counts.reshape(SYMBOLS, SYMBOLS) + prior).astype(np.float32)
-        smoothed /= (smoothed @ np.eye(CLASSES, dtype=np.float32)[class_of])[:, class_of]
-        of_pairs = np.log(smoothed, out=smoothed, where=smoothed > 0).ravel()
-        return Choices(of_pairs, np.log(self.shares / of_symbols[self.symbols]))
+        class_shares = np.bincount(self.classes, self.shares)
+        counts = pair_counts.reshape(SYMBOLS, SYMBOLS).astype(np.float32)
+        by_class = counts @ np.eye(CLASSES, dtype=np.float32)[class_of]
+        counts += PRIOR_PAIRS * of_symbols / class_shares[class_of]
+        counts /= (by_class + PRIOR_PAIRS)[:, class_of]
+        of_pairs = np.log(counts, out=counts, where=counts > 0).ravel()
+        by_class += PRIOR_PAIRS * class_shares
+        priors = by_class / by_class.sum(axis=1, keepdims=True)
+        return Choices(priors, of_pairs, np.log(self.shares / of_symbols[self.symbols]))
 
     def rows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[Rows, np.ndarray]:
         """The texts between `bounds` laid out in rows, and the bounds of their rows."""
@@ -140,26 +145,30 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class Choices:
-    """Log chances: of a symbol given its class and the symbol before, and of an id given that."""
+    """What counts say of the next token.
 
+    `priors` holds the chance of each class after each symbol. The others are log chances: of a
+    symbol given its class and the symbol before, and of an id given its symbol.
+    """
+
+    priors: np.ndarray
     of_pairs: np.ndarray
     of_ids: np.ndarray
 
 
-def initial_parameters(lexicon: Lexicon, seed: int = 0) -> np.ndarray:
-    """Small random weights that attend to recent tokens and predict the classes' shares."""
+def initial_parameters(seed: int = 0) -> np.ndarray:
+    """Small random weights that attend to recent tokens and hardly change the prior odds."""
     parameters = np.random.default_rng(seed).normal(0, 0.25, PARAMETERS).astype(np.float32)
     weights = named(parameters)
     weights["distance"][:] = -0.75 * np.abs(np.arange(2 * STRIDE) - 1).clip(max=6)
     weights["output"] *= 0.1
-    weights["output"][-1] = np.log(np.bincount(lexicon.classes, lexicon.shares))
     return parameters
 
 
 class Pass:
     """The network run forward over one batch, with what is needed to run it backward."""
 
-    def __init__(self, weights: dict[str, np.ndarray], rows: Rows):
+    def __init__(self, weights: dict[str, np.ndarray], priors: np.ndarray, rows: Rows):
         self._weights, self._rows = weights, rows
         embedded = weights["embedding"].take(rows.inputs, axis=0)
         count = len(rows.targets)
@@ -183,6 +192,7 @@ class Pass:
         # The last unit is constant, so that its output weights are the classes' biases.
         self._hidden[:, -1] = 1
         self._odds = _powers_of_two(_times(self._hidden, _BITS * weights["output"]))
+        self._odds *= priors.take(rows.inputs[1:].ravel(), axis=0)
         self._totals = _row_sums(self._odds)
         self._is_real = rows.targets.ravel() >= 0
         self._truth = np.arange(0, self._odds.size, CLASSES) + rows.targets.ravel() * self._is_real
@@ -234,15 +244,16 @@ class Pass:
 class Trainer:
     """RMSProp on a private copy of the parameters."""
 
-    def __init__(self, parameters: np.ndarray, rate: float):
-        self.parameters, self._rate = parameters.copy(), rate
+    def __init__(self, parameters: np.ndarray, priors: np.ndarray, rate: float):
+        self.parameters, self._priors, self._rate = parameters.copy(), priors, rate
         self._weights = named(self.parameters)
         self._square, self._steps = np.zeros_like(parameters), 0
 
     def learn(self, rows: Rows) -> None:
         """One step per batch."""
         for batch in rows.batches():
-            gradient, self._steps = Pass(self._weights, batch).gradient(), self._steps + 1
+            gradient = Pass(self._weights, self._priors, batch).gradient()
+            self._steps += 1
             # The small constant also keeps the squares of unused embeddings from underflowing.
             change = np.square(gradient)
             change += 1e-2
@@ -258,7 +269,7 @@ def log10_scores(
 ) -> np.ndarray:
     """The log10 probability of each text between `bounds`, its end included."""
     weights, (rows, row_bounds) = named(parameters), lexicon.rows(ids, bounds)
-    per_place = [Pass(weights, batch).log_probabilities() for batch in rows.batches()]
+    per_place = [Pass(weights, choices.priors, batch).log_probabilities() for batch in rows.batches()]
     of_classes = run_sums(np.concatenate(per_place), STRIDE * row_bounds, float)
     with_ends = bounds + np.arange(len(bounds))
     of_symbols = run_sums(choices.of_pairs.take(lexicon.pairs(ids, bounds)), with_ends, float)

@@ -99,26 +99,32 @@ def _train(training: DataFrame, content: bytes) -> LanguageModel:
         yield _nonzero(counts)
 
     choices = lexicon.choices(_summed(training.select("ids"), count_pairs, attention.SYMBOLS**2))
-    parameters, first_lot = attention.initial_parameters(lexicon), 0
+    parameters, first_lot = attention.initial_parameters(), 0
     lots = sum(share for share, _ in PHASES)
     lot = F.pmod(F.xxhash64("row_key"), F.lit(lots))
     for share, rate in PHASES:
         tasks = int(counts.sum() * share / lots // TASK_TOKENS) + 1
         rows = training.where(lot.between(first_lot, first_lot + share - 1)).select("ids")
-        parameters = _phase(rows.coalesce(tasks), lexicon, parameters, rate, id_type)
+        rows = rows.coalesce(tasks)
+        parameters = _phase(rows, lexicon, choices.priors, parameters, rate, id_type)
         first_lot += share
     return LanguageModel(content, lexicon, choices, parameters)
 
 
 def _phase(
-    rows: DataFrame, lexicon: attention.Lexicon, start: np.ndarray, rate: float, id_type: str
+    rows: DataFrame,
+    lexicon: attention.Lexicon,
+    priors: np.ndarray,
+    start: np.ndarray,
+    rate: float,
+    id_type: str,
 ) -> np.ndarray:
     """The mean of what the tasks learn from `start`, weighted by their tokens."""
-    shared = rows.sparkSession.sparkContext.broadcast((lexicon, start))
+    shared = rows.sparkSession.sparkContext.broadcast((lexicon, priors, start))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        lexicon, start = shared.value
-        trainer, tokens = attention.Trainer(start, rate), 0
+        lexicon, priors, start = shared.value
+        trainer, tokens = attention.Trainer(start, priors, rate), 0
         for batch in sliced(batches, "ids"):
             ids, bounds = _unpacked(batch["ids"], id_type)
             trainer.learn(lexicon.rows(ids, bounds)[0])

@@ -30,10 +30,12 @@ def next_token_chances(earlier):
     attended = np.exp(window @ (window[-1] @ weights["query"]) + bias)
     context = attended @ window / attended.sum()
     hidden = np.maximum(window[-1] @ weights["from_token"] + context @ weights["from_context"], 0)
-    odds = np.exp(np.append(hidden[:-1], 1) @ weights["output"])
     classes, shares = LEXICON.classes, LEXICON.shares
+    counts = PAIR_COUNTS[[END, *earlier][-1]]
+    odds = np.exp(np.append(hidden[:-1], 1) @ weights["output"])
+    odds *= np.bincount(classes, counts + attention.PRIOR_PAIRS * shares)
     prior = attention.PRIOR_PAIRS * shares / np.bincount(classes, shares)[classes]
-    within = PAIR_COUNTS[[END, *earlier][-1]] + prior
+    within = counts + prior
     return (odds / odds.sum())[classes] * within / np.bincount(classes, within)[classes]
 
 
@@ -82,11 +84,12 @@ def test_ids_that_share_an_embedding_still_add_up_to_their_class():
 
 def test_the_gradient_equals_finite_differences():
     rows, _ = LEXICON.rows(DRAW.integers(0, END, 70), np.array([0, 45, 70]))
-    gradient = Pass(named(PARAMETERS), rows).gradient()
+    priors = DRAW.dirichlet(np.ones(attention.CLASSES), attention.SYMBOLS)
+    gradient = Pass(named(PARAMETERS), priors, rows).gradient()
     for name in attention.SHAPES:
         step = np.zeros_like(PARAMETERS)
         named(step)[name][:] = DRAW.normal(0, 1e-7, attention.SHAPES[name])
-        passes = (Pass(named(PARAMETERS + move), rows) for move in (step, -step))
+        passes = (Pass(named(PARAMETERS + move), priors, rows) for move in (step, -step))
         up, down = (one.log_probabilities().sum() for one in passes)
         assert (down - up) / 2 == pytest.approx(gradient @ step, rel=1e-4), name
 
