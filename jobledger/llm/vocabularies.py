@@ -3,17 +3,21 @@
 import base64
 import json
 import os
+import re
+import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import batched, groupby, islice, pairwise
+from itertools import batched, compress, groupby, islice, pairwise
+from operator import not_
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tiktoken import Encoding
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from jobledger.llm.words import SPACED, SPACED_LOWER, Words
+from jobledger.llm.words import SPACED, SPACED_LOWER, Words, buffers, from_buffers
 from jobledger.settings import require
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -32,6 +36,10 @@ MAX_FILE_BYTES = 64 << 20
 _WORD_MARK, _WORDS_PER_CALL = "^", 100
 _LONGEST_STRETCH = 1000
 
+# Latin-1 letters, which compose with nothing and have one lower case each.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+
 
 def read_tokenizer(file: str) -> bytes:
     """The content of a tokenizer file. A bare name is looked for in `$TOKENIZER_DIR`."""
@@ -70,7 +78,12 @@ class WordCache:
 
 
 class WordTokenizer:
-    """A `tokenizers` model that drops white space, so that a text's ids are its words' ids."""
+    """A `tokenizers` model that drops white space, so that a text's ids are its words' ids.
+
+    Normalising and splitting a word costs more than merging it. So where probes show that the
+    tokenizer only lowers the case of plain words and parts them from a comma or full stop, those
+    words go straight to its model.
+    """
 
     def __init__(self, content: bytes):
         self._tokenizer = Tokenizer.from_buffer(content)
@@ -84,10 +97,21 @@ class WordTokenizer:
         if spaced != first + second or any(len(token.split()) != 1 for token in added):
             raise ValueError("the tokenizer must split at white space and drop it")
         self._mark = mark[0] if len(mark) == 1 else None
+        self._merge = self._tokenizer.model.tokenize
+        self._pack = struct.Struct(f"<{np.dtype(self.id_type).char}").pack
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {ord(letter): spell(letter.lower())[0][0] for letter in _PLAIN_LETTERS}
+        probes = [*_PLAIN_LETTERS, _PLAIN_LETTERS, "Word", "camelCase"]
+        *whole, stopped, parted = self._encode_any([*probes, "ab, cd.e f.,", "ab , cd .e f .,"])
+        self._has_plain_words = (
+            stopped == parted
+            and whole == list(map(self._encode_plain, probes))
+            and not any(_PLAIN_WORD.fullmatch(token) or {*token} & {*".,"} for token in added)
+        )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as packed integers of `id_type`, without special tokens added."""
-        words = Words.split(texts, SPACED)
+        words = Words.split(_stops_apart(texts) if self._has_plain_words else texts, SPACED)
         return words.joined(self._cache.results(words.distinct))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -95,6 +119,17 @@ class WordTokenizer:
         return [encoding.ids for encoding in encodings]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
+        if not self._has_plain_words:
+            return self._encode_any(words)
+        plain = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._encode_any(list(compress(words, map(not_, plain)))))
+        return [self._encode_plain(match.string) if match else next(others) for match in plain]
+
+    def _encode_plain(self, word: str) -> bytes:
+        spelt = word.lower() if word.isascii() else word.translate(self._spelling)
+        return b"".join([self._pack(token.id) for token in self._merge(spelt)])
+
+    def _encode_any(self, words: list[str]) -> list[bytes]:
         """A call costs more than a word does, so words go in groups, with a mark after each."""
         packed, width = [], np.dtype(self.id_type).itemsize
         for group in batched(words, _WORDS_PER_CALL):
@@ -108,6 +143,15 @@ class WordTokenizer:
         return packed
 
 
+def _stops_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space before each comma or full stop that follows a letter from A to Z."""
+    data, offsets = buffers(texts)
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    before = data[stops - 1] | 0x20
+    stops = stops[(ord("a") <= before) & (before <= ord("z"))]
+    return from_buffers(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))
+
+
 class RankTokenizer:
     """A byte-level `.tiktoken` vocabulary, applied to words with A-Z in lower case.
 
