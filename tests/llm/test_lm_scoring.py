@@ -148,3 +148,9 @@ def test_the_query_holds_out_a_fifth_and_does_as_well_on_it(spark):
     }
     assert per_subword[True] == pytest.approx(per_subword[False], rel=0.05)
     assert per_subword[True] > -2.6
+
+
+def test_held_out_documents_are_likelier_than_under_word_frequencies(spark):
+    held_out = queries.language_model_scores(spark, sample_dir("sf0.1")).where("held_out")
+    model, baseline = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert model > baseline
