@@ -22,7 +22,7 @@ from jobledger.llm.vocabularies import (
 from tests.llm.support import ODD_TEXTS
 
 FRAGMENTS = [
-    *"aZséÉßÿµ×Σİ7.,'!^ \n ́̌",
+    *"aZséÉßÿµ×Σİ7.,'!^ \n\u00a0\u0301\u030c",
     *("'s", "the", "The", "...", "<|endoftext|>", "<|ENDOFTEXT|>"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=6)
