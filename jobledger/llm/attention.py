@@ -269,7 +269,8 @@ def log10_scores(
 ) -> np.ndarray:
     """The log10 probability of each text between `bounds`, its end included."""
     weights, (rows, row_bounds) = named(parameters), lexicon.rows(ids, bounds)
-    per_place = [Pass(weights, choices.priors, batch).log_probabilities() for batch in rows.batches()]
+    passes = (Pass(weights, choices.priors, batch) for batch in rows.batches())
+    per_place = [forward.log_probabilities() for forward in passes]
     of_classes = run_sums(np.concatenate(per_place), STRIDE * row_bounds, float)
     with_ends = bounds + np.arange(len(bounds))
     of_symbols = run_sums(choices.of_pairs.take(lexicon.pairs(ids, bounds)), with_ends, float)
