@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from jobledger.llm import attention
 from jobledger.llm.corpus import map_batches, sliced, texts_of, with_fields
 from jobledger.llm.vocabularies import MULTILINGUAL_RANKS, RankTokenizer, loaded, read_tokenizer
-from jobledger.llm.words import buffers
+from jobledger.llm.word_baseline import Baseline, numbered
+from jobledger.llm.words import SPACED_LOWER, Words, buffers
 from jobledger.scratch import materialize
 
 # Each phase's share of the training documents, in 64ths, and its learning rate. The first phases
@@ -27,6 +28,8 @@ PHASES = ((1, 0.01), (3, 0.006), (12, 0.003), (48, 0.001))
 # Averaging gains little from many short runs, so a task is given about this many tokens.
 TASK_TOKENS = 4_000_000
 
+_SCORES = ("doc_id", "row_key", "n_subwords", "score")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -50,7 +53,20 @@ def train_and_score(
     content = read_tokenizer(tokenizer)
     encoded = materialize(_encoded(docs, content, is_training.alias("learn")), "subword-ids")
     model = _train(encoded.where("learn"), content)
-    return model, _scored(encoded, model)
+    return model, _scored(encoded, model).select(*_SCORES)
+
+
+def score_against_baseline(
+    docs: DataFrame, is_training: Column, tokenizer: str = MULTILINGUAL_RANKS
+) -> DataFrame:
+    """Per row, the columns of `baseline_scores` and the `score` and `n_subwords` of a new model.
+
+    Both learn from the same rows, as in `train_and_score`, and one scan finds the words for both.
+    """
+    content, baseline = read_tokenizer(tokenizer), Baseline(docs.where(is_training))
+    encoded = numbered(_encoded(docs, content, is_training.alias("learn"), baseline=baseline))
+    model = _train(encoded.where("learn"), content)
+    return baseline.scores(_scored(encoded, model), "score", "n_subwords")
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -59,18 +75,22 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The end of a text counts as a subword, and is all there is to a null or empty one. A score
     depends on nothing but the model and the text.
     """
-    return _scored(_encoded(docs, model.tokenizer), model)
+    return _scored(_encoded(docs, model.tokenizer), model).select(*_SCORES)
 
 
-def _encoded(docs: DataFrame, content: bytes, *extra: Column) -> DataFrame:
+def _encoded(
+    docs: DataFrame, content: bytes, *extra: Column, baseline: Baseline | None = None
+) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(content)
+    look_up = baseline.look_up() if baseline else lambda words: []
 
     def encode(texts: pa.Array) -> list:
-        tokenizer = loaded(RankTokenizer, shared.value)
-        ids = tokenizer.encode(texts)
-        return [ids, np.diff(_unpacked(ids, tokenizer.id_type)[1]) + 1]
+        tokenizer, words = loaded(RankTokenizer, shared.value), Words.split(texts, SPACED_LOWER)
+        ids = tokenizer.encode_split(words)
+        return [ids, np.diff(_unpacked(ids, tokenizer.id_type)[1]) + 1, *look_up(words)]
 
-    return with_fields(texts_of(docs, *extra), encode, "ids binary, n_subwords long").drop("text")
+    fields = "ids binary, n_subwords long" + (f", {baseline.FIELDS}" if baseline else "")
+    return with_fields(texts_of(docs, *extra), encode, fields).drop("text")
 
 
 def _unpacked(packed: pa.Array, id_type: str) -> tuple[np.ndarray, np.ndarray]:
@@ -155,5 +175,4 @@ def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     def rate(packed: pa.Array) -> list:
         return [attention.log10_scores(*shared.value, *_unpacked(packed, id_type))]
 
-    scored = with_fields(encoded, rate, "score double", "ids")
-    return scored.select("doc_id", "row_key", "n_subwords", "score")
+    return with_fields(encoded, rate, "score double", "ids")

@@ -12,7 +12,7 @@ from jobledger.llm import bpe
 from jobledger.llm.corpus import read_table
 from jobledger.llm.decontamination import find_contamination
 from jobledger.llm.line_dedup import dedup_lines
-from jobledger.llm.lm_scoring import train_and_score
+from jobledger.llm.lm_scoring import score_against_baseline
 from jobledger.llm.minmax_hash import Similarity
 from jobledger.llm.near_dedup import find_near_duplicates
 from jobledger.llm.neighbours import nearest_neighbours
@@ -20,7 +20,6 @@ from jobledger.llm.quality import fit_quality_model, score_quality
 from jobledger.llm.secret_scan import find_secrets
 from jobledger.llm.token_counts import count_tokens
 from jobledger.llm.token_store import TokenStore, write_token_store
-from jobledger.llm.word_baseline import baseline_scores
 from jobledger.scratch import scratch_folder
 
 # The kinds of secret that are told by their form alone, without a checksum or a frame.
@@ -34,16 +33,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
-    _, scores = train_and_score(docs, ~held_out)
-    scores = scores.drop("doc_id").dropDuplicates(["row_key"])
-    return (
-        baseline_scores(docs, ~held_out)
-        .join(scores, "row_key")
-        .select(
-            "doc_id",
-            held_out.alias("held_out"),
-            *("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"),
-        )
+    return score_against_baseline(docs, ~held_out).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"),
     )
 
 

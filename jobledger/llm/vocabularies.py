@@ -170,7 +170,10 @@ class RankTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as packed integers of `id_type`."""
-        words = Words.split(texts, SPACED_LOWER)
+        return self.encode_split(Words.split(texts, SPACED_LOWER))
+
+    def encode_split(self, words: Words) -> pa.Array:
+        """`encode` for texts that have been split by `SPACED_LOWER`."""
         return words.joined(self._cache.results(words.distinct))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:

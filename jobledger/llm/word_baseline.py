@@ -6,7 +6,7 @@ keys. Every other word is joined.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobledger.llm.corpus import map_batches, sliced, texts_of, with_fields, written
 from jobledger.llm.words import SPACED_LOWER, Words, bounds_of, hash_strings
+from jobledger.scratch import materialize
 
 COMMON_WORDS = 400_000
 COMMON_WORD_BYTES = 40
@@ -35,55 +36,89 @@ def baseline_scores(
     number of tokens and `V` of distinct ones. The score is the sum of the log10 probabilities.
     Repeated rows count as often as they occur. `common_words` never changes the result.
     """
-    training = texts_of(docs.where(is_training)).select("text")
-    counted = map_batches(training, _count_words, "word string, count long")
-    counts = written(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-
-    # Words by the binary order of their count. The end of a text is the empty word.
-    is_end = F.col("word") == ""
-    levels = counts.groupBy(F.floor(F.log2("count")).alias("level")).agg(
-        F.count("*").alias("words"),
-        F.sum("count").alias("tokens"),
-        F.sum(F.when(is_end, F.col("count")).otherwise(0)).alias("ends"),
-    )
-    words, tokens, ends, least_common = 0, 0, 0, math.inf
-    for level in sorted(levels.collect(), reverse=True):
-        words, tokens, ends = words + level.words, tokens + level.tokens, ends + level.ends
-        if words <= common_words:
-            least_common = 2**level.level
-    is_common = (F.col("count") >= least_common) & (F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = docs.sparkSession.sparkContext.broadcast(_Counts(counts.where(is_common).toArrow()))
-
-    def look_up(texts: pa.Array) -> list:
-        words = Words.split(texts, SPACED_LOWER)
-        found = common.value.of(words.distinct)
-        is_rare = found == 0
-        n_rare = words.sums(is_rare)
-        rare = words.distinct.take(words.codes[is_rare[words.codes]])
-        gains = words.sums(np.log10(2 * found + 1), float)
-        lists = pa.LargeListArray.from_arrays(bounds_of(n_rare), rare)
-        return [words.counts + 1, words.counts - n_rare, gains, lists]
+    baseline = Baseline(docs.where(is_training), common_words)
+    look_up = baseline.look_up()
+
+    def read(texts: pa.Array) -> list:
+        return look_up(Words.split(texts, SPACED_LOWER))
+
+    scanned = numbered(with_fields(texts_of(docs), read, Baseline.FIELDS).drop("text"))
+    return baseline.scores(scanned)
+
+
+def numbered(scanned: DataFrame) -> DataFrame:
+    """The rows stored with `row`, a number by which their rare words find their way back."""
+    return materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "scanned-words")
+
+
+class Baseline:
+    """The word counts of the training documents, for scoring in two steps.
+
+    `look_up` runs within any scan that has the words at hand, and `scores` joins what it left.
+    """
 
     # A token's gain is its log probability above that of an unknown one.
-    fields = "n_tokens long, n_common long, common_gain double, rare array<string>"
-    scanned = with_fields(texts_of(docs), look_up, fields).drop("text")
-    scanned = written(scanned.withColumn("row", F.monotonically_increasing_id()), "rare-words")
-    rare = (
-        scanned.select("row", F.explode("rare").alias("word"))
-        .join(counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("gain"))
-    )
-    unknown = math.log10(0.5 / (tokens + 0.5 * (words + 1)))
-    gain = F.col("common_gain") + F.coalesce("gain", F.lit(0.0)) + math.log10(2 * ends + 1)
-    return scanned.join(rare, "row", "left").select(
-        "doc_id",
-        "row_key",
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("n_tokens") * unknown + gain).alias("base_score"),
-    )
+    FIELDS = "n_tokens long, n_common long, common_gain double, rare array<string>"
+
+    def __init__(self, training: DataFrame, common_words: int = COMMON_WORDS):
+        texts = texts_of(training).select("text")
+        counted = map_batches(texts, _count_words, "word string, count long")
+        counts = written(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+
+        # Words by the binary order of their count. The end of a text is the empty word.
+        is_end = F.col("word") == ""
+        levels = counts.groupBy(F.floor(F.log2("count")).alias("level")).agg(
+            F.count("*").alias("words"),
+            F.sum("count").alias("tokens"),
+            F.sum(F.when(is_end, F.col("count")).otherwise(0)).alias("ends"),
+        )
+        words, tokens, ends, least = 0, 0, 0, math.inf
+        for level in sorted(levels.collect(), reverse=True):
+            words, tokens, ends = words + level.words, tokens + level.tokens, ends + level.ends
+            if words <= common_words:
+                least = 2**level.level
+        is_common = (F.col("count") >= least) & (F.octet_length("word") <= COMMON_WORD_BYTES)
+        common = _Counts(counts.where(is_common).toArrow())
+        self._common = training.sparkSession.sparkContext.broadcast(common)
+        self._counts, self._words, self._tokens, self._ends = counts, words, tokens, ends
+
+    def look_up(self) -> Callable[[Words], list]:
+        """A function for tasks, from the lower-cased words of some texts to their `FIELDS`."""
+        common = self._common
+
+        def fields(words: Words) -> list:
+            found = common.value.of(words.distinct)
+            is_rare = found == 0
+            n_rare = words.sums(is_rare)
+            rare = words.distinct.take(words.codes[is_rare[words.codes]])
+            gains = words.sums(np.log10(2 * found + 1), float)
+            lists = pa.LargeListArray.from_arrays(bounds_of(n_rare), rare)
+            return [words.counts + 1, words.counts - n_rare, gains, lists]
+
+        return fields
+
+    def scores(self, scanned: DataFrame, *extra: str) -> DataFrame:
+        """The result of `baseline_scores`, and `extra`, from `numbered` rows that hold `FIELDS`."""
+        gains = F.log10(2 * F.col("count") + 1)
+        rare = (
+            scanned.select("row", F.explode("rare").alias("word"))
+            .join(self._counts, "word")
+            .groupBy("row")
+            .agg(F.count("*").alias("n_rare"), F.sum(gains).alias("gain"))
+        )
+        unknown = math.log10(0.5 / (self._tokens + 0.5 * (self._words + 1)))
+        end_gain = math.log10(2 * self._ends + 1)
+        gain = F.col("common_gain") + F.coalesce("gain", F.lit(0.0)) + end_gain
+        n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(self._ends > 0)
+        return scanned.join(rare.hint("merge"), "row", "left").select(
+            "doc_id",
+            "row_key",
+            "n_tokens",
+            n_known.alias("n_known"),
+            F.lit(self._tokens).cast("long").alias("train_tokens"),
+            (F.col("n_tokens") * unknown + gain).alias("base_score"),
+            *extra,
+        )
 
 
 class _Counts:
@@ -100,7 +135,10 @@ class _Counts:
         """Each word's count, or 0 if it is not found."""
         if not len(self._hashes):
             return np.zeros(len(words), np.int64)
-        places = np.searchsorted(self._hashes[:-1], hash_strings(words))
+        # Searches in ascending order stay in the cache.
+        hashes, places = hash_strings(words), np.empty(len(words), np.int64)
+        order = np.argsort(hashes)
+        places[order] = np.searchsorted(self._hashes[:-1], hashes[order])
         is_same = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
         return self._counts[places] * is_same
 

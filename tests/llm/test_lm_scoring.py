@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobledger.llm import attention, queries
 from jobledger.llm.attention import STRIDE, Lexicon, Pass, log10_scores, named
-from jobledger.llm.lm_scoring import score, train_and_score
+from jobledger.llm.lm_scoring import score, score_against_baseline, train_and_score
 from jobledger.llm.word_baseline import baseline_scores
 from tests.llm.support import documents, in_order, odd_rows, prose, rows_of, sample
 from tests.support import sample_dir
@@ -128,7 +128,21 @@ def test_odd_rows_get_finite_scores_with_or_without_training(spark, is_training)
     assert baseline_scores(docs, F.lit(is_training)).count() == len(rows)
 
 
+def test_one_scan_for_model_and_baseline_gives_the_results_of_two(spark):
+    rows = [*odd_rows(), *((id_, prose(id_, 80).title()) for id_ in range(20, 60))]
+    docs, is_training = documents(spark, rows), F.expr("doc_id % 2 = 0")
+    both = score_against_baseline(docs, is_training)
+    expected = word_baseline(rows, lambda id_: id_ is not None and id_ % 2 == 0)
+    assert_close(rows_of(both.drop("row_key", "score", "n_subwords")), expected)
+    columns = "doc_id", "n_subwords", "score"
+    together = rows_of(both, *columns)
+    alone = rows_of(train_and_score(docs, is_training)[1], *columns)
+    assert [row[:2] for row in together] == [row[:2] for row in alone]
+    assert [row[2] for row in together] == pytest.approx([row[2] for row in alone], rel=0.01)
+
+
 def test_an_empty_table(spark):
+    assert rows_of(score_against_baseline(documents(spark, []), F.lit(True))) == []
     assert rows_of(train_and_score(documents(spark, []), F.lit(True))[1]) == []
     assert rows_of(baseline_scores(documents(spark, []), F.lit(True))) == []
 
