@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.llm import bpe
+from jobledger.llm.alignment import align_tokenizers
 from jobledger.llm.corpus import read_table
 from jobledger.llm.decontamination import find_contamination
+from jobledger.llm.exact_search import top_inner_products
 from jobledger.llm.line_dedup import dedup_lines
 from jobledger.llm.lm_scoring import score_against_baseline
 from jobledger.llm.minmax_hash import Similarity
@@ -118,3 +120,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def exact_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest integer inner products of every vector whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings, F.col("vec_id") % 100 == 0, k=10)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how typical that is."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"), keep_groups_as=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
