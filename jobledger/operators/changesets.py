@@ -12,6 +12,9 @@ from jobledger.operators.pick import first_per_key
 CHANGE_KIND = "change_kind"
 ADDED, CHANGED, REMOVED = "added", "changed", "removed"
 
+# A change may carry the values that it replaces, as a struct of this name.
+DISPLACED = "displaced"
+
 
 def changeset(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key that was added, changed or removed, with its new values or nulls."""

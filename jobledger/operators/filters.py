@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The filter has at most 2^21 words of 64 bits, whatever the size of the batch. It lets through few
 # foreign keys for batches of up to some ten million keys, and more and more of them beyond that.
 _WORD_BITS = 21
+USEFUL_KEYS = 10_000_000
 _BITS_PER_KEY = 3
 
 
@@ -32,6 +33,13 @@ class KeyFilter:
         )
 
     def narrow(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_semi")
+
+    def rest(self, rows: DataFrame) -> DataFrame:
+        """The rows that `narrow` drops."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if not self._key_types.items() <= dict(rows.dtypes).items():
             raise TypeError(f"keys must be {self._key_types}, as other types hash differently")
-        return rows.join(self._words, self._holds_key, "left_semi")
+        return rows.join(self._words, self._holds_key, how)

@@ -4,7 +4,7 @@ Adaptive execution splits a skewed join only when both sides come straight from
 one side is nearly always an aggregate, so frequent keys are routed around the shuffle instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ MAX_HOT_KEYS = 10_000
 # Inputs that take fewer bytes than this per allowed row are too small for skew to matter.
 _BYTES_PER_ROW = 64
 
+_SAMPLED_PER_HOT_KEY = 100
+
 _HOT_KEY = "_hot_key"
 
 
@@ -66,6 +68,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return None if is_small(rows) else HotKeys(rows, keys, hot_key_rows(rows))
 
 
+def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a thin sample of `rows`, taken now, shows a key that is hot or nearly so."""
+    if is_small(rows):
+        return False
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / hot_key_rows(rows))
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return not counts.where(F.col("count") > share * hot_key_rows(rows) / 2).isEmpty()
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
@@ -123,9 +134,16 @@ class Presplit:
         return shuffled.unionByName(self._hot.join(F.broadcast(hot_lookup), self._keys))
 
 
+def narrower(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """`narrowed` as a function, which keeps the same keys of `table` and of any other rows."""
+    return (lambda rows: rows) if is_small(table) else KeyFilter(batch, keys).narrow
+
+
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `table` that share a key with `batch`, and maybe others, without a shuffle."""
-    return table if is_small(table) else KeyFilter(batch, keys).narrow(table)
+    return narrower(table, batch, keys)(table)
 
 
 def matched(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

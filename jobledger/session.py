@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -34,7 +35,8 @@ def start_session(
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that don't depend on each other at once, so that their jobs share the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

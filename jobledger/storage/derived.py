@@ -1,8 +1,8 @@
-"""Keeping up a table that is derived row by row from one that only grows."""
+"""Keeping up a table that is derived from another, from only what that one has gained."""
 
 from dataclasses import dataclass
 
-from jobledger.storage.table import Part, Table
+from jobledger.storage.table import CHANGES, Part, Table
 
 # On the derived table: the commit that set this mark, its recipe, and the source parts it covers.
 _DERIVED = "derived"
@@ -10,11 +10,19 @@ _DERIVED = "derived"
 
 @dataclass(frozen=True)
 class Backlog:
-    """The derived parts that still stand, the source parts to process, and the marks to commit."""
+    """The derived parts that still stand, the source parts to process, and the marks to commit.
+
+    With `afresh`, nothing stands and the whole source is waiting.
+    """
 
     kept: tuple[Part, ...]
     waiting: tuple[Part, ...]
     marks: dict
+    afresh: bool
+
+    @property
+    def is_due(self) -> bool:
+        return self.afresh or bool(self.waiting)
 
 
 def backlog(derived: Table, source: Table, recipe: str = "", start_over: bool = False) -> Backlog:
@@ -24,5 +32,12 @@ def backlog(derived: Table, source: Table, recipe: str = "", start_over: bool =
     commit, last_recipe, covered = derived.mark(_DERIVED, (None, None, []))
     is_untouched = (commit, last_recipe) == (derived.head.number, recipe)
     if start_over or not is_untouched or paths[: len(covered)] != covered:
-        return Backlog((), source.head.parts, marks)
-    return Backlog(derived.head.parts, source.head.parts[len(covered) :], marks)
+        return Backlog((), source.head.parts, marks, afresh=True)
+    return Backlog(derived.head.parts, source.head.parts[len(covered) :], marks, afresh=False)
+
+
+def change_backlog(derived: Table, source: Table, recipe: str = "") -> Backlog:
+    """`backlog` for a source with keys. Unless it starts afresh, only upserts are waiting."""
+    work = backlog(derived, source, recipe)
+    are_upserts = all(part.label == CHANGES for part in work.waiting)
+    return work if are_upserts else backlog(derived, source, recipe, start_over=True)

@@ -8,7 +8,7 @@ Nothing is ever deleted or overwritten. A table has one writer at a time and any
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,8 +22,10 @@ from jobledger.schemas import record
 # Upserts are kept beside the rows and applied on reading, until there are this many.
 MAX_CHANGE_PARTS = 12
 
-_CHANGES = "changes"
-_SEQUENCE = "_commit"
+# The label of an upsert's part, and the column that puts upserts in order.
+CHANGES = "changes"
+SEQUENCE = "_commit"
+
 _LABEL = "part"
 
 
@@ -71,7 +73,7 @@ class Table:
     @property
     def outstanding_changes(self) -> int:
         """How many upserts lie beside the rows."""
-        return sum(part.label == _CHANGES for part in self.head.parts)
+        return sum(part.label == CHANGES for part in self.head.parts)
 
     def mark(self, name: str, default=None):
         """The value that the latest commit holds for a mark."""
@@ -83,16 +85,24 @@ class Table:
             return self.read().count()
         return sum(part.rows for part in self.head.parts)
 
-    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The committed rows, or those of the given parts. Later commits don't affect them."""
+    def read(
+        self,
+        parts: Sequence[Part] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The committed rows, or those of the given parts. Later commits don't affect them.
+
+        `narrow` drops unwanted keys from each scan, before any upserts are applied.
+        """
         if self.schema is None:
             raise LookupError(f"there is no table in {self.folder}")
         parts = [part for part in (self.head.parts if parts is None else parts) if part.rows]
-        rows = self._scan([part for part in parts if part.label != _CHANGES], self.schema)
-        changes = [part for part in parts if part.label == _CHANGES]
+        narrow = narrow or (lambda rows: rows)
+        rows = narrow(self._scan([part for part in parts if part.label != CHANGES], self.schema))
+        changes = [part for part in parts if part.label == CHANGES]
         if not changes:
             return rows
-        return apply_changes(rows, self.read_changes(*changes), self.keys, _SEQUENCE)
+        return apply_changes(rows, narrow(self.read_changes(*changes)), self.keys, SEQUENCE)
 
     def write(self, rows: DataFrame) -> Part:
         """Write rows, matched to the schema by name, as a part that is not committed yet."""
@@ -108,13 +118,13 @@ class Table:
             rows.withColumn(_LABEL, label), self._schema_with(**{_LABEL: StringType()})
         )
         counts = [F.count_if(F.col(_LABEL) == name).alias(name) for name in cases]
-        folder, written = self._new_folder(), Observation()
+        folder, written = self.new_folder(), Observation()
         labelled.observe(written, *counts).write.partitionBy(_LABEL).parquet(folder)
         return [Part(f"{folder}/{_LABEL}={name}", n, name) for name, n in written.get.items() if n]
 
     def write_by(self, rows: DataFrame, label: Column) -> list[Part]:
         """Like `write_split` for any number of labels, which must be fit for folder names."""
-        schema, folder = self._schema_with(**{_LABEL: StringType()}), self._new_folder()
+        schema, folder = self._schema_with(**{_LABEL: StringType()}), self.new_folder()
         _conform(rows.withColumn(_LABEL, label), schema).write.partitionBy(_LABEL).parquet(folder)
         sizes = self.spark.read.schema(schema).parquet(folder).groupBy(_LABEL).count().collect()
         return [Part(f"{folder}/{_LABEL}={name}", n, name) for name, n in sorted(sizes)]
@@ -159,12 +169,12 @@ class Table:
     def write_changes(self, changes: DataFrame) -> Part:
         """Write a changeset, or plain rows that replace those of their keys, without committing."""
         kind = F.col(CHANGE_KIND) if CHANGE_KIND in changes.columns else F.lit(CHANGED)
-        stamped = changes.withColumns({CHANGE_KIND: kind, _SEQUENCE: F.lit(self.head.number + 1)})
-        return self._save(_conform(stamped, self._changes_schema()), _CHANGES)
+        stamped = changes.withColumns({CHANGE_KIND: kind, SEQUENCE: F.lit(self.head.number + 1)})
+        return self._save(_conform(stamped, self.changes_schema()), CHANGES)
 
     def read_changes(self, *parts: Part) -> DataFrame:
         """The rows of parts made by `write_changes`, with their `change_kind`."""
-        return self._scan(parts, self._changes_schema())
+        return self._scan(parts, self.changes_schema())
 
     def commit_changes(self, changes: Part, **marks) -> None:
         """Commit a part made by `write_changes`, and rewrite the table once many pile up."""
@@ -190,20 +200,22 @@ class Table:
             return self.upsert(revised.withColumn(CHANGE_KIND, F.lit(ADDED)), **marks)
         return self.upsert(changeset(outdated, revised, self.keys), **marks)
 
+    def changes_schema(self) -> StructType:
+        """The columns of an upsert's files."""
+        return self._schema_with(**{CHANGE_KIND: StringType(), SEQUENCE: LongType()})
+
+    def new_folder(self) -> str:
+        """A path for the next part."""
+        return f"{self.folder}/data/{self.head.number + 1:012d}-{uuid.uuid4().hex[:12]}"
+
     def _schema_with(self, **extra: DataType) -> StructType:
         return StructType([*self.schema, *record(**extra)])
 
-    def _changes_schema(self) -> StructType:
-        return self._schema_with(**{CHANGE_KIND: StringType(), _SEQUENCE: LongType()})
-
     def _commit_path(self, number: int) -> str:
         return f"{self.folder}/commits/{number:012d}.json"
 
-    def _new_folder(self) -> str:
-        return f"{self.folder}/data/{self.head.number + 1:012d}-{uuid.uuid4().hex[:12]}"
-
     def _save(self, rows: DataFrame, label: str = "") -> Part:
-        folder, written = self._new_folder(), Observation()
+        folder, written = self.new_folder(), Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
         return Part(folder, written.get["rows"], label)
 

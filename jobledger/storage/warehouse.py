@@ -1,4 +1,8 @@
-"""The folder that holds all tables, each under its layer: `<root>/<layer>/<table>`."""
+"""The folder that holds all tables, each under its layer: `<root>/<layer>/<table>`.
+
+SQL reads a published table under the same name, such as `marts.dim_companies`. A name belongs to
+the warehouse that published it last, and from then on follows every commit to its table.
+"""
 
 from collections.abc import Sequence
 
@@ -9,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from jobledger import files, schemas
 from jobledger.operators.unions import stack
 from jobledger.scratch import scratch_folder
+from jobledger.storage.catalog import Catalog
 from jobledger.storage.table import Part, Table
 
 RAW = "raw.postings"
@@ -20,18 +25,34 @@ BUFFER_SCHEMA = StructType(
     [StructField(column.name.upper(), column.dataType) for column in schemas.CAPTURE]
 )
 
+# This session setting goes before each layer's name in the catalog, as in `test_marts`.
+PREFIX_SETTING = "spark.jobledger.layerPrefix"
+
+_PRIVATE, _ORDER = "private_columns", "order"
+
+
+def shown(private: Sequence[str] = (), order: str = "") -> dict:
+    """Marks that keep columns from a table's readers, and give SQL an `ORDER BY` for its rows."""
+    return {_PRIVATE: list(private), _ORDER: order}
+
 
 class Warehouse:
     """Tables by name, such as `marts.dim_companies`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
         self.spark = spark
         self.root = files.qualify(spark, root)
+        prefix = spark.conf.get(PREFIX_SETTING, "") if prefix is None else prefix
+        self.catalog = Catalog(spark, self.root, prefix)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """A new, empty warehouse in the session's shared checkpoint folder.
+
+        Other applications read the names in a metastore, so there its layers begin with `scratch_`.
+        """
+        is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return cls(spark, scratch_folder(spark, "warehouse"), None if is_private else "scratch_")
 
     def folder(self, name: str) -> str:
         layer, table = name.split(".")
@@ -39,7 +60,7 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | None = None, keys: Sequence[str] = ()) -> Table:
         """The named table as it is now. Nothing is created until it is written to."""
-        return Table(self.spark, self.folder(name), schema, keys)
+        return _NamedTable(self, name, schema, keys)
 
     def raw(self) -> Table:
         """Every capture that was merged. It only grows, unless a load is withdrawn."""
@@ -56,26 +77,53 @@ class Warehouse:
         return self.table(HISTORY, schemas.VERSION, ["dbt_scd_id"])
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table that exists."""
-        return self.table(name).read()
+        """The rows of a table that exists, without the columns that only its job needs."""
+        table = self.table(name)
+        return table.read().drop(*table.mark(_PRIVATE, []))
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, order: str = "") -> DataFrame:
         """Replace the named table's contents with `rows`, and return what was stored."""
         table = self.table(name, rows.schema)
-        table.replace(rows)
-        return self.register(name, table)
-
-    def publish_parts(self, name: str, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        """Publish files of another table, or some of their columns, without copying them."""
-        table = self.table(name, schema)
-        table.commit(parts)
-        return self.register(name, table)
+        table.replace(rows, **shown(order=order))
+        self.register(name, table)
+        return table.read()
+
+    def publish_alias(self, name: str, source: Table) -> None:
+        """Publish another table's files under a second name, without copying them."""
+        table = self.table(name, source.schema, source.keys)
+        if not table.exists or table.head.parts != source.head.parts:
+            table.commit(source.head.parts, **shown(source.mark(_PRIVATE, [])))
+        self.register(name, table)
+
+    def register(self, name: str, table: Table | None = None) -> None:
+        """Let SQL read the table by its name. In this session, the layer may also be left out."""
+        table = table or self.table(name)
+        if table.schema is None:
+            raise LookupError(f"there is no table in {table.folder}")
+        private = table.mark(_PRIVATE, [])
+        columns = [column for column in table.schema.names if column not in private]
+        self.catalog.publish(name, table, columns, table.mark(_ORDER, ""))
+
+    def dictionary(self, names: Sequence[str]) -> DataFrame:
+        """Per `relation` and column: its type, rows and nulls, as SQL finds them by name."""
+
+        def described(name: str) -> DataFrame:
+            with self.catalog.lock(name):
+                self.register(name)
+                rows = self.spark.table(self.catalog.qualified(name))
+            columns = [
+                F.struct(
+                    F.lit(column.lower()).alias("column_name"),
+                    F.lit(kind).alias("data_type"),
+                    F.count("*").alias("row_count"),
+                    F.count_if(F.isnull(column)).alias("null_count"),
+                )
+                for column, kind in rows.dtypes
+            ]
+            counted = rows.agg(F.array(*columns).alias("columns"))
+            return counted.select(F.lit(name).alias("relation"), F.inline("columns"))
 
-    def register(self, name: str, table: Table | None = None) -> DataFrame:
-        """Let this session's SQL read the table, under its name without the layer."""
-        rows = (table or self.table(name)).read()
-        rows.createOrReplaceTempView(name.split(".")[1])
-        return rows
+        return stack(map(described, names))
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """The `layer`, `relation` and `row_count` of each named table, counted from its files."""
@@ -107,3 +155,19 @@ class Warehouse:
         pieces = files.matching(self.spark, f"{self.root}/*/*/data/*/*=*")
         unused = [path for path in folders if path not in listed and path not in shared]
         return unused + [p for p in pieces if p not in listed and p.rpartition("/")[0] in shared]
+
+
+class _NamedTable(Table):
+    """A table whose name, once it is published, follows its commits."""
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType | None, keys: Sequence[str]
+    ):
+        super().__init__(warehouse.spark, warehouse.folder(name), schema, keys)
+        self._warehouse, self._name = warehouse, name
+
+    def commit(self, parts: Sequence[Part], **marks) -> None:
+        super().commit(parts, **marks)
+        with self._warehouse.catalog.lock(self._name):
+            if self._warehouse.catalog.shows(self._name, self):
+                self._warehouse.register(self._name, self)

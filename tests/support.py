@@ -126,6 +126,21 @@ def failing_commits(*numbers: int) -> Iterator[list]:
         yield attempts
 
 
+@contextmanager
+def failing_commit_to(*tables: str, nth: int = 1) -> Iterator[None]:
+    """Make the `nth` commit to each of the tables whose names end like this fail."""
+    commit, attempts = Table.commit, []
+
+    def unreliable(table: Table, parts, **marks) -> None:
+        attempts.append(table.folder)
+        if table.folder.endswith(tables) and attempts.count(table.folder) == nth:
+            raise Stopped(table.folder)
+        commit(table, parts, **marks)
+
+    with mock.patch.object(Table, "commit", unreliable):
+        yield
+
+
 @contextmanager
 def with_hot_keys(spark: SparkSession, enabled: bool = True) -> Iterator[None]:
     """Treat every key with more than two rows as hot, so that small inputs take both routes."""
