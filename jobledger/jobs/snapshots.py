@@ -1,8 +1,8 @@
 """Jobs that update the stored history.
 
 A snapshot writes only the versions that it closes and opens, as an upsert. Once several have piled
-up they are folded in, and the closed versions, which never change, are set apart from the open ones
-for good. Every job takes effect with one commit, so a stop leaves the earlier history in place.
+up they are folded in, and the closed versions, which never change, are set apart by the month they
+end in. Every job takes effect with one commit, so a stop leaves the earlier history in place.
 """
 
 import logging
@@ -14,53 +14,38 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.changes import differs
 from jobledger.functions.times import as_utc, moment, parse_time
-from jobledger.operators.joins import lookup_join
+from jobledger.operators.joins import lookup_join, narrower
 from jobledger.plans import history as chains
 from jobledger.plans.postings import deduplicate, identified, is_open, stamped
 from jobledger.plans.versions import DROPPED, chain_repairs
 from jobledger.scratch import materialize
 from jobledger.storage import Part, Table, Warehouse
+from jobledger.storage.derived import change_backlog
 from jobledger.storage.table import MAX_CHANGE_PARTS
+from jobledger.storage.versions import (
+    EXPIRED,
+    folder_label,
+    in_state,
+    open_parts,
+    settled_parts,
+    unsettled_parts,
+    unsettled_versions,
+)
 
 log = logging.getLogger(__name__)
 
 REPAIRS = "quality.history_repairs"
 
-_OPEN, _CLOSED, _EXPIRED = "open", "closed", "expired"
-
 # Marks on the history: the time of the last snapshot, the last raw part that it has followed, and
 # the oldest load that the last expiry counted as a sighting.
 _LAST_RUN, _FOLLOWED, _LISTED_SINCE = "last_run", "followed", "listed_since"
 
 
-def _by_state() -> dict[str, Column]:
-    return {_OPEN: is_open(), _CLOSED: ~is_open()}
-
-
-def _settled(history: Table) -> list[Part]:
-    return [part for part in history.head.parts if part.label in (_CLOSED, _EXPIRED)]
-
-
-def _unsettled(history: Table) -> list[Part]:
-    return [part for part in history.head.parts if part.label not in (_CLOSED, _EXPIRED)]
-
-
-def unsettled_versions(history: Table) -> DataFrame:
-    """All open versions, without reading the parts that are known to hold only closed ones."""
-    return history.read(_unsettled(history))
-
-
-def open_parts(history: Table) -> list[Part] | None:
-    """The parts of only open versions, or None if upserts or attached files mix them."""
-    parts = _unsettled(history)
-    return parts if all(part.label == _OPEN for part in parts) else None
-
-
 def _rewrite(history: Table, versions: DataFrame, **marks) -> list[Part]:
     """Put `versions` in place of the unsettled ones, and return the parts that hold them."""
-    apart = {_EXPIRED: F.col(_EXPIRED)} if _EXPIRED in versions.columns else {}
-    parts = history.write_split(versions, apart | _by_state())
-    history.commit([*_settled(history), *parts], **marks)
+    is_expired = F.col(EXPIRED) if EXPIRED in versions.columns else F.lit(False)
+    parts = history.write_by(versions, folder_label(is_expired))
+    history.commit([*settled_parts(history), *parts], **marks)
     return parts
 
 
@@ -71,7 +56,7 @@ def _marked_time(history: Table, name: str) -> datetime | None:
 
 def _without_expired(history: Table, rows: DataFrame) -> DataFrame:
     """Leave out the captures of expired postings that the expiry had already seen and let lapse."""
-    expired = [part for part in history.head.parts if part.label == _EXPIRED]
+    expired = in_state(history.head.parts, EXPIRED)
     if not expired:
         return rows
     since = moment(_marked_time(history, _LISTED_SINCE))
@@ -88,28 +73,41 @@ def _reached(history: Table) -> datetime | None:
     return history.read().agg(F.max(chains.START)).first()[0]
 
 
-def _attach(history: Table, chain: DataFrame, through: datetime, **marks) -> None:
-    marks[_LAST_RUN] = through.isoformat()
+def next_run_time(warehouse: Warehouse, now: datetime) -> datetime:
+    """`now`, or a second after the history's last snapshot if that would be later."""
+    reached = _reached(warehouse.history())
+    return max(as_utc(now), reached + timedelta(seconds=1)) if reached else as_utc(now)
+
+
+def _attach(
+    history: Table, chain: DataFrame, through: datetime, marks: dict, is_sparse: bool = False
+) -> None:
+    """With `is_sparse` the chain has few of the postings, and the others stay out of the merge."""
+    marks = marks | {_LAST_RUN: through.isoformat()}
     if not any(part.rows for part in history.head.parts):
         _rewrite(history, chains.as_versions(chain), **marks)
     else:
-        changes = history.write_changes(chains.advance(unsettled_versions(history), chain))
+        narrow = narrower(unsettled_versions(history), chain, ["posting_id"]) if is_sparse else None
+        changes = history.write_changes(chains.advance(unsettled_versions(history, narrow), chain))
         if history.outstanding_changes < MAX_CHANGE_PARTS:
             history.add(changes, **marks)
         else:
-            _rewrite(history, history.read([*_unsettled(history), changes]), **marks)
+            _rewrite(history, history.read([*unsettled_parts(history), changes]), **marks)
     log.info("advanced the history through %s", through)
 
 
 def take_snapshot(
     warehouse: Warehouse,
-    postings: DataFrame,
+    postings: DataFrame | Table,
     run_time: datetime,
     keep_expired: bool = False,
     trust_time: bool = False,
 ) -> Table:
     """Advance the history, creating it if need be, to the deduplicated `postings` at `run_time`.
 
+    Of a table, only the postings upserted since its last snapshot are read, unless another job has
+    changed the history in between.
+
     Repeating the last run does nothing. An earlier time is refused, as it would tangle the chains;
     with `trust_time`, attached files are not searched for later versions. A posting that expired
     opens again like any other, or with `keep_expired` only once it has been captured again.
@@ -118,9 +116,24 @@ def take_snapshot(
     last = _marked_time(history, _LAST_RUN) if trust_time else _reached(history)
     if last and run_time < last:
         raise ValueError(f"the history already reaches {last}, which is after {run_time}")
-    if run_time != last:
-        listed = _without_expired(history, postings) if keep_expired else postings
-        _attach(history, chains.snapshot_chain(listed, run_time), run_time)
+    if run_time == last:
+        return history
+
+    marks, is_sparse = {}, False
+    if isinstance(postings, Table):
+        work = change_backlog(history, postings, recipe="keep expired" if keep_expired else "")
+        postings, marks, is_sparse = postings.read(work.waiting), work.marks, not work.afresh
+    listed = _without_expired(history, postings) if keep_expired else postings
+    _attach(history, chains.snapshot_chain(listed, run_time), run_time, marks, is_sparse)
+    return history
+
+
+def arrange_history(warehouse: Warehouse) -> Table:
+    """Fold upserts and attached files into folders by month, which questions can then skip."""
+    history = warehouse.history()
+    if open_parts(history) is None:
+        placed = unsettled_versions(history).withColumn("folder", folder_label(F.lit(False)))
+        _rewrite(history, placed.hint("rebalance", "folder"))
     return history
 
 
@@ -145,7 +158,7 @@ def catch_up(
     else:
         untyped = chains.capture_chain(usable, first)
         chain = materialize(untyped.withColumn("created", parse_time(F.col("created"))), "chain")
-    _attach(history, chain, last, **marks)
+    _attach(history, chain, last, marks)
     return history
 
 
@@ -183,7 +196,7 @@ def expire_unseen(
     marks = {_LISTED_SINCE: since and since.isoformat()}
     parts = _rewrite(history, flagged.withColumn(chains.END, end), **marks)
 
-    return _flagged(history, [part for part in parts if part.label == _EXPIRED])
+    return _flagged(history, in_state(parts, EXPIRED))
 
 
 def _flagged(history: Table, expired: list[Part]) -> DataFrame:
@@ -191,16 +204,15 @@ def _flagged(history: Table, expired: list[Part]) -> DataFrame:
     others = [part for part in history.head.parts if part not in expired]
     return (
         history.read(expired)
-        .withColumn(_EXPIRED, F.lit(True))
-        .unionByName(history.read(others).withColumn(_EXPIRED, F.lit(False)))
+        .withColumn(EXPIRED, F.lit(True))
+        .unionByName(history.read(others).withColumn(EXPIRED, F.lit(False)))
     )
 
 
 def revise_history(history: Table, revised: Callable[[DataFrame], DataFrame], **marks) -> None:
     """Rewrite all versions, closed ones too. `revised` must pass on the columns that it gets."""
-    expired = [part for part in history.head.parts if part.label == _EXPIRED]
-    cases = {_EXPIRED: F.col(_EXPIRED) & ~is_open()} | _by_state()
-    history.commit(history.write_split(revised(_flagged(history, expired)), cases), **marks)
+    versions = revised(_flagged(history, in_state(history.head.parts, EXPIRED)))
+    history.commit(history.write_by(versions, folder_label(F.col(EXPIRED))), **marks)
 
 
 def repair_chains(warehouse: Warehouse) -> DataFrame:

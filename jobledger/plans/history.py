@@ -7,12 +7,13 @@ posting; a backlog of runs gives longer ones. `advance` fits any chain to a stor
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobledger.functions.changes import differs, tracked_state
+from jobledger.functions.changes import differs
 from jobledger.functions.times import moment
-from jobledger.operators.joins import lookup_join
+from jobledger.operators.changesets import ADDED, CHANGE_KIND, CHANGED
+from jobledger.operators.joins import find_hot_keys, has_hot_keys, lookup_join
 from jobledger.operators.pick import first_per_key
 from jobledger.operators.timelines import along_timelines, with_neighbours
 from jobledger.operators.unions import stack
@@ -22,6 +23,9 @@ from jobledger.schemas import CAPTURE_COLUMNS, TRACKED_COLUMNS, VERSION_COLUMNS
 START = "dbt_valid_from"
 END = "dbt_valid_to"
 
+_ID = ["posting_id"]
+_SIDES = ("old", "new")
+
 
 def version_id() -> Column:
     """An id that depends only on the posting and the start of the version."""
@@ -66,28 +70,65 @@ def as_versions(chain: DataFrame) -> DataFrame:
 
 
 def advance(history: DataFrame, chain: DataFrame) -> DataFrame:
-    """The versions that close or open when a typed chain is attached to the history.
+    """The versions that are `changed` or `added` when a typed chain is attached to the history.
 
     An open version that equals its posting's first new version stands in for it and keeps its own
     untracked values. Any other open version of that posting closes where the chain starts.
     Postings that the chain lacks stay open.
+
+    Both sides are shuffled once, by id, and one merge emits the closed and the opened rows. A
+    chain that was deduplicated by id is in place already, and is not shuffled again.
     """
     is_first = F.col("version_number") == 1
-    firsts = chain.where(is_first)
-    incoming = firsts.select(
-        "posting_id",
-        tracked_state().alias("_state"),
-        F.col(START).alias("_starts"),
-        F.col(END).alias("_ends"),
-    )
     live = identified(history).where(is_open())
-    end = F.when(tracked_state() == F.col("_state"), F.col("_ends")).otherwise(F.col("_starts"))
-    reviewed = lookup_join(live, incoming, ["posting_id"], "inner").withColumn(END, end)
+    old, new = _as_side(live, "old"), _as_side(as_versions(chain.where(is_first)), "new")
+    later = as_versions(chain.where(~is_first)).withColumn(CHANGE_KIND, F.lit(ADDED))
+    if not has_hot_keys(live, _ID):
+        return stack([_merge(old, new), later])
+    crowded = find_hot_keys(live, _ID)
+    ordinary = _merge(crowded.cold(old), crowded.cold(new))
+    return stack([ordinary, _merge_in_place(crowded.hot(old), crowded.hot(new)), later])
+
+
+def _as_side(versions: DataFrame, name: str) -> DataFrame:
+    return versions.select(*_ID, F.struct(*VERSION_COLUMNS).alias(name))
+
+
+def _stands_in() -> Column:
+    old, new = (F.struct(*[f"{side}.{name}" for name in TRACKED_COLUMNS]) for side in _SIDES)
+    return F.isnotnull("old") & (old == new)
+
+
+def _closed() -> Column:
+    """The old version with its end, if it gets one."""
+    end = F.when(_stands_in(), F.col("new")[END]).otherwise(F.col("new")[START])
+    closed = F.col("old").withField(END, end).withField(CHANGE_KIND, F.lit(CHANGED))
+    return F.when(end.isNotNull(), closed)
+
+
+def _opened() -> Column:
+    return F.col("new").withField(CHANGE_KIND, F.lit(ADDED))
+
+
+def _emit(rows: DataFrame, *versions: Column) -> DataFrame:
+    each = rows.select(F.explode(F.array(*versions)).alias("version"))
+    return each.where(F.isnotnull("version")).select("version.*")
+
+
+def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
+    """A broken history has several open versions of an id. The window sees them as they lie."""
+    posting = Window.partitionBy(*_ID)
+    nth = F.count("*").over(posting.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    opens = (nth == 1) & ~F.bool_or(_stands_in()).over(posting)
+    pairs = new.join(old, _ID, "left").withColumn("opens", opens)
+    return _emit(pairs, _closed(), F.when(F.col("opens"), _opened()))
+
 
-    held = live.select("posting_id", tracked_state().alias("_state")).distinct()
-    covered = incoming.join(held, ["posting_id", "_state"], "left_semi")
-    opened = firsts.join(covered, "posting_id", "left_anti").unionByName(chain.where(~is_first))
-    return stack([reviewed.where(~is_open()), as_versions(opened)]).select(*VERSION_COLUMNS)
+def _merge_in_place(old: DataFrame, new: DataFrame) -> DataFrame:
+    """`_merge` for the bounded number of ids whose open versions are too many for one task."""
+    pairs = old.join(F.broadcast(new), _ID)
+    covered = pairs.where(_stands_in()).select(*_ID).distinct()
+    return stack([_emit(pairs, _closed()), _emit(new.join(covered, _ID, "left_anti"), _opened())])
 
 
 def flag_unseen(history: DataFrame, captures: DataFrame, since: datetime | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Questions put to the history. None assumes that its version chains are sound."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,21 @@ def as_of(history: DataFrame, time: datetime) -> DataFrame:
     return history.where(valid_at(time))
 
 
+def pay_at(history: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """Per moment `as_of` and category: its `postings`, `salaried` ones and their `avg_salary`."""
+    held = F.array(*[F.when(valid_at(time), moment(time)) for time in set(times)])
+    return (
+        history.select(F.explode(held).alias("as_of"), "category", midpoint().alias("pay"))
+        .where(F.isnotnull("as_of"))
+        .groupBy("as_of", "category")
+        .agg(
+            F.count("*").alias("postings"),
+            F.count("pay").alias("salaried"),
+            F.avg("pay").alias("avg_salary"),
+        )
+    )
+
+
 def newest_open(history: DataFrame, *columns: Column | str) -> DataFrame:
     """`columns` of each identified posting's open version; of several, the one opened last."""
     versions = identified(history).where(is_open()).select("posting_id", START, *columns)

@@ -52,7 +52,7 @@ def test_an_edit_writes_two_rows_and_folding_sets_closed_versions_apart(spark, w
 
     with mock.patch.object(snapshots, "MAX_CHANGE_PARTS", 0):
         history = snapshot(spark, warehouse, T3, a={"description": "three"}, **others)
-        (closed,) = [part for part in history.head.parts if part.label == "closed"]
+        (closed,) = [part for part in history.head.parts if part.label == "closed-2026-08"]
         history = snapshot(spark, warehouse, at("2026-08-04"), a={"description": "four"})
     assert closed in history.head.parts and history.count() == 24
     assert snapshots.unsettled_versions(history).count() == 21

@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from jobledger import queries
-from jobledger.operators import sizing
+from jobledger.operators import joins, sizing
 from jobledger.operators.joins import Presplit
 from jobledger.plans import checks, history, marts, postings
 from jobledger.sources import pages
@@ -60,6 +60,16 @@ def test_a_snapshot_scans_the_captures_once(data, hot_keys):
     assert plan(advanced).split("== Initial Plan ==")[0].count("raw_postings.parquet") == 1
 
 
+def test_a_snapshot_is_one_merge_with_one_shuffle_a_side(data):
+    latest = postings.deduplicate(postings.identified(data.captures))
+    chain = history.snapshot_chain(latest, at("2026-11-01"))
+    with mock.patch.object(joins, "is_small", return_value=False):
+        text = plan(history.advance(data.versions.hint("merge"), chain))
+    assert text.count("Join") == text.count("SortMergeJoin") == 1
+    assert text.count("Exchange") == text.count("Exchange hashpartitioning(posting_id") == 2
+    assert "Sort " not in text.split("SortMergeJoin")[0]
+
+
 @pytest.mark.parametrize(
     "name",
     [
