@@ -5,24 +5,28 @@
                -> snap_postings -> int_postings_current -> int_postings_enriched = fct_postings
                                                                -> agg_postings_by_category
     time_spine
+
+A build follows the day's change. Staging and deduplication take only the parts that the raw table
+has gained, and each later relation takes only the upserts of the one before it.
 """
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from jobledger.functions.times import parse_time
 from jobledger.jobs.checks import Gate
-from jobledger.jobs.snapshots import open_parts, take_snapshot, unsettled_versions
+from jobledger.jobs.followers import follow_open_versions, follow_totals, follow_versions
+from jobledger.jobs.latest import PRIVATE_COLUMNS, first_winners, latest_table, new_winners
+from jobledger.jobs.snapshots import take_snapshot
 from jobledger.plans import checks, marts, postings
-from jobledger.schemas import TEXT, record
 from jobledger.session import side_by_side
 from jobledger.storage import Part, Table, Warehouse
-from jobledger.storage.derived import backlog
-from jobledger.storage.warehouse import HISTORY
+from jobledger.storage.derived import Backlog, backlog
+from jobledger.storage.versions import unsettled_versions
+from jobledger.storage.warehouse import HISTORY, RAW, shown
 
 STAGED = "staging.stg_postings"
 DEDUPLICATED = "intermediate.int_postings_deduplicated"
@@ -40,11 +44,16 @@ RELATIONS = [*MODELS, HISTORY]
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The row count of each relation that was built, and the number of check failures."""
+    """The tables that were built, as the build left them, and the number of check failures."""
 
-    built: dict[str, int]
+    tables: dict[str, Table]
     failures: int = 0
 
+    @cached_property
+    def built(self) -> dict[str, int]:
+        """The row count of each relation that was built."""
+        return {name: table.count() for name, table in self.tables.items()}
+
     @property
     def failed(self) -> bool:
         return self.failures > 0
@@ -67,24 +76,28 @@ def publish_current(warehouse: Warehouse, history: DataFrame) -> DataFrame:
 
 def publish_facts(warehouse: Warehouse, current: DataFrame) -> DataFrame:
     """Publish the enriched model, and the same files once more as the fact table."""
-    warehouse.publish(ENRICHED, postings.enrich(current))
-    enriched = warehouse.table(ENRICHED)
-    return warehouse.publish_parts(FACTS, enriched.schema, enriched.head.parts)
+    facts = warehouse.publish(ENRICHED, postings.enrich(current))
+    warehouse.publish_alias(FACTS, warehouse.table(ENRICHED))
+    return facts
+
+
+def _publish_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    return warehouse.publish(name, marts.largest_first(rows), marts.LARGEST_FIRST)
 
 
 def publish_summary(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Publish pay by category, largest category first."""
-    return warehouse.publish(SUMMARY, marts.largest_first(marts.category_summary(facts)))
+    return _publish_mart(warehouse, SUMMARY, marts.category_summary(facts))
 
 
 def publish_companies(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
     """Publish the company dimension, largest company first."""
-    return warehouse.publish(COMPANIES, marts.largest_first(marts.company_dimension(latest)))
+    return _publish_mart(warehouse, COMPANIES, marts.company_dimension(latest))
 
 
 def publish_categories(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
     """Publish the category dimension, largest category first."""
-    return warehouse.publish(CATEGORIES, marts.largest_first(marts.category_dimension(latest)))
+    return _publish_mart(warehouse, CATEGORIES, marts.category_dimension(latest))
 
 
 def publish_calendar(warehouse: Warehouse) -> DataFrame:
@@ -92,139 +105,30 @@ def publish_calendar(warehouse: Warehouse) -> DataFrame:
     return warehouse.publish(CALENDAR, marts.calendar(warehouse.spark))
 
 
-def _publish_from_history(warehouse: Warehouse) -> None:
-    history = warehouse.history()
-    current = postings.current(unsettled_versions(history))
-
-    def facts_and_summary(rows: DataFrame) -> None:
-        publish_summary(warehouse, publish_facts(warehouse, rows))
-
-    if (parts := open_parts(history)) is not None:
-        # The history keeps its open versions apart, so those files are the model.
-        facts_and_summary(warehouse.publish_parts(CURRENT, current.schema, parts))
-    elif history.outstanding_changes:
-        # Reading applies the upserts by a join, which should run only once.
-        facts_and_summary(warehouse.publish(CURRENT, current))
-    else:
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.publish(CURRENT, current),
-            lambda: facts_and_summary(current),
-        )
-
-
-def _publish_dimensions(warehouse: Warehouse, latest: DataFrame) -> None:
-    side_by_side(
-        warehouse.spark,
-        lambda: publish_companies(warehouse, latest),
-        lambda: publish_categories(warehouse, latest),
-    )
-
-
-def _publish_from_latest(
-    warehouse: Warehouse, latest: DataFrame, run_time: datetime, **snapshot_options
-) -> None:
-    def through_history() -> None:
-        take_snapshot(warehouse, latest, run_time, **snapshot_options)
-        _publish_from_history(warehouse)
-
-    side_by_side(warehouse.spark, through_history, lambda: _publish_dimensions(warehouse, latest))
-
-
-@dataclass(frozen=True)
-class _Draft:
-    """A model's next contents, written but not yet visible to readers."""
-
-    name: str
-    table: Table
-    parts: list[Part]
-    marks: dict = field(default_factory=dict)
-
-    def rows(self) -> DataFrame:
-        return self.table.read(self.parts)
-
-    def publish(self, warehouse: Warehouse) -> None:
-        self.table.commit(self.parts, **self.marks)
-        warehouse.register(self.name, self.table)
-
-
-def _draft(warehouse: Warehouse, name: str, rows: DataFrame) -> _Draft:
-    table = warehouse.table(name, rows.schema)
-    return _Draft(name, table, [table.write(rows)])
-
-
-def _draft_staged(warehouse: Warehouse, captures: Table | DataFrame, strict: bool) -> _Draft:
-    """The staging model. Of a table, only the parts gained since the last build are typed."""
-    if not isinstance(captures, Table):
-        return _draft(warehouse, STAGED, postings.stage(captures, strict))
-    staged = warehouse.table(STAGED, postings.stage(captures.read([])).schema)
-    work = backlog(staged, captures, recipe="strict" if strict else "lenient")
-    parts = list(work.kept)
-    if work.waiting:
-        parts.append(staged.write(postings.stage(captures.read(work.waiting), strict)))
-    return _Draft(STAGED, staged, parts, work.marks)
-
-
-def _draft_deduplicated(warehouse: Warehouse, captures: Table | DataFrame) -> _Draft:
-    """The latest captures. Of a table, only the parts gained since the last build are read.
-
-    They are folded into the stored winners, whose files also keep `created` as it was sent, since
-    that text can decide a tie.
-    """
-    if not isinstance(captures, Table):
-        return _draft(warehouse, DEDUPLICATED, postings.deduplicate(captures))
-    latest = warehouse.table(DEDUPLICATED, postings.deduplicate(captures.read([])).schema)
-    work = backlog(latest, captures)
-    if not work.waiting:
-        return _Draft(DEDUPLICATED, latest, list(work.kept), work.marks)
-    extended = StructType([*latest.schema, *record(created_text=TEXT)])
-    stored = warehouse.table(DEDUPLICATED, extended)
-    earlier = stored.read(work.kept).drop("created").withColumnRenamed("created_text", "created")
-    winners = postings.latest_captures(captures.read(work.waiting).unionByName(earlier))
-    times = {"created_text": F.col("created"), "created": parse_time(F.col("created"))}
-    return _Draft(DEDUPLICATED, latest, [stored.write(winners.withColumns(times))], work.marks)
-
-
-def _counts(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
-    return {name: warehouse.table(name).count() for name in names}
-
-
 def build(
-    warehouse: Warehouse, run_time: datetime, strict: bool = False, **snapshot_options
+    warehouse: Warehouse,
+    run_time: datetime,
+    strict: bool = False,
+    report_checks: bool = False,
+    **snapshot_options,
 ) -> BuildResult:
-    """Build every layer from the raw table, taking a snapshot at `run_time`. No checks run.
+    """Build every layer from the raw table, taking a snapshot at `run_time`.
 
-    With `strict`, an unreadable `created` fails the build before anything else is published.
+    With `strict`, an unreadable `created` fails the build before anything else is published. With
+    `report_checks` the data checks run as in `checked_build`, but stop nothing.
     `snapshot_options` go to `take_snapshot`.
     """
-    raw = warehouse.raw()
-
-    def staging() -> None:
-        _draft_staged(warehouse, raw, strict).publish(warehouse)
+    steps = _Build(warehouse, warehouse.raw(), Gate(warehouse) if report_checks else None)
 
     def later_layers() -> None:
-        latest = _draft_deduplicated(warehouse, raw)
-        latest.publish(warehouse)
-        _publish_from_latest(warehouse, latest.rows(), run_time, **snapshot_options)
+        steps.deduplicate()
+        steps.publish_marts(run_time, **snapshot_options)
 
-    steps = [staging, later_layers, lambda: publish_calendar(warehouse)]
+    branches = [lambda: steps.stage(strict), later_layers, steps.check_raw, steps.publish_fixtures]
     if strict:
-        steps.pop(0)()
-    side_by_side(warehouse.spark, *steps)
-    return BuildResult(_counts(warehouse, RELATIONS))
-
-
-def refresh_models(warehouse: Warehouse) -> BuildResult:
-    """Rebuild the nine models in full, from the raw table and from the history as it stands."""
-    captures = warehouse.raw().read()
-    side_by_side(
-        warehouse.spark,
-        lambda: _publish_dimensions(warehouse, publish_deduplicated(warehouse, captures)),
-        lambda: _publish_from_history(warehouse),
-        lambda: publish_staged(warehouse, captures),
-        lambda: publish_calendar(warehouse),
-    )
-    return BuildResult(_counts(warehouse, MODELS))
+        branches.pop(0)()
+    side_by_side(warehouse.spark, *branches)
+    return steps.result()
 
 
 def checked_build(
@@ -241,27 +145,153 @@ def checked_build(
     `quality.failed_rows`. `captures` stands in for the raw table.
     """
     captures = warehouse.raw() if captures is None else captures
-    source = captures.read() if isinstance(captures, Table) else captures
-    gate = Gate(warehouse)
-    built = [CALENDAR]
-
-    def publishes(relation: str, draft: _Draft) -> bool:
-        passed = gate.passes(relation, draft.rows())
-        if passed:
-            draft.publish(warehouse)
-            built.append(draft.name)
-        return passed
+    steps = _Build(warehouse, captures, Gate(warehouse), stop_on_failure=True)
 
     def gated_layers() -> None:
-        if not gate.passes(checks.RAW, source):
-            return
-        if not publishes(checks.STAGED, _draft_staged(warehouse, captures, strict)):
-            return
-        latest = _draft_deduplicated(warehouse, captures)
-        if publishes(checks.DEDUPLICATED, latest):
-            _publish_from_latest(warehouse, latest.rows(), run_time, **snapshot_options)
-            built[:] = RELATIONS
-
-    side_by_side(warehouse.spark, gated_layers, lambda: publish_calendar(warehouse))
-    gate.publish_report()
-    return BuildResult(_counts(warehouse, built), gate.failures)
+        if steps.check_raw() and steps.stage(strict) and steps.deduplicate():
+            steps.publish_marts(run_time, **snapshot_options)
+
+    side_by_side(warehouse.spark, gated_layers, steps.publish_fixtures)
+    return steps.result()
+
+
+def refresh_models(warehouse: Warehouse) -> BuildResult:
+    """Rebuild the nine models in full, from the raw table and from the history as it stands."""
+    spark, captures, history = warehouse.spark, warehouse.raw().read(), warehouse.history()
+
+    def dimensions() -> None:
+        latest = publish_deduplicated(warehouse, captures)
+        side_by_side(
+            spark,
+            lambda: publish_companies(warehouse, latest),
+            lambda: publish_categories(warehouse, latest),
+        )
+
+    def facts() -> None:
+        current = postings.current(unsettled_versions(history))
+        publish_summary(warehouse, publish_facts(warehouse, current))
+
+    side_by_side(
+        spark,
+        dimensions,
+        facts,
+        lambda: publish_current(warehouse, unsettled_versions(history)),
+        lambda: publish_staged(warehouse, captures),
+        lambda: publish_calendar(warehouse),
+    )
+    return BuildResult({name: warehouse.table(name) for name in MODELS})
+
+
+class _Build:
+    """The steps of one build. Those that can fail a check say whether the build may go on."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        captures: Table | DataFrame,
+        gate: Gate | None,
+        stop_on_failure: bool = False,
+    ):
+        self._warehouse, self._captures = warehouse, captures
+        self._gate, self._stop_on_failure = gate, stop_on_failure
+        self._built = {CALENDAR}
+
+    def publish_fixtures(self) -> None:
+        """The calendar, which is written only once, and the name of the raw table."""
+        warehouse = self._warehouse
+        if warehouse.table(CALENDAR).exists:
+            warehouse.register(CALENDAR)
+        else:
+            publish_calendar(warehouse)
+        if warehouse.raw().exists:
+            warehouse.register(RAW)
+
+    def check_raw(self) -> bool:
+        if isinstance(self._captures, Table):
+            return self._may_publish(checks.RAW, self._captures, self._captures.head.parts)
+        return self._gate.passes_rows(checks.RAW, self._captures)
+
+    def stage(self, strict: bool) -> bool:
+        """Type the captures. Of a table, only the parts gained since the last build are read."""
+        captures = self._captures
+        if not isinstance(captures, Table):
+            return self._replace(STAGED, postings.stage(captures, strict))
+        staged = self._warehouse.table(STAGED, postings.stage(captures.read([])).schema)
+        work = backlog(staged, captures, recipe="strict" if strict else "lenient")
+        gained = captures.read(work.waiting)
+        return self._advance(STAGED, staged, work, lambda: postings.stage(gained, strict))
+
+    def deduplicate(self) -> bool:
+        """Keep the latest captures. Of a table, only the winners among new parts are written."""
+        captures = self._captures
+        if not isinstance(captures, Table):
+            return self._replace(DEDUPLICATED, postings.deduplicate(captures))
+        latest = latest_table(self._warehouse, DEDUPLICATED)
+        work = backlog(latest, captures)
+        work.marks.update(shown(PRIVATE_COLUMNS))
+        gained = captures.read(work.waiting)
+        if work.afresh:
+            return self._advance(DEDUPLICATED, latest, work, lambda: first_winners(gained))
+        return self._advance(DEDUPLICATED, latest, work, lambda: new_winners(latest, gained))
+
+    def publish_marts(self, run_time: datetime, **snapshot_options) -> None:
+        """Bring the history, and all that is not checked, up to the deduplicated postings."""
+        warehouse, spark = self._warehouse, self._warehouse.spark
+        latest = warehouse.table(DEDUPLICATED)
+
+        def facts(current: Table) -> None:
+            enriched = follow_versions(warehouse, ENRICHED, current, postings.enrich)
+            warehouse.register(ENRICHED, enriched)
+            warehouse.publish_alias(FACTS, enriched)
+
+        def through_history() -> None:
+            history = take_snapshot(warehouse, latest, run_time, **snapshot_options)
+            current = follow_open_versions(warehouse, CURRENT)
+            side_by_side(
+                spark,
+                lambda: facts(current),
+                lambda: follow_totals(warehouse, SUMMARY, current, marts.summary_totals()),
+                lambda: warehouse.register(HISTORY, history),
+                lambda: warehouse.register(CURRENT, current),
+            )
+
+        side_by_side(
+            spark,
+            through_history,
+            lambda: follow_totals(warehouse, COMPANIES, latest, marts.company_totals()),
+            lambda: follow_totals(warehouse, CATEGORIES, latest, marts.category_totals()),
+        )
+        self._built.update(RELATIONS)
+
+    def result(self) -> BuildResult:
+        """Publish the check report, if there were checks, and say what was built."""
+        if self._gate:
+            self._gate.publish_report()
+        tables = {name: self._warehouse.table(name) for name in RELATIONS if name in self._built}
+        return BuildResult(tables, self._gate.failures if self._gate else 0)
+
+    def _replace(self, name: str, rows: DataFrame) -> bool:
+        everything = Backlog((), (), {}, afresh=True)
+        table = self._warehouse.table(name, rows.schema)
+        return self._advance(name, table, everything, lambda: rows)
+
+    def _advance(self, name: str, table: Table, work: Backlog, rows: Callable) -> bool:
+        """Write a checked model's next part, and commit it unless its checks stop the build."""
+        relation, is_upsert = name.split(".")[1], bool(table.keys) and not work.afresh
+        write = table.write_changes if is_upsert else table.write
+        parts, gate = work.kept, self._gate
+        if work.is_due:
+            parts += (gate.write(relation, table, rows(), write) if gate else write(rows()),)
+        if not self._may_publish(relation, table, parts):
+            return False
+        if work.is_due and is_upsert:
+            table.commit_changes(parts[-1], **work.marks)
+        elif work.is_due:
+            table.commit(parts, **work.marks)
+        self._warehouse.register(name, table)
+        self._built.add(name)
+        return True
+
+    def _may_publish(self, relation: str, table: Table, parts: tuple[Part, ...]) -> bool:
+        passed = not self._gate or self._gate.passes(relation, table, parts)
+        return passed or not self._stop_on_failure

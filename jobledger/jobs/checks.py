@@ -1,15 +1,20 @@
 """Running the data checks and keeping their evidence."""
 
 import logging
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobledger import schemas
+from jobledger.operators.changesets import DISPLACED
 from jobledger.operators.unions import stack
 from jobledger.plans import checks
 from jobledger.plans.postings import latest_captures
+from jobledger.session import local_rows
 from jobledger.storage import Part, Table, Warehouse
 from jobledger.storage.derived import backlog
 
@@ -22,36 +27,116 @@ VALID = "quality.valid_postings"
 
 _QUARANTINED = StructType([*schemas.CAPTURE, *schemas.record(reasons=schemas.TEXT)])
 
+# On the table of failing rows: per relation, the verdicts on its parts.
+_VERDICTS = "verdicts"
+
+
+@dataclass(frozen=True)
+class _Verdict:
+    """The failures of each check in some parts, and the part that holds their failing rows."""
+
+    paths: list[str]
+    failures: dict[str, int]
+    evidence: str | None
+
 
 class Gate:
-    """Checks one relation after another, keeping the failing rows for a report at the end."""
+    """Checks one relation after another, and each part of a table only once.
+
+    Parts never change, so the verdict on one is kept with the failing rows and holds for as long as
+    a table lists the part. Nulls are counted while a part is written. It is read again only for the
+    rows behind a count, and for repeated values.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._evidence = warehouse.table(FAILED_ROWS, checks.FAILURE)
-        self._checked: list[str] = []
-        self._found: list[Part] = []
+        self._found = {part.path: part for part in self._evidence.head.parts}
+        self._verdicts = {
+            relation: [_Verdict(**own) for own in kept if own["evidence"] in (None, *self._found)]
+            for relation, kept in self._evidence.mark(_VERDICTS, {}).items()
+        }
+        self._checked: dict[str, Counter] = {}
 
     @property
     def failures(self) -> int:
-        return sum(part.rows for part in self._found)
-
-    def passes(self, relation: str, rows: DataFrame) -> bool:
-        """Whether `rows` pass the relation's checks. Whole rows are only read if they don't."""
-        self._checked.append(relation)
-        failed_rows = checks.failure_log(rows, checks.checks_on(relation))
-        failures = failed_rows.count()
-        if failures:
-            log.error("%s has %d check failures", relation, failures)
-            self._found.append(self._evidence.write(failed_rows))
-        return failures == 0
+        return sum(counts.total() for counts in self._checked.values())
+
+    def write(self, relation: str, table: Table, rows: DataFrame, write: Callable) -> Part:
+        """`write(rows)`, checking them on the way. Rows that they displace stop counting."""
+        own, counted = checks.checks_on(relation), Observation()
+        nulls = {check.title: check.column for check in own if check.name == checks.NOT_NULL}
+        counts = [F.count_if(F.isnull(column)).alias(title) for title, column in nulls.items()]
+        if DISPLACED in rows.columns:
+            gone = F.col(DISPLACED)
+            counts += [
+                F.count_if(gone.isNotNull() & gone[column].isNull()).alias(f"gone {title}")
+                for title, column in nulls.items()
+            ]
+        part, seen = write(rows.observe(counted, *counts)), counted.get
+
+        suspect = [check for check in own if seen.get(check.title, part.rows)]
+        written = table.read_changes(part).select(*schemas.CAPTURE_COLUMNS)
+        verdict = self._inspect(written, suspect, [part.path])
+        for title in nulls:
+            verdict.failures[title] = seen[title] - seen.get(f"gone {title}", 0)
+        self._verdicts.setdefault(relation, []).append(verdict)
+        return part
+
+    def passes(self, relation: str, table: Table, parts: Sequence[Part]) -> bool:
+        """Whether these parts of a table pass the relation's checks. Only new ones are read."""
+        listed = {part.path: part for part in parts if part.rows}
+        earlier = self._verdicts.get(relation, [])
+        standing = [own for own in earlier if own.paths and listed.keys() >= set(own.paths)]
+        covered = {path for verdict in standing for path in verdict.paths}
+        if covered != listed.keys():
+            if table.keys:
+                # An upsert that was not counted may have displaced rows that were.
+                standing, covered = [], set()
+            paths = [path for path in listed if path not in covered]
+            rows = table.read([listed[path] for path in paths]).select(*schemas.CAPTURE_COLUMNS)
+            standing.append(self._inspect(rows, checks.checks_on(relation), paths))
+        return self._conclude(relation, standing)
+
+    def passes_rows(self, relation: str, rows: DataFrame) -> bool:
+        """Whether rows that belong to no table pass the relation's checks."""
+        return self._conclude(relation, [self._inspect(rows, checks.checks_on(relation), [])])
 
     def publish_report(self) -> DataFrame:
-        """Publish the failing rows, and the report on the checks that ran."""
-        self._evidence.commit(self._found)
-        report = checks.check_report(self._evidence.read(), checks.checks_on(*self._checked))
+        """Publish the report on the checks that ran, and the failing rows.
+
+        A failing row that was displaced no longer counts, but stays listed while its part does.
+        """
+        ran = [verdict for relation in self._checked for verdict in self._verdicts[relation]]
+        kept = {relation: list(map(asdict, own)) for relation, own in self._verdicts.items()}
+        found = [self._found[verdict.evidence] for verdict in ran if verdict.evidence]
+        self._evidence.commit(found, **{_VERDICTS: kept})
+        rows = [
+            (*astuple(check), failures := self._checked[check.relation][check.title], not failures)
+            for check in checks.checks_on(*self._checked)
+        ]
+        report = local_rows(self._warehouse.spark, rows, checks.REPORT_COLUMNS)
         return self._warehouse.publish(REPORT, report)
 
+    def _inspect(self, rows: DataFrame, due: list[checks.Check], paths: list[str]) -> _Verdict:
+        """Store the failing rows and count them, in one pass."""
+        if not due:
+            return _Verdict(paths, {}, None)
+        title, counted = F.concat_ws(" ", "column_name", "check_name"), Observation()
+        counts = [F.count_if(title == check.title).alias(check.title) for check in due]
+        found = self._evidence.write(checks.failure_log(rows, due).observe(counted, *counts))
+        self._found[found.path] = found
+        return _Verdict(paths, dict(counted.get), found.path if found.rows else None)
+
+    def _conclude(self, relation: str, verdicts: list[_Verdict]) -> bool:
+        self._verdicts[relation], counts = verdicts, Counter()
+        for verdict in verdicts:
+            counts.update(verdict.failures)
+        self._checked[relation] = counts
+        if counts.total():
+            log.error("%s has %d check failures", relation, counts.total())
+        return not counts.total()
+
 
 def run_checks(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
     """Run all checks on the raw table and the layers it would give; store and return the report.

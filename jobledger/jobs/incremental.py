@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger import schemas
+from jobledger.jobs.followers import follow_totals
+from jobledger.jobs.latest import first_winners, latest_table, new_winners
 from jobledger.operators.changesets import ADDED, CHANGE_KIND, CHANGED
-from jobledger.operators.filters import KeyFilter
 from jobledger.operators.joins import join_on, narrowed
-from jobledger.plans.marts import company_dimension
+from jobledger.plans import marts
 from jobledger.plans.postings import identified, latest_captures, ranked_capture
 from jobledger.scratch import materialize
 from jobledger.storage import Table, Warehouse
@@ -15,6 +16,7 @@ from jobledger.storage import Table, Warehouse
 LATEST = "intermediate.latest_postings"
 COMPANY_POSTINGS = "intermediate.company_postings"
 COMPANIES = "marts.dim_companies_incremental"
+CATEGORIES = "marts.dim_categories_incremental"
 
 _ID = ["posting_id"]
 
@@ -49,26 +51,21 @@ def displacements(table: Table, batch: DataFrame) -> DataFrame:
 
 
 def refresh_companies(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
-    """Bring the stored company dimension up to date with more captures, and return what changed.
+    """Bring a stored company dimension up to date with more captures, and return what changed.
 
-    Only the companies that gained or lost a posting are recomputed, from a stored table of latest
-    captures. The dimension is committed first: if the job stops in between, a rerun finds the same
-    displacements and completes the work.
+    A posting that a later capture displaces is taken back from its company's totals, and the new
+    capture is added to its own. After a stop, the same call completes the work.
     """
-    latest = warehouse.table(COMPANY_POSTINGS, schemas.CAPTURE, _ID)
-    dimension = warehouse.table(COMPANIES, company_dimension(captures).schema, ["company"])
-    if not latest.exists:
-        arrivals = latest.write_changes(latest_captures(captures))
-        recomputed, outdated = company_dimension(latest.read_changes(arrivals)), dimension.read()
-    else:
-        moves = displacements(latest, materialize(latest_captures(captures), "batch"))
-        arrivals = latest.write_changes(moves)
-        companies = moves.select(
-            F.explode(F.array("company", "displaced.company")).alias("company")
-        )
-        affected = KeyFilter(companies, ["company"])
-        recomputed = company_dimension(affected.narrow(latest.read([*latest.head.parts, arrivals])))
-        outdated = affected.narrow(dimension.read())
-    changes = dimension.revise(outdated, recomputed)
-    latest.commit_changes(arrivals)
-    return dimension.read_changes(changes).select("company", CHANGE_KIND, *recomputed.columns[1:])
+    latest = _take_in(latest_table(warehouse, COMPANY_POSTINGS), captures)
+    return follow_totals(warehouse, COMPANIES, latest, marts.company_totals())
+
+
+def refresh_categories(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
+    """`refresh_companies` for a stored category dimension."""
+    latest = _take_in(latest_table(warehouse, COMPANY_POSTINGS), captures)
+    return follow_totals(warehouse, CATEGORIES, latest, marts.category_totals())
+
+
+def _take_in(latest: Table, captures: DataFrame) -> Table:
+    latest.upsert(new_winners(latest, captures) if latest.head.parts else first_winners(captures))
+    return latest

@@ -19,6 +19,9 @@ RAW, STAGED, DEDUPLICATED = "raw_postings", "stg_postings", "int_postings_dedupl
 REQUIRED_COLUMNS = ["posting_id", "title", "loaded_at"]
 
 FAILURE = record(relation=TEXT, column_name=TEXT, check_name=TEXT, record=TEXT)
+REPORT_COLUMNS = (
+    "relation string, column_name string, check_name string, failures long, passed boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,11 @@ class Check:
     column: str
     name: str
 
+    @property
+    def title(self) -> str:
+        """What tells this check from the others of its relation."""
+        return f"{self.column} {self.name}"
+
     def failing_rows(self, rows: DataFrame) -> DataFrame:
         """The rows with a null, or the values that repeat, with their `record_count`."""
         if self.name == NOT_NULL:

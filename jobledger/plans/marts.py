@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.functions.pay import has_salary, pay_range, whole
+from jobledger.functions.pay import has_salary, midpoint, pay_range, whole
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.ranks import count_ranks
+from jobledger.operators.retractable import Aggregates
 from jobledger.scratch import materialize
 
 # The day calendar starts on the first date and ends before the second.
@@ -17,6 +18,9 @@ CALENDAR_END = date(2030, 1, 1)
 # What the dimensions need of each posting.
 DIMENSION_INPUTS = ["posting_id", "company", "category", "salary_min", "salary_max"]
 
+# `largest_first` as SQL.
+LARGEST_FIRST = "posting_count DESC, 1"
+
 
 def _dimension(postings: DataFrame, key: str, other: str) -> DataFrame:
     return (
@@ -58,6 +62,39 @@ def category_summary(facts: DataFrame) -> DataFrame:
     )
 
 
+def _dimension_totals(key: str, other: str) -> Aggregates:
+    return (
+        Aggregates(key, where=F.isnotnull(key))
+        .count("posting_count")
+        .distinct(f"{other}_count", F.col(other))
+        .mean("avg_salary_max", F.col("salary_max"))
+        .mean("avg_salary_min", F.col("salary_min"))
+    )
+
+
+def company_totals() -> Aggregates:
+    """`company_dimension` before rounding, as figures from which postings can be taken back."""
+    return _dimension_totals("company", other="category")
+
+
+def category_totals() -> Aggregates:
+    """`category_dimension` in the same form."""
+    return _dimension_totals("category", other="company")
+
+
+def summary_totals() -> Aggregates:
+    """`category_summary` in the same form, of open versions that are not enriched yet."""
+    return (
+        Aggregates("category", where=has_salary())
+        .count("posting_count")
+        .distinct("company_count", F.col("company"))
+        .mean("avg_salary", whole(midpoint()))
+        .least("min_salary", whole(F.col("salary_min")))
+        .greatest("max_salary", whole(F.col("salary_max")))
+        .mean("avg_range", pay_range())
+    )
+
+
 def largest_first(mart: DataFrame) -> DataFrame:
     """The order in which marts are stored and shown. Ties go by the key, the first column."""
     return mart.orderBy(F.desc("posting_count"), mart.columns[0])
