@@ -2,6 +2,7 @@
 
 A run takes three commits: its rows are appended to the buffer, the buffer is merged into the raw
 table, and the buffer is emptied. The marks on those commits let a restart see how far it got.
+A merge never reads the raw table itself, only its bucketed keys.
 """
 
 import logging
@@ -14,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger import schemas
-from jobledger.operators.joins import lookup_join, unmatched
+from jobledger.operators.joins import is_small, lookup_join, narrowed
 from jobledger.scratch import materialize
-from jobledger.session import local_rows
+from jobledger.session import local_rows, side_by_side
 from jobledger.settings import require
 from jobledger.sources.dataset import read_landed
 from jobledger.sources.pages import (
@@ -28,6 +29,7 @@ from jobledger.sources.pages import (
     results_of,
 )
 from jobledger.storage import Part, Table, Warehouse
+from jobledger.storage.keys import RawKeys
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,7 @@ _STAGED_RUNS, _IN_FLIGHT = "staged_runs", "in_flight"
 _EMPTIED, _MERGED = "emptied", "merged"
 
 _NO_ROWS = Part("", 0)
+_RUN = "run-"
 
 
 @dataclass(frozen=True)
@@ -67,6 +70,14 @@ class Merge:
     table_rows: int
 
 
+@dataclass(frozen=True)
+class Load:
+    """The buffered rows of one run."""
+
+    loaded_at: datetime | None
+    part: Part
+
+
 @dataclass(frozen=True)
 class RunAudit:
     """What a run fetched and what was written for it."""
@@ -97,17 +108,67 @@ def merge_buffer(
     to insert, where they were worked out beforehand.
     """
     raw, buffer = warehouse.raw().create(), warehouse.buffer().create()
-    emptied, waiting, inserted = buffer.mark(_EMPTIED, 0), _unmerged(raw, buffer), 0
-    if waiting:
-        if new_rows is None:
-            batch = _as_captures(buffer.read(waiting))
-            new_rows = raw.write(unmatched(batch, raw.read(), match_on) if raw.count() else batch)
-        inserted = raw.add(new_rows, **{_MERGED: (emptied, len(buffer.head.parts))}).rows
-    buffer.clear(**{_EMPTIED: emptied + 1, _IN_FLIGHT: False})
+    inserted = _merge(warehouse, raw, buffer, len(buffer.head.parts), match_on, new_rows)
+    _release(buffer, len(buffer.head.parts))
     log.info("inserted %d rows; the raw table now has %d", inserted, raw.count())
     return Merge(inserted, raw.count())
 
 
+def buffered_loads(warehouse: Warehouse) -> list[Load]:
+    """Sort the buffer into one part per load, unless it is already, and list them oldest first."""
+    raw, buffer = warehouse.raw().create(), warehouse.buffer().create()
+    waiting = _unmerged(raw, buffer)
+    labels = [part.label for part in waiting]
+    if "" in labels or labels != sorted(set(labels)):
+        by_load = buffer.write_by(buffer.read(waiting), F.coalesce(_label(), F.lit(_RUN)))
+        buffer.commit([*buffer.head.parts[: -len(waiting)], *by_load])
+    return [Load(_time_of(part.label), part) for part in buffer.head.parts]
+
+
+def merge_first_load(warehouse: Warehouse) -> int:
+    """Keep every new capture of the first of the `buffered_loads`. A repeat inserts nothing."""
+    return _merge(warehouse, warehouse.raw(), warehouse.buffer(), 1, EVERY_CAPTURE)
+
+
+def release_first_load(warehouse: Warehouse) -> None:
+    """Take the load that `merge_first_load` has merged out of the buffer."""
+    _release(warehouse.buffer(), 1)
+
+
+def _merge(
+    warehouse: Warehouse,
+    raw: Table,
+    buffer: Table,
+    parts: int,
+    match_on: Sequence[str],
+    new_rows: Part | None = None,
+) -> int:
+    """Merge those of the buffer's first `parts` that are not merged yet; count the rows added."""
+    waiting = [part for part in _unmerged(raw, buffer) if part in buffer.head.parts[:parts]]
+    if not waiting:
+        return 0
+    if new_rows is None:
+        batch = _as_captures(buffer.read(waiting))
+        if raw.count():
+            known = _known_keys(warehouse, batch, match_on)
+            known = known if is_small(batch) else materialize(known, "known-keys")
+            batch = lookup_join(batch, known, match_on, "left_anti")
+        new_rows = raw.write(batch)
+    return raw.add(new_rows, **{_MERGED: (buffer.mark(_EMPTIED, 0), parts)}).rows
+
+
+def _release(buffer: Table, parts: int) -> None:
+    marks = {_EMPTIED: buffer.mark(_EMPTIED, 0) + 1, _IN_FLIGHT: False}
+    buffer.commit(buffer.head.parts[parts:], **marks)
+
+
+def _known_keys(warehouse: Warehouse, batch: DataFrame, match_on: Sequence[str]) -> DataFrame:
+    """The raw table's values of the match columns that `batch` has too, and maybe others."""
+    if set(match_on) not in ({*NEW_IDS}, {*EVERY_CAPTURE}):
+        return narrowed(warehouse.raw().read(), batch, match_on).select(*match_on)
+    return RawKeys(warehouse).sightings(batch, only_its_runs="loaded_at" in match_on)
+
+
 def run_ingest(spark: SparkSession, settings: IngestSettings) -> list[RunAudit]:
     """Load the landed runs that are not loaded yet. Schedulers and the command line call this."""
     return list(load_runs(spark, settings))
@@ -165,16 +226,25 @@ def pending_pages(pages: DataFrame, loaded: Sequence[str]) -> DataFrame:
 
 
 def first_sightings(
-    arrivals: DataFrame, known: DataFrame, match_on: Sequence[str], batch: str
+    arrivals: DataFrame,
+    known: DataFrame,
+    match_on: Sequence[str],
+    batch: str,
+    unfinished: str | None = None,
 ) -> DataFrame:
     """The rows that merging one `batch` after another would insert, worked out at once.
 
     They are the rows with a null match column, and all copies of a key that is not `known` from the
-    first batch that brings it.
+    first batch that brings it. Where `known` names an `unfinished` batch for a key, that batch was
+    merged only in part, and its other copies are inserted too.
     """
     keys = list(match_on)
-    debuts = arrivals.dropna(subset=keys).groupBy(*keys).agg(F.min(batch).alias("_debut"))
-    unseen = materialize(unmatched(debuts, known, keys), "debuts")
+    resumed = F.min(unfinished) if unfinished else F.lit(None)
+    stored = known.groupBy(*keys).agg(F.count("*").alias("_stored"), resumed.alias("_resumed"))
+    debuts = arrivals.dropna(subset=keys).groupBy(*keys).agg(F.min(batch).alias("_first"))
+    debut = F.when(F.isnull("_stored"), F.col("_first")).otherwise(F.col("_resumed"))
+    unseen = debuts.join(stored, keys, "left").select(*keys, debut.alias("_debut")).dropna()
+    unseen = materialize(unseen, "debuts")
     never_matches = F.array_contains(F.array(*map(F.isnull, keys)), True)
     is_first = never_matches | (F.col(batch) == F.col("_debut"))
     return lookup_join(arrivals, unseen, keys).where(is_first).select(*arrivals.columns)
@@ -192,10 +262,13 @@ def _prepare(
         return runs, {}, {}
     raw, buffer = warehouse.raw(), warehouse.buffer()
     results = as_captures(results_of(parsed, judged.where(F.col("outcome") == ACCEPTED)))
-    staged = buffer.write_by(results, _label())
+    staged, _ = side_by_side(
+        warehouse.spark, lambda: buffer.write_by(results, _label()), lambda: RawKeys(warehouse)
+    )
     leftovers = _as_captures(buffer.read(_unmerged(raw, buffer))).withColumn("batch", F.lit(first))
     arrivals = _as_captures(buffer.read(staged)).withColumn("batch", _label()).union(leftovers)
-    new_rows = first_sightings(arrivals, raw.read(), settings.match_on, "batch")
+    known = _known_keys(warehouse, arrivals, settings.match_on)
+    new_rows = first_sightings(arrivals, known, settings.match_on, "batch")
     inserts = raw.write_by(new_rows, F.col("batch"))
     return runs, {part.label: part for part in staged}, {part.label: part for part in inserts}
 
@@ -222,7 +295,12 @@ def _as_captures(buffered: DataFrame) -> DataFrame:
 def _label() -> Column:
     """A name for the run of a row that sorts by time."""
     digits = F.rpad(F.translate(F.col("loaded_at").cast("string"), "-: .", ""), 20, "0")
-    return F.concat(F.lit("run-"), digits)
+    return F.concat(F.lit(_RUN), digits)
+
+
+def _time_of(label: str) -> datetime | None:
+    digits = label.removeprefix(_RUN)
+    return datetime.strptime(digits, "%Y%m%d%H%M%S%f") if digits else None
 
 
 def _summarise_runs(judged: DataFrame) -> DataFrame:
