@@ -31,11 +31,15 @@ BAD_BODY = "bad_body"
 COMPLETE = "complete"
 MISSING = "missing"
 
-# Spark accepts these two extensions of JSON unless it is told not to.
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Unless it is told otherwise, Spark accepts two extensions of JSON and refuses very long numbers.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+}
+_GREATEST_LONG = 2**63 - 1
 
 _END_MARK = "end_of_the_page_body"
-_HEADER = schemas.record(pagecount=VariantType(), **{_END_MARK: schemas.TEXT})
 
 # Salaries stay variants at first, so that the text "55000" can be told from the number.
 _DOCUMENT = schemas.document(salary=VariantType())
@@ -46,18 +50,26 @@ def with_header(pages: DataFrame) -> DataFrame:
     """Add `header`, a struct with the `pagecount`, or null unless the body is one JSON object.
 
     The results are only skimmed. The parser ignores whatever follows the first value, so the body
-    is put in an array, where an end mark must come directly after it.
+    is put in an array, where an end mark must come directly after it. A variant cannot repeat a
+    key, so a body that fails is skimmed once more without its `pagecount`.
     """
-    body, skimmed = F.col("body"), F.col("_skimmed")
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit(f',{{"{_END_MARK}":""}}]}}'))
-    schema = schemas.record(values=ArrayType(_HEADER), errors=schemas.TEXT)
+    wrapped = F.concat(F.lit('{"values":['), F.col("body"), F.lit(f',{{"{_END_MARK}":""}}]}}'))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "errors"}
-    first, second = F.get(skimmed["values"], 0), F.get(skimmed["values"], 1)
-    is_whole = skimmed["errors"].isNull() & second[_END_MARK].isNotNull()
+
+    def skimmed(**fields: DataType) -> Column:
+        values = ArrayType(schemas.record(**fields, **{_END_MARK: schemas.TEXT}))
+        return F.from_json(wrapped, schemas.record(values=values, errors=schemas.TEXT), options)
+
+    def is_whole(name: str) -> Column:
+        return F.isnull(f"{name}.errors") & F.get(f"{name}.values", 1)[_END_MARK].isNotNull()
+
+    pagecount = F.when(is_whole("_skimmed"), F.get("_skimmed.values", 0)["pagecount"])
+    is_object = is_whole("_skimmed") | is_whole("_again")
     return (
-        pages.withColumn("_skimmed", F.from_json(wrapped, schema, options))
-        .withColumn("header", F.when(is_whole, first))
-        .drop("_skimmed")
+        pages.withColumn("_skimmed", skimmed(pagecount=VariantType()))
+        .withColumn("_again", F.when(~is_whole("_skimmed"), skimmed()))
+        .withColumn("header", F.when(is_object, F.struct(pagecount.alias("pagecount"))))
+        .drop("_skimmed", "_again")
     )
 
 
@@ -88,6 +100,23 @@ def json_type(value: Column) -> Column:
     return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
+def with_verdict(pages: DataFrame) -> DataFrame:
+    """Add each page's `fault`, which is null if it is sound, and `pagecount`, 1 unless an integer.
+
+    An integer beyond 64 bits looks like any fraction as a variant, so there its text decides. It is
+    more than any page's number, and so counts as the greatest integer that fits.
+    """
+    header, announced = F.col("header"), F.col("header.pagecount")
+    text = F.from_json("body", schemas.record(pagecount=schemas.TEXT), _STRICT_JSON)["pagecount"]
+    pagecount = (
+        F.when(F.schema_of_variant(announced) == "BIGINT", announced.try_cast("long"))
+        .when((json_type(announced) == "number") & text.rlike(r"\A\d+\z"), _GREATEST_LONG)
+        .otherwise(1)
+    )
+    fault = F.when(F.col("status") != OK, F.col("status")).when(header.isNull(), BAD_BODY)
+    return with_header(pages).withColumns({"fault": fault, "pagecount": pagecount}).drop("header")
+
+
 def parse_pages(pages: DataFrame, results: Column) -> DataFrame:
     """Each landed row with its `fault` if any, `pagecount` and `results`, read by `results_as`.
 
@@ -95,16 +124,12 @@ def parse_pages(pages: DataFrame, results: Column) -> DataFrame:
     unless the input is a few megabytes that would otherwise keep one core busy. `copy` tells
     apart the rows of a page that was delivered twice.
     """
-    header = F.col("header")
-    pagecount = header["pagecount"]
-    whole_number = F.when(F.schema_of_variant(pagecount) == "BIGINT", pagecount.try_cast("long"))
-    fault = F.when(F.col("status") != OK, F.col("status")).when(header.isNull(), BAD_BODY)
-    parsed = with_header(spread(pages)).select(
+    parsed = with_verdict(spread(pages)).select(
         *PAGE_KEY,
         "status",
-        fault.alias("fault"),
-        F.coalesce(whole_number, F.lit(1)).alias("pagecount"),
-        F.when(fault.isNull(), results).alias("results"),
+        "fault",
+        "pagecount",
+        F.when(F.isnull("fault"), results).alias("results"),
         F.monotonically_increasing_id().alias("copy"),
     )
     count = F.coalesce(F.array_size("results"), F.lit(0)).cast("long")
@@ -213,6 +238,11 @@ def accepted_documents(parsed: DataFrame) -> DataFrame:
 
 def parse_postings(pages: DataFrame) -> DataFrame:
     """`parse_pages` with each result flattened to the fields of a capture."""
+    return parse_pages(pages, posting_results())
+
+
+def posting_results() -> Column:
+    """The results of a sound `body`, each flattened to the fields of a capture."""
 
     def flat(document: Column) -> Column:
         fields = flat_fields(document)
@@ -221,7 +251,7 @@ def parse_postings(pages: DataFrame) -> DataFrame:
             fields[bound] = F.when(is_number, fields[bound].cast("double"))
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    return parse_pages(pages, F.transform(results_as(_DOCUMENT), flat))
+    return F.transform(results_as(_DOCUMENT), flat)
 
 
 def search_results(pages: DataFrame) -> DataFrame:
