@@ -1,26 +1,108 @@
-"""Loading search pages into the raw table as they land."""
+"""Loading search pages into the raw table as they land.
+
+A run's pages may be spread over any number of micro-batches, in any order and more than once.
+`paging_progress` decides from their headers which of them count. A page that comes before the ones
+it follows is put aside in a table with its results, and is loaded with the batch that closes the
+gap. So results pass through neither the state store nor a shuffle.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from jobledger.functions.times import epoch_micros
 from jobledger.jobs.ingest import NEW_IDS, first_sightings
+from jobledger.operators.changesets import ADDED, CHANGE_KIND, REMOVED
+from jobledger.operators.joins import lookup_join, narrower
+from jobledger.operators.sizing import spread
 from jobledger.schemas import CAPTURE_COLUMNS
 from jobledger.scratch import materialize
-from jobledger.sources.pages import search_results
+from jobledger.session import side_by_side
+from jobledger.sources.pages import PAGE_KEY, TERM_KEY, as_captures, posting_results, results_of
 from jobledger.storage import Table, Warehouse
+from jobledger.storage.keys import RawKeys
+from jobledger.streaming.paging import PROGRESS, paging_progress
 from jobledger.streaming.runner import Batch, run_stream
 
+PAGING = "live.paging_progress"
+EARLY_PAGES = "live.early_pages"
+
+# On the raw table: the last run that it held when the stream began, in microseconds since 1970.
+_BEFORE_STREAM = "last_run_before_stream"
+
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> Table:
-    """Add each posting id of a stream of pages to the raw table once.
+    """Add to the raw table all copies of each posting id from the first run that brings it.
 
-    Each run must land whole, and runs in time order. A batch may hold several runs.
+    Runs should land in time order: one that lands late adds only the ids that no other run has.
+    `live.paging_progress` shows per run and term how far its pages have got.
     """
-    raw = warehouse.raw()
+    raw, paging = warehouse.raw().create(), warehouse.table(PAGING, PROGRESS, TERM_KEY)
+    parsed = [*PAGE_KEY, posting_results().alias("results")]
+    early = warehouse.table(EARLY_PAGES, pages.select(*parsed).schema, PAGE_KEY)
 
     def apply(batch: Batch) -> None:
-        results = search_results(batch.rows).select(*CAPTURE_COLUMNS)
-        arrivals = materialize(results, "results", warehouse.spark)
-        raw.append(first_sightings(arrivals, raw.read(), NEW_IDS, "loaded_at"), **batch.marks)
+        copy = F.monotonically_increasing_id().alias("copy")
+        rows = spread(batch.rows).select(*parsed, "progress", copy)
+        rows = materialize(rows, "pages", warehouse.spark)
+        progress = rows.where(F.isnotnull("progress")).select("progress.*")
+        held = early.read(narrow=narrower(early.read(), progress, TERM_KEY))
+        known = _with_copies(rows.drop("progress"), held)
+        judged = _judge(known, progress)
+
+        def load() -> None:
+            if not batch.is_in(raw):
+                results = as_captures(results_of(known, judged.where("is_due")))
+                _insert(warehouse, raw, results.select(*CAPTURE_COLUMNS), batch.marks)
 
-    run_stream(pages, raw, apply, every=every)
+        _, put_aside, advanced = side_by_side(
+            warehouse.spark,
+            load,
+            lambda: early.write_changes(_early_changes(known, judged)),
+            lambda: paging.write_changes(progress),
+        )
+        if not batch.is_in(early):
+            early.commit_changes(put_aside, **batch.marks)
+        paging.commit_changes(advanced, **batch.marks)
+
+    progress = paging_progress(pages).select(F.struct("*").alias("progress"))
+    both = pages.unionByName(progress, allowMissingColumns=True)
+    run_stream(both, paging, apply, "update", every)
     return raw
+
+
+def _with_copies(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    """All pages that have results. Of the copies of a page, one that was put aside comes first."""
+    pages = arrived.unionByName(held, allowMissingColumns=True)
+    copy = F.struct(F.isnotnull("copy").alias("is_new"), F.col("copy").alias("number"), *PAGE_KEY)
+    counted = pages.withColumns({"copy": copy, "result_count": F.array_size("results")})
+    return counted.where(F.col("result_count") > 0)
+
+
+def _judge(known: DataFrame, progress: DataFrame) -> DataFrame:
+    """One `copy` per page of the terms in the batch: whether it `is_due` now or `is_early`."""
+    distinct, page = known.groupBy(*PAGE_KEY).agg(F.min("copy").alias("copy")), F.col("page")
+    return lookup_join(distinct, progress, TERM_KEY, "inner").select(
+        "copy",
+        page.between(F.col("accepted_before") + 1, F.col("pages_accepted")).alias("is_due"),
+        (~F.col("finished") & (page > F.col("pages_accepted"))).alias("is_early"),
+    )
+
+
+def _early_changes(known: DataFrame, judged: DataFrame) -> DataFrame:
+    """New pages that have to wait are added, and those that no longer wait are removed."""
+    moving = judged.where(F.col("is_early") == F.col("copy.is_new"))
+    kind = F.when(F.col("is_early"), ADDED).otherwise(REMOVED)
+    wanted = narrower(known, moving, ["copy"])(known)
+    return wanted.join(moving, "copy").withColumns(
+        {CHANGE_KIND: kind, "results": F.when(F.col("is_early"), F.col("results"))}
+    )
+
+
+def _insert(warehouse: Warehouse, raw: Table, results: DataFrame, marks: dict) -> None:
+    """A stored id still takes the copies of its own run, if this stream is loading that run."""
+    arrivals, keys = materialize(results, "results"), RawKeys(warehouse)
+    before = raw.mark(_BEFORE_STREAM, keys.last_run)
+    is_own = F.lit(True) if before is None else epoch_micros(F.col("loaded_at")) > before
+    stored = keys.sightings(arrivals).withColumn("unfinished", F.when(is_own, F.col("loaded_at")))
+    new_rows = first_sightings(arrivals, stored, NEW_IDS, "loaded_at", unfinished="unfinished")
+    raw.append(new_rows, **marks, **{_BEFORE_STREAM: before})

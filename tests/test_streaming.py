@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from jobledger import schemas
 from jobledger.sources import dataset
 from jobledger.streaming import monitors, pages, postings
 from tests import messy
-from tests.support import assert_matches_sql, at, failing_commits, land, tuples
+from tests.support import assert_matches_sql, at, captures, failing_commits, land, page, tuples
 
 TABLES = messy.tables(seed=7)
 
@@ -96,6 +97,46 @@ def test_pages_are_ingested_run_by_run(spark, warehouse, messy_dir, tmp_path):
     assert_matches_sql(result, "stream_ingest_pages", messy_dir)
 
 
+def test_runs_split_over_batches_equal_the_batch_load(spark, warehouse, messy_dir, tmp_path):
+    """Each batch ends in the middle of a run, whose pages come shuffled and some of them twice."""
+    landed = random.Random(5).sample(TABLES[dataset.PAGES], len(TABLES[dataset.PAGES]))
+    landed = sorted(landed + landed[::9], key=lambda row: row["loaded_at"])
+    cuts = [0, len(landed) // 6, len(landed) // 2, 5 * len(landed) // 6, len(landed)]
+    result = run_with_a_stop(
+        spark,
+        tmp_path / "in",
+        schemas.PAGE,
+        [landed[start:stop] for start, stop in pairwise(cuts)],
+        lambda rows: pages.ingest_pages(warehouse, rows),
+        4,
+    )
+    assert_matches_sql(result, "stream_ingest_pages", messy_dir)
+    assert_matches_sql(warehouse.read(pages.PAGING), "stream_paging_progress", messy_dir)
+
+
+def test_early_pages_wait_until_their_gap_closes_or_fails(spark, warehouse, tmp_path, hot_keys):
+    run = "2026-08-01"
+    warehouse.raw().append(captures(spark, {"posting_id": "old", "loaded_at": at(run)}))
+
+    def take(number, *landed):
+        land_batches(tmp_path / "in", schemas.PAGE, [landed], first=number)
+        stream = dataset.stream_landed(spark, str(tmp_path / "in"), schemas.PAGE)
+        ids = [id_ for (id_,) in tuples(pages.ingest_pages(warehouse, stream).read(), "posting_id")]
+        return ids, tuples(warehouse.read(pages.EARLY_PAGES), "term", "page")
+
+    def of(term, number, **fields):
+        return page(run, term, number, [{"id": f"{term}{number}"}, {"id": "old"}], 3, **fields)
+
+    assert take(0, of("a", 1), of("a", 3), of("b", 2), of("c", 2)) == (
+        ["a1", "old"],
+        [("a", 3), ("b", 2), ("c", 2)],
+    )
+    assert take(1, of("a", 1), of("a", 2), of("a", 3), of("b", 1, status="timeout")) == (
+        ["a1", "a2", "a3", "old"],
+        [("c", 2)],
+    )
+
+
 @pytest.mark.parametrize("job", [postings.track_latest, postings.track_spells])
 def test_a_batch_that_is_replayed_after_its_commit_counts_once(spark, warehouse, tmp_path, job):
     def run():
