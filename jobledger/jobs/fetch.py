@@ -1,11 +1,11 @@
 """Fetching all pages of all search terms and landing them as files.
 
-Terms are spread over tasks. Within a term each request depends on the answer before it, so its
-pages are fetched in order, and written out as they come.
+Each term is a task of its own. Spark would start as many tasks as it has cores, so the terms go in
+waves of as many as the client may have connections, and each wave is stored before the next begins.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
 from itertools import batched, groupby
@@ -14,73 +14,63 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from jobledger import files, schemas
-from jobledger.functions.times import as_utc, moment
-from jobledger.scratch import materialize
-from jobledger.session import local_rows
+from jobledger.functions.times import as_utc
+from jobledger.scratch import materialize, materialize_in_turn
 from jobledger.shipping import ship_library
 from jobledger.sources.pages import MISSING, PAGE_KEY, TERM_KEY
 from jobledger.sources.recording import Recording, SkippingClock
+from jobledger.sources.search import REQUEST, Search, request_batches, search_source
 from jobledger.sources.service import SearchClient
 
 log = logging.getLogger(__name__)
 
-_REQUEST = (
-    "loaded_at timestamp_ntz, term string, page int, status string, body string, outcome string, "
-    "pause_seconds double, message string"
-)
-_REQUESTS_PER_BATCH = 64
+_REPEATED_FAILURES = 100
 
 
 def fetch_pages(searches: DataFrame, client: SearchClient, folder: str) -> DataFrame:
     """Page through every (`loaded_at`, `term`) search, land the answers, and return the requests.
 
-    Answers are stored before anything reads them, so none is requested twice unless its task is
-    lost. They reach `folder`, which must not exist yet, only when every term has ended, so that a
-    load never sees half a run. Failed requests are landed too, with their status.
+    Answers are stored before anything reads them, so a term is requested twice only if its own task
+    is lost. They reach `folder`, which must not exist yet, only when every term has ended, so that
+    a load never sees half a run. Failed requests are landed too, with their status.
     """
-    terms = searches.select(*TERM_KEY).distinct().repartition(client.connections)
-    return _land(_requests(terms, lambda rows: client), folder)
-
-
-def rehearse_fetch(recorded: DataFrame, client: SearchClient, folder: str) -> DataFrame:
-    """`fetch_pages` for the searches of `recorded`, whose pages answer the client's requests."""
-    in_order = recorded.repartition(*TERM_KEY).sortWithinPartitions(*PAGE_KEY)
-
-    def answered_by(pages: Iterator[dict]) -> SearchClient:
-        return replace(client, transport=Recording(pages), clock=SkippingClock())
-
-    return _land(_requests(in_order, answered_by), folder)
+    distinct = searches.select(*TERM_KEY).distinct().toLocalIterator()
+    return _fetch(searches.sparkSession, distinct, client, folder)
 
 
 def fetch_run(
     spark: SparkSession, client: SearchClient, terms: Sequence[str], time: datetime, landing: str
 ) -> DataFrame:
     """Fetch one run of `terms`, stamped with `time`, into its own folder under `landing`."""
-    searches = local_rows(spark, [(term,) for term in terms], "term string")
     folder = f"{landing.rstrip('/')}/run-{as_utc(time):%Y%m%dT%H%M%S-%f}"
-    return fetch_pages(searches.withColumn("loaded_at", moment(time)), client, folder)
+    return _fetch(spark, [(as_utc(time), term) for term in dict.fromkeys(terms)], client, folder)
 
 
-def _requests(rows: DataFrame, client_for: Callable[[Iterator[dict]], SearchClient]) -> DataFrame:
-    """The requests for each search, whose rows must be adjacent and are shown to `client_for`."""
-    ship_library(rows.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(_REQUEST))
+def rehearse_fetch(recorded: DataFrame, client: SearchClient, folder: str) -> DataFrame:
+    """`fetch_pages` for the searches of `recorded`, whose pages answer the client's requests.
 
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    No connection is made, so a task takes all the terms whose pages it holds.
+    """
+
+    def rehearse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = (row for batch in batches for row in batch.to_pylist())
-        made = (
-            {"loaded_at": run, "term": term, **request._asdict()}
-            for (run, term), own in groupby(each, itemgetter(*TERM_KEY))
-            for request in client_for(own).page_through(term)
+        return request_batches(
+            (*search, replace(client, transport=Recording(pages), clock=SkippingClock()))
+            for search, pages in groupby(each, itemgetter(*TERM_KEY))
         )
-        for some in batched(made, _REQUESTS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    return materialize(rows.mapInArrow(make, _REQUEST), "requests")
+    ship_library(recorded.sparkSession)
+    in_order = recorded.repartition(*TERM_KEY).sortWithinPartitions(*PAGE_KEY)
+    return _land(materialize(in_order.mapInArrow(rehearse, REQUEST), "requests"), folder)
+
+
+def _fetch(
+    spark: SparkSession, searches: Iterable[Search], client: SearchClient, folder: str
+) -> DataFrame:
+    waves = map(search_source(spark, client), batched(searches, client.connections))
+    return _land(materialize_in_turn(spark, waves, REQUEST, "requests"), folder)
 
 
 def _land(requests: DataFrame, folder: str) -> DataFrame:
@@ -90,7 +80,10 @@ def _land(requests: DataFrame, folder: str) -> DataFrame:
     answered.select(*schemas.PAGE.fieldNames()).write.parquet(draft)
     files.unveil(spark, draft, folder)
     # Executors have logged each failure already, but their logs are seldom read.
-    for (message,) in requests.select("message").dropna().toLocalIterator():
+    failures = requests.select("message").dropna()
+    for (message,) in (repeated := failures.take(_REPEATED_FAILURES)):
         log.warning(message)
+    if len(repeated) == _REPEATED_FAILURES:
+        log.warning("%d terms failed in all; the executors' logs name each", failures.count())
     log.info("landed the pages in %s", folder)
     return requests

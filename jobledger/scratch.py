@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from jobledger.files import locate
 
@@ -76,15 +77,22 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     The copy survives the loss of executors, cuts the lineage, and tells the planner the true size.
     `spark` reads the copy in another session than the one that made it.
     """
-    spark = spark or rows.sparkSession
-    folder, results = scratch_folder(spark, purpose), _results.get()
-    copy = rows
+    return materialize_in_turn(spark or rows.sparkSession, [rows], rows.schema, purpose)
+
+
+def materialize_in_turn(
+    spark: SparkSession, tables: Iterable[DataFrame], schema: StructType, purpose: str
+) -> DataFrame:
+    """`materialize` the rows of any number of tables, each only once the one before is stored."""
+    folder, results, copy, paths = scratch_folder(spark, purpose), _results.get(), None, []
     try:
-        rows.write.parquet(folder)
-        copy = spark.read.schema(rows.schema).parquet(folder)
+        for rows in tables:
+            paths.append(f"{folder}/{len(paths)}")
+            rows.write.parquet(paths[-1])
+        copy = spark.read.schema(schema).parquet(*paths)
     finally:
         if results:
-            results.add(copy, folder)
+            results.add(spark.range(0) if copy is None else copy, folder)
     return copy
 
 

@@ -2,14 +2,18 @@
 
 import io
 import json
+import time
 from dataclasses import replace
+from pathlib import Path
 from unittest import mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from jobledger import schemas
+from jobledger.jobs.fetch import fetch_run
 from jobledger.jobs.flows import fetch_and_ingest
 from jobledger.jobs.ingest import IngestSettings
 from jobledger.queries import ingest as queries
@@ -78,6 +82,33 @@ def test_a_run_is_fetched_once_landed_and_loaded(spark, warehouse, tmp_path, cap
     assert "=1234" not in stored and "real" not in stored
 
 
+def test_a_lost_task_repeats_only_its_own_term_within_the_connection_limit(spark, tmp_path):
+    usual, times = fake_client(tmp_path / "requests.log"), str(tmp_path / "times.log")
+
+    def transport(address, timeout):
+        began, body = time.time(), usual.transport(address, timeout)
+        time.sleep(0.2)
+        with open(times, "a") as log:
+            log.write(f"{began} {time.time()}\n")
+        if '"long 3"' in body and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        return body
+
+    client, terms = replace(usual, transport=transport), ["a", "b", "long", "c", "d", "a"]
+    made = fetch_run(spark, client, terms, at("2026-08-07"), str(tmp_path / "pages"))
+    wanted = ["a 1", "b 1", "c 1", "d 1", *[f"long {number}" for number in range(1, 6)]]
+    assert [f"{term} {number}" for term, number in tuples(made, "term", "page")] == wanted
+    requests = (tmp_path / "requests.log").read_text().splitlines()
+    assert sorted(requests) == sorted([*wanted, "long 1", "long 2", "long 3"])
+    spans = [[*map(float, line.split())] for line in Path(times).read_text().splitlines()]
+    assert max(sum(began <= now < end for began, end in spans) for now, _ in spans) <= 2
+
+
+def test_a_run_without_terms_lands_no_pages(spark, tmp_path):
+    client = fake_client(tmp_path / "requests.log")
+    assert fetch_run(spark, client, [], at("2026-08-07"), str(tmp_path / "pages")).isEmpty()
+
+
 def test_every_term_ends_with_one_pause(tmp_path):
     client = fake_client(tmp_path / "requests.log")
     terms = ("growing", "fails later", "slow")
