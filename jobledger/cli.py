@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 
 from jobledger import queries, schemas
 from jobledger.functions.times import utc_now
-from jobledger.jobs import build, exports, flows, ingest, rollback, snapshots
+from jobledger.jobs import build, cycle, exports, flows, ingest, questions, rollback, snapshots
 from jobledger.jobs.checks import quarantine, run_checks
-from jobledger.plans import checks, metrics, postings, versions
+from jobledger.plans import checks, metrics, postings
 from jobledger.scratch import shared_folder, temporary_results
 from jobledger.session import start_session
 from jobledger.settings import MissingSettings, require
-from jobledger.sources.dataset import stream_landed
+from jobledger.sources.dataset import read_landed, stream_landed
 from jobledger.sources.service import DEFAULT_TERMS, SearchClient
 from jobledger.storage import Table, Warehouse
 from jobledger.streaming import monitors, pages
@@ -136,6 +136,21 @@ def _build(options: Options) -> bool:
     return _report(build.checked_build(warehouse, options.at, valid, **settings))
 
 
+def _cycle(options: Options) -> bool:
+    """Carry each buffered load through the raw table, the history and the checks to the marts."""
+    loads = cycle.run_cycle(_warehouse(options), keep_expired=options.keep_expired)
+    for loaded_at, failures in loads:
+        print(f"load {loaded_at}: {failures} check failures")
+    return bool(loads) and loads[-1][1] > 0
+
+
+def _arrange(options: Options) -> None:
+    """Sort the history into folders by the month in which versions end."""
+    history = snapshots.arrange_history(_warehouse(options))
+    for part in history.head.parts:
+        print(f"{part.label}: {part.rows} versions")
+
+
 def _refresh(options: Options) -> bool:
     """Publish the models without advancing the history."""
     return _report(build.refresh_models(_warehouse(options)))
@@ -170,8 +185,15 @@ def _metrics(options: Options) -> None:
 
 
 def _as_of(options: Options) -> None:
-    """Show the postings as the history knew them at one moment."""
-    _emit(versions.as_of(_warehouse(options).history().read(), options.at), options)
+    """Show the postings as the history knew them at one moment, or answer a table of questions."""
+    warehouse = _warehouse(options)
+    if options.lookups:
+        lookups = read_landed(warehouse.spark, options.lookups, schemas.LOOKUP)
+        _emit(questions.answer_lookups(warehouse, lookups), options)
+    elif options.since:
+        _emit(questions.changes_between(warehouse, options.since, options.at), options)
+    else:
+        _emit(questions.postings_as_of(warehouse, options.at), options)
 
 
 def _chart(options: Options) -> None:
@@ -190,8 +212,8 @@ def _stream(options: Options) -> None:
     warehouse = _warehouse(options)
     spark, source, every = warehouse.spark, options.source, options.every
     if options.job == "pages":
-        # A batch takes all files that have landed, since a limit could split a run.
-        table = pages.ingest_pages(warehouse, stream_landed(spark, source, schemas.PAGE), every)
+        landed = stream_landed(spark, source, schemas.PAGE, options.files_per_batch)
+        table = pages.ingest_pages(warehouse, landed, every)
     else:
         captures = stream_landed(spark, source, schemas.CAPTURE, options.files_per_batch)
         table = CAPTURE_STREAMS[options.job](warehouse, captures, every)
@@ -199,13 +221,20 @@ def _stream(options: Options) -> None:
 
 
 def _sql(options: Options) -> None:
-    """Run Spark SQL over the warehouse's tables, named without their layer."""
+    """Run Spark SQL over the warehouse's tables, such as marts.dim_companies."""
     warehouse = _warehouse(options)
     for name in warehouse.names():
         warehouse.register(name)
     _emit(warehouse.spark.sql(options.statement), options)
 
 
+def _catalog(options: Options) -> None:
+    """Publish every table under its layer's name in Spark's catalog, and describe their columns."""
+    warehouse = _warehouse(options)
+    if names := warehouse.names():
+        _emit(warehouse.dictionary(names), options)
+
+
 def _tables(options: Options) -> None:
     """List the warehouse's tables, or the folders that they no longer use."""
     warehouse = _warehouse(options)
@@ -280,6 +309,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--strict", action="store_true", help="fail on an unreadable creation time")
     option("--keep-expired", action="store_true", help=_KEEP_EXPIRED)
 
+    command("cycle", _cycle)("--keep-expired", action="store_true", help=_KEEP_EXPIRED)
+    command("arrange", _arrange)
     command("refresh", _refresh)
     command("check", _check)
 
@@ -292,7 +323,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--group-by", nargs="+", default=[])
     option("--where", help="a SQL condition on the facts")
 
-    command("as-of", _as_of, clock=True, rows=True)
+    option = command("as-of", _as_of, clock=True, rows=True)
+    option("--since", type=datetime.fromisoformat, help="show only what changed from then on")
+    option("--lookups", help="Parquet files of lookup_id, posting_id and as_of")
+
     command("chart", _chart)("folder")
     command("compact", _compact, rows=True)("folder")
 
@@ -300,9 +334,10 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=["pages", *CAPTURE_STREAMS])
     option("source", help="folder in which the files land")
     option("--every", help="keep running at this interval, such as '1 minute'")
-    option("--files-per-batch", type=int, help="for the streams of captures")
+    option("--files-per-batch", type=int)
 
     command("sql", _sql, rows=True)("statement")
+    command("catalog", _catalog, rows=True)
     command("tables", _tables)("--superseded", action="store_true")
 
     option = command("query", _query, rows=True)

@@ -1,10 +1,11 @@
 """Advancing the version history and asking questions of it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobledger.jobs import rollback, snapshots
+from jobledger.jobs import questions, rollback, snapshots
 from jobledger.plans import versions
 from jobledger.plans.history import END, START, capture_chain
 from jobledger.plans.postings import deduplicate, identified
@@ -16,6 +17,8 @@ from jobledger.storage import Warehouse
 
 BACKFILLED = "snapshots.backfilled_postings"
 
+MONTH_STARTS = (datetime(2026, 7, 1), datetime(2026, 8, 1), datetime(2026, 9, 1))
+
 
 def snapshot_initial(
     spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME
@@ -87,6 +90,15 @@ def versions_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.answer_lookups(data.lookups, data.versions)
 
 
+def pay_at_month_starts(
+    spark: SparkSession, data_dir: str, times: Sequence[datetime] = MONTH_STARTS
+) -> DataFrame:
+    """Postings and pay by category as recent months began, from the history arranged by month."""
+    warehouse = warehouse_with(Dataset(spark, data_dir), VERSIONS)
+    snapshots.arrange_history(warehouse)
+    return questions.pay_at(warehouse, times)
+
+
 def salary_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pay change in the history: raises, cuts, and salaries disclosed or withdrawn."""
     return versions.salary_changes(Dataset(spark, data_dir).versions)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.jobs.build import publish_calendar
-from jobledger.plans import metrics, pay
-from jobledger.plans.postings import facts
+from jobledger.plans import keywords, metrics, pay
+from jobledger.plans.postings import current, facts
 from jobledger.sources.dataset import Dataset
 from jobledger.storage import Warehouse
 
@@ -74,3 +74,8 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated pay percentiles per category and experience level."""
     return pay.percentile_estimates(facts(Dataset(spark, data_dir).versions))
+
+
+def description_keyword_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words and word pairs in each category's descriptions: how often, how typical, and pay."""
+    return keywords.keyword_demand(current(Dataset(spark, data_dir).versions))

@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobledger.jobs import build, exports, incremental
+from jobledger.jobs import build, cycle, exports, incremental
 from jobledger.plans import checks, marts, postings
 from jobledger.queries.setting import SNAPSHOT_TIME, warehouse_with
 from jobledger.scratch import materialize, scratch_folder
 from jobledger.session import local_rows, side_by_side
-from jobledger.sources.dataset import CAPTURES, VERSIONS, Dataset
+from jobledger.sources.dataset import BUFFERED, CAPTURES, VERSIONS, Dataset
 from jobledger.storage import Warehouse
+from jobledger.storage.warehouse import HISTORY, RAW
 
 
 def _dimension_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,14 @@ def dim_companies_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_companies(warehouse, data.buffered)
 
 
+def dim_categories_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in the stored category dimension when the buffered captures arrive."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    incremental.refresh_categories(warehouse, data.captures)
+    return incremental.refresh_categories(warehouse, data.buffered)
+
+
 def facts_against_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's top pay beside its company's and its category's average."""
     data = Dataset(spark, data_dir)
@@ -106,6 +115,20 @@ def model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.row_counts(build.MODELS)
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every relation under its layer's name, and describe its columns as SQL finds them."""
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES, VERSIONS)
+    build.refresh_models(warehouse)
+    return warehouse.dictionary([RAW, HISTORY, *build.MODELS])
+
+
+def daily_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay by category after each buffered load was carried through the history to the marts."""
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES, VERSIONS, BUFFERED)
+    cycle.run_cycle(warehouse, clock=lambda: SNAPSHOT_TIME)
+    return warehouse.read(cycle.PAY_BY_LOAD)
+
+
 def checked_build(
     spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobledger.jobs import cycle
 from jobledger.jobs.checks import quarantine, run_checks
 from jobledger.plans import checks, loads, sketches
 from jobledger.plans.postings import current
-from jobledger.queries.setting import warehouse_with
+from jobledger.queries.setting import SNAPSHOT_TIME, warehouse_with
 from jobledger.sources.dataset import BUFFERED, CAPTURES, PAGES, Dataset
 from jobledger.storage import Warehouse
 
@@ -19,6 +20,13 @@ def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(Warehouse.scratch(spark), Dataset(spark, data_dir).captures)
 
 
+def checks_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of each data check after each buffered load, counted from its rows alone."""
+    warehouse = warehouse_with(Dataset(spark, data_dir), CAPTURES, BUFFERED)
+    cycle.run_cycle(warehouse, clock=lambda: SNAPSHOT_TIME)
+    return warehouse.read(cycle.CHECKS_BY_LOAD)
+
+
 def quarantine_invalid_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures that are set aside so that the rest can be built, with the reasons."""
     quarantined, _ = quarantine(warehouse_with(Dataset(spark, data_dir), CAPTURES))

@@ -34,6 +34,20 @@ edits AS (
     OR salary_max IS DISTINCT FROM lag(salary_max) OVER w
     OR description IS DISTINCT FROM lag(description) OVER w
 ),
+-- The raw table, and its latest captures, after each buffered load has added its new captures.
+loads AS (SELECT DISTINCT loaded_at AS load FROM postings_staging),
+raw_after_loads AS (
+  SELECT * FROM loads, raw_postings
+  UNION ALL
+  SELECT *
+  FROM loads JOIN (FROM postings_staging ANTI JOIN raw_postings USING (posting_id, loaded_at))
+    ON loaded_at <= load
+),
+latest_after_loads AS (
+  SELECT * FROM raw_after_loads
+  QUALIFY row_number() OVER (PARTITION BY load, posting_id ORDER BY loaded_at DESC,
+    title, company, location, salary_min, salary_max, description, created, category, redirect_url) = 1
+),
 open_versions AS (SELECT * FROM snap_postings WHERE dbt_valid_to IS NULL),
 newest_open AS (
   SELECT * FROM open_versions

@@ -13,6 +13,13 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.ingest_pages(Warehouse.scratch(spark), data.stream(PAGES)).read()
 
 
+def stream_paging_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and term, the pages that the stream has accepted or still holds back, and why."""
+    warehouse = Warehouse.scratch(spark)
+    pages.ingest_pages(warehouse, Dataset(spark, data_dir).stream(PAGES))
+    return warehouse.read(pages.PAGING)
+
+
 def stream_latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's latest capture and number of captures."""
     data = Dataset(spark, data_dir)

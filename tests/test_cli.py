@@ -3,7 +3,7 @@
 import pytest
 
 from jobledger import cli, queries, schemas
-from tests.support import land, page, sample_dir, tuples
+from tests.support import at, land, page, sample_dir, tuples
 
 POSTING = {
     "title": "Analyst",
@@ -61,6 +61,9 @@ def test_a_day_in_the_life(spark, run, tmp_path):
     ] == [("2026-07-30", 30.0)]
     assert "30.0" in run("as-of", "--at", "2026-08-01T12:00")
     assert "null_title" in run("sql", "SELECT reasons FROM quarantined_postings")
+    assert "Data" in run("sql", "SELECT category FROM marts.agg_postings_by_category")
+    assert "closed-2026-08: 1 versions" in run("arrange")
+    assert "changed" in run("as-of", "--since", "2026-08-01T12:00", "--at", "2026-08-03")
     run("chart", tmp_path / "chart")
     assert "Data,1,1" in next((tmp_path / "chart").glob("*.csv")).read_text()
     assert "closed 1 versions" in run("expire", "--days", "0.5", "--at", "2026-08-04")
@@ -80,6 +83,16 @@ def test_existing_files_can_be_attached_and_streamed(run, tmp_path):
     assert "has 3 rows" in run("stream", "pages", pages)
 
 
+def test_buffered_files_are_carried_to_the_marts_and_described(run, tmp_path):
+    row = {"posting_id": "a", "title": "Analyst", "loaded_at": at("2026-08-01")}
+    run("attach", "buffer", land(tmp_path / "load.parquet", schemas.CAPTURE, [row]))
+    assert "load 2026-08-01 00:00:00: 0 check failures" in run("cycle")
+    asked = [{"lookup_id": 1, "posting_id": "a", "as_of": at("9000-01-01")}]
+    questions = land(tmp_path / "questions.parquet", schemas.LOOKUP, asked)
+    assert "Analyst" in run("as-of", "--lookups", questions)
+    assert "marts.fct_postings" in run("catalog", "--show", 500)
+
+
 def test_missing_settings_stop_a_command_before_any_write(run, tmp_path):
     run("ingest", status=2)
     run(
