@@ -36,7 +36,8 @@ def parse_time(text: Column, strict: bool = False) -> Column:
 
     Text that is unreadable or names an impossible time gives null, or with `strict` fails the job.
     """
-    extended = F.regexp_replace(text, _BASIC_ISO_8601, "$1-$2-$3T$4:$5:$6")
+    spelt_out = F.regexp_replace(text, _BASIC_ISO_8601, "$1-$2-$3T$4:$5:$6")
+    extended = F.when(F.substring(text, 9, 1) == "T", spelt_out).otherwise(text)
     local = F.translate(F.regexp_extract(extended, ISO_8601, 1), ",", ".")
     parsed = local.try_cast("timestamp_ntz")
     if not strict:
