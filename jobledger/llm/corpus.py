@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobledger.operators.filters import USEFUL_KEYS, KeyFilter
 from jobledger.operators.sizing import spread
 from jobledger.scratch import materialize
 from jobledger.shipping import ship_library
@@ -62,6 +63,26 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     return materialize(rows, purpose).hint("merge")
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join `packed` rows with a written table that has one row for some of their keys.
+
+    Rows that a filter of bounded size rules out go past the join, so their texts are not shuffled.
+    With more findings than that filter can tell apart, all rows are joined.
+    """
+    if findings.count() > USEFUL_KEYS:
+        return rows.join(findings, "row_key", "left")
+    concerned = KeyFilter(findings.select("row_key.doc_id"), ["doc_id"])
+    keyed = rows.withColumn("doc_id", F.col("row.doc_id"))
+    joined = concerned.narrow(keyed).join(findings, "row_key", "left")
+    return joined.unionByName(concerned.rest(keyed), allowMissingColumns=True).drop("doc_id")
+
+
+def common_prefix(left: Column | str, right: Column | str) -> Column:
+    """For how many elements two arrays are equal from their start."""
+    same = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(same, False), False) - 1
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of items, each of at most `limit` in size besides its last item."""
     before = np.cumsum(sizes, dtype=np.int64) - sizes

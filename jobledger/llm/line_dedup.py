@@ -1,9 +1,12 @@
 """Deleting runs of lines that occurred earlier in the corpus, with DataFrame functions only.
 
-Of every `run_lines` consecutive lines, the one with the least hash is a fingerprint (winnowing),
-so two equal runs always share one. The positions of fingerprints that occur more than once are
-joined and extended both ways to the runs around them. Each run is then compared with the first of
-its kind only, never with all its copies, and overlapping runs add up to the whole repeat.
+Of every window of consecutive lines, the one with the least hash is a fingerprint (winnowing), so
+two equal runs of a window's length always share one. Each fingerprint is joined with the first
+position that has it, never with all its copies, and the match is extended line by line both ways.
+Fingerprints are at most a window apart, so the extensions add up to the whole repeat.
+
+A wide window takes out long repeats by a few of their lines. The lines that are left then go
+through the same steps with a window of one, which guarantees that repeats of any length are found.
 
 Only hashes and positions are grouped, with partial aggregates. Each aggregate is written out
 before it is joined back, which lets adaptive execution split the partition of a very common line.
@@ -14,27 +17,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.llm.corpus import packed, written
+from jobledger.llm.corpus import common_prefix, packed, with_findings, written
 
-RUN_LINES = 2
-RUN_WORDS = 50
+WINDOW = 4
 
 
-def dedup_lines(
-    docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, least_run: int = 1, window: int = WINDOW) -> DataFrame:
     """`doc_id`, `text` without its repeated runs, `n_lines` before, and `removed_lines` from 0.
 
-    A run is `run_lines` consecutive lines, or a single line of at least `run_words` words between
-    spaces. It is deleted if the same lines stand earlier in the same document or in one with a
-    smaller id; null ids come last. So the first occurrence of a line always stays. Lines are
-    compared without the white space around them. Blank lines are skipped, and go only from within
-    a deleted run.
+    A line repeats if it stands earlier in the same document or in one with a smaller id; null ids
+    come last. So its first occurrence always stays. A run of `least_run` or more such lines is
+    deleted, however short or long they are. Lines are compared without the white space around them.
+    Blank lines are skipped, and go only from within a deleted run. `window` only shapes the work.
 
     A null text stays null and has no lines. Rows that are equal in id and text are one document
     and get the same result; different texts under one id are taken in a fixed order.
     """
-    return _deduplicated(docs, run_lines, run_words).select(
+    return _deduplicated(docs, least_run, window).select(
         "row.doc_id",
         "text",
         F.coalesce(F.array_size(_lines()), F.lit(0)).cast("long").alias("n_lines"),
@@ -42,9 +41,7 @@ def dedup_lines(
     )
 
 
-def drop_repeated_lines(
-    docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_run: int = 1, window: int = WINDOW) -> DataFrame:
     """`docs` with the texts of `dedup_lines`, less the rows that were nothing but repeats.
 
     All columns stay. Where a text has changed, a numeric `n_chars` is brought up to date.
@@ -54,32 +51,33 @@ def drop_repeated_lines(
     if (kind := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
         length = F.when(changed, F.length("text").cast(kind)).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", length)
-    kept = _deduplicated(docs, run_lines, run_words).where(~changed | ~_is_blank(F.col("text")))
+    kept = _deduplicated(docs, least_run, window).where(~changed | ~F.col("is_emptied"))
     return kept.select(row.alias("row")).select("row.*")
 
 
-def _deduplicated(docs: DataFrame, run_lines: int, run_words: int) -> DataFrame:
-    """`row`, `removed_lines` (null if there are none) and the `text` that is left."""
+def _deduplicated(docs: DataFrame, least_run: int, window: int) -> DataFrame:
+    """`row` and the `text` that is left; where lines go, also `removed_lines` and `is_emptied`."""
     rows = packed(docs)
-    fingerprints = _once(_filled_lines(), lambda lines: _winnow(lines, run_lines, run_words))
-    marks = written(rows.select("row_key", F.inline(fingerprints)), "line-fingerprints")
-
-    counts = marks.groupBy("fingerprint").count()
-    repeated = written(counts.where("count > 1").drop("count"), "repeated-lines")
-    runs = marks.join(repeated, "fingerprint").select("row_key", "fingerprint", F.inline("runs"))
-    runs = written(runs, "line-runs")
-
-    place = F.struct("row_key", "first_line")
-    kinds = runs.groupBy("fingerprint", "run")
-    firsts = kinds.agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    firsts = written(firsts.where("count > 1").drop("count"), "first-runs")
-    removed = (
-        runs.join(firsts, ["fingerprint", "run"])
-        .where(place > F.col("first"))
-        .select("row_key", F.explode(F.sequence("first_line", "last_line")).alias("line"))
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    filled = rows.select("row_key", _filled_lines().alias("filled"))
+    hashed = filled.selectExpr("row_key", "filled.hash AS hashes", "filled.number AS numbers")
+    lines = written(hashed, "line-hashes").withColumn("repeats", F.array().cast("array<int>"))
+    for width in dict.fromkeys([window, 1]):
+        lines = written(_with_repeats(lines, width), "line-repeats")
+
+    # Runs begin at the repeats that follow none, and end before the places that only follow one.
+    following = F.transform("repeats", lambda place: place + 1)
+    starts, stops = F.array_except("repeats", following), F.array_except(following, "repeats")
+
+    def spanned(start: Column, stop: Column) -> Column:
+        numbers = F.sequence(F.col("numbers")[start], F.col("numbers")[stop - 1])
+        return F.when(stop - start >= least_run, numbers)
+
+    removed = lines.where(F.array_size("repeats") >= least_run).select(
+        "row_key",
+        F.flatten(F.array_compact(F.zip_with(starts, stops, spanned))).alias("removed_lines"),
+        (F.array_size("repeats") == F.array_size("numbers")).alias("is_emptied"),
     )
+    removed = written(removed.where(F.array_size("removed_lines") > 0).distinct(), "removed-lines")
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed_lines")
@@ -87,57 +85,65 @@ def _deduplicated(docs: DataFrame, run_lines: int, run_words: int) -> DataFrame:
 
     untouched = F.col("removed_lines").isNull()
     text = F.when(untouched, F.col("row.text")).otherwise(_once(_lines(), remaining))
-    joined = rows.join(written(removed, "removed-lines"), "row_key", "left")
-    return joined.select("row", "removed_lines", text.alias("text"))
-
+    return with_findings(rows, removed).withColumn("text", text)
 
-def _lines() -> Column:
-    return F.split("row.text", "\n")
 
+def _with_repeats(lines: DataFrame, window: int) -> DataFrame:
+    """Add to each document's `repeats` the places of the lines that one window's matches cover."""
+    marks = lines.select("row_key", F.inline(_fingerprints(window)))
+    positions = marks.groupBy("fingerprint").agg(
+        F.min(F.struct("row_key", "place", "before", "after")).alias("first"),
+        F.count("*").alias("count"),
+    )
+    firsts = written(positions.where("count > 1").drop("count"), "first-positions")
+
+    place = F.col("place")
+    is_later = F.struct("row_key", "place") > F.struct("first.row_key", "first.place")
+    back, onward = (common_prefix(side, f"first.{side}") for side in ("before", "after"))
+    found = (
+        marks.join(firsts, "fingerprint")
+        .where(is_later)
+        .groupBy("row_key")
+        .agg(F.flatten(F.collect_set(F.sequence(place - back, place + onward))).alias("found"))
+    )
+    repeats = F.sort_array(F.array_union("repeats", F.col("found").cast("array<int>")))
+    joined = lines.join(found, "row_key", "left")
+    return joined.withColumn("repeats", F.coalesce(repeats, "repeats")).drop("found")
 
-def _is_blank(text: Column) -> Column:
-    return ~text.rlike(r"[^ \t\r\n]")
 
+def _fingerprints(window: int) -> Column:
+    """The windows' least lines that are not known to repeat, with the hashes on either side."""
+    hashes, count = F.col("hashes"), F.array_size("hashes")
 
-def _filled_lines() -> Column:
-    """The number, hash and word count of each line that is not blank."""
+    def least(start: Column) -> Column:
+        own = F.slice(hashes, start + 1, window)
+        return start + F.array_position(own, F.array_min(own)).cast("int") - 1
 
-    def describe(line: Column, number: Column) -> Column:
-        spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-        described = F.struct(
-            number.alias("number"), F.xxhash64(line).alias("hash"), (spaces + 1).alias("words")
+    def mark(place: Column) -> Column:
+        reach = F.least(place, F.lit(window - 1))
+        return F.struct(
+            hashes[place].alias("fingerprint"),
+            place.alias("place"),
+            F.reverse(F.slice(hashes, place - reach + 1, reach)).alias("before"),
+            F.slice(hashes, place + 2, window - 1).alias("after"),
         )
-        return F.when(line != "", described)
 
-    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.array_compact(F.transform(trimmed, describe))
+    starts = F.when(count >= window, F.sequence(F.lit(0), count - window))
+    return F.transform(F.array_except(F.transform(starts, least), "repeats"), mark)
 
 
-def _winnow(lines: Column, run_lines: int, run_words: int) -> Column:
-    """The lines that are fingerprints, each with the runs around it in which its hash is least."""
+def _lines() -> Column:
+    return F.split("row.text", "\n")
 
-    def described(run: Column) -> Column:
-        return F.struct(
-            F.xxhash64(run["hash"]).alias("run"),
-            run[0]["number"].alias("first_line"),
-            F.element_at(run, -1)["number"].alias("last_line"),
-        )
 
-    def mark(line: Column, place: Column) -> Column:
-        around = F.transform(
-            F.sequence(F.greatest(place - run_lines + 1, F.lit(0)), place),
-            lambda start: F.slice(lines, start + 1, run_lines),
-        )
-        chosen_by = F.filter(
-            around,
-            lambda run: (F.array_size(run) == run_lines)
-            & (F.array_min(run["hash"]) == line["hash"]),
-        )
-        alone = F.filter(F.array(F.array(line)), lambda _: line["words"] >= run_words)
-        runs = F.transform(F.concat(chosen_by, alone), described)
-        return F.struct(line["hash"].alias("fingerprint"), runs.alias("runs"))
+def _filled_lines() -> Column:
+    """The number and the hash of each line that is not blank."""
+
+    def describe(line: Column, number: Column) -> Column:
+        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
 
-    return F.filter(F.transform(lines, mark), lambda found: F.array_size(found["runs"]) > 0)
+    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r")))
+    return F.array_compact(F.transform(trimmed, describe))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -1,37 +1,49 @@
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from jobledger.llm import queries
+from jobledger.llm import line_dedup, queries
 from jobledger.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.support import documents, in_order, odd_rows, prose, rows_of, sample
 from tests.support import sample_dir
 
 
-def brute_force(docs, run_lines=2, run_words=50):
+def brute_force(docs, least_run=1):
     seen = set()
+
+    def repeats(numbered):
+        return numbered[1] in seen or bool(seen.add(numbered[1]))
+
     for id_, text in in_order(docs):
         lines, removed = text.split("\n") if text is not None else [], set()
         filled = [(n, bare) for n, line in enumerate(lines) if (bare := line.strip(" \t\r"))]
-        runs = [filled[start : start + run_lines] for start in range(len(filled) - run_lines + 1)]
-        if run_lines > 1:
-            runs += [[line] for line in filled if line[1].count(" ") + 1 >= run_words]
-        for run in runs:
-            if (content := tuple(line for _, line in run)) in seen:
+        for is_repeat, run in groupby(filled, repeats):
+            if is_repeat and len(run := list(run)) >= least_run:
                 removed.update(range(run[0][0], run[-1][0] + 1))
-            seen.add(content)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         yield id_, text and left, len(lines), sorted(removed)
 
 
-@pytest.mark.parametrize("run_lines", [1, 2, 4])
-def test_every_later_run_goes(spark, run_lines):
-    draw = random.Random(run_lines)
-    lines = [*"abcdefg", " a\r", "", " ", "five words in this line"]
-    docs = [(id_, "\n".join(draw.choices(lines, k=draw.randrange(14)))) for id_ in range(150)]
-    result = dedup_lines(documents(spark, docs), run_lines, run_words=5)
-    assert rows_of(result) == list(brute_force(docs, run_lines, 5))
+@pytest.mark.parametrize(("least_run", "window"), [(1, 4), (2, 1), (4, 3)])
+def test_every_later_run_goes(spark, least_run, window):
+    draw = random.Random(least_run)
+    lines = [*"abcdefg", " a\r", "", " "] * 30 + [f"line {number}" for number in range(900)]
+    texts = [draw.choices(lines, k=draw.randrange(14)) for _ in range(150)]
+    texts += [[draw.choice(lines), *draw.choice(texts)[1:], "end", *text] for text in texts[:40]]
+    docs = [(id_, "\n".join(text)) for id_, text in enumerate(texts)]
+    result = dedup_lines(documents(spark, docs), least_run, window)
+    assert rows_of(result) == list(brute_force(docs, least_run))
+
+
+def test_a_few_fingerprints_are_extended_to_the_whole_run(spark):
+    run = random.Random(1).sample(range(100, 999), 40)
+    rows = [(1, [1000, *run, 1001], []), (2, [1002, 1003, *run, 1004], [])]
+    lines = spark.createDataFrame(rows, "row_key long, hashes array<long>, repeats array<int>")
+    assert lines.select(F.inline(line_dedup._fingerprints(8))).count() < len(run)
+    found = rows_of(line_dedup._with_repeats(lines, 8), "row_key", "repeats")
+    assert found == [(1, []), (2, list(range(2, 42)))]
 
 
 def test_odd_rows_and_a_text_of_very_many_lines(spark):
@@ -45,12 +57,13 @@ def test_odd_rows_and_a_text_of_very_many_lines(spark):
 
 
 def test_the_filter_drops_only_emptied_rows_and_keeps_the_columns(spark):
-    long_line = prose(1, 51)
-    texts = [f"a\nb\n{long_line}", "a\n\nb\n", f"own\n{long_line}\nb", "", None]
+    long_line, unspaced = prose(1, 51), "日本語のテキスト" * 200
+    first = f"a\nb\n{long_line}\n{unspaced}"
+    texts = [first, "a\n\nb\n", f"{unspaced}\nown\n{long_line}\nmore\nb", "", None]
     docs = documents(spark, enumerate(texts)).withColumn("n_chars", F.lit(-1).cast("long"))
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    expected = [(0, texts[0], -1), (2, "own\nb", 5), (3, "", -1), (4, None, -1)]
+    expected = [(0, texts[0], -1), (2, "own\nmore", 8), (3, "", -1), (4, None, -1)]
     assert rows_of(kept, "doc_id", "text", "n_chars") == expected
 
 
