@@ -1,14 +1,17 @@
 """Approximate nearest neighbours along several shifted Hilbert curves.
 
 Every vector gets a key on each curve, and a range partition turns keys into exact positions. A
-query reads the positions within `reach` of its own on every curve. Those windows are merged and
-reranked by true distance. Windows are counted in rows, so a dense region makes no task heavier.
+query reads the positions within `reach` of its own on every curve. Those windows are merged before
+any vector is read, so no pair is measured twice, and are then reranked by true distance. Windows
+are counted in rows, so a dense region makes no task heavier.
 
 How far neighbours lie apart on a curve depends on the data's intrinsic dimension. So `reach` is
 measured: it is the least that finds `recall` of the true neighbours of a sample of the queries.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,11 @@ from pyspark.sql import functions as F
 
 from jobledger.llm.corpus import map_batches, runs
 from jobledger.llm.hilbert import Curve
-from jobledger.llm.words import bounds_of
+from jobledger.llm.words import bounds_of, ranges
+from jobledger.operators.unions import stack
 from jobledger.scratch import materialize
 
-CURVES = 8
+CURVES = 64
 RECALL = 0.97
 
 # The samples that place the curves' grids, and that measure the reach against all rows.
@@ -28,7 +32,7 @@ FIT_VECTORS = 10_000
 TRIAL_QUERIES = 200
 
 # A task compares at most this many indexed rows with this many queries at a time.
-BLOCK_ROWS = 4096
+HOME_ROWS = 8192
 QUERY_ROWS = 256
 
 _FOUND = "asker long, point long, score double"
@@ -50,11 +54,12 @@ def nearest_neighbours(
     score is the Euclidean distance in double precision, and ties go to the smaller id. With `k` or
     fewer candidates a query gets them all.
 
-    A row takes no part if its id or vector is null, or if the vector is empty, zero, not of the
-    most common length, or has a null or non-finite component. Of rows that share an id the least
-    vector counts. Without queries the result is empty.
+    A row takes no part if its id or vector is null, or if the vector is empty, zero, or has a null
+    or non-finite component. Distances exist only between vectors of one length, so each length is
+    searched on its own. Of rows that share an id the least vector counts. Without queries the
+    result is empty.
     """
-    vectors = materialize(_usable(embeddings, is_query), "vectors")
+    vectors, length = materialize(_usable(embeddings, is_query), "vectors"), F.array_size("vector")
     # Equal vectors are one point. Only its first ids can be among anyone's nearest.
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     points = (
@@ -68,14 +73,14 @@ def nearest_neighbours(
     queries = materialize(queries.selectExpr("vec_id AS query_id", "point AS asker"), "queries")
     askers = points.join(queries, F.col("point") == F.col("asker"), "left_semi").drop("ids")
 
-    trial = _sample(askers, trial_queries)
-    if len(trial):
-        sample = _matrix(_sample(points, fit_vectors)["vector"])
-        positions, size = _positions(points, [Curve.fit(sample, seed) for seed in range(curves)])
-        reach = max(k + 1, _measured_reach(points, positions, trial, k + 1, recall))
-        found = _search(points, askers, positions, size, reach, k + 1)
-    else:
-        found = embeddings.sparkSession.createDataFrame([], _FOUND)
+    found = embeddings.sparkSession.createDataFrame([], _FOUND)
+    for (asked,) in vectors.where("is_query").select(length).distinct().toLocalIterator():
+        own, asking = points.where(length == asked), askers.where(length == asked)
+        sample, trial = _matrix(_sample(own, fit_vectors)["vector"]), _sample(asking, trial_queries)
+        positions, size = _positions(own, [Curve.fit(sample, seed) for seed in range(curves)])
+        reach = max(k + 1, _measured_reach(own, positions, trial, k + 1, recall))
+        candidates = _merged_windows(asking, positions, size, reach)
+        found = found.union(_rerank(own, asking, positions, candidates, k + 1))
 
     named = found.join(points, "point").select("asker", "score", F.explode("ids").alias("vec_id"))
     by_nearness = Window.partitionBy("query_id").orderBy("score", "vec_id")
@@ -97,12 +102,8 @@ def _usable(embeddings: DataFrame, is_query: Column) -> DataFrame:
         & F.forall("vector", lambda value: F.abs(value) < float("inf"))
         & F.exists("vector", lambda value: value != 0)
     )
-    lengths = rows.groupBy(F.array_size("vector").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    return (
-        rows.where(F.array_size("vector") == (usual["length"] if usual else 0))
-        .groupBy("vec_id")
-        .agg(F.min("vector").alias("vector"), F.bool_or("is_query").alias("is_query"))
+    return rows.groupBy("vec_id").agg(
+        F.min("vector").alias("vector"), F.bool_or("is_query").alias("is_query")
     )
 
 
@@ -165,35 +166,83 @@ def _measured_reach(
     return int(np.quantile(gaps.to_numpy(), recall, method="higher")) if len(gaps) else 0
 
 
-def _search(
-    points: DataFrame, askers: DataFrame, positions: DataFrame, size: int, reach: int, k: int
-) -> DataFrame:
-    """The `k` nearest points of each asker within the blocks that its windows touch."""
-    rows = min(max(reach // 2, 64), BLOCK_ROWS)
+def _merged_windows(askers: DataFrame, positions: DataFrame, size: int, reach: int) -> DataFrame:
+    """Per `point` that asks and `home`, the distinct `seats` within reach of it on any curve.
+
+    A point's seat is its position on the first curve, and a home holds `HOME_ROWS` seats in a row.
+    """
+    rows = min(max(8 * reach, 256), HOME_ROWS)
 
     def block_of(position: Column) -> Column:
         on_curve = F.least(F.greatest(position, F.lit(0)), F.lit(size - 1))
         return F.col("curve") * (size // rows + 1) + F.floor(on_curve / rows)
 
+    def gather(held: pa.Table, asking: pa.RecordBatch) -> list:
+        order = np.argsort(places := held["position"].to_numpy())
+        offsets = asking["position"].to_numpy() - places.min()
+        starts, stops = (np.clip(offsets + step, 0, len(held)) for step in (-reach, reach + 1))
+        seats = held["number"].to_numpy()[order][ranges(starts, stops - starts)]
+        owners = np.repeat(np.arange(len(asking)), stops - starts)
+        seats = seats[np.lexsort((seats, owners))]
+        homes = seats // HOME_ROWS
+        edges = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(homes, prepend=-1))
+        lists = pa.LargeListArray.from_arrays(np.append(edges, len(seats)), seats % HOME_ROWS)
+        return [asking["number"].take(owners[edges]), homes[edges], lists]
+
     at = F.col("position")
-    window = F.explode(F.sequence(block_of(at - reach), block_of(at + reach)))
-    indexed = points.join(positions, "point").withColumns({"block": block_of(at), "asks": F.lit(0)})
-    asking = askers.join(positions, "point").withColumns({"block": window, "asks": F.lit(1)})
-    columns = ["point", "vector", "block", (2 * F.col("block") + F.col("asks")).alias("turn")]
-    blocks = indexed.select(*columns).union(asking.select(*columns))
+    window = F.explode(F.sequence(block_of(at - reach), block_of(at + reach))).alias("block")
+    seated = positions.join(_seats(positions), "point")
+    indexed = seated.select(block_of(at).alias("block"), at, F.col("seat").alias("number"))
+    asking = positions.join(askers, "point", "left_semi")
+    asking = asking.select(window, at, F.col("point").alias("number"))
+    windows = _meet(indexed, asking, gather, "point long, home long, seats array<short>")
+    merged = F.array_distinct(F.flatten(F.collect_list("seats")))
+    return windows.groupBy("point", "home").agg(merged.alias("seats"))
+
+
+def _rerank(
+    points: DataFrame, askers: DataFrame, positions: DataFrame, candidates: DataFrame, k: int
+) -> DataFrame:
+    """Each asker's `k` nearest candidates. A vector goes to its home only, and is measured once."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        """A block's own rows come first and are held. Its queries then stream past them."""
-        held, held_turn = [], None
-        for turn, batch in runs(batches, "turn"):
-            part = batch["point"].to_numpy(), _matrix(batch["vector"])
-            if turn % 2:
-                yield from _nearest(*part, *map(np.concatenate, zip(*held, strict=True)), k)
-            else:
-                held, held_turn = [*held, part] if turn == held_turn else [part], turn
+    def measure(held: pa.Table, asking: pa.RecordBatch) -> list:
+        order = np.argsort(held["seat"].to_numpy())
+        ids, vectors = held["point"].to_numpy()[order], _matrix(held["vector"])[order]
+        best, scores = [], []
+        for query, seats in zip(_matrix(asking["vector"]), asking["seats"], strict=True):
+            close = seats.values.to_numpy()
+            distances = np.sqrt(np.square(vectors[close] - query).sum(axis=1))
+            nearest = np.lexsort((ids[close], distances))[:k]
+            best.append(ids[close[nearest]])
+            scores.append(distances[nearest])
+        each = np.repeat(asking["point"].to_numpy(), list(map(len, best)))
+        return [each, np.concatenate(best), np.concatenate(scores)]
+
+    housed = points.drop("ids").join(_seats(positions), "point")
+    housed = housed.withColumn("block", F.floor(F.col("seat") / HOME_ROWS))
+    visiting = candidates.join(askers, "point").withColumnRenamed("home", "block")
+    return _best(_meet(housed, visiting, measure, _FOUND), k)
+
+
+def _seats(positions: DataFrame) -> DataFrame:
+    return positions.where("curve = 0").selectExpr("point", "position AS seat")
+
+
+def _meet(held: DataFrame, asking: DataFrame, work: Callable, fields: str) -> DataFrame:
+    """Per `block`, `work` on its held rows, which are bounded, and a few asking rows at a time."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for turn, parts in groupby(runs(batches, "turn"), itemgetter(0)):
+            if turn % 2 == 0:
+                own = pa.Table.from_batches(part for _, part in parts)
+                continue
+            for _, part in parts:
+                starts = range(0, len(part), QUERY_ROWS)
+                yield from (work(own, part[start : start + QUERY_ROWS]) for start in starts)
 
-    in_turn = blocks.repartition("block").sortWithinPartitions("turn")
-    return _best(map_batches(in_turn, compare, _FOUND).distinct(), k)
+    turn = 2 * F.col("block")
+    both = stack([held.withColumn("turn", turn), asking.withColumn("turn", turn + 1)])
+    return map_batches(both.repartition("block").sortWithinPartitions("turn"), meet, fields)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -42,6 +42,16 @@ def recall(found, expected):
     return len(hits) / len(truth)
 
 
+def with_comparisons(spark, rows, every):
+    """The result, and the mean number of distances per query, of which none may be taken twice."""
+    with mock.patch.object(neighbours, "_rerank", wraps=neighbours._rerank) as rerank:
+        found = nearest_neighbours(embeddings(spark, rows), F.col("vec_id") % every == 0)
+    candidates = rows_of(rerank.call_args.args[3])
+    pairs = [(point, home, seat) for point, home, seats in candidates for seat in seats]
+    assert len(pairs) == len(set(pairs))
+    return rows_of(found), len(pairs) * every / len(rows)
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(1, 4), (2, 4), (3, 3), (5, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     cells = np.array(list(product(range(1 << bits), repeat=axes))).T
@@ -53,12 +63,15 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
 def test_windows_stay_narrow_on_data_of_low_intrinsic_dimension(spark):
     draw = np.random.default_rng(1)
     rows = list(enumerate((draw.normal(size=(20_000, 4)) @ draw.normal(size=(4, 32))).tolist()))
-    spy = mock.Mock(wraps=neighbours._search)
-    with mock.patch.object(neighbours, "_search", spy):
-        found = nearest_neighbours(embeddings(spark, rows), F.expr("vec_id % 20 = 0"))
+    found, compared = with_comparisons(spark, rows, 20)
     # Four fifths of these queries played no part in measuring the reach.
-    assert recall(rows_of(found), brute_force(rows, 20)) >= 0.95
-    assert spy.call_args.args[4] < len(rows) / 50
+    assert recall(found, brute_force(rows, 20)) >= 0.95 and compared < len(rows) / 50
+
+
+def test_even_uniform_vectors_take_fewer_comparisons_than_a_full_scan(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(4000, 32)).tolist()))
+    found, compared = with_comparisons(spark, rows, 10)
+    assert recall(found, brute_force(rows, 10)) >= 0.9 and compared < len(rows) / 2
 
 
 def test_a_third_of_the_rows_are_one_vector(spark):
@@ -68,13 +81,14 @@ def test_a_third_of_the_rows_are_one_vector(spark):
     assert sorted(found) == list(brute_force(rows, 300))
 
 
-def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
+def test_unusable_rows_take_no_part_and_each_length_is_searched_with_ties_by_id(spark):
     usable = [(0, [1, 0]), (1, [1, 1]), (2, [1, -1]), (3, [1, 0]), (10, [4, 4])]
-    unusable = [None, [], [0, -0.0], [1, None], [math.nan, 1], [math.inf, 1], [1, 0, 0]]
+    unusable = [None, [], [0, -0.0], [1, None], [math.nan, 1], [math.inf, 1]]
+    longer = [(100, [1, 0, 0]), (101, [1, 0, 2])]
     rows = [*usable, *zip(range(20, 90, 10), unusable), (None, [1, 0]), usable[1], (2, [9, 9])]
-    found = nearest_neighbours(embeddings(spark, rows), F.expr("vec_id % 10 = 0"))
+    found = nearest_neighbours(embeddings(spark, rows + longer), F.expr("vec_id % 10 = 0"))
     assert found.dtypes[1] == ("rank", "int")
-    assert rows_of(found) == list(brute_force(usable, 10))
+    assert rows_of(found) == [*brute_force(usable, 10), (100, 1, 101, 2.0)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
