@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.llm.corpus import packed, texts_of, whole_text, with_fields
+from jobledger.llm.corpus import (
+    common_prefix,
+    packed,
+    texts_of,
+    whole_text,
+    with_fields,
+    with_findings,
+    written,
+)
 from jobledger.llm.words import ALPHANUMERIC, Words, gram_hashes
 from jobledger.scratch import materialize
 
@@ -26,6 +34,9 @@ CONTAMINATED_PERCENT = 5
 # The filter has four 64-bit cells per fingerprint, and at most this many (32 MB).
 MAX_FILTER_CELLS = 1 << 22
 
+# A hit is compared with up to this many passages by its fingerprint alone. It changes no result.
+CROWDED_FINGERPRINT = 8
+
 # What stands for the words beyond either end of a text. The two never match.
 _DOCUMENT_EDGE, _ITEM_EDGE = 0, 1
 
@@ -54,7 +65,36 @@ def find_contamination(
 
     A null or empty text has no words and is clean, as is everything when the benchmark is empty.
     """
-    items = materialize(_item_fingerprints(benchmark, window), "item-fingerprints")
+    report, items = _find_passages(docs, benchmark, window, percent)
+    report = written(report.withColumn("found", F.xxhash64("passages")), "contamination")
+    # Documents that hold the same passages, such as a common prompt, get their items only once.
+    distinct = report.where("n_hit > 0").select("found", F.explode("passages").alias("passage"))
+    named = written(distinct.distinct(), "passage-sets").join(items, "passage").groupBy("found")
+    named = written(named.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "item-ids")
+    hit = report.where("n_hit > 0").join(named, "found")
+    return hit.unionByName(report.where("n_hit = 0").withColumn("item_ids", F.array())).select(
+        "doc_id", "row_key", "n_words", "n_hit", "spans", "item_ids", "contaminated"
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    percent: int = CONTAMINATED_PERCENT,
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `find_contamination` calls clean."""
+    report, _ = _find_passages(docs, benchmark, window, percent)
+    tainted = report.where("contaminated").select("row_key", "contaminated").distinct()
+    judged = with_findings(packed(docs), written(tainted, "tainted"))
+    return judged.where(F.isnull("contaminated")).select("row.*")
+
+
+def _find_passages(
+    docs: DataFrame, benchmark: DataFrame, window: int, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """The report with the `passages` of each row for its items, and each `passage`'s items."""
+    items = _passages(materialize(_item_fingerprints(benchmark, window), "item-fingerprints"))
     tiers = dict(items.groupBy("span").count().collect())
     cells = docs.sparkSession.sparkContext.broadcast(_filter_cells(items, sum(tiers.values())))
 
@@ -66,40 +106,74 @@ def find_contamination(
     scanned = with_fields(texts_of(docs), scan, _MARKS).drop("text")
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "marks")
 
-    hits = scanned.select("row", F.inline("marks")).join(items, "fingerprint")
-    start = F.col("position") - _common_prefix("before", "item_before")
-    end = F.col("position") + _common_prefix("onward", "item_onward")
-    repeats = hits.select("row", "item_id", "needed", start.alias("start"), end.alias("end"))
+    start = F.col("position") - common_prefix("before", "item_before")
+    end = F.col("position") + common_prefix("onward", "item_onward")
     found = (
-        repeats.where(F.col("end") - F.col("start") >= F.col("needed"))
+        hits(scanned.select("row", F.inline("marks")), items)
+        .select("row", "passage", "needed", start.alias("start"), end.alias("end"))
+        .where(F.col("end") - F.col("start") >= F.col("needed"))
         .groupBy("row")
         .agg(
             F.collect_set(F.struct("start", "end")).alias("ranges"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_set("passage")).alias("passages"),
         )
         .withColumn("hit", _covered(F.col("ranges")))
     )
     n_hit = F.coalesce(F.array_size("hit"), F.lit(0)).cast("long")
-    return (
-        scanned.drop("marks")
-        .join(found, "row", "left")
-        .select(
-            "doc_id",
-            "row_key",
-            "n_words",
-            n_hit.alias("n_hit"),
-            F.coalesce(_as_spans(F.col("hit")), F.array()).alias("spans"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
-        )
+    report = scanned.join(found, "row", "left").select(
+        "doc_id",
+        "row_key",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.coalesce(_as_spans(F.col("hit")), F.array()).alias("spans"),
+        "passages",
+        ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
     )
+    return report, items
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `find_contamination` calls clean."""
-    report = find_contamination(docs, benchmark, **settings)
-    tainted = materialize(report.where("contaminated").select("row_key").distinct(), "tainted")
-    return packed(docs).join(tainted, "row_key", "left_anti").select("row.*")
+def hits(marks: DataFrame, items: DataFrame) -> DataFrame:
+    """Each mark of a document beside the passages that it may begin to match, a bounded number."""
+    passages = items.drop("item_id", "span").distinct()
+    cuts = passages.groupBy("fingerprint").agg(F.collect_set("cut").alias("cuts"))
+    probes = marks.join(written(cuts, "cuts"), "fingerprint").withColumn("cut", F.explode("cuts"))
+    keyed = probes.select("row", "position", "before", "onward", _key("before", "onward"))
+    return keyed.join(written(passages.drop("fingerprint", "cut"), "passages"), "key")
+
+
+def _passages(items: DataFrame) -> DataFrame:
+    """Name the words around each fingerprint as a `passage`, which equal items share.
+
+    Where items go on in many ways from one fingerprint, as after a common prompt, each is `cut`
+    into single windows. These are joined by all their words, so a hit meets one per cut at most.
+    """
+    context = F.xxhash64("needed", "item_before", "item_onward")
+    ways = items.groupBy("fingerprint").agg(F.count_distinct(context).alias("ways"))
+    needed, is_crowded = F.col("needed").cast("int"), F.col("ways") > CROWDED_FINGERPRINT
+
+    def cut(back: Column, onward: Column) -> Column:
+        return F.struct(back.alias("back"), onward.alias("onward"))
+
+    windows = F.transform(F.sequence(F.lit(0), needed - 1), lambda back: cut(back, needed - back))
+    cuts = F.when(is_crowded, windows).otherwise(F.array(cut(F.lit(0), F.lit(0))))
+    sides = {
+        name: F.when(is_crowded, F.slice(name, 1, F.col(size))).otherwise(F.col(name))
+        for name, size in [("item_before", "cut.back"), ("item_onward", "cut.onward")]
+    }
+    leaves_item = F.array_contains(F.concat("item_before", "item_onward"), _ITEM_EDGE)
+    passages = (
+        items.join(materialize(ways, "fingerprint-ways"), "fingerprint")
+        .withColumn("cut", F.explode(cuts))
+        .withColumns(sides)
+        .where(~is_crowded | ~leaves_item)
+        .select(*items.columns, "cut", _key("item_before", "item_onward"), context.alias("passage"))
+    )
+    return materialize(passages, "item-passages")
+
+
+def _key(before: str, onward: str) -> Column:
+    within_cut = F.slice(before, 1, F.col("cut.back")), F.slice(onward, 1, F.col("cut.onward"))
+    return F.xxhash64("fingerprint", "cut", *within_cut).alias("key")
 
 
 def winnow(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,11 +268,6 @@ def _passing(places: np.ndarray, hashes: np.ndarray, cells: np.ndarray) -> tuple
     return places[passes], hashes[passes]
 
 
-def _common_prefix(left: str, right: str) -> Column:
-    same = F.zip_with(left, right, lambda one, other: one == other)
-    return F.array_position(F.array_append(same, False), False) - 1
-
-
 def _covered(ranges: Column) -> Column:
     numbers = F.transform(ranges, lambda part: F.sequence(part["start"], part["end"] - 1))
     return F.sort_array(F.array_distinct(F.flatten(numbers)))

@@ -54,6 +54,18 @@ def test_every_shared_window_is_found_even_with_a_full_filter(spark, filter_cell
     assert rows_of(report, *COLUMNS) == in_order(brute_force(docs, items))
 
 
+def test_a_shared_prompt_makes_hits_grow_with_documents_and_not_with_items(spark):
+    prompt = " ".join(f"p{number}" for number in range(15))
+    items = [(n, f"{prose(n, n % 3)} {prompt} question {n} {prose(n, 9)}") for n in range(300)]
+    items += [(400 + n, f"p1 p2 p3 p4 p5 p6 p7 p8 {n}") for n in range(20)]
+    docs = [(n, f"{prose(-n, 20)} {prompt} {prose(1000 + n, 20)}") for n in range(50)]
+    docs += [(60, items[7][1]), (61, items[8][1].partition("p9")[2]), (62, f"x {items[-1][1]} y")]
+    with mock.patch.object(decontamination, "hits", wraps=decontamination.hits) as joined:
+        report = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert rows_of(report, *COLUMNS) == in_order(brute_force(docs, items))
+    assert decontamination.hits(*joined.call_args.args).count() < 20 * len(docs)
+
+
 def test_spans_threshold_and_dropping(spark):
     item = " ".join(f"w{number}" for number in range(13))
     docs = [(1, "x " * 247 + item), (2, "x " * 248 + item), (None, f"{item} y {item} {item}")]
