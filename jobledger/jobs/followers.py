@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobledger.functions.pay import whole
 from jobledger.operators.changesets import ADDED, CHANGE_KIND, DISPLACED, REMOVED
@@ -27,8 +28,8 @@ _VERSION = ["dbt_scd_id"]
 def follow_open_versions(warehouse: Warehouse, name: str) -> Table:
     """Keep the named table equal to the history's open versions."""
     history = warehouse.history()
-    columns = [*postings.current(history.read([])).columns, *_VERSION]
-    current = warehouse.table(name, history.read([]).select(*columns).schema, _VERSION)
+    schema = StructType([history.schema[column] for column in postings.CURRENT_COLUMNS + _VERSION])
+    current = warehouse.table(name, schema, _VERSION)
     work = change_backlog(current, history)
     marks = work.marks | shown(private=_VERSION)
     if work.afresh and (parts := open_parts(history)) is not None:
@@ -86,7 +87,7 @@ def follow_totals(
         return exact.withColumns({column: whole(F.col(column)) for column in amounts})
 
     key = [aggregates.key]
-    mart = warehouse.table(name, figures(ledger.read([])).schema, key)
+    mart = warehouse.table(name, aggregates.figures_schema(source.schema), key)
     work, changes = backlog(mart, ledger), []
     if work.is_due:
         narrow = None if work.afresh else narrower(ledger.read(), ledger.read(work.waiting), key)

@@ -218,7 +218,7 @@ def pending_pages(pages: DataFrame, loaded: Sequence[str]) -> DataFrame:
     if not loaded:
         return pages
     stamps = [(datetime.fromisoformat(run),) for run in loaded]
-    done = F.broadcast(local_rows(pages.sparkSession, stamps, "loaded_at timestamp_ntz"))
+    done = local_rows(pages.sparkSession, stamps, "loaded_at timestamp_ntz")
     file = F.col("_metadata.file_path")
     waiting = pages.select("loaded_at", file.alias("file")).join(done, "loaded_at", "left_anti")
     first, last = waiting.agg(F.min("file"), F.max("file")).first()

@@ -48,11 +48,11 @@ def new_winners(latest: Table, captures: DataFrame) -> DataFrame:
     """
     narrow = narrower(latest.read(), captures, _ID)
     stored = latest.read(narrow=narrow).withColumn("created", F.col("created_text"))
-    rivals = stored.select(
-        *_ID, F.struct(*_TAKEN_BACK).alias(DISPLACED), ranked_capture().alias("standing")
-    )
+    may_lose = not _are_newer(captures, latest)
+    standing = [ranked_capture().alias("standing")] if may_lose else []
+    rivals = stored.select(*_ID, F.struct(*_TAKEN_BACK).alias(DISPLACED), *standing)
     paired = join_on(latest_captures(captures), rivals, _ID, "left", nulls_match=True)
-    if not _are_newer(captures, latest):
+    if may_lose:
         paired = paired.where(F.isnull("standing") | (ranked_capture() < F.col("standing")))
     return _as_changes(paired.drop("standing"))
 

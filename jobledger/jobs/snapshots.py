@@ -9,14 +9,14 @@ import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.changes import differs
 from jobledger.functions.times import as_utc, moment, parse_time
 from jobledger.operators.joins import lookup_join, narrower
 from jobledger.plans import history as chains
-from jobledger.plans.postings import deduplicate, identified, is_open, stamped
+from jobledger.plans.postings import deduplicate, identified, stamped
 from jobledger.plans.versions import DROPPED, chain_repairs
 from jobledger.scratch import materialize
 from jobledger.storage import Part, Table, Warehouse

@@ -13,6 +13,7 @@ All sums are partial before they are shuffled, so a group may hold any share of
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,116 +23,114 @@ from jobledger.operators.joins import join_on, narrowed
 
 SIGN = "sign"
 
-# Amounts below this are added up, and 10^16 of them fit the total. Larger ones, infinities and NaN
+# Amounts below 10^12 are added up, and 10^16 of them fit the total. Larger ones, infinities and NaN
 # are counted value by value instead.
-_ORDINARY = 1e12
+_IS_ORDINARY = "abs({x}) < 1e12"
 _TOTAL = "decimal(38, 10)"
 
-_PLACE = ("measure", "label", "value")
 
+@dataclass(frozen=True)
+class _Kind:
+    """A kind of figure as SQL: what an input `{x}` enters, and what its `{own}` entries give."""
 
-@dataclass(frozen=True, eq=False)
-class Measure:
-    """What a row enters if `applies` holds, and the `figure` that a group's entries add up to."""
+    figure: str = "coalesce(sum(weight) {own}, 0)"
+    result_type: str = "long"
+    label: str = "NULL"
+    value: str = "NULL"
+    total: str = "NULL"
+
+    def entry(self, name: str) -> str:
+        fields = (
+            f"'{name}' AS measure, string({self.label}) AS label, double({self.value}) AS value, "
+            f"bigint({SIGN}) AS weight, CAST({SIGN} * double({self.total}) AS {_TOTAL}) AS total"
+        )
+        return f"if({name} IS NULL, NULL, struct({fields.format(x=name)}))"
 
-    figure: Column
-    applies: Column
-    label: Column | None = None
-    value: Column | None = None
-    total: Column | None = None
+
+_COUNT = _Kind()
+_DISTINCT = _Kind(label="{x}")
+_LEAST = _Kind("min(value) {own}", "double", value="{x}")
+_GREATEST = _Kind("max(value) {own}", "double", value="{x}")
+_MEAN = _Kind(
+    "sum(coalesce(double(total), value * weight)) {own} / sum(weight) {own}",
+    "double",
+    value=f"if({_IS_ORDINARY}, NULL, {{x}})",
+    total=f"if({_IS_ORDINARY}, {{x}}, NULL)",
+)
 
 
 class Aggregates:
-    """Named figures per `key` over the rows that meet `where`. Each method adds one figure."""
+    """Figures per `key` over the rows that meet `where`. Each method adds one, by a plain name."""
 
     def __init__(self, key: str, where: Column):
-        self.key, self._where, self._measures = key, where, {}
+        self.key, self._where = key, where
+        self._kinds: dict[str, _Kind] = {}
+        self._inputs: dict[str, Column] = {}
 
-    def count(self, name: str) -> "Aggregates":
+    def count(self, name: str) -> Self:
         """The number of rows."""
-        return self._with(name, Measure(_weight_of(name), F.lit(True)))
+        return self._with(name, _COUNT, F.lit(1))
 
-    def distinct(self, name: str, label: Column) -> "Aggregates":
+    def distinct(self, name: str, label: Column) -> Self:
         """The number of different texts, null left out."""
-        return self._with(name, Measure(_weight_of(name), label.isNotNull(), label=label))
+        return self._with(name, _DISTINCT, label)
 
-    def mean(self, name: str, amount: Column) -> "Aggregates":
+    def mean(self, name: str, amount: Column) -> Self:
         """The mean of the amounts that are not null, each taken to ten decimal places."""
-        is_ordinary = F.abs(amount) < _ORDINARY
-        term = F.coalesce(F.col("total").cast("double"), F.col("value") * F.col("weight"))
-        figure = F.sum(_of(name, term)) / F.sum(_of(name, F.col("weight")))
-        parts = {"value": F.when(~is_ordinary, amount), "total": F.when(is_ordinary, amount)}
-        return self._with(name, Measure(figure, amount.isNotNull(), **parts))
+        return self._with(name, _MEAN, amount)
 
-    def least(self, name: str, amount: Column) -> "Aggregates":
+    def least(self, name: str, amount: Column) -> Self:
         """The least amount. Each different one takes an entry, so round them first if you can."""
-        figure = F.min(_of(name, F.col("value")))
-        return self._with(name, Measure(figure, amount.isNotNull(), value=amount))
+        return self._with(name, _LEAST, amount)
 
-    def greatest(self, name: str, amount: Column) -> "Aggregates":
+    def greatest(self, name: str, amount: Column) -> Self:
         """The greatest amount, kept like the least."""
-        figure = F.max(_of(name, F.col("value")))
-        return self._with(name, Measure(figure, amount.isNotNull(), value=amount))
+        return self._with(name, _GREATEST, amount)
 
     def ledger_schema(self, rows: StructType) -> StructType:
-        """The columns of the ledger for rows of the given schema."""
+        """The columns of `entries` for rows of the given schema."""
         entry = f"measure string, label string, value double, weight long, total {_TOTAL}"
         return StructType([rows[self.key], *StructType.fromDDL(entry)])
 
+    def figures_schema(self, rows: StructType) -> StructType:
+        """The columns of `figures` for rows of the given schema."""
+        figures = ", ".join(f"{name} {kind.result_type}" for name, kind in self._kinds.items())
+        return StructType([rows[self.key], *StructType.fromDDL(figures)])
+
     def entries(self, rows: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
         """What signed rows add to a `ledger`, or to an empty one. Rows that cancel add nothing."""
-        entered = F.array(*[_entry(*named) for named in self._measures.items()])
-        each = rows.where(self._where).select(self.key, F.inline(entered))
-        net = self._summed(each.where(F.col("measure").isNotNull()))
-
-        counted, before = [self.key, "measure", "label"], F.lit(0)
+        entered = ", ".join(kind.entry(name) for name, kind in self._kinds.items())
+        inputs = rows.where(self._where).withColumns(self._inputs)
+        each = inputs.selectExpr(self.key, f"inline(array({entered}))")
+        net, before = self._summed(each), "0"
         if ledger is not None:
-            earlier = narrowed(_labelled(ledger), _labelled(each), counted).groupBy(*counted)
-            earlier = earlier.agg(F.sum("weight").alias("before"))
+            counted, labelled = [self.key, "measure", "label"], "label IS NOT NULL"
+            earlier = narrowed(ledger.where(labelled), each.where(labelled), counted)
+            earlier = earlier.groupBy(*counted).agg(F.expr("sum(weight) AS earlier"))
             net = join_on(net, earlier, counted, "left", nulls_match=True)
-            before = F.coalesce("before", before)
-        crossing = (F.sign(before + F.col("weight")) - F.sign(before)).cast("long").alias("weight")
-        distinct = F.when(F.isnotnull("label"), F.struct(F.lit(None).alias("label"), crossing))
-        both = F.inline(F.array(F.struct("label", "weight"), distinct))
-        return self._summed(net.select(self.key, "measure", "value", "total", both))
+            before = "coalesce(earlier, 0)"
+
+        crossing = f"bigint(signum({before} + weight) - signum({before})) AS weight"
+        distinct = f"if(label IS NULL, NULL, struct(NULL AS label, {crossing}))"
+        both = f"inline(array(struct(label, weight), {distinct}))"
+        return self._summed(net.selectExpr(self.key, "measure", "value", "total", both))
 
     def figures(self, ledger: DataFrame) -> DataFrame:
         """The key and the figures of every group of the ledger that still has rows."""
-        standing = self._summed(ledger.where(F.isnull("label"))).groupBy(self.key)
-        return standing.agg(*[own.figure.alias(name) for name, own in self._measures.items()])
-
-    def _with(self, name: str, measure: Measure) -> "Aggregates":
-        self._measures[name] = measure
+        figures = [
+            F.expr(kind.figure.format(own=f"FILTER (WHERE measure = '{name}')")).alias(name)
+            for name, kind in self._kinds.items()
+        ]
+        return self._summed(ledger.where("label IS NULL")).groupBy(self.key).agg(*figures)
+
+    def _with(self, name: str, kind: _Kind, value: Column) -> Self:
+        self._kinds[name], self._inputs[name] = kind, value
         return self
 
     def _summed(self, entries: DataFrame) -> DataFrame:
         return (
-            entries.where(F.isnotnull("weight"))
-            .groupBy(self.key, *_PLACE)
-            .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-            .where((F.col("weight") != 0) | (F.col("total") != 0))
+            entries.where("weight IS NOT NULL")
+            .groupBy(self.key, "measure", "label", "value")
+            .agg(F.expr("sum(weight) AS weight"), F.expr("sum(total) AS total"))
+            .where("weight != 0 OR total != 0")
         )
-
-
-def _entry(name: str, measure: Measure) -> Column:
-    sign = F.col(SIGN).cast("long")
-    entry = F.struct(
-        F.lit(name).alias("measure"),
-        F.lit(measure.label).cast("string").alias("label"),
-        F.lit(measure.value).cast("double").alias("value"),
-        sign.alias("weight"),
-        (sign * F.lit(measure.total).cast("double")).cast(_TOTAL).alias("total"),
-    )
-    return F.when(measure.applies, entry)
-
-
-def _labelled(entries: DataFrame) -> DataFrame:
-    return entries.where(F.isnotnull("label"))
-
-
-def _of(name: str, value: Column) -> Column:
-    return F.when(F.col("measure") == name, value)
-
-
-def _weight_of(name: str) -> Column:
-    return F.coalesce(F.sum(_of(name, F.col("weight"))), F.lit(0))

@@ -24,7 +24,6 @@ START = "dbt_valid_from"
 END = "dbt_valid_to"
 
 _ID = ["posting_id"]
-_SIDES = ("old", "new")
 
 
 def version_id() -> Column:
@@ -91,12 +90,12 @@ def advance(history: DataFrame, chain: DataFrame) -> DataFrame:
 
 
 def _as_side(versions: DataFrame, name: str) -> DataFrame:
-    return versions.select(*_ID, F.struct(*VERSION_COLUMNS).alias(name))
+    return versions.selectExpr(*_ID, f"struct({', '.join(VERSION_COLUMNS)}) AS {name}")
 
 
 def _stands_in() -> Column:
-    old, new = (F.struct(*[f"{side}.{name}" for name in TRACKED_COLUMNS]) for side in _SIDES)
-    return F.isnotnull("old") & (old == new)
+    same = [f"old.{name} <=> new.{name}" for name in TRACKED_COLUMNS]
+    return F.expr(" AND ".join(["old IS NOT NULL", *same]))
 
 
 def _closed() -> Column:

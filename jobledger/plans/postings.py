@@ -12,6 +12,8 @@ from jobledger.schemas import CAPTURE_COLUMNS, POSTING_COLUMNS
 
 PREVIEW_LENGTH = 100
 
+CURRENT_COLUMNS = [*POSTING_COLUMNS, "dbt_valid_from", "dbt_valid_to"]
+
 # Copies of a posting within one run can differ. These columns, ascending, decide between them.
 TIE_BREAKERS = [name for name in CAPTURE_COLUMNS if name not in ("posting_id", "loaded_at")]
 
@@ -75,7 +77,7 @@ def is_open() -> Column:
 
 def current(history: DataFrame) -> DataFrame:
     """The open versions."""
-    return history.where(is_open()).select(*POSTING_COLUMNS, "dbt_valid_from", "dbt_valid_to")
+    return history.where(is_open()).select(*CURRENT_COLUMNS)
 
 
 def enrich(postings: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self._spark, self._root, self._prefix = spark, root, prefix
+        self._declared: set[str] = set()
+        self._columns: dict[str, Sequence[str]] = {}
 
     def qualified(self, name: str) -> str:
         """How SQL spells a name of the form `layer.table`."""
@@ -41,22 +43,27 @@ class Catalog:
     def create_layer(self, layer: str) -> None:
         """Create the layer's database if absent. Its location is a folder that holds no data."""
         database, location = self.qualified(layer), _text(f"{self._root}/_catalog/{layer}")
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+        self._declare(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
     def publish(self, name: str, table: Table, columns: Sequence[str], order: str = "") -> None:
         """Let `name` give these columns of the table's committed rows, sorted by `order` if any."""
         stamp = f"{table.folder} as of {_digest(table.head.parts, table.schema, columns, order)}"
         (layer, short_name), view = name.split("."), self.qualified(name)
         with self.lock(name):
-            if self._stamp(name) == stamp:
-                return
-            self.create_layer(layer)
-            self._spark.sql(
-                f"CREATE OR REPLACE VIEW {view} COMMENT {_text(stamp)} "
-                f"AS SELECT {_listed(columns)} FROM ({self._committed_rows(table)}) "
-                + (f"ORDER BY {order}" if order else "")
-            )
-            self._spark.sql(f"CREATE OR REPLACE TEMP VIEW {_quoted(short_name)} AS TABLE {view}")
+            found = self._stamp(name)
+            if name in self._columns and (not found or self._columns[name] != columns):
+                # The name was dropped or changes its shape, so what was declared may not hold.
+                self._declared.clear()
+            self._columns[name] = columns
+            if found != stamp:
+                self.create_layer(layer)
+                self._spark.sql(
+                    f"CREATE OR REPLACE VIEW {view} COMMENT {_text(stamp)} "
+                    f"AS SELECT {_listed(columns)} FROM ({self._committed_rows(table)}) "
+                    + (f"ORDER BY {order}" if order else "")
+                )
+            alias = f"{_quoted(short_name)} AS SELECT {_listed(columns)} FROM {view}"
+            self._declare(f"CREATE OR REPLACE TEMP VIEW {alias}")
 
     def shows(self, name: str, table: Table) -> bool:
         """Whether the name was last published for this table, and not by another warehouse."""
@@ -68,9 +75,15 @@ class Catalog:
         external = self._external_table(table, f"{table.folder}/data", layout)
         names = {_text(_digest(part.path)): _text(part.path) for part in parts}
         added = [f"PARTITION (_part = {name}) LOCATION {path}" for name, path in names.items()]
-        self._spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(added)}")
+        self._declare(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(added)}")
         return f"SELECT * EXCEPT (_part) FROM {external} WHERE _part IN ({', '.join(names)})"
 
+    def _declare(self, statement: str) -> None:
+        """Run a statement that would change nothing the second time."""
+        if statement not in self._declared:
+            self._spark.sql(statement)
+            self._declared.add(statement)
+
     def _stamp(self, name: str) -> str:
         try:
             return self._spark.catalog.getTable(self.qualified(name)).description or ""
@@ -82,7 +95,7 @@ class Catalog:
         name = f"{FILES}.{table.folder.rpartition('/')[2]}_{_digest(location, schema, layout)}"
         with self.lock(name):
             self.create_layer(FILES)
-            self._spark.sql(
+            self._declare(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema}) USING parquet "
                 f"{layout} LOCATION {_text(location)}"
             )

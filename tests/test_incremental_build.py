@@ -12,7 +12,7 @@ from jobledger.plans import marts, postings
 from jobledger.sources import dataset
 from jobledger.storage import Table, Warehouse
 from jobledger.storage import table as table_module
-from tests.support import Stopped, assert_same_rows, at, captures, failing_commit_to, tuples
+from tests.support import Stopped, assert_same_rows, at, captures, failing_commit_to
 
 
 def posting(number, day=1, **values):
@@ -115,6 +115,13 @@ def test_other_jobs_in_between_make_the_next_build_start_afresh(warehouse):
     assert_as_if_rebuilt(warehouse)
 
 
+def test_an_empty_raw_table_and_a_load_that_wins_nothing(warehouse):
+    assert load_and_build(warehouse, 1, job=build.checked_build).built[build.SUMMARY] == 0
+    load_and_build(warehouse, 2, posting(1, day=5), job=build.checked_build)
+    assert not load_and_build(warehouse, 3, posting(1, company="x"), job=build.checked_build).failed
+    assert_as_if_rebuilt(warehouse)
+
+
 @contextmanager
 def files_checked():
     """Yields the files that the data checks read to find failing rows."""
