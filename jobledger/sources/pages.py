@@ -61,7 +61,8 @@ def with_header(pages: DataFrame) -> DataFrame:
         return F.from_json(wrapped, schemas.record(values=values, errors=schemas.TEXT), options)
 
     def is_whole(name: str) -> Column:
-        return F.isnull(f"{name}.errors") & F.get(f"{name}.values", 1)[_END_MARK].isNotNull()
+        first, second = (F.get(f"{name}.values", place) for place in (0, 1))
+        return F.isnull(f"{name}.errors") & first.isNotNull() & second[_END_MARK].isNotNull()
 
     pagecount = F.when(is_whole("_skimmed"), F.get("_skimmed.values", 0)["pagecount"])
     is_object = is_whole("_skimmed") | is_whole("_again")
