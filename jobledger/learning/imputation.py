@@ -24,11 +24,13 @@ TRAIN, TEST, FILL = "train", "test", "fill"
 # Words are hashed into a fixed number of features, so the pay model doesn't grow with the data.
 _PAY_FEATURES = 2**10
 
-# A word speaks for a category that has this share of its uses, so for twenty at most, and only as
-# far as it makes the category more than this many times as likely.
-_LEAST_SHARE = 0.05
+# A word speaks for a category as far as it makes it more than this many times as likely.
 _LEAST_LIFT = 1.5
 
+# Among many categories, some get a word often by chance. So one with less than this share of its
+# uses must have this many standard deviations more of them than expected. Any number can.
+_CLEAR_SHARE, _CLEAR_EXCESS = 0.05, 5
+
 _PAY_FACTORS = ("company", "location")
 
 # A company, place or word counts as having this many more postings that are just as expected.
@@ -157,12 +159,15 @@ def _votes(train: DataFrame, sizes: DataFrame) -> DataFrame:
     uses = train.select("category", F.explode("terms").alias("term")).groupBy("term", "category")
     uses = materialize(uses.agg(F.count("*").alias("uses")), "term-uses")
     totals = materialize(uses.groupBy("term").agg(F.sum("uses").alias("total")), "term-totals")
-    frequent = uses.join(totals, "term").where(F.col("uses") >= _LEAST_SHARE * F.col("total"))
     prior = F.col("size") / F.lit(sizes.agg(F.sum("size")).first()[0] or 1)
     chance = (F.col("uses") + _SHRINKAGE * prior) / (F.col("total") + _SHRINKAGE)
+    expected = prior * F.col("total")
+    by_excess = expected + _CLEAR_EXCESS * F.sqrt(expected + 1)
     vote = F.struct(F.col("category").alias("choice"), "weight")
     votes = (
-        frequent.join(sizes, "category")
+        uses.join(totals, "term")
+        .join(sizes, "category")
+        .where(F.col("uses") >= F.least(_CLEAR_SHARE * F.col("total"), by_excess))
         .withColumn("weight", F.floor(1000 * F.log(chance / prior / _LEAST_LIFT)))
         .where(F.col("weight") > 0)
         .groupBy("term")

@@ -8,7 +8,8 @@ from jobledger.functions.text import unaccented, words
 from jobledger.operators.joins import lookup_join
 from jobledger.operators.pick import first_per_key
 from jobledger.operators.ranks import exact_quantiles
-from jobledger.operators.spelling import RARITY, with_corrections
+from jobledger.operators.spelling import RARITY, with_corrections, with_second_errors_mended
+from jobledger.operators.unions import stack
 from jobledger.scratch import materialize
 
 # Words of a title that give its seniority, lowest first, and common abbreviations of title words.
@@ -33,6 +34,10 @@ QUALIFIERS = (
 ROLE_OPENERS = ("contract", "graduate", "hybrid", "lead", "principal", "remote")
 ROLES_ALONE = ("intern", "trainee", "graduate", "lead", "principal")
 
+# From this many uses on, counts alone can show that a word opens a role's name. Where few titles
+# say how usual it is as a qualifier, it is taken to be in one of this many.
+_TELLING_USES, _ASSUMED_TITLES = 8, 10
+
 # Endings of words for someone who does a job.
 _AGENT_ENDINGS = r"(?:er|or|ist|yst|ant|ent|ian|ect|ive)\z"
 
@@ -49,43 +54,105 @@ def _spelled_out(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.coalesce(long_forms[word], word))
 
 
-def _stems(titles: DataFrame) -> DataFrame:
-    """Per part of a title that is more than qualifiers: its `place`, `stem` and `kept` word.
+def _readings(titles: DataFrame) -> DataFrame:
+    """Each `part` of each title by its `place`: as typed, and `mended` word by word."""
+    typed = titles.select(
+        "title",
+        "postings",
+        F.posexplode(F.transform(F.split("plain", _BREAKS), _spelled_out)).alias("place", "words"),
+    )
+    typed = materialize(typed.withColumn("id", F.xxhash64("title", "place")), "title-words")
+    each = typed.select("id", "postings", F.posexplode("words").alias("position", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "corrected")))["corrected"]
+    better = with_corrections(each, "word", "postings").groupBy("id").agg(in_order.alias("better"))
+    mended = typed.join(better, "id").where("better != words").withColumn("words", F.col("better"))
+    return stack([typed, mended]).select(
+        "title",
+        "postings",
+        "place",
+        F.isnotnull("better").alias("mended"),
+        F.array_join("words", " ").alias("part"),
+    )
+
 
-    The word just before the stem is put back if it can open a role's name and the rest is seldom
-    used without it: "Lead Data Engineer" loses it where there are data engineers, but "Lead
-    Generation Specialist" does not.
+def _stems(readings: DataFrame) -> DataFrame:
+    """Per reading that is more than qualifiers, its `stem`. A rank on its own is one: `is_rank`.
+
+    The word just before the stem is put back, as `kept`, if it belongs to the role's name.
     """
-    pieces = F.split("plain", _BREAKS)
-    spelt = F.transform(pieces, lambda piece: F.array_join(_spelled_out(piece), " "))
     modifiers = F.trim(F.regexp_extract("part", _LEADING, 0))
+    core = F.regexp_replace(F.regexp_replace("part", _LEADING, ""), _TRAILING, "")
     opener = F.substring_index("modifiers", " ", -1)
-    parts = (
-        titles.select("title", "postings", F.posexplode(spelt).alias("place", "part"))
-        .withColumn("modifiers", modifiers)
-        .withColumn("core", F.regexp_replace(F.regexp_replace("part", _LEADING, ""), _TRAILING, ""))
-        .withColumn("opener", F.when(opener.isin(*ROLE_OPENERS), opener).otherwise(""))
-        .where(F.col("core") != "")
+    ranks = F.array_intersect(F.array(*map(F.lit, ROLES_ALONE)), F.split("modifiers", " "))
+    parts = readings.withColumns({"modifiers": modifiers, "core": core}).withColumns(
+        {
+            "opener": F.when(opener.isin(*ROLE_OPENERS, *SENIORITIES), opener).otherwise(""),
+            "rank": F.when(F.col("core") == "", F.try_element_at(ranks, F.lit(-1))),
+        }
     )
     parts = materialize(parts.drop("part", "modifiers"), "title-parts")
-    uses = parts.groupBy("core", "opener").agg(F.sum("postings").alias("uses"))
-    # A core has one row here per opener, and one for none.
-    others = F.sum("uses").over(Window.partitionBy("core")) - F.col("uses")
-    belongs = (F.col("opener") != "") & (RARITY * others < F.col("uses"))
-    verdicts = materialize(uses.select("core", "opener", belongs.alias("belongs")), "openers")
-    kept = F.when(F.col("belongs"), F.col("opener"))
-    stem = F.concat_ws(" ", kept, "core").alias("stem")
-    judged = lookup_join(parts, verdicts, ["core", "opener"], "inner")
-    return judged.select("title", "postings", "place", kept.alias("kept"), stem)
+    named = parts.where(F.col("core") != "")
+    owned = materialize(_own_openers(named.where(~F.col("mended"))), "openers")
+    stem = F.concat_ws(" ", "kept", "core").alias("stem")
+    shown = ["title", "postings", "place", "mended", F.isnotnull("rank").alias("is_rank")]
+    roles = lookup_join(named, owned, ["core", "opener"]).select(*shown, "kept", stem)
+    return stack([roles, parts.dropna(subset="rank").select(*shown, F.col("rank").alias("stem"))])
+
+
+def _own_openers(parts: DataFrame) -> DataFrame:
+    """The pairs of `core` and `opener` in which that word is no mere qualifier, and so is `kept`.
+
+    Either the core is seldom used without it, as in "Lead Generation Specialist". Or it stands
+    before this core far more often than before others, as in "Contract Manager" beside managers.
+    """
+    uses = materialize(parts.groupBy("core", "opener").agg(F.sum("postings").alias("uses")), "uses")
+    # There is a row here for each of the few opening words, and one for none.
+    totals = dict(uses.groupBy("opener").sum("uses").collect()) or {"": 0}
+    own, opener = F.col("uses"), F.col("opener")
+    of_core = F.sum(own).over(Window.partitionBy("core"))
+    of_opener = F.create_map(*[F.lit(value) for pair in totals.items() for value in pair])[opener]
+    elsewhere = (of_opener - own + 1) / (sum(totals.values()) - of_core + _ASSUMED_TITLES)
+
+    is_needed = RARITY * (of_core - own) < own
+    is_typical = own / of_core >= RARITY * elsewhere
+    is_proven = (own >= _TELLING_USES) & (is_needed | is_typical)
+    belongs = (opener != "") & (is_proven | (is_needed & opener.isin(*ROLE_OPENERS)))
+    judged = uses.withColumn("belongs", belongs).where("belongs")
+    return judged.select("core", "opener", opener.alias("kept"))
 
 
 def _main_stems(stems: DataFrame) -> DataFrame:
-    """Per title, the part most often a title alone, else one naming a person, else the first."""
-    is_alone = F.count("*").over(Window.partitionBy("title")) == 1
-    alone = stems.withColumn("alone", is_alone).where("alone").groupBy("stem")
-    support = materialize(alone.agg(F.sum("postings").alias("support")), "stem-support")
-    order = [F.desc_nulls_last("support"), F.col("stem").rlike(_AGENT_ENDINGS).desc(), "place"]
-    return first_per_key(lookup_join(stems, support, ["stem"]), ["title"], order).drop("support")
+    """Per title, the part that names its role.
+
+    That is the one that is most often a title alone, else a rank that is, else one naming a person,
+    else the first. A mended reading must be far better supported to count. And a part that nearly
+    always stands beside a role, as places and terms of employment do, is never one itself.
+    """
+    title, typed = Window.partitionBy("title"), ~F.col("mended")
+    alone = stems.where(typed).withColumn("alone", F.count("*").over(title) == 1).where("alone")
+    support = materialize(alone.groupBy("stem").agg(F.sum("postings").alias("support")), "support")
+    strength = F.when(typed, F.col("support")).otherwise(F.floor(F.col("support") / RARITY))
+    rated = (
+        lookup_join(stems, support, ["stem"])
+        .fillna({"support": 0})
+        .withColumn("strength", strength)
+        .where(typed | (F.col("strength") > 0))
+    )
+    best_reading = F.max("strength").over(Window.partitionBy("title", "place"))
+    rated = rated.withColumn("rival", F.max("strength").over(title))
+    rated = rated.withColumn("best", best_reading).where("strength = best")
+    rated = materialize(rated, "rated-stems")
+
+    outdone = F.when(F.col("rival") > F.col("strength"), F.col("postings"))
+    is_extra = F.sum(outdone) > RARITY * F.max("support")
+    extras = rated.where(typed & ~F.col("is_rank")).groupBy("stem").agg(is_extra.alias("is_extra"))
+    extras = materialize(extras.where("is_extra"), "extras")
+    is_rank, is_supported = F.col("is_rank"), F.col("strength") > 0
+    is_agent = F.col("stem").rlike(_AGENT_ENDINGS)
+    preferred = [is_supported & ~is_rank, F.col("strength"), is_agent, is_rank]
+    order = [*(one.desc() for one in preferred), "mended", "place"]
+    main = first_per_key(lookup_join(rated, extras, ["stem"], "left_anti"), ["title"], order)
+    return main.select("title", "postings", "kept", "stem")
 
 
 def _inner_roles(stems: DataFrame, roles: DataFrame) -> DataFrame:
@@ -97,7 +164,7 @@ def _inner_roles(stems: DataFrame, roles: DataFrame) -> DataFrame:
     opening, size = F.substring_index("corrected", " ", 2), F.array_size(F.split("corrected", " "))
     lengths = roles.where((F.col("support") >= RARITY) & (size > 1)).groupBy(opening.alias("pair"))
     lengths = materialize(lengths.agg(F.collect_set(size).alias("lengths")), "role-lengths")
-    spelt = stems.select("title", F.xxhash64("title", "place").alias("part"), "stem")
+    spelt = stems.select("title", F.xxhash64("title", "place", "mended").alias("part"), "stem")
     pairs = F.regexp_extract_all("stem", F.lit(r"(?<!\S)(?=(\S+ \S+))"), 1)
     starts = spelt.select("part", F.posexplode(pairs).alias("start", "pair"))
     spans = (
@@ -123,25 +190,27 @@ def _inner_roles(stems: DataFrame, roles: DataFrame) -> DataFrame:
 def title_roles(postings: DataFrame) -> DataFrame:
     """Per distinct title: its `role`, its `seniority` and its number of `postings`.
 
-    The role is the title's best-supported part, without its qualifiers and misspellings. If the
-    title holds another role that is far more common, as "Data Engineer Python" does, it is that
-    one. A title of nothing but qualifiers has a null role, unless it is a rank such as "Principal".
+    The role is the title's best-supported part, without its qualifiers and up to two typing errors.
+    If the title holds another role that is far more common, as "Data Engineer Python" does, it is
+    that one. A title of nothing but qualifiers has a null role, unless one is a rank such as
+    "Principal".
     """
     counted = postings.groupBy("title").agg(F.count("*").alias("postings"))
     titles = materialize(counted.withColumn("plain", unaccented(F.col("title"))), "titles")
-    stems = materialize(_stems(titles), "stems")
+    stems = materialize(_stems(_readings(titles)), "stems")
     main = materialize(_main_stems(stems), "main-stems")
     main = materialize(with_corrections(main, "stem", "postings"), "corrected-stems")
+    main = materialize(with_second_errors_mended(main, "corrected", "postings"), "mended-stems")
     roles = materialize(main.groupBy("corrected").agg(F.sum("postings").alias("support")), "roles")
 
-    levels = F.array_intersect(F.array(*map(F.lit, SENIORITIES)), _spelled_out(F.col("plain")))
-    seniority = F.try_element_at(F.array_except(levels, F.array("kept")), F.lit(-1))
+    # A word that is kept in the role gives the seniority only if the title has it a second time.
+    spelt = F.array_join(_spelled_out(F.col("plain")), " ")
+    opening = F.when(F.isnotnull("kept"), F.substring_index("stem", " ", 2)).otherwise("")
+    others = F.split(F.replace(spelt, opening), " ")
+    levels = F.array_intersect(F.array(*map(F.lit, SENIORITIES)), others)
+    seniority = F.try_element_at(levels, F.lit(-1))
     absorbed = F.col("inner.support") >= RARITY * F.col("support")
-    role = F.coalesce(
-        F.when(absorbed, F.col("inner.corrected")),
-        "corrected",
-        F.when(seniority.isin(*ROLES_ALONE), seniority),
-    )
+    role = F.coalesce(F.when(absorbed, F.col("inner.corrected")), "corrected")
     chosen = lookup_join(main.drop("postings"), roles, ["corrected"])
     return (
         titles.join(chosen, "title", "left")

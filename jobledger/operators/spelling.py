@@ -82,3 +82,35 @@ def with_corrections(rows: DataFrame, name: str, weight: str) -> DataFrame:
     return lookup_join(rows, corrections, [name]).withColumn(
         "corrected", F.coalesce("corrected", name)
     )
+
+
+def with_second_errors_mended(rows: DataFrame, name: str, weight: str) -> DataFrame:
+    """Replace each phrase in column `name` that is two errors in one word from a far heavier one.
+
+    Phrases meet if they agree in all their other words, and in the start or the end of that one.
+    Each meeting keeps only its heaviest phrase, and the others are compared with it alone.
+    """
+    phrases = rows.groupBy(name).agg(F.sum(weight).alias("weight"))
+    phrases = materialize(phrases.withColumn("id", F.xxhash64(name)), "phrases")
+    each = phrases.select("id", "weight", F.posexplode(F.split(name, " ")).alias("place", "word"))
+    word, own = F.col("word"), F.xxhash64("word", "place")
+    context = F.bit_xor(own).over(Window.partitionBy("id")).bitwiseXOR(own)
+    ends = F.posexplode(F.array(F.left(word, F.lit(1)), F.right(word, F.lit(1))))
+    gaps = each.withColumn("context", context).select("*", ends.alias("side", "letter"))
+    meeting = ["context", "place", "side", "letter"]
+    heaviest = gaps.groupBy(*meeting).agg(F.max(F.struct("weight", "id", "word")).alias("best"))
+
+    # A swap is two edits, but none between the words' sorted letters. Other errors are one edit,
+    # and at most two there.
+    other = F.col("best.word")
+    letters = [F.array_join(F.sort_array(F.split(text, "")), "") for text in (word, other)]
+    edits = [F.levenshtein(*pair, threshold=4) for pair in ((word, other), letters)]
+    is_close = (F.least(*edits) >= 0) & (edits[0] + F.ceil(edits[1] / 2) <= 4)
+    is_telling = (F.length(other) >= TELLING_LENGTH - 1) & ~F.concat(word, other).rlike(r"\d")
+    is_rare = RARITY**2 * F.col("weight") <= F.col("best.weight")
+    met = lookup_join(gaps, heaviest, meeting).where(is_rare & is_telling & is_close)
+    targets = met.groupBy("id").agg(F.max("best")["id"].alias("target"))
+    right = phrases.select(F.col("id").alias("target"), F.col(name).alias("_mended"))
+    mended = phrases.join(targets, "id").join(right, "target").select(name, "_mended")
+    joined = lookup_join(rows, materialize(mended, "mended-phrases"), [name])
+    return joined.withColumn(name, F.coalesce("_mended", name)).drop("_mended")

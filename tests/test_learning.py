@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from statistics import median
 
 import numpy as np
@@ -245,6 +246,66 @@ def test_words_that_belong_to_a_role_stay_and_distinct_roles_are_not_merged(spar
     assert {row[0]: row[1:] for row in found} == expected
 
 
+def test_an_opening_word_stays_where_it_is_far_more_usual_than_elsewhere(spark):
+    counts = {"Manager": 30, "Contract Manager": 40, "Data Engineer": 60}
+    counts |= {"Contract Data Engineer": 9, "Senior Living Advisor": 9, "Senior Cartographer": 1}
+    titles = [{"title": title} for title, count in counts.items() for _ in range(count)]
+    found = roles.title_roles(captures(spark, *titles, {"title": "Sr. Senior Living Advisor"}))
+    assert {row[0]: row[1:] for row in tuples(found, "title", "role", "seniority")} == {
+        "Manager": ("Manager", None),
+        "Contract Manager": ("Contract Manager", None),
+        "Data Engineer": ("Data Engineer", None),
+        "Contract Data Engineer": ("Data Engineer", None),
+        "Senior Living Advisor": ("Senior Living Advisor", None),
+        "Sr. Senior Living Advisor": ("Senior Living Advisor", "senior"),
+        "Senior Cartographer": ("Cartographer", "senior"),
+    }
+
+
+def test_typed_titles_get_the_roles_that_a_reader_gives_them(spark):
+    labelled = {
+        "Principal - Tasajonth, QB": "Principal",
+        "Urgent: Senior Principal": "Principal",
+        "Remote - US - Principal": "Principal",
+        "Fopebolx, QC - Account Manager": "Account Manager",
+        "Part Time Principal Ledger Accountant": "Ledger Accountant",
+        "Contract | Contract Manager": "Contract Manager",
+        "TRAINEE HYBRID VEHICLE TECHNICIAN": "Hybrid Vehicle Technician",
+        "Senior Living Coordinator IIcI": "Senior Living Coordinator",
+        "Lead Generation Specialist / Évaluation": "Lead Generation Specialist",
+        "Power Generation Sepcialist": "Power Generation Specialist",
+        "Urgent: Healt and Safety Testing Officer": "Health And Safety Testing Officer",
+        "Health and Safety Traininng Officer": "Health And Safety Training Officer",
+        "prinipal release engineer": "Release Engineer",
+        "Dashboar dDesigner": "Dashboard Designer",
+        "Poject Coordinatoor": "Project Coordinator",
+        "Systems Amdinistrater": "Systems Administrator",
+        "Opratiuns Analyst": "Operations Analyst",
+        "Stock Contractor": "Stock Contractor",
+        "Mobile Game Developer": "Mobile Game Developer",
+        "Urgent: Glass Blower - Vabekemp, QA": "Glass Blower",
+        "Urgent: Remote - US": None,
+    }
+    entries = dataset.Dataset(spark, sample_dir("sf0.1")).entries.select("title")
+    added = captures(spark, *[{"title": title} for title in labelled]).select("title")
+    found = tuples(roles.title_roles(entries.union(added)), "title", "role", "postings")
+    assert {title: role for title, role, _ in found if title in labelled} == labelled
+    sizes = Counter()
+    for _, role, postings in found:
+        sizes[role] += postings
+    assert not {"Urgent", "Us", "Remote"} & sizes.keys()
+    strays = [role for role, size in sizes.items() if size <= 2]
+    assert len(strays) <= len(sizes) / 5, strays
+
+
+def test_a_word_can_speak_for_more_than_twenty_categories(spark):
+    rows = [(str(n % 100), ["shared" if n % 100 < 30 else "other"]) for n in range(4000)]
+    train = spark.createDataFrame(rows, "category string, terms array<string>")
+    sizes = train.groupBy("category").agg(F.count("*").alias("size"))
+    votes = imputation._votes(train, sizes).selectExpr("term", "size(votes)")
+    assert tuples(votes) == [("shared", 30)]
+
+
 def test_seventy_thousand_categories_are_all_learnt(spark):
     blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in schemas.VERSION]
     versions = spark.range(70_000).select("id", *blank)
