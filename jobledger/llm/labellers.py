@@ -1,14 +1,15 @@
 """The heuristics that vote on a text, and the features that a scorer sees in it.
 
-There are two kinds of fault, junk and abuse. Each has several rules that overlap, since only their
-agreement tells the label model how far each can be trusted.
+There are three kinds of fault: junk words, noisy characters and abuse. Each has several rules that
+overlap, since only their agreement tells the label model how far each can be trusted.
 """
 
-from dataclasses import replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from jobledger.llm.weak_labels import ABSTAIN, FLAG, PASS, Features
 from jobledger.llm.words import (
@@ -28,9 +29,20 @@ INSULTS = (
     "scum scumbag stupid"
 ).split()
 
-# Shares of words mean little in texts shorter than this, so the junk rules abstain.
+# Words that address the reader, and how soon after one an insult is aimed at them.
+READER, _ADDRESS_WORDS = ["you", "your", "yourself"], 4
+
+# Abuse comes in bursts of about this many words. A doubtful word counts only above this share.
+_BURST_WORDS, _TELLING_SHARE = 400, 0.002
+
+# Shares of words mean little in texts shorter than this. There the rules on words abstain, and
+# those on characters decide.
 FEW_WORDS = 8
 
+# Shares of characters are taken as if a text had this many more letters, so one mark is no noise.
+_ASSUMED_LETTERS = 16
+_NOISE_LEVELS = np.array([0.04, 0.1, 0.3])
+
 _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL = range(5)
 
 
@@ -116,27 +128,88 @@ class Junk:
         return echoes
 
 
+class Noise:
+    """Signs in the characters alone, which mean the same however few words they form."""
+
+    def __init__(self, words: Words):
+        data, offsets = buffers(words.distinct)
+        kinds, repeats = _KINDS[data], np.zeros(len(data), bool)
+        repeats[2:] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
+        repeats[offsets[:-1]] = repeats[offsets[:-1] + (np.diff(offsets) > 1)] = False
+        self._size = words.sums(np.diff(offsets))
+        self._symbols, self._others, self._repeats = (
+            words.sums(run_sums(is_such, offsets))
+            for is_such in (kinds == _SYMBOL, kinds > _UPPER, repeats)
+        )
+
+    def votes(self) -> np.ndarray:
+        """A row per text and a column per rule."""
+        symbols, others, repeats = self._shares()
+        flags = [symbols > 0.08, symbols > 0.2, others > 0.25, others > 0.5, repeats > 0.05]
+        return np.where(np.stack(flags, axis=1), FLAG, PASS)
+
+    def features(self) -> Features:
+        """By how much each share exceeds several levels, so that more noise never scores less."""
+        excess = np.maximum(self._shares().T[:, :, None] - _NOISE_LEVELS, 0)
+        owners, places = np.nonzero(excess := excess.reshape(len(self._size), -1))
+        bounds = np.searchsorted(owners, np.arange(len(excess) + 1))
+        values = (100 * excess[owners, places]).astype(np.float32)
+        return Features(places.astype(np.int32), values, bounds)
+
+    def _shares(self) -> np.ndarray:
+        """Of symbols, of all but letters, and of characters that equal the two before them."""
+        counts = np.stack([self._symbols, self._others, self._repeats])
+        return counts / (self._size + _ASSUMED_LETTERS)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """What labelled texts taught, as hashes: `sure` and `suspect` words, and `stems` of words."""
+
+    sure: np.ndarray = field(default_factory=partial(np.empty, 0, np.uint64))
+    suspect: np.ndarray = field(default_factory=partial(np.empty, 0, np.uint64))
+    stems: np.ndarray = field(default_factory=partial(np.empty, 0, np.uint64))
+
+
+def stem_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word without its last two characters, which inflected forms often share."""
+    return hash_strings(pc.utf8_slice_codeunits(words, 0, -2))
+
+
 class Abuse:
-    """Signs of abuse: known insults, and the words of a `lexicon` of hashes."""
+    """Signs of abuse. Four rules read separate vocabularies, and two how those words are placed."""
 
-    def __init__(self, texts: pa.Array, lexicon: np.ndarray):
-        self.words = words = Words.split(texts, ALPHANUMERIC)
-        hashes = hash_strings(words.distinct)
-        self._is_insult = np.isin(hashes, hash_strings(pa.array(INSULTS)))
-        self._is_listed = self._is_insult | np.isin(hashes, lexicon)
+    def __init__(self, texts: pa.Array, lexicon: Lexicon):
+        self.words, self._lexicon = Words.split(texts, ALPHANUMERIC), lexicon
+        self._hashes = hash_strings(self.words.distinct)
+        self._is_insult = np.isin(self._hashes, hash_strings(pa.array(INSULTS)))
 
     def votes(self) -> np.ndarray:
         """A row per text and a column per rule."""
-        insults, listed = self.words.sums(self._is_insult), self.words.sums(self._is_listed)
+        words, lexicon = self.words, self._lexicon
+        is_listed = self._is_insult | np.isin(self._hashes, lexicon.sure)
+        is_suspect = np.isin(self._hashes, lexicon.suspect) & ~is_listed
+        is_akin = np.isin(stem_hashes(words.distinct), lexicon.stems) & ~is_listed & ~is_suspect
+        is_reader = np.isin(self._hashes, hash_strings(pa.array(READER)))
         flags = [
-            insults >= 1,
-            listed >= 1,
-            listed >= 2,
-            listed >= 3,
-            listed >= np.maximum(2, 0.002 * self.words.counts),
+            words.sums(self._is_insult) > 0,
+            words.sums(is_listed & ~self._is_insult) > 0,
+            words.sums(is_suspect) > _TELLING_SHARE * words.counts,
+            words.sums(is_akin) > _TELLING_SHARE * words.counts,
+            self._follows(is_listed, is_listed | is_suspect | is_akin, _BURST_WORDS),
+            self._follows(is_listed, is_reader, _ADDRESS_WORDS),
         ]
         return np.where(np.stack(flags, axis=1), FLAG, PASS)
 
+    def _follows(self, is_later: np.ndarray, is_earlier: np.ndarray, reach: int) -> np.ndarray:
+        """Marks the texts in which a word of one kind comes within `reach` after one of another."""
+        words = self.words
+        later, earlier = (np.flatnonzero(kind[words.codes]) for kind in (is_later, is_earlier))
+        nearest = np.append(-1, earlier)[np.searchsorted(earlier, later)]
+        owners = words.owners[later]
+        is_close = nearest >= np.maximum(later - reach, words.bounds[owners])
+        return np.bincount(owners[is_close], minlength=len(words.counts)) > 0
+
     def features(self) -> Features:
         """Which words a text has, and how many known insults, up to a few of either."""
         words = self.words

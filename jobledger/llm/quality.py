@@ -2,8 +2,8 @@
 
 Heuristic labellers vote on every document. Expectation-maximisation over the whole corpus's
 patterns of votes estimates how accurate each one is, which turns votes into probabilities. Those
-train a hashed linear scorer, and the scorer alone decides. Junk and abuse are judged apart, since
-well-formed prose can be abusive.
+train a hashed linear scorer, and the scorer alone decides. Junk, noise and abuse are judged apart,
+since well-formed prose can be abusive, and noise need not form words.
 """
 
 from collections.abc import Iterator
@@ -15,21 +15,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.llm.corpus import map_batches, per_text, sliced, texts_of, whole_text, with_fields
-from jobledger.llm.labellers import Abuse, Junk
+from jobledger.llm.labellers import Abuse, Junk, Lexicon, Noise, stem_hashes
 from jobledger.llm.weak_labels import PENALTY, Features, LabelModel, LinearScorer
 from jobledger.llm.words import ALPHANUMERIC, Words, hash_strings
 from jobledger.scratch import materialize, temporary_results
 
-FAULTS = ("junk", "abuse")
+FAULTS = ("junk", "noise", "abuse")
 
 # The scorers are fitted on a sample of about this many documents, or words if that is less.
 SAMPLE_DOCS = 30_000
 SAMPLE_WORDS = 15_000_000
 
-# A word joins the abuse lexicon if this many labelled toxic texts have it, and hardly any others.
+# Where texts have not been split yet, a word is taken to have this many bytes.
+_WORD_BYTES = 8
+
+# A word joins the abuse lexicon if this many labelled toxic texts have it. It is sure or suspect by
+# the share of toxic ones among all that do.
 LEXICON_SUPPORT = 5
-LEXICON_PRECISION = 0.95
-MAX_LEXICON_WORDS = 100_000
+SURE_PRECISION, SUSPECT_PRECISION = 0.95, 0.75
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,14 @@ class QualityModel:
     scorers: dict[str, LinearScorer]
 
     def verdict(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of `quality` (the chance of not being junk), `abuse` and `keep`."""
+        """A struct of `quality` (the chance of neither junk nor noise), `abuse` and `keep`."""
         scorers = spark.sparkContext.broadcast(self.scorers)
 
         def judge(texts: pa.Array) -> list:
-            signs = _signs(texts, np.empty(0, np.uint64))
-            junk, abuse = (scorers.value[f].probability(signs[f].features()) for f in FAULTS)
-            junk[signs["junk"].words.counts == 0] = 1
-            return [1 - junk, abuse, (junk < 0.5) & (abuse < 0.5)]
+            signs = signs_of(texts, Lexicon())
+            junk, noise, abuse = (scorers.value[f].probability(signs[f].features()) for f in FAULTS)
+            quality = (1 - np.maximum(junk, noise)) * (signs["junk"].words.counts > 0)
+            return [quality, abuse, (quality > 0.5) & (abuse < 0.5)]
 
         return per_text(spark, judge, "quality double, abuse double, keep boolean", text)
 
@@ -60,18 +63,19 @@ def fit_quality_model(
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all of `docs`, and fit the scorers on a sample.
 
-    `labels` may mark some documents as `toxic` (1) or not (0). At most `sample_docs` of them teach
+    `labels` may mark some documents as `toxic` (1) or not (0). A sample of the same size teaches
     the abuse rules more words; null labels are ignored, and of conflicting ones toxic wins. With no
     documents, or no faulty ones, the model keeps every text that has a word.
     """
     texts = texts_of(docs)
-    lexicon = np.empty(0, np.uint64) if labels is None else _lexicon(texts, labels, sample_docs)
+    lexicon = Lexicon() if labels is None else _lexicon(texts, labels, sample_docs, sample_words)
 
     def vote(texts: pa.Array) -> list:
-        signs = _signs(texts, lexicon)
+        signs = signs_of(texts, lexicon)
         return [signs["junk"].words.counts, *(_as_lists(signs[f].votes()) for f in FAULTS)]
 
-    votes = with_fields(texts, vote, "n_words long, junk array<byte>, abuse array<byte>")
+    ballots = ", ".join(f"{fault} array<byte>" for fault in FAULTS)
+    votes = with_fields(texts, vote, f"n_words long, {ballots}")
     totals = [F.count("*").alias("docs"), F.sum("n_words").alias("words")]
     # There are no more rows here than there are patterns of votes.
     patterns = votes.groupBy(*FAULTS).agg(*totals).toArrow()
@@ -80,7 +84,7 @@ def fit_quality_model(
 
     def describe(texts: pa.Array) -> list:
         arrays = []
-        for fault, signs in _signs(texts, lexicon).items():
+        for fault, signs in signs_of(texts, lexicon).items():
             features = signs.features()
             arrays.append(label_models[fault].posterior(signs.votes()))
             for values in (features.places, features.values):
@@ -89,7 +93,7 @@ def fit_quality_model(
 
     words = patterns["words"].to_numpy().sum()
     share = min(1.0, sample_docs / max(counts.sum(), 1), sample_words / max(words, 1))
-    drawn = texts.where(F.pmod(F.xxhash64("row_key"), 1 << 40) < share * (1 << 40))
+    drawn = _drawn(texts, "row_key", share)
     fields = [f"{f} double, {f}_places array<int>, {f}_values array<float>" for f in FAULTS]
     described = with_fields(drawn.dropDuplicates(["row_key"]), describe, ", ".join(fields))
     numbered = described.drop(*texts.columns).withColumn("row", F.monotonically_increasing_id())
@@ -113,12 +117,17 @@ def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.where(model.verdict(docs.sparkSession, whole_text())["keep"])
 
 
-def _signs(texts: pa.Array, lexicon: np.ndarray) -> dict:
-    return {"junk": Junk(texts), "abuse": Abuse(texts, lexicon)}
+def signs_of(texts: pa.Array, lexicon: Lexicon) -> dict:
+    """Per fault, the labellers and features of some texts."""
+    junk = Junk(texts)
+    return {"junk": junk, "noise": Noise(junk.words), "abuse": Abuse(texts, lexicon)}
+
 
+def _lexicon(texts: DataFrame, labels: DataFrame, sample_docs: int, sample_words: int) -> Lexicon:
+    """The words and stems that mark toxic texts in a bounded sample of the labelled ones.
 
-def _lexicon(texts: DataFrame, labels: DataFrame, sample_docs: int) -> np.ndarray:
-    """The hashes of the words that mark toxic texts in a bounded sample of the labelled ones."""
+    Each needs several of the sample's words, so the lexicon is bounded too.
+    """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(sample_docs))
@@ -126,22 +135,35 @@ def _lexicon(texts: DataFrame, labels: DataFrame, sample_docs: int) -> np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in sliced(batches):
             words = Words.split(batch["text"], ALPHANUMERIC)
-            cells = np.unique(words.owners << 32 | words.codes, return_counts=True)[0]
-            codes, is_toxic = cells & 0xFFFFFFFF, batch["toxic"].to_numpy()[cells >> 32] > 0
-            hashes = hash_strings(words.distinct).view(np.int64)
-            yield [hashes, np.bincount(codes), np.bincount(codes[is_toxic], minlength=len(hashes))]
+            for is_stem, hashed in [(False, hash_strings), (True, stem_hashes)]:
+                own = hashed(words.distinct).view(np.int64)
+                hashes, codes = np.unique(own, return_inverse=True)
+                cells = np.unique(words.owners << 32 | codes[words.codes], return_counts=True)[0]
+                codes, is_toxic = cells & 0xFFFFFFFF, batch["toxic"].to_numpy()[cells >> 32] > 0
+                toxic = np.bincount(codes[is_toxic], minlength=len(hashes))
+                yield [np.full(len(hashes), is_stem), hashes, np.bincount(codes), toxic]
 
     examples = texts.join(drawn, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    words = (
-        map_batches(examples, count, "word long, docs long, toxic long")
-        .groupBy("word")
-        .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") >= LEXICON_SUPPORT)
-        .where(F.col("toxic") >= LEXICON_PRECISION * F.col("docs"))
-        .orderBy(F.desc("toxic"), "word")
-        .limit(MAX_LEXICON_WORDS)
-    )
-    return words.toArrow()["word"].to_numpy().view(np.uint64)
+    precision = F.col("toxic") / F.col("docs")
+    with temporary_results():
+        examples = materialize(examples.withColumn("size", F.octet_length("text")), "labelled")
+        share = sample_words * _WORD_BYTES / (examples.agg(F.sum("size")).first()[0] or 1)
+        fields = "is_stem boolean, word long, docs long, toxic long"
+        found = (
+            map_batches(_drawn(examples, "text", share), count, fields)
+            .groupBy("is_stem", "word")
+            .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
+            .where((F.col("toxic") >= LEXICON_SUPPORT) & (precision >= SUSPECT_PRECISION))
+            .select("word", "is_stem", (precision >= SURE_PRECISION).alias("is_sure"))
+            .toArrow()
+        )
+    words, is_stem, is_sure = (column.to_numpy() for column in found.columns)
+    kinds = ~is_stem & is_sure, ~is_stem & ~is_sure, is_stem & is_sure
+    return Lexicon(*(words[kind].view(np.uint64) for kind in kinds))
+
+
+def _drawn(rows: DataFrame, key: str, share: float) -> DataFrame:
+    return rows.where(F.pmod(F.xxhash64(key), 1 << 40) < share * (1 << 40))
 
 
 def _as_lists(votes: np.ndarray) -> pa.Array:
@@ -149,7 +171,7 @@ def _as_lists(votes: np.ndarray) -> pa.Array:
 
 
 def _votes(patterns: pa.Table, fault: str) -> np.ndarray:
-    rules = _signs(pa.array([""]), np.empty(0, np.uint64))[fault].votes().shape[1]
+    rules = signs_of(pa.array([""]), Lexicon())[fault].votes().shape[1]
     return np.array(patterns[fault].to_pylist()).reshape(-1, rules)
 
 

@@ -1,11 +1,15 @@
 """The junk and the insults here are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobledger.llm import queries
-from jobledger.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from jobledger.llm.corpus import read_table
+from jobledger.llm.labellers import Abuse, Lexicon, stem_hashes
+from jobledger.llm.quality import drop_low_quality, fit_quality_model, score_quality, signs_of
 from jobledger.llm.weak_labels import ABSTAIN, FLAG, PASS, LabelModel
+from jobledger.llm.words import hash_strings
 from tests.llm.support import documents, odd_rows, prose, rows_of, sample
 from tests.support import sample_dir
 
@@ -51,6 +55,49 @@ def test_unseen_documents_are_judged_right(spark, model):
     assert verdicts == [(id_, id_ % 4 != 0) for id_ in unseen]
 
 
+def test_symbols_are_rejected_at_any_word_count(spark, model):
+    noise = ["#" * 5000, "#$%&" * 2000 + " " + "@^*~" * 2500, "!!! ??? ### $$$ %%% ^^^ &&&"]
+    sound = ["Hello!", "C++ it is.", "日本語のテキストです。" * 500]
+    scores = rows_of(score_quality(documents(spark, enumerate(noise + sound)), model))
+    assert [keep for *_, keep in scores] == [False] * len(noise) + [True] * len(sound)
+
+
+def test_each_abuse_rule_has_evidence_of_its_own():
+    sure, suspect = (hash_strings(pa.array([word])) for word in ("zorg", "blarn"))
+    lexicon = Lexicon(sure, suspect, stem_hashes(pa.array(["quuxed"])))
+    texts = ["idiot", "zorg", "blarn", "quuxes", "blarn and zorg", "you utter idiot", "you", "zorg"]
+    votes = Abuse(pa.array(texts), lexicon).votes()
+    flagged = [np.flatnonzero(row == FLAG).tolist() for row in votes]
+    assert flagged == [[0], [1], [2], [3], [1, 2, 4], [0, 5], [], [1]]
+
+
+def test_the_fit_and_the_scores_equal_those_of_a_plain_pass_text_by_text(spark):
+    rows, spoilt = corpus(range(240)), {*range(0, 240, 4)}
+    model = fit_quality_model(documents(spark, rows))
+    signs, chances = [signs_of(pa.array([text]), Lexicon()) for _, text in rows], {}
+    for fault, scorer in model.scorers.items():
+        votes = np.concatenate([own[fault].votes() for own in signs])
+        plain = LabelModel.fit(votes, np.ones(len(rows))).posterior(votes)
+        assert model.label_models[fault].posterior(votes) == pytest.approx(plain)
+        features = [own[fault].features() for own in signs]
+        odds = np.array([scorer.bias + scorer.weights[one.places] @ one.values for one in features])
+        chances[fault] = 1 / (1 + np.exp(-odds.astype(float)))
+        assert {*np.flatnonzero(plain > 0.5)} <= {*np.flatnonzero(chances[fault] > 0.5)} <= spoilt
+    _, quality, abuse, _ = zip(*rows_of(score_quality(documents(spark, rows), model)), strict=True)
+    assert quality == pytest.approx(1 - np.maximum(chances["junk"], chances["noise"]), abs=1e-5)
+    assert abuse == pytest.approx(chances["abuse"], abs=1e-5)
+
+
+def test_toxic_documents_are_caught_by_what_other_labels_taught(spark):
+    folder = sample_dir("sf0.1")
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = fit_quality_model(docs, labels.where("doc_id % 2 = 0"))
+    held_out = score_quality(docs.where("doc_id % 2 = 1"), model).select("doc_id", "keep")
+    sound = held_out.join(labels.where("quality = 1"), "doc_id")
+    kept = dict(sound.selectExpr("toxic", "int(keep) keep").groupBy("toxic").avg("keep").collect())
+    assert kept[0] > 0.99 and kept[1] < 0.1, kept
+
+
 def test_odd_rows_are_scored_and_filtered_alike(spark, model):
     rows = [*odd_rows(), (20, prose(7, 200_000, 1_000_000))]
     docs = documents(spark, rows)
