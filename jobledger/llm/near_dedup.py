@@ -23,10 +23,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.llm.corpus import map_batches, packed, runs, sliced, texts_of, with_fields, written
+from jobledger.llm.corpus import (
+    map_batches,
+    packed,
+    row_key,
+    runs,
+    sliced,
+    texts_of,
+    with_fields,
+    with_findings,
+    written,
+)
 from jobledger.llm.minmax_hash import Similarity
 from jobledger.operators.components import connected_components
 from jobledger.operators.joins import narrowed
+from jobledger.operators.unions import stack
 
 # The shingles that a block holds on average. A document counts as at least the second number.
 BLOCK_SHINGLES = 500_000
@@ -52,15 +63,93 @@ def find_near_duplicates(
     all others. Rows that are equal in id and text are one document and get the same result, and of
     different texts under one id and in one group a fixed one is kept.
     """
-    texts = texts_of(docs)
+    groups = _groups([docs], similarity, block_shingles, crowded_bucket)
+    return groups.select(
+        "doc_id",
+        _plain("row_key"),
+        "n_shingles",
+        F.col("first.doc_id").alias("component_id"),
+        (F.col("first") == F.col("row_key")).alias("kept"),
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, originals: DataFrame | None = None, **settings
+) -> DataFrame:
+    """One row of `docs`, with all its columns, for each group of `find_near_duplicates`.
+
+    Deleting repeated lines leaves little of a near copy but its differences. So `originals` can
+    give the documents as they were before, and then of each group of those only the first row stays
+    too. A row counts as what is left of an original if it has its id and no line that it lacks.
+    """
+    editions = [docs] if originals is None else [docs, originals]
+    groups = written(_groups(editions, **settings).select("row_key", "first"), "near-groups")
+    rows = groups.where("row_key.edition = 0").select(
+        _plain("row_key"), (F.col("first") == F.col("row_key")).alias("kept")
+    )
+    if originals is not None:
+        copies = groups.where("row_key.edition = 1 AND row_key != first")
+        rows = rows.union(_later_remnants(docs, originals, copies).withColumn("kept", F.lit(False)))
+    verdicts = rows.groupBy("row_key").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    verdicts = written(verdicts.where("NOT kept OR n > 1").drop("n"), "near-copies")
+
+    judged = with_findings(packed(docs), verdicts)
+    single = judged.where(F.isnull("kept"))
+    if verdicts.where("kept").isEmpty():
+        return single.select("row.*")
+    return single.union(judged.where("kept").dropDuplicates(["row_key"])).select("row.*")
+
+
+def _later_remnants(docs: DataFrame, originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """The `row_key` of each row whose original is in one group with that of an earlier row."""
+    members = copies.select(F.explode(F.array("row_key", "first")).alias("row_key"), "first")
+    members = written(members.select(_plain("row_key"), "first").distinct(), "original-copies")
+
+    def with_lines(rows: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+        own = narrowed(rows.select("doc_id", "text"), members.select("row_key.doc_id"), ["doc_id"])
+        return own.select("doc_id", row_key().alias("row_key"), hashes.alias(name))
+
+    before = with_lines(originals, "before").dropDuplicates(["row_key"]).join(members, "row_key")
+    remnants = with_lines(docs, "left").join(before.drop("row_key").hint("merge"), "doc_id")
+    remnants = remnants.where(F.array_size(F.array_except("left", "before")) == 0)
+    remnants = written(remnants.select("row_key", "first"), "remnants")
+    earliest = remnants.groupBy("first").agg(F.min("row_key").alias("earliest"))
+    placed = remnants.join(written(earliest, "earliest-remnants"), "first")
+    return placed.where("row_key > earliest").select("row_key")
+
+
+def _plain(key: str) -> Column:
+    return F.col(key).dropFields("edition").alias(key)
+
+
+def _groups(
+    editions: list[DataFrame],
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+    crowded_bucket: int = CROWDED_BUCKET,
+) -> DataFrame:
+    """Each row with the `first` key of its group. Tables are searched at once, but each by itself.
+
+    The number of a row's table is part of its key, as `edition`, and of all that is hashed of it.
+    """
+    edition = F.col("row_key.edition")
+    texts = stack(
+        texts_of(docs).withColumn("row_key", F.col("row_key").withField("edition", F.lit(number)))
+        for number, docs in enumerate(editions)
+    )
     fields = "n_shingles long, digest binary, buckets array<long>"
-    sketches = with_fields(texts, similarity.sketch, fields).drop("text")
+    apart = {
+        "digest": F.concat("digest", edition.cast("string").cast("binary")),
+        "buckets": F.transform("buckets", lambda bucket: bucket.bitwiseXOR(edition)),
+    }
+    sketches = with_fields(texts, similarity.sketch, fields).drop("text").withColumns(apart)
     sketches = written(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
     least = F.min(F.struct("row_key", "node", "n_shingles", "buckets")).alias("least")
     nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(least)
     nodes = written(nodes.select("digest", "least.*"), "nodes")
 
-    candidates = _with_texts(_anchored(nodes), nodes, docs)
+    candidates = _with_texts(_anchored(nodes), nodes, texts)
     placed = _link_to_anchors(candidates, similarity, block_shingles)
     members = _without_loners(_open_members(placed), candidates, similarity, crowded_bucket)
     links = _link_across_blocks(members, placed, candidates, similarity, block_shingles)
@@ -75,24 +164,9 @@ def find_near_duplicates(
     )
     grouped = written(grouped.select("digest", "row_key", group), "groups")
     firsts = written(grouped.groupBy("group").agg(F.min("row_key").alias("first")), "firsts")
-    first = F.coalesce("first", "row_key")
     return sketches.join(
         grouped.join(firsts, "group").select("digest", "first"), "digest", "left"
-    ).select(
-        "doc_id",
-        "row_key",
-        "n_shingles",
-        first["doc_id"].alias("component_id"),
-        (first == F.col("row_key")).alias("kept"),
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One row of `docs`, with all its columns, for each group of `find_near_duplicates`."""
-    groups = find_near_duplicates(docs, **settings)
-    copies = written(groups.where(~F.col("kept")).select("row_key"), "near-copies")
-    distinct = packed(docs).dropDuplicates(["row_key"])
-    return distinct.join(copies, "row_key", "left_anti").select("row.*")
+    ).select("doc_id", "row_key", "n_shingles", F.coalesce("first", "row_key").alias("first"))
 
 
 def _anchored(nodes: DataFrame) -> DataFrame:
@@ -111,14 +185,14 @@ def _anchored(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _with_texts(anchored: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_texts(anchored: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidates with their texts. Other texts are left behind during the scan."""
     weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")
     wanted = anchored.join(nodes, "node").select(*anchored.columns, "row_key", "n_shingles", weight)
     wanted = written(wanted, "candidates")
-    texts = narrowed(texts_of(docs), wanted.select("row_key.doc_id"), ["doc_id"])
+    texts = narrowed(texts, wanted.select("row_key.doc_id"), ["doc_id"])
     texts = texts.select("row_key", "text").dropDuplicates(["row_key"])
-    buckets = nodes.select("row_key", "buckets")
+    buckets = nodes.select("row_key", "row_key.edition", "buckets")
     described = wanted.join(buckets, "row_key").join(texts, "row_key").drop("row_key")
     return written(described, "candidate-texts")
 
@@ -183,8 +257,10 @@ def _without_loners(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in sliced(batches):
             shingles, bounds = similarity.shingles(batch["text"])
-            owners = np.repeat(batch["node"].to_numpy(), np.diff(bounds))
-            shingles, owners = _sole_owners(shingles, owners)
+            owners, editions = (
+                np.repeat(batch[name].to_numpy(), np.diff(bounds)) for name in ("node", "edition")
+            )
+            shingles, owners = _sole_owners(shingles ^ editions.astype(np.uint64), owners)
             numbers = (shingles // np.uint64((2**64 - 1) // ranges)).astype(np.int64)
             starts = np.append(np.flatnonzero(np.diff(numbers, prepend=-1)), len(numbers))
             lists = [pa.ListArray.from_arrays(starts, v.view(np.int64)) for v in (shingles, owners)]
@@ -195,9 +271,8 @@ def _without_loners(
         owners = _sole_owners(*flat)[1]
         return np.unique(owners[owners >= 0], return_counts=True)
 
-    dealt = map_batches(
-        crowd.select("node", "text"), deal, "block long, hashes array<long>, owners array<long>"
-    )
+    fields = "block long, hashes array<long>, owners array<long>"
+    dealt = map_batches(crowd.select("node", "edition", "text"), deal, fields)
     counted = _per_block(dealt, count, "node long, own long")
     own = counted.groupBy("node").agg(F.sum("own").alias("own"))
     is_loner = 100 * (F.col("n_shingles") - F.col("own")) < similarity.percent * F.col("n_shingles")

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from jobledger.llm.vocabularies import BYTE_BPE, read_tokenizer
-from tests.llm.support import documents, odd_rows, prose, rows_of
+from tests.llm.support import documents, in_order, odd_rows, prose, rows_of
 
 ITEM = prose(900, 40)
 FOOTER = "\nall rights reserved\nsubscribe today"
@@ -22,12 +22,15 @@ def write_tables(spark, folder, rows):
 def test_each_stage_removes_its_own_planted_documents(spark, tmp_path):
     clean = {id_: prose(id_, 150) for id_ in range(60)}
     clean[0] += FOOTER
+    clean[3] = "\n".join(prose(300 + line, 40) for line in range(8))
     planted = {
         **{100 + n: prose(100 + n, 90).replace(" ", "### ") for n in range(5)},
         **{110 + n: f"idiot {prose(110 + n, 90)} moron scum" for n in range(5)},
         120: clean[1],
         121: prose(121, 150) + FOOTER,
         130: f"{clean[2]} changed",
+        131: clean[3].replace("\n", " changed\n", 1),
+        132: clean[3].replace("\n", " altered\n", 2),
         140: f"{prose(140, 100)} {ITEM}",
     }
     folder = write_tables(spark, tmp_path, (clean | planted).items())
@@ -40,7 +43,7 @@ def test_each_stage_removes_its_own_planted_documents(spark, tmp_path):
     assert removed == {
         "quality": [*range(100, 105), *range(110, 115)],
         "line_dedup": [120],
-        "near_dedup": [130],
+        "near_dedup": [130, 131, 132],
         "decontamination": [140],
     }
 
@@ -56,3 +59,14 @@ def test_odd_and_empty_tables_pass_through(spark, tmp_path, rows):
     ids = [row[0] for row in rows_of(result)]
     assert not {0, 1, 2} & set(ids)
     assert (ids.count(3), ids.count(4), ids.count(None)) == ((2, 1, 1) if rows else (0, 0, 0))
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_directly(spark, tmp_path, name, stage):
+    """The stored documents under two of the ids are copies, but of texts that these rows lack."""
+    rows, folder = odd_rows(2000), write_tables(spark, tmp_path, [(5, ITEM), (6, ITEM)])
+    result = stage(spark, documents(spark, rows), folder)
+    kept = set(rows) if name == "near_dedup" else rows
+    assert rows_of(result, "doc_id") == in_order(row[:1] for row in kept)
+    if name != "bpe":
+        assert rows_of(result, "doc_id", "text") == in_order(kept)
