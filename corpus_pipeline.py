@@ -22,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, and the documents that consist of nothing else.
+    """Delete the lines that came earlier, and the documents that consist of nothing else.
 
     Null and blank texts pass unchanged. Rows that are equal in id and text are changed alike.
     """
@@ -32,9 +32,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that overlaps by 80% in five-word shingles.
 
-    Null ids come last, repeated rows stay once, and null or blank texts are like no other.
+    Texts are compared as they are now, and as they were in `documents`, since the stage before has
+    cut out the very lines that near copies share. Null ids come last, repeated rows stay once, and
+    null or blank texts are like no other.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, originals=read_table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
