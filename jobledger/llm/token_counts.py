@@ -20,6 +20,9 @@ from jobledger.llm.words import Words, buffers
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# Mandelbrot's shift of the ranks in Zipf's law, as usually fitted for words.
+ZIPF_SHIFT = 2.7
+
 
 def count_tokens(docs: DataFrame, model: str = SCORED_PIECES) -> DataFrame:
     """`doc_id`, `n_tokens` and `path_score` of each text's best segmentation into pieces.
@@ -28,7 +31,8 @@ def count_tokens(docs: DataFrame, model: str = SCORED_PIECES) -> DataFrame:
     those of its unigram encoder: the highest sum of scores wins, of equal sums the one whose last
     piece is longest, and a character without a piece counts as its UTF-8 bytes or, if the model
     has no byte pieces, as one token per run of such characters. Sums are taken in double precision.
-    A file that was trained as BPE is segmented the unigram way too, which is not how BPE would.
+    A file that was trained as BPE is segmented the unigram way too, with the `piece_scores` that
+    its ranks suggest. Its counts are then close to those of BPE, but not the same.
 
     A null or empty text has no tokens and a score of 0. Every row is counted on its own.
     """
@@ -41,6 +45,25 @@ def count_tokens(docs: DataFrame, model: str = SCORED_PIECES) -> DataFrame:
     return counted.select("doc_id", "n_tokens", "path_score")
 
 
+def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
+    """The log probability of each ordinary piece.
+
+    A BPE file holds whole numbers instead, the negated ranks of its merges. Summed as they are,
+    they would prefer many early pieces to one late one. So they become frequencies by Zipf's law.
+    """
+    reserved = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
+    scores = {
+        model.id_to_piece(id_): model.get_score(id_)
+        for id_ in range(model.get_piece_size())
+        if not any(has_role(id_) for has_role in reserved)
+    }
+    if not all(score.is_integer() for score in scores.values()):
+        return scores
+    shares = 1 / (np.arange(1, len(scores) + 1) + ZIPF_SHIFT)
+    by_rank = np.log(shares / shares.sum()).astype(np.float32).tolist()
+    return dict(zip(sorted(scores, key=scores.get, reverse=True), by_rank, strict=True))
+
+
 class Viterbi:
     """The count and score of the best segmentation of normalised text."""
 
@@ -84,13 +107,7 @@ class UnigramCounter:
 
     def __init__(self, content: bytes):
         self._model = model = SentencePieceProcessor(model_proto=content)
-        ids = range(model.get_piece_size())
-        reserved = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        scores = {
-            model.id_to_piece(id_): model.get_score(id_)
-            for id_ in ids
-            if not any(has_role(id_) for has_role in reserved)
-        }
+        ids, scores = range(model.get_piece_size()), piece_scores(model)
         # Where no piece runs on from one word into the next, every path breaks between words.
         self._words_are_apart = SPACE in scores and not any(
             SPACE in piece.lstrip(SPACE) for piece in scores

@@ -1,3 +1,5 @@
+import struct
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -6,16 +8,29 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from jobledger.llm import queries
-from jobledger.llm.token_counts import UnigramCounter, Viterbi, count_tokens
+from jobledger.llm.token_counts import UnigramCounter, Viterbi, count_tokens, piece_scores
 from jobledger.llm.vocabularies import SCORED_PIECES, read_tokenizer
 from tests.llm.support import documents, in_order, odd_rows, rows_of, sample
 from tests.support import sample_dir
 
 CONTENT = read_tokenizer(SCORED_PIECES)
 COUNTER = UnigramCounter(CONTENT)
+AS_BPE = SentencePieceProcessor(model_proto=CONTENT)
+
+
+def as_unigram_file() -> bytes:
+    """The file with log probabilities in place of its ranks, and declared to be a unigram model."""
+    content, scores, at = bytearray(CONTENT), piece_scores(AS_BPE), 0
+    for piece in AS_BPE.id_to_piece(list(range(AS_BPE.get_piece_size()))):
+        # A piece's protocol-buffer field is followed by that of its score.
+        field = bytes([len(piece.encode())]) + piece.encode() + b"\x15"
+        at = CONTENT.index(field, at) + len(field)
+        struct.pack_into("<f", content, at, scores.get(piece, 0))
+    # One more field, trainer_spec { model_type: UNIGRAM }, overrides the file's own.
+    return bytes(content) + b"\x12\x02\x18\x01"
 
-# One more protocol-buffer field, trainer_spec { model_type: UNIGRAM }, overrides the file's own.
-AS_UNIGRAM = SentencePieceProcessor(model_proto=CONTENT + b"\x12\x02\x18\x01")
+
+AS_UNIGRAM = SentencePieceProcessor(model_proto=as_unigram_file())
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +57,14 @@ def test_ties_and_unknown_runs_follow_the_library(scores, text):
     assert Viterbi(scores, False).best(text)[0] == len(Unigram(pieces, unk_id=0).tokenize(text))
 
 
+def test_ranks_become_scores_under_which_counts_are_close_to_the_files_own():
+    assert piece_scores(AS_UNIGRAM) == piece_scores(AS_BPE)
+    assert COUNTER.count(pa.array(["the information about the government"]))[0].tolist() == [5]
+    texts = [text for (text,) in sample("documents", "text")]
+    own = sum(map(len, AS_BPE.encode(texts)))
+    assert COUNTER.count(pa.array(texts))[0].sum() == pytest.approx(own, rel=0.02)
+
+
 def test_a_tie_goes_to_the_longer_last_piece():
     assert Viterbi({"a": -1, "b": -1, "ab": -2}, False).best("ab") == (1, -2)
     assert Viterbi({"a": -1}, True).best("aé€")[0] == 6
