@@ -12,7 +12,8 @@ classes their prior odds, so the network is left to learn what only the wider co
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate, pairwise
 from typing import Self
 
@@ -27,15 +28,14 @@ HIDDEN = 32
 CLASSES = 64
 BATCH_ROWS = 192
 
-# The commonest tokens have an embedding of their own, and the others share that of their class.
-OWN_EMBEDDINGS = 2048
-SYMBOLS = OWN_EMBEDDINGS + CLASSES
+# Pairs of the commonest tokens are looked up in a dense table. All other pairs are joined.
+COMMON_TOKENS = 2048
 
 # Counts of adjacent tokens are smoothed towards plain frequencies, which count as this many pairs.
 PRIOR_PAIRS = 10
 
+# The weights that every token uses. One embedding per symbol follows them.
 SHAPES = {
-    "embedding": (SYMBOLS, WIDTH),
     "query": (WIDTH, WIDTH),
     "distance": (2 * STRIDE,),
     "from_token": (WIDTH, HIDDEN),
@@ -44,7 +44,7 @@ SHAPES = {
 }
 _ENDS = [0, *accumulate(map(math.prod, SHAPES.values()))]
 _PARTS = {name: slice(*ends) for name, ends in zip(SHAPES, pairwise(_ENDS), strict=True)}
-PARAMETERS = _ENDS[-1]
+SHARED_WEIGHTS = _ENDS[-1]
 
 # How far each key of a window lies before each query. Negative distances are the future.
 _DISTANCES = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
@@ -59,13 +59,11 @@ _BITS = math.log2(math.e)
 # Products over this many tokens stay in the cache, where BLAS multiplies without copying first.
 _BLOCK_TOKENS = 256
 
-# Where each embedding lies among all, in pairs of numbers. Pairs are added up as complex numbers.
-_PAIRS = np.arange(SYMBOLS * WIDTH // 2).reshape(-1, WIDTH // 2)
-
 
 def named(parameters: np.ndarray) -> dict[str, np.ndarray]:
     """Views of the parts of a flat vector of parameters or gradients."""
-    return {name: parameters[part].reshape(SHAPES[name]) for name, part in _PARTS.items()}
+    shared = {name: parameters[part].reshape(SHAPES[name]) for name, part in _PARTS.items()}
+    return shared | {"embedding": parameters[SHARED_WEIGHTS:].reshape(-1, WIDTH)}
 
 
 @dataclass(frozen=True)
@@ -85,14 +83,20 @@ class Rows:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Per id: its symbol (its embedding), class and share of the corpus. The last ends a text."""
+    """Per id: its symbol, class and share of the corpus. The last id ends a text.
+
+    A symbol is an id's rank by frequency and has its own embedding. Ids that the corpus lacks, of
+    which nothing can be learnt, share the last one. The first `common` symbols are the commonest.
+    """
 
     symbols: np.ndarray
     classes: np.ndarray
     shares: np.ndarray
+    size: int
+    common: int
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> Self:
+    def from_counts(cls, counts: np.ndarray, common: int = COMMON_TOKENS) -> Self:
         """Classes of about equal mass, in order of frequency. Half a count is added to every id."""
         order = np.argsort(-counts, kind="stable")
         mass = (counts + 0.5) / (counts + 0.5).sum()
@@ -102,30 +106,46 @@ class Lexicon:
             even = np.searchsorted(reached, before + (1 - before) / (CLASSES - number + 1))
             start = min(max(even, start + 1), len(counts) - CLASSES + number)
             classes[order[start:]] = number
-        symbols = OWN_EMBEDDINGS + classes
-        symbols[order[:OWN_EMBEDDINGS]] = np.arange(min(OWN_EMBEDDINGS, len(counts)))
-        return cls(symbols, classes, mass)
-
-    def pairs(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each token and each text's end, one number for its symbol and the one before it."""
-        end = self.symbols[-1]
-        symbols = np.insert(self.symbols.take(ids), np.append(0, bounds[1:]), end)
-        return SYMBOLS * symbols[:-1] + symbols[1:]
-
-    def choices(self, pair_counts: np.ndarray) -> "Choices":
-        """What the token before says of the next, from the number of times of each pair."""
-        class_of = np.zeros(SYMBOLS, np.int64)
-        class_of[self.symbols] = self.classes
-        of_symbols = np.bincount(self.symbols, self.shares, SYMBOLS)
-        class_shares = np.bincount(self.classes, self.shares)
-        counts = pair_counts.reshape(SYMBOLS, SYMBOLS).astype(np.float32)
-        by_class = counts @ np.eye(CLASSES, dtype=np.float32)[class_of]
-        counts += PRIOR_PAIRS * of_symbols / class_shares[class_of]
-        counts /= (by_class + PRIOR_PAIRS)[:, class_of]
-        of_pairs = np.log(counts, out=counts, where=counts > 0).ravel()
-        by_class += PRIOR_PAIRS * class_shares
-        priors = by_class / by_class.sum(axis=1, keepdims=True)
-        return Choices(priors, of_pairs, np.log(self.shares / of_symbols[self.symbols]))
+        seen = int(np.count_nonzero(counts))
+        symbols = np.minimum(np.argsort(order), seen)
+        return cls(symbols, classes, mass, seen + 1, min(seen + 1, common))
+
+    @cached_property
+    def ids(self) -> np.ndarray:
+        """An id for each symbol."""
+        ids = np.zeros(self.size, np.int64)
+        ids[self.symbols] = np.arange(len(self.symbols))
+        return ids
+
+    @cached_property
+    def shares_of_class(self) -> np.ndarray:
+        """Each id's share of its class."""
+        return self.shares / np.bincount(self.classes, self.shares)[self.classes]
+
+    def pairs(self, ids: np.ndarray, bounds: np.ndarray) -> "Pairs":
+        """Each token and each text's end, with the token before it."""
+        ended = np.insert(ids.astype(np.int64), np.append(0, bounds[1:]), len(self.symbols) - 1)
+        symbols = self.symbols.take(ended)
+        first, second = symbols[:-1], symbols[1:]
+        rare = np.flatnonzero(np.maximum(first, second) >= self.common)
+        cells = self.common * first + second
+        cells[rare] = self.common**2
+        return Pairs(first, ended[1:], cells, rare, self.size * first[rare] + second[rare])
+
+    def lifts(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The log of how much likelier pairs are for having been counted than they would be."""
+        expected = PRIOR_PAIRS * self.shares_of_class[self.ids[numbers % self.size]]
+        return np.log1p(counts / expected)
+
+    def choices(self, by_class: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> "Choices":
+        """From how often each class follows each symbol, and the counts of the common pairs."""
+        by_class = by_class.reshape(self.size, CLASSES).astype(np.float32)
+        priors = by_class + PRIOR_PAIRS * np.bincount(self.classes, self.shares).astype(np.float32)
+        lifts = np.zeros(self.common**2 + 1, np.float32)
+        first, second = np.divmod(numbers, self.size)
+        lifts[self.common * first + second] = self.lifts(numbers, counts)
+        discounts = -np.log1p(by_class.ravel() / PRIOR_PAIRS)
+        return Choices(priors / priors.sum(axis=1, keepdims=True), discounts, lifts)
 
     def rows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[Rows, np.ndarray]:
         """The texts between `bounds` laid out in rows, and the bounds of their rows."""
@@ -143,22 +163,37 @@ class Lexicon:
         return Rows(inputs.reshape(-1, STRIDE), targets.reshape(-1, STRIDE), opens_text), row_bounds
 
 
+@dataclass(frozen=True)
+class Pairs:
+    """Adjacent tokens: the symbol of the `first`, the id of the `second`, and the pair's `cell`.
+
+    Only common pairs have a cell of their own. The others lie at `rare` and go by their `numbers`.
+    """
+
+    first: np.ndarray
+    second: np.ndarray
+    cells: np.ndarray
+    rare: np.ndarray
+    numbers: np.ndarray
+
+
 @dataclass(frozen=True)
 class Choices:
     """What counts say of the next token.
 
-    `priors` holds the chance of each class after each symbol. The others are log chances: of a
-    symbol given its class and the symbol before, and of an id given its symbol.
+    `priors` holds the chance of each class after each symbol. Within a class, an id's log chance is
+    that of its share, plus the discount of the class after that symbol, plus the lift of the pair.
     """
 
     priors: np.ndarray
-    of_pairs: np.ndarray
-    of_ids: np.ndarray
+    discounts: np.ndarray
+    lifts: np.ndarray
 
 
-def initial_parameters(seed: int = 0) -> np.ndarray:
+def initial_parameters(symbols: int, seed: int = 0) -> np.ndarray:
     """Small random weights that attend to recent tokens and hardly change the prior odds."""
-    parameters = np.random.default_rng(seed).normal(0, 0.25, PARAMETERS).astype(np.float32)
+    size = SHARED_WEIGHTS + symbols * WIDTH
+    parameters = np.random.default_rng(seed).normal(0, 0.25, size).astype(np.float32)
     weights = named(parameters)
     weights["distance"][:] = -0.75 * np.abs(np.arange(2 * STRIDE) - 1).clip(max=6)
     weights["output"] *= 0.1
@@ -203,7 +238,8 @@ class Pass:
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed negative `log_probabilities`. It uses up the pass."""
-        weights, flat = self._weights, np.zeros(PARAMETERS, self._odds.dtype)
+        weights, embedded = self._weights, self._weights["embedding"].size
+        flat = np.zeros(SHARED_WEIGHTS + embedded, self._odds.dtype)
         slopes, attention, windows = named(flat), self._attention, self._windows
 
         d_logits = self._odds
@@ -235,47 +271,62 @@ class Pass:
         d_embedded = np.zeros((len(windows) + 1, STRIDE, WIDTH), flat.dtype)
         np.add(d_tokens.reshape(-1, STRIDE, WIDTH), d_windows[:, STRIDE:], out=d_embedded[1:])
         d_embedded[:-1] += d_windows[:, :STRIDE]
-        pair, places = np.result_type(flat, np.complex64), _PAIRS.take(self._rows.inputs, axis=0)
+        # Two numbers at a time are added to the embeddings, as one complex number.
+        pair = np.result_type(flat, np.complex64)
+        places = np.arange(embedded // 2).reshape(-1, WIDTH // 2).take(self._rows.inputs, axis=0)
         totals, terms = (values.ravel().view(pair) for values in (slopes["embedding"], d_embedded))
         np.add.at(totals, places.ravel(), terms)
         return flat
 
 
 class Trainer:
-    """RMSProp on a private copy of the parameters."""
+    """RMSProp on a private copy of the parameters. A step touches only its batch's embeddings."""
 
     def __init__(self, parameters: np.ndarray, priors: np.ndarray, rate: float):
         self.parameters, self._priors, self._rate = parameters.copy(), priors, rate
-        self._weights = named(self.parameters)
-        self._square, self._steps = np.zeros_like(parameters), 0
+        self._lines = self.parameters.reshape(-1, WIDTH)
+        self._square = np.zeros_like(self._lines)
+        self._steps = np.zeros(len(self._lines), np.float32)
+        self._renumbered = np.zeros(len(priors), np.int64)
 
     def learn(self, rows: Rows) -> None:
         """One step per batch."""
+        shared = np.arange(SHARED_WEIGHTS // WIDTH)
         for batch in rows.batches():
-            gradient = Pass(self._weights, self._priors, batch).gradient()
-            self._steps += 1
-            # The small constant also keeps the squares of unused embeddings from underflowing.
-            change = np.square(gradient)
-            change += 1e-2
-            change -= self._square
-            change *= max(0.01, 1 / self._steps)
-            self._square += change
-            gradient *= self._rate
-            self.parameters -= np.divide(gradient, np.sqrt(self._square, out=change), out=gradient)
-
-
-def log10_scores(
+            used = np.flatnonzero(np.bincount(batch.inputs.ravel()))
+            self._renumbered[used] = np.arange(len(used))
+            own = replace(batch, inputs=self._renumbered.take(batch.inputs))
+            lines = np.append(shared, len(shared) + used)
+            weights = self._lines.take(lines, axis=0)
+            gradient = Pass(named(weights.ravel()), self._priors.take(used, axis=0), own).gradient()
+            self._lines[lines] = weights - self._step(lines, gradient.reshape(-1, WIDTH))
+
+    def _step(self, lines: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        self._steps[lines] = steps = self._steps.take(lines) + 1
+        square = self._square.take(lines, axis=0)
+        square += (np.square(gradient) + 1e-2 - square) * np.maximum(0.01, 1 / steps)[:, None]
+        self._square[lines] = square
+        return self._rate * gradient / np.sqrt(square)
+
+
+def log_scores(
     parameters: np.ndarray, lexicon: Lexicon, choices: Choices, ids: np.ndarray, bounds: np.ndarray
-) -> np.ndarray:
-    """The log10 probability of each text between `bounds`, its end included."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log probability of each text between `bounds`, but for the lifts of its rare pairs.
+
+    Also the numbers of those pairs, and their bounds by text.
+    """
     weights, (rows, row_bounds) = named(parameters), lexicon.rows(ids, bounds)
     passes = (Pass(weights, choices.priors, batch) for batch in rows.batches())
     per_place = [forward.log_probabilities() for forward in passes]
     of_classes = run_sums(np.concatenate(per_place), STRIDE * row_bounds, float)
-    with_ends = bounds + np.arange(len(bounds))
-    of_symbols = run_sums(choices.of_pairs.take(lexicon.pairs(ids, bounds)), with_ends, float)
-    of_ids = run_sums(choices.of_ids.take(ids), bounds, float) + choices.of_ids[-1]
-    return (of_classes + of_symbols + of_ids) / np.log(10)
+
+    pairs, with_ends = lexicon.pairs(ids, bounds), bounds + np.arange(len(bounds))
+    within = np.log(lexicon.shares_of_class).astype(np.float32).take(pairs.second)
+    within += choices.discounts.take(CLASSES * pairs.first + lexicon.classes.take(pairs.second))
+    within += choices.lifts.take(pairs.cells)
+    scores = of_classes + run_sums(within, with_ends, float)
+    return scores, pairs.numbers, np.searchsorted(pairs.rare, with_ends)
 
 
 def _powers_of_two(scores: np.ndarray) -> np.ndarray:

@@ -2,10 +2,12 @@
 
 Texts are tokenized once. Training is one pass over all training documents, dealt by hash into
 phases of growing size. In a phase every task starts from the same parameters and learns from its
-own documents, and Spark averages the results by their tokens. Only counts and parameters, both of
-fixed size, are ever collected, and a lost task simply learns its share again.
+own documents, and Spark averages the results by their tokens. Only counts and parameters that the
+vocabulary bounds are ever collected, and a lost task simply learns its share again. The counts of
+rare pairs of tokens grow with the corpus, so they stay a table and are joined.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.llm import attention
-from jobledger.llm.corpus import map_batches, sliced, texts_of, with_fields
+from jobledger.llm.corpus import map_batches, sliced, texts_of, with_fields, written
 from jobledger.llm.vocabularies import MULTILINGUAL_RANKS, RankTokenizer, loaded, read_tokenizer
 from jobledger.llm.word_baseline import Baseline, numbered
 from jobledger.llm.words import SPACED_LOWER, Words, buffers
@@ -38,6 +40,7 @@ class LanguageModel:
     tokenizer: bytes
     lexicon: attention.Lexicon
     choices: attention.Choices
+    rare_pairs: DataFrame
     parameters: np.ndarray
 
 
@@ -110,16 +113,9 @@ def _train(training: DataFrame, content: bytes) -> LanguageModel:
         yield _nonzero(counts)
 
     counts = _summed(training.select("ids"), count, size + 1)
-    lexicon = attention.Lexicon.from_counts(counts)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        counts = np.zeros(attention.SYMBOLS**2, np.int32)
-        for batch in sliced(batches, "ids"):
-            np.add.at(counts, lexicon.pairs(*_unpacked(batch["ids"], id_type)), np.int32(1))
-        yield _nonzero(counts)
-
-    choices = lexicon.choices(_summed(training.select("ids"), count_pairs, attention.SYMBOLS**2))
-    parameters, first_lot = attention.initial_parameters(), 0
+    lexicon = attention.Lexicon.from_counts(counts, attention.COMMON_TOKENS)
+    choices, rare_pairs = _count_pairs(training.select("ids"), lexicon, id_type)
+    parameters, first_lot = attention.initial_parameters(lexicon.size), 0
     lots = sum(share for share, _ in PHASES)
     lot = F.pmod(F.xxhash64("row_key"), F.lit(lots))
     for share, rate in PHASES:
@@ -128,7 +124,39 @@ def _train(training: DataFrame, content: bytes) -> LanguageModel:
         rows = rows.coalesce(tasks)
         parameters = _phase(rows, lexicon, choices.priors, parameters, rate, id_type)
         first_lot += share
-    return LanguageModel(content, lexicon, choices, parameters)
+    return LanguageModel(content, lexicon, choices, rare_pairs, parameters)
+
+
+def _count_pairs(
+    rows: DataFrame, lexicon: attention.Lexicon, id_type: str
+) -> tuple[attention.Choices, DataFrame]:
+    """What the counts of all adjacent tokens say, and the `lift` of each rare pair's `place`."""
+    size, common = lexicon.size, lexicon.common
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        counts = np.zeros(common**2 + 1, np.int32)
+        for batch in sliced(batches, "ids"):
+            pairs = lexicon.pairs(*_unpacked(batch["ids"], id_type))
+            np.add.at(counts, pairs.cells, np.int32(1))
+            yield np.unique(pairs.numbers, return_counts=True)
+        cells, times = _nonzero(counts[:-1])
+        yield [size * (cells // common) + cells % common, times]
+
+    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            first, second = np.divmod(batch["place"].to_numpy(), size)
+            yield [attention.CLASSES * first + lexicon.classes[lexicon.ids[second]], batch["value"]]
+
+    def lifted(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            yield [batch["place"], lexicon.lifts(*(own.to_numpy() for own in batch.columns))]
+
+    counts = materialize(_sums(rows, count), "pair-counts")
+    is_common = (F.col("place") < size * common) & (F.col("place") % size < common)
+    dense = [column.to_numpy() for column in counts.where(is_common).toArrow().columns]
+    choices = lexicon.choices(_summed(counts, by_class, size * attention.CLASSES), *dense)
+    rare = map_batches(counts.where(~is_common), lifted, "place long, lift double")
+    return choices, written(rare, "rare-pairs")
 
 
 def _phase(
@@ -149,10 +177,10 @@ def _phase(
             ids, bounds = _unpacked(batch["ids"], id_type)
             trainer.learn(lexicon.rows(ids, bounds)[0])
             tokens += len(ids) + len(batch)
-        yield [np.arange(len(start) + 1), tokens * np.append(trainer.parameters.astype(float), 1)]
+        yield _nonzero(tokens * np.append(trainer.parameters - start, 1.0))
 
     totals = _summed(rows, learn, len(start) + 1)
-    return (totals[:-1] / totals[-1]).astype(np.float32) if totals[-1] else start
+    return (start + totals[:-1] / totals[-1]).astype(np.float32) if totals[-1] else start
 
 
 def _nonzero(counts: np.ndarray) -> list:
@@ -162,17 +190,27 @@ def _nonzero(counts: np.ndarray) -> list:
 
 def _summed(rows: DataFrame, work, size: int) -> np.ndarray:
     """The sum of the sparse vectors of `size` places that `work` yields, added up by Spark."""
-    parts = map_batches(rows, work, "place long, value double")
-    sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    sums = _sums(rows, work).toArrow()
     return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy(), size)
 
 
+def _sums(rows: DataFrame, work) -> DataFrame:
+    parts = map_batches(rows, work, "place long, value double")
+    return parts.groupBy("place").agg(F.sum("value").alias("value"))
+
+
 def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     id_type = RankTokenizer(model.tokenizer).id_type
     parts = model.parameters, model.lexicon, model.choices
     shared = encoded.sparkSession.sparkContext.broadcast(parts)
 
     def rate(packed: pa.Array) -> list:
-        return [attention.log10_scores(*shared.value, *_unpacked(packed, id_type))]
-
-    return with_fields(encoded, rate, "score double", "ids")
+        scores, rare, bounds = attention.log_scores(*shared.value, *_unpacked(packed, id_type))
+        return [scores, pa.LargeListArray.from_arrays(bounds, rare)]
+
+    rated = with_fields(encoded, rate, "partial double, pairs array<long>", "ids").drop("ids")
+    rated = written(rated.withColumn("rated", F.monotonically_increasing_id()), "partial-scores")
+    rare = rated.select("rated", F.explode("pairs").alias("place")).join(model.rare_pairs, "place")
+    lifts = rare.groupBy("rated").agg(F.sum("lift").alias("lift"))
+    total = (F.col("partial") + F.coalesce("lift", F.lit(0.0))) / math.log(10)
+    return rated.drop("pairs").join(lifts, "rated", "left").withColumn("score", total)

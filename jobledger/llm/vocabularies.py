@@ -5,9 +5,9 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, compress, groupby, islice, pairwise
+from itertools import batched, compress, islice, pairwise
 from operator import not_
 from pathlib import Path
 
@@ -34,7 +34,6 @@ WORD_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"""
 MAX_FILE_BYTES = 64 << 20
 
 _WORD_MARK, _WORDS_PER_CALL = "^", 100
-_LONGEST_STRETCH = 1000
 
 # Latin-1 letters, which compose with nothing and have one lower case each.
 _PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -178,22 +177,10 @@ class RankTokenizer:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """A call costs more than a word does, so the words go together, and part at the spaces."""
-        parts = []
-        for is_endless, group in groupby(words, lambda word: len(word) >= _LONGEST_STRETCH):
-            parts += map(self._stretches, group) if is_endless else [self._spaced(group)]
-        ids = np.concatenate([np.empty(0, np.uint32), *parts]).astype(self.id_type)
+        ids = self._encode(" ".join(["", *words])).astype(self.id_type)
         starts, raw = ids.itemsize * np.flatnonzero(self._opens_word.take(ids)), ids.tobytes()
         return [raw[start:end] for start, end in pairwise([*starts.tolist(), len(raw)])]
 
-    def _spaced(self, words: Iterable[str]) -> np.ndarray:
-        return self._encode(" ".join(["", *words]))
-
-    def _stretches(self, word: str) -> np.ndarray:
-        """Merging takes quadratic time, so an endless word is encoded stretch by stretch."""
-        spaced = f" {word}"
-        starts = range(0, len(spaced), _LONGEST_STRETCH)
-        return np.concatenate([self._encode(spaced[at : at + _LONGEST_STRETCH]) for at in starts])
-
 
 @lru_cache(maxsize=1)
 def loaded(kind: Callable, content: bytes):

@@ -2,21 +2,23 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobledger.llm import attention, queries
-from jobledger.llm.attention import STRIDE, Lexicon, Pass, log10_scores, named
+from jobledger.llm import attention, lm_scoring, queries
+from jobledger.llm.attention import STRIDE, Lexicon, Pass, log_scores, named
 from jobledger.llm.lm_scoring import score, score_against_baseline, train_and_score
 from jobledger.llm.word_baseline import baseline_scores
+from jobledger.llm.words import run_sums
 from tests.llm.support import documents, in_order, odd_rows, prose, rows_of, sample
 from tests.support import sample_dir
 
 DRAW = np.random.default_rng(0)
-LEXICON = Lexicon.from_counts(DRAW.integers(0, 50, 100))
-PARAMETERS = DRAW.normal(0, 0.3, attention.PARAMETERS)
+LEXICON = Lexicon.from_counts(DRAW.integers(1, 50, 100), common=60)
+PARAMETERS = DRAW.normal(0, 0.3, len(attention.initial_parameters(LEXICON.size)))
 END = 99
 PAIR_COUNTS = DRAW.integers(0, 9, (100, 100))
 
@@ -68,27 +70,48 @@ def test_batched_windows_score_each_token_once_as_defined():
         for ids in texts
     ]
     ids, bounds = np.array(sum(texts, [])), np.cumsum([0, *sizes])
-    by_symbol = np.zeros((attention.SYMBOLS, attention.SYMBOLS))
-    by_symbol[np.ix_(LEXICON.symbols, LEXICON.symbols)] = PAIR_COUNTS
-    scores = log10_scores(PARAMETERS, LEXICON, LEXICON.choices(by_symbol), ids, bounds)
-    assert scores == pytest.approx(expected)
+    symbols, counts = LEXICON.symbols, PAIR_COUNTS.ravel()
+    by_class = np.zeros((LEXICON.size, attention.CLASSES))
+    np.add.at(by_class, np.ix_(symbols, LEXICON.classes), PAIR_COUNTS)
+    numbers = np.add.outer(LEXICON.size * symbols, symbols).ravel()
+    is_common = np.maximum.outer(symbols, symbols).ravel() < LEXICON.common
+    choices = LEXICON.choices(by_class, numbers[is_common], counts[is_common])
+    scores, rare, rare_bounds = log_scores(PARAMETERS, LEXICON, choices, ids, bounds)
+    lifts = LEXICON.lifts(rare, np.bincount(numbers, counts)[rare])
+    assert (scores + run_sums(lifts, rare_bounds, float)) / np.log(10) == pytest.approx(expected)
     assert next_token_chances(texts[4]).sum() == pytest.approx(1)
 
 
-def test_ids_that_share_an_embedding_still_add_up_to_their_class():
-    lexicon = Lexicon.from_counts(DRAW.integers(0, 50, 5000))
-    choices = lexicon.choices(np.bincount(lexicon.symbols, minlength=attention.SYMBOLS**2))
-    after_first = choices.of_pairs[lexicon.symbols] + choices.of_ids
-    assert np.bincount(lexicon.classes, np.exp(after_first)) == pytest.approx(1, rel=1e-5)
+def test_every_seen_id_has_an_embedding_that_only_its_own_batches_move():
+    counts = DRAW.integers(0, 50, 5000)
+    lexicon = Lexicon.from_counts(counts)
+    assert len(set(lexicon.symbols[counts > 0])) == np.count_nonzero(counts) == lexicon.size - 1
+    start, ids = attention.initial_parameters(lexicon.size), np.flatnonzero(counts == 1)[:40]
+    trainer = attention.Trainer(start, np.ones((lexicon.size, attention.CLASSES), "f"), 0.01)
+    trainer.learn(lexicon.rows(ids, np.array([0, len(ids)]))[0])
+    moved = np.flatnonzero(named(trainer.parameters - start)["embedding"].any(axis=1))
+    assert set(moved) == {*lexicon.symbols[ids], lexicon.symbols[-1]}
+
+
+def test_scores_are_the_same_whichever_pairs_are_joined(spark):
+    docs = documents(spark, [(id_, prose(id_, 60)) for id_ in range(30)])
+
+    def scores(common: int) -> list[float]:
+        with mock.patch.object(attention, "COMMON_TOKENS", common):
+            with mock.patch.object(lm_scoring, "PHASES", [(1, 0.0)]):
+                scored = train_and_score(docs, F.expr("doc_id > 5"))[1]
+        return [score for _, score in rows_of(scored, "doc_id", "score")]
+
+    assert scores(common=9) == pytest.approx(scores(common=2048), rel=1e-5)
 
 
 def test_the_gradient_equals_finite_differences():
     rows, _ = LEXICON.rows(DRAW.integers(0, END, 70), np.array([0, 45, 70]))
-    priors = DRAW.dirichlet(np.ones(attention.CLASSES), attention.SYMBOLS)
+    priors = DRAW.dirichlet(np.ones(attention.CLASSES), LEXICON.size)
     gradient = Pass(named(PARAMETERS), priors, rows).gradient()
-    for name in attention.SHAPES:
+    for name, weights in named(PARAMETERS).items():
         step = np.zeros_like(PARAMETERS)
-        named(step)[name][:] = DRAW.normal(0, 1e-7, attention.SHAPES[name])
+        named(step)[name][:] = DRAW.normal(0, 1e-7, weights.shape)
         passes = (Pass(named(PARAMETERS + move), priors, rows) for move in (step, -step))
         up, down = (one.log_probabilities().sum() for one in passes)
         assert (down - up) / 2 == pytest.approx(gradient @ step, rel=1e-4), name
