@@ -9,6 +9,9 @@ import numpy as np
 AXES = 10
 BITS = 6
 
+# Along a direction with less than this share of the widest spread, cells would sort by rounding.
+_LEAST_SPREAD = 1e-4
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """The place on the Hilbert curve of each column of grid coordinates.
@@ -50,7 +53,9 @@ class Curve:
         random, half = np.random.default_rng(seed), 1 << BITS - 1
         scaled = sample / np.abs(sample).max()
         blends = (scaled - scaled.mean(axis=0)).T @ random.standard_normal((len(sample), AXES))
-        directions = np.linalg.qr(blends)[0]
+        directions, weights = np.linalg.qr(blends)
+        spreads = np.abs(weights.diagonal())
+        directions = directions[:, spreads >= _LEAST_SPREAD * spreads.max()]
         edges = np.quantile(sample @ directions, np.arange(1, half) / half, axis=0).T
         return cls(directions, edges, random.integers(0, half, len(edges)))
 

@@ -78,8 +78,8 @@ def nearest_neighbours(
         own, asking = points.where(length == asked), askers.where(length == asked)
         sample, trial = _matrix(_sample(own, fit_vectors)["vector"]), _sample(asking, trial_queries)
         positions, size = _positions(own, [Curve.fit(sample, seed) for seed in range(curves)])
-        reach = max(k + 1, _measured_reach(own, positions, trial, k + 1, recall))
-        candidates = _merged_windows(asking, positions, size, reach)
+        reach = _measured_reach(own, positions, trial, k + 1, recall)
+        candidates = _merged_windows(asking, positions, size, reach, k + 1)
         found = found.union(_rerank(own, asking, positions, candidates, k + 1))
 
     named = found.join(points, "point").select("asker", "score", F.explode("ids").alias("vec_id"))
@@ -166,12 +166,16 @@ def _measured_reach(
     return int(np.quantile(gaps.to_numpy(), recall, method="higher")) if len(gaps) else 0
 
 
-def _merged_windows(askers: DataFrame, positions: DataFrame, size: int, reach: int) -> DataFrame:
+def _merged_windows(
+    askers: DataFrame, positions: DataFrame, size: int, measured: int, k: int
+) -> DataFrame:
     """Per `point` that asks and `home`, the distinct `seats` within reach of it on any curve.
 
     A point's seat is its position on the first curve, and a home holds `HOME_ROWS` seats in a row.
+    That curve's window is also wide enough to give `k` points by itself.
     """
-    rows = min(max(8 * reach, 256), HOME_ROWS)
+    reach = F.when(F.col("curve") == 0, max(measured, k)).otherwise(measured)
+    rows = min(max(8 * measured, 256), HOME_ROWS)
 
     def block_of(position: Column) -> Column:
         on_curve = F.least(F.greatest(position, F.lit(0)), F.lit(size - 1))
@@ -179,8 +183,8 @@ def _merged_windows(askers: DataFrame, positions: DataFrame, size: int, reach: i
 
     def gather(held: pa.Table, asking: pa.RecordBatch) -> list:
         order = np.argsort(places := held["position"].to_numpy())
-        offsets = asking["position"].to_numpy() - places.min()
-        starts, stops = (np.clip(offsets + step, 0, len(held)) for step in (-reach, reach + 1))
+        offsets, own = asking["position"].to_numpy() - places.min(), asking["reach"].to_numpy()
+        starts, stops = (np.clip(offsets + step, 0, len(held)) for step in (-own, own + 1))
         seats = held["number"].to_numpy()[order][ranges(starts, stops - starts)]
         owners = np.repeat(np.arange(len(asking)), stops - starts)
         seats = seats[np.lexsort((seats, owners))]
@@ -194,7 +198,7 @@ def _merged_windows(askers: DataFrame, positions: DataFrame, size: int, reach: i
     seated = positions.join(_seats(positions), "point")
     indexed = seated.select(block_of(at).alias("block"), at, F.col("seat").alias("number"))
     asking = positions.join(askers, "point", "left_semi")
-    asking = asking.select(window, at, F.col("point").alias("number"))
+    asking = asking.select(window, at, F.col("point").alias("number"), reach.alias("reach"))
     windows = _meet(indexed, asking, gather, "point long, home long, seats array<short>")
     merged = F.array_distinct(F.flatten(F.collect_list("seats")))
     return windows.groupBy("point", "home").agg(merged.alias("seats"))
