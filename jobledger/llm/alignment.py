@@ -24,8 +24,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from jobledger.llm import spill_counts
 from jobledger.llm.corpus import map_batches, sliced, texts_of, written
-from jobledger.llm.vocabularies import BYTE_BPE, SCORED_PIECES, WordCache, loaded, read_tokenizer
+from jobledger.llm.vocabularies import BYTE_BPE, SCORED_PIECES, WordCache, read_tokenizer
 from jobledger.llm.words import Words, bounds_of, buffers, from_buffers, ranges, run_sums
+from jobledger.llm.workers import loaded
 from jobledger.scratch import materialize
 
 # SentencePiece's sign for a space.

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from jobledger.llm.corpus import texts_of, with_fields
-from jobledger.llm.vocabularies import BYTE_BPE, WordCache, loaded, read_tokenizer
+from jobledger.llm.vocabularies import BYTE_BPE, WordCache, read_tokenizer
 from jobledger.llm.words import WHITE_SPACE, Words, buffers, from_buffers
+from jobledger.llm.workers import loaded
 
 # Byte-level vocabularies write these bytes as themselves and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

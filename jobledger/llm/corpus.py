@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobledger.llm.workers import tidy_task
 from jobledger.operators.filters import USEFUL_KEYS, KeyFilter
 from jobledger.operators.sizing import spread
 from jobledger.scratch import materialize
@@ -115,9 +116,9 @@ def per_text(
 
     @F.arrow_udf(schema)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(_byte_sizes(batch)):
-                results = zip(work(batch[part]), arrow_fields, strict=True)
+        with tidy_task():
+            for texts in (batch[part] for batch in batches for part in slices(_byte_sizes(batch))):
+                results = zip(work(texts), arrow_fields, strict=True)
                 arrays = [_typed(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
@@ -140,9 +141,10 @@ def map_batches(
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in work(batches):
-            pairs = zip(results, schema, strict=True)
-            yield pa.record_batch([_typed(values, field.type) for values, field in pairs], schema)
+        with tidy_task():
+            for results in work(batches):
+                pairs = zip(results, schema, strict=True)
+                yield pa.record_batch([_typed(own, field.type) for own, field in pairs], schema)
 
     return rows.mapInArrow(apply, fields)
 

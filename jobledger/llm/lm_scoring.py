@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from jobledger.llm import attention
 from jobledger.llm.corpus import map_batches, sliced, texts_of, with_fields, written
-from jobledger.llm.vocabularies import MULTILINGUAL_RANKS, RankTokenizer, loaded, read_tokenizer
+from jobledger.llm.vocabularies import MULTILINGUAL_RANKS, RankTokenizer, read_tokenizer
 from jobledger.llm.word_baseline import Baseline, numbered
 from jobledger.llm.words import SPACED_LOWER, Words, buffers
+from jobledger.llm.workers import loaded
 from jobledger.scratch import materialize
 
 # Each phase's share of the training documents, in 64ths, and its learning rate. The first phases

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from jobledger.llm.corpus import texts_of, with_fields
-from jobledger.llm.vocabularies import SCORED_PIECES, WordCache, loaded, read_tokenizer
+from jobledger.llm.vocabularies import SCORED_PIECES, WordCache, read_tokenizer
 from jobledger.llm.words import Words, buffers
+from jobledger.llm.workers import loaded
 
 # SentencePiece's sign for a space, and how far it ranks an unknown character below any piece.
 SPACE = "▁"

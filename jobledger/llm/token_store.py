@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from jobledger import files
 from jobledger.llm.corpus import map_batches, sliced, slices, whole_text
 from jobledger.llm.perfect_hash import MAX_LEVELS, WORD, PerfectHash
-from jobledger.llm.vocabularies import WORD_BPE, WordTokenizer, loaded, read_tokenizer
+from jobledger.llm.vocabularies import WORD_BPE, WordTokenizer, read_tokenizer
 from jobledger.llm.words import bounds_of, buffers, from_buffers, mix
+from jobledger.llm.workers import loaded
 from jobledger.scratch import materialize, temporary_results
 
 MANIFEST = "manifest.json"

@@ -6,7 +6,6 @@ import os
 import re
 import struct
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import batched, compress, islice, pairwise
 from operator import not_
 from pathlib import Path
@@ -180,11 +179,3 @@ class RankTokenizer:
         ids = self._encode(" ".join(["", *words])).astype(self.id_type)
         starts, raw = ids.itemsize * np.flatnonzero(self._opens_word.take(ids)), ids.tobytes()
         return [raw[start:end] for start, end in pairwise([*starts.tolist(), len(raw)])]
-
-
-@lru_cache(maxsize=1)
-def loaded(kind: Callable, content: bytes):
-    """A worker's `kind(content)`, which later tasks reuse together with its cache of words."""
-    # Spark has given this task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return kind(content)
