@@ -38,6 +38,9 @@ from jobledger.scratch import materialize, temporary_results
 
 MANIFEST = "manifest.json"
 
+# A shard holds the ids of at most this much text, on average.
+SHARD_TEXT_BYTES = 1 << 30
+
 # An index part is built and searched in one task's memory, so parts are added beyond this size.
 KEYS_PER_PART = 1_000_000
 
@@ -54,26 +57,27 @@ def write_token_store(
     tokenizer: str = WORD_BPE,
     end_id: int = 1,
     shards: int | None = None,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
 ) -> "TokenStore":
     """Encode every text, append `end_id` to it, and write the ids and their index to `folder`.
 
-    `shards` defaults to the session's number of shuffle partitions. A null or empty text is stored
-    as the end id alone. An id names one document: of rows that share one the least text is stored,
-    and rows without one, which nobody could ask for, are not. An empty table gives an empty store.
+    Unless the number of `shards` is given, one more scan measures the texts. There is then a shard
+    for every `shard_text_bytes` of them, and at least one for each core.
+
+    A null or empty text is stored as the end id alone. An id names one document: of rows that share
+    one the least text is stored, and rows without one, which nobody could ask for, are not. An
+    empty table gives an empty store.
     """
     spark = docs.sparkSession
     folder, content = files.qualify(spark, folder), read_tokenizer(tokenizer)
     if files.matching(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} holds a store already")
     id_type = WordTokenizer(content).id_type
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(content)
-    in_order = (
-        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .where(F.col("doc_id").isNotNull())
-        .repartitionByRange(shards, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = texts.where(F.col("doc_id").isNotNull())
+    shards = shards or _shards_for(texts, shard_text_bytes)
+    in_order = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     written = map_batches(
         in_order,
         lambda batches: _write_shard(batches, folder, loaded(WordTokenizer, shared.value), end_id),
@@ -202,6 +206,13 @@ def _search(array_at, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return placed[confirmed], entries[confirmed]
 
 
+def _shards_for(texts: DataFrame, shard_text_bytes: int) -> int:
+    """The end id counts as a byte, so that empty texts fill shards too."""
+    (total,) = texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil((total or 0) / shard_text_bytes), cores)
+
+
 def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, tokenizer: WordTokenizer, end_id: int
 ) -> Iterator[list]:

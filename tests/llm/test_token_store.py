@@ -54,6 +54,16 @@ def test_odd_rows_come_back_by_key_and_lie_raw_in_id_order(spark, tmp_path):
     assert np.frombuffer(raw, "<u2").astype("<u4").tobytes() == b"".join(row[3] for row in expected)
 
 
+def test_the_number_of_shards_follows_the_bytes_of_text(spark, tmp_path):
+    least = spark.sparkContext.defaultParallelism + 1
+    for words, shards in [(25, least), (50, 2 * least)]:
+        texts = dict.fromkeys(range(10 * least), " ".join(["one"] * words))
+        docs = documents(spark, list(texts.items()))
+        store = write_token_store(docs, str(tmp_path / str(words)), shard_text_bytes=1000)
+        assert len(store.shard_files) == shards and all(store.shard_files)
+        assert rows_of(store.read(docs)) == stored(texts)
+
+
 def test_files_of_lost_attempts_are_ignored_and_a_store_is_not_overwritten(spark, tmp_path):
     (tmp_path / "shard-000000-lost.bin").write_bytes(b"torn")
     docs = documents(spark, [(1, "one two")])
