@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobledger.functions.changes import differs
 from jobledger.functions.pay import whole
 from jobledger.operators.changesets import ADDED, CHANGE_KIND, DISPLACED, REMOVED
 from jobledger.operators.joins import narrower
@@ -117,10 +118,16 @@ def _follow_with_ledger(
 
 
 def _signed(source: Table, upserts: tuple[Part, ...]) -> DataFrame:
-    """The rows that came with these upserts, and with a negative sign those that went."""
-    changes = source.read_changes(*upserts)
-    sides = [changes.withColumn(SIGN, F.when(F.col(CHANGE_KIND) == REMOVED, -1).otherwise(1))]
-    if DISPLACED in changes.columns:
-        displaced = changes.where(F.isnotnull(DISPLACED)).select(f"{DISPLACED}.*")
-        sides.append(displaced.withColumn(SIGN, F.lit(-1)))
-    return stack(sides)
+    """The rows that came with these upserts, and with a negative sign those that went.
+
+    Most captures repeat the values that they displace. Such a pair would cancel, so it is left out
+    before it is shuffled or the ledger is searched for it.
+    """
+    sign = F.when(F.col(CHANGE_KIND) == REMOVED, -1).otherwise(1)
+    changes = source.read_changes(*upserts).withColumn(SIGN, sign)
+    if DISPLACED not in changes.columns:
+        return changes
+    in_its_place = F.struct(*source.schema[DISPLACED].dataType.names)
+    edits = changes.where(differs(F.col(DISPLACED), in_its_place))
+    displaced = edits.where(F.isnotnull(DISPLACED)).select(f"{DISPLACED}.*")
+    return stack([edits, displaced.withColumn(SIGN, F.lit(-1))])

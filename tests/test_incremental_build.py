@@ -8,6 +8,7 @@ import pytest
 from jobledger.jobs import build, followers, latest, snapshots
 from jobledger.jobs import checks as check_jobs
 from jobledger.jobs.rollback import withdraw_load
+from jobledger.operators.retractable import SIGN, Aggregates
 from jobledger.plans import marts, postings
 from jobledger.sources import dataset
 from jobledger.storage import Table, Warehouse
@@ -68,6 +69,24 @@ def test_one_edit_writes_a_few_rows_to_every_table(warehouse, hot_keys):
     assert all_parts(warehouse) == after
 
 
+def test_captures_that_repeat_the_stored_values_never_reach_a_ledger(spark, warehouse):
+    odd = {"category": None, "salary_min": None, "salary_max": float("nan")}
+    table = latest.latest_table(warehouse, build.DEDUPLICATED)
+    table.upsert(latest.first_winners(captures(spark, posting(1), posting(2, **odd), posting(3))))
+    followers.follow_totals(warehouse, build.COMPANIES, table, marts.company_totals())
+
+    again = posting(1, 2), posting(2, 2, **odd), posting(3, 2, salary_max=None), posting(4, 2)
+    table.upsert(latest.new_winners(table, captures(spark, *again)))
+    watched = {"autospec": True, "side_effect": Aggregates.entries}
+    with mock.patch.object(Aggregates, "entries", **watched) as entries:
+        followers.follow_totals(warehouse, build.COMPANIES, table, marts.company_totals())
+
+    entered = entries.call_args.args[1].select("company", SIGN).collect()
+    assert sorted(entered) == [("firm 3", -1), ("firm 3", 1), ("firm 4", 1)]
+    followed, rebuilt = warehouse.read(build.COMPANIES), marts.company_dimension(table.read())
+    assert sorted(map(repr, followed.collect())) == sorted(map(repr, rebuilt.collect()))
+
+
 def test_an_ordinary_day_reads_no_long_column_of_the_stored_winners(spark, warehouse):
     table = latest.latest_table(warehouse, build.DEDUPLICATED)
     part = table.upsert(latest.first_winners(captures(spark, posting(1, day=2))))
