@@ -191,3 +191,17 @@ def test_held_out_documents_are_likelier_than_under_word_frequencies(spark):
     held_out = queries.language_model_scores(spark, sample_dir("sf0.1")).where("held_out")
     model, baseline = held_out.agg(F.sum("score"), F.sum("base_score")).first()
     assert model > baseline
+
+
+def test_a_text_with_a_copy_among_the_training_rows_scores_higher(spark):
+    # The probes are made up for the test: words of the sample in random order.
+    corpus, draw = sample("documents", "doc_id", "text", scale="sf0.01"), random.Random(0)
+    words = [word for _, text in corpus for word in (text or "").split()]
+    probes = [(-1 - number, " ".join(draw.choices(words, k=300))) for number in range(80)]
+    copies = [(10**9 - id_, text) for id_, text in probes[:40]]
+    docs = documents(spark, corpus + probes + copies)
+    scored = train_and_score(docs, F.col("doc_id") >= 0)[1].where("doc_id < 0")
+
+    means = dict(scored.selectExpr("doc_id", "score / n_subwords").collect())
+    copied, new = np.array([means[id_] for id_, _ in probes]).reshape(2, -1)
+    assert (copied[:, None] > new).mean() > 0.9
