@@ -95,7 +95,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document, as `kind:start:end`, with counts of the plain kinds."""
+    """The secrets in each document, as `kind:start:end`, with counts of the plain kinds.
+
+    A span is the whole match, so that of an assignment begins at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -104,7 +107,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
         return F.array_join(parts, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_SECRETS),
         F.sha2(listed(of_kinds(*PLAIN_SECRETS)), 256).alias("base_sha256"),

@@ -110,18 +110,24 @@ RULES = (
 SPANS = "spans array<struct<kind: string, start: long, end: long>>"
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, *, whole_matches: bool = False
+) -> DataFrame:
     """`doc_id` and `spans`: the kind, start and end of each secret, by start and then by rule.
 
     Positions count code points, and the end is excluded. Matches of one rule are leftmost and do
     not overlap; one that is too short or fails its checksum is dropped but still uses up its text.
     Matches of different rules may overlap. A null or empty text has no spans, and every row is
     scanned on its own.
+
+    With `whole_matches`, a span covers all that its rule matched, such as `token=` and the value,
+    and not the secret alone. The same secrets are found either way.
     """
     rules = tuple(rules)
 
     def scan(texts: pa.Array) -> list[list]:
-        return [list(map(_scanner(rules).spans, texts.to_pylist()))]
+        scanner = _scanner(rules)
+        return [[scanner.spans(text, whole_matches=whole_matches) for text in texts.to_pylist()]]
 
     return with_fields(texts_of(docs), scan, SPANS).select("doc_id", "spans")
 
@@ -150,8 +156,8 @@ class Scanner:
                 self._automaton.add_word(keyword, (*earlier, (number, len(keyword))))
         self._automaton.make_automaton()
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
-        """The secrets of one text."""
+    def spans(self, text: str, *, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+        """The secrets of one text, or the whole matches that hold them."""
         found, free_from = [], [0] * len(self._rules)
         for last, keywords in self._automaton.iter(_folded(text)):
             for number, length in keywords:
@@ -161,7 +167,8 @@ class Scanner:
                     continue
                 free_from[number], secret = match.end(), match[pattern.groups]
                 if len(secret) >= rule.min_length and (not rule.checksum or rule.checksum(secret)):
-                    found.append((match.start(pattern.groups), number, match.end(pattern.groups)))
+                    group = 0 if whole_matches else pattern.groups
+                    found.append((match.start(group), number, match.end(group)))
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def redacted(self, text: str) -> str:

@@ -33,9 +33,9 @@ PARTS = [
 ]
 
 
-def brute_force(text):
+def brute_force(text, whole_matches=False):
     found = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(0 if whole_matches else group), number, kind, match.end(group))
         for number, (kind, pattern, group, least) in enumerate(PLAIN)
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= least
@@ -54,6 +54,12 @@ def test_anchored_search_equals_a_full_search(text):
     assert SCANNER.spans(text) == brute_force(text)
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
+def test_whole_matches_equal_those_of_a_full_search(text):
+    assert SCANNER.spans(text, whole_matches=True) == brute_force(text, whole_matches=True)
+
+
 def test_a_short_match_uses_up_its_text():
     assert SCANNER.spans("token=token = abcdefgh") == []
     assert SCANNER.spans("é token='" + "f" * 24) == [("assign", 9, 33), ("hex", 9, 33)]
@@ -92,9 +98,27 @@ def test_odd_rows_and_redaction(spark):
 def test_the_query_lists_and_digests_the_sample(spark):
     expected = []
     for id_, text in sample("documents", "doc_id", "text", scale="sf0.01"):
-        spans = brute_force(text)
+        spans = brute_force(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == rule[0] for span in spans) for rule in PLAIN]
         expected.append((id_, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
     assert rows_of(queries.secret_spans(spark, sample_dir("sf0.01"))) == in_order(expected)
+
+
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("🙂 Password = 'made-up'", (1, 0, 0), "assign:2:21"),
+        ("token=" + "f" * 24, (1, 0, 1), "assign:0:30,hex:6:30"),
+        ("AKIA" + "X" * 16 + "SECRET: abcdef", (1, 1, 0), "access:0:26,assign:20:34"),
+        ("f" * 23 + "api_key=abcdef", (1, 0, 1), "hex:0:24,assign:23:37"),
+        ("password = abcde", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (id_, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for id_, (_, counts, listed) in enumerate(cases)
+    ]
